@@ -2,20 +2,21 @@
 
 Applying runs one after another would rewrite the table once per run. It isn't needed, because a
 row is in the final table exactly when no run after the one that delivered it removes it. So the
-runs are first reduced to the newest one that clears each day, period or key of a service, and
+runs are first reduced to the newest one that clears each day, period or parent of a service, and
 every row is compared with that through an equi-join.
-
-``policies`` always has one row per run and listed table, as ``run_policies`` gives them.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightload.functions.policies import in_window, since_last_month, since_last_year
-from nightload.operators.joins import as_of_join, null_safe_join
-from nightload.operators.merges import greatest_per_key, has_null, stack
+from nightload.operators.joins import null_safe_join
+from nightload.operators.merges import greatest_per_key, has_null, stack, upsert
+from nightload.operators.parents import BEFORE_ALL_RUNS, parents_in_window
 from nightload.operators.runs import CALL, OK
 from nightload.sources.scratch import Scratch
 from nightload.specs import TableSpec
@@ -25,25 +26,34 @@ NOT_LISTED = "table not listed by the run"
 OUTSIDE_RANGE = "outside the refreshed range"
 NULL_KEY = "null key"
 
-# Stand-ins for a run id that sort before and after every real one.
-BEFORE_ALL_RUNS = -(2**63)
-AFTER_ALL_RUNS = 2**63 - 1
-
 
 @dataclass(frozen=True)
 class Refreshed:
-    """A table after its runs: all ``rows``, and the ``changed`` ones that went or came."""
+    """A table after its runs.
+
+    Attributes:
+        rows: All of its rows.
+        changes: Where rows went or came, from the coarsest and cheapest account to the rows
+            themselves.
+    """
 
     rows: DataFrame
-    changed: DataFrame
+    changes: Sequence[DataFrame]
+
+    def changed(self, columns: Sequence[str]) -> DataFrame:
+        """Values of ``columns`` that include those of every row that went or came."""
+        return next(rows for rows in self.changes if set(columns) <= set(rows.columns))
 
 
 class TableRefresh:
-    """One table's stored rows and landed batches, with the policies of the runs to apply."""
+    """One table's stored rows and landed batches, with the runs to apply.
+
+    ``policies`` has one row per run and listed table, as ``run_policies`` gives them.
+    """
 
     def __init__(self, table: TableSpec, stored: DataFrame, batch: DataFrame, policies: DataFrame):
         self.table = table
-        self.stored = stored
+        self.stored = stored.withColumn("_run", F.lit(BEFORE_ALL_RUNS))
         self.batch = batch
         if table.name_column:
             own = policies.withColumnRenamed("table_name", table.name_column)
@@ -53,15 +63,6 @@ class TableRefresh:
             *table.scope, "sync_id", "mode AS _mode", "run_date AS _as_of", "days AS _days"
         )
 
-    def loaded(self) -> DataFrame:
-        """The batch rows that their runs load; for a keyed table, one per run and key."""
-        table = self.table
-        listed = self.batch.join(self.policies, [*table.scope, "sync_id"])
-        rows = listed.where(self._row_fault().isNull()).select(*self.batch.columns)
-        if table.key:
-            return greatest_per_key(rows, [*table.scope, "sync_id", *table.key], table.newest_by)
-        return rows
-
     def refused(self, calls: DataFrame) -> DataFrame:
         """The batch rows of the validated ``calls`` that aren't loaded, with their ``reason``."""
         judged = self.batch.join(calls.selectExpr(*CALL, "outcome AS _outcome"), CALL).join(
@@ -69,36 +70,58 @@ class TableRefresh:
         )
         run_fault = f"""CASE WHEN _outcome <> '{OK}' THEN _outcome
                              WHEN _mode IS NULL THEN '{NOT_LISTED}' END"""
-        reason = F.coalesce(F.expr(run_fault), self._row_fault()).alias("reason")
+        reason = F.coalesce(F.expr(run_fault), self._row_fault).alias("reason")
         return judged.select(*self.batch.columns, reason).where("reason IS NOT NULL")
 
     def apply(self, scratch: Scratch, parent: "TableRefresh | None" = None) -> Refreshed:
         """Purge and load for every run. A child table needs its ``parent`` as before the runs."""
         table = self.table
-        rows = self._deliveries()
-        columns = [column for column in rows.columns if column != "_run"]
-        judged = self._with_range_purges(rows, scratch)
         if table.key:
-            key = [*table.scope, *table.key]
-            judged = _with_purges(judged, _newest_per(self.loaded(), key), key)
+            key, newest = [*table.scope, *table.key], ["sync_id", *table.newest_by]
+            delivered = upsert(self.stored, self._admitted, key, newest)
+        else:
+            delivered = stack([self.stored, self._admitted])
+        judged = delivered.withColumn("_purged_by", F.lit(BEFORE_ALL_RUNS))
+        changes = [self.policies.select(*table.scope)]
+
+        if table.date_columns or table.period_columns:
+            slices = scratch.save(self._touched_slices())
+            judged = self._with_range_purges(judged, slices.where("sync_id IS NOT NULL"))
+            if not table.key and len(table.date_columns) < 2:
+                changes.append(slices.drop("sync_id").toDF(*table.scope, *self._range_columns))
+        else:
+            full = _newest_per(self.policies.where("_mode = 'full'"), table.scope)
+            judged = _with_purges(judged, full, table.scope)
         if table.parent:
-            key = [*table.scope, *table.parent.key]
-            resent = [self.loaded().select(*key, "sync_id")]
-            if parent:
-                resent.append(self._parents_in_window(parent, scratch))
-            judged = _with_purges(judged, _newest_per(stack(resent).dropna(), key), key)
-        survives = "_run >= _purged_by"
-        return Refreshed(
-            rows=judged.where(survives).select(*columns),
-            changed=judged.where(f"({survives}) = (_run > {BEFORE_ALL_RUNS})").select(*columns),
-        )
+            parent_key = [*table.scope, *table.parent.key]
+            judged = _with_purges(judged, self._resent_parents(parent, scratch), parent_key)
+
+        columns = [column for column in delivered.columns if column != "_run"]
+        changes.append(self._changed_rows(judged).select(*columns))
+        return Refreshed(judged.where("_run >= _purged_by").select(*columns), changes)
+
+    @property
+    def _range_columns(self) -> tuple[str, ...]:
+        return self.table.date_columns or self.table.period_columns
 
-    def _deliveries(self) -> DataFrame:
-        """Every row that the table holds at some point, with the ``_run`` that puts it there."""
-        stored = self.stored.withColumn("_run", F.lit(BEFORE_ALL_RUNS))
-        return stack([stored, self.loaded().withColumn("_run", F.col("sync_id"))])
+    @cached_property
+    def _admitted(self) -> DataFrame:
+        """The batch rows that their runs load, with the ``_run`` that delivers each."""
+        listed = self.batch.join(self.policies, [*self.table.scope, "sync_id"])
+        admitted = listed.where(self._row_fault.isNull())
+        return admitted.select(*self.batch.columns, F.expr("sync_id AS _run"))
+
+    @cached_property
+    def _row_fault(self) -> Column:
+        """Why a row of a listed table is left out, else null.
 
-    def _covers(self, times: tuple[str, ...]) -> Column:
+        Without a key, a row outside the purged range could double the copy that is stored.
+        """
+        if self.table.key:
+            return F.when(has_null(self.table.key), NULL_KEY)
+        return F.when(~self._covers(self.table.date_columns), OUTSIDE_RANGE)
+
+    def _covers(self, times: Sequence[str]) -> Column:
         """Whether a policy's range holds a row; null if it gives this table no range."""
         table, mode, as_of = self.table, F.col("_mode"), F.col("_as_of")
         covers = F.when(mode == "full", True)
@@ -111,102 +134,60 @@ class TableRefresh:
             )
         return covers
 
-    def _row_fault(self) -> Column:
-        """Why a row of a listed table is left out, else null.
-
-        Without a key, a row outside the purged range could double the copy that is stored.
-        """
-        if self.table.key:
-            return F.when(has_null(self.table.key), NULL_KEY)
-        return F.when(~self._covers(self.table.date_columns), OUTSIDE_RANGE)
-
-    def _with_range_purges(self, rows: DataFrame, scratch: Scratch) -> DataFrame:
-        """Add ``_purged_by``: the newest run whose range holds the row."""
+    def _touched_slices(self) -> DataFrame:
+        """Each service's days or periods that get rows or are purged, with the newest purge."""
         table = self.table
-        days = [F.to_date(column) for column in table.date_columns]
-        address = [F.explode(F.array(*days)).alias("_day")] if days else table.period_columns
-        slices = rows.select(*table.scope, *address).distinct()
+        address = list(table.period_columns)
+        if table.date_columns:
+            address = [F.explode(F.array(*map(F.to_date, table.date_columns))).alias("_day")]
+        rows = stack([self.stored, self._admitted]).select(*table.scope, *address, "_run")
+        slices = rows.groupBy(*rows.columns[:-1]).agg(F.expr("max(_run) AS _run"))
         # Both sides are reduced first, to days or periods and to distinct ranges. The calendar
         # bounds what one service brings to this join, whatever its rows and runs.
         ranges = _newest_per(
             self.policies.withColumn("_as_of", F.expr("if(_mode = 'full', NULL, _as_of)")),
             [*table.scope, "_mode", "_as_of", "_days"],
         )
-        covering = slices.join(ranges, table.scope).where(self._covers(("_day",)))
-        purges = scratch.save(_newest_per(covering, slices.columns))
-
-        judged = rows.withColumn("_purged_by", F.lit(BEFORE_ALL_RUNS))
-        if not days:
-            return _with_purges(judged, purges, slices.columns)
-        for day in days:
-            judged = _with_purges(judged.withColumn("_day", day), purges, slices.columns)
-        return judged
-
-    def _parents_in_window(self, parent: "TableRefresh", scratch: Scratch) -> DataFrame:
-        """Parent keys, with the newest runs that find the parent in this table's window.
-
-        A run sees the parents as earlier runs left them. So each version of a parent gets its
-        lifetime, from the run that delivers it to the first that removes it, and only the windows
-        of runs within that lifetime count.
-        """
-        dates = ", ".join(f"to_date(`{column}`)" for column in parent.table.date_columns)
-        versions = scratch.save(
-            parent._deliveries().select(
-                "service_id",
-                F.struct(*parent.table.key).alias("key"),
-                F.expr("_run AS born"),
-                F.expr(f"array_distinct(array_compact(array({dates}))) AS days"),
-            )
-        )
-        dated = versions.withColumn("_day", F.explode("days"))
-        policies = [
-            self.policies.withColumn("own", F.lit(True)),
-            parent.policies.withColumn("own", F.lit(False)),
-        ]
-        windows = scratch.save(_windows_over(dated, stack(policies)))
-        own_windows = windows.where("own")
-        on_day = ["service_id", "_day"]
-        recent = dated.join(own_windows.select(*on_day).distinct(), on_day, "left_semi")
-
-        # A version goes with its whole table, with its key or with either of its days.
-        removals = stack(
-            [
-                windows.where("NOT own").select(*CALL, "_day"),
-                versions.selectExpr("service_id", "born AS sync_id", "key")
-                .where(f"sync_id > {BEFORE_ALL_RUNS}"),
-                parent.policies.where("_mode = 'full'").select(*CALL),
-            ]
-        ).selectExpr("service_id", "struct(_day AS day, key) AS slice", "sync_id AS died")
-        slices = """transform(array_append(days, NULL), day -> struct(day, NULL AS key))
-                    || array(struct(NULL AS day, key))"""
-        exposed = recent.withColumn("slice", F.explode(F.expr(slices)))
-        lifetimes = scratch.save(
-            as_of_join(exposed, removals, ["service_id", "slice"], "born", "died", forward=True)
-            .groupBy(*recent.columns)
-            .agg(F.expr(f"coalesce(min(died), {AFTER_ALL_RUNS}) AS died"))
+        touched = (
+            slices.join(ranges, table.scope)
+            .withColumn("sync_id", F.when(self._covers(["_day"]), F.col("sync_id")))
+            .where(f"sync_id IS NOT NULL OR _run > {BEFORE_ALL_RUNS}")
         )
-        seen = as_of_join(lifetimes, own_windows, on_day, "died", "sync_id", forward=False)
-        return seen.where("sync_id > born").select("service_id", "key.*", "sync_id")
+        return _newest_per(touched, rows.columns[:-1])
+
+    def _with_range_purges(self, rows: DataFrame, purges: DataFrame) -> DataFrame:
+        on = [column for column in purges.columns if column != "sync_id"]
+        if self.table.period_columns:
+            return _with_purges(rows, purges, on)
+        for column in self.table.date_columns:
+            rows = _with_purges(rows.withColumn("_day", F.to_date(column)), purges, on)
+        return rows
+
+    def _resent_parents(self, parent: "TableRefresh | None", scratch: Scratch) -> DataFrame:
+        """Per parent, the newest run that delivers children for it or finds it in its window."""
+        key = [*self.table.scope, *self.table.parent.key]
+        resent = [self._admitted.select(*key, "sync_id")]
+        if parent:
+            spec = parent.table
+            upserted = greatest_per_key(parent._admitted, [*key, "sync_id"], spec.newest_by)
+            versions = stack([parent.stored, upserted])
+            resent.append(parents_in_window(spec, versions, parent.policies, self.policies, scratch))
+        return _newest_per(stack(resent).dropna(), key)
+
+    def _changed_rows(self, judged: DataFrame) -> DataFrame:
+        changed = [judged.where("_run < _purged_by"), self._admitted]
+        if self.table.key:
+            key = [*self.table.scope, *self.table.key]
+            replaced = self._admitted.select(*key).distinct()
+            changed.append(self.stored.join(replaced, key, "left_semi"))
+        return stack(changed)
 
 
-def _newest_per(runs: DataFrame, columns: list[str]) -> DataFrame:
+def _newest_per(runs: DataFrame, columns: Sequence[str]) -> DataFrame:
     return runs.groupBy(*columns).agg(F.expr("max(sync_id) AS sync_id"))
 
 
-def _with_purges(rows: DataFrame, purges: DataFrame, on: list[str]) -> DataFrame:
+def _with_purges(rows: DataFrame, purges: DataFrame, on: Sequence[str]) -> DataFrame:
     """Raise ``_purged_by`` to the run that ``purges`` names for the row, if any."""
     joined = null_safe_join(rows, purges.withColumnRenamed("sync_id", "_purge"), on, "left")
     return joined.withColumn("_purged_by", F.expr("greatest(_purged_by, _purge)")).drop("_purge")
-
-
-def _windows_over(dated: DataFrame, policies: DataFrame) -> DataFrame:
-    """The window policies, once for every ``_day`` of their service that they cover."""
-    window = ["service_id", "_as_of", "_days"]
-    windowed = policies.where("_mode = 'window'")
-    return (
-        dated.select("service_id", "_day")
-        .distinct()
-        .join(windowed.select(*window).distinct(), "service_id")
-        .where(in_window(["_day"], F.col("_as_of"), F.col("_days")))
-        .join(windowed, window)
-    )

@@ -1,6 +1,5 @@
 """Extract one source's tables to a landing area."""
 
-import json
 import logging
 from datetime import date, datetime, timedelta
 from functools import partial
@@ -13,6 +12,13 @@ from nightload.operators.extraction import extract, extract_days
 from nightload.schemas import SCHEMAS
 from nightload.session import concurrently
 from nightload.sources.databases import Source
+from nightload.sources.landing import (
+    REGISTRY,
+    TABLE_LIST,
+    IncompleteExtract,
+    extracting_to,
+    require_complete,
+)
 from nightload.sources.layouts import Layout
 from nightload.sources.literals import literal_rows
 from nightload.sources.manifest import Entry, ManifestError, read_keys, read_manifest
@@ -20,14 +26,8 @@ from nightload.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
-TABLE_LIST = "run_tables"
 TABLE_LIST_SCHEMA = """row_id BIGINT, table_name STRING, comment1 STRING, comment2 STRING,
                        primary_key ARRAY<STRING>"""
-STATUS_FILE = "_status.json"
-
-
-class IncompleteExtract(RuntimeError):
-    """A landing area that doesn't hold everything that its extract should have written."""
 
 
 def run_manifest(
@@ -59,17 +59,14 @@ def run_manifest(
         for number, entry in enumerate(entries, start=1)
     ]
     outputs = {**tables, TABLE_LIST: literal_rows(spark, listing, TABLE_LIST_SCHEMA)}
-
-    status = landing.root / STATUS_FILE
-    status.write_text(json.dumps({"complete": False}))
-    concurrently(spark, [partial(landing.replace, name, rows) for name, rows in outputs.items()])
-    status.write_text(json.dumps({"complete": True}))
+    with extracting_to(landing):
+        landing.replace_all(outputs)
     return list(tables)
 
 
 def _check(entry: Entry, rows: DataFrame, key: list[str]) -> None:
-    if entry.table == TABLE_LIST:
-        raise ManifestError(f"{TABLE_LIST} is the name of the run's own table list")
+    if entry.table in (REGISTRY, TABLE_LIST):
+        raise ManifestError(f"{entry.table} is the name of the landing area's own table")
     if missing := sorted(set(key).difference(map(str.lower, rows.columns))):
         raise ManifestError(f"{entry.table}: key columns {missing} aren't shipped")
     if entry.filter and entry.comment1 == FULL_REFRESH:
@@ -79,12 +76,6 @@ def _check(entry: Entry, rows: DataFrame, key: list[str]) -> None:
         )
 
 
-def is_complete(landing: TableStore) -> bool:
-    """Whether the last extract to this landing area wrote all of its tables."""
-    status = landing.root / STATUS_FILE
-    return status.exists() and json.loads(status.read_text())["complete"]
-
-
 def submit_run(
     extracted: TableStore, landing: TableStore, service_id: str, sync_id: int, at_utc: datetime
 ) -> None:
@@ -92,8 +83,7 @@ def submit_run(
 
     The run is registered last, so a sync never sees it with only some of its tables.
     """
-    if not is_complete(extracted):
-        raise IncompleteExtract(f"{extracted.root} holds no complete extract")
+    require_complete(extracted)
     run = F.lit(sync_id).cast("bigint").alias("sync_id")
     listing = extracted.read(TABLE_LIST)
 
@@ -105,7 +95,7 @@ def submit_run(
     concurrently(landing.spark, [partial(hand_over, name) for name in names])
     landing.put(TABLE_LIST, sync_id, listing.select(run, "*"))
     entry = {"sync_id": sync_id, "service_id": service_id, "synced_at_utc": at_utc.isoformat()}
-    landing.put("sync_runs", sync_id, literal_rows(landing.spark, [entry], SCHEMAS["sync_runs"]))
+    landing.put(REGISTRY, sync_id, literal_rows(landing.spark, [entry], SCHEMAS[REGISTRY]))
 
 
 def snapshot(source: Source, table: str, landing: TableStore) -> int:
@@ -126,6 +116,6 @@ def backfill(
     landing.replace(
         entry.table,
         extract_days(entry, source, first_day, last_day),
-        Layout(partition_by=("extract_day",)),
+        Layout(split_by=("extract_day",)),
         partitions=[f"extract_day={day}" for day in days],
     )

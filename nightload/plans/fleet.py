@@ -1,52 +1,36 @@
-"""Extract every service's tables in one job, each by its own manifest and local date.
-
-Manifests are data here, yet their fields, joins and filters have to become Spark expressions.
-Fleets copy manifests from a few templates, so only the distinct *shapes* of entries are compiled.
-Which service uses which shape, with what date and limit, stays in a DataFrame that is joined to
-the source. A table is scanned once per distinct join and order, whatever the number of services.
-"""
+"""Extract every service's tables in one job, each by its own manifest and local date."""
 
 import logging
 import re
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
 from dataclasses import replace
 from datetime import date
 from functools import partial
-from itertools import batched
 
-from pyspark.sql import DataFrame, Window
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightload.operators.extraction import (
-    QUOTED,
-    extract,
-    joins_only_to_filter,
-    matching_rows,
-    shipped_columns,
-    sort_order,
-)
-from nightload.operators.manifests import manifest_entries, unreadable_manifests
+from nightload.operators.extraction import QUOTED, extract, joins_of
+from nightload.operators.fleet import Shapes, distinct_shapes, planned_entries, shipped_rows
+from nightload.operators.manifests import unreadable_manifests
 from nightload.operators.merges import stack
-from nightload.operators.ordered import consecutive_ids_per_key
-from nightload.operators.runs import CALL, NO_LOCAL_DATE
-from nightload.plans.extract import TABLE_LIST
 from nightload.session import concurrently
 from nightload.sources.databases import Source, UnknownTable
+from nightload.sources.landing import REGISTRY, TABLE_LIST, extracting_to
 from nightload.sources.literals import literal_rows
-from nightload.sources.manifest import Entry, ManifestError, split_fields
+from nightload.sources.manifest import Entry, ManifestError
 from nightload.sources.scratch import Scratch
-from nightload.sources.store import TableStore
+from nightload.sources.store import TableStore, is_table_name
 
 log = logging.getLogger(__name__)
 
 REPORT = "extract_report"
 EXTRACTED = "extracted"
 
-# The most shapes that are held and compiled at a time.
 SHAPES_PER_PASS = 500
-# Up to this limit, Spark cuts each task's rows to the top ones per service before the shuffle.
-MAX_WINDOW_LIMIT = 1000
+# The SQLSTATE class of errors that values cause, such as an overflow or a failed cast.
+DATA_ERROR = "22"
 
 # Shops write these expressions, so they may neither read other tables nor call into the JVM.
 ALLOWED_CALLS = set(
@@ -54,7 +38,7 @@ ALLOWED_CALLS = set(
        abs add_months cast coalesce date date_add date_sub datediff day last_day length lower month
        nullif round substring to_date trim trunc try_cast upper year""".split()
 )
-FORBIDDEN = re.compile(r"\b(?:select|from|table|values)\b|[`;'\"]|--|/\*|\$\{", re.IGNORECASE)
+FORBIDDEN = re.compile(r"\b(?:select|from|table|values)\b|[`;'\"]|--|/\*", re.IGNORECASE)
 
 
 def extract_fleet(
@@ -63,205 +47,114 @@ def extract_fleet(
     """Land what each service's manifest asks for, as the batch of its run.
 
     An entry that can't be carried out is reported and not listed in its run, so it neither stops
-    other services nor causes a purge. Columns that a service doesn't ship are null in its rows.
+    the other entries nor causes a purge.
 
     Args:
         services: ``service_id`` and ``manifest``.
-        runs: One row per service, with the ``sync_id`` and ``run_date`` to extract for.
+        runs: One row per service, with ``sync_id``, ``synced_at_utc`` and ``run_date``.
         source: Tables of the whole fleet, each with a ``service_id``.
-        landing: Gets the tables, their listing as ``run_tables``, and the report.
+        landing: Gets the report, and all that a sync needs, in place of an earlier extract.
 
     Returns:
         The report: the ``status`` and ``landed_rows`` of every active entry, and a row with
         ``entry_no`` 0 for every unreadable manifest.
     """
-    with Scratch(landing.spark) as scratch:
-        entries = scratch.save(_planned_entries(services, runs))
-        verdicts = scratch.store("verdicts")
-        verdicts.create("shapes", literal_rows(landing.spark, [], "shape BIGINT, verdict STRING"))
-        landed: set[str] = set()
-        for shapes in _distinct_shapes(entries):
-            verdict = {shape: _verdict(entry, source) for shape, entry in shapes.items()}
-            sound = {s: entry for s, entry in shapes.items() if verdict[s] == EXTRACTED}
-            _land(sound, entries, source, landing, landed)
-            rows = [{"shape": shape, "verdict": text} for shape, text in verdict.items()]
-            verdicts.append(
-                "shapes", literal_rows(landing.spark, rows, "shape BIGINT, verdict STRING")
-            )
-
-        judged = entries.join(verdicts.read("shapes"), "shape", "left").withColumn(
-            "status", F.coalesce("fault", "verdict")
-        )
-        listing = judged.where(f"status = '{EXTRACTED}'").selectExpr(
-            "bigint(entry_no) AS row_id", "sync_id", "table_name", "comment1", "comment2"
-        )
-        outputs = {TABLE_LIST: listing, REPORT: _report(judged, services, landing, landed)}
-        concurrently(landing.spark, [partial(landing.replace, *item) for item in outputs.items()])
+    with extracting_to(landing), Scratch(landing.spark) as scratch:
+        job = _FleetExtract(scratch.save(planned_entries(services, runs)), source, landing)
+        for shapes in distinct_shapes(job.entries, SHAPES_PER_PASS):
+            job.land(shapes)
+        job.describe(unreadable_manifests(services))
     return landing.read(REPORT)
 
 
-def _planned_entries(services: DataFrame, runs: DataFrame) -> DataFrame:
-    """The active entries with their run, and either a ``fault`` or a ``shape``."""
-    fault = f"""CASE WHEN table_name IS NULL THEN 'no table'
-                     WHEN repeated THEN 'repeated table'
-                     WHEN run_date IS NULL THEN '{NO_LOCAL_DATE}' END"""
-    shape = "xxhash64(to_json(struct(table_name, fields, row_join, row_filter, row_order)))"
-    return (
-        manifest_entries(services)
-        .where("active")
-        .join(runs.select(*CALL, "run_date"), "service_id", "left")
-        .withColumn("fault", F.expr(fault))
-        .withColumn("shape", F.expr(f"if(fault IS NULL, {shape}, NULL)"))
-    )
-
+class _FleetExtract:
+    """An extract under way: the tables that it has landed and the shapes that it has refused."""
+
+    def __init__(self, entries: DataFrame, source: Source, landing: TableStore):
+        self.entries = entries
+        self.source = source
+        self.landing = landing
+        self.tables: set[str] = set()
+        self.refusals: dict[int, str] = {}
+
+    def land(self, shapes: Shapes) -> None:
+        per_table = defaultdict(dict)
+        for shape, entry in shapes.items():
+            if refusal := _refusal(entry, self.source):
+                self.refusals[shape] = refusal
+            else:
+                per_table[entry.table][shape] = entry
+        concurrently(self.landing.spark, [partial(self._write, *t) for t in per_table.items()])
+
+    def _write(self, table: str, shapes: Shapes) -> None:
+        """Write all shapes at once. If a filter fails on some row, halve them to single it out."""
+        write = self.landing.append if table in self.tables else self.landing.replace
+        try:
+            write(table, shipped_rows(shapes, self.entries, self.source))
+            self.tables.add(table)
+        except PySparkException as error:
+            if not (error.getSqlState() or "").startswith(DATA_ERROR):
+                raise
+            listed = list(shapes.items())
+            if len(listed) == 1:
+                log.warning("skipping a manifest entry of %s: %s", table, error.getMessage())
+                self.refusals.update(dict.fromkeys(shapes, "failing entry"))
+            else:
+                self._write(table, dict(listed[::2]))
+                self._write(table, dict(listed[1::2]))
+
+    def describe(self, unreadable: DataFrame) -> None:
+        """Write the registry and table list of the extracted entries, and the report on all."""
+        refusals = [{"shape": shape, "refusal": text} for shape, text in self.refusals.items()]
+        refused = literal_rows(self.landing.spark, refusals, "shape BIGINT, refusal STRING")
+        judged = self.entries.join(refused, "shape", "left").withColumn(
+            "status", F.expr(f"coalesce(fault, refusal, '{EXTRACTED}')")
+        )
+        extracted = judged.where(f"status = '{EXTRACTED}'")
+        report = [
+            extracted.join(self._row_counts(), ["service_id", "table_name"], "left"),
+            judged.where(f"status <> '{EXTRACTED}'"),
+            unreadable.selectExpr("service_id", "0 AS entry_no", "'unreadable manifest' AS status"),
+        ]
+        entry = ["service_id", "entry_no", "table_name", "sync_id", "run_date", "status"]
+        listing = ["bigint(entry_no) AS row_id", "sync_id", "table_name", "comment1", "comment2"]
+        self.landing.replace_all(
+            {
+                REGISTRY: extracted.select("sync_id", "service_id", "synced_at_utc").distinct(),
+                TABLE_LIST: extracted.selectExpr(*listing),
+                REPORT: stack(report).selectExpr(*entry, "coalesce(count, 0) AS landed_rows"),
+            }
+        )
 
-def _distinct_shapes(entries: DataFrame) -> Iterator[dict[int, Entry]]:
-    distinct = (
-        entries.where("shape IS NOT NULL")
-        .select("shape", "table_name", "fields", "row_join", "row_filter", "row_order")
-        .distinct()
-        .fillna("")
-    )
-    for rows in batched(distinct.toLocalIterator(), SHAPES_PER_PASS):
-        yield {
-            shape: Entry(table, fields=split_fields(fields), join=join, filter=where, order=order)
-            for shape, table, fields, join, where, order in rows
-        }
+    def _row_counts(self) -> DataFrame:
+        rows = [literal_rows(self.landing.spark, [], "service_id STRING, table_name STRING")] + [
+            self.landing.read(name).selectExpr("service_id", f"'{name}' AS table_name")
+            for name in sorted(self.tables)
+        ]
+        return stack(rows).groupBy("service_id", "table_name").count()
 
 
-def _verdict(entry: Entry, source: Source) -> str:
-    """Whether Spark can resolve the entry against the source. Nothing is read."""
+def _refusal(entry: Entry, source: Source) -> str | None:
+    """Why the entry can't be resolved against the source, if so. No row is read."""
     try:
         for sql in (entry.join, entry.filter, *entry.fields):
             _require_plain_sql(sql)
-        extract(entry, source, as_of=date(2000, 1, 1))
+        for table in (entry.table, *(join.table for join in joins_of(entry))):
+            reserved = not is_table_name(table) or table in (REGISTRY, TABLE_LIST, REPORT)
+            if reserved or "service_id" not in map(str.lower, source.read(table).columns):
+                raise UnknownTable(f"{table} is no table that services keep")
+        extract(replace(entry, limit=None), source, as_of=date(2000, 1, 1))
     except UnknownTable:
         return "unknown table"
     except ManifestError as error:
         log.warning("skipping a manifest entry: %s", error)
         return "invalid entry"
-    return EXTRACTED
+    return None
 
 
 def _require_plain_sql(sql: str) -> None:
     code = re.sub(QUOTED, " 0 ", sql)
     calls = {name.lower() for name in re.findall(r"(\w+)\s*\(", code)}
-    if "\\" in sql or FORBIDDEN.search(code) or not calls <= ALLOWED_CALLS:
+    # Escapes and ${settings} take effect inside quotes too.
+    if "\\" in sql or "${" in sql or FORBIDDEN.search(code) or not calls <= ALLOWED_CALLS:
         raise ManifestError(f"more than columns, constants and simple functions in: {sql}")
-
-
-def _land(
-    shapes: Mapping[int, Entry],
-    entries: DataFrame,
-    source: Source,
-    landing: TableStore,
-    landed: set[str],
-) -> None:
-    """Write the rows of some shapes, and note their tables in ``landed``."""
-    scans = defaultdict(dict)
-    for shape, entry in shapes.items():
-        semi_join = joins_only_to_filter(entry, source.read(entry.table).columns)
-        scans[entry.table, entry.join, entry.order, semi_join][shape] = entry
-    limits = dict(
-        entries.where(F.col("shape").isin(list(shapes)))
-        .groupBy("shape")
-        .agg(F.max("row_limit"))
-        .dropna()
-        .collect()
-    )
-
-    def write(table: str) -> None:
-        rows = stack(
-            _scan(group, entries, source, semi_join, limits)
-            for (name, _, _, semi_join), group in sorted(scans.items())
-            if name == table
-        )
-        (landing.append if table in landed else landing.replace)(table, rows)
-
-    tables = {entry.table for entry in shapes.values()}
-    concurrently(landing.spark, [partial(write, table) for table in sorted(tables)])
-    landed.update(tables)
-
-
-def _scan(
-    shapes: Mapping[int, Entry],
-    entries: DataFrame,
-    source: Source,
-    semi_join: bool,
-    limits: Mapping[int, int],
-) -> DataFrame:
-    """The rows of shapes that share their table, join and order."""
-    common = next(iter(shapes.values()))
-    table = source.read(common.table)
-    settings = entries.where(_is_among("shape", shapes)).selectExpr(
-        "service_id AS _service",
-        "sync_id AS _run",
-        "run_date AS _as_of",
-        "shape AS _shape",
-        "row_limit AS _limit",
-    )
-    filters = " ".join(f"WHEN {s}L THEN ({entry.filter or 'true'})" for s, entry in shapes.items())
-    rows = matching_rows(
-        table.join(settings, F.expr("service_id = _service")),
-        replace(common, filter=f"CASE _shape {filters} END"),
-        source,
-        day="_as_of",
-        semi_join=semi_join,
-        shared=["service_id"],
-    )
-
-    shippers = defaultdict(lambda: defaultdict(list))
-    for shape, entry in sorted(shapes.items()):
-        for name, column in shipped_columns(entry, table.columns).items():
-            shippers[name.lower()][column].append(shape)
-    values = ["_service AS service_id", "_run AS sync_id"]
-    for name, columns in shippers.items():
-        if name not in CALL:
-            cases = (f"WHEN {_is_among('_shape', ids)} THEN {c}" for c, ids in columns.items())
-            values.append(f"CASE {' '.join(cases)} END AS `{name}`")
-    rows = rows.withColumn("_row", F.expr(f"struct({', '.join(values)})"))
-
-    parts = [rows.where("_limit IS NULL")]
-    if largest := max(limits.get(shape, 0) for shape in shapes):
-        order = [*sort_order(common, table.columns), F.col("_row")]
-        parts.append(_top_per_service(rows.where("_limit IS NOT NULL"), order, largest))
-    return stack(part.select("_row.*") for part in parts)
-
-
-def _top_per_service(rows: DataFrame, order: list, largest_limit: int) -> DataFrame:
-    if largest_limit <= MAX_WINDOW_LIMIT:
-        place = F.row_number().over(Window.partitionBy("_service").orderBy(*order))
-        placed = rows.withColumn("_place", place).where(f"_place <= {largest_limit}")
-    else:
-        keep = ["_service", "_limit", "_row"]
-        placed = consecutive_ids_per_key(rows, ["_service"], order, "_place", keep=keep)
-    return placed.where("_place <= _limit")
-
-
-def _is_among(column: str, shapes) -> str:
-    return f"{column} IN ({', '.join(f'{shape}L' for shape in shapes)})"
-
-
-def _report(
-    judged: DataFrame, services: DataFrame, landing: TableStore, landed: set[str]
-) -> DataFrame:
-    of_entry = ["service_id", "table_name", "status"]
-    rows = [judged.select(*of_entry).limit(0)] + [
-        landing.read(name).selectExpr(
-            "service_id", f"'{name}' AS table_name", f"'{EXTRACTED}' AS status"
-        )
-        for name in sorted(landed)
-    ]
-    counted = judged.join(stack(rows).groupBy(*of_entry).count(), of_entry, "left")
-    unreadable = unreadable_manifests(services).selectExpr(
-        "service_id", "0 AS entry_no", "'unreadable manifest' AS status"
-    )
-    return stack([counted, unreadable]).selectExpr(
-        "service_id",
-        "entry_no",
-        "table_name",
-        "sync_id",
-        "run_date",
-        "status",
-        "coalesce(count, 0) AS landed_rows",
-    )

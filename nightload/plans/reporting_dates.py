@@ -4,7 +4,6 @@ The functions are written in SQL, so Spark turns a call into a join with a tempo
 """
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +15,6 @@ from nightload.operators.service_dates import (
     sync_dates,
     with_service_date,
 )
-from nightload.session import concurrently
 from nightload.sources.store import TableStore
 
 
@@ -64,8 +62,7 @@ def publish_named_periods(
 ) -> None:
     """Replace the tables ``named_dates`` and ``named_months``."""
     dates = named_dates(services, calendar)
-    tables = {"named_dates": dates, "named_months": named_months(dates)}
-    concurrently(warehouse.spark, [partial(warehouse.replace, *item) for item in tables.items()])
+    warehouse.replace_all({"named_dates": dates, "named_months": named_months(dates)})
 
 
 def _lookup(view: str, column: str) -> str:

@@ -23,6 +23,7 @@ from nightload.session import concurrently
 from nightload.sources.literals import literal_rows
 from nightload.sources.store import TableStore
 
+SETTINGS_TABLES = ("services", "stores", "code_map")
 # The most characters that each text setting may have.
 MAX_LENGTHS = {
     "services": {
@@ -81,7 +82,7 @@ def install(warehouse: TableStore, settings: Mapping[str, DataFrame]) -> None:
     constraint go to quarantine.
     """
     spark = warehouse.spark
-    steps = [partial(_load_settings, warehouse, name, settings.get(name)) for name in MAX_LENGTHS]
+    steps = [partial(_load_settings, warehouse, n, settings.get(n)) for n in SETTINGS_TABLES]
     steps += [
         partial(warehouse.create, name, literal_rows(spark, [], schema))
         for name, schema in OUTPUT_TABLES.items()

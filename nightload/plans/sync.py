@@ -12,10 +12,10 @@ completes it first. Between steps 2 and 3, readers can see some tables ahead of
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightload.operators.merges import stack
@@ -33,6 +33,7 @@ from nightload.plans.audit import AUDIT_LOG, POST_LOAD, PRE_LOAD, append_audit,
 from nightload.plans.report_hooks import Report, rebuild_reports
 from nightload.plans.tables import quarantine_of
 from nightload.session import concurrently, configure
+from nightload.sources.landing import REGISTRY, TABLE_LIST, require_complete
 from nightload.sources.scratch import Scratch
 from nightload.sources.store import TableStore
 from nightload.specs import TableSpec
@@ -103,6 +104,7 @@ class SyncJob:
         progress = Progress(self.warehouse)
         if progress.has("staged"):
             raise RuntimeError("the warehouse has an unfinished job; finish it first")
+        require_complete(self.landing)
         judged = self._keep("calls", self._new_calls(calls, registry))
         if judged.isEmpty():
             return False
@@ -118,21 +120,25 @@ class SyncJob:
         progress.mark("staged")
         return True
 
-    def publish(self, name: str) -> None:
-        """Swap one table's staged folders in, unless that is done."""
+    def publish(self, names: Iterable[str]) -> None:
+        """Swap in the staged folders of these tables, where that isn't done yet."""
         progress = Progress(self.warehouse)
-        folders = progress.details("plan")["folders"][name]
-        if folders and not progress.has(f"published-{name}"):
-            self.warehouse.replace(name, self._kept(f"table-{name}"), partitions=folders)
+        folders = progress.details("plan")["folders"]
+
+        def swap(name: str) -> None:
+            self.warehouse.replace(name, self._kept(f"table-{name}"), partitions=folders[name])
             progress.mark(f"published-{name}")
 
+        waiting = (n for n in names if folders[n] and not progress.has(f"published-{n}"))
+        concurrently(self.spark, [partial(swap, name) for name in waiting])
+
     def finish(self) -> None:
         """Publish what remains of the staged job, then finalise it."""
         progress = Progress(self.warehouse)
         plan = progress.details("plan")
         if plan["phases"] != self.phases:
             raise RuntimeError(f"the warehouse has an unfinished job of phases {plan['phases']}")
-        concurrently(self.spark, [partial(self.publish, name) for name in plan["folders"]])
+        self.publish(plan["folders"])
 
         calls = self._kept("calls").selectExpr(*CALL, "outcome AS message")
         accepted = calls.where(f"message = '{OK}'")
@@ -151,7 +157,7 @@ class SyncJob:
         """The calls with their outcomes, less those that earlier jobs have dealt with."""
         warehouse = self.warehouse
         if registry is None:
-            registry = self.landing.read("sync_runs")
+            registry = self.landing.read(REGISTRY)
         runs = date_runs(registry, warehouse.read("services"), warehouse.read("stores"))
         log = warehouse.read(AUDIT_LOG) if warehouse.exists(AUDIT_LOG) else None
         if log is not None:
@@ -180,7 +186,7 @@ class SyncJob:
         if not existing:
             return {}
         with Scratch(self.spark) as scratch:
-            policies = scratch.save(run_policies(accepted, self.landing.read("run_tables")))
+            policies = scratch.save(run_policies(accepted, self.landing.read(TABLE_LIST)))
             actions = [partial(self._stage_table, t, policies, scratch) for t in existing]
             actions += [partial(self._quarantine, t, policies, judged, job_no) for t in landed]
             folders = concurrently(self.spark, actions)
@@ -190,8 +196,10 @@ class SyncJob:
         has_parent = table.parent and self.warehouse.exists(table.parent.name)
         parent = self._refresh(table.parent, policies) if has_parent else None
         refreshed = self._refresh(table, policies).apply(scratch, parent)
+        # A column that changed its type must fail here, while nothing is published yet.
+        self.warehouse.widened(table.name, refreshed.rows.schema)
         layout = self.warehouse.layout(table.name)
-        folders = layout.partitions_of(refreshed.changed)
+        folders = layout.partitions_of(refreshed.changed(layout.split_by))
         if folders:
             inside = layout.tag(refreshed.rows).where(layout.in_partitions(folders))
             self._keep(f"table-{table.name}", inside.select(*refreshed.rows.columns))
@@ -247,14 +255,13 @@ def _not_logged(judged: DataFrame, log: DataFrame, phases: list[str]) -> DataFra
 
 
 def run_sync(
-    spark: SparkSession,
-    landing: str,
-    warehouse: str,
+    landing: TableStore,
+    warehouse: TableStore,
     tables: Sequence[TableSpec],
     reports: Mapping[str, Report] | None = None,
 ) -> None:
     """Apply every waiting run in the landing area to the warehouse. Safe to start again."""
-    SyncJob(TableStore(spark, landing), TableStore(spark, warehouse), tables, reports).run()
+    SyncJob(landing, warehouse, tables, reports).run()
 
 
 def pre_load(

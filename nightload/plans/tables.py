@@ -27,7 +27,7 @@ def publish_groups(
     """
     if not store.exists(name):
         store.replace(name, rows, layout or Layout.hashed(*groups.columns))
-    elif touched := store.layout(name).partitions_of(groups):
+    elif touched := _folders_of(store, name, groups, groups.columns):
         merged = replace_groups(store.read(name, touched), groups, rows)
         store.replace(name, merged, partitions=touched)
 
@@ -47,7 +47,7 @@ def publish_upsert(
     keyed = incoming.where(~has_null(key))
     if not store.exists(name):
         store.replace(name, greatest_per_key(keyed, key, order_by), Layout.hashed(*key))
-    elif touched := store.layout(name).partitions_of(keyed):
+    elif touched := _folders_of(store, name, keyed, key):
         merged = upsert(store.read(name, touched), keyed, key, order_by)
         store.replace(name, merged, partitions=touched)
 
@@ -67,11 +67,19 @@ def publish_greatest(
     if not store.exists(name):
         winners = greatest_per_key(incoming, key, order_by)
         store.replace(name, winners, layout or Layout.hashed(*key))
-    elif touched := store.layout(name).partitions_of(incoming):
+    elif touched := _folders_of(store, name, incoming, key):
         winners = greatest_per_key(stack([store.read(name, touched), incoming]), key, order_by)
         store.replace(name, winners, partitions=touched)
 
 
+def _folders_of(store: TableStore, name: str, rows: DataFrame, key: Sequence[str]) -> set[str]:
+    """The folders that hold the rows' keys, whether old or new."""
+    layout = store.layout(name)
+    if not set(layout.split_by) <= set(key):
+        raise ValueError(f"{name} is split by {layout.split_by}, which its key doesn't determine")
+    return layout.partitions_of(rows)
+
+
 def append_with_ids(
     store: TableStore, name: str, rows: DataFrame, order_by: Order, id_column: str
 ) -> None:

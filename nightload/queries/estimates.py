@@ -1,6 +1,5 @@
 """Estimates and models that help to choose keys and look-backs."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from nightload.reports import forecast, late_edits, profiles
@@ -28,7 +27,7 @@ def approx_customer_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = Scratch(spark).store("warehouse")
     sketches = profiles.customer_sketches(data.read("ticket_headers"), data.read("services"))
-    warehouse.replace("customer_sketches", sketches, Layout(partition_by=("sale_month",)))
+    warehouse.replace("customer_sketches", sketches, Layout(split_by=("sale_month",)))
     return profiles.customers_by_period(warehouse.read("customer_sketches"))
 
 
@@ -50,7 +49,6 @@ def late_edit_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The late-edit risk of the documents created since July 2020, learned from earlier ones."""
     tickets = late_edits.label_late_edits(Dataset(spark, data_dir).read("ticket_headers"))
     path = Scratch(spark).path("late_edit_model")
-    late_edits.fit_risk(tickets.where(f"created_at < {END_OF_TRAINING}")).save(path)
+    late_edits.fit_risk(tickets.where(f"created_at < {END_OF_TRAINING}"), path)
     recent = tickets.where(f"created_at >= {END_OF_TRAINING}")
-    scored = late_edits.score_risk(PipelineModel.load(path), recent)
-    return scored.select("ticket_id", "edited_late", "risk")
+    return late_edits.score_risk(recent, path).select("ticket_id", "edited_late", "risk")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from nightload.operators import manifests
 from nightload.operators.extraction import extract
-from nightload.operators.merges import stack
-from nightload.operators.runs import newest_runs
+from nightload.operators.merges import greatest_per_key, stack
+from nightload.operators.runs import CALL
 from nightload.plans.extract import backfill, run_manifest, snapshot
 from nightload.plans.fleet import extract_fleet
 from nightload.plans.tables import quarantine_of
@@ -41,8 +41,8 @@ def erp_transaction_extract(spark: SparkSession, data_dir: str) -> DataFrame:
         landing.read(name).selectExpr(f"'{name}' AS table_name", f"{id_column} AS row_id", "*")
         for name, id_column in (("ticket_headers", "ticket_id"), ("ticket_lines", "line_id"))
     )
-    ids = ["table_name", "row_id", "ticket_id", "line_id"]
-    return landed.select(*ids, "service_id", "folio", "sale_date", "article_id", "units", "net_amount")
+    ids = ["table_name", "row_id", "ticket_id", "line_id", "service_id"]
+    return landed.select(*ids, "folio", "sale_date", "article_id", "units", "net_amount")
 
 
 def pos_lookback_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,8 @@ def pos_lookback_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def fleet_manifest_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract for every service's newest run by its own manifest, and report on each entry."""
     data = Dataset(spark, data_dir)
-    runs = newest_runs(dated_runs(data))
+    dated = dated_runs(data).select(*CALL, "synced_at_utc", "run_date").dropna()
+    runs = greatest_per_key(dated, ["service_id"], ["sync_id"])
     landing = Scratch(spark).store("landing")
     return extract_fleet(data.read("services"), runs, fleet_source(data), landing)
 

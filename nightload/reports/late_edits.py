@@ -1,7 +1,6 @@
 """The risk that a document is edited after the look-back has passed, so that no run sees it."""
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -26,7 +25,7 @@ def label_late_edits(tickets: DataFrame, look_back_days: int = LOOK_BACK_DAYS) -
 
 
 def _with_features(tickets: DataFrame) -> DataFrame:
-    """Features known when a document is entered. Hashing gives unseen values a place too."""
+    """Add what is known about a document when it is entered."""
     payment = "translate(lower(trim(payment_method)), 'áéíóúüñ', 'aeiouun')"
     return tickets.selectExpr(
         "*",
@@ -37,8 +36,14 @@ def _with_features(tickets: DataFrame) -> DataFrame:
     )
 
 
-def fit_risk(labelled: DataFrame) -> PipelineModel:
-    """Fit a logistic regression of ``edited_late`` on type, payment method and size.
+def _hashed(rows: DataFrame) -> DataFrame:
+    """Add the ``features`` vector. Hashing needs no vocabulary, so unseen values have a place."""
+    hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=HASHED_FEATURES)
+    return hasher.transform(rows)
+
+
+def fit_risk(labelled: DataFrame, model_path: str) -> None:
+    """Fit a logistic regression of ``edited_late`` on type, payment method and size, and save it.
 
     Equal examples are counted first and weighted, so the table is scanned once and the optimizer
     iterates over a few thousand rows. One example of each outcome is added as a prior, which keeps
@@ -53,14 +58,14 @@ def fit_risk(labelled: DataFrame) -> PipelineModel:
     examples = stack(
         [counted, literal_rows(labelled.sparkSession, prior, "label DOUBLE, weight DOUBLE")]
     )
-    hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=HASHED_FEATURES)
     regression = LogisticRegression(weightCol="weight", regParam=0.002, maxIter=50, tol=1e-4)
     with Scratch(labelled.sparkSession) as scratch:
-        return PipelineModel([hasher, regression.fit(hasher.transform(scratch.save(examples)))])
+        regression.fit(_hashed(scratch.save(examples))).save(model_path)
 
 
-def score_risk(model: PipelineModel, tickets: DataFrame) -> DataFrame:
-    """Add each ticket's ``risk``, strictly between 0 and 1."""
+def score_risk(tickets: DataFrame, model_path: str) -> DataFrame:
+    """Add each ticket's ``risk`` under a saved model, strictly between 0 and 1."""
+    scored = LogisticRegressionModel.load(model_path).transform(_hashed(_with_features(tickets)))
     probability = vector_to_array(F.col("probability"))[1]
     risk = F.least(F.greatest(probability, F.lit(MIN_RISK)), F.lit(1 - MIN_RISK))
-    return model.transform(_with_features(tickets)).select(*tickets.columns, risk.alias("risk"))
+    return scored.select(*tickets.columns, risk.alias("risk"))

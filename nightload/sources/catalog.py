@@ -7,8 +7,10 @@ from nightload.sources.store import TableStore
 
 def base_tables(spark: SparkSession, schema: str) -> list[str]:
     """The names of a schema's own tables, without views. Only these can be purged."""
-    tables = spark.catalog.listTables(schema)
-    return [table.name for table in tables if table.tableType in ("MANAGED", "EXTERNAL")]
+    tables = spark.sql("SHOW TABLES IN IDENTIFIER(?)", [schema]).collect()
+    views = spark.sql("SHOW VIEWS IN IDENTIFIER(?)", [schema]).collect()
+    stored = {table.tableName for table in tables if not table.isTemporary}
+    return sorted(stored - {view.viewName for view in views if not view.isTemporary})
 
 
 def create_views(store: TableStore) -> None:

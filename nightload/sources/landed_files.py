@@ -1,5 +1,6 @@
 """Files in a landing area: listing them, and delimited text that keeps every value exact."""
 
+import re
 from collections.abc import Sequence
 from uuid import uuid4
 
@@ -56,4 +57,6 @@ def read_csv(spark: SparkSession, paths: Sequence[str], columns: Sequence[str])
         # By default "" is read as null too. A marker that no file holds keeps the two apart.
         nullValue=uuid4().hex,
     )
-    return reader.csv(list(paths)).withColumn("file_name", F.expr("_metadata.file_path"))
+    # Spark takes every path for a glob pattern.
+    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+    return reader.csv(literal_paths).withColumn("file_name", F.expr("_metadata.file_path"))

@@ -16,46 +16,56 @@ class Layout:
     """The folders of a table, which are the units that a write replaces.
 
     Attributes:
-        partition_by: Date or integer columns that name the folders. Free text makes poor folder
-            names, so it goes through ``hashed`` or ``per_value``.
-        folder: Without ``partition_by``, a SQL expression that names each row's folder.
+        split_by: The columns that decide a row's folder. Without any there is one folder.
+        per: What a folder stands for.
+            ``value``: a value of date or integer columns, as with Spark's ``partitionBy``.
+            ``month``: a month of a date or time column.
+            ``text``: a value of a text column, whatever its length or characters.
+            ``hash``: one of ``folders`` shares of the keys, so that changing a few keys rewrites
+            a few folders.
         sort_by: Order inside files, so that lookups skip row groups by their statistics.
         clustered: Give files disjoint ranges of ``sort_by``, at the price of a sampling pass.
     """
 
-    partition_by: tuple[str, ...] = ()
-    folder: str | None = None
+    split_by: tuple[str, ...] = ()
+    per: str = "value"
+    folders: int = 8
     sort_by: tuple[str, ...] = ()
     clustered: bool = False
 
     def __post_init__(self):
-        object.__setattr__(self, "partition_by", tuple(self.partition_by))
+        object.__setattr__(self, "split_by", tuple(self.split_by))
         object.__setattr__(self, "sort_by", tuple(self.sort_by))
+        if self.per not in ("value", "month", "text", "hash"):
+            raise ValueError(f"there are no folders per {self.per!r}")
+        if self.per in ("month", "text") and len(self.split_by) != 1:
+            raise ValueError(f"folders per {self.per} need exactly one column")
 
     @classmethod
-    def hashed(cls, *columns: str, folders: int = 8) -> "Layout":
-        """A fixed number of folders by key, so that changing a few keys rewrites a few folders."""
-        return cls(folder=f"pmod(xxhash64({', '.join(columns)}), {folders})", sort_by=columns)
+    def hashed(cls, *columns: str) -> "Layout":
+        return cls(columns, per="hash", sort_by=columns)
 
-    @classmethod
-    def monthly(cls, column: str) -> "Layout":
-        """One folder per month of a date or time column."""
-        return cls(folder=f"trunc({column}, 'month')", sort_by=(column,))
-
-    @classmethod
-    def per_value(cls, column: str, sort_by: tuple[str, ...] = ()) -> "Layout":
-        """One folder per value of a text column, whatever its length or characters."""
-        label = f"left(regexp_replace({column}, '[^A-Za-z0-9]', '_'), 40)"
-        return cls(folder=f"concat({label}, '-', hex(xxhash64({column})))", sort_by=sort_by)
+    @property
+    def own_columns(self) -> tuple[str, ...]:
+        """The table's columns that are kept in folder names rather than in the files."""
+        return self.split_by if self.per == "value" else ()
 
     @property
     def columns(self) -> tuple[str, ...]:
         """The columns that Spark partitions the files by."""
-        return self.partition_by or (FOLDER,)
+        return self.own_columns or (FOLDER,)
 
     @property
-    def is_split(self) -> bool:
-        return bool(self.partition_by or self.folder)
+    def _folder_sql(self) -> str:
+        if not self.split_by:
+            return "0"
+        key = ", ".join(f"`{column}`" for column in self.split_by)
+        label = f"left(regexp_replace({key}, '[^A-Za-z0-9]', '_'), 40)"
+        return {
+            "month": f"trunc({key}, 'month')",
+            "text": f"concat({label}, '-', hex(xxhash64({key})))",
+            "hash": f"pmod(xxhash64({key}), {self.folders:d})",
+        }[self.per]
 
     @property
     def _partition_sql(self) -> str:
@@ -74,9 +84,9 @@ class Layout:
 
     def tag(self, rows: DataFrame) -> DataFrame:
         """Add the folder column, unless the rows' own columns name the folders."""
-        if self.partition_by:
+        if self.own_columns:
             return rows
-        return rows.withColumn(FOLDER, F.expr(f"string({self.folder or 0})"))
+        return rows.withColumn(FOLDER, F.expr(f"string({self._folder_sql})"))
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The folders that the rows belong in. Only the folder names are collected."""
@@ -84,7 +94,7 @@ class Layout:
 
     def distribute(self, tagged: DataFrame) -> DataFrame:
         """Bring each folder's rows together, splitting a large folder over several tasks."""
-        folders = self.columns if self.is_split else ()
+        folders = self.columns if self.split_by else ()
         if self.clustered:
             return tagged.repartitionByRange(*folders, *self.sort_by)
         return tagged.hint("rebalance", *folders) if folders else tagged

@@ -2,13 +2,15 @@
 
 import json
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from nightload.session import concurrently
 from nightload.sources.layouts import FOLDER, PARTITION_TYPES, Layout
 from nightload.sources.locations import Location
 
@@ -50,6 +52,16 @@ class TableStore:
     def layout(self, name: str) -> Layout:
         return self._definition(name)[1]
 
+    def widened(self, name: str, incoming: StructType) -> StructType:
+        """The table's columns followed by the new ones. A column may not change its type."""
+        stored = self._definition(name)[0]
+        known = {field.name.lower(): field.dataType.simpleString() for field in stored}
+        for field in incoming:
+            new = field.dataType.simpleString()
+            if (old := known.get(field.name.lower(), new)) != new:
+                raise ValueError(f"{name}.{field.name} is stored as {old} but arrives as {new}")
+        return StructType(stored.fields + [f for f in incoming if f.name.lower() not in known])
+
     def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
         """A table, or some of its folders. Parquet written by other tools is read as it is."""
         if not self.exists(name):
@@ -86,27 +98,31 @@ class TableStore:
         """
         schema = rows.schema
         if self.exists(name):
-            old_schema, layout = self._definition(name)
-            schema = schema if partitions is None else _widened(old_schema, schema)
+            layout = self.layout(name)
+            schema = schema if partitions is None else self.widened(name, schema)
         else:
             self._claim(name, schema, layout)
         stale = self._folders(name, layout)
         if partitions is not None:
             stale &= set(partitions)
-        if stale or layout.is_split:
+        if stale or layout.split_by:
             self._swap_folders(name, rows, layout, stale)
         else:
             arranged = layout.sort(layout.distribute(layout.tag(rows)))
             self._write_folder(name, f"{FOLDER}=0", arranged.drop(FOLDER))
         self._define(name, schema, layout)
 
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace several whole tables side by side."""
+        concurrently(self.spark, [partial(self.replace, *table) for table in tables.items()])
+
     def append(self, name: str, rows: DataFrame, layout: Layout = Layout()) -> None:
         """Add rows, creating the table if absent. New columns widen it without a rewrite."""
         if not self.exists(name):
             self.replace(name, rows, layout)
             return
-        old_schema, layout = self._definition(name)
-        self._define(name, _widened(old_schema, rows.schema), layout)
+        layout = self.layout(name)
+        self._define(name, self.widened(name, rows.schema), layout)
         arranged = layout.sort(layout.distribute(layout.tag(rows)))
         writer = _writer(arranged).mode("append").partitionBy(*layout.columns)
         writer.parquet(self.location(name).path)
@@ -115,7 +131,7 @@ class TableStore:
         """Add one numbered load to a table of loads. Repeating a number replaces that load."""
         schema = rows.schema
         if self.exists(name):
-            schema = _widened(self._definition(name)[0], schema)
+            schema = self.widened(name, schema)
         else:
             self._claim(name, schema, Layout())
         self._write_folder(name, f"{FOLDER}={load_no:d}", rows)
@@ -126,7 +142,7 @@ class TableStore:
 
     def _read_folders(self, name: str, wanted: Column | None = None) -> DataFrame:
         schema, layout = self._definition(name)
-        folder = [] if layout.partition_by else [StructField(FOLDER, StringType())]
+        folder = [] if layout.own_columns else [StructField(FOLDER, StringType())]
         reader = self.spark.read.schema(StructType(schema.fields + folder))
         rows = reader.parquet(self.location(name).path)
         if wanted is not None:
@@ -142,9 +158,9 @@ class TableStore:
         writer.mode("overwrite").partitionBy(*layout.columns).parquet(self.location(name).path)
         if stale:
             # Dynamic overwrite skips folders that get no rows, so these are written as empty.
-            nothing = rows.drop(*layout.columns).limit(0)
-            for folder in stale.difference(written.get["folders"]):
-                self._write_folder(name, folder, nothing)
+            clear = partial(self._write_folder, name, rows=rows.drop(*layout.columns).limit(0))
+            emptied = stale.difference(written.get["folders"])
+            concurrently(self.spark, [partial(clear, folder) for folder in emptied])
 
     def _write_folder(self, name: str, folder: str, rows: DataFrame) -> None:
         _writer(rows).mode("overwrite").parquet((self.location(name) / folder).path)
@@ -162,7 +178,7 @@ class TableStore:
 
     def _claim(self, name: str, schema: StructType, layout: Layout) -> None:
         """Mark a new table's folder as the store's own, refusing to write over other files."""
-        for column in layout.partition_by:
+        for column in layout.own_columns:
             if schema[column].dataType.simpleString() not in PARTITION_TYPES:
                 raise ValueError(f"{name}.{column} is no date or integer, so it can't name folders")
         claim = self.location(name) / "_table"
@@ -186,13 +202,3 @@ class TableStore:
 
 def _writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
-
-
-def _widened(old: StructType, new: StructType) -> StructType:
-    """The old columns followed by the new ones. A column may not change its type."""
-    known = {field.name.lower(): field.dataType.simpleString() for field in old}
-    for field in new:
-        incoming = field.dataType.simpleString()
-        if (stored := known.get(field.name.lower(), incoming)) != incoming:
-            raise ValueError(f"column {field.name} is stored as {stored} but arrives as {incoming}")
-    return StructType(old.fields + [field for field in new if field.name.lower() not in known])

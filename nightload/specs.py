@@ -57,7 +57,7 @@ class TableSpec:
 POS_ITEMS = TableSpec(
     "pos_items",
     date_columns=("sale_date",),
-    layout=Layout(partition_by=("sale_date",), sort_by=("service_id",)),
+    layout=Layout(split_by=("sale_date",), sort_by=("service_id",)),
 )
 ARTICLES = TableSpec(
     "articles",
@@ -70,7 +70,7 @@ PERIOD_BALANCES = TableSpec(
     "period_balances",
     period_columns=("period_year", "period_month"),
     name_column="table_name",
-    layout=Layout(partition_by=("period_year", "period_month"), sort_by=("service_id",)),
+    layout=Layout(split_by=("period_year", "period_month"), sort_by=("service_id",)),
 )
 REPLICATED_TABLES = (POS_ITEMS, ARTICLES, ARTICLE_KEYS, PERIOD_BALANCES)
 

@@ -40,9 +40,11 @@ def start_upsert(
     The table itself is the state, so none is held in executors.
     """
     key, newest = [*table.scope, *table.key], ["sync_id", *table.newest_by]
-    return schedule.start(
-        rows, lambda delivery, _: publish_greatest(warehouse, table.name, delivery, key, newest)
-    )
+
+    def merge(delivery: DataFrame, _: int) -> None:
+        publish_greatest(warehouse, table.name, delivery, key, newest, table.layout)
+
+    return schedule.start(rows, merge)
 
 
 def start_routing(

@@ -1,7 +1,10 @@
 """Building small tables, and comparing results."""
 
+import json
 import os
+import tempfile
 from collections import Counter
+from collections.abc import Sequence
 from pathlib import Path
 
 import duckdb
@@ -9,7 +12,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from nightload.schemas import SCHEMAS
+from nightload.session import build_session
 from nightload.sources.literals import literal_rows
+from nightload.sources.manifest import ENTRY_KEYS
+from nightload.sources.store import TableStore
+
+
+def local_session() -> SparkSession:
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.log.level": "ERROR",
+        "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="catalog-"),
+    }
+    return build_session("local[*]", settings)
 
 
 def data_folder(name: str) -> str:
@@ -27,6 +44,41 @@ def table(spark: SparkSession, name: str, *rows: dict) -> DataFrame:
     return literal_rows(spark, rows, SCHEMAS[name])
 
 
+def items(spark: SparkSession, *rows: tuple) -> DataFrame:
+    """Till rows from their service, run and sale date."""
+    names = ("service_id", "sync_id", "sale_date")
+    return table(spark, "pos_items", *(dict(zip(names, row)) for row in rows))
+
+
+def open_shops(warehouse: TableStore, *services: dict, stores: Sequence[str] = ()) -> None:
+    """Give a warehouse its services and stores, on UTC unless they say otherwise."""
+    spark, utc = warehouse.spark, {"timezone": "UTC"}
+    warehouse.replace_all(
+        {
+            "services": table(spark, "services", *(utc | service for service in services)),
+            "stores": table(spark, "stores", *(utc | {"service_id": i} for i in stores)),
+        }
+    )
+
+
+def land(landing: TableStore, runs: Sequence[tuple], **batches: DataFrame) -> None:
+    """Land batches, and runs of 4 January 2021 as ``(sync_id, service_id, {table: comment1})``."""
+    at = "2021-01-04T22:00:00"
+    registry = [{"sync_id": i, "service_id": s, "synced_at_utc": at} for i, s, _ in runs]
+    listed = [(i, name, comment) for i, _, tables in runs for name, comment in tables.items()]
+    listing = [
+        {"row_id": row_id, "sync_id": i, "table_name": name, "comment1": comment}
+        for row_id, (i, name, comment) in enumerate(listed)
+    ]
+    control = {"sync_runs": registry, "run_tables": listing}
+    landing.replace_all(batches | {n: table(landing.spark, n, *rows) for n, rows in control.items()})
+
+
+def manifest(*entries: dict) -> str:
+    """A manifest of active entries, with the keys that they don't mention unset."""
+    return json.dumps([dict.fromkeys(ENTRY_KEYS, "") | {"active": "true"} | e for e in entries])
+
+
 def bag(rows: DataFrame, *columns: str) -> Counter:
     """The rows as a multiset of tuples, with dates, times and decimals as text."""
 
