@@ -1,5 +1,8 @@
 """Trimming, comparing and matching hand-typed text."""
 
+import unicodedata
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,12 +12,32 @@ def non_blank(text: Column | str) -> Column:
     return F.nullif(F.trim(text), F.lit(""))
 
 
-def folded(text: Column | str) -> Column:
-    """The text for comparing, joining or grouping regardless of case, accents and trailing spaces.
+@cache
+def _plain_letters() -> dict[str, str]:
+    """The lower-case letters that Unicode composes with accents, each with its plain letter."""
+    plain = {"ς": "σ"}
+    for letter in filter(str.islower, map(chr, range(0x80, 0x2000))):
+        base, *accents = unicodedata.normalize("NFD", letter)
+        if accents:
+            plain[letter] = base
+    return plain
+
+
+def folded_sql(text: str) -> str:
+    """SQL for ``folded``, to use inside other SQL."""
+    accented, plain = map("".join, zip(*_plain_letters().items()))
+    lowered = f"lower(rtrim({text}))"
+    unaccented = rf"regexp_replace(translate({lowered}, '{accented}', '{plain}'), r'\p{{Mn}}', '')"
+    return f"if(octet_length({text}) = length({text}), {lowered}, {unaccented})"
+
+
+def folded(text: str) -> Column:
+    """The text without case, accents and trailing spaces. Leading spaces still matter.
 
-    Leading spaces still matter.
+    An accent-insensitive collation would do the same, but an executor's tasks share its collator
+    and queue for it. This gives ordinary text, which joins and groups by hash.
     """
-    return F.collate(F.rtrim(text), "UNICODE_CI_AI")
+    return F.expr(folded_sql(text))
 
 
 def plain_name(name: Column | str) -> Column:

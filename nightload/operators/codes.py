@@ -30,7 +30,7 @@ def codes_without_labels(
     """The spellings in use that have no equivalence, with their ``row_count`` and ``services``.
 
     ``uses`` gives the table and column of each kind. Rows are counted by exact spelling first, so
-    the slower folded comparison runs once per spelling.
+    folding is done once per spelling.
     """
     per_service = stack(
         rows.groupBy(F.col(column).alias("code"), "service_id")
@@ -66,7 +66,7 @@ def resolve_article_codes(lines: DataFrame, keys: DataFrame) -> DataFrame:
         F.expr("count(*) AS matched_articles"), F.expr("min(article_id) AS resolved_article_id")
     )
     return (
-        lines.withColumn("_code", folded(F.expr("nullif(rtrim(article_code), '')")))
+        lines.withColumn("_code", F.when(F.trim("article_code") != "", folded("article_code")))
         .join(per_code, code, "left")
         .join(articles.withColumn("agrees", F.lit(True)), [*code, "article_id"], "left")
         .fillna({"matched_articles": 0, "agrees": False})

@@ -26,6 +26,9 @@ NOT_LISTED = "table not listed by the run"
 OUTSIDE_RANGE = "outside the refreshed range"
 NULL_KEY = "null key"
 
+# Below every day or year number: where a full refresh starts, and where undated rows lie.
+UNBOUNDED = -(2**63)
+
 
 @dataclass(frozen=True)
 class Refreshed:
@@ -134,13 +137,25 @@ class TableRefresh:
             )
         return covers
 
+    def _within_reach(self) -> DataFrame:
+        """The stored rows, without the folders that are older than any run's range."""
+        column, *_ = self._range_columns
+        if column not in self.table.layout.own_columns or len(self.table.date_columns) > 1:
+            return self.stored
+        if self.table.date_columns:
+            place, start = f"unix_date(`{column}`)", "unix_date(_as_of) - _days"
+        else:
+            place, start = f"`{column}`", "if(_mode IN ('year', 'month'), year(_as_of) - 1, NULL)"
+        oldest = self.policies.selectExpr(f"min(if(_mode = 'full', {UNBOUNDED}, {start}))")
+        return self.stored.where(F.expr(f"coalesce({place}, {UNBOUNDED})") >= oldest.scalar())
+
     def _touched_slices(self) -> DataFrame:
         """Each service's days or periods that get rows or are purged, with the newest purge."""
         table = self.table
         address = list(table.period_columns)
         if table.date_columns:
             address = [F.explode(F.array(*map(F.to_date, table.date_columns))).alias("_day")]
-        rows = stack([self.stored, self._admitted]).select(*table.scope, *address, "_run")
+        rows = stack([self._within_reach(), self._admitted]).select(*table.scope, *address, "_run")
         slices = rows.groupBy(*rows.columns[:-1]).agg(F.expr("max(_run) AS _run"))
         # Both sides are reduced first, to days or periods and to distinct ranges. The calendar
         # bounds what one service brings to this join, whatever its rows and runs.
@@ -170,8 +185,8 @@ class TableRefresh:
         if parent:
             spec = parent.table
             upserted = greatest_per_key(parent._admitted, [*key, "sync_id"], spec.newest_by)
-            versions = stack([parent.stored, upserted])
-            resent.append(parents_in_window(spec, versions, parent.policies, self.policies, scratch))
+            rows = stack([parent.stored, upserted])
+            resent.append(parents_in_window(spec, rows, parent.policies, self.policies, scratch))
         return _newest_per(stack(resent).dropna(), key)
 
     def _changed_rows(self, judged: DataFrame) -> DataFrame:

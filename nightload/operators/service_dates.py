@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightload.functions.text import folded, non_blank
+from nightload.functions.text import folded, folded_sql, non_blank
 from nightload.functions.workdays import CALENDAR, working_week
 from nightload.functions.zones import DEFAULT_ZONE, known_zone, local_time
 from nightload.operators.calendars import with_previous_working_days
@@ -14,11 +14,8 @@ from nightload.operators.file_loads import latest_loads
 
 def override(tag: str) -> Column:
     """The first manual date that a ``services`` row has under a tag, however it is spelled."""
-    usable = F.filter(
-        "date_overrides",
-        lambda entry: (folded(entry["tag"]) == tag) & entry["custom_date"].isNotNull(),
-    )
-    return F.to_date(F.get(usable, 0)["custom_date"])
+    usable = f"{folded_sql('entry.tag')} = '{tag.lower()}' AND entry.custom_date IS NOT NULL"
+    return F.expr(f"to_date(get(filter(date_overrides, entry -> {usable}), 0).custom_date)")
 
 
 def with_service_date(services: DataFrame) -> DataFrame:

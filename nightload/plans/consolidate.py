@@ -9,7 +9,7 @@ from nightload.sources.layouts import Layout
 from nightload.sources.literals import literal_rows
 from nightload.sources.store import TableStore
 
-BY_TARGET = Layout(("merge_target",), per="text", sort_by=("service_id",))
+BY_TARGET = Layout(("merge_target",), per="text")
 
 
 def consolidate(

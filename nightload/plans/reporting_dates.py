@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nightload.functions.text import folded_sql
 from nightload.functions.workdays import CALENDAR, MONDAY_TO_FRIDAY, previous_working_day_sql
 from nightload.operators.calendars import service_weeks
 from nightload.operators.service_dates import (
@@ -46,7 +47,7 @@ def expose_relative_dates(services: DataFrame, calendar: tuple[date, date] = CAL
     service_weeks(services).createOrReplaceTempView("service_weeks")
     step = previous_working_day_sql("day", "week", calendar)
     _define(spark, "previous_working_day(day DATE, week INT)", "DATE", step)
-    by_tag = """CASE collate(rtrim(tag), 'UNICODE_CI_AI')
+    by_tag = f"""CASE {folded_sql("tag")}
         WHEN 'yesterday' THEN previous_working_day(day, week)
         WHEN 'day before yesterday'
             THEN previous_working_day(previous_working_day(day, week), week) END"""

@@ -106,7 +106,8 @@ class SyncJob:
             raise RuntimeError("the warehouse has an unfinished job; finish it first")
         require_complete(self.landing)
         judged = self._keep("calls", self._new_calls(calls, registry))
-        if judged.isEmpty():
+        # The first job goes ahead even without calls, to create the tables, reports and log.
+        if progress.job_no > 1 and judged.isEmpty():
             return False
         accepted = judged.where(f"outcome = '{OK}'")
         folders, _ = concurrently(
@@ -221,7 +222,8 @@ class SyncJob:
         return self._loads and self.landing.location(table.name).exists()
 
     def _batch(self, table: TableSpec) -> DataFrame:
-        return self.landing.read(table.name).where("sync_id IS NOT NULL")
+        rows = self.landing.read(table.name).where("sync_id IS NOT NULL")
+        return rows.toDF(*map(str.lower, rows.columns))
 
     def _keep(self, name: str, rows: DataFrame) -> DataFrame:
         """Stage rows under a name, in place of the previous job's, and read them back."""

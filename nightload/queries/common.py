@@ -5,6 +5,7 @@ from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from nightload.operators.refresh import TableRefresh
 from nightload.operators.runs import date_runs, pending, run_policies
@@ -30,9 +31,11 @@ def pending_policies(data: Dataset) -> DataFrame:
 
 def after_sync(data: Dataset, table: TableSpec) -> DataFrame:
     """A table without a parent as the pending runs will leave it. Nothing is published."""
+    scratch, policies = Scratch(data.spark), pending_policies(data)
+    if not table.name_column:
+        policies = policies.where(F.col("table_name") == table.name)
     stored, landed = data.stored(table.name), data.landed(table.name)
-    refresh = TableRefresh(table, stored, landed, pending_policies(data))
-    return refresh.apply(Scratch(data.spark)).rows
+    return TableRefresh(table, stored, landed, scratch.save(policies)).apply(scratch).rows
 
 
 def new_warehouse(

@@ -1,4 +1,4 @@
-"""DuckDB fragments that the reference SQL of several queries shares.
+"""DuckDB fragments that the SQL of several queries shares.
 
 The SQL states results as directly as it can, with correlated lookups where the Spark jobs use
 aggregates, so that the two are unlikely to share a mistake.

@@ -33,7 +33,7 @@ def approx_customer_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def edit_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days after the sale each type of document still changes."""
-    return profiles.edit_lags(Dataset(spark, data_dir).read("ticket_headers"))
+    return profiles.edit_lags(Dataset(spark, data_dir).read("ticket_headers"), "doc_type")
 
 
 def daily_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightload.operators.runs import next_runs, pending, run_policies
+from nightload.operators.merges import stack
+from nightload.operators.refresh import TableRefresh
+from nightload.operators.runs import (
+    OK,
+    landed_batches,
+    next_runs,
+    pending,
+    run_policies,
+    validate_calls,
+)
 from nightload.queries.common import dated_runs
 from nightload.reports import monitoring
 from nightload.sources.dataset import Dataset
+from nightload.sources.scratch import Scratch
 from nightload.specs import REPLICATED_TABLES
 
 
@@ -48,3 +58,26 @@ def sync_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batches that are far smaller or larger than usual for their service and table."""
     return monitoring.volume_alerts(Dataset(spark, data_dir).read("load_history"))
+
+
+def refusal_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many landed rows a sync would quarantine now, per service, table and reason."""
+    data, scratch = Dataset(spark, data_dir), Scratch(spark)
+    batches = landed_batches([data.landed(table.name) for table in REPLICATED_TABLES])
+    calls = scratch.save(validate_calls(batches, dated_runs(data)))
+    accepted = calls.where(f"outcome = '{OK}'")
+    policies = scratch.save(run_policies(accepted, data.read("run_tables")))
+    refused = stack(
+        TableRefresh(table, data.stored(table.name), data.landed(table.name), policies)
+        .refused(calls)
+        .selectExpr("service_id", f"'{table.name}' AS table_name", "reason")
+        for table in REPLICATED_TABLES
+    )
+    return refused.groupBy(*refused.columns).count().withColumnRenamed("count", "refused_rows")
+
+
+def look_back_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The look-back that each service's outages and late edits call for."""
+    data = Dataset(spark, data_dir)
+    tickets = data.read("ticket_headers")
+    return monitoring.look_backs_needed(data.read("services"), dated_runs(data), tickets)

@@ -87,3 +87,43 @@ judged AS (
 SELECT *, CASE WHEN 4::HUGEINT * batch_bytes < usual_bytes THEN 'low'
                WHEN batch_bytes > 4::HUGEINT * usual_bytes THEN 'high' END AS alert
 FROM judged WHERE alert IS NOT NULL"""
+
+REFUSED_ROWS = f"""WITH {RUNS},
+landed AS (
+    SELECT service_id, sync_id, 'pos_items' AS table_name, sale_date FROM pos_items
+    UNION ALL BY NAME SELECT service_id, sync_id, 'articles' AS table_name FROM articles
+    UNION ALL BY NAME SELECT service_id, sync_id, 'article_keys' AS table_name FROM article_keys
+    UNION ALL BY NAME SELECT service_id, sync_id, 'period_balances' AS table_name,
+           b.table_name AS own_name, period_year, period_month
+    FROM period_balances b),
+judged AS (
+    SELECT t.service_id, table_name, CASE
+        WHEN r.sync_id IS NULL THEN 'execution parameters do not match'
+        WHEN run_date IS NULL THEN 'no local date'
+        WHEN t.sync_id <= last_sync_id THEN 'already applied'
+        WHEN mode IS NULL THEN 'table not listed by the run'
+        WHEN (CASE table_name || ' ' || mode
+              WHEN 'pos_items window' THEN sale_date BETWEEN run_date - days AND run_date
+              WHEN 'period_balances year' THEN period_year >= year(run_date) - 1
+              WHEN 'period_balances month' THEN period_year = year(run_date)
+                   AND period_month IN (month(run_date) - 1, month(run_date))
+              ELSE true END) IS NOT TRUE THEN 'outside the refreshed range' END AS reason
+    FROM landed t LEFT JOIN runs r ON r.service_id = t.service_id AND r.sync_id = t.sync_id
+    LEFT JOIN listings l ON l.sync_id = t.sync_id AND listed = coalesce(own_name, table_name)
+    WHERE t.sync_id IS NOT NULL)
+SELECT *, count(*) AS refused_rows FROM judged WHERE reason IS NOT NULL GROUP BY ALL"""
+
+ADVISED_LOOK_BACKS = f"""WITH {RUNS},
+days AS (SELECT DISTINCT service_id, run_date FROM runs WHERE run_date IS NOT NULL),
+outages AS (
+    SELECT d.service_id, max(d.run_date - e.run_date)::INT AS outage_days
+    FROM days d ASOF JOIN days e ON d.service_id = e.service_id AND d.run_date > e.run_date
+    GROUP BY ALL),
+edits AS (
+    SELECT service_id, list(lag ORDER BY lag)[(count(*) * 99 + 99) // 100] AS edit_days
+    FROM (SELECT service_id, (greatest(created_at, modified_at)::DATE - sale_date)::INT AS lag
+          FROM ticket_headers WHERE lag IS NOT NULL)
+    GROUP BY service_id)
+SELECT service_id, num_days, outage_days, edit_days,
+       greatest(outage_days, edit_days, 1) AS advised_days
+FROM services LEFT JOIN outages USING (service_id) LEFT JOIN edits USING (service_id)"""

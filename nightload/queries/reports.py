@@ -2,12 +2,27 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nightload.plans import reporting_dates
 from nightload.queries.common import after_sync
 from nightload.reports import histories, sales
 from nightload.sources.dataset import Dataset
 from nightload.sources.scratch import Scratch
 from nightload.specs import PERIOD_BALANCES, POS_ITEMS
 
+MORNING_REPORT = """
+    WITH days AS (
+        SELECT service_id, sync_date(service_id) AS loaded_on,
+               service_date(service_id) AS business_date, tag,
+               relative_date(service_id, tag, NULL) AS sale_date
+        FROM {services} LATERAL VIEW explode(array('yesterday', 'day before yesterday')) AS tag),
+    totals AS (
+        SELECT service_id, sale_date, count(*) AS tickets, sum(net_amount) AS net_amount
+        FROM {tickets} GROUP BY ALL)
+    SELECT service_id, loaded_on, business_date, tag, sale_date,
+           coalesce(tickets, 0) AS tickets, coalesce(net_amount, 0) AS net_amount
+    FROM days LEFT JOIN totals USING (service_id, sale_date)
+"""
+
 
 def daily_sales_after_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each shop sold per day and category, once the waiting runs are applied."""
@@ -58,3 +73,13 @@ def running_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 def article_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every article's prices over time, from its stored and landed versions."""
     return histories.price_history(Dataset(spark, data_dir).read("articles"))
+
+
+def morning_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A report written in SQL: each shop's documents of its last two working days."""
+    data = Dataset(spark, data_dir)
+    services = data.read("services")
+    reporting_dates.expose_sync_dates(services, data.read("load_history"))
+    reporting_dates.expose_service_dates(services)
+    reporting_dates.expose_relative_dates(services)
+    return spark.sql(MORNING_REPORT, services=services, tickets=data.read("ticket_headers"))

@@ -1,6 +1,11 @@
 """DuckDB SQL for the results in ``reports``."""
 
-from nightload.queries.calendars_sql import LAST_WORKING_DAYS
+from nightload.queries.calendars_sql import (
+    LAST_WORKING_DAYS,
+    NAMED_PERIODS,
+    SERVICE_DATES,
+    SYNC_DATES,
+)
 from nightload.queries.common_sql import SERVICE_DATE, fold, money, override, trimmed
 from nightload.queries.quality_sql import labels_of
 from nightload.queries.sync_sql import FINAL_TABLES
@@ -107,3 +112,10 @@ changes AS (
 SELECT service_id, article_id, (row_number() OVER w)::INT AS version_no, list_price, valid_from,
        lead(valid_from) OVER w AS valid_to
 FROM changes WINDOW w AS (PARTITION BY service_id, article_id ORDER BY valid_from)"""
+
+LAST_WORKING_DAYS_DOCUMENTS = f"""SELECT service_id, sync_date AS loaded_on,
+       service_date AS business_date, tag, sale_date, count(ticket_id) AS tickets,
+       {money("sum(net_amount)")} AS net_amount
+FROM (SELECT *, named_date AS sale_date FROM ({NAMED_PERIODS}) WHERE tag <> 'service date')
+JOIN ({SYNC_DATES}) USING (service_id) JOIN ({SERVICE_DATES}) USING (service_id)
+LEFT JOIN ticket_headers USING (service_id, sale_date) GROUP BY ALL"""

@@ -24,18 +24,17 @@ _BALANCE_RANGE = """coalesce(CASE p.mode
     WHEN 'full' THEN true
     WHEN 'year' THEN t.period_year >= year(p.run_date) - 1
     WHEN 'month' THEN t.period_year = year(p.run_date)
-                      AND t.period_month IN (month(p.run_date) - 1, month(p.run_date)) END, false)"""
+                      AND t.period_month IN (month(p.run_date) - 1, month(p.run_date))
+    END, false)"""
+_POS_ADMITTED = f"p.mode <> 'window' OR {_POS_RANGE}"
+_BALANCE_ADMITTED = f"p.mode IN ('window', 'none') OR {_BALANCE_RANGE}"
 
 FINAL_TABLES = f"""{RUNS},
+delivered_pos AS ({_delivered("pos_items", "'pos_items'", _POS_ADMITTED)}),
 final_pos AS (
-    FROM ({_delivered("pos_items", "'pos_items'", f"p.mode <> 'window' OR {_POS_RANGE}")}) t
-    WHERE NOT EXISTS (
+    FROM delivered_pos t WHERE NOT EXISTS (
         FROM policies p WHERE p.listed = 'pos_items' AND {_after("p", "t")} AND {_POS_RANGE})),
-delivered_balances AS ({
-    _delivered(
-        "period_balances", "t.table_name", f"p.mode IN ('window', 'none') OR {_BALANCE_RANGE}"
-    )
-}),
+delivered_balances AS ({_delivered("period_balances", "t.table_name", _BALANCE_ADMITTED)}),
 final_balances AS (
     FROM delivered_balances t WHERE NOT EXISTS (
         FROM policies p WHERE p.listed = t.table_name AND {_after("p", "t")} AND {_BALANCE_RANGE})),
@@ -64,8 +63,8 @@ key_purges AS (
 final_keys AS (
     FROM delivered_keys t
     WHERE NOT EXISTS (FROM key_purges p WHERE p.article_id = t.article_id AND {_after("p", "t")})
-      AND NOT EXISTS (FROM policies p
-                      WHERE p.listed = 'article_keys' AND p.mode = 'full' AND {_after("p", "t")}))"""
+      AND NOT EXISTS (FROM policies p WHERE p.listed = 'article_keys' AND p.mode = 'full'
+                                        AND {_after("p", "t")}))"""
 
 _NEWEST = """newest AS (
     SELECT service_id, max(sync_id) AS sync_id, arg_max(local_time, sync_id) AS local_time,
@@ -80,8 +79,7 @@ SYNCED_BALANCES = f"WITH {FINAL_TABLES} SELECT * FROM final_balances"
 SYNC_ROW_COUNTS = f"""WITH {FINAL_TABLES}, {REPLICATED_ROWS}, {_NEWEST},
 admitted AS (
     SELECT service_id, 'pos_items' AS table_name, count(sync_id) AS n
-    FROM ({_delivered("pos_items", "'pos_items'", f"p.mode <> 'window' OR {_POS_RANGE}")})
-    GROUP BY ALL
+    FROM delivered_pos GROUP BY ALL
     UNION ALL SELECT service_id, 'articles', count(sync_id)
     FROM ({_delivered("articles", "'articles'")}) GROUP BY ALL
     UNION ALL SELECT service_id, 'article_keys', count(sync_id) FROM delivered_keys GROUP BY ALL

@@ -17,12 +17,14 @@ from nightload.sources.dataset import Dataset
 from nightload.sources.layouts import Layout
 from nightload.sources.scratch import Scratch
 
+TIME_OF_DAY = "([01][0-9]|2[0-3]):[0-5][0-9]"
+RATE = r"[0-9]{1,12}(\.[0-9]{1,6})?"
 TICKET_RULES = [
     ColumnRule("ticket_id", "bigint"),
     ColumnRule("folio", required=True, max_length=9),
     ColumnRule("sale_date", "date", required=True),
-    ColumnRule("sale_time", pattern="([01][0-9]|2[0-3]):[0-5][0-9]"),
-    ColumnRule("exchange_rate", "decimal(18,6)", pattern=r"[0-9]{1,12}(\.[0-9]{1,6})?", default="1"),
+    ColumnRule("sale_time", pattern=TIME_OF_DAY),
+    ColumnRule("exchange_rate", "decimal(18,6)", pattern=RATE, default="1"),
     ColumnRule("invoice_start", "date"),
     ColumnRule("applied", "tinyint", default="0"),
 ]

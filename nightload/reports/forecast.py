@@ -47,8 +47,9 @@ def fit_takings(days: DataFrame) -> DataFrame:
     cells = (
         observed.unionByName(unobserved)
         .groupBy("service_id", "weekday")
-        .agg(F.expr("sum(days) AS days"), F.expr("double(sum(amount)) AS amount"))
-        .withColumn("mean", F.sum("amount").over(of_service) / F.sum("days").over(of_service))
+        .agg(F.expr("sum(days) AS days"), F.expr("sum(amount) AS amount"))
+        .withColumn("taken", F.sum("amount").over(of_service).cast("double"))
+        .withColumn("mean", F.col("taken") / F.sum("days").over(of_service))
     )
     # Decimals add up to the same value in any order, so a refit gives the same model.
     ratio = f"CAST(least(greatest(amount / mean, 0), days * {MAX_RATIO}) AS DECIMAL(20, 8))"
@@ -60,7 +61,7 @@ def fit_takings(days: DataFrame) -> DataFrame:
     whole_week = of_service.orderBy("weekday").rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing
     )
-    level = F.sum("amount").over(whole_week) / F.expr("sum(days * factor)").over(whole_week)
+    level = F.col("taken") / F.expr("sum(days * factor)").over(whole_week)
     expected = f"(amount + {FLEET_WEIGHT} * level * factor) / (days + {FLEET_WEIGHT})"
     return (
         # The pattern has one row per weekday.

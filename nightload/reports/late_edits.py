@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightload.functions.policies import LOOK_BACK_DAYS
+from nightload.functions.text import folded_sql
 from nightload.operators.merges import stack
 from nightload.sources.literals import literal_rows
 from nightload.sources.scratch import Scratch
@@ -26,11 +27,10 @@ def label_late_edits(tickets: DataFrame, look_back_days: int = LOOK_BACK_DAYS) -
 
 def _with_features(tickets: DataFrame) -> DataFrame:
     """Add what is known about a document when it is entered."""
-    payment = "translate(lower(trim(payment_method)), 'áéíóúüñ', 'aeiouun')"
     return tickets.selectExpr(
         "*",
         "coalesce(doc_type, '') AS type_feature",
-        rf"coalesce(regexp_replace({payment}, r'\p{{M}}', ''), '') AS payment_feature",
+        f"coalesce(ltrim({folded_sql('payment_method')}), '') AS payment_feature",
         "coalesce(round(log1p(abs(double(net_amount))), 1), 0D) AS amount_feature",
         "double(net_amount IS NULL) AS no_amount_feature",
     )

@@ -13,6 +13,7 @@ from nightload.functions.workdays import CALENDAR, is_working_day, working_week
 from nightload.operators.file_loads import standard_loads
 from nightload.operators.ordered import BLOCK_ROWS, KeyWindows
 from nightload.operators.runs import CALL, NOT_APPLIED, landed_batches
+from nightload.reports.profiles import edit_lags
 
 
 def window_changes(stored: DataFrame, batch: DataFrame, windows: DataFrame) -> DataFrame:
@@ -173,3 +174,31 @@ def volume_alerts(
         .selectExpr("*", alert)
         .where("alert IS NOT NULL")
     )
+
+
+def look_backs_needed(
+    services: DataFrame, dated_runs: DataFrame, tickets: DataFrame, percent: int = 99
+) -> DataFrame:
+    """Per service, the look-back that its history calls for, beside the ``num_days`` it has.
+
+    ``outage_days`` bridges its longest pause between run dates, and ``edit_days`` catches the last
+    change of ``percent`` of its documents. ``advised_days`` is the larger, and at least 1.
+    """
+    in_order = Window.partitionBy("service_id").orderBy("run_date")
+    outages = (
+        dated_runs.select("service_id", "run_date")
+        .dropna()
+        .distinct()
+        .withColumn("pause", F.datediff("run_date", F.lag("run_date").over(in_order)))
+        .groupBy("service_id")
+        .agg(F.expr("max(pause) AS outage_days"))
+    )
+    edits = edit_lags(tickets, "service_id", [percent]).selectExpr(
+        "service_id", f"p{percent}_days AS edit_days"
+    )
+    return (
+        services.select("service_id", "num_days")
+        .join(outages, "service_id", "left")
+        .join(edits, "service_id", "left")
+        .selectExpr("*", "greatest(outage_days, edit_days, 1) AS advised_days")
+    )

@@ -32,17 +32,21 @@ def table_profile(rows: DataFrame) -> DataFrame:
 
 def key_candidates(rows: DataFrame, candidates: Mapping[str, Sequence[str]]) -> DataFrame:
     """Rows, rows with a null and estimated distinct values per candidate key, in a single scan."""
-    figures = []
-    for name, columns in candidates.items():
-        nulls = [f"`{column}` IS NULL" for column in columns]
+    inputs, figures = [], []
+    for i, (name, columns) in enumerate(candidates.items()):
+        values = [f"`{column}`" for column in columns]
+        nulls = [f"{value} IS NULL" for value in values]
         # The hash skips nulls, so which values are null is hashed as well.
-        value = f"xxhash64({', '.join([*(f'`{column}`' for column in columns), *nulls])})"
+        inputs.append(f"xxhash64({', '.join(values + nulls)}) AS hash{i}")
+        inputs.append(f"{' OR '.join(nulls)} AS has_null{i}")
         figures.append(
             f"""struct('{name}' AS candidate, count(*) AS row_count,
-                count_if({" OR ".join(nulls)}) AS null_rows,
-                hll_sketch_estimate(hll_sketch_agg({value}, {SKETCH_BITS})) AS approx_distinct)"""
+                count_if(has_null{i}) AS null_rows,
+                hll_sketch_estimate(hll_sketch_agg(hash{i}, {SKETCH_BITS})) AS approx_distinct)"""
         )
-    return rows.selectExpr(f"array({', '.join(figures)}) AS figures").select(F.inline("figures"))
+    # Behind a generator, the hashing stays in compiled code instead of moving into the aggregate.
+    hashed = rows.selectExpr(f"inline(array(struct({', '.join(inputs)})))")
+    return hashed.selectExpr(f"array({', '.join(figures)}) AS figures").select(F.inline("figures"))
 
 
 def customer_sketches(tickets: DataFrame, services: DataFrame) -> DataFrame:
@@ -74,9 +78,12 @@ def customers_by_period(sketches: DataFrame) -> DataFrame:
 
 
 def edit_lags(
-    tickets: DataFrame, percents: Sequence[int] = (50, 90, 99), look_back_days: int = LOOK_BACK_DAYS
+    tickets: DataFrame,
+    by: str,
+    percents: Sequence[int] = (50, 90, 99),
+    look_back_days: int = LOOK_BACK_DAYS,
 ) -> DataFrame:
-    """Per document type, the quantiles of the days from sale to last change.
+    """Per value of ``by``, the quantiles of the days from sale to last change.
 
     Lags are whole days, so their histogram is small and gives the quantiles exactly.
     """
@@ -85,18 +92,18 @@ def edit_lags(
             "lag", F.expr("datediff(to_date(greatest(created_at, modified_at)), sale_date)")
         )
         .where("lag IS NOT NULL")
-        .groupBy("doc_type", "lag")
+        .groupBy(by, "lag")
         .count()
     )
-    of_type = Window.partitionBy("doc_type")
+    of_group = Window.partitionBy(by)
     return (
         histogram.withColumns(
             {
-                "so_far": F.sum("count").over(of_type.orderBy("lag")),
-                "overall": F.sum("count").over(of_type),
+                "so_far": F.sum("count").over(of_group.orderBy("lag")),
+                "overall": F.sum("count").over(of_group),
             }
         )
-        .groupBy("doc_type")
+        .groupBy(by)
         .agg(
             F.expr("sum(count) AS tickets"),
             F.expr(f"sum(if(lag > {look_back_days:d}, count, 0)) AS beyond_window"),

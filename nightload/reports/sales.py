@@ -166,7 +166,9 @@ def best_sellers(
         lines.where("article_id IS NOT NULL")
         .join(headers.where(NOT_CANCELLED).select("ticket_id", "service_id"), "ticket_id")
         .groupBy(*article)
-        .agg(total("units", "decimal(28,5)").alias("units"), total("net_amount").alias("net_amount"))
+        .agg(
+            total("units", "decimal(28,5)").alias("units"), total("net_amount").alias("net_amount")
+        )
     )
     # With a constant bound, Spark keeps only each task's top rows per service before shuffling.
     by_sales = Window.partitionBy("service_id").orderBy(F.desc("net_amount"), "article_id")

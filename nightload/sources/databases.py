@@ -62,7 +62,7 @@ class JdbcSource:
     """A live database.
 
     Attributes:
-        options: Spark's JDBC options, such as ``driver`` and ``user``.
+        options: Spark's JDBC options, such as ``user`` and ``password``.
         split_by: A numeric, date or time column for each large table. The table is then read in
             ``connections`` ranges of that column at once, instead of by one task.
     """

@@ -25,14 +25,15 @@ MAX_ROWS_PER_CSV = 1_000_000
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name``, UTC ``modified_at`` and ``size_bytes`` of each data file under a folder.
 
-    No content is read. Spark leaves out markers and checksums, whose names start with ``_`` or a
-    dot.
+    ``path`` and ``modified_micros`` give the same name and time as Spark's readers take them. No
+    content is read. Markers and checksums, whose names start with ``_`` or a dot, are left out.
     """
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
     return files.select(
         F.expr("_metadata.file_path AS file_name"),
         utc_wall_clock("modificationTime").alias("modified_at"),
         F.expr("length AS size_bytes"),
+        F.expr("unix_micros(modificationTime) AS modified_micros"),
         "path",
     )
 

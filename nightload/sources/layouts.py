@@ -20,7 +20,8 @@ class Layout:
         per: What a folder stands for.
             ``value``: a value of date or integer columns, as with Spark's ``partitionBy``.
             ``month``: a month of a date or time column.
-            ``text``: a value of a text column, whatever its length or characters.
+            ``text``: a value of text columns. The folder is named by a hash of it, since text
+            can be too long or too odd for a path.
             ``hash``: one of ``folders`` shares of the keys, so that changing a few keys rewrites
             a few folders.
         sort_by: Order inside files, so that lookups skip row groups by their statistics.
@@ -38,8 +39,8 @@ class Layout:
         object.__setattr__(self, "sort_by", tuple(self.sort_by))
         if self.per not in ("value", "month", "text", "hash"):
             raise ValueError(f"there are no folders per {self.per!r}")
-        if self.per in ("month", "text") and len(self.split_by) != 1:
-            raise ValueError(f"folders per {self.per} need exactly one column")
+        if self.per == "month" and len(self.split_by) != 1:
+            raise ValueError("folders per month need exactly one column")
 
     @classmethod
     def hashed(cls, *columns: str) -> "Layout":
@@ -60,10 +61,9 @@ class Layout:
         if not self.split_by:
             return "0"
         key = ", ".join(f"`{column}`" for column in self.split_by)
-        label = f"left(regexp_replace({key}, '[^A-Za-z0-9]', '_'), 40)"
         return {
             "month": f"trunc({key}, 'month')",
-            "text": f"concat({label}, '-', hex(xxhash64({key})))",
+            "text": f"hex(xxhash64({key}))",
             "hash": f"pmod(xxhash64({key}), {self.folders:d})",
         }[self.per]
 

@@ -13,10 +13,10 @@ class TableSpec:
     """One replicated table. Its rows start with ``service_id`` and ``sync_id``.
 
     A run's policy says how much is re-sent; these settings say what that means for the table. A
-    policy that the table has no columns for removes nothing.
+    policy that the table has no columns for removes nothing. All names are in lower case.
 
     Attributes:
-        name: The table's name in the landing area and the warehouse, in lower case.
+        name: The table's name in the landing area and the warehouse.
         date_columns: A ``window`` covers a row when any of these dates or times is inside it.
         period_columns: The year and month columns that ``year`` and ``month`` look at.
         wrap_year: Let ``month`` reach back from January to December.
@@ -79,9 +79,10 @@ def parse_table_specs(text: str) -> list[TableSpec]:
     """Read settings from a JSON array of ``TableSpec`` fields.
 
     ``parent`` is the name of an earlier table, and ``layout`` an object of ``Layout`` fields.
+    Names may be in any case.
     """
     tables: dict[str, TableSpec] = {}
-    for entry in json.loads(text):
+    for entry in json.loads(text.lower()):
         fields = {k: tuple(v) if isinstance(v, list) else v for k, v in entry.items()}
         if "parent" in fields:
             if fields["parent"] not in tables:

@@ -10,6 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 from nightload.schemas import SCHEMAS
 from nightload.sources.locations import Location
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# Gets a delivery's rows and its number.
+Handler = Callable[[DataFrame, int], None]
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -55,9 +60,22 @@ class Schedule:
     checkpoint: str
     every: str | None = None
 
-    def start(
-        self, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
-    ) -> StreamingQuery:
+    def start(self, rows: DataFrame, handle: Handler, mode: str = "append") -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
         return writer.start(checkpointLocation=self.checkpoint)
+
+    def start_aggregate(self, groups: DataFrame, handle: Handler) -> StreamingQuery:
+        """Start a streaming aggregate, handing on the groups that each delivery changes.
+
+        Every state partition is committed with every delivery, and their number is fixed at the
+        first start. Unless the user has chosen it, it is one per core rather than Spark's 200.
+        """
+        spark = groups.sparkSession
+        if spark.conf.get(SHUFFLE_PARTITIONS, None):
+            return self.start(groups, handle, "update")
+        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+        try:
+            return self.start(groups, handle, "update")
+        finally:
+            spark.conf.unset(SHUFFLE_PARTITIONS)

@@ -39,7 +39,7 @@ def start_freshness(history: DataFrame, store: TableStore, schedule: Schedule) -
     loads = standard_loads(history.where("loaded_at IS NOT NULL"))
     return schedule.start(
         loads.select(*key, "file_name", "loaded_at", "sync_id"),
-        lambda delivery, _: publish_greatest(store, LATEST_LOADS, delivery, key, newest, BY_SERVICE),
+        lambda rows, _: publish_greatest(store, LATEST_LOADS, rows, key, newest, BY_SERVICE),
     )
 
 
@@ -158,9 +158,9 @@ def start_run_matching(
         store.put(RUN_EVENTS, number, delivery)
         new = store.read_loads(RUN_EVENTS, number, number)
         old = store.read_loads(RUN_EVENTS, 0, number - 1)
-        delays = [new.where("is_run").select(*CALL), _delays(new, new.union(old)), _delays(old, new)]
+        new_runs = new.where("is_run").select(*CALL)
         matches = (
-            stack(delays)
+            stack([new_runs, _delays(new, new.union(old)), _delays(old, new)])
             .groupBy(*CALL)
             .agg(
                 F.expr("count(delay) AS timely_loads"),

@@ -96,4 +96,4 @@ def start_state(
         with Scratch(store.spark) as scratch:
             publish_greatest(store, SYNC_STATE, scratch.save(changed), ["service_id"], ["runs"])
 
-    return schedule.start(state, publish, mode="update")
+    return schedule.start_aggregate(state, publish)

@@ -71,7 +71,8 @@ def land(landing: TableStore, runs: Sequence[tuple], **batches: DataFrame) -> No
         for row_id, (i, name, comment) in enumerate(listed)
     ]
     control = {"sync_runs": registry, "run_tables": listing}
-    landing.replace_all(batches | {n: table(landing.spark, n, *rows) for n, rows in control.items()})
+    described = {name: table(landing.spark, name, *rows) for name, rows in control.items()}
+    landing.replace_all(batches | described)
 
 
 def manifest(*entries: dict) -> str:

@@ -14,7 +14,7 @@ def test_the_standard_calendar_has_eleven_years(store):
     build_calendar(store)
     days, months = store.read("days"), store.read("months")
     assert days.count() == 4018
-    assert_rows(months.selectExpr("count(*)", "every(id = (year - 2011) * 12 + month)"), (132, True))
+    assert months.count() == months.where("id = (year - 2011) * 12 + month").count() == 132
     assert_rows(
         days.where("day IN ('2011-01-01', '2018-12-31', '2021-01-03')"),
         ("2011-01-01", 2011, 1, 1, 52, 1, 6, "Enero", "Ene", "Sábado", "Sáb"),

@@ -12,11 +12,11 @@ def test_set_up_extract_sync_and_report(spark, tmp_path):
     services.write.parquet(str(tmp_path / "settings" / "services.parquet"))
     (tmp_path / "shop").mkdir()
     (tmp_path / "shop" / "SALES.csv").write_text(
-        "day,amount\n2024-01-01,1\n2024-01-19,20\n2024-01-19,20\n2024-01-22,300\n"
+        "DATE,AMOUNT\n2024-01-01,1\n2024-01-19,20\n2024-01-19,20\n2024-01-22,300\n"
     )
-    look_back = {"table": "SALES", "filter": "day >= DATE() - 5", "comment1": "5"}
+    look_back = {"table": "SALES", "filter": "date >= DATE() - 5", "comment1": "5"}
     (tmp_path / "manifest.json").write_text(manifest(look_back))
-    (tmp_path / "tables.json").write_text('[{"name": "sales", "date_columns": ["day"]}]')
+    (tmp_path / "tables.json").write_text('[{"name": "SALES", "date_columns": ["DATE"]}]')
 
     run("setup", settings="settings", warehouse="dw")
     run("calendar", "--first-day=2024-01-01", "--last-day=2024-12-31", warehouse="dw")
@@ -27,7 +27,7 @@ def test_set_up_extract_sync_and_report(spark, tmp_path):
     report = "--report=business_dates=nightload.reports.sales:business_date_report"
     run("sync", report, landing="landing", warehouse="dw", tables="tables.json")
     question = """SELECT service_date(service_id) AS today, amount FROM sales
-                  WHERE day = relative_date(service_id, 'yesterday', NULL)"""
+                  WHERE date = relative_date(service_id, 'yesterday', NULL)"""
     run("sql", f"--text={question}", warehouse="dw", output="answer")
 
     assert_rows(spark.read.parquet(str(tmp_path / "answer")), *[("2024-01-22", 20)] * 2)

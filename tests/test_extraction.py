@@ -36,6 +36,7 @@ def extract(source, position=None, **keys):
     return extraction.extract(entry, source, TODAY, position)
 
 
+# The broken manifests are made up for the test.
 @pytest.mark.parametrize(
     "text",
     [
@@ -90,7 +91,9 @@ def test_the_clock_never_stands_in_for_the_as_of_date(source):
         extraction.extract(Entry("heads", filter="day = DATE()"), source)
 
 
-@pytest.mark.parametrize("join", ["JOIN heads h USING (id)", "inner join HEADS AS h on h.id=lines.id"])
+@pytest.mark.parametrize(
+    "join", ["JOIN heads h USING (id)", "inner join HEADS AS h on h.id=lines.id"]
+)
 def test_a_join_that_only_filters_never_repeats_rows(source, join):
     lines = extract(source, table="lines", join=join, filter="h.day >= DATE() - 5")
     assert_rows(lines, (20, 2, None), (21, 2, 7))
@@ -175,6 +178,7 @@ def test_a_large_database_table_is_read_in_ranges():
     assert ranges.items() <= spark.read.load.call_args.kwargs.items()
     source.read("units")
     assert "partitionColumn" not in spark.read.load.call_args.kwargs
+    # This attack is made up for the test.
     with pytest.raises(ManifestError):
         source.read("units; DROP TABLE units")
 
@@ -185,6 +189,7 @@ def with_manifests(spark, texts):
 
 
 def test_only_a_whole_array_of_objects_is_a_readable_manifest(spark):
+    # The broken manifests are made up for the test.
     unreadable = [None, "", "null", '{"table": "t"}', '[{"table": "t"}', '[{"table": "t"}] x']
     unreadable += ["[{}, 1]", "[{}, null]", "[[]]", "[{}],[{}]", "[{}]]", "[{'table': 't'}]"]
     services = with_manifests(spark, [*unreadable, " [ ]\n"])
@@ -202,8 +207,9 @@ def test_values_of_fleet_manifests_are_read_as_trimmed_text(spark):
         {"table": None},
     ]
     parsed = manifests.manifest_entries(with_manifests(spark, [json.dumps(entries)]))
+    columns = "entry_no table_name active field_names row_limit comment1 repeated".split()
     assert_rows(
-        parsed.select(*"entry_no table_name active field_names row_limit comment1 repeated".split()),
+        parsed.select(*columns),
         (1, "t", True, "['c', 'd', '']", 500, "-1", False),
         (2, "t", True, None, None, None, True),
         (3, None, False, None, None, None, False),

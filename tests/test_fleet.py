@@ -16,6 +16,7 @@ from nightload.specs import POS_ITEMS
 from tests.support import assert_rows, bag, duck, frame, manifest, open_shops
 
 LOOK_BACK = {"table": "SALES", "filter": "day >= DATE() - 1 AND day <= DATE()", "comment1": "1"}
+# The faulty and hostile entries are made up for the test.
 MANIFESTS = {
     "east": manifest(
         LOOK_BACK,
@@ -98,10 +99,11 @@ def test_each_service_gets_its_own_fields_filter_date_and_limit(
 def test_a_fleet_extract_can_be_synced_and_failed_entries_purge_nothing(spark, landing, store):
     extract_all(spark, landing, store)
     stale = [(service, None, "2021-01-04", -1) for service in ("east", "sly")]
-    store.create("sales", frame(spark, "service_id STRING, sync_id BIGINT, day DATE, n INT", *stale))
+    schema = "service_id STRING, sync_id BIGINT, day DATE, n INT"
+    store.create("sales", frame(spark, schema, *stale))
     run_sync(landing, store, [replace(POS_ITEMS, name="sales", date_columns=("day",))])
-    synced = store.read("sales").where("service_id IN ('east', 'sly')")
-    assert_rows(synced.select("service_id", "n"), ("east", 4), ("east", 5), ("east", 5), ("sly", -1))
+    synced = store.read("sales").where("service_id IN ('east', 'sly')").select("service_id", "n")
+    assert_rows(synced, ("east", 4), ("east", 5), ("east", 5), ("sly", -1))
 
 
 SOURCE_TABLES = {

@@ -71,7 +71,8 @@ def test_working_day_arithmetic_matches_counting_for_every_week(spark):
     for week, day, working, previous, number in computed.collect():
         works = {weekday for weekday in range(7) if week >> weekday & 1}
         assert working == (day.weekday() in works)
-        assert previous == max((d for d in calendar if d < day and d.weekday() in works), default=None)
+        earlier = [d for d in calendar if d < day and d.weekday() in works]
+        assert previous == max(earlier, default=None)
         assert number == sum(day.replace(day=n + 1).weekday() in works for n in range(day.day))
 
 

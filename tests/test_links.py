@@ -44,10 +44,7 @@ def test_articles_are_grouped_through_any_number_of_barcodes(spark):
     pick = random.Random(11)
     codes = [None, "", " 000 ", "0 0", *map(str, range(90)), " 7", "7 "]
     roles = ["barcode"] * 4 + ["Barcode", "main", None]
-    keys = [
-        (pick.choice("abé"), pick.choice([None, *range(25)]), pick.choice(roles), pick.choice(codes))
-        for _ in range(150)
-    ]
+    keys = [tuple(map(pick.choice, ["abé", [None, *range(25)], roles, codes])) for _ in range(150)]
     path = pick.sample(range(1000, 1040), 40)
     keys += [("path", n, "barcode", str(code)) for n in range(39) for code in path[n : n + 2]]
     keys += [(f"shop{n}", 1, "barcode", "everywhere") for n in range(100)]

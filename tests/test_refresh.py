@@ -91,7 +91,9 @@ def in_range(policy: dict, row: dict) -> bool | None:
 
 def one_by_one(fleet: Fleet) -> dict[str, list[dict]]:
     tables = {name: [r for r in rows if r["sync_id"] is None] for name, rows in fleet.rows.items()}
-    for policy in sorted(fleet.policies, key=lambda p: (p["sync_id"], LISTED.index(p["table_name"]))):
+    # Within a run, keys go before the articles that they are judged by.
+    in_order = sorted(fleet.policies, key=lambda p: (p["sync_id"], LISTED.index(p["table_name"])))
+    for policy in in_order:
         apply_policy(policy, tables, fleet.rows)
     return tables
 

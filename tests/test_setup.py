@@ -37,9 +37,10 @@ def test_a_document_is_rejected_for_its_first_fault(spark):
 
 def test_setup_applies_defaults_and_limits_and_can_be_repeated(spark, store):
     padded = "0123456789   "
+    companies = [("a", padded), ("b", "x" * 11)]
     settings = {
-        "services": frame(spark, "service_id STRING, company STRING", ("a", padded), ("b", "x" * 11)),
-        "stores": frame(spark, "service_id STRING, store STRING, service_day STRING", ("a", "1", None)),
+        "services": frame(spark, "service_id STRING, company STRING", *companies),
+        "stores": table(spark, "stores", {"service_id": "a", "store": "1", "service_day": None}),
         "code_map": frame(spark, "kind STRING, code STRING", ("unit", "kg")),
     }
     install(store, settings)

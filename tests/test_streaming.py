@@ -51,8 +51,8 @@ def test_each_run_is_applied_once_when_its_marker_arrives(spark, landing, store,
     batch = items(spark, *[("a", run, "2021-01-03") for run in (1, 1, 2, 3)]).repartition(4)
     land(landing, [(run, "a", {"pos_items": ""}) for run in (1, 2, 3)], pos_items=batch)
     markers = landing.read("sync_runs")
-    repeated = markers.where("sync_id <= 2")
-    deliveries = [{"sync_runs": rows} for rows in (markers.where("sync_id = 1"), repeated.union(repeated))]
+    first, both = markers.where("sync_id = 1"), markers.where("sync_id <= 2")
+    deliveries = [{"sync_runs": first}, {"sync_runs": both.union(both)}]
 
     job = SyncJob(landing, store, [POS_ITEMS])
     inbox.replay(deliveries, lambda: sync.start_sync(inbox.stream("sync_runs"), job, schedule))

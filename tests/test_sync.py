@@ -1,5 +1,7 @@
 """Whole syncs on disk: what they publish, refuse and log, and how they recover."""
 
+from pathlib import Path
+
 import pytest
 
 from nightload.operators.refresh import NOT_LISTED, OUTSIDE_RANGE
@@ -49,7 +51,8 @@ class TestOneNight:
         warehouse.create("pos_items", items(spark, *stored), POS_ITEMS.layout)
         window = {"POS_ITEMS": "5", "daily_totals": "-1"}
         batch = [("a", 2, day) for day in ("2021-01-02", "2021-01-02", "2020-12-01", None)]
-        batch += [(service, run, "2021-01-03") for service, run in zip("aabbca", [1, 3, 4, 2, 5, 9])]
+        others = [("a", 1), ("a", 3), ("a", 9), ("b", 2), ("b", 4), ("c", 5)]
+        batch += [(*call, "2021-01-03") for call in others]
         land(
             landing,
             [(1, "a", window), (2, "a", window), (3, "a", {}), (4, "b", {"pos_items": ""})]
@@ -150,6 +153,19 @@ def test_a_sync_resumes_after_stopping_between_tables_and_inside_a_report(spark,
     assert_rows(log(store), ("pre", "a", 1, "ok"), ("post", "a", 1, "ok"))
 
 
+def test_a_window_sync_does_not_open_older_days(spark, landing, store):
+    open_shops(store, {"service_id": "a"})
+    stored = items(spark, ("a", None, "2020-12-01"), ("a", None, "2021-01-03"))
+    store.create("pos_items", stored, POS_ITEMS.layout)
+    # This file is spoiled on purpose, so that reading it would fail the job.
+    (old,) = Path(store.location("pos_items").path).glob("sale_date=2020-12-01/part-*")
+    old.write_text("not Parquet")
+
+    land(landing, [(1, "a", {"pos_items": "5"})], pos_items=items(spark, ("a", 1, "2021-01-04")))
+    run_sync(landing, store, [POS_ITEMS])
+    assert_rows(till_rows(store).where("sale_date > '2020-12-01'"), ("a", 1, "2021-01-04"))
+
+
 def test_a_batch_is_loaded_once_its_run_is_registered(spark, landing, store):
     open_shops(store, {"service_id": "a"})
     land(landing, [], pos_items=items(spark, ("a", 1, "2021-01-03")))
