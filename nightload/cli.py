@@ -15,7 +15,7 @@ from nightload.plans import reporting_dates
 from nightload.plans.audit import AUDIT_LOG
 from nightload.plans.extract import backfill, run_manifest, submit_run
 from nightload.plans.fleet import extract_fleet
-from nightload.plans.setup import SETTINGS_TABLES, build_calendar, install
+from nightload.plans.setup import SETTINGS_TABLES, build_calendar, initial_load, install
 from nightload.plans.sync import SyncJob, post_load, pre_load, run_sync
 from nightload.session import build_session
 from nightload.sources.catalog import create_views
@@ -82,6 +82,11 @@ class Commands:
         given = [name for name in SETTINGS_TABLES if folder.location(name).exists()]
         install(self._store("warehouse"), {name: folder.read(name) for name in given})
 
+    def initial_load(self) -> None:
+        """Create the absent replicated tables from a source that has all services' history."""
+        for table in self._tables():
+            initial_load(self._store("warehouse"), table, self._source().read(table.name))
+
     def calendar(self) -> None:
         """Rebuild the day and month dimensions."""
         span = self.args.first_day, self.args.last_day
@@ -176,6 +181,7 @@ class Commands:
 
 COMMANDS = {
     Commands.setup: "settings warehouse",
+    Commands.initial_load: f"{SOURCE} tables warehouse",
     Commands.calendar: "warehouse first-day last-day language",
     Commands.extract: f"manifest keys {SOURCE} as-of landing",
     Commands.backfill: f"manifest {SOURCE} first-day last-day landing",

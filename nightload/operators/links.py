@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from nightload.sources.scratch import Scratch
 
+ENDED, WALKING = "state IS NOT NULL", "state IS NULL"
+
 
 def chain_roots(rows: DataFrame, key: str, origin: str) -> DataFrame:
     """Follow each row's ``origin`` back to the first row: its ``root``, ``depth`` and ``state``.
@@ -25,7 +27,7 @@ def chain_roots(rows: DataFrame, key: str, origin: str) -> DataFrame:
         "id", "id AS root", "0L AS depth", "'complete' AS state"
     )
     origins = nodes.selectExpr("id AS origin", "origin IS NULL AS is_first")
-    reached = scratch.save(
+    first_step = (
         nodes.where("origin IS NOT NULL")
         .join(origins, "origin", "left")
         .selectExpr(
@@ -35,17 +37,17 @@ def chain_roots(rows: DataFrame, key: str, origin: str) -> DataFrame:
             "CASE WHEN is_first IS NULL THEN 'dangling' WHEN is_first THEN 'complete' END AS state",
         )
     )
-    finished = reached.where("state IS NOT NULL")
-    while all(reached.selectExpr("count(state)", "count_if(state IS NULL)").first()):
-        walking = reached.where("state IS NULL")
+    reached, counts = scratch.save_and_count(first_step, ENDED, WALKING)
+    finished = reached.where(ENDED)
+    while all(counts):
+        walking = reached.where(WALKING)
         ahead = finished.unionByName(walking).toDF("root", "next_root", "next_depth", "next_state")
-        reached = scratch.save(
-            walking.join(ahead, "root").selectExpr(
-                "id", "next_root AS root", "depth + next_depth AS depth", "next_state AS state"
-            )
+        step = walking.join(ahead, "root").selectExpr(
+            "id", "next_root AS root", "depth + next_depth AS depth", "next_state AS state"
         )
-        finished = finished.unionByName(reached.where("state IS NOT NULL"))
-    looping = reached.where("state IS NULL").selectExpr("id", "'loop' AS state")
+        reached, counts = scratch.save_and_count(step, ENDED, WALKING)
+        finished = finished.unionByName(reached.where(ENDED))
+    looping = reached.where(WALKING).selectExpr("id", "'loop' AS state")
     ended = unlinked.unionByName(finished).unionByName(looping, allowMissingColumns=True)
     return ended.withColumnRenamed("id", key)
 
@@ -68,9 +70,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         small = large.join(lowest, "high").selectExpr(
             "if(low = lowest, high, low) AS high", "lowest AS low", "moved OR low > lowest AS moved"
         )
-        stepped = scratch.save(small.groupBy("high", "low").agg(F.expr("any(moved) AS moved")))
-        edges = stepped.drop("moved")
-        if stepped.where("moved").isEmpty():
+        distinct = small.groupBy("high", "low").agg(F.expr("any(moved) AS moved"))
+        saved, (moved,) = scratch.save_and_count(distinct, "moved")
+        edges = saved.drop("moved")
+        if not moved:
             return edges
 
 

@@ -114,12 +114,12 @@ def classify_listings(run_tables: DataFrame) -> DataFrame:
         listed.dropna(subset=["sync_id", "table_name"])
         .groupBy("sync_id", "table_name")
         .agg(F.expr("min(row_id) AS row_id"))
-        .selectExpr("row_id", "true AS effective")
+        .selectExpr("row_id", "sync_id", "true AS effective")
     )
     return (
         with_policy(listed)
         .select("row_id", "sync_id", "table_name", "mode", "days")
-        .join(firsts, "row_id", "left")
+        .join(firsts, ["row_id", "sync_id"], "left")
         .fillna({"effective": False})
     )
 

@@ -16,7 +16,7 @@ from nightload.operators.fleet import Shapes, distinct_shapes, planned_entries,
 from nightload.operators.manifests import unreadable_manifests
 from nightload.operators.merges import stack
 from nightload.session import concurrently
-from nightload.sources.databases import Source, UnknownTable
+from nightload.sources.databases import RememberedSource, Source, UnknownTable
 from nightload.sources.landing import REGISTRY, TABLE_LIST, extracting_to
 from nightload.sources.literals import literal_rows
 from nightload.sources.manifest import Entry, ManifestError
@@ -72,7 +72,7 @@ class _FleetExtract:
 
     def __init__(self, entries: DataFrame, source: Source, landing: TableStore):
         self.entries = entries
-        self.source = source
+        self.source = RememberedSource(source)
         self.landing = landing
         self.tables: set[str] = set()
         self.refusals: dict[int, str] = {}

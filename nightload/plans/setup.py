@@ -1,4 +1,4 @@
-"""Install a warehouse: its control tables and its calendar."""
+"""Install a warehouse: its control tables, its first rows and its calendar."""
 
 from collections.abc import Mapping
 from datetime import date
@@ -16,12 +16,14 @@ from nightload.operators.calendars import (
     working_day_entries,
 )
 from nightload.operators.conform import ColumnRule, conform
+from nightload.operators.runs import CALL
 from nightload.plans.audit import AUDIT_LOG
 from nightload.plans.tables import quarantine_of
 from nightload.schemas import SCHEMAS
 from nightload.session import concurrently
 from nightload.sources.literals import literal_rows
 from nightload.sources.store import TableStore
+from nightload.specs import TableSpec
 
 SETTINGS_TABLES = ("services", "stores", "code_map")
 # The most characters that each text setting may have.
@@ -110,6 +112,14 @@ def _load_settings(warehouse: TableStore, name: str, rows: DataFrame | None) ->
     warehouse.create(name, checked.accepted)
 
 
+def initial_load(warehouse: TableStore, table: TableSpec, rows: DataFrame) -> None:
+    """Start a replicated table from the history that all services have so far, if it is absent."""
+    rows = rows.toDF(*map(str.lower, rows.columns))
+    run = "sync_id" if "sync_id" in rows.columns else "bigint(NULL) AS sync_id"
+    others = (f"`{column}`" for column in rows.columns if column not in CALL)
+    warehouse.create(table.name, rows.selectExpr("service_id", run, *others), table.layout)
+
+
 def build_calendar(
     warehouse: TableStore, span: tuple[date, date] = CALENDAR, language: str = "es"
 ) -> None:

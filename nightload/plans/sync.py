@@ -33,7 +33,7 @@ from nightload.plans.audit import AUDIT_LOG, POST_LOAD, PRE_LOAD, append_audit,
 from nightload.plans.report_hooks import Report, rebuild_reports
 from nightload.plans.tables import quarantine_of
 from nightload.session import concurrently, configure
-from nightload.sources.landing import REGISTRY, TABLE_LIST, require_complete
+from nightload.sources.landing import REGISTRY, TABLE_LIST, IncompleteExtract, require_complete
 from nightload.sources.scratch import Scratch
 from nightload.sources.store import TableStore
 from nightload.specs import TableSpec
@@ -183,7 +183,7 @@ class SyncJob:
             if not self.warehouse.exists(table.name):
                 self.warehouse.create(table.name, self._batch(table).limit(0), table.layout)
         # Runs also list views and tables that the warehouse lacks; those have nothing to purge.
-        existing = [table for table in self.tables if self.warehouse.exists(table.name)]
+        existing = [table for table in self.tables if self.warehouse.location(table.name).exists()]
         if not existing:
             return {}
         with Scratch(self.spark) as scratch:
@@ -201,6 +201,9 @@ class SyncJob:
         self.warehouse.widened(table.name, refreshed.rows.schema)
         layout = self.warehouse.layout(table.name)
         folders = layout.partitions_of(refreshed.changed(layout.split_by))
+        if folders and self._loads and not self._is_landed(table):
+            # An extract lands even an empty table, so this is no batch that asks for a purge.
+            raise IncompleteExtract(f"runs list {table.name}, but the landing area lacks it")
         if folders:
             inside = layout.tag(refreshed.rows).where(layout.in_partitions(folders))
             self._keep(f"table-{table.name}", inside.select(*refreshed.rows.columns))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from nightload.operators.refresh import TableRefresh
 from nightload.operators.runs import date_runs, pending, run_policies
+from nightload.plans.setup import initial_load
 from nightload.session import concurrently
 from nightload.sources.dataset import Dataset
 from nightload.sources.scratch import Scratch
@@ -43,7 +44,7 @@ def new_warehouse(
 ) -> TableStore:
     """A scratch warehouse with the stored rows of ``tables`` and whole ``copies`` of others."""
     warehouse = Scratch(data.spark).store("warehouse")
-    loads = [partial(warehouse.create, t.name, data.stored(t.name), t.layout) for t in tables]
+    loads = [partial(initial_load, warehouse, table, data.stored(table.name)) for table in tables]
     loads += [partial(warehouse.create, name, data.read(name)) for name in copies]
     concurrently(data.spark, loads)
     return warehouse

@@ -20,7 +20,7 @@ def build_session(
         map={
             "spark.ui.enabled": "false",
             "spark.sql.session.timeZone": "UTC",
-            # Recording the Python call site of every column expression triples planning calls.
+            # Recording the Python call site of every column expression slows plan building.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),
         }
@@ -35,6 +35,8 @@ def configure(spark: SparkSession) -> SparkSession:
     defaults = {
         # Split a hot service or key in a join even when that costs the next step a shuffle.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # A small table with many folders is written by several tasks instead of one.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         # List a partitioned table with one task per core rather than one per folder.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
             spark.sparkContext.defaultParallelism

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import cache
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,6 +99,13 @@ class JdbcSource:
         return self.spark.read.load(format="jdbc", **settings)
 
 
+class RememberedSource:
+    """A source that finds out each table's schema and files only once."""
+
+    def __init__(self, source: Source):
+        self.read = cache(source.read)
+
+
 def open_source(
     spark: SparkSession,
     kind: str,

@@ -3,7 +3,8 @@
 import tempfile
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from nightload.sources.locations import Location
 from nightload.sources.store import TableStore
@@ -56,3 +57,9 @@ class Scratch:
         path = self.path(uuid4().hex)
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
+
+    def save_and_count(self, rows: DataFrame, *conditions: str) -> tuple[DataFrame, list[int]]:
+        """Save rows, counting those that meet each SQL condition in the same pass."""
+        counts = Observation()
+        wanted = (F.expr(f"count_if({c}) AS count{i}") for i, c in enumerate(conditions))
+        return self.save(rows.observe(counts, *wanted)), list(counts.get.values())

@@ -190,6 +190,8 @@ class TableStore:
         return self.location(name) / "_table" / "definition.json"
 
     def _definition(self, name: str) -> tuple[StructType, Layout]:
+        if not self.exists(name):
+            raise FileNotFoundError(f"{self.location(name)} is no table that this library wrote")
         definition = json.loads(self._definition_file(name).read_text())
         return StructType.fromJson(definition["schema"]), Layout(**definition["layout"])
 

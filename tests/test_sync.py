@@ -9,6 +9,7 @@ from nightload.operators.runs import ALREADY_APPLIED, MISMATCH, NO_LOCAL_DATE
 from nightload.plans.audit import AUDIT_LOG
 from nightload.plans.sync import SyncJob, post_load, pre_load, run_sync
 from nightload.reports.sales import business_date_report
+from nightload.sources.landing import IncompleteExtract
 from nightload.sources.store import TableStore
 from nightload.specs import ARTICLE_KEYS, ARTICLES, POS_ITEMS
 from tests.support import assert_rows, data_files, frame, items, land, open_shops, table
@@ -131,7 +132,8 @@ def test_a_sync_resumes_after_stopping_between_tables_and_inside_a_report(spark,
     store.create("articles", table(spark, "articles", *stored), ARTICLES.layout)
     store.create("article_keys", table(spark, "article_keys", *stored), ARTICLE_KEYS.layout)
     batch = table(spark, "articles", article(1, 2, "2021-01-04"))
-    land(landing, [(1, "a", {"articles": "5", "article_keys": "5"})], articles=batch)
+    run = (1, "a", {"articles": "5", "article_keys": "5"})
+    land(landing, [run], articles=batch, article_keys=table(spark, "article_keys"))
     tables = [ARTICLES, ARTICLE_KEYS]
 
     stopped = SyncJob(landing, store, tables)
@@ -166,6 +168,15 @@ def test_a_window_sync_does_not_open_older_days(spark, landing, store):
     assert_rows(till_rows(store).where("sale_date > '2020-12-01'"), ("a", 1, "2021-01-04"))
 
 
+def test_a_listed_table_that_was_never_landed_is_not_taken_for_empty(spark, landing, store):
+    open_shops(store, {"service_id": "a"})
+    store.create("pos_items", items(spark, ("a", None, "2021-01-03")), POS_ITEMS.layout)
+    land(landing, [(1, "a", {"pos_items": "-1"})])
+    with pytest.raises(IncompleteExtract):
+        run_sync(landing, store, [POS_ITEMS])
+    assert_rows(till_rows(store), ("a", None, "2021-01-03"))
+
+
 def test_a_batch_is_loaded_once_its_run_is_registered(spark, landing, store):
     open_shops(store, {"service_id": "a"})
     land(landing, [], pos_items=items(spark, ("a", 1, "2021-01-03")))
