@@ -37,15 +37,15 @@ def chain_roots(rows: DataFrame, key: str, origin: str) -> DataFrame:
             "CASE WHEN is_first IS NULL THEN 'dangling' WHEN is_first THEN 'complete' END AS state",
         )
     )
-    reached, counts = scratch.save_and_count(first_step, ENDED, WALKING)
+    reached = scratch.save(first_step)
     finished = reached.where(ENDED)
-    while all(counts):
+    while not (reached.where(WALKING).isEmpty() or reached.where(ENDED).isEmpty()):
         walking = reached.where(WALKING)
         ahead = finished.unionByName(walking).toDF("root", "next_root", "next_depth", "next_state")
         step = walking.join(ahead, "root").selectExpr(
             "id", "next_root AS root", "depth + next_depth AS depth", "next_state AS state"
         )
-        reached, counts = scratch.save_and_count(step, ENDED, WALKING)
+        reached = scratch.save(step)
         finished = finished.unionByName(reached.where(ENDED))
     looping = reached.where(WALKING).selectExpr("id", "'loop' AS state")
     ended = unlinked.unionByName(finished).unionByName(looping, allowMissingColumns=True)
@@ -70,10 +70,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         small = large.join(lowest, "high").selectExpr(
             "if(low = lowest, high, low) AS high", "lowest AS low", "moved OR low > lowest AS moved"
         )
-        distinct = small.groupBy("high", "low").agg(F.expr("any(moved) AS moved"))
-        saved, (moved,) = scratch.save_and_count(distinct, "moved")
-        edges = saved.drop("moved")
-        if not moved:
+        stepped = scratch.save(small.groupBy("high", "low").agg(F.expr("any(moved) AS moved")))
+        edges = stepped.drop("moved")
+        if stepped.where("moved").isEmpty():
             return edges
 
 

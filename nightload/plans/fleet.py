@@ -79,12 +79,16 @@ class _FleetExtract:
 
     def land(self, shapes: Shapes) -> None:
         per_table = defaultdict(dict)
+        for shape, entry in shapes.items():
+            per_table[entry.table][shape] = entry
+        concurrently(self.landing.spark, [partial(self._land_table, *t) for t in per_table.items()])
+
+    def _land_table(self, table: str, shapes: Shapes) -> None:
         for shape, entry in shapes.items():
             if refusal := _refusal(entry, self.source):
                 self.refusals[shape] = refusal
-            else:
-                per_table[entry.table][shape] = entry
-        concurrently(self.landing.spark, [partial(self._write, *t) for t in per_table.items()])
+        if sound := {shape: shapes[shape] for shape in shapes if shape not in self.refusals}:
+            self._write(table, sound)
 
     def _write(self, table: str, shapes: Shapes) -> None:
         """Write all shapes at once. If a filter fails on some row, halve them to single it out."""

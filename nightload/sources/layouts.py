@@ -92,12 +92,11 @@ class Layout:
         """The folders that the rows belong in. Only the folder names are collected."""
         return {row[0] for row in self.tag(rows).select(self.partition).distinct().collect()}
 
-    def distribute(self, tagged: DataFrame) -> DataFrame:
-        """Bring each folder's rows together, splitting a large folder over several tasks."""
-        folders = self.columns if self.split_by else ()
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Tag, gather and sort rows for writing. A large folder is split over several tasks."""
+        rows, folders = self.tag(rows), self.columns if self.split_by else ()
         if self.clustered:
-            return tagged.repartitionByRange(*folders, *self.sort_by)
-        return tagged.hint("rebalance", *folders) if folders else tagged
-
-    def sort(self, tagged: DataFrame) -> DataFrame:
-        return tagged.sortWithinPartitions(*self.columns, *self.sort_by) if self.sort_by else tagged
+            rows = rows.repartitionByRange(*folders, *self.sort_by)
+        elif folders:
+            rows = rows.hint("rebalance", *folders)
+        return rows.sortWithinPartitions(*self.columns, *self.sort_by) if self.sort_by else rows

@@ -39,6 +39,14 @@ class Location:
         entries = self.file_system.listStatus(self.hadoop_path)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def any_data_file(self) -> "Location | None":
+        """One of the folder's files that isn't a marker or checksum, if it has any."""
+        for entry in self.file_system.listStatus(self.hadoop_path):
+            name = entry.getPath().getName()
+            if not name.startswith(("_", ".")):
+                return self / name
+        return None
+
     def read_text(self) -> str:
         stream = self.file_system.open(self.hadoop_path)
         try:

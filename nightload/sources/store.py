@@ -6,7 +6,7 @@ from collections.abc import Collection, Mapping
 from dataclasses import asdict
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -108,8 +108,7 @@ class TableStore:
         if stale or layout.split_by:
             self._swap_folders(name, rows, layout, stale)
         else:
-            arranged = layout.sort(layout.distribute(layout.tag(rows)))
-            self._write_folder(name, f"{FOLDER}=0", arranged.drop(FOLDER))
+            self._write_folder(name, f"{FOLDER}=0", layout.arrange(rows).drop(FOLDER))
         self._define(name, schema, layout)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
@@ -123,8 +122,7 @@ class TableStore:
             return
         layout = self.layout(name)
         self._define(name, self.widened(name, rows.schema), layout)
-        arranged = layout.sort(layout.distribute(layout.tag(rows)))
-        writer = _writer(arranged).mode("append").partitionBy(*layout.columns)
+        writer = _writer(layout.arrange(rows)).mode("append").partitionBy(*layout.columns)
         writer.parquet(self.location(name).path)
 
     def put(self, name: str, load_no: int, rows: DataFrame) -> None:
@@ -150,17 +148,14 @@ class TableStore:
         return rows.selectExpr(*(f"`{column}`" for column in schema.names))
 
     def _swap_folders(self, name: str, rows: DataFrame, layout: Layout, stale: set[str]) -> None:
-        tagged = layout.distribute(layout.tag(rows))
-        written = Observation()
-        if stale:
-            tagged = tagged.observe(written, F.collect_set(layout.partition).alias("folders"))
-        writer = _writer(layout.sort(tagged)).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").partitionBy(*layout.columns).parquet(self.location(name).path)
-        if stale:
-            # Dynamic overwrite skips folders that get no rows, so these are written as empty.
-            clear = partial(self._write_folder, name, rows=rows.drop(*layout.columns).limit(0))
-            emptied = stale.difference(written.get["folders"])
-            concurrently(self.spark, [partial(clear, folder) for folder in emptied])
+        table = self.location(name)
+        old_files = {folder: (table / folder).any_data_file() for folder in stale}
+        writer = _writer(layout.arrange(rows)).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").partitionBy(*layout.columns).parquet(table.path)
+        # Dynamic overwrite skips the folders that get no rows, so those still have their old files.
+        skipped = [folder for folder, file in old_files.items() if file and file.exists()]
+        nothing = rows.drop(*layout.columns).limit(0)
+        concurrently(self.spark, [partial(self._write_folder, name, f, nothing) for f in skipped])
 
     def _write_folder(self, name: str, folder: str, rows: DataFrame) -> None:
         _writer(rows).mode("overwrite").parquet((self.location(name) / folder).path)
