@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nightload.operators.joins import null_safe_join
 from nightload.operators.ordered import consecutive_ids
 from nightload.sources.databases import Source
 from nightload.sources.manifest import Entry, ManifestError
@@ -118,18 +119,30 @@ def matching_rows(
         semi_join: Let the join only select rows, so that repeated partners don't repeat them.
         shared: Columns on which every joined table must agree with this one.
     """
-    condition = F.expr(with_date(entry.filter or "true", day))
+    if not semi_join:
+        return _joined_and_filtered(rows, entry, source, day, shared)
+    # Only the distinct values that the conditions look at meet the other table, so a key that is
+    # frequent on both sides doesn't pair all of its rows.
+    words = set(re.findall(r"\w+", f"{entry.join} {entry.filter} {day} {' '.join(shared)}".lower()))
+    used = [c for c in rows.columns if words.issuperset(re.findall(r"\w+", c.lower()))]
+    values = rows.select(*used).distinct()
+    passed = _joined_and_filtered(values, entry, source, day, shared)
+    selected = passed.select(*(f"`{entry.table}`.`{column}`" for column in used)).distinct()
+    return null_safe_join(rows, selected, used, "left_semi").alias(entry.table)
+
+
+def _joined_and_filtered(
+    rows: DataFrame, entry: Entry, source: Source, day: str | None, shared: Sequence[str]
+) -> DataFrame:
     rows = rows.alias(entry.table)
     for join in joins_of(entry):
         equal = {c: f"`{entry.table}`.`{c}`" for c in shared} | {c: f"`{c}`" for c in join.using}
         other = source.read(join.table).withColumns({f"_{join.alias}_{c}": F.col(c) for c in equal})
-        other = other.drop(*join.using).alias(join.alias)
         terms = [f"{own} = `_{join.alias}_{column}`" for column, own in equal.items()]
         on = F.expr(" AND ".join([*terms, "true"])) & F.expr(with_date(join.on, day))
-        if semi_join:
-            return rows.join(other, on & condition, "left_semi")
-        rows = rows.join(other, on, "left" if join.outer else "inner")
-    return rows.where(condition)
+        how = "left" if join.outer else "inner"
+        rows = rows.join(other.drop(*join.using).alias(join.alias), on, how)
+    return rows.where(with_date(entry.filter or "true", day))
 
 
 def extract(
