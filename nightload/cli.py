@@ -6,14 +6,18 @@ from datetime import date, datetime
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from nightload.functions.dates import MONTH_NAMES
 from nightload.functions.workdays import CALENDAR
+from nightload.operators.conform import ColumnRule
 from nightload.operators.merges import greatest_per_key
 from nightload.operators.runs import CALL, date_runs, pending
 from nightload.plans import reporting_dates
 from nightload.plans.audit import AUDIT_LOG
+from nightload.plans.consolidate import consolidate
 from nightload.plans.extract import backfill, run_manifest, submit_run
+from nightload.plans.file_loads import load_csv_files
 from nightload.plans.fleet import extract_fleet
 from nightload.plans.setup import SETTINGS_TABLES, build_calendar, initial_load, install
 from nightload.plans.sync import SyncJob, post_load, pre_load, run_sync
@@ -58,6 +62,9 @@ OPTIONS = {
     "service-id": {"required": True},
     "sync-id": {"required": True, "type": int},
     "at": {"required": True, "type": datetime.fromisoformat, "help": "the run's UTC time"},
+    "files": {"required": True, "help": "folder of landed CSV files"},
+    "schema": {"required": True, "help": "the files' columns, such as 'day DATE, amount INT'"},
+    "table": {"required": True, "help": "name of the table"},
     "inbox": {"required": True, "help": "folder whose sync_runs subfolder gets run markers"},
     "checkpoint": {"required": True, "help": "folder for the stream's checkpoint"},
     "every": {"help": "keep running at this interval, such as '5 minutes'"},
@@ -116,6 +123,12 @@ class Commands:
         runs = greatest_per_key(waiting, ["service_id"], ["sync_id"])
         return extract_fleet(services, runs, self._source(), self._store("landing"))
 
+    def load_files(self) -> None:
+        """Load a folder's new CSV files into a typed table of the landing area."""
+        fields = StructType.fromDDL(self.args.schema)
+        rules = [ColumnRule(field.name, field.dataType.simpleString()) for field in fields]
+        load_csv_files(self.args.files, rules, self._store("landing"), self.args.table)
+
     def sync(self) -> None:
         """Validate, purge, load and finalise every waiting run."""
         run_sync(self._store("landing"), self._store("warehouse"), self._tables(), self._reports())
@@ -137,6 +150,12 @@ class Commands:
         markers = Inbox(self.spark, self.args.inbox).stream(REGISTRY)
         start_sync(markers, job, Schedule(self.args.checkpoint, self.args.every)).awaitTermination()
 
+    def consolidate(self) -> None:
+        """Stack a table's rows by chain, into the table of the same name plus _by_chain."""
+        warehouse, name = self._store("warehouse"), self.args.table
+        tables = map(warehouse.read, (name, "services", "stores"))
+        consolidate(*tables, warehouse, f"{name}_by_chain")
+
     def sql(self) -> DataFrame:
         """Run a report over the warehouse's tables, with the reporting-date functions."""
         warehouse = self._store("warehouse")
@@ -187,10 +206,12 @@ COMMANDS = {
     Commands.backfill: f"manifest {SOURCE} first-day last-day landing",
     Commands.submit: "extract landing service-id sync-id at",
     Commands.extract_fleet: f"warehouse registry {SOURCE} landing output",
+    Commands.load_files: "files schema landing table",
     Commands.sync: "landing warehouse tables report",
     Commands.pre_load: "landing warehouse tables service-id sync-id output",
     Commands.post_load: "landing warehouse report service-id sync-id output",
     Commands.stream: "inbox landing warehouse tables report checkpoint every",
+    Commands.consolidate: "warehouse table",
     Commands.sql: "warehouse text output",
     Commands.query: "name data output",
 }

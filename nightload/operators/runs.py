@@ -19,6 +19,7 @@ MISMATCH = "execution parameters do not match"
 NO_LOCAL_DATE = "no local date"
 ALREADY_APPLIED = "already applied"
 
+ACCEPTED = f"outcome = '{OK}'"
 NOT_APPLIED = "coalesce(sync_id > last_sync_id, true)"
 
 

@@ -1,5 +1,6 @@
 """The append-only log of what each load phase decided about each call."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from nightload.operators.joins import null_safe_join
 from nightload.operators.ordered import consecutive_ids_per_key
+from nightload.operators.runs import CALL, OK
 from nightload.sources.scratch import Scratch
 from nightload.sources.store import TableStore
 
@@ -20,6 +22,12 @@ def utc_now() -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{datetime.now(UTC):%Y-%m-%d %H:%M:%S.%f}'")
 
 
+def entries_for(judged: DataFrame, phase: str) -> DataFrame:
+    """The entries that record the outcomes of validated calls in a phase that has just ended."""
+    entries = judged.selectExpr(*CALL, "outcome AS message")
+    return entries.withColumns({"phase": F.lit(phase), "logged_at": utc_now()})
+
+
 def append_audit(warehouse: TableStore, entries: DataFrame) -> None:
     """Log entries that have every audit column but ``id``, creating the log if absent.
 
@@ -40,3 +48,24 @@ def append_audit(warehouse: TableStore, entries: DataFrame) -> None:
                 "id", F.expr("id + coalesce(highest, 0)")
             )
         warehouse.append(AUDIT_LOG, numbered.select(*AUDIT_COLUMNS))
+
+
+def with_logged_state(dated_runs: DataFrame, log: DataFrame) -> DataFrame:
+    """Count finalised runs as applied also for services that have no row to keep state in."""
+    finalized = (
+        log.where(f"phase = '{POST_LOAD}' AND message = '{OK}'")
+        .groupBy("service_id")
+        .agg(F.expr("max(sync_id) AS finalized"))
+    )
+    return dated_runs.join(finalized, "service_id", "left").withColumn(
+        "last_sync_id", F.expr("greatest(last_sync_id, finalized)")
+    )
+
+
+def unsettled(judged: DataFrame, log: DataFrame, phases: Sequence[str]) -> DataFrame:
+    """The calls that these phases have neither completed nor refused for the same reason."""
+    settled = f"""call.service_id <=> log.service_id AND call.sync_id <=> log.sync_id AND if(
+        log.message = '{OK}',
+        log.phase = '{phases[-1]}',
+        log.phase = '{phases[0]}' AND log.message = call.outcome)"""
+    return judged.alias("call").join(log.alias("log"), F.expr(settled), "left_anti")

@@ -8,28 +8,35 @@ Parquet tables can't be committed together, so a job goes in steps that are each
 3. Finalise: advance the services' state, rebuild their reports and write the audit log.
 
 Finished steps leave marker files in the warehouse, and a job that finds an unfinished one
-completes it first. Between steps 2 and 3, readers can see some tables ahead of others.
+completes it first. During step 2, readers can see some tables ahead of others.
 """
 
-import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from nightload.operators.merges import stack
 from nightload.operators.refresh import TableRefresh
 from nightload.operators.runs import (
+    ACCEPTED,
     CALL,
     NOT_APPLIED,
-    OK,
     advance_state,
     date_runs,
     run_policies,
     validate_calls,
 )
-from nightload.plans.audit import AUDIT_LOG, POST_LOAD, PRE_LOAD, append_audit, utc_now
+from nightload.plans.audit import (
+    AUDIT_LOG,
+    POST_LOAD,
+    PRE_LOAD,
+    append_audit,
+    entries_for,
+    unsettled,
+    with_logged_state,
+)
+from nightload.plans.progress import FINISHED, STAGED, Progress
 from nightload.plans.report_hooks import Report, rebuild_reports
 from nightload.plans.tables import quarantine_of
 from nightload.session import concurrently, configure
@@ -39,25 +46,6 @@ from nightload.sources.store import TableStore
 from nightload.specs import TableSpec
 
 
-class Progress:
-    """The steps that the warehouse's current job has finished, kept as marker files."""
-
-    def __init__(self, warehouse: TableStore):
-        self._jobs = warehouse.root / "_progress"
-        self.job_no = max(map(int, self._jobs.children()), default=1)
-        if self.has("finished"):
-            self.job_no += 1
-
-    def has(self, step: str) -> bool:
-        return (self._jobs / f"{self.job_no}/{step}").exists()
-
-    def mark(self, step: str, details: object = None) -> None:
-        (self._jobs / f"{self.job_no}/{step}").write_text(json.dumps(details))
-
-    def details(self, step: str):
-        return json.loads((self._jobs / f"{self.job_no}/{step}").read_text())
-
-
 class SyncJob:
     """Brings a warehouse up to date with a landing area.
 
@@ -85,7 +73,6 @@ class SyncJob:
         self.reports = reports or {}
         self.phases = list(phases)
         self._loads = self.phases == [PRE_LOAD, POST_LOAD]
-        self._staging = warehouse.root / "_staging"
 
     def run(self, calls: DataFrame | None = None, registry: DataFrame | None = None) -> None:
         """Finish an interrupted job, if any, and then handle whatever is new.
@@ -94,7 +81,7 @@ class SyncJob:
             calls: The service and run ids to handle. By default, all waiting runs and batches.
             registry: Runs to validate against instead of the landing area's ``sync_runs``.
         """
-        if Progress(self.warehouse).has("staged"):
+        if Progress(self.warehouse).has(STAGED):
             self.finish()
         if self.stage(calls, registry):
             self.finish()
@@ -102,23 +89,17 @@ class SyncJob:
     def stage(self, calls: DataFrame | None = None, registry: DataFrame | None = None) -> bool:
         """Work out every change and store it unpublished. Returns whether there is any."""
         progress = Progress(self.warehouse)
-        if progress.has("staged"):
+        if progress.has(STAGED):
             raise RuntimeError("the warehouse has an unfinished job; finish it first")
         require_complete(self.landing)
-        judged = self._keep("calls", self._new_calls(calls, registry))
+        judged = progress.stage("calls", self._new_calls(calls, registry))
         # The first job goes ahead even without calls, to create the tables, reports and log.
         if progress.job_no > 1 and judged.isEmpty():
             return False
-        accepted = judged.where(f"outcome = '{OK}'")
-        folders, _ = concurrently(
-            self.spark,
-            [
-                partial(self._stage_tables, judged, accepted, progress.job_no),
-                partial(self._stage_state, accepted),
-            ],
-        )
+        steps = (self._stage_tables, self._stage_state)
+        folders, _ = concurrently(self.spark, [partial(step, judged, progress) for step in steps])
         progress.mark("plan", {"phases": self.phases, "folders": folders})
-        progress.mark("staged")
+        progress.mark(STAGED)
         return True
 
     def publish(self, names: Iterable[str]) -> None:
@@ -127,7 +108,7 @@ class SyncJob:
         folders = progress.details("plan")["folders"]
 
         def swap(name: str) -> None:
-            self.warehouse.replace(name, self._kept(f"table-{name}"), partitions=folders[name])
+            self.warehouse.replace(name, progress.staged(f"table-{name}"), partitions=folders[name])
             progress.mark(f"published-{name}")
 
         waiting = (n for n in names if folders[n] and not progress.has(f"published-{n}"))
@@ -139,20 +120,18 @@ class SyncJob:
         plan = progress.details("plan")
         if plan["phases"] != self.phases:
             raise RuntimeError(f"the warehouse has an unfinished job of phases {plan['phases']}")
-        self.publish(plan["folders"])
-
-        calls = self._kept("calls").selectExpr(*CALL, "outcome AS message")
-        accepted = calls.where(f"message = '{OK}'")
+        calls = progress.staged("calls")
         entries = []
-        for phase in self.phases:
-            if phase == POST_LOAD:
-                self.warehouse.replace("services", self._kept("state"))
-                rebuild_reports(self.warehouse, accepted, self.reports)
-            # A refused call goes no further than the job's first phase.
-            reached = accepted if entries else calls
-            entries.append(reached.withColumns({"phase": F.lit(phase), "logged_at": utc_now()}))
+        if PRE_LOAD in self.phases:
+            self.publish(plan["folders"])
+            entries.append(entries_for(calls, PRE_LOAD))
+            calls = calls.where(ACCEPTED)
+        if POST_LOAD in self.phases:
+            self.warehouse.replace("services", progress.staged("state"))
+            rebuild_reports(self.warehouse, calls.where(ACCEPTED), self.reports)
+            entries.append(entries_for(calls, POST_LOAD))
         append_audit(self.warehouse, stack(entries))
-        progress.mark("finished")
+        progress.mark(FINISHED)
 
     def _new_calls(self, calls: DataFrame | None, registry: DataFrame | None) -> DataFrame:
         """The calls with their outcomes, less those that earlier jobs have dealt with."""
@@ -160,23 +139,22 @@ class SyncJob:
         if registry is None:
             registry = self.landing.read(REGISTRY)
         runs = date_runs(registry, warehouse.read("services"), warehouse.read("stores"))
-        log = warehouse.read(AUDIT_LOG) if warehouse.exists(AUDIT_LOG) else None
-        if log is not None:
-            runs = _with_logged_state(runs, log)
         if calls is None:
             waiting = runs.where(f"service_id IS NOT NULL AND {NOT_APPLIED}")
             batches = [self._batch(table) for table in self.tables if self._is_landed(table)]
             calls = stack(rows.select(*CALL) for rows in [waiting, *batches])
-        judged = validate_calls(calls.select(*CALL).distinct(), runs)
-        return judged if log is None else _not_logged(judged, log, self.phases)
+        calls = calls.select(*CALL).distinct()
+        if not warehouse.exists(AUDIT_LOG):
+            return validate_calls(calls, runs)
+        log = warehouse.read(AUDIT_LOG)
+        return unsettled(validate_calls(calls, with_logged_state(runs, log)), log, self.phases)
 
-    def _stage_state(self, accepted: DataFrame) -> None:
+    def _stage_state(self, judged: DataFrame, progress: Progress) -> None:
         if POST_LOAD in self.phases:
-            self._keep("state", advance_state(self.warehouse.read("services"), accepted))
+            services = self.warehouse.read("services")
+            progress.stage("state", advance_state(services, judged.where(ACCEPTED)))
 
-    def _stage_tables(
-        self, judged: DataFrame, accepted: DataFrame, job_no: int
-    ) -> dict[str, list[str]]:
+    def _stage_tables(self, judged: DataFrame, progress: Progress) -> dict[str, list[str]]:
         """Stage all tables and quarantine their refused rows. Returns the folders that change."""
         landed = [table for table in self.tables if self._is_landed(table)]
         for table in landed:
@@ -184,16 +162,19 @@ class SyncJob:
                 self.warehouse.create(table.name, self._batch(table).limit(0), table.layout)
         # Runs also list views and tables that the warehouse lacks; those have nothing to purge.
         existing = [table for table in self.tables if self.warehouse.location(table.name).exists()]
-        if not existing:
+        if PRE_LOAD not in self.phases or not existing:
             return {}
         with Scratch(self.spark) as scratch:
-            policies = scratch.save(run_policies(accepted, self.landing.read(TABLE_LIST)))
-            actions = [partial(self._stage_table, t, policies, scratch) for t in existing]
-            actions += [partial(self._quarantine, t, policies, judged, job_no) for t in landed]
+            listed = self.landing.read(TABLE_LIST)
+            policies = scratch.save(run_policies(judged.where(ACCEPTED), listed))
+            actions = [partial(self._stage_table, t, policies, scratch, progress) for t in existing]
+            actions += [partial(self._quarantine, t, policies, judged, progress) for t in landed]
             folders = concurrently(self.spark, actions)
         return {table.name: changed for table, changed in zip(existing, folders)}
 
-    def _stage_table(self, table: TableSpec, policies: DataFrame, scratch: Scratch) -> list[str]:
+    def _stage_table(
+        self, table: TableSpec, policies: DataFrame, scratch: Scratch, progress: Progress
+    ) -> list[str]:
         has_parent = table.parent and self.warehouse.exists(table.parent.name)
         parent = self._refresh(table.parent, policies) if has_parent else None
         refreshed = self._refresh(table, policies).apply(scratch, parent)
@@ -206,15 +187,15 @@ class SyncJob:
             raise IncompleteExtract(f"runs list {table.name}, but the landing area lacks it")
         if folders:
             inside = layout.tag(refreshed.rows).where(layout.in_partitions(folders))
-            self._keep(f"table-{table.name}", inside.select(*refreshed.rows.columns))
+            progress.stage(f"table-{table.name}", inside.select(*refreshed.rows.columns))
         return sorted(folders)
 
     def _quarantine(
-        self, table: TableSpec, policies: DataFrame, judged: DataFrame, job_no: int
+        self, table: TableSpec, policies: DataFrame, judged: DataFrame, progress: Progress
     ) -> None:
         batch = self._batch(table)
         refused = TableRefresh(table, batch.limit(0), batch, policies).refused(judged)
-        self.warehouse.put(quarantine_of(table.name), job_no, refused)
+        self.warehouse.put(quarantine_of(table.name), progress.job_no, refused)
 
     def _refresh(self, table: TableSpec, policies: DataFrame) -> TableRefresh:
         stored = self.warehouse.read(table.name)
@@ -228,36 +209,6 @@ class SyncJob:
         rows = self.landing.read(table.name).where("sync_id IS NOT NULL")
         return rows.toDF(*map(str.lower, rows.columns))
 
-    def _keep(self, name: str, rows: DataFrame) -> DataFrame:
-        """Stage rows under a name, in place of the previous job's, and read them back."""
-        path = (self._staging / name).path
-        rows.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
-
-    def _kept(self, name: str) -> DataFrame:
-        return self.spark.read.parquet((self._staging / name).path)
-
-
-def _with_logged_state(runs: DataFrame, log: DataFrame) -> DataFrame:
-    """Count finalised runs as applied also for services that have no row to keep state in."""
-    finalized = (
-        log.where(f"phase = '{POST_LOAD}' AND message = '{OK}'")
-        .groupBy("service_id")
-        .agg(F.expr("max(sync_id) AS finalized"))
-    )
-    return runs.join(finalized, "service_id", "left").withColumn(
-        "last_sync_id", F.expr("greatest(last_sync_id, finalized)")
-    )
-
-
-def _not_logged(judged: DataFrame, log: DataFrame, phases: list[str]) -> DataFrame:
-    """The calls that have neither been completed nor refused for the same reason before."""
-    settled = f"""call.service_id <=> log.service_id AND call.sync_id <=> log.sync_id AND if(
-        log.message = '{OK}',
-        log.phase = '{phases[-1]}',
-        log.phase = '{phases[0]}' AND log.message = call.outcome)"""
-    return judged.alias("call").join(log.alias("log"), F.expr(settled), "left_anti")
-
 
 def run_sync(
     landing: TableStore,

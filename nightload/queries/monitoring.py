@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nightload.operators.merges import stack
 from nightload.operators.refresh import TableRefresh
 from nightload.operators.runs import (
-    OK,
+    ACCEPTED,
     landed_batches,
     next_runs,
     pending,
@@ -65,8 +65,7 @@ def refusal_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     data, scratch = Dataset(spark, data_dir), Scratch(spark)
     batches = landed_batches([data.landed(table.name) for table in REPLICATED_TABLES])
     calls = scratch.save(validate_calls(batches, dated_runs(data)))
-    accepted = calls.where(f"outcome = '{OK}'")
-    policies = scratch.save(run_policies(accepted, data.read("run_tables")))
+    policies = scratch.save(run_policies(calls.where(ACCEPTED), data.read("run_tables")))
     refused = stack(
         TableRefresh(table, data.stored(table.name), data.landed(table.name), policies)
         .refused(calls)

@@ -57,6 +57,7 @@ def start_routing(
     """Stage the rows that their run's window covers, and quarantine the others.
 
     A watermark would judge a row by the newest one seen; here only its own run's date counts.
+    ``dated_runs`` is fixed when the job starts, so register runs before delivering their rows.
     """
 
     def route(delivery: DataFrame, number: int) -> None:
