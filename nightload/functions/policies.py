@@ -1,7 +1,6 @@
 """Refresh policies: how a run's comments are read, and which rows each policy covers.
 
-The same predicates decide what a purge removes and what a load admits, so the two cannot drift
-apart. They are never null: a comparison with a missing value counts as outside the range.
+The predicates are never null: a comparison with a missing value counts as outside the range.
 """
 
 from collections.abc import Iterable

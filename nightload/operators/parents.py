@@ -8,18 +8,14 @@ windows of runs within that lifetime count.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightload.functions.policies import in_window
 from nightload.operators.joins import as_of_join
 from nightload.operators.merges import stack
 from nightload.operators.runs import CALL
+from nightload.operators.slices import AFTER_ALL_RUNS, BEFORE_ALL_RUNS, windows_by_day
 from nightload.sources.scratch import Scratch
 from nightload.specs import TableSpec
 
-# Stand-ins for a run id that sort before and after every real one.
-BEFORE_ALL_RUNS = -(2**63)
-AFTER_ALL_RUNS = 2**63 - 1
-
-ON_DAY = ["service_id", "day"]
+ON_DAY = ["service_id", "_day"]
 
 
 def parents_in_window(
@@ -47,18 +43,18 @@ def parents_in_window(
             F.expr(f"array_distinct(array_compact(array({dates}))) AS days"),
         )
     )
-    dated = versions.withColumn("day", F.explode("days"))
+    dated = versions.withColumn("_day", F.explode("days"))
     policies = [
         child_policies.withColumn("of_child", F.lit(True)),
         parent_policies.withColumn("of_child", F.lit(False)),
     ]
-    windows = scratch.save(_windows_over(dated, stack(policies)))
+    windows = scratch.save(windows_by_day(dated, stack(policies)))
     child_windows = windows.where("of_child")
 
     recent = dated.join(child_windows.select(*ON_DAY).distinct(), ON_DAY, "left_semi")
     removals = [
         parent_policies.where("_mode = 'full'").select(*CALL),
-        windows.where("NOT of_child").select(*CALL, "day"),
+        windows.where("NOT of_child").select(*CALL, "_day"),
         versions.where(f"born > {BEFORE_ALL_RUNS}").selectExpr("service_id", "born sync_id", "key"),
     ]
     lifetimes = scratch.save(_with_death(recent, stack(removals)))
@@ -66,28 +62,15 @@ def parents_in_window(
     return seen.where("sync_id > born").select("service_id", "key.*", "sync_id")
 
 
-def _windows_over(dated: DataFrame, policies: DataFrame) -> DataFrame:
-    """The window policies, once for every ``day`` of their service that they cover."""
-    window = ["service_id", "_as_of", "_days"]
-    windowed = policies.where("_mode = 'window'")
-    return (
-        dated.select(*ON_DAY)
-        .distinct()
-        .join(windowed.select(*window).distinct(), "service_id")
-        .where(in_window(["day"], F.col("_as_of"), F.col("_days")))
-        .join(windowed, window)
-    )
-
-
 def _with_death(versions: DataFrame, removals: DataFrame) -> DataFrame:
     """Add ``died``: the first later run that removes a version.
 
-    A removal names a ``day``, a ``key`` or neither, which means the service's whole table.
+    A removal names a ``_day``, a ``key`` or neither, which means the service's whole table.
     """
-    slices = """transform(array_append(days, NULL), d -> struct(d AS day, NULL AS key))
-                || array(struct(NULL AS day, key))"""
+    slices = """transform(array_append(days, NULL), d -> struct(d AS _day, NULL AS key))
+                || array(struct(NULL AS _day, key))"""
     exposed = versions.withColumn("slice", F.explode(F.expr(slices)))
-    marks = removals.selectExpr("service_id", "struct(day, key) AS slice", "sync_id AS died")
+    marks = removals.selectExpr("service_id", "struct(_day, key) AS slice", "sync_id AS died")
     return (
         as_of_join(exposed, marks, ["service_id", "slice"], "born", "died", forward=True)
         .groupBy(*versions.columns)

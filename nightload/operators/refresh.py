@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from nightload.functions.policies import in_window, since_last_month, since_last_year
 from nightload.operators.joins import null_safe_join
 from nightload.operators.merges import greatest_per_key, has_null, stack, upsert
-from nightload.operators.parents import BEFORE_ALL_RUNS, parents_in_window
+from nightload.operators.parents import parents_in_window
 from nightload.operators.runs import CALL, OK
+from nightload.operators.slices import BEFORE_ALL_RUNS, touched_slices
 from nightload.sources.scratch import Scratch
 from nightload.specs import TableSpec
 
@@ -88,7 +89,8 @@ class TableRefresh:
         changes = [self.policies.select(*table.scope)]
 
         if table.date_columns or table.period_columns:
-            slices = scratch.save(self._touched_slices())
+            rows = stack([self._within_reach(), self._admitted])
+            slices = scratch.save(touched_slices(table, rows, self.policies))
             judged = self._with_range_purges(judged, slices.where("sync_id IS NOT NULL"))
             if not table.key and len(table.date_columns) < 2:
                 changes.append(slices.drop("sync_id").toDF(*table.scope, *self._range_columns))
@@ -149,27 +151,6 @@ class TableRefresh:
         oldest = self.policies.selectExpr(f"min(if(_mode = 'full', {UNBOUNDED}, {start}))")
         return self.stored.where(F.expr(f"coalesce({place}, {UNBOUNDED})") >= oldest.scalar())
 
-    def _touched_slices(self) -> DataFrame:
-        """Each service's days or periods that get rows or are purged, with the newest purge."""
-        table = self.table
-        address = list(table.period_columns)
-        if table.date_columns:
-            address = [F.explode(F.array(*map(F.to_date, table.date_columns))).alias("_day")]
-        rows = stack([self._within_reach(), self._admitted]).select(*table.scope, *address, "_run")
-        slices = rows.groupBy(*rows.columns[:-1]).agg(F.expr("max(_run) AS _run"))
-        # Both sides are reduced first, to days or periods and to distinct ranges. The calendar
-        # bounds what one service brings to this join, whatever its rows and runs.
-        ranges = _newest_per(
-            self.policies.withColumn("_as_of", F.expr("if(_mode = 'full', NULL, _as_of)")),
-            [*table.scope, "_mode", "_as_of", "_days"],
-        )
-        touched = (
-            slices.join(ranges, table.scope)
-            .withColumn("sync_id", F.when(self._covers(["_day"]), F.col("sync_id")))
-            .where(f"sync_id IS NOT NULL OR _run > {BEFORE_ALL_RUNS}")
-        )
-        return _newest_per(touched, rows.columns[:-1])
-
     def _with_range_purges(self, rows: DataFrame, purges: DataFrame) -> DataFrame:
         on = [column for column in purges.columns if column != "sync_id"]
         if self.table.period_columns:

@@ -35,7 +35,9 @@ class Fleet:
             self._add_rows(service, sync_id, 4)
 
     def _day(self) -> date:
-        return date(2020, 12, 24) + timedelta(self.random.randrange(16))
+        """Mostly a day around one new year, and sometimes around a much earlier one."""
+        year = self.random.choice([2020] * 8 + [2017, 2018])
+        return date(year, 12, 24) + timedelta(self.random.randrange(16))
 
     def _maybe(self, value):
         return None if self.random.random() < 0.15 else value
@@ -45,7 +47,7 @@ class Fleet:
         for name in self.random.sample(LISTED, 4):
             modes = ["full", "window", "year", "month", "none"]
             (mode,) = self.random.choices(modes, [1, 10, 2, 3, 2])
-            days = self.random.choice([1, 1, 2, 2, 5, 5, 99999]) if mode == "window" else None
+            days = self.random.choice([1, 1, 2, 2, 5, 5, 1096, 99999]) if mode == "window" else None
             self.policies.append(run | {"table_name": name, "mode": mode, "days": days})
 
     def _add_rows(self, service: str, sync_id: int | None, most: int) -> None:
