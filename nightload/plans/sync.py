@@ -195,7 +195,8 @@ class SyncJob:
     ) -> None:
         batch = self._batch(table)
         refused = TableRefresh(table, batch.limit(0), batch, policies).refused(judged)
-        self.warehouse.put(quarantine_of(table.name), progress.job_no, refused)
+        # Refused rows are few and scattered; without gathering, each task would write a tiny file.
+        self.warehouse.put(quarantine_of(table.name), progress.job_no, refused.hint("rebalance"))
 
     def _refresh(self, table: TableSpec, policies: DataFrame) -> TableRefresh:
         stored = self.warehouse.read(table.name)

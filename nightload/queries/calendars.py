@@ -59,7 +59,10 @@ def ticket_date_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def relative_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The two working days before every document, by its service's own week."""
+    """The two working days before every document, by its service's own week.
+
+    The same lookup is left in the session as the SQL function ``relative_date``.
+    """
     data = Dataset(spark, data_dir)
     services = data.read("services")
     expose_relative_dates(services)

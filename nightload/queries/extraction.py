@@ -54,7 +54,10 @@ def pos_lookback_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fleet_manifest_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract for every service's newest run by its own manifest, and report on each entry."""
+    """Extract for every service's newest run by its own manifest, and report on each entry.
+
+    An entry's ``status`` is ``extracted``, with its ``landed_rows``, or says why it was skipped.
+    """
     data = Dataset(spark, data_dir)
     dated = dated_runs(data).select(*CALL, "synced_at_utc", "run_date").dropna()
     runs = greatest_per_key(dated, ["service_id"], ["sync_id"])

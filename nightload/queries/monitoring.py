@@ -20,7 +20,10 @@ from nightload.specs import REPLICATED_TABLES
 
 
 def resend_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each service's next window swap will change in the till table, date by date."""
+    """What each service's next window swap will change in the till table, date by date.
+
+    Rows are compared as whole values, so a corrected row counts as one removed and one added.
+    """
     data = Dataset(spark, data_dir)
     policies = run_policies(next_runs(pending(dated_runs(data))), data.read("run_tables"))
     windows = policies.where("table_name = 'pos_items' AND mode = 'window'")

@@ -20,7 +20,10 @@ from nightload.specs import ARTICLE_KEYS, ARTICLES
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The article master after each service's newest waiting full refresh has replaced its rows."""
+    """The article master after each service's newest waiting full refresh has replaced its rows.
+
+    An empty batch leaves its service without articles. Services without such a run keep theirs.
+    """
     data = Dataset(spark, data_dir)
     warehouse = new_warehouse(data, [ARTICLES], copies=[])
     runs = Scratch(spark).save(
@@ -35,7 +38,10 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The article keys after all batches are merged in by the declared primary key."""
+    """The article keys after all batches are merged in by the declared primary key.
+
+    The newest run's row wins each key. Nothing is purged or checked against the registry.
+    """
     data = Dataset(spark, data_dir)
     warehouse = new_warehouse(data, [ARTICLE_KEYS], copies=[])
     key = ["service_id", *read_keys(spark, settings_file("primary_keys.json"))["article_keys"]]

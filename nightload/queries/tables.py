@@ -39,7 +39,10 @@ TICKET_FALLBACKS = [
 
 
 def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Install the control tables, twice, and show where every row of settings ended up."""
+    """Install the control tables, twice, and show where every row of settings ended up.
+
+    A rejected row names the first text that is too long as its ``bad_column``.
+    """
     data = Dataset(spark, data_dir)
     warehouse = Scratch(spark).store("warehouse")
     keys = {"services": "service_id", "stores": "service_id", "code_map": "map_id"}
@@ -90,7 +93,10 @@ def surrogate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay the documents out by month, service and ticket, and summarise the written months."""
+    """Lay the documents out by month, service and ticket, and summarise the written months.
+
+    ``unsorted_rows`` checks the files themselves: it counts the rows that are out of order.
+    """
     layout = Layout(("sale_month",), sort_by=("service_id", "ticket_id"), clustered=True)
     tickets = Dataset(spark, data_dir).read("ticket_headers")
     by_month = tickets.withColumn("sale_month", F.trunc("sale_date", "month"))

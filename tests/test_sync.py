@@ -7,6 +7,7 @@ import pytest
 from nightload.operators.refresh import NOT_LISTED, OUTSIDE_RANGE
 from nightload.operators.runs import ALREADY_APPLIED, MISMATCH, NO_LOCAL_DATE
 from nightload.plans.audit import AUDIT_LOG
+from nightload.plans.look_back import sync_look_back
 from nightload.plans.sync import SyncJob, post_load, pre_load, run_sync
 from nightload.reports.sales import business_date_report
 from nightload.sources.landing import IncompleteExtract
@@ -211,3 +212,14 @@ def test_the_two_phases_work_around_a_loader_of_ones_own(spark, landing, store):
     assert_rows(state(store), ("a", 1), ("b", None))
     outcomes = [("a", 1, "ok"), ("b", 1, MISMATCH)]
     assert_rows(log(store), *((phase, *o) for phase in ("pre", "post") for o in outcomes))
+
+
+def test_a_central_table_is_swapped_by_each_services_own_date(spark, landing, store):
+    stale = [(service, None, day) for service in "abc" for day in ("2020-12-29", "2020-12-30")]
+    store.create("pos_items", items(spark, *stale), POS_ITEMS.layout)
+    source = items(spark, *((service, 1, "2021-01-04") for service in "abc"))
+    dates = [("a", "2021-01-04"), ("b", "2021-01-03"), ("c", None)]
+    runs = frame(spark, "service_id STRING, run_date DATE", *dates)
+
+    sync_look_back(source, POS_ITEMS, runs, landing, store)
+    assert_rows(till_rows(store), stale[0], ("a", 1, "2021-01-04"), *stale[4:])
