@@ -16,7 +16,7 @@ class Layout:
     """The folders of a table, which are the units that a write replaces.
 
     Attributes:
-        split_by: The columns that decide a row's folder. Without any there is one folder.
+        split_by: The columns that decide a row's folder. Without any, the table is one unit.
         per: What a folder stands for.
             ``value``: a value of date or integer columns, as with Spark's ``partitionBy``.
             ``month``: a month of a date or time column.
@@ -79,8 +79,10 @@ class Layout:
 
     def in_partitions(self, partitions: Collection[str]) -> Column:
         """Whether a tagged row lies in one of the folders. Scans are pruned by it."""
+        if not (partitions and self.split_by):
+            return F.lit(bool(partitions))
         names = ", ".join(f"'{name}'" for name in sorted(partitions))
-        return F.expr(f"{self._partition_sql} IN ({names})" if partitions else "false")
+        return F.expr(f"{self._partition_sql} IN ({names})")
 
     def tag(self, rows: DataFrame) -> DataFrame:
         """Add the folder column, unless the rows' own columns name the folders."""

@@ -103,7 +103,7 @@ class TableStore:
         else:
             self._claim(name, schema, layout)
         stale = self._folders(name, layout)
-        if partitions is not None:
+        if partitions is not None and layout.split_by:
             stale &= set(partitions)
         if stale or layout.split_by:
             self._swap_folders(name, rows, layout, stale)
@@ -122,8 +122,17 @@ class TableStore:
             return
         layout = self.layout(name)
         self._define(name, self.widened(name, rows.schema), layout)
-        writer = _writer(layout.arrange(rows)).mode("append").partitionBy(*layout.columns)
-        writer.parquet(self.location(name).path)
+        # Committing to a folder also commits what a dead application left uncommitted there. So an
+        # append gets a new folder where the layout allows it, and else looks for such leftovers.
+        if not layout.split_by:
+            taken = (int(folder.partition("=")[2]) for folder in self._folders(name, layout))
+            folder = f"{FOLDER}={max(taken, default=0) + 1}"
+            self._write_folder(name, folder, layout.arrange(rows).drop(FOLDER))
+        elif (leftover := self.location(name) / "_temporary").exists():
+            raise FileExistsError(f"an unfinished append left {leftover}; remove it first")
+        else:
+            writer = _writer(layout.arrange(rows)).mode("append").partitionBy(*layout.columns)
+            writer.parquet(self.location(name).path)
 
     def put(self, name: str, load_no: int, rows: DataFrame) -> None:
         """Add one numbered load to a table of loads. Repeating a number replaces that load."""

@@ -43,6 +43,30 @@ def test_a_failed_write_leaves_the_old_rows_readable(spark, store, layout):
     assert_rows(store.read("t"), ("2021-01-01", "old", 1))
 
 
+def leave_uncommitted_rows(spark, folder: str) -> None:
+    """What an append leaves when its application dies between the last task and the commit."""
+    task = f"{folder}/_temporary/0/task_202101040000000000_0001_m_000000/table_part=0"
+    frame(spark, "n INT", (99,)).write.parquet(task)
+
+
+def test_rows_of_an_append_that_died_never_surface(spark, store):
+    for name, layout in (("whole", Layout()), ("hashed", Layout.hashed("n"))):
+        store.replace(name, frame(spark, "n INT", (1,)), layout)
+        leave_uncommitted_rows(spark, store.location(name).path)
+
+    store.append("whole", frame(spark, "n INT", (2,)))
+    assert_rows(store.read("whole"), (1,), (2,))
+    with pytest.raises(FileExistsError, match="_temporary"):
+        store.append("hashed", frame(spark, "n INT", (2,)))
+
+
+def test_a_merge_sees_the_rows_of_every_append(spark, store):
+    for row in [(1, "a"), (2, "b"), (3, "c")]:
+        store.append("t", frame(spark, "id INT, value STRING", row))
+    tables.publish_greatest(store, "t", frame(spark, "id INT, value STRING", (2, "z")), ["id"], [])
+    assert_rows(store.read("t"), (1, "a"), (2, "z"), (3, "c"))
+
+
 def test_repeating_a_numbered_load_replaces_only_that_load(spark, store):
     for load_no, value in [(1, 10), (2, 20), (2, 21)]:
         store.put("t", load_no, frame(spark, "n INT", (value,)))
