@@ -6,26 +6,18 @@ from pyspark.sql import functions as F
 from nightload.functions.text import non_blank
 
 
-def memberships(services: DataFrame, stores: DataFrame) -> DataFrame:
-    """The ``merge_target``, ``group_name`` and ``store`` of every service in either table.
+def with_chain(rows: DataFrame, services: DataFrame, stores: DataFrame) -> DataFrame:
+    """Put each row's ``merge_target``, ``group_name`` and ``store`` in front of it.
 
-    The store's group takes precedence, and blank values are null.
+    The store's group takes precedence, and blank values are null. Each table is joined on its
+    own, because Spark knows their sizes and not that of their join.
     """
     own = services.select(
         "service_id",
         non_blank("merge_target").alias("merge_target"),
-        non_blank("group_name").alias("own_group"),
+        non_blank("group_name").alias("_own_group"),
     )
-    return own.join(stores, "service_id", "full").select(
-        "service_id",
-        "merge_target",
-        F.coalesce(non_blank("group_name"), "own_group").alias("group_name"),
-        "store",
-    )
-
-
-def tag_for_consolidation(rows: DataFrame, services: DataFrame, stores: DataFrame) -> DataFrame:
-    """The rows of services that have a merge target, tagged with it, their group and store."""
-    members = memberships(services, stores).where("merge_target IS NOT NULL")
-    tagged = rows.join(members, "service_id")
-    return tagged.select("merge_target", "group_name", "store", *rows.columns)
+    shops = stores.select("service_id", "store", non_blank("group_name").alias("_store_group"))
+    group = F.expr("coalesce(_store_group, _own_group) AS group_name")
+    joined = rows.join(own, "service_id", "left").join(shops, "service_id", "left")
+    return joined.select("merge_target", group, "store", *rows.columns)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightload.operators.chains import tag_for_consolidation
+from nightload.operators.chains import with_chain
 from nightload.operators.merges import replace_groups
 from nightload.sources.layouts import Layout
 from nightload.sources.literals import literal_rows
@@ -19,7 +19,7 @@ def consolidate(
 
     Other services keep their rows, and a service that changed its target leaves the old one.
     """
-    tagged = tag_for_consolidation(rows, services, stores)
+    tagged = with_chain(rows, services, stores).where("merge_target IS NOT NULL")
     if not warehouse.exists(name):
         warehouse.replace(name, tagged, BY_TARGET)
         return

@@ -26,7 +26,7 @@ def resend_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     policies = run_policies(next_runs(pending(dated_runs(data))), data.read("run_tables"))
-    windows = policies.where("table_name = 'pos_items' AND mode = 'window'")
+    windows = Scratch(spark).save(policies.where("table_name = 'pos_items' AND mode = 'window'"))
     return monitoring.window_changes(data.stored("pos_items"), data.landed("pos_items"), windows)
 
 

@@ -48,7 +48,7 @@ def stream_keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route landed till rows to staging or quarantine, and count each kind per batch."""
     data = Dataset(spark, data_dir)
-    runs = dated_runs(data)
+    runs = Scratch(spark).save(dated_runs(data).select(*CALL, "run_date"))
     staging = _replay(
         spark,
         _in_halves("pos_items", data.landed("pos_items")),

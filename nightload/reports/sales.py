@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from nightload.functions.totals import total
 from nightload.operators.calendars import service_weeks, with_previous_working_days
-from nightload.operators.chains import memberships
+from nightload.operators.chains import with_chain
 from nightload.operators.codes import with_labels
 from nightload.operators.service_dates import override, with_service_date
 from nightload.sources.store import TableStore
@@ -121,8 +121,7 @@ def monthly_rollup(tickets: DataFrame, services: DataFrame, stores: DataFrame) -
                     ELSE 'total' END AS grain"""
     levels = ["sale_month", "group_name", "service_id"]
     return (
-        ticket_totals(counted, "sale_month", "service_id")
-        .join(memberships(services, stores), "service_id", "left")
+        with_chain(ticket_totals(counted, "sale_month", "service_id"), services, stores)
         .fillna({"group_name": UNGROUPED})
         .rollup(*levels)
         .agg(
