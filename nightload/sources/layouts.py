@@ -63,7 +63,7 @@ class Layout:
         key = ", ".join(f"`{column}`" for column in self.split_by)
         return {
             "month": f"trunc({key}, 'month')",
-            "text": f"hex(xxhash64({key}))",
+            "text": f"xxhash64({key})",
             "hash": f"pmod(xxhash64({key}), {self.folders:d})",
         }[self.per]
 
@@ -88,7 +88,7 @@ class Layout:
         """Add the folder column, unless the rows' own columns name the folders."""
         if self.own_columns:
             return rows
-        return rows.withColumn(FOLDER, F.expr(f"string({self._folder_sql})"))
+        return rows.withColumn(FOLDER, F.expr(self._folder_sql))
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The folders that the rows belong in. Only the folder names are collected."""
