@@ -58,15 +58,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The result has the same columns, and no row for the lowest nodes themselves. This alternates
     the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014). Each step is an aggregate and a join, so no neighbourhood is ever collected.
+    The aggregates are saved, so that the joins of a node with very many edges can be split.
     """
     scratch = Scratch(edges.sparkSession)
     edges = scratch.save(edges.distinct())
     while True:
-        lowest = edges.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
+        lowest = scratch.save(edges.groupBy("high").agg(F.min("low")).toDF("low", "lowest"))
         large = edges.join(lowest, "low", "left").selectExpr(
             "high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS moved"
         )
-        lowest = large.groupBy("high").agg(F.expr("min(low) AS lowest"))
+        lowest = scratch.save(large.groupBy("high").agg(F.expr("min(low) AS lowest")))
         small = large.join(lowest, "high").selectExpr(
             "if(low = lowest, high, low) AS high", "lowest AS low", "moved OR low > lowest AS moved"
         )
@@ -90,7 +91,8 @@ def identical_articles(keys: DataFrame) -> DataFrame:
     links = coded.join(articles, article).where("barcode > first_barcode")
     roots = connected_components(links.selectExpr("barcode AS high", "first_barcode AS low"))
 
-    placed = (
+    scratch = Scratch(keys.sparkSession)
+    placed = scratch.save(
         articles.where("first_barcode IS NOT NULL")
         .join(roots.toDF("first_barcode", "root"), "first_barcode", "left")
         .selectExpr(*article, "coalesce(root, first_barcode) AS root")
@@ -98,7 +100,7 @@ def identical_articles(keys: DataFrame) -> DataFrame:
     groups = placed.groupBy("root").agg(
         F.expr("min(struct(service_id, article_id)) AS lowest"), F.expr("count(*) AS group_size")
     )
-    grouped = placed.join(groups, "root").selectExpr(
+    grouped = placed.join(scratch.save(groups), "root").selectExpr(
         *article,
         "lowest.service_id AS group_service_id",
         "lowest.article_id AS group_article_id",

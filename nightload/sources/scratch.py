@@ -51,7 +51,8 @@ class Scratch:
         """Write rows and read them back.
 
         That cuts their lineage in a way that survives lost executors, and tells the optimizer
-        their true size, so that it broadcasts them only when they really are small.
+        their true size, so that it broadcasts them only when they really are small. Save an
+        aggregate before joining it back to its rows: only then can Spark split a hot key's join.
         """
         path = self.path(uuid4().hex)
         rows.write.parquet(path)
