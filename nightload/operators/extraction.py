@@ -23,8 +23,10 @@ JOIN_BODY = re.compile(
 )
 SORT_TERM = re.compile(r"([\w.]+)(?:\s+(ASC|DESC))?(?:\s+NULLS\s+(FIRST|LAST))?", re.IGNORECASE)
 
-# The most rows that a limit may gather in one task. Larger limits use a distributed sort.
+# The most rows that a limit may gather in one task. Larger limits use a distributed sort, which
+# gives the same rows, order and types.
 MAX_TOP_ROWS = 100_000
+POSITION_TYPE = "bigint"
 
 
 @dataclass(frozen=True)
@@ -185,13 +187,14 @@ def first_rows(
     if limit is not None and limit <= MAX_TOP_ROWS:
         top = packed.orderBy(*order).limit(limit)
         if position:
-            top = top.withColumn(position, F.row_number().over(Window.orderBy(*order)))
+            number = F.row_number().over(Window.orderBy(*order))
+            top = top.withColumn(position, number.cast(POSITION_TYPE))
         return top.select("_row.*", *place)
-    name = position or "_place"
-    numbered = consecutive_ids(packed, order, name, keep=["_row"])
+    numbered = consecutive_ids(packed, order, "_place", keep=["_row"])
     if limit is not None:
-        numbered = numbered.where(F.col(name) <= limit)
-    return numbered.select("_row.*", *place)
+        numbered = numbered.where(F.col("_place") <= limit)
+    place = [F.col("_place").cast(POSITION_TYPE).alias(name) for name in place]
+    return numbered.orderBy("_place").select("_row.*", *place)
 
 
 def extract_days(entry: Entry, source: Source, first_day: date, last_day: date) -> DataFrame:

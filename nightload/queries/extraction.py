@@ -88,7 +88,7 @@ def ordered_limit_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The thousand largest document lines, numbered."""
     source = open_source(spark, "parquet", data_dir)
     top = extract(_only_entry(spark, "largest_lines.json"), source, position="row_no")
-    return top.select("line_id", "row_no", "ticket_id", "article_id", "net_amount")
+    return top.selectExpr("line_id", "int(row_no)", "ticket_id", "article_id", "net_amount")
 
 
 def date_range_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -111,7 +111,8 @@ def test_a_limit_cuts_the_order_which_may_use_unshipped_columns(
 ):
     monkeypatch.setattr(extraction, "MAX_TOP_ROWS", most_in_one_task)
     top = extract(source, "place", table="lines", fields="line", order="AMOUNT desc", limit="3")
-    assert_rows(top, (21, 1), (30, 2), (10, 3))
+    assert top.collect() == [(21, 1), (30, 2), (10, 3)]
+    assert dict(top.dtypes)["place"] == "bigint"
 
 
 def test_backfilling_in_overlapping_pieces_lands_each_row_once(source, landing):
