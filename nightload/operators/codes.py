@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from nightload.functions.text import folded
 from nightload.operators.merges import stack
+from nightload.sources.scratch import Scratch
 
 
 def with_labels(rows: DataFrame, column: str, code_map: DataFrame, kind: str) -> DataFrame:
@@ -54,10 +55,11 @@ def resolve_article_codes(lines: DataFrame, keys: DataFrame) -> DataFrame:
 
     Adds the number of ``matched_articles``, the lowest one as ``resolved_article_id``, and whether
     the line's own article ``agrees``. The keys are summarised per code first, so a code that many
-    articles share never multiplies the lines that use it.
+    articles share never multiplies the lines that use it. The summaries are saved, so that Spark
+    can split the lines of a hot code between tasks.
     """
-    code = ["service_id", "_code"]
-    articles = (
+    code, scratch = ["service_id", "_code"], Scratch(keys.sparkSession)
+    articles = scratch.save(
         keys.where("article_id IS NOT NULL AND trim(key_code) <> ''")
         .select("service_id", folded("key_code").alias("_code"), "article_id")
         .distinct()
@@ -67,7 +69,7 @@ def resolve_article_codes(lines: DataFrame, keys: DataFrame) -> DataFrame:
     )
     return (
         lines.withColumn("_code", F.when(F.trim("article_code") != "", folded("article_code")))
-        .join(per_code, code, "left")
+        .join(scratch.save(per_code), code, "left")
         .join(articles.withColumn("agrees", F.lit(True)), [*code, "article_id"], "left")
         .fillna({"matched_articles": 0, "agrees": False})
         .drop("_code")
