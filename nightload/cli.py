@@ -9,16 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from nightload.functions.dates import MONTH_NAMES
-from nightload.functions.workdays import CALENDAR
 from nightload.operators.conform import ColumnRule
 from nightload.operators.merges import greatest_per_key
 from nightload.operators.runs import CALL, date_runs, pending
-from nightload.plans import reporting_dates
 from nightload.plans.audit import AUDIT_LOG
 from nightload.plans.consolidate import consolidate
 from nightload.plans.extract import backfill, run_manifest, submit_run
 from nightload.plans.file_loads import load_csv_files
 from nightload.plans.fleet import extract_fleet
+from nightload.plans.reporting_dates import expose_reporting_dates
 from nightload.plans.setup import SETTINGS_TABLES, build_calendar, initial_load, install
 from nightload.plans.sync import SyncJob, post_load, pre_load, run_sync
 from nightload.session import build_session
@@ -160,13 +159,7 @@ class Commands:
         """Run a report over the warehouse's tables, with the reporting-date functions."""
         warehouse = self._store("warehouse")
         create_views(warehouse)
-        services, span = warehouse.read("services"), CALENDAR
-        if warehouse.exists("days"):
-            span = tuple(warehouse.read("days").selectExpr("min(day)", "max(day)").first())
-        reporting_dates.expose_service_dates(services)
-        reporting_dates.expose_relative_dates(services, span)
-        if warehouse.location("load_history").exists():
-            reporting_dates.expose_sync_dates(services, warehouse.read("load_history"))
+        expose_reporting_dates(warehouse)
         return self.spark.sql(self.args.text)
 
     def query(self) -> DataFrame:

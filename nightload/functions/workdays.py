@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 MONDAY_TO_FRIDAY = 0b0011111
 
-# First and last day of the standard reporting calendar.
-CALENDAR = (date(2011, 1, 1), date(2021, 12, 31))
+# The first and last day of a reporting calendar.
+Span = tuple[date, date]
+ALL_DATES: Span = (date.min, date.max)
 
 
 def working_week(business_days: str = "business_days") -> Column:
@@ -35,7 +36,7 @@ def is_working_day(day: str, week: str) -> Column:
     return F.expr(f"getbit({week}, weekday({day})) = 1")
 
 
-def previous_working_day_sql(day: str, week: str, calendar: tuple[date, date] = CALENDAR) -> str:
+def previous_working_day_sql(day: str, week: str, calendar: Span) -> str:
     """SQL for ``previous_working_day``, shared with the function that SQL reports call."""
     first_day, last_day = calendar
     start = f"least({day}, DATE '{last_day}' + 1)"
@@ -45,7 +46,7 @@ def previous_working_day_sql(day: str, week: str, calendar: tuple[date, date] =
     return f"CASE WHEN {exists} THEN {found} END"
 
 
-def previous_working_day(day: str, week: str, calendar: tuple[date, date] = CALENDAR) -> Column:
+def previous_working_day(day: str, week: str, calendar: Span) -> Column:
     """The calendar's latest working day strictly before ``day``; null when there is none."""
     return F.expr(previous_working_day_sql(day, week, calendar))
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from nightload.functions.dates import date_parts, iso_weekday, localized_names
 from nightload.functions.workdays import (
-    CALENDAR,
     MONDAY_TO_FRIDAY,
+    Span,
     is_working_day,
     previous_working_day,
     working_day_of_month,
@@ -29,9 +29,7 @@ def date_spine(
     return offsets.selectExpr(f"date_add(DATE '{start}', int(id)) AS day")
 
 
-def years_covering(
-    rows: DataFrame, column: str, at_least: tuple[date, date] = CALENDAR
-) -> tuple[date, date]:
+def years_covering(rows: DataFrame, column: str, at_least: Span) -> Span:
     """The first and last day of ``at_least``, widened by whole years to hold every date."""
     first, last = rows.select(F.min(F.year(column)), F.max(F.year(column))).first()
     if first is None:
@@ -93,7 +91,7 @@ def business_calendar(services: DataFrame) -> DataFrame:
 
 
 def with_previous_working_days(
-    rows: DataFrame, anchor: str, week: str = "week", calendar: tuple[date, date] = CALENDAR
+    rows: DataFrame, anchor: str, calendar: Span, week: str = "week"
 ) -> DataFrame:
     """Add ``yesterday`` and ``day_before_yesterday``: the two working days before the anchor."""
     return rows.withColumn("yesterday", previous_working_day(anchor, week, calendar)).withColumn(
@@ -109,7 +107,7 @@ def service_weeks(services: DataFrame) -> DataFrame:
 
 
 def with_relative_dates(
-    rows: DataFrame, column: str, services: DataFrame, calendar: tuple[date, date] = CALENDAR
+    rows: DataFrame, column: str, services: DataFrame, calendar: Span
 ) -> DataFrame:
     """Add each row's ``anchor`` and the two working days of its service before that.
 
@@ -121,5 +119,5 @@ def with_relative_dates(
             "week": F.expr(f"coalesce(week, {MONDAY_TO_FRIDAY})"),
         }
     )
-    resolved = with_previous_working_days(anchored, "anchor", calendar=calendar)
+    resolved = with_previous_working_days(anchored, "anchor", calendar)
     return resolved.drop("week", "default_anchor")

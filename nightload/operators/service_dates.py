@@ -1,12 +1,10 @@
 """The dates that each service's reports are as of."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightload.functions.text import folded, folded_sql, non_blank
-from nightload.functions.workdays import CALENDAR, working_week
+from nightload.functions.workdays import Span, working_week
 from nightload.functions.zones import DEFAULT_ZONE, known_zone, local_time
 from nightload.operators.calendars import with_previous_working_days
 from nightload.operators.file_loads import latest_loads
@@ -49,10 +47,10 @@ def sync_dates(services: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def named_dates(services: DataFrame, calendar: tuple[date, date] = CALENDAR) -> DataFrame:
+def named_dates(services: DataFrame, calendar: Span) -> DataFrame:
     """Each service's business date and last two working days, as ``tag`` and ``named_date``."""
     weeks = with_service_date(services).withColumn("week", working_week())
-    return with_previous_working_days(weeks, "sync_date", calendar=calendar).selectExpr(
+    return with_previous_working_days(weeks, "sync_date", calendar).selectExpr(
         "service_id",
         """stack(3, 'service date', service_date,
                     'yesterday', yesterday,

@@ -3,12 +3,10 @@
 The functions are written in SQL, so Spark turns a call into a join with a temporary view.
 """
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from nightload.functions.text import folded_sql
-from nightload.functions.workdays import CALENDAR, MONDAY_TO_FRIDAY, previous_working_day_sql
+from nightload.functions.workdays import ALL_DATES, MONDAY_TO_FRIDAY, Span, previous_working_day_sql
 from nightload.operators.calendars import service_weeks
 from nightload.operators.service_dates import (
     named_dates,
@@ -18,6 +16,25 @@ from nightload.operators.service_dates import (
 )
 from nightload.sources.store import TableStore
 
+LOAD_HISTORY = "load_history"
+
+
+def calendar_span(warehouse: TableStore) -> Span:
+    """The span of the warehouse's day dimension. Without one, no date is out of range."""
+    if not warehouse.exists("days"):
+        return ALL_DATES
+    first, last = warehouse.read("days").selectExpr("min(day)", "max(day)").first()
+    return (first, last) if first else ALL_DATES
+
+
+def expose_reporting_dates(warehouse: TableStore) -> None:
+    """Define all the date functions from the warehouse's own settings, calendar and loads."""
+    services = warehouse.read("services")
+    expose_service_dates(services)
+    expose_relative_dates(services, calendar_span(warehouse))
+    if warehouse.location(LOAD_HISTORY).exists():
+        expose_sync_dates(services, warehouse.read(LOAD_HISTORY))
+
 
 def expose_sync_dates(services: DataFrame, history: DataFrame) -> DataFrame:
     """Define ``sync_date(service_id)``, ``sync_datetime(service_id)`` and view ``sync_dates``."""
@@ -37,7 +54,7 @@ def expose_service_dates(services: DataFrame) -> DataFrame:
     return dates
 
 
-def expose_relative_dates(services: DataFrame, calendar: tuple[date, date] = CALENDAR) -> None:
+def expose_relative_dates(services: DataFrame, calendar: Span) -> None:
     """Define ``relative_date(service_id, tag, anchor)``.
 
     The tags ``yesterday`` and ``day before yesterday`` give the service's last two working days
@@ -58,9 +75,7 @@ def expose_relative_dates(services: DataFrame, calendar: tuple[date, date] = CAL
     _define(spark, signature, "DATE", f"tagged_working_day(tag, {day}, {week})")
 
 
-def publish_named_periods(
-    warehouse: TableStore, services: DataFrame, calendar: tuple[date, date] = CALENDAR
-) -> None:
+def publish_named_periods(warehouse: TableStore, services: DataFrame, calendar: Span) -> None:
     """Replace the tables ``named_dates`` and ``named_months``."""
     dates = named_dates(services, calendar)
     warehouse.replace_all({"named_dates": dates, "named_months": named_months(dates)})

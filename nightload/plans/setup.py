@@ -1,14 +1,13 @@
 """Install a warehouse: its control tables, its first rows and its calendar."""
 
 from collections.abc import Mapping
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from nightload.functions.dates import EPOCH
-from nightload.functions.workdays import CALENDAR
+from nightload.functions.workdays import Span
 from nightload.operators.calendars import (
     day_dimension,
     month_dimension,
@@ -120,9 +119,7 @@ def initial_load(warehouse: TableStore, table: TableSpec, rows: DataFrame) -> No
     warehouse.create(table.name, rows.selectExpr("service_id", run, *others), table.layout)
 
 
-def build_calendar(
-    warehouse: TableStore, span: tuple[date, date] = CALENDAR, language: str = "es"
-) -> None:
+def build_calendar(warehouse: TableStore, span: Span, language: str = "es") -> None:
     """Replace the ``days`` table with the span's days, and rebuild ``months`` from it."""
     warehouse.replace("days", day_dimension(warehouse.spark, *span, language))
     warehouse.replace("months", month_dimension(warehouse.read("days")))

@@ -13,6 +13,7 @@ from nightload.plans.reporting_dates import (
     publish_named_periods,
 )
 from nightload.plans.setup import build_calendar
+from nightload.queries.common import CALENDAR
 from nightload.sources.dataset import Dataset
 from nightload.sources.scratch import Scratch
 from nightload.sources.store import TableStore
@@ -64,9 +65,9 @@ def relative_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     The same lookup is left in the session as the SQL function ``relative_date``.
     """
     data = Dataset(spark, data_dir)
-    services = data.read("services")
-    expose_relative_dates(services)
-    resolved = calendars.with_relative_dates(data.read("ticket_headers"), "sale_date", services)
+    services, tickets = data.read("services"), data.read("ticket_headers")
+    expose_relative_dates(services, CALENDAR)
+    resolved = calendars.with_relative_dates(tickets, "sale_date", services, CALENDAR)
     return resolved.select("ticket_id", "anchor", "yesterday", "day_before_yesterday")
 
 
@@ -84,11 +85,12 @@ def service_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def named_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each service's named dates beside their months, as published for reports to join."""
     warehouse = Scratch(spark).store("warehouse")
-    publish_named_periods(warehouse, Dataset(spark, data_dir).read("services"))
+    publish_named_periods(warehouse, Dataset(spark, data_dir).read("services"), CALENDAR)
     return warehouse.read("named_dates").join(warehouse.read("named_months"), ["service_id", "tag"])
 
 
 def _calendar(data: Dataset) -> TableStore:
     warehouse = Scratch(data.spark).store("warehouse")
-    build_calendar(warehouse, calendars.years_covering(data.read("ticket_headers"), "sale_date"))
+    span = calendars.years_covering(data.read("ticket_headers"), "sale_date", CALENDAR)
+    build_calendar(warehouse, span)
     return warehouse

@@ -1,6 +1,7 @@
 """What the ready-made queries share: dated runs, and a warehouse of the stored rows."""
 
 from collections.abc import Sequence
+from datetime import date
 from functools import partial
 from pathlib import Path
 
@@ -16,6 +17,9 @@ from nightload.sources.scratch import Scratch
 from nightload.sources.store import TableStore
 from nightload.specs import TableSpec
 
+# The first and last day of the calendar that these queries report on.
+CALENDAR = (date(2011, 1, 1), date(2021, 12, 31))
+
 
 def settings_file(name: str) -> str:
     """The path of a manifest or key declaration that ships with the queries."""

@@ -12,7 +12,7 @@ from nightload.operators.runs import (
     run_policies,
     validate_calls,
 )
-from nightload.queries.common import dated_runs
+from nightload.queries.common import CALENDAR, dated_runs
 from nightload.reports import monitoring
 from nightload.sources.dataset import Dataset
 from nightload.sources.scratch import Scratch
@@ -41,7 +41,7 @@ def window_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_sales_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The working days on which a shop has no stored till rows."""
     data = Dataset(spark, data_dir)
-    return monitoring.days_without_sales(data.stored("pos_items"), data.read("services"))
+    return monitoring.days_without_sales(data.stored("pos_items"), data.read("services"), CALENDAR)
 
 
 def missing_run_files(spark: SparkSession, data_dir: str) -> DataFrame:

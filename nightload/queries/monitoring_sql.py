@@ -122,8 +122,8 @@ outages AS (
 edits AS (
     SELECT service_id, list(lag ORDER BY lag)[(count(*) * 99 + 99) // 100] AS edit_days
     FROM (SELECT service_id, (greatest(created_at, modified_at)::DATE - sale_date)::INT AS lag
-          FROM ticket_headers WHERE lag IS NOT NULL)
+          FROM ticket_headers WHERE lag > 5)
     GROUP BY service_id)
 SELECT service_id, num_days, outage_days, edit_days,
-       greatest(outage_days, edit_days, 1) AS advised_days
+       greatest(outage_days, edit_days, 5) AS advised_days
 FROM services LEFT JOIN outages USING (service_id) LEFT JOIN edits USING (service_id)"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from nightload.plans import reporting_dates
-from nightload.queries.common import after_sync
+from nightload.queries.common import CALENDAR, after_sync
 from nightload.reports import histories, sales
 from nightload.sources.dataset import Dataset
 from nightload.sources.scratch import Scratch
@@ -36,7 +36,7 @@ def daily_sales_after_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 def business_day_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shop's takings on its last working day against the one before."""
     data = Dataset(spark, data_dir)
-    return sales.compare_working_days(data.stored("pos_items"), data.read("services"))
+    return sales.compare_working_days(data.stored("pos_items"), data.read("services"), CALENDAR)
 
 
 def period_to_date_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,8 @@ def top_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's monthly closing balances, once the waiting runs are applied."""
-    return histories.closing_balances(after_sync(Dataset(spark, data_dir), PERIOD_BALANCES))
+    balances = after_sync(Dataset(spark, data_dir), PERIOD_BALANCES)
+    return histories.closing_balances(balances, CALENDAR)
 
 
 def article_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,5 +82,5 @@ def morning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     services = data.read("services")
     reporting_dates.expose_sync_dates(services, data.read("load_history"))
     reporting_dates.expose_service_dates(services)
-    reporting_dates.expose_relative_dates(services)
+    reporting_dates.expose_relative_dates(services, CALENDAR)
     return spark.sql(MORNING_REPORT, services=services, tickets=data.read("ticket_headers"))

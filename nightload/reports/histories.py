@@ -1,16 +1,14 @@
 """Series over time that are recovered from refreshed tables."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightload.functions.totals import MONEY, total
-from nightload.functions.workdays import CALENDAR
+from nightload.functions.workdays import Span
 from nightload.operators.ordered import BLOCK_ROWS, KeyWindows
 
 
-def closing_balances(balances: DataFrame, calendar: tuple[date, date] = CALENDAR) -> DataFrame:
+def closing_balances(balances: DataFrame, calendar: Span) -> DataFrame:
     """Each account's movement and closing balance for every month from its first to its last.
 
     Movements are summed per month first, so a window holds at most the calendar's months.

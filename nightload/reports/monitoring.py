@@ -1,7 +1,6 @@
 """Monitors that show where the sync is about to lose data, or already has."""
 
 from collections.abc import Collection
-from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,11 +8,11 @@ from pyspark.sql import functions as F
 from nightload.functions.dates import seconds_between
 from nightload.functions.policies import LOOK_BACK_DAYS, in_window
 from nightload.functions.totals import total
-from nightload.functions.workdays import CALENDAR, is_working_day, working_week
+from nightload.functions.workdays import Span, is_working_day, working_week
 from nightload.operators.file_loads import standard_loads
 from nightload.operators.ordered import BLOCK_ROWS, KeyWindows
 from nightload.operators.runs import CALL, NOT_APPLIED, landed_batches
-from nightload.reports.profiles import edit_lags
+from nightload.reports.profiles import EDIT_LAG, edit_lags
 
 
 def window_changes(stored: DataFrame, batch: DataFrame, windows: DataFrame) -> DataFrame:
@@ -64,9 +63,7 @@ def coverage_gaps(policies: DataFrame) -> DataFrame:
     )
 
 
-def days_without_sales(
-    items: DataFrame, services: DataFrame, calendar: tuple[date, date] = CALENDAR
-) -> DataFrame:
+def days_without_sales(items: DataFrame, services: DataFrame, calendar: Span) -> DataFrame:
     """The working days without till rows between a service's first sale and its sync date."""
     first_day, last_day = (f"DATE '{day}'" for day in calendar)
     in_order = Window.partitionBy("service_id").orderBy("sale_date")
@@ -181,8 +178,9 @@ def look_backs_needed(
 ) -> DataFrame:
     """Per service, the look-back that its history calls for, beside the ``num_days`` it has.
 
-    ``outage_days`` bridges its longest pause between run dates, and ``edit_days`` catches the last
-    change of ``percent`` of its documents. ``advised_days`` is the larger, and at least 1.
+    ``outage_days`` bridges its longest pause between run dates, and ``edit_days`` catches
+    ``percent`` of its late edits: those that the standard look-back misses. ``advised_days`` is the
+    larger, and at least that standard, which the other edits need.
     """
     in_order = Window.partitionBy("service_id").orderBy("run_date")
     outages = (
@@ -193,12 +191,13 @@ def look_backs_needed(
         .groupBy("service_id")
         .agg(F.expr("max(pause) AS outage_days"))
     )
-    edits = edit_lags(tickets, "service_id", [percent]).selectExpr(
+    late = tickets.where(f"{EDIT_LAG} > {LOOK_BACK_DAYS}")
+    edits = edit_lags(late, "service_id", [percent]).selectExpr(
         "service_id", f"p{percent}_days AS edit_days"
     )
     return (
         services.select("service_id", "num_days")
         .join(outages, "service_id", "left")
         .join(edits, "service_id", "left")
-        .selectExpr("*", "greatest(outage_days, edit_days, 1) AS advised_days")
+        .selectExpr("*", f"greatest(outage_days, edit_days, {LOOK_BACK_DAYS}) AS advised_days")
     )

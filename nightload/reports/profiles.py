@@ -14,6 +14,9 @@ SKETCH_BITS = 14
 # Customer ids that name nobody: missing and walk-in.
 ANONYMOUS_CUSTOMERS = (0, 1)
 
+# The days from a document's sale to its last change.
+EDIT_LAG = "datediff(to_date(greatest(created_at, modified_at)), sale_date)"
+
 
 def table_profile(rows: DataFrame) -> DataFrame:
     """One row with a table's ``column_names``, rows, distinct rows and null cells."""
@@ -88,9 +91,7 @@ def edit_lags(
     Lags are whole days, so their histogram is small and gives the quantiles exactly.
     """
     histogram = (
-        tickets.withColumn(
-            "lag", F.expr("datediff(to_date(greatest(created_at, modified_at)), sale_date)")
-        )
+        tickets.withColumn("lag", F.expr(EDIT_LAG))
         .where("lag IS NOT NULL")
         .groupBy(by, "lag")
         .count()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightload.functions.totals import total
+from nightload.functions.workdays import Span
 from nightload.operators.calendars import service_weeks, with_previous_working_days
 from nightload.operators.chains import with_chain
 from nightload.operators.codes import with_labels
@@ -71,11 +72,10 @@ def daily_sales(items: DataFrame, code_map: DataFrame) -> DataFrame:
     )
 
 
-def compare_working_days(items: DataFrame, services: DataFrame) -> DataFrame:
+def compare_working_days(items: DataFrame, services: DataFrame, calendar: Span) -> DataFrame:
     """Each service's takings on its last two working days before its sync date, and their ratio."""
-    days = with_previous_working_days(service_weeks(services), "default_anchor").selectExpr(
-        "service_id", "yesterday", "day_before_yesterday AS day_before"
-    )
+    stepped = with_previous_working_days(service_weeks(services), "default_anchor", calendar)
+    days = stepped.selectExpr("service_id", "yesterday", "day_before_yesterday AS day_before")
     daily = item_totals(items, "service_id", "sale_date").withColumnRenamed("service_id", "id")
     amounts = [
         F.when(F.isnotnull(day), total(F.expr(f"if(sale_date = {day}, amount, NULL)"))).alias(

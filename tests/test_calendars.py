@@ -7,11 +7,12 @@ import pytest
 from nightload.operators import calendars
 from nightload.plans import reporting_dates
 from nightload.plans.setup import build_calendar
+from nightload.queries.common import CALENDAR
 from tests.support import assert_rows, bag, frame, table
 
 
 def test_the_standard_calendar_has_eleven_years(store):
-    build_calendar(store)
+    build_calendar(store, CALENDAR)
     days, months = store.read("days"), store.read("months")
     assert days.count() == 4018
     assert months.count() == months.where("id = (year - 2011) * 12 + month").count() == 132
@@ -71,7 +72,7 @@ def test_sql_reports_can_ask_for_working_days_by_tag(spark):
         ("closed", "yesterday", "2017-03-27", None),
         ("unknown", "yesterday", "2017-03-26", "2017-03-24"),
     ]
-    reporting_dates.expose_relative_dates(services)
+    reporting_dates.expose_relative_dates(services, CALENDAR)
     asked = frame(spark, "service_id STRING, tag STRING, anchor DATE, expected DATE", *cases)
     answers = asked.selectExpr("* EXCEPT (expected)", "relative_date(service_id, tag, anchor)")
     assert_rows(answers, *cases)

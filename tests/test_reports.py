@@ -6,6 +6,8 @@ from nightload.operators import codes, integrity
 from nightload.reports import histories, monitoring, sales
 from tests.support import assert_rows, frame, table
 
+CALENDAR = (date(2020, 1, 1), date(2030, 12, 31))
+
 
 def of_shop(spark, name: str, columns: str, *rows: tuple):
     """Rows of service a in a standard table."""
@@ -14,10 +16,11 @@ def of_shop(spark, name: str, columns: str, *rows: tuple):
 
 
 def test_balances_are_carried_through_months_without_movement(spark):
-    moved = [(2020, 11, 5), (2020, 11, 5), (2021, 2, -3), (2021, 3, None), (2021, 13, 99)]
+    moved = [(2023, 11, 5), (2023, 11, 5), (2024, 2, -3), (2024, 3, None), (2024, 13, 99)]
     balances = of_shop(spark, "period_balances", "period_year period_month amount", *moved)
+    closing = histories.closing_balances(balances, CALENDAR)
     assert_rows(
-        histories.closing_balances(balances).select("period_month", "movement", "closing_balance"),
+        closing.select("period_month", "movement", "closing_balance"),
         (11, "10.00", "10.00"),
         (12, "0.00", "10.00"),
         (1, "0.00", "10.00"),
@@ -72,6 +75,7 @@ def test_only_working_days_up_to_the_sync_date_can_be_missing(spark):
     missing = monitoring.days_without_sales(
         of_shop(spark, "pos_items", "sale_date", *sold),
         of_shop(spark, "services", "sync_date", ("2021-01-04",)),
+        CALENDAR,
     )
     assert_rows(missing, ("a", "2021-01-01", "2020-12-31"), ("a", "2021-01-04", "2021-01-02"))
 
