@@ -1,6 +1,6 @@
 """What the names of loaded files say about their service, run and table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightload.functions.text import fully_matches, plain_name
@@ -10,6 +10,11 @@ from nightload.operators.joins import contains_join
 STANDARD_NAME = r"landing/[^/]+/[0-9]{1,18}/[^/]+-[0-9]+\.csv"
 
 
+def standard_name() -> Column:
+    """The name of the first file of a row's ``service_id``, ``sync_id`` and ``table_name``."""
+    return F.format_string("landing/%s/%s/%s-1.csv", "service_id", "sync_id", "table_name")
+
+
 def standard_loads(history: DataFrame) -> DataFrame:
     """The loads with a standard file name, and its ``service_id``, ``sync_id`` and ``table_name``.
 

@@ -6,7 +6,7 @@ runs are first reduced to the newest one that clears each day, period or parent
 every row is compared with that through an equi-join.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -19,6 +19,7 @@ from nightload.operators.merges import greatest_per_key, has_null, stack, upsert
 from nightload.operators.parents import parents_in_window
 from nightload.operators.runs import CALL, OK
 from nightload.operators.slices import BEFORE_ALL_RUNS, touched_slices
+from nightload.sources.layouts import Layout
 from nightload.sources.scratch import Scratch
 from nightload.specs import TableSpec
 
@@ -39,10 +40,12 @@ class Refreshed:
         rows: All of its rows.
         changes: Where rows went or came, from the coarsest and cheapest account to the rows
             themselves.
+        rewritten: Given the stored rows of all folders that change, their new rows.
     """
 
     rows: DataFrame
     changes: Sequence[DataFrame]
+    rewritten: Callable[[DataFrame], DataFrame]
 
     def changed(self, columns: Sequence[str]) -> DataFrame:
         """Values of ``columns`` that include those of every row that went or came."""
@@ -57,7 +60,7 @@ class TableRefresh:
 
     def __init__(self, table: TableSpec, stored: DataFrame, batch: DataFrame, policies: DataFrame):
         self.table = table
-        self.stored = stored.withColumn("_run", F.lit(BEFORE_ALL_RUNS))
+        self.stored = _as_stored(stored)
         self.batch = batch
         if table.name_column:
             own = policies.withColumnRenamed("table_name", table.name_column)
@@ -77,33 +80,80 @@ class TableRefresh:
         reason = F.coalesce(F.expr(run_fault), self._row_fault).alias("reason")
         return judged.select(*self.batch.columns, reason).where("reason IS NOT NULL")
 
-    def apply(self, scratch: Scratch, parent: "TableRefresh | None" = None) -> Refreshed:
-        """Purge and load for every run. A child table needs its ``parent`` as before the runs."""
-        table = self.table
-        if table.key:
-            key, newest = [*table.scope, *table.key], ["sync_id", *table.newest_by]
-            delivered = upsert(self.stored, self._admitted, key, newest)
-        else:
-            delivered = stack([self.stored, self._admitted])
-        judged = delivered.withColumn("_purged_by", F.lit(BEFORE_ALL_RUNS))
-        changes = [self.policies.select(*table.scope)]
+    def loads(self) -> DataFrame:
+        """The runs that load at least one row."""
+        return self._admitted.select(*CALL).distinct()
+
+    def reach(self, layout: Layout) -> Column:
+        """A condition on the table's folders that leaves out those which no run can purge.
 
-        if table.date_columns or table.period_columns:
-            rows = stack([self._within_reach(), self._admitted])
+        These are the folders of other services' buckets, and those older than every range of their
+        own bucket. One row per bucket is collected.
+        """
+        place, start = UNBOUNDED, UNBOUNDED
+        column, *_ = self._range_columns or [None]
+        if column in layout.own_columns and self.table.date_columns == (column,):
+            place, start = f"unix_date(`{column}`)", "unix_date(_as_of) - _days"
+        elif column in layout.own_columns and self.table.period_columns:
+            place, start = f"`{column}`", "if(_mode IN ('year', 'month'), year(_as_of) - 1, NULL)"
+        bucket = layout.derived_columns.get(layout.service_column, "0")
+        oldest = (
+            self.policies.groupBy(F.expr(f"string({bucket})"))
+            .agg(F.expr(f"bigint(min(if(_mode = 'full', {UNBOUNDED}, {start}))) AS start"))
+            .where("start IS NOT NULL")
+        )
+        starts = ", ".join(f"'{bucket}', {start}L" for bucket, start in oldest.collect())
+        own_start = f"try_element_at(map({starts}), string({layout.service_column or 0}))"
+        return F.expr(f"coalesce({place}, {UNBOUNDED}) >= {own_start}" if starts else "false")
+
+    def apply(
+        self,
+        scratch: Scratch,
+        parent: "TableRefresh | None" = None,
+        in_reach: DataFrame | None = None,
+    ) -> Refreshed:
+        """Purge and load for every run.
+
+        Args:
+            parent: For a child table, its parent as before the runs.
+            in_reach: The stored rows that meet ``reach``, to spare the others from being read.
+        """
+        table, slices = self.table, None
+        if self._range_columns:
+            exposed = self.stored if in_reach is None else _as_stored(in_reach)
+            rows = stack([exposed, self._admitted])
             slices = scratch.save(touched_slices(table, rows, self.policies))
-            judged = self._with_range_purges(judged, slices.where("sync_id IS NOT NULL"))
+            purges, changes = [], [slices.select(*table.scope)]
             if not table.key and len(table.date_columns) < 2:
                 changes.append(slices.drop("sync_id").toDF(*table.scope, *self._range_columns))
         else:
-            full = _newest_per(self.policies.where("_mode = 'full'"), table.scope)
-            judged = _with_purges(judged, full, table.scope)
-        if table.parent:
-            parent_key = [*table.scope, *table.parent.key]
-            judged = _with_purges(judged, self._resent_parents(parent, scratch), parent_key)
-
-        columns = [column for column in delivered.columns if column != "_run"]
+            purges = [_newest_per(self.policies.where("_mode = 'full'"), table.scope)]
+            if table.parent:
+                purges.append(scratch.save(self._resent_parents(parent, scratch)))
+            changes = [stack(rows.select(*table.scope) for rows in [*purges, self._admitted])]
+
+        def judge(stored: DataFrame) -> DataFrame:
+            if table.key:
+                key, newest = [*table.scope, *table.key], ["sync_id", *table.newest_by]
+                rows = upsert(stored, self._admitted, key, newest)
+            else:
+                rows = stack([stored, self._admitted])
+            rows = rows.withColumn("_purged_by", F.lit(BEFORE_ALL_RUNS))
+            if slices is not None:
+                rows = self._with_range_purges(rows, slices.where("sync_id IS NOT NULL"))
+            for purge in purges:
+                rows = _with_purges(rows, purge, purge.columns[:-1])
+            return rows
+
+        def survivors(judged: DataFrame) -> DataFrame:
+            return judged.where("_run >= _purged_by").select(*columns)
+
+        columns = stack([self.stored, self._admitted]).drop("_run").columns
+        judged = judge(self.stored)
         changes.append(self._changed_rows(judged).select(*columns))
-        return Refreshed(judged.where("_run >= _purged_by").select(*columns), changes)
+        return Refreshed(
+            survivors(judged), changes, lambda part: survivors(judge(_as_stored(part)))
+        )
 
     @property
     def _range_columns(self) -> tuple[str, ...]:
@@ -139,18 +189,6 @@ class TableRefresh:
             )
         return covers
 
-    def _within_reach(self) -> DataFrame:
-        """The stored rows, without the folders that are older than any run's range."""
-        column, *_ = self._range_columns
-        if column not in self.table.layout.own_columns or len(self.table.date_columns) > 1:
-            return self.stored
-        if self.table.date_columns:
-            place, start = f"unix_date(`{column}`)", "unix_date(_as_of) - _days"
-        else:
-            place, start = f"`{column}`", "if(_mode IN ('year', 'month'), year(_as_of) - 1, NULL)"
-        oldest = self.policies.selectExpr(f"min(if(_mode = 'full', {UNBOUNDED}, {start}))")
-        return self.stored.where(F.expr(f"coalesce({place}, {UNBOUNDED})") >= oldest.scalar())
-
     def _with_range_purges(self, rows: DataFrame, purges: DataFrame) -> DataFrame:
         on = [column for column in purges.columns if column != "sync_id"]
         if self.table.period_columns:
@@ -166,7 +204,8 @@ class TableRefresh:
         if parent:
             spec = parent.table
             upserted = greatest_per_key(parent._admitted, [*key, "sync_id"], spec.newest_by)
-            rows = stack([parent.stored, upserted])
+            windowed = self.policies.where("_mode = 'window'").select("service_id")
+            rows = stack([parent.stored, upserted]).join(windowed, "service_id", "left_semi")
             resent.append(parents_in_window(spec, rows, parent.policies, self.policies, scratch))
         return _newest_per(stack(resent).dropna(), key)
 
@@ -179,6 +218,10 @@ class TableRefresh:
         return stack(changed)
 
 
+def _as_stored(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_run", F.lit(BEFORE_ALL_RUNS))
+
+
 def _newest_per(runs: DataFrame, columns: Sequence[str]) -> DataFrame:
     return runs.groupBy(*columns).agg(F.expr("max(sync_id) AS sync_id"))
 

@@ -90,9 +90,10 @@ def landed_batches(batches: Collection[DataFrame]) -> DataFrame:
 
 
 def validate_calls(calls: DataFrame, dated_runs: DataFrame) -> DataFrame:
-    """Add the ``outcome`` of each call, with its run's ``local_time`` and ``run_date``."""
+    """Add the ``outcome`` of each call, with its run's two times and ``run_date``."""
     verdicts = dated_runs.selectExpr(
         *CALL,
+        "synced_at_utc",
         "local_time",
         "run_date",
         f"""CASE WHEN run_date IS NULL THEN '{NO_LOCAL_DATE}'

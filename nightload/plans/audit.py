@@ -69,3 +69,9 @@ def unsettled(judged: DataFrame, log: DataFrame, phases: Sequence[str]) -> DataF
         log.phase = '{phases[-1]}',
         log.phase = '{phases[0]}' AND log.message = call.outcome)"""
     return judged.alias("call").join(log.alias("log"), F.expr(settled), "left_anti")
+
+
+def refusals(log: DataFrame) -> DataFrame:
+    """The calls whose latest pre-load ``outcome`` is a refusal or a hold."""
+    latest = F.expr("max_by(message, id) AS outcome")
+    return log.where(f"phase = '{PRE_LOAD}'").groupBy(*CALL).agg(latest).where(f"outcome <> '{OK}'")

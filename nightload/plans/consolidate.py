@@ -23,11 +23,11 @@ def consolidate(
     if not warehouse.exists(name):
         warehouse.replace(name, tagged, BY_TARGET)
         return
+    warehouse.recover(name)
     ids = services.select("service_id")
     leaving = warehouse.read(name).join(ids, "service_id", "left_semi").select("merge_target")
-    if touched := BY_TARGET.partitions_of(leaving.union(tagged.select("merge_target"))):
-        merged = replace_groups(warehouse.read(name, touched), ids, tagged)
-        warehouse.replace(name, merged, partitions=touched)
+    touched = BY_TARGET.partitions_of(leaving.union(tagged.select("merge_target")))
+    warehouse.rewrite(name, touched, lambda stored: replace_groups(stored, ids, tagged))
 
 
 def read_target(warehouse: TableStore, name: str, merge_target: str) -> DataFrame:

@@ -13,6 +13,7 @@ from nightload.schemas import SCHEMAS
 from nightload.session import concurrently
 from nightload.sources.databases import Source
 from nightload.sources.landing import (
+    BY_RUN,
     REGISTRY,
     TABLE_LIST,
     IncompleteExtract,
@@ -89,13 +90,14 @@ def submit_run(
 
     def hand_over(name: str) -> None:
         rows = extracted.read(name).drop("service_id", "sync_id")
-        landing.put(name, sync_id, rows.select(F.lit(service_id).alias("service_id"), run, "*"))
+        batch = rows.select(F.lit(service_id).alias("service_id"), run, "*")
+        landing.put(name, sync_id, batch, BY_RUN)
 
     names = [row.table_name for row in listing.collect()]
     concurrently(landing.spark, [partial(hand_over, name) for name in names])
-    landing.put(TABLE_LIST, sync_id, listing.select(run, "*"))
+    landing.put(TABLE_LIST, sync_id, listing.select(run, "*"), BY_RUN)
     entry = {"sync_id": sync_id, "service_id": service_id, "synced_at_utc": at_utc.isoformat()}
-    landing.put(REGISTRY, sync_id, literal_rows(landing.spark, [entry], SCHEMAS[REGISTRY]))
+    landing.put(REGISTRY, sync_id, literal_rows(landing.spark, [entry], SCHEMAS[REGISTRY]), BY_RUN)
 
 
 def snapshot(source: Source, table: str, landing: TableStore) -> int:

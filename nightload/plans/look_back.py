@@ -22,6 +22,7 @@ def sync_look_back(
     ``runs`` has one row per service, with its ``run_date``. Extract and purge both use that date;
     if one read the clock instead, a run around midnight would lose a day.
     """
+    warehouse.recover(table.name)
     with Scratch(warehouse.spark) as scratch:
         windows = scratch.save(
             runs.selectExpr("service_id", "run_date AS sync_date", f"{days:d} AS days")
@@ -29,7 +30,8 @@ def sync_look_back(
         landing.replace(table.name, window_rows(source, windows, table.date_columns))
         batch = landing.read(table.name)
         purged = window_rows(warehouse.read(table.name), windows, table.date_columns)
-        if touched := warehouse.layout(table.name).partitions_of(purged.unionByName(batch)):
-            stored = warehouse.read(table.name, touched)
-            refreshed = replace_window(stored, batch, windows, table.date_columns)
-            warehouse.replace(table.name, refreshed, partitions=touched)
+        warehouse.rewrite(
+            table.name,
+            warehouse.layout(table.name).partitions_of(purged.unionByName(batch)),
+            lambda stored: replace_window(stored, batch, windows, table.date_columns),
+        )

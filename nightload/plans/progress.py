@@ -3,6 +3,7 @@
 import json
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from nightload.sources.store import TableStore
 
@@ -34,9 +35,10 @@ class Progress:
 
     def stage(self, name: str, rows: DataFrame) -> DataFrame:
         """Keep rows under a name, in place of the previous job's, and read them back."""
-        path = (self._staging / name).path
-        rows.write.mode("overwrite").parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
+        rows.write.mode("overwrite").parquet((self._staging / name).path)
+        (self._staging / f"{name}.json").write_text(rows.schema.json())
+        return self.staged(name)
 
     def staged(self, name: str) -> DataFrame:
-        return self._spark.read.parquet((self._staging / name).path)
+        schema = StructType.fromJson((self._staging / f"{name}.json").read_json())
+        return self._spark.read.schema(schema).parquet((self._staging / name).path)

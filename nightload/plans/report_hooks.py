@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 
 from nightload.plans.tables import publish_groups
+from nightload.sources.layouts import Layout
 from nightload.sources.store import TableStore
 
 # A report gets the warehouse and the ``services`` rows of the services that synced, with their
@@ -12,10 +13,13 @@ from nightload.sources.store import TableStore
 Report = Callable[[TableStore, DataFrame], DataFrame]
 
 
-def rebuild_reports(warehouse: TableStore, runs: DataFrame, reports: Mapping[str, Report]) -> None:
+def rebuild_reports(
+    warehouse: TableStore, runs: DataFrame, reports: Mapping[str, Report], layout: Layout
+) -> None:
     """Replace the rows of the services that have ``runs`` in each report's table.
 
-    Reports run in the given order, so a later one can read an earlier one's table.
+    Reports run in the given order, so a later one can read an earlier one's table. A report's
+    table gets the ``layout`` when it is first written.
     """
     if not reports:
         return
@@ -24,4 +28,4 @@ def rebuild_reports(warehouse: TableStore, runs: DataFrame, reports: Mapping[str
     ids = synced.select("service_id")
     for name, report in reports.items():
         rows = report(warehouse, synced).join(ids, "service_id", "left_semi")
-        publish_groups(warehouse, name, ids, rows)
+        publish_groups(warehouse, name, ids, rows, layout)

@@ -81,6 +81,12 @@ def publish_named_periods(warehouse: TableStore, services: DataFrame, calendar:
     warehouse.replace_all({"named_dates": dates, "named_months": named_months(dates)})
 
 
+def refresh_named_periods(warehouse: TableStore, services: DataFrame) -> None:
+    """Publish the named periods anew by the warehouse's own calendar, if it keeps them."""
+    if warehouse.exists("named_dates"):
+        publish_named_periods(warehouse, services, calendar_span(warehouse))
+
+
 def _lookup(view: str, column: str) -> str:
     return f"(SELECT max({column}) FROM {view} WHERE service_id = id)"
 

@@ -17,6 +17,7 @@ from nightload.operators.calendars import (
 from nightload.operators.conform import ColumnRule, conform
 from nightload.operators.runs import CALL
 from nightload.plans.audit import AUDIT_LOG
+from nightload.plans.reporting_dates import LOAD_HISTORY
 from nightload.plans.tables import quarantine_of
 from nightload.schemas import SCHEMAS
 from nightload.session import concurrently
@@ -55,6 +56,7 @@ DEFAULTS = {
 }
 # Tables that start empty and are filled by the jobs.
 OUTPUT_TABLES = {
+    LOAD_HISTORY: SCHEMAS[LOAD_HISTORY],
     "named_dates": "service_id STRING, tag STRING, named_date DATE",
     "named_months": "service_id STRING, tag STRING, named_year SMALLINT, named_month SMALLINT",
     AUDIT_LOG: """phase STRING, id BIGINT, message STRING, logged_at TIMESTAMP_NTZ,
@@ -82,22 +84,28 @@ def install(warehouse: TableStore, settings: Mapping[str, DataFrame]) -> None:
     ``settings`` may give rows for ``services``, ``stores`` and ``code_map``. Those that break a
     constraint go to quarantine.
     """
-    spark = warehouse.spark
     steps = [partial(_load_settings, warehouse, n, settings.get(n)) for n in SETTINGS_TABLES]
-    steps += [
-        partial(warehouse.create, name, literal_rows(spark, [], schema))
-        for name, schema in OUTPUT_TABLES.items()
-    ]
-    concurrently(spark, steps)
+    concurrently(warehouse.spark, [*steps, partial(create_output_tables, warehouse)])
+    listings = settings_listings(warehouse.read("services"))
+    concurrently(warehouse.spark, [partial(warehouse.create, *table) for table in listings.items()])
+
+
+def create_output_tables(warehouse: TableStore) -> None:
+    """Create, empty, the absent ones of the tables that the jobs keep current."""
+    empty = {name: literal_rows(warehouse.spark, [], ddl) for name, ddl in OUTPUT_TABLES.items()}
+    concurrently(warehouse.spark, [partial(warehouse.create, *table) for table in empty.items()])
 
-    services = warehouse.read("services")
-    derived = {
+
+def settings_listings(services: DataFrame) -> dict[str, DataFrame]:
+    """The working days and overrides of ``services`` as flat tables, for reports to join.
+
+    The ``services`` rows are their only source: they are written anew whenever settings change.
+    """
+    overrides = services.selectExpr("service_id", "posexplode(date_overrides) AS (place, entry)")
+    return {
         "business_days": seed_working_days(working_day_entries(services), services),
-        "date_overrides": services.selectExpr(
-            "service_id", "posexplode(date_overrides) AS (place, entry)"
-        ).selectExpr("service_id", "place + 1 AS entry_no", "entry.*"),
+        "date_overrides": overrides.selectExpr("service_id", "place + 1 AS entry_no", "entry.*"),
     }
-    concurrently(spark, [partial(warehouse.create, name, rows) for name, rows in derived.items()])
 
 
 def _load_settings(warehouse: TableStore, name: str, rows: DataFrame | None) -> None:

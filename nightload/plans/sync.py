@@ -5,7 +5,8 @@ Parquet tables can't be committed together, so a job goes in steps that are each
 1. Stage. Calls are validated and every table's new folders are written beside the warehouse.
    Nothing is published yet, so children are judged against their parents as they were.
 2. Publish each table's staged folders, purge and load together.
-3. Finalise: advance the services' state, rebuild their reports and write the audit log.
+3. Finalise: record the loads, advance the services' state, bring their named dates and reports up
+   to date, and write the audit log.
 
 Finished steps leave marker files in the warehouse, and a job that finds an unfinished one
 completes it first. During step 2, readers can see some tables ahead of others.
@@ -15,35 +16,44 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from nightload.operators.file_loads import standard_name
 from nightload.operators.merges import stack
 from nightload.operators.refresh import TableRefresh
 from nightload.operators.runs import (
     ACCEPTED,
     CALL,
+    MISMATCH,
+    NO_LOCAL_DATE,
     NOT_APPLIED,
     advance_state,
     date_runs,
     run_policies,
     validate_calls,
 )
+from nightload.plans.admission import IS_HELD, Admission, Admitted
 from nightload.plans.audit import (
     AUDIT_LOG,
     POST_LOAD,
     PRE_LOAD,
     append_audit,
     entries_for,
+    refusals,
     unsettled,
     with_logged_state,
 )
+from nightload.plans.batches import LandedBatches, QuarantinedBatches
 from nightload.plans.progress import FINISHED, STAGED, Progress
 from nightload.plans.report_hooks import Report, rebuild_reports
+from nightload.plans.reporting_dates import LOAD_HISTORY, refresh_named_periods
 from nightload.plans.tables import quarantine_of
 from nightload.session import concurrently, configure
 from nightload.sources.landing import REGISTRY, TABLE_LIST, IncompleteExtract, require_complete
+from nightload.sources.layouts import Layout
 from nightload.sources.scratch import Scratch
 from nightload.sources.store import TableStore
-from nightload.specs import TableSpec
+from nightload.specs import BY_SERVICE, TableSpec
 
 
 class SyncJob:
@@ -51,11 +61,13 @@ class SyncJob:
 
     Args:
         landing: Holds ``sync_runs``, ``run_tables`` and each table's batches.
-        warehouse: Holds ``services``, ``stores`` and the replicated tables.
-        tables: The replicated tables to refresh.
+        warehouse: Holds ``services``, ``stores`` and the replicated tables. Its load history and
+            named periods, which setup creates, are kept current if it has them.
+        tables: Settings for the tables that need some. Every other landed table is synced too.
         reports: Rebuilt in order, for the services that synced, once their state has advanced.
         phases: Both for a whole sync. Alone, the pre-load phase purges without loading, and the
             post-load phase only finalises, for use around a loader of one's own.
+        report_layout: The folders of a report's table.
     """
 
     def __init__(
@@ -65,6 +77,7 @@ class SyncJob:
         tables: Sequence[TableSpec] = (),
         reports: Mapping[str, Report] | None = None,
         phases: Sequence[str] = (PRE_LOAD, POST_LOAD),
+        report_layout: Layout = BY_SERVICE,
     ):
         self.spark = configure(warehouse.spark)
         self.landing = landing
@@ -72,6 +85,8 @@ class SyncJob:
         self.tables = list(tables)
         self.reports = reports or {}
         self.phases = list(phases)
+        self.report_layout = report_layout
+        self.batches: LandedBatches | QuarantinedBatches = LandedBatches(landing)
         self._loads = self.phases == [PRE_LOAD, POST_LOAD]
 
     def run(self, calls: DataFrame | None = None, registry: DataFrame | None = None) -> None:
@@ -83,7 +98,9 @@ class SyncJob:
         """
         if Progress(self.warehouse).has(STAGED):
             self.finish()
-        if self.stage(calls, registry):
+        more = True
+        while more and self.stage(calls, registry):
+            more = Progress(self.warehouse).details("plan")["more"]
             self.finish()
 
     def stage(self, calls: DataFrame | None = None, registry: DataFrame | None = None) -> bool:
@@ -92,13 +109,20 @@ class SyncJob:
         if progress.has(STAGED):
             raise RuntimeError("the warehouse has an unfinished job; finish it first")
         require_complete(self.landing)
-        judged = progress.stage("calls", self._new_calls(calls, registry))
-        # The first job goes ahead even without calls, to create the tables, reports and log.
-        if progress.job_no > 1 and judged.isEmpty():
-            return False
-        steps = (self._stage_tables, self._stage_state)
-        folders, _ = concurrently(self.spark, [partial(step, judged, progress) for step in steps])
-        progress.mark("plan", {"phases": self.phases, "folders": folders})
+        landed = self.batches.tables() if self._loads else None
+        with Scratch(self.spark) as scratch:
+            admitted = self._admit(calls, registry, landed, scratch)
+            judged = progress.stage("calls", admitted.calls)
+            # The first job goes ahead even without calls, to create the tables, reports and log.
+            if progress.job_no > 1 and judged.isEmpty():
+                return False
+            batches = self.batches.read(landed or [], judged)
+            steps = [
+                partial(self._stage_tables, admitted.tables, batches, judged, scratch, progress),
+                partial(self._stage_state, judged, progress),
+            ]
+            plan, _ = concurrently(self.spark, steps)
+        progress.mark("plan", plan | {"phases": self.phases, "more": admitted.more})
         progress.mark(STAGED)
         return True
 
@@ -108,7 +132,8 @@ class SyncJob:
         folders = progress.details("plan")["folders"]
 
         def swap(name: str) -> None:
-            self.warehouse.replace(name, progress.staged(f"table-{name}"), partitions=folders[name])
+            staged = progress.staged(f"table-{name}")
+            self.warehouse.replace(name, staged, partitions=folders[name], arranged=True)
             progress.mark(f"published-{name}")
 
         waiting = (n for n in names if folders[n] and not progress.has(f"published-{n}"))
@@ -116,7 +141,7 @@ class SyncJob:
 
     def finish(self) -> None:
         """Publish what remains of the staged job, then finalise it."""
-        progress = Progress(self.warehouse)
+        warehouse, progress = self.warehouse, Progress(self.warehouse)
         plan = progress.details("plan")
         if plan["phases"] != self.phases:
             raise RuntimeError(f"the warehouse has an unfinished job of phases {plan['phases']}")
@@ -124,103 +149,168 @@ class SyncJob:
         entries = []
         if PRE_LOAD in self.phases:
             self.publish(plan["folders"])
+            QuarantinedBatches(warehouse).release(plan["released"], calls, progress.job_no)
             entries.append(entries_for(calls, PRE_LOAD))
             calls = calls.where(ACCEPTED)
+        if plan["records_loads"]:
+            warehouse.put(LOAD_HISTORY, progress.job_no, progress.staged("loads"))
         if POST_LOAD in self.phases:
-            self.warehouse.replace("services", progress.staged("state"))
-            rebuild_reports(self.warehouse, calls.where(ACCEPTED), self.reports)
+            warehouse.replace("services", progress.staged("state"))
+            refresh_named_periods(warehouse, warehouse.read("services"))
+            rebuild_reports(warehouse, calls.where(ACCEPTED), self.reports, self.report_layout)
             entries.append(entries_for(calls, POST_LOAD))
-        append_audit(self.warehouse, stack(entries))
+        append_audit(warehouse, stack(entries))
         progress.mark(FINISHED)
 
-    def _new_calls(self, calls: DataFrame | None, registry: DataFrame | None) -> DataFrame:
+    def _admit(
+        self,
+        calls: DataFrame | None,
+        registry: DataFrame | None,
+        landed: Sequence[str] | None,
+        scratch: Scratch,
+    ) -> Admitted:
         """The calls with their outcomes, less those that earlier jobs have dealt with."""
         warehouse = self.warehouse
+        log = warehouse.read(AUDIT_LOG) if warehouse.exists(AUDIT_LOG) else None
         if registry is None:
             registry = self.landing.read(REGISTRY)
         runs = date_runs(registry, warehouse.read("services"), warehouse.read("stores"))
         if calls is None:
             waiting = runs.where(f"service_id IS NOT NULL AND {NOT_APPLIED}")
-            batches = [self._batch(table) for table in self.tables if self._is_landed(table)]
-            calls = stack(rows.select(*CALL) for rows in [waiting, *batches])
+            unseen = self.batches.unseen(landed or [], log)
+            calls = stack(rows.select(*CALL) for rows in [waiting, *unseen])
         calls = calls.select(*CALL).distinct()
-        if not warehouse.exists(AUDIT_LOG):
-            return validate_calls(calls, runs)
-        log = warehouse.read(AUDIT_LOG)
-        return unsettled(validate_calls(calls, with_logged_state(runs, log)), log, self.phases)
+        judged = validate_calls(calls, runs if log is None else with_logged_state(runs, log))
+        held = None
+        if log is not None:
+            judged = unsettled(judged, log, self.phases)
+            held = refusals(log).where(IS_HELD).join(calls, CALL, "left_anti").toDF(*CALL, "fault")
+        if PRE_LOAD not in self.phases:
+            return Admitted(judged, [])
+        admission = Admission(landed, warehouse, self.tables)
+        admitted = admission.admit(judged, self.landing.read(TABLE_LIST), held, scratch)
+        if log is None:
+            return admitted
+        return Admitted(unsettled(admitted.calls, log, self.phases), admitted.tables, admitted.more)
 
     def _stage_state(self, judged: DataFrame, progress: Progress) -> None:
         if POST_LOAD in self.phases:
             services = self.warehouse.read("services")
             progress.stage("state", advance_state(services, judged.where(ACCEPTED)))
 
-    def _stage_tables(self, judged: DataFrame, progress: Progress) -> dict[str, list[str]]:
-        """Stage all tables and quarantine their refused rows. Returns the folders that change."""
-        landed = [table for table in self.tables if self._is_landed(table)]
-        for table in landed:
-            if not self.warehouse.exists(table.name):
-                self.warehouse.create(table.name, self._batch(table).limit(0), table.layout)
-        # Runs also list views and tables that the warehouse lacks; those have nothing to purge.
-        existing = [table for table in self.tables if self.warehouse.location(table.name).exists()]
-        if PRE_LOAD not in self.phases or not existing:
-            return {}
-        with Scratch(self.spark) as scratch:
-            listed = self.landing.read(TABLE_LIST)
-            policies = scratch.save(run_policies(judged.where(ACCEPTED), listed))
-            actions = [partial(self._stage_table, t, policies, scratch, progress) for t in existing]
-            actions += [partial(self._quarantine, t, policies, judged, progress) for t in landed]
-            folders = concurrently(self.spark, actions)
-        return {table.name: changed for table, changed in zip(existing, folders)}
-
-    def _stage_table(
-        self, table: TableSpec, policies: DataFrame, scratch: Scratch, progress: Progress
-    ) -> list[str]:
-        has_parent = table.parent and self.warehouse.exists(table.parent.name)
-        parent = self._refresh(table.parent, policies) if has_parent else None
-        refreshed = self._refresh(table, policies).apply(scratch, parent)
-        # A column that changed its type must fail here, while nothing is published yet.
-        self.warehouse.widened(table.name, refreshed.rows.schema)
-        layout = self.warehouse.layout(table.name)
-        folders = layout.partitions_of(refreshed.changed(layout.split_by))
-        if folders and self._loads and not self._is_landed(table):
-            # An extract lands even an empty table, so this is no batch that asks for a purge.
-            raise IncompleteExtract(f"runs list {table.name}, but the landing area lacks it")
-        if folders:
-            inside = layout.tag(refreshed.rows).where(layout.in_partitions(folders))
-            progress.stage(f"table-{table.name}", inside.select(*refreshed.rows.columns))
-        return sorted(folders)
-
-    def _quarantine(
-        self, table: TableSpec, policies: DataFrame, judged: DataFrame, progress: Progress
-    ) -> None:
-        batch = self._batch(table)
-        refused = TableRefresh(table, batch.limit(0), batch, policies).refused(judged)
-        # Refused rows are few and scattered; without gathering, each task would write a tiny file.
-        self.warehouse.put(quarantine_of(table.name), progress.job_no, refused.hint("rebalance"))
-
-    def _refresh(self, table: TableSpec, policies: DataFrame) -> TableRefresh:
-        stored = self.warehouse.read(table.name)
-        batch = self._batch(table) if self._is_landed(table) else stored.limit(0)
-        return TableRefresh(table, stored, batch, policies)
-
-    def _is_landed(self, table: TableSpec) -> bool:
-        return self._loads and self.landing.location(table.name).exists()
-
-    def _batch(self, table: TableSpec) -> DataFrame:
-        rows = self.landing.read(table.name).where("sync_id IS NOT NULL")
-        return rows.toDF(*map(str.lower, rows.columns))
+    def _stage_tables(
+        self,
+        tables: Sequence[TableSpec],
+        batches: Mapping[str, DataFrame],
+        judged: DataFrame,
+        scratch: Scratch,
+        progress: Progress,
+    ) -> dict:
+        """Stage all tables and their loads, and quarantine their refused rows.
+
+        Returns the ``folders`` that change in each table, the tables whose earlier quarantine has
+        rows to be ``released``, and whether the job ``records_loads``.
+        """
+        warehouse = self.warehouse
+        for table in tables:
+            if table.name in batches:
+                warehouse.create(table.name, batches[table.name].limit(0), table.layout)
+        existing = [table for table in tables if warehouse.location(table.name).exists()]
+        if not existing:
+            return {"folders": {}, "released": [], "records_loads": False}
+        policies = scratch.save(run_policies(judged.where(ACCEPTED), self.landing.read(TABLE_LIST)))
+
+        def refresh_of(table: TableSpec) -> TableRefresh:
+            warehouse.recover(table.name)
+            stored = warehouse.read(table.name)
+            return TableRefresh(table, stored, batches.get(table.name, stored.limit(0)), policies)
+
+        def stage_table(table: TableSpec) -> list[str]:
+            refresh, layout, in_reach = refresh_of(table), warehouse.layout(table.name), None
+            if table.date_columns or table.period_columns:
+                in_reach = warehouse.read_where(table.name, refresh.reach(layout))
+            has_parent = table.parent and warehouse.exists(table.parent.name)
+            parent = refresh_of(table.parent) if has_parent else None
+            refreshed = refresh.apply(scratch, parent, in_reach)
+            # A column that changed its type must fail here, while nothing is published yet.
+            warehouse.widened(table.name, refreshed.rows.schema)
+            folders = layout.partitions_of(refreshed.changed(layout.decided_by))
+            if folders and self._loads and table.name not in batches:
+                # An extract lands even an empty table, so this is no batch that asks for a purge.
+                raise IncompleteExtract(f"runs list {table.name}, but the landing area lacks it")
+            if folders:
+                rows = refreshed.rewritten(warehouse.read(table.name, folders))
+                progress.stage(f"table-{table.name}", layout.arrange(rows))
+            return sorted(folders)
+
+        def quarantine(refresh: TableRefresh) -> None:
+            # Refused rows are few and scattered; ungathered, each task would write a tiny file.
+            refused = refresh.refused(judged.where(f"NOT {IS_HELD}")).hint("rebalance")
+            warehouse.put(quarantine_of(refresh.table.name), progress.job_no, refused)
+
+        landed = [
+            TableRefresh(table, batches[table.name].limit(0), batches[table.name], policies)
+            for table in existing
+            if table.name in batches
+        ]
+        actions = [partial(stage_table, table) for table in existing]
+        actions += [partial(quarantine, refresh) for refresh in landed]
+        if records_loads := bool(landed) and warehouse.exists(LOAD_HISTORY):
+            actions.append(partial(progress.stage, "loads", _load_records(landed, judged)))
+        folders = concurrently(self.spark, actions)
+        return {
+            "folders": {table.name: changed for table, changed in zip(existing, folders)},
+            "released": [r.table.name for r in landed] if self._judges_again(judged) else [],
+            "records_loads": records_loads,
+        }
+
+    def _judges_again(self, judged: DataFrame) -> bool:
+        """Whether an earlier job refused any of the calls."""
+        if not self.warehouse.exists(AUDIT_LOG):
+            return False
+        refused = refusals(self.warehouse.read(AUDIT_LOG))
+        return not judged.join(refused, CALL, "left_semi").isEmpty()
+
+
+def _load_records(refreshes: Iterable[TableRefresh], judged: DataFrame) -> DataFrame:
+    """A load history row for each run and table that loads any rows, timed as the run is."""
+    loads = stack(r.loads().withColumn("table_name", F.lit(r.table.name)) for r in refreshes)
+    return loads.join(judged, CALL).select(
+        standard_name().alias("file_name"),
+        F.col("synced_at_utc").alias("loaded_at"),
+        F.expr("bigint(NULL) AS bytes_loaded"),
+    )
 
 
 def run_sync(
     landing: TableStore,
     warehouse: TableStore,
-    tables: Sequence[TableSpec],
+    tables: Sequence[TableSpec] = (),
     reports: Mapping[str, Report] | None = None,
 ) -> None:
     """Apply every waiting run in the landing area to the warehouse. Safe to start again."""
     SyncJob(landing, warehouse, tables, reports).run()
 
 
+def recover_refused(
+    landing: TableStore,
+    warehouse: TableStore,
+    tables: Sequence[TableSpec] = (),
+    reports: Mapping[str, Report] | None = None,
+) -> None:
+    """Apply, from quarantine, the runs that have since got a time zone or a place in the registry.
+
+    Only the registry and table lists are read from the landing area. Rows that are loaded leave the
+    quarantine, and those that are still refused get their present reason.
+    """
+    job = SyncJob(landing, warehouse, tables, reports)
+    job.batches = QuarantinedBatches(warehouse)
+    if Progress(warehouse).has(STAGED):
+        job.finish()
+    refused = refusals(warehouse.read(AUDIT_LOG))
+    job.run(refused.where(F.col("outcome").isin(MISMATCH, NO_LOCAL_DATE)))
+
+
 def pre_load(
     landing: TableStore, warehouse: TableStore, tables: Sequence[TableSpec], calls: DataFrame
 ) -> None:

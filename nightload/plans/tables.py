@@ -18,6 +18,16 @@ def quarantine_of(name: str) -> str:
     return f"{name}_quarantine"
 
 
+def quarantine(store: TableStore, name: str, refused: DataFrame) -> None:
+    """Add rows to a table's quarantine, unless they are there already."""
+    if store.exists(quarantine_of(name)):
+        known = stack([refused.limit(0), store.read(quarantine_of(name))])
+        refused = refused.exceptAll(known.select(*refused.columns))
+        if refused.isEmpty():
+            return
+    store.append(quarantine_of(name), refused)
+
+
 def publish_groups(
     store: TableStore, name: str, groups: DataFrame, rows: DataFrame, layout: Layout | None = None
 ) -> None:
@@ -27,29 +37,30 @@ def publish_groups(
     """
     if not store.exists(name):
         store.replace(name, rows, layout or Layout.hashed(*groups.columns))
-    elif touched := _folders_of(store, name, groups, groups.columns):
-        merged = replace_groups(store.read(name, touched), groups, rows)
-        store.replace(name, merged, partitions=touched)
+    else:
+        touched = _folders_of(store, name, groups, groups.columns)
+        store.rewrite(name, touched, lambda stored: replace_groups(stored, groups, rows))
 
 
 def publish_upsert(
-    store: TableStore, name: str, incoming: DataFrame, key: Sequence[str], order_by: Sequence[str]
+    store: TableStore,
+    name: str,
+    incoming: DataFrame,
+    key: Sequence[str],
+    order_by: Sequence[str],
+    layout: Layout | None = None,
 ) -> None:
     """Upsert into a table whose folders follow from its key.
 
     Incoming rows with a null in the key go to quarantine, unless they are there already.
     """
-    keyless = incoming.where(has_null(key)).withColumn("reason", F.lit(NULL_KEY))
-    if store.exists(quarantine_of(name)):
-        keyless = keyless.exceptAll(store.read(quarantine_of(name)).select(*keyless.columns))
-    store.append(quarantine_of(name), keyless)
-
+    quarantine(store, name, incoming.where(has_null(key)).withColumn("reason", F.lit(NULL_KEY)))
     keyed = incoming.where(~has_null(key))
     if not store.exists(name):
-        store.replace(name, greatest_per_key(keyed, key, order_by), Layout.hashed(*key))
-    elif touched := _folders_of(store, name, keyed, key):
-        merged = upsert(store.read(name, touched), keyed, key, order_by)
-        store.replace(name, merged, partitions=touched)
+        store.replace(name, greatest_per_key(keyed, key, order_by), layout or Layout.hashed(*key))
+    else:
+        touched = _folders_of(store, name, keyed, key)
+        store.rewrite(name, touched, lambda stored: upsert(stored, keyed, key, order_by))
 
 
 def publish_greatest(
@@ -67,16 +78,18 @@ def publish_greatest(
     if not store.exists(name):
         winners = greatest_per_key(incoming, key, order_by)
         store.replace(name, winners, layout or Layout.hashed(*key))
-    elif touched := _folders_of(store, name, incoming, key):
-        winners = greatest_per_key(stack([store.read(name, touched), incoming]), key, order_by)
-        store.replace(name, winners, partitions=touched)
+    else:
+        touched = _folders_of(store, name, incoming, key)
+        store.rewrite(
+            name, touched, lambda stored: greatest_per_key(stack([stored, incoming]), key, order_by)
+        )
 
 
 def _folders_of(store: TableStore, name: str, rows: DataFrame, key: Sequence[str]) -> set[str]:
     """The folders that hold the rows' keys, whether old or new."""
     layout = store.layout(name)
-    if not set(layout.split_by) <= set(key):
-        raise ValueError(f"{name} is split by {layout.split_by}, which its key doesn't determine")
+    if not set(layout.decided_by) <= set(key):
+        raise ValueError(f"{name} is split by {layout.decided_by}, which its key doesn't determine")
     return layout.partitions_of(rows)
 
 

@@ -1,6 +1,7 @@
 """The streaming jobs, fed with a whole table in two deliveries and restarted in between."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ def stream_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync the till table from run markers, and sum it by service, date and delivering run."""
     data = Dataset(spark, data_dir)
     warehouse = new_warehouse(data, [POS_ITEMS])
-    job = SyncJob(data, warehouse, [POS_ITEMS])
+    job = SyncJob(Dataset(spark, data_dir, offered=[POS_ITEMS.name]), warehouse, [POS_ITEMS])
     middle = pending(dated_runs(data)).select(F.percentile_approx("sync_id", 0.5)).first()[0]
     markers = halves(data.read("sync_runs"), F.col("sync_id") <= F.lit(middle))
     _replay(
@@ -48,7 +49,7 @@ def stream_keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route landed till rows to staging or quarantine, and count each kind per batch."""
     data = Dataset(spark, data_dir)
-    runs = Scratch(spark).save(dated_runs(data).select(*CALL, "run_date"))
+    runs = partial(dated_runs, data)
     staging = _replay(
         spark,
         _in_halves("pos_items", data.landed("pos_items")),
@@ -77,8 +78,7 @@ def stream_latest_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load throughput per hour."""
-    store = _replay_loads(spark, data_dir, loads.start_hourly)
-    return store.read(loads.HOURLY_LOADS).drop("delivery")
+    return _replay_loads(spark, data_dir, loads.start_hourly).read(loads.HOURLY_LOADS)
 
 
 def stream_load_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,14 @@
 """DuckDB SQL for the results in ``sync``."""
 
-from nightload.queries.common_sql import REPLICATED_ROWS, RUNS, dated_in, money
+from nightload.queries.calendars_sql import NAMED_PERIODS, SYNC_DATES
+from nightload.queries.common_sql import (
+    REPLICATED_ROWS,
+    RUNS,
+    STANDARD_LOADS,
+    dated_in,
+    local,
+    money,
+)
 
 
 def _in_window(policy: str, *times: str) -> str:
@@ -159,3 +167,48 @@ SELECT w.service_id, report, sync_date, count(ticket_id) AS tickets,
 FROM wanted w LEFT JOIN ticket_headers h ON h.service_id = w.service_id AND sale_date <= sync_date
      AND sale_date >= if(report = 'day', sync_date, date_trunc('month', sync_date))
 GROUP BY ALL"""
+
+# In the next two, the inner statements see the tables as the sync or the repair has left them.
+DATES_AFTER_SYNC = f"""WITH {FINAL_TABLES}, {_NEWEST},
+loads AS (
+    SELECT service_id, sync_id, 'pos_items' AS name FROM delivered_pos
+    UNION SELECT service_id, sync_id, 'articles' FROM versions
+    UNION SELECT service_id, sync_id, 'article_keys' FROM delivered_keys
+    UNION SELECT service_id, sync_id, 'period_balances' FROM delivered_balances),
+recorded AS (
+    SELECT concat_ws('/', 'landing', service_id, sync_id, name) || '-1.csv' AS file_name,
+           synced_at_utc AS loaded_at, NULL AS bytes_loaded
+    FROM loads JOIN pending USING (service_id, sync_id)),
+advanced AS (
+    SELECT s.* REPLACE (coalesce(local_time::DATE, sync_date) AS sync_date)
+    FROM services s LEFT JOIN newest USING (service_id))
+FROM (
+    WITH services AS (FROM advanced), load_history AS (FROM recorded), {STANDARD_LOADS},
+    named AS (
+        SELECT service_id, max(named_date) FILTER (tag = 'service date') AS service_date,
+               max(named_date) FILTER (tag = 'yesterday') AS yesterday,
+               max(named_date) FILTER (tag = 'day before yesterday') AS day_before_yesterday
+        FROM ({NAMED_PERIODS}) GROUP BY ALL)
+    SELECT service_id,
+           (SELECT count(DISTINCT sync_id) FROM standard_loads l
+            WHERE l.service_id = named.service_id) AS loaded_runs,
+           sync_datetime, sync_date, service_date, yesterday, day_before_yesterday,
+           year(service_date)::SMALLINT AS service_year,
+           month(service_date)::SMALLINT AS service_month
+    FROM named JOIN ({SYNC_DATES}) USING (service_id))"""
+
+RECOVERED_ROW_COUNTS = f"""WITH {RUNS},
+broken AS (
+    SELECT DISTINCT service_id, 'US/Eastern' AS zone FROM runs
+    WHERE service_id IS NOT NULL AND {local("TIMESTAMP '2020-01-01'", "zone_name")} IS NULL),
+new_services AS (
+    SELECT service_id, last_sync_id, coalesce(zone, timezone) AS timezone
+    FROM services FULL JOIN broken USING (service_id)),
+new_stores AS (
+    SELECT service_id, coalesce(zone, timezone) AS timezone
+    FROM stores LEFT JOIN broken USING (service_id))
+SELECT service_id, table_name, unrepaired.refused_rows AS refused_before,
+       repaired.refused_rows AS refused_after, repaired.final_rows, repaired.last_sync_id
+FROM ({SYNC_ROW_COUNTS}) AS unrepaired
+JOIN (WITH services AS (FROM new_services), stores AS (FROM new_stores) FROM ({SYNC_ROW_COUNTS}))
+    AS repaired USING (service_id, table_name)"""

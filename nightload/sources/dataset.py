@@ -1,6 +1,9 @@
 """A folder that holds a fleet's control, replicated and source tables."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from nightload.schemas import SCHEMAS
 from nightload.session import configure
@@ -12,11 +15,19 @@ class Dataset(TableStore):
 
     A replicated table holds two kinds of rows: those that the warehouse already stores have a
     null ``sync_id``, and those waiting to be loaded carry the id of their run. The folder can
-    therefore serve as the landing area of a sync.
+    therefore serve as the landing area of a sync, offering all its tables or only those
+    ``offered``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, offered: Collection[str] = tuple(SCHEMAS)):
         super().__init__(configure(spark), folder)
+        self.offered = offered
+
+    def names(self) -> list[str]:
+        return [name for name in super().names() if name in self.offered]
+
+    def columns(self, name: str) -> list[str]:
+        return StructType.fromDDL(SCHEMAS[name]).names
 
     def stored(self, name: str) -> DataFrame:
         return self.read(name).where("sync_id IS NULL")

@@ -9,6 +9,9 @@ from nightload.sources.store import TableStore
 # The tables that describe the runs in a landing area.
 REGISTRY = "sync_runs"
 TABLE_LIST = "run_tables"
+REPORT = "extract_report"
+# What the folders of a table are numbered by when each holds one run's batch.
+BY_RUN = "run"
 
 STATUS_FILE = "_status.json"
 COMPLETE = json.dumps({"complete": True})

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FOLDER = "table_part"
+BUCKET = "service_bucket"
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 PARTITION_TYPES = {"date", "tinyint", "smallint", "int", "bigint"}
 
@@ -19,13 +20,16 @@ class Layout:
         split_by: The columns that decide a row's folder. Without any, the table is one unit.
         per: What a folder stands for.
             ``value``: a value of date or integer columns, as with Spark's ``partitionBy``.
-            ``month``: a month of a date or time column.
+            ``day`` or ``month``: a day or month of a date or time column.
             ``text``: a value of text columns. The folder is named by a hash of it, since text
             can be too long or too odd for a path.
             ``hash``: one of ``folders`` shares of the keys, so that changing a few keys rewrites
             a few folders.
         sort_by: Order inside files, so that lookups skip row groups by their statistics.
         clustered: Give files disjoint ranges of ``sort_by``, at the price of a sampling pass.
+        service_buckets: Divide each folder into this many shares of the services, so that one
+            service's run rewrites only its own share of each date or period.
+        numbered_by: For a table of numbered loads, what the numbers count.
     """
 
     split_by: tuple[str, ...] = ()
@@ -33,18 +37,24 @@ class Layout:
     folders: int = 8
     sort_by: tuple[str, ...] = ()
     clustered: bool = False
+    service_buckets: int = 1
+    numbered_by: str = ""
 
     def __post_init__(self):
         object.__setattr__(self, "split_by", tuple(self.split_by))
         object.__setattr__(self, "sort_by", tuple(self.sort_by))
-        if self.per not in ("value", "month", "text", "hash"):
+        if self.per not in ("value", "day", "month", "text", "hash"):
             raise ValueError(f"there are no folders per {self.per!r}")
-        if self.per == "month" and len(self.split_by) != 1:
-            raise ValueError("folders per month need exactly one column")
+        if self.per in ("day", "month") and len(self.split_by) != 1:
+            raise ValueError(f"folders per {self.per} need exactly one column")
+        if min(self.folders, self.service_buckets) < 1:
+            raise ValueError("a table needs at least one folder and one bucket")
+        if self.service_buckets > 1 and not self.split_by:
+            raise ValueError("buckets divide folders; to split by service alone, hash service_id")
 
     @classmethod
-    def hashed(cls, *columns: str) -> "Layout":
-        return cls(columns, per="hash", sort_by=columns)
+    def hashed(cls, *columns: str, folders: int = 8) -> "Layout":
+        return cls(columns, per="hash", folders=folders, sort_by=columns)
 
     @property
     def own_columns(self) -> tuple[str, ...]:
@@ -52,20 +62,36 @@ class Layout:
         return self.split_by if self.per == "value" else ()
 
     @property
-    def columns(self) -> tuple[str, ...]:
-        """The columns that Spark partitions the files by."""
-        return self.own_columns or (FOLDER,)
+    def decided_by(self) -> tuple[str, ...]:
+        """The table's columns that a row's folder follows from."""
+        return (*self.split_by, "service_id") if self.service_buckets > 1 else self.split_by
 
     @property
-    def _folder_sql(self) -> str:
-        if not self.split_by:
-            return "0"
+    def derived_columns(self) -> dict[str, str]:
+        """The folder columns that aren't the table's own, with the SQL for each."""
         key = ", ".join(f"`{column}`" for column in self.split_by)
-        return {
+        folder = {
+            "day": f"to_date({key})",
             "month": f"trunc({key}, 'month')",
             "text": f"xxhash64({key})",
             "hash": f"pmod(xxhash64({key}), {self.folders:d})",
-        }[self.per]
+        }
+        derived = {} if self.own_columns else {FOLDER: folder[self.per] if self.split_by else "0"}
+        if self.service_buckets > 1:
+            derived[BUCKET] = f"pmod(xxhash64(service_id), {self.service_buckets:d})"
+        return derived
+
+    @property
+    def service_column(self) -> str | None:
+        """The folder column that follows from a row's service alone, if there is one."""
+        if self.service_buckets > 1:
+            return BUCKET
+        return FOLDER if (self.split_by, self.per) == (("service_id",), "hash") else None
+
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """The columns that Spark partitions the files by."""
+        return (*self.own_columns, *self.derived_columns)
 
     @property
     def _partition_sql(self) -> str:
@@ -85,10 +111,8 @@ class Layout:
         return F.expr(f"{self._partition_sql} IN ({names})")
 
     def tag(self, rows: DataFrame) -> DataFrame:
-        """Add the folder column, unless the rows' own columns name the folders."""
-        if self.own_columns:
-            return rows
-        return rows.withColumn(FOLDER, F.expr(self._folder_sql))
+        """Add the folder columns that the rows don't have of their own."""
+        return rows.withColumns({name: F.expr(sql) for name, sql in self.derived_columns.items()})
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The folders that the rows belong in. Only the folder names are collected."""

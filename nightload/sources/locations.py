@@ -1,5 +1,6 @@
 """Paths on whichever file system the cluster uses, for settings files and markers."""
 
+import json
 from copy import copy
 
 from pyspark.sql import SparkSession
@@ -39,14 +40,6 @@ class Location:
         entries = self.file_system.listStatus(self.hadoop_path)
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def any_data_file(self) -> "Location | None":
-        """One of the folder's files that isn't a marker or checksum, if it has any."""
-        for entry in self.file_system.listStatus(self.hadoop_path):
-            name = entry.getPath().getName()
-            if not name.startswith(("_", ".")):
-                return self / name
-        return None
-
     def read_text(self) -> str:
         stream = self.file_system.open(self.hadoop_path)
         try:
@@ -60,3 +53,21 @@ class Location:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
+
+    def replace_json(self, value: object) -> None:
+        """Write a spare copy first, so that a stop halfway leaves one of the two whole."""
+        for file in (self._spare, self):
+            file.write_text(json.dumps(value))
+
+    def read_json(self):
+        """The last array or object that ``replace_json`` got as far as writing once."""
+        try:
+            return json.loads(self.read_text())
+        except json.JSONDecodeError:
+            return json.loads(self._spare.read_text())
+
+    @property
+    def _spare(self) -> "Location":
+        spare = copy(self)
+        spare.path = f"{self.path}.spare"
+        return spare

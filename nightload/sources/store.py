@@ -1,9 +1,8 @@
 """A folder of Parquet tables: a warehouse, a landing area or a staging area."""
 
-import json
 import re
-from collections.abc import Collection, Mapping
-from dataclasses import asdict
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import asdict, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -45,9 +44,19 @@ class TableStore:
         """Whether the store has finished creating the table."""
         return self._definition_file(name).exists()
 
+    def names(self) -> list[str]:
+        """The tables that can be read, also those that other tools wrote."""
+        found = (child for child in self.root.children() if child.endswith(SUFFIX))
+        return list(filter(is_table_name, (child.removesuffix(SUFFIX) for child in found)))
+
     def tables(self) -> list[str]:
-        names = (child.removesuffix(SUFFIX) for child in self.root.children())
-        return [name for name in names if is_table_name(name) and self.exists(name)]
+        """The tables that the store itself created."""
+        return list(filter(self.exists, self.names()))
+
+    def columns(self, name: str) -> list[str]:
+        """A table's column names in lower case. No file of the store's own tables is listed."""
+        schema = self._definition(name)[0] if self.exists(name) else self._read_plain(name).schema
+        return [column.lower() for column in schema.names]
 
     def layout(self, name: str) -> Layout:
         return self._definition(name)[1]
@@ -70,9 +79,20 @@ class TableStore:
             return self._read_folders(name)
         return self._read_folders(name, self.layout(name).in_partitions(partitions))
 
-    def read_loads(self, name: str, first: int, last: int) -> DataFrame:
-        """The loads that were ``put`` under the numbers from ``first`` to ``last``."""
-        return self._read_folders(name, F.expr(f"bigint({FOLDER}) BETWEEN {first} AND {last}"))
+    def read_where(self, name: str, wanted: Column) -> DataFrame:
+        """The rows that meet a condition, which may use the layout's folder columns as text."""
+        return self._read_folders(name, wanted)
+
+    def load_numbers(self, name: str) -> list[int]:
+        """The numbers of the loads that a table without splits was written in."""
+        folders = (child.partition("=") for child in self.location(name).children())
+        return [int(number) for column, _, number in folders if column == FOLDER]
+
+    def read_loads(self, name: str, numbers: Collection[int]) -> DataFrame:
+        """The loads that were ``put`` under these numbers. No other load's files are listed."""
+        present = sorted(set(numbers).intersection(self.load_numbers(name)))
+        paths = ((self.location(name) / f"{FOLDER}={number}").path for number in present)
+        return self.spark.read.schema(self._definition(name)[0]).parquet(*paths)
 
     def discover(self, name: str) -> DataFrame:
         """A table with the columns that its files have between them."""
@@ -90,26 +110,43 @@ class TableStore:
         rows: DataFrame,
         layout: Layout = Layout(),
         partitions: Collection[str] | None = None,
+        arranged: bool = False,
     ) -> None:
         """Make ``rows`` the content of the whole table, or of ``partitions`` only.
 
         An existing table keeps its layout. When only some folders are replaced, the table also
-        keeps the columns that ``rows`` lack.
+        keeps the columns that ``rows`` lack. Rows that the layout has ``arranged`` before they were
+        staged are written without another shuffle.
         """
-        schema = rows.schema
-        if self.exists(name):
-            layout = self.layout(name)
-            schema = schema if partitions is None else self.widened(name, schema)
-        else:
-            self._claim(name, schema, layout)
-        stale = self._folders(name, layout)
-        if partitions is not None and layout.split_by:
-            stale &= set(partitions)
-        if stale or layout.split_by:
-            self._swap_folders(name, rows, layout, stale)
-        else:
-            self._write_folder(name, f"{FOLDER}=0", layout.arrange(rows).drop(FOLDER))
-        self._define(name, schema, layout)
+        self.recover(name)
+        self._replace(name, rows, layout, partitions, arranged)
+
+    def rewrite(
+        self, name: str, partitions: Collection[str], change: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Replace some folders by what ``change`` makes of their rows.
+
+        The result is staged first. If the application stops while the folders are being swapped,
+        the table's next write, or ``recover``, completes the swap.
+        """
+        self.recover(name)
+        if partitions:
+            rows = change(self.read(name, partitions))
+            self.widened(name, rows.schema)
+            self._stage_and_swap(name, self.layout(name).arrange(rows), partitions)
+
+    def merge_loads(self, name: str, load_no: int, rows: DataFrame) -> None:
+        """Make rows read from a table of loads its only load, as safely as ``rewrite`` does."""
+        self._stage_and_swap(name, rows.withColumn(FOLDER, F.lit(load_no)), [f"{FOLDER}={load_no}"])
+
+    def recover(self, name: str) -> None:
+        """Swap in the staged folders of a ``rewrite``, if they are still waiting."""
+        own = self.location(name) / "_table"
+        if (own / "swap.json").exists() and (swap := (own / "swap.json").read_json()):
+            reader = self.spark.read.schema(StructType.fromJson(swap["schema"]))
+            staged = reader.parquet((own / "staged").path)
+            self._replace(name, staged, self.layout(name), swap["partitions"], arranged=True)
+            (own / "swap.json").replace_json({})
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several whole tables side by side."""
@@ -120,13 +157,13 @@ class TableStore:
         if not self.exists(name):
             self.replace(name, rows, layout)
             return
-        layout = self.layout(name)
+        self.recover(name)
+        layout = self._numbered(name, "")
         self._define(name, self.widened(name, rows.schema), layout)
         # Committing to a folder also commits what a dead application left uncommitted there. So an
         # append gets a new folder where the layout allows it, and else looks for such leftovers.
         if not layout.split_by:
-            taken = (int(folder.partition("=")[2]) for folder in self._folders(name, layout))
-            folder = f"{FOLDER}={max(taken, default=0) + 1}"
+            folder = f"{FOLDER}={max(self.load_numbers(name), default=0) + 1}"
             self._write_folder(name, folder, layout.arrange(rows).drop(FOLDER))
         elif (leftover := self.location(name) / "_temporary").exists():
             raise FileExistsError(f"an unfinished append left {leftover}; remove it first")
@@ -134,51 +171,93 @@ class TableStore:
             writer = _writer(layout.arrange(rows)).mode("append").partitionBy(*layout.columns)
             writer.parquet(self.location(name).path)
 
-    def put(self, name: str, load_no: int, rows: DataFrame) -> None:
-        """Add one numbered load to a table of loads. Repeating a number replaces that load."""
-        schema = rows.schema
+    def put(self, name: str, load_no: int, rows: DataFrame, numbered_by: str = "") -> None:
+        """Add one numbered load to a table of loads. Repeating a number replaces that load.
+
+        A table takes only loads that are ``numbered_by`` the same thing, or one would erase
+        another.
+        """
+        schema, layout = rows.schema, Layout(numbered_by=numbered_by)
         if self.exists(name):
-            schema = self.widened(name, schema)
+            self.recover(name)
+            schema, layout = self.widened(name, schema), self._numbered(name, numbered_by)
         else:
-            self._claim(name, schema, Layout())
+            self._claim(name, schema, layout)
         self._write_folder(name, f"{FOLDER}={load_no:d}", rows)
-        self._define(name, schema, Layout())
+        self._define(name, schema, layout)
+
+    def _stage_and_swap(self, name: str, arranged: DataFrame, partitions: Collection[str]) -> None:
+        own = self.location(name) / "_table"
+        arranged.write.parquet((own / "staged").path, mode="overwrite")
+        swap = {"partitions": sorted(partitions), "schema": arranged.schema.jsonValue()}
+        (own / "swap.json").replace_json(swap)
+        self.recover(name)
+
+    def _numbered(self, name: str, numbered_by: str) -> Layout:
+        layout = self.layout(name)
+        if layout.numbered_by != numbered_by:
+            own, other = (kind or "write" for kind in (layout.numbered_by, numbered_by))
+            raise ValueError(f"{name} is numbered by {own}, so it can't take a {other}")
+        return layout
 
     def _read_plain(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.location(name).path)
 
     def _read_folders(self, name: str, wanted: Column | None = None) -> DataFrame:
         schema, layout = self._definition(name)
-        folder = [] if layout.own_columns else [StructField(FOLDER, StringType())]
-        reader = self.spark.read.schema(StructType(schema.fields + folder))
+        folders = [StructField(column, StringType()) for column in layout.derived_columns]
+        reader = self.spark.read.schema(StructType(schema.fields + folders))
         rows = reader.parquet(self.location(name).path)
         if wanted is not None:
             rows = rows.where(wanted)
         return rows.selectExpr(*(f"`{column}`" for column in schema.names))
 
-    def _swap_folders(self, name: str, rows: DataFrame, layout: Layout, stale: set[str]) -> None:
-        table = self.location(name)
-        old_files = {folder: (table / folder).any_data_file() for folder in stale}
-        writer = _writer(layout.arrange(rows)).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").partitionBy(*layout.columns).parquet(table.path)
-        # Dynamic overwrite skips the folders that get no rows, so those still have their old files.
-        skipped = [folder for folder, file in old_files.items() if file and file.exists()]
-        nothing = rows.drop(*layout.columns).limit(0)
-        concurrently(self.spark, [partial(self._write_folder, name, f, nothing) for f in skipped])
+    def _replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        layout: Layout,
+        partitions: Collection[str] | None,
+        arranged: bool,
+    ) -> None:
+        existing = self.exists(name)
+        layout = self.layout(name) if existing else layout
+        schema = rows.drop(*layout.derived_columns).schema if arranged else rows.schema
+        if not existing:
+            self._claim(name, schema, layout)
+        elif partitions is None:
+            layout = replace(layout, numbered_by="")
+        else:
+            schema = self.widened(name, schema)
+        stale = self._files(name, layout)
+        if partitions is not None and layout.split_by:
+            stale = {folder: stale[folder] for folder in partitions if folder in stale}
+        rows = rows if arranged else layout.arrange(rows)
+        if stale or layout.split_by:
+            self._swap_folders(name, rows, layout, stale)
+        else:
+            self._write_folder(name, f"{FOLDER}=0", rows.drop(FOLDER))
+        self._define(name, schema, layout)
+
+    def _swap_folders(
+        self, name: str, rows: DataFrame, layout: Layout, stale: Mapping[str, str]
+    ) -> None:
+        writer = _writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").partitionBy(*layout.columns).parquet(self.location(name).path)
+        if stale:
+            # Dynamic overwrite skips the folders that get no rows, which so keep their old files.
+            skipped = [folder for folder, _ in stale.items() & self._files(name, layout).items()]
+            blank = partial(self._write_folder, name, rows=rows.drop(*layout.columns).limit(0))
+            concurrently(self.spark, [partial(blank, folder) for folder in skipped])
 
     def _write_folder(self, name: str, folder: str, rows: DataFrame) -> None:
         _writer(rows).mode("overwrite").parquet((self.location(name) / folder).path)
 
-    def _folders(self, name: str, layout: Layout) -> set[str]:
-        folders = {""}
-        for column in layout.columns:
-            folders = {
-                f"{parent}{child}/"
-                for parent in folders
-                for child in (self.location(name) / parent).children()
-                if child.startswith(f"{column}=")
-            }
-        return {folder.rstrip("/") for folder in folders}
+    def _files(self, name: str, layout: Layout) -> dict[str, str]:
+        """Each folder that has data files, with the last of them. Spark lists them in parallel."""
+        table = self.spark.read.load(self.location(name).path, "binaryFile")
+        paths = (file.split("/") for file in sorted(table.inputFiles()))
+        return {"/".join(path[-1 - len(layout.columns) : -1]): path[-1] for path in paths}
 
     def _claim(self, name: str, schema: StructType, layout: Layout) -> None:
         """Mark a new table's folder as the store's own, refusing to write over other files."""
@@ -196,14 +275,13 @@ class TableStore:
     def _definition(self, name: str) -> tuple[StructType, Layout]:
         if not self.exists(name):
             raise FileNotFoundError(f"{self.location(name)} is no table that this library wrote")
-        definition = json.loads(self._definition_file(name).read_text())
+        definition = self._definition_file(name).read_json()
         return StructType.fromJson(definition["schema"]), Layout(**definition["layout"])
 
     def _define(self, name: str, schema: StructType, layout: Layout) -> None:
-        text = json.dumps({"schema": schema.toNullable().jsonValue(), "layout": asdict(layout)})
-        file = self._definition_file(name)
-        if not file.exists() or file.read_text() != text:
-            file.write_text(text)
+        definition = {"schema": schema.toNullable().jsonValue(), "layout": asdict(layout)}
+        if not self.exists(name) or self._definition(name) != (schema.toNullable(), layout):
+            self._definition_file(name).replace_json(definition)
 
 
 def _writer(rows: DataFrame) -> DataFrameWriter:

@@ -1,11 +1,11 @@
 """Live monitors over the stream of file loads.
 
 Load records come days late and must all count, so no watermark could ever expire state. These jobs
-therefore keep their history in tables, which may grow, and not in the state store. Each delivery
-is summarised first and then merged into the table.
+therefore keep their history in tables, which may grow, and not in the state store. The history lies
+in a folder per day, and a delivery opens only the days that it can reach.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,11 +13,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from nightload.functions.dates import seconds_between, slot_start
 from nightload.operators.file_loads import standard_loads
-from nightload.operators.joins import null_safe_join
 from nightload.operators.merges import stack
 from nightload.operators.runs import CALL
 from nightload.plans.tables import publish_greatest
 from nightload.sources.layouts import Layout
+from nightload.sources.scratch import Scratch
 from nightload.sources.store import TableStore
 from nightload.specs import BY_SERVICE
 from nightload.streaming.deliveries import Schedule
@@ -26,6 +26,7 @@ LATEST_LOADS = "latest_loads"
 DISTINCT_LOADS = "distinct_loads"
 HOURLY_LOADS = "hourly_loads"
 LOAD_SESSIONS = "load_sessions"
+LONGEST_SESSION = "longest_session"
 RUN_EVENTS = "run_events"
 RUN_MATCHES = "run_matches"
 
@@ -33,47 +34,47 @@ SESSION_GAP_MINUTES = 30
 TIMELY = "INTERVAL 1 HOUR"
 
 
-def start_freshness(history: DataFrame, store: TableStore, schedule: Schedule) -> StreamingQuery:
+def start_freshness(
+    history: DataFrame, store: TableStore, schedule: Schedule, layout: Layout = BY_SERVICE
+) -> StreamingQuery:
     """Keep ``latest_loads``: the newest load of each service's tables."""
     key, newest = ["service_id", "table_name"], ["loaded_at", "file_name"]
     loads = standard_loads(history.where("loaded_at IS NOT NULL"))
     return schedule.start(
         loads.select(*key, "file_name", "loaded_at", "sync_id"),
-        lambda rows, _: publish_greatest(store, LATEST_LOADS, rows, key, newest, BY_SERVICE),
+        lambda rows, _: publish_greatest(store, LATEST_LOADS, rows, key, newest, layout),
     )
 
 
 def start_hourly(history: DataFrame, store: TableStore, schedule: Schedule) -> StreamingQuery:
     """Keep ``hourly_loads``: throughput per UTC hour, counting a repeated record once."""
 
-    def add_up(hours: DataFrame) -> DataFrame:
-        return hours.groupBy("hour_start").agg(
-            *(F.expr(f"sum({c}) AS {c}") for c in ("loads", "empty_loads", "total_bytes")),
-            F.expr("max(delivery) AS delivery"),
-        )
-
-    def count_new_loads(delivery: DataFrame, number: int) -> None:
-        new = delivery.distinct()
-        if store.exists(DISTINCT_LOADS):
-            seen = store.read_loads(DISTINCT_LOADS, 0, number - 1)
-            # Looking the delivery up in the history first keeps the history out of any shuffle
-            # for as long as the delivery is small enough to broadcast.
-            repeats = null_safe_join(seen, new, new.columns, "left_semi")
-            new = null_safe_join(new, repeats, new.columns, "left_anti")
-        store.put(DISTINCT_LOADS, number, new)
-        loads = store.read_loads(DISTINCT_LOADS, number, number).select(
-            slot_start("loaded_at", 60).alias("hour_start"),
-            F.expr("1L AS loads"),
-            F.expr("bigint(bytes_loaded <=> 0) AS empty_loads"),
-            F.expr("coalesce(bytes_loaded, 0) AS total_bytes"),
+    def recount_days(delivery: DataFrame, _: int) -> None:
+        store.create(DISTINCT_LOADS, delivery.limit(0), _by_day("loaded_at"))
+        days = store.layout(DISTINCT_LOADS).partitions_of(delivery)
+        store.rewrite(DISTINCT_LOADS, days, lambda seen: seen.unionByName(delivery).distinct())
+        hours = (
+            store.read(DISTINCT_LOADS, days)
+            .groupBy(slot_start("loaded_at", 60).alias("hour_start"))
+            .agg(
+                F.expr("count(*) AS loads"),
+                F.expr("count_if(bytes_loaded = 0) AS empty_loads"),
+                F.expr("coalesce(sum(bytes_loaded), 0) AS total_bytes"),
+            )
         )
-        _accumulate(store, HOURLY_LOADS, Layout(), ["hour_start"], loads, number, add_up)
+        # An hour's loads only ever grow, so its greatest count is its newest.
+        by_month = Layout(("hour_start",), per="month")
+        publish_greatest(store, HOURLY_LOADS, hours, ["hour_start"], ["loads"], by_month)
 
-    return schedule.start(history.where("loaded_at IS NOT NULL"), count_new_loads)
+    return schedule.start(history.where("loaded_at IS NOT NULL"), recount_days)
 
 
 def start_sessions(history: DataFrame, store: TableStore, schedule: Schedule) -> StreamingQuery:
-    """Keep ``load_sessions``: each service's bursts of loads. A late load can join two."""
+    """Keep ``load_sessions``: each service's bursts of loads. A late load can join two.
+
+    A session lies in the folder of its last day, and remembers the last ``delivery`` that went into
+    it. When a delivery is repeated after a failure, the services that already have it are skipped.
+    """
     spans = standard_loads(history.where("loaded_at IS NOT NULL")).selectExpr(
         "service_id",
         "loaded_at AS first_load_at",
@@ -84,7 +85,23 @@ def start_sessions(history: DataFrame, store: TableStore, schedule: Schedule) ->
     )
 
     def extend_sessions(delivery: DataFrame, number: int) -> None:
-        _accumulate(store, LOAD_SESSIONS, BY_SERVICE, ["service_id"], delivery, number, _sessions)
+        new = delivery.withColumn("delivery", F.lit(number).cast("bigint"))
+        store.create(LOAD_SESSIONS, new.limit(0), _by_day("last_load_at"))
+        longest = store.read(LONGEST_SESSION).first()[0] if store.exists(LONGEST_SESSION) else 0
+        gap = f"INTERVAL {SESSION_GAP_MINUTES} MINUTES"
+        latest_end = f"last_load_at + {gap} + INTERVAL {longest} DAYS"
+
+        def merge(stored: DataFrame) -> DataFrame:
+            done = stored.where(f"delivery >= {number}").select("service_id").distinct()
+            merged = _sessions(stack([stored, new.join(done, "service_id", "left_anti")]))
+            merged = scratch.save(merged)
+            days = merged.selectExpr("max(datediff(last_load_at, first_load_at)) AS days")
+            if (days.first()[0] or 0) > longest:
+                store.replace(LONGEST_SESSION, days)
+            return merged
+
+        with Scratch(store.spark) as scratch:
+            store.rewrite(LOAD_SESSIONS, _days(new, f"first_load_at - {gap}", latest_end), merge)
 
     return schedule.start(spans, extend_sessions)
 
@@ -117,28 +134,14 @@ def _sessions(spans: DataFrame) -> DataFrame:
     )
 
 
-def _accumulate(
-    store: TableStore,
-    name: str,
-    layout: Layout,
-    key: Sequence[str],
-    rows: DataFrame,
-    number: int,
-    combine: Callable[[DataFrame], DataFrame],
-) -> None:
-    """Combine a delivery's rows into a table of totals, exactly once.
+def _by_day(time: str) -> Layout:
+    return Layout((time,), per="day")
 
-    The table remembers the last ``delivery`` that went into each key. When a delivery is repeated
-    after a failure, the keys that already have it are skipped.
-    """
-    rows = rows.withColumn("delivery", F.lit(number).cast("bigint"))
-    if not store.exists(name):
-        store.replace(name, combine(rows), layout)
-    elif touched := store.layout(name).partitions_of(rows):
-        stored = store.read(name, touched)
-        done = stored.where(f"delivery >= {number}").select(*key).distinct()
-        merged = combine(stack([stored, rows.join(done, list(key), "left_anti")]))
-        store.replace(name, merged, partitions=touched)
+
+def _days(rows: DataFrame, first: str, last: str) -> Collection[str]:
+    """The folders of the days from each row's ``first`` time to its ``last``."""
+    spans = rows.selectExpr(f"to_date({first}) AS first", f"to_date({last}) AS last").distinct()
+    return _by_day("day").partitions_of(spans.selectExpr("explode(sequence(first, last)) AS day"))
 
 
 def start_run_matching(
@@ -154,10 +157,15 @@ def start_run_matching(
         loads.selectExpr(*CALL, "loaded_at AS at", "false AS is_run")
     )
 
-    def match(delivery: DataFrame, number: int) -> None:
-        store.put(RUN_EVENTS, number, delivery)
-        new = store.read_loads(RUN_EVENTS, number, number)
-        old = store.read_loads(RUN_EVENTS, 0, number - 1)
+    def match(new: DataFrame, number: int) -> None:
+        timed = new.where("at IS NOT NULL").withColumn("delivery", F.lit(number).cast("bigint"))
+        store.create(RUN_EVENTS, timed.limit(0), _by_day("at"))
+        earlier = f"delivery < {number}"
+        store.rewrite(
+            RUN_EVENTS, _days(new, "at", "at"), lambda day: day.where(earlier).union(timed)
+        )
+        near = store.read(RUN_EVENTS, _days(new, f"at - {TIMELY}", f"at + {TIMELY}"))
+        old = near.where(earlier).drop("delivery")
         new_runs = new.where("is_run").select(*CALL)
         matches = (
             stack([new_runs, _delays(new, new.union(old)), _delays(old, new)])

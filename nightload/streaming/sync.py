@@ -1,5 +1,6 @@
 """The sync as a continuous job: by run markers, or row by row."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,9 +11,10 @@ from nightload.operators.runs import date_runs, label_arrivals
 from nightload.plans.sync import SyncJob
 from nightload.plans.tables import publish_greatest, quarantine_of
 from nightload.session import concurrently
+from nightload.sources.layouts import Layout
 from nightload.sources.scratch import Scratch
 from nightload.sources.store import TableStore
-from nightload.specs import TableSpec
+from nightload.specs import BY_SERVICE, TableSpec
 from nightload.streaming.deliveries import Schedule
 
 SYNC_STATE = "sync_state"
@@ -50,30 +52,36 @@ def start_upsert(
 def start_routing(
     rows: DataFrame,
     table: TableSpec,
-    dated_runs: DataFrame,
+    read_runs: Callable[[], DataFrame],
     staging: TableStore,
     schedule: Schedule,
 ) -> StreamingQuery:
     """Stage the rows that their run's window covers, and quarantine the others.
 
     A watermark would judge a row by the newest one seen; here only its own run's date counts.
-    ``dated_runs`` is fixed when the job starts, so register runs before delivering their rows.
+    ``read_runs`` gives the dated runs anew for each delivery, so later registrations are seen.
     """
 
     def route(delivery: DataFrame, number: int) -> None:
+        labelled = label_arrivals(delivery, read_runs(), list(table.date_columns))
         routes = {
-            table.name: delivery.where("arrival = 'in_window'"),
-            quarantine_of(table.name): delivery.where("arrival <> 'in_window'"),
+            table.name: labelled.where("arrival = 'in_window'"),
+            quarantine_of(table.name): labelled.where("arrival <> 'in_window'"),
         }
         concurrently(
             staging.spark, [partial(staging.put, to, number, part) for to, part in routes.items()]
         )
 
-    return schedule.start(label_arrivals(rows, dated_runs, list(table.date_columns)), route)
+    return schedule.start(rows, route)
 
 
 def start_state(
-    runs: DataFrame, services: DataFrame, stores: DataFrame, store: TableStore, schedule: Schedule
+    runs: DataFrame,
+    services: DataFrame,
+    stores: DataFrame,
+    store: TableStore,
+    schedule: Schedule,
+    layout: Layout = BY_SERVICE,
 ) -> StreamingQuery:
     """Keep the table ``sync_state``: each service's run counts and its newest dated run.
 
@@ -95,6 +103,7 @@ def start_state(
     def publish(changed: DataFrame, _: int) -> None:
         # Saved, so that the stateful plan runs once although the merge reads it twice.
         with Scratch(store.spark) as scratch:
-            publish_greatest(store, SYNC_STATE, scratch.save(changed), ["service_id"], ["runs"])
+            saved = scratch.save(changed)
+            publish_greatest(store, SYNC_STATE, saved, ["service_id"], ["runs"], layout)
 
     return schedule.start_aggregate(state, publish)

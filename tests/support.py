@@ -4,7 +4,8 @@ import json
 import os
 import tempfile
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -46,6 +47,12 @@ def table(spark: SparkSession, name: str, *rows: dict) -> DataFrame:
     return literal_rows(spark, rows, SCHEMAS[name])
 
 
+def of_shop(spark: SparkSession, name: str, columns: str, *rows: tuple) -> DataFrame:
+    """Rows of service a in a standard table, from the values of some columns."""
+    values = ({"service_id": "a"} | dict(zip(columns.split(), row, strict=True)) for row in rows)
+    return table(spark, name, *values)
+
+
 def items(spark: SparkSession, *rows: tuple) -> DataFrame:
     """Till rows from their service, run and sale date."""
     names = ("service_id", "sync_id", "sale_date")
@@ -101,6 +108,19 @@ def data_files(folder: str) -> set[str]:
     return {str(file.relative_to(root)) for file in root.rglob("part-*.parquet")}
 
 
+@contextmanager
+def spoiled(*files: Path) -> Iterator[None]:
+    """Spoil files on purpose for a while, to expose a job that opens or replaces one."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file in files:
+        file.write_text("not Parquet")
+    yield
+    for file, content in contents.items():
+        assert file.exists()
+        file.write_bytes(content)
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each standard table of the folder."""
     connection = duckdb.connect()

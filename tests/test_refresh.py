@@ -150,7 +150,7 @@ def test_one_pass_equals_run_by_run(spark, set_conf, spec, seed, broadcast_limit
     assert as_bag(refreshed.rows.collect(), columns) == after
 
     differences = [dict(zip(columns, row)) for row in (before - after) + (after - before)]
-    for place in (spec.layout.split_by, columns):
+    for place in (spec.layout.decided_by, columns):
         reported = as_bag(refreshed.changed(place).collect(), place)
         assert set(as_bag(differences, place)) <= set(reported)
 
@@ -169,7 +169,8 @@ def test_table_settings_are_read_from_json():
              "key": ["article_id"], "newest_by": ["modified_at"]},
             {"name": "article_keys", "parent": "articles"},
             {"name": "pos_items", "date_columns": ["sale_date"],
-             "layout": {"split_by": ["sale_date"], "sort_by": ["service_id"]}}]"""
+             "layout": {"split_by": ["sale_date"], "sort_by": ["service_id"],
+                        "service_buckets": 4}}]"""
     )
     assert (articles, keys, items) == (ARTICLES, ARTICLE_KEYS, POS_ITEMS)
 

@@ -4,17 +4,11 @@ from datetime import date, timedelta
 
 from nightload.operators import codes, integrity
 from nightload.reports import histories, monitoring, sales
-from tests.support import assert_rows, frame, table
+from tests.support import assert_rows, frame, of_shop
 
 CALENDAR = (date(2020, 1, 1), date(2030, 12, 31))
 
 
-def of_shop(spark, name: str, columns: str, *rows: tuple):
-    """Rows of service a in a standard table."""
-    values = ({"service_id": "a"} | dict(zip(columns.split(), row, strict=True)) for row in rows)
-    return table(spark, name, *values)
-
-
 def test_balances_are_carried_through_months_without_movement(spark):
     moved = [(2023, 11, 5), (2023, 11, 5), (2024, 2, -3), (2024, 3, None), (2024, 13, 99)]
     balances = of_shop(spark, "period_balances", "period_year period_month amount", *moved)

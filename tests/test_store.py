@@ -16,6 +16,7 @@ SCHEMA = "day DATE, name STRING, n INT"
 LAYOUTS = {
     "whole": Layout(),
     "value": Layout(("day", "n")),
+    "day": Layout(("day",), per="day"),
     "month": Layout(("day",), per="month"),
     "text": Layout(("name",), per="text"),
     "hash": Layout.hashed("name"),
@@ -67,11 +68,35 @@ def test_a_merge_sees_the_rows_of_every_append(spark, store):
     assert_rows(store.read("t"), (1, "a"), (2, "z"), (3, "c"))
 
 
+def test_a_merge_that_stops_between_its_folders_is_completed_by_the_next(spark, store, monkeypatch):
+    def fail(*_, **__):
+        raise OSError("the storage went away")
+
+    def merge(ids, *rows):
+        groups = frame(spark, "id INT", *zip(ids))
+        tables.publish_groups(
+            store, "t", groups, frame(spark, "id INT, n INT", *rows), Layout(["id"])
+        )
+
+    merge([1, 2], (1, 0), (2, 0))
+    with monkeypatch.context() as broken, pytest.raises(OSError):
+        broken.setattr(store, "_write_folder", fail)
+        merge([1, 2], (1, 1))
+    merge([3], (3, 3))
+    assert_rows(store.read("t"), (1, 1), (3, 3))
+
+
+def test_a_table_survives_a_stop_while_its_definition_is_rewritten(spark, store):
+    store.replace("t", spark.range(1))
+    (store.location("t") / "_table" / "definition.json").write_text('{"schema": ')
+    assert_rows(store.read("t"), (0,))
+
+
 def test_repeating_a_numbered_load_replaces_only_that_load(spark, store):
     for load_no, value in [(1, 10), (2, 20), (2, 21)]:
         store.put("t", load_no, frame(spark, "n INT", (value,)))
     assert_rows(store.read("t"), (10,), (21,))
-    assert_rows(store.read_loads("t", 2, 9), (21,))
+    assert_rows(store.read_loads("t", [2, 9]), (21,))
 
 
 @pytest.mark.parametrize("name", ["", "..", "../other", "a/b", "_staging", "a*"])

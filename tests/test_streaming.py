@@ -9,7 +9,7 @@ from nightload.plans.sync import SyncJob
 from nightload.specs import ARTICLES, POS_ITEMS
 from nightload.streaming import loads, sync
 from nightload.streaming.deliveries import Inbox, Schedule
-from tests.support import assert_rows, items, land, open_shops, table
+from tests.support import assert_rows, frame, items, land, open_shops, spoiled, table
 
 
 class Stuttering(Schedule):
@@ -102,7 +102,7 @@ def test_a_record_repeated_in_a_later_delivery_counts_once(spark, store, inbox,
         [history(spark, *first, *first), history(spark, *first, (1, "10:30:00", 7))],
         lambda: loads.start_hourly(inbox.stream("load_history"), store, schedule),
     )
-    hours = store.read(loads.HOURLY_LOADS).drop("delivery")
+    hours = store.read(loads.HOURLY_LOADS)
     assert_rows(hours, ("2021-01-04 10:00:00", 3, 1, 7), ("2021-01-04 11:00:00", 1, 0, 5))
 
 
@@ -135,3 +135,62 @@ def test_runs_and_loads_match_whichever_comes_first(spark, store, inbox, schedul
         loads.run_load_delays(store).drop("service_id"),
         *[(1, 3, 0, 3600), (2, 1, 1, 1), (3, 0, None, None)],
     )
+
+
+def test_a_run_registered_after_the_start_is_routed_by_its_window(spark, store, inbox, tmp_path):
+    registered = []
+
+    def read_runs():
+        return frame(spark, "service_id STRING, sync_id BIGINT, run_date DATE", *registered)
+
+    schedule = Schedule(str(tmp_path / "checkpoint"), every="100 milliseconds")
+    query = sync.start_routing(inbox.stream("pos_items"), POS_ITEMS, read_runs, store, schedule)
+    registered.append(("a", 1, "2021-01-10"))
+    days = ["2021-01-04", "2021-01-05", "2021-01-10", "2021-01-11", None]
+    inbox.deliver("pos_items", items(spark, *(("a", 1, day) for day in days), ("b", 1, days[2])))
+    query.processAllAvailable()
+    query.stop()
+    assert_rows(store.read("pos_items").select("sale_date"), (days[1],), (days[2],))
+    assert_rows(
+        store.read("pos_items_quarantine").select("sale_date", "arrival"),
+        *[(days[0], "late"), (days[3], "future"), (None, "undated"), (days[2], "no_run")],
+    )
+
+
+def test_the_latest_load_goes_by_time_and_then_by_name(spark, store, inbox, schedule):
+    inbox.replay(
+        [
+            history(spark, (2, "11:00:00", 1)),
+            history(spark, (1, "11:00:00", 1), (3, "10:00:00", 1)),
+        ],
+        lambda: loads.start_freshness(inbox.stream("load_history"), store, schedule),
+    )
+    assert_rows(store.read(loads.LATEST_LOADS).select("table_name", "sync_id"), ("t", 2))
+
+
+@pytest.mark.parametrize("name", [loads.DISTINCT_LOADS, loads.LOAD_SESSIONS, loads.RUN_EVENTS])
+def test_a_delivery_opens_no_file_of_a_distant_day(spark, store, inbox, tmp_path, name):
+    def start():
+        job = inbox.stream("load_history"), store, Schedule(str(tmp_path / "checkpoint"))
+        if name == loads.RUN_EVENTS:
+            return loads.start_run_matching(inbox.stream("sync_runs"), *job)
+        return (loads.start_hourly if name == loads.DISTINCT_LOADS else loads.start_sessions)(*job)
+
+    (today,) = history(spark, (1, "10:00:00", 1)).values()
+    shifted = "stack(2, loaded_at - INTERVAL 3 DAYS, loaded_at + INTERVAL 3 DAYS) AS loaded_at"
+    inbox.replay([{"load_history": today.selectExpr("file_name", shifted, "bytes_loaded")}], start)
+    with spoiled(*Path(store.location(name).path).glob("table_part=*/part-*")):
+        inbox.replay([{"load_history": today}], start)
+    assert store.read(name).count() == 3
+
+
+def test_a_late_load_finds_a_session_that_ends_days_later(spark, store, inbox, schedule):
+    (first,) = history(spark, (1, "10:00:00", 1)).values()
+    steady = "sequence(loaded_at, loaded_at + INTERVAL 3 DAYS, INTERVAL 30 MINUTES)"
+    burst = first.selectExpr("file_name", f"explode({steady}) AS loaded_at", "bytes_loaded")
+    inbox.replay(
+        [{"load_history": burst}, history(spark, (1, "09:30:00", 1))],
+        lambda: loads.start_sessions(inbox.stream("load_history"), store, schedule),
+    )
+    sessions = store.read(loads.LOAD_SESSIONS).select("first_load_at", "loads")
+    assert_rows(sessions, ("2021-01-04 09:30:00", 146))

@@ -13,7 +13,7 @@ from nightload.reports.sales import business_date_report
 from nightload.sources.landing import IncompleteExtract
 from nightload.sources.store import TableStore
 from nightload.specs import ARTICLE_KEYS, ARTICLES, POS_ITEMS
-from tests.support import assert_rows, data_files, frame, items, land, open_shops, table
+from tests.support import assert_rows, data_files, frame, items, land, open_shops, spoiled, table
 
 REPORTS = {"business_dates": business_date_report}
 
@@ -79,8 +79,10 @@ class TestOneNight:
     def test_untouched_days_keep_their_files(self, night):
         _, warehouse, before = night
         kept = before & data_files(warehouse.location("pos_items"))
+        # The second of these is the bucket of service c, whose run was refused.
         assert {file.split("/")[0] for file in kept} == {
             "sale_date=2020-12-01",
+            "sale_date=2021-01-02",
             "sale_date=__HIVE_DEFAULT_PARTITION__",
         }
 
@@ -161,7 +163,7 @@ def test_a_window_sync_does_not_open_older_days(spark, landing, store):
     stored = items(spark, ("a", None, "2020-12-01"), ("a", None, "2021-01-03"))
     store.create("pos_items", stored, POS_ITEMS.layout)
     # This file is spoiled on purpose, so that reading it would fail the job.
-    (old,) = Path(store.location("pos_items").path).glob("sale_date=2020-12-01/part-*")
+    (old,) = Path(store.location("pos_items").path).glob("sale_date=2020-12-01/*/part-*")
     old.write_text("not Parquet")
 
     land(landing, [(1, "a", {"pos_items": "5"})], pos_items=items(spark, ("a", 1, "2021-01-04")))
@@ -169,6 +171,17 @@ def test_a_window_sync_does_not_open_older_days(spark, landing, store):
     assert_rows(till_rows(store).where("sale_date > '2020-12-01'"), ("a", 1, "2021-01-04"))
 
 
+def test_one_services_full_run_neither_opens_nor_rewrites_other_buckets(spark, landing, store):
+    open_shops(store, {"service_id": "a"}, {"service_id": "c"})
+    store.create("pos_items", items(spark, ("c", None, "2021-01-03")), POS_ITEMS.layout)
+    (others,) = Path(store.location("pos_items").path).rglob("part-*")
+    store.append("pos_items", items(spark, ("a", None, "2021-01-03"), ("a", None, "2020-01-01")))
+    land(landing, [(1, "a", {"pos_items": "-1"})], pos_items=items(spark, ("a", 1, "2021-01-03")))
+    with spoiled(others):
+        run_sync(landing, store, [POS_ITEMS])
+    assert_rows(till_rows(store), ("a", 1, "2021-01-03"), ("c", None, "2021-01-03"))
+
+
 def test_a_listed_table_that_was_never_landed_is_not_taken_for_empty(spark, landing, store):
     open_shops(store, {"service_id": "a"})
     store.create("pos_items", items(spark, ("a", None, "2021-01-03")), POS_ITEMS.layout)
@@ -188,6 +201,7 @@ def test_a_batch_is_loaded_once_its_run_is_registered(spark, landing, store):
     land(landing, [(1, "a", {"pos_items": "5"})], pos_items=upgraded)
     run_sync(landing, store, [POS_ITEMS])
     assert_rows(store.read("pos_items").select("sync_id", "terrace"), (1, "north"))
+    assert_rows(store.read("pos_items_quarantine"))
     assert_rows(
         store.read(AUDIT_LOG).select("phase", "id", "message"),
         *[("pre", 1, MISMATCH), ("pre", 2, "ok"), ("post", 1, "ok")],
