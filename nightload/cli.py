@@ -6,6 +6,7 @@ from datetime import date, datetime
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nightload.functions.dates import MONTH_NAMES
@@ -18,8 +19,9 @@ from nightload.plans.extract import backfill, run_manifest, submit_run
 from nightload.plans.file_loads import load_csv_files
 from nightload.plans.fleet import extract_fleet
 from nightload.plans.reporting_dates import expose_reporting_dates
+from nightload.plans.settings import change_settings, set_zone
 from nightload.plans.setup import SETTINGS_TABLES, build_calendar, initial_load, install
-from nightload.plans.sync import SyncJob, post_load, pre_load, run_sync
+from nightload.plans.sync import SyncJob, post_load, pre_load, recover_refused, run_sync
 from nightload.session import build_session
 from nightload.sources.catalog import create_views
 from nightload.sources.databases import FILE_KINDS, Source, open_source
@@ -44,7 +46,7 @@ OPTIONS = {
     "warehouse": {"required": True, "help": "folder of the warehouse"},
     "landing": {"required": True, "help": "folder of the landing area"},
     "settings": {"required": True, "help": "folder with services, stores and code_map tables"},
-    "tables": {"help": "JSON file of table settings; by default the four standard tables"},
+    "tables": {"help": "JSON file of table settings; by default, the four standard tables' own"},
     "report": {**_PAIRS, "metavar": "TABLE=MODULE:FUNCTION", "help": "report to rebuild"},
     "manifest": {"required": True, "help": "JSON manifest file"},
     "keys": {"help": "JSON file that declares primary keys"},
@@ -52,6 +54,9 @@ OPTIONS = {
     "kind": {"choices": [*FILE_KINDS, "jdbc"], "default": "parquet", "help": "kind of source"},
     "option": {**_PAIRS, "metavar": "NAME=VALUE", "help": "option for Spark's reader"},
     "split-by": {**_PAIRS, "metavar": "TABLE=COLUMN", "help": "column to divide a JDBC read by"},
+    "columns": {**_PAIRS, "metavar": "TABLE=DDL", "help": "types of a CSV or JSON table"},
+    "requests": {"required": True, "help": "Parquet table of service_id and new settings"},
+    "zone": {"required": True, "help": "an IANA name, or an offset such as -06:00"},
     "as-of": {**_DATE, "help": "the date that DATE() stands for"},
     "first-day": {**_DATE, "required": True},
     "last-day": {**_DATE, "required": True},
@@ -72,7 +77,7 @@ OPTIONS = {
     "data": {"required": True, "help": "folder of Parquet tables"},
     "output": {"help": "new folder to write the result to, instead of showing its first rows"},
 }
-SOURCE = "source kind option split-by"
+SOURCE = "source kind option split-by columns"
 
 
 class Commands:
@@ -88,6 +93,16 @@ class Commands:
         given = [name for name in SETTINGS_TABLES if folder.location(name).exists()]
         install(self._store("warehouse"), {name: folder.read(name) for name in given})
 
+    def change_settings(self) -> DataFrame:
+        """Add services, or change their zones, working days, date overrides and other settings."""
+        requests = self.spark.read.parquet(self.args.requests)
+        return change_settings(self._store("warehouse"), requests)
+
+    def set_zone(self) -> None:
+        """Set the time zone of one service and of its store, adding the service if it is absent."""
+        service = self.spark.range(1).select(F.lit(self.args.service_id).alias("service_id"))
+        set_zone(self._store("warehouse"), service, self.args.zone)
+
     def initial_load(self) -> None:
         """Create the absent replicated tables from a source that has all services' history."""
         for table in self._tables():
@@ -132,6 +147,11 @@ class Commands:
         """Validate, purge, load and finalise every waiting run."""
         run_sync(self._store("landing"), self._store("warehouse"), self._tables(), self._reports())
 
+    def recover(self) -> None:
+        """Apply quarantined runs whose service or time zone has since been put right."""
+        stores = self._store("landing"), self._store("warehouse")
+        recover_refused(*stores, self._tables(), self._reports())
+
     def pre_load(self) -> DataFrame:
         """Clear the rows that one run is about to re-send."""
         pre_load(self._store("landing"), self._store("warehouse"), self._tables(), self._call())
@@ -172,7 +192,7 @@ class Commands:
 
     def _source(self) -> Source:
         args = self.args
-        settings = dict(args.option), dict(args.split_by)
+        settings = dict(args.option), dict(args.split_by), dict(args.columns)
         return open_source(self.spark, args.kind, args.source, *settings)
 
     def _tables(self) -> Sequence[TableSpec]:
@@ -193,6 +213,8 @@ class Commands:
 
 COMMANDS = {
     Commands.setup: "settings warehouse",
+    Commands.change_settings: "requests warehouse output",
+    Commands.set_zone: "warehouse service-id zone",
     Commands.initial_load: f"{SOURCE} tables warehouse",
     Commands.calendar: "warehouse first-day last-day language",
     Commands.extract: f"manifest keys {SOURCE} as-of landing",
@@ -201,6 +223,7 @@ COMMANDS = {
     Commands.extract_fleet: f"warehouse registry {SOURCE} landing output",
     Commands.load_files: "files schema landing table",
     Commands.sync: "landing warehouse tables report",
+    Commands.recover: "landing warehouse tables report",
     Commands.pre_load: "landing warehouse tables service-id sync-id output",
     Commands.post_load: "landing warehouse report service-id sync-id output",
     Commands.stream: "inbox landing warehouse tables report checkpoint every",

@@ -11,11 +11,19 @@ from nightload.sources.locations import Location
 from nightload.sources.manifest import ManifestError
 from nightload.sources.store import is_table_name
 
+# Text formats are read as text unless a schema is declared. Guessing types would drop leading zeros
+# and digits, and could guess differently on another night.
 FILE_KINDS = {
     "parquet": {},
     "orc": {},
-    "json": {},
-    "csv": {"header": "true", "inferSchema": "true", "multiLine": "true", "escape": '"'},
+    "json": {"primitivesAsString": "true", "mode": "FAILFAST"},
+    "csv": {
+        "header": "true",
+        "enforceSchema": "false",
+        "multiLine": "true",
+        "escape": '"',
+        "mode": "FAILFAST",
+    },
 }
 
 
@@ -42,19 +50,25 @@ class FrameSource:
 
 @dataclass(frozen=True)
 class FileSource:
-    """Tables exported to ``<location>/<table>`` or ``<location>/<table>.<kind>``, in any case."""
+    """Tables exported to ``<location>/<table>`` or ``<location>/<table>.<kind>``, in any case.
+
+    Attributes:
+        options: Options for Spark's reader.
+        schemas: The columns of some tables, as DDL. A value that doesn't fit fails the extract.
+    """
 
     spark: SparkSession
     kind: str
     location: str
     options: Mapping[str, str] = field(default_factory=dict)
+    schemas: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, table: str) -> DataFrame:
         folder = Location(self.spark, self.location)
         for name in folder.children():
             if name.lower() in (table, f"{table}.{self.kind}"):
-                options = {**FILE_KINDS[self.kind], **self.options}
-                return self.spark.read.load((folder / name).path, self.kind, **options)
+                reader = self.spark.read.options(**FILE_KINDS[self.kind] | dict(self.options))
+                return reader.load((folder / name).path, self.kind, self.schemas.get(table))
         raise UnknownTable(f"{self.location} has no table {table}")
 
 
@@ -112,10 +126,12 @@ def open_source(
     location: str,
     options: Mapping[str, str] | None = None,
     split_by: Mapping[str, str] | None = None,
+    schemas: Mapping[str, str] | None = None,
 ) -> Source:
     """A source from its settings: a file format and a folder, or ``jdbc`` and a URL."""
     if kind == "jdbc":
         return JdbcSource(spark, location, options or {}, split_by or {})
     if kind not in FILE_KINDS:
         raise ValueError(f"unknown kind of source {kind!r}; use jdbc or one of {list(FILE_KINDS)}")
-    return FileSource(spark, kind, str(location), options or {})
+    schemas = {table.lower(): columns for table, columns in (schemas or {}).items()}
+    return FileSource(spark, kind, str(location), options or {}, schemas)

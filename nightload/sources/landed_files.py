@@ -14,7 +14,6 @@ CSV_DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -40,10 +39,29 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Add the rows to a landing folder as new files."""
-    rows.write.options(**CSV_DIALECT, maxRecordsPerFile=MAX_ROWS_PER_CSV).csv(folder, mode="append")
+    writer = rows.write.options(**CSV_DIALECT, lineSep="\n", maxRecordsPerFile=MAX_ROWS_PER_CSV)
+    writer.csv(folder, mode="append")
 
 
-def read_csv(spark: SparkSession, paths: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def check_headers(spark: SparkSession, paths: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Per ``file_name`` that isn't empty, its ``line_end`` and whether its header ``fits``."""
+    lines = spark.read.text(_literal(paths), lineSep="\n").where("_metadata.file_block_start = 0")
+    names = F.lower(F.translate("header", '\ufeff"\r', ""))
+    return (
+        lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("no"))
+        .groupBy(F.col("file_path").alias("file_name"))
+        .agg(F.expr("min_by(value, no) AS header"))
+        .select(
+            "file_name",
+            F.when(F.col("header").endswith("\r"), "\r\n").otherwise("\n").alias("line_end"),
+            (names == ",".join(columns).lower()).alias("fits"),
+        )
+    )
+
+
+def read_csv(
+    spark: SparkSession, paths: Sequence[str], columns: Sequence[str], line_end: str = "\n"
+) -> DataFrame:
     """The declared columns as text, with ``file_name``.
 
     A row with too few or too many values is also shown whole in ``malformed_row``. A file whose
@@ -52,12 +70,16 @@ def read_csv(spark: SparkSession, paths: Sequence[str], columns: Sequence[str])
     schema = ", ".join(f"`{column}` STRING" for column in [*columns, "malformed_row"])
     reader = spark.read.schema(schema).options(
         **CSV_DIALECT,
+        lineSep=line_end,
         multiLine=True,
         enforceSchema=False,
         columnNameOfCorruptRecord="malformed_row",
         # By default "" is read as null too. A marker that no file holds keeps the two apart.
         nullValue=uuid4().hex,
     )
-    # Spark takes every path for a glob pattern.
-    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
-    return reader.csv(literal_paths).withColumn("file_name", F.expr("_metadata.file_path"))
+    return reader.csv(_literal(paths)).withColumn("file_name", F.expr("_metadata.file_path"))
+
+
+def _literal(paths: Sequence[str]) -> list[str]:
+    """Spark takes every path for a glob pattern."""
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]

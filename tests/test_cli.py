@@ -1,13 +1,20 @@
 """One shop's first night, from the command line."""
 
+import pytest
+
 from nightload.cli import main
 from tests.support import assert_rows, frame, manifest
 
 
-def test_set_up_extract_sync_and_report(spark, tmp_path):
-    def run(command: str, *others: str, **folders: str) -> None:
+@pytest.fixture
+def run(spark, tmp_path):
+    def run_command(command: str, *others: str, **folders: str) -> None:
         main([command, *others, *(f"--{name}={tmp_path / to}" for name, to in folders.items())])
 
+    return run_command
+
+
+def test_set_up_extract_sync_and_report(spark, tmp_path, run):
     services = frame(spark, "service_id STRING, timezone STRING", ("a", "America/Mexico_City"))
     services.write.parquet(str(tmp_path / "settings" / "services.parquet"))
     (tmp_path / "shop").mkdir()
@@ -21,19 +28,37 @@ def test_set_up_extract_sync_and_report(spark, tmp_path):
     run("setup", settings="settings", warehouse="dw")
     run("calendar", "--first-day=2024-01-01", "--last-day=2024-12-31", warehouse="dw")
     source = {"manifest": "manifest.json", "source": "shop"}
-    run("extract", "--kind=csv", "--as-of=2024-01-22", **source, landing="tonight")
+    types = "--columns=sales=date DATE, amount INT"
+    run("extract", "--kind=csv", types, "--as-of=2024-01-22", **source, landing="tonight")
     ids = "--service-id=a", "--sync-id=1"
     run("submit", *ids, "--at=2024-01-23T03:30:00", extract="tonight", landing="landing")
     report = "--report=business_dates=nightload.reports.sales:business_date_report"
     run("sync", report, landing="landing", warehouse="dw", tables="tables.json")
-    question = """SELECT service_date(service_id) AS today, amount FROM sales
-                  WHERE date = relative_date(service_id, 'yesterday', NULL)"""
+    question = """SELECT service_date(service_id) today, sync_date(service_id) loaded, amount
+                  FROM sales WHERE date = relative_date(service_id, 'yesterday', NULL)"""
     run("sql", f"--text={question}", warehouse="dw", output="answer")
 
-    assert_rows(spark.read.parquet(str(tmp_path / "answer")), *[("2024-01-22", 20)] * 2)
+    answer = spark.read.parquet(str(tmp_path / "answer"))
+    assert_rows(answer, *[("2024-01-22", "2024-01-22", 20)] * 2)
     assert_rows(spark.table("business_dates"), ("a", "2024-01-22", "2024-01-22"))
 
 
+def test_csv_values_stay_exact_and_keyed_over_nights_of_which_one_is_empty(tmp_path, store, run):
+    (tmp_path / "shop").mkdir()
+    (tmp_path / "manifest.json").write_text(manifest({"table": "PRICES"}))
+    (tmp_path / "keys.json").write_text('[{"table": "PRICES", "primaryKey": ["CODE"]}]')
+    run("setup", settings="none", warehouse="warehouse")
+    run("set-zone", "--service-id=a", "--zone=UTC", warehouse="warehouse")
+    for night, lines in enumerate(["007,1\n7,1234567890123456.78\n", "", "007,2.50\n"], start=1):
+        (tmp_path / "shop" / "PRICES.csv").write_text(f"CODE,PRICE\n{lines}")
+        settings = {"manifest": "manifest.json", "keys": "keys.json", "source": "shop"}
+        run("extract", "--kind=csv", **settings, landing="tonight")
+        ids = "--service-id=a", f"--sync-id={night}", "--at=2024-01-23"
+        run("submit", *ids, extract="tonight", landing="landing")
+        run("sync", landing="landing", warehouse="warehouse")
+    assert_rows(store.read("prices"), ("a", 1, "7", "1234567890123456.78"), ("a", 3, "007", "2.50"))
+
+
 def test_a_ready_made_query_is_run_by_name(spark, data_dir, capsys):
     main(["query", "--name=estimates.edit_lag_quantiles", f"--data={data_dir}"])
     assert "p99_days" in capsys.readouterr().out

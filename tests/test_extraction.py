@@ -165,8 +165,13 @@ def test_a_snapshot_takes_its_schema_from_the_source(spark, landing, tmp_path, k
     rows = [(1, 'señal, "x"\ny'), (1, 'señal, "x"\ny'), (2, None)]
     writer = frame(spark, "id BIGINT, note STRING", *rows).write
     writer.save(str(tmp_path / "source" / f"NOTES.{kind}"), kind, header=True, escape='"')
-    assert snapshot(open_source(spark, kind, tmp_path / "source"), "notes", landing) == 3
+    typed = open_source(spark, kind, tmp_path / "source", schemas={"NOTES": "id LONG, note STRING"})
+    assert snapshot(typed, "notes", landing) == 3
     assert_rows(landing.read("notes"), *rows)
+    assert snapshot(open_source(spark, kind, tmp_path / "source"), "notes", landing) == 3
+    assert_rows(
+        landing.read("notes"), *((i if kind == "orc" else str(i), note) for i, note in rows)
+    )
 
 
 def test_a_large_database_table_is_read_in_ranges():

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from nightload.operators.conform import ColumnRule
 from nightload.plans.file_loads import load_csv_files, update_ledger
 from nightload.sources.landed_files import read_csv, write_csv
+from nightload.sources.landing import BY_RUN
 from nightload.sources.scratch import Scratch
 from tests.support import assert_rows, frame
 
@@ -59,6 +60,31 @@ def test_unreadable_rows_are_quarantined_and_files_are_loaded_once(store, inbox)
     assert_rows(history, ("a", 1), ("b", 1), ("c", 2), ("0", 3))
 
 
+def test_windows_line_ends_load_and_a_wrong_header_stops_only_its_own_file(store, tmp_path):
+    # The file with swapped columns is made up for the test.
+    files = {
+        "crlf": '\ufeffID,DAY,NOTE\r\n1,,"a\r\nb"\r\n2,,\r\n',
+        "lf": "id,day,note\n3,,c\n",
+        "swapped": "note,day,id\n4,,4\n",
+        "empty": "",
+    }
+    (tmp_path / "files").mkdir()
+    for name, text in files.items():
+        (tmp_path / "files" / name).write_bytes(text.encode())
+    assert load_csv_files(str(tmp_path / "files"), RULES, store, "t") >= 3
+    assert load_csv_files(str(tmp_path / "files"), RULES, store, "t") == 0
+    assert_rows(store.read("t").drop("day"), (1, "a\r\nb"), (2, None), (3, "c"))
+    refused = store.read("t_quarantine").selectExpr("right(file_name, 7)", "reason")
+    assert_rows(refused, ("swapped", "wrong header"))
+
+
+def test_files_cannot_be_loaded_over_a_submitted_run(spark, store, inbox):
+    store.put("t", 1, frame(spark, "id INT", (9,)), BY_RUN)
+    with pytest.raises(ValueError, match="numbered by run"):
+        load_csv_files(str(inbox), RULES, store, "t")
+    assert_rows(store.read("t"), (9,))
+
+
 def test_a_load_that_stops_before_recording_its_files_is_not_doubled(store, inbox, monkeypatch):
     def fail(*_):
         raise OSError("the storage went away")
