@@ -3,7 +3,8 @@
 Manifests are data here, yet their fields, joins and filters have to become Spark expressions.
 Fleets copy manifests from a few templates, so only the distinct *shapes* of entries are compiled.
 Which service uses which shape, with what date and limit, stays in a DataFrame that is joined to
-the source. A table is scanned once per distinct join and order, whatever the number of services.
+the source. So do the fields of an entry without a join, since they can only be the table's own.
+A table is scanned once per distinct join and order, whatever the number of services.
 """
 
 from collections import defaultdict
@@ -44,7 +45,13 @@ def planned_entries(services: DataFrame, runs: DataFrame) -> DataFrame:
         manifest_entries(services)
         .where("active")
         .join(runs.select(*CALL, "synced_at_utc", "run_date"), "service_id", "left")
-        .withColumn("fault", F.expr(fault))
+        .withColumns(
+            {
+                "fault": F.expr(fault),
+                "own_fields": F.expr("if(row_join IS NULL, field_names, NULL)"),
+                "fields": F.expr("if(row_join IS NULL, NULL, fields)"),
+            }
+        )
         .withColumn("shape", F.expr(f"if(fault IS NULL, xxhash64(to_json({shape})), NULL)"))
     )
 
@@ -64,20 +71,40 @@ def distinct_shapes(entries: DataFrame, at_a_time: int) -> Iterator[Shapes]:
         }
 
 
+def with_field_faults(entries: DataFrame, own_columns: Sequence[str]) -> DataFrame:
+    """Add whether an entry has ``bad_fields``: own ones that its table lacks, or that repeat."""
+    known = F.array_intersect("own_fields", F.lit([column.lower() for column in own_columns]))
+    return entries.withColumn("bad_fields", (F.size(known) < F.size("own_fields")).eqNullSafe(True))
+
+
 def shipped_rows(shapes: Shapes, entries: DataFrame, source: Source) -> DataFrame:
     """What the services that use these shapes of one table ship, with their run's ``sync_id``.
 
-    A column that only some of them ship is null in the rows of the others.
+    A column that a service doesn't ship is null in its rows.
     """
+    return stack(_scan(alike, entries, source) for alike in _per_scan(shapes, source))
+
+
+def failing_services(shapes: Shapes, entries: DataFrame, source: Source) -> DataFrame:
+    """The ``service_id`` of those whose filter can't be evaluated on one of their rows."""
+    # On dates, try_add turns an error anywhere in its arguments into null.
+    probe = "try_add(DATE '2000-01-01', if({}, 1, 0)) IS NULL"
+    probes = {s: replace(e, filter=probe.format(e.filter or "true")) for s, e in shapes.items()}
+    failing = (_matching(alike, entries, source) for alike in _per_scan(probes, source))
+    return stack(rows.selectExpr("_service AS service_id") for rows in failing).distinct()
+
+
+def _per_scan(shapes: Shapes, source: Source) -> Iterable[Shapes]:
+    """Group the shapes that differ only in their fields, filter and size of limit."""
     scans = defaultdict(dict)
     for shape, entry in sorted(shapes.items()):
         semi_join = joins_only_to_filter(entry, source.read(entry.table).columns)
         scans[entry.join, entry.order, entry.limit is None, semi_join][shape] = entry
-    return stack(_scan(alike, entries, source) for alike in scans.values())
+    return scans.values()
 
 
-def _scan(shapes: Shapes, entries: DataFrame, source: Source) -> DataFrame:
-    """The rows of shapes that differ only in their fields, filter and size of limit."""
+def _matching(shapes: Shapes, entries: DataFrame, source: Source) -> DataFrame:
+    """The rows that pass their own service's filter, with that service's settings."""
     common = next(iter(shapes.values()))
     table = source.read(common.table)
     settings = entries.where(_is_among("shape", shapes)).selectExpr(
@@ -86,16 +113,25 @@ def _scan(shapes: Shapes, entries: DataFrame, source: Source) -> DataFrame:
         "run_date AS _as_of",
         "shape AS _shape",
         "row_limit AS _limit",
+        "own_fields AS _fields",
     )
     filters = " ".join(f"WHEN {s}L THEN ({entry.filter or 'true'})" for s, entry in shapes.items())
-    rows = matching_rows(
+    return matching_rows(
         table.join(settings, F.expr("service_id = _service")),
-        replace(common, filter=f"CASE _shape {filters} END"),
+        # The last branch keeps a lone filter from being pushed down to other services' rows.
+        replace(common, filter=f"CASE _shape {filters} ELSE _run IS NULL END"),
         source,
         day="_as_of",
         semi_join=joins_only_to_filter(common, table.columns),
         shared=["service_id"],
-    ).withColumn("_row", _shipped_values(shapes, table.columns))
+    )
+
+
+def _scan(shapes: Shapes, entries: DataFrame, source: Source) -> DataFrame:
+    common = next(iter(shapes.values()))
+    table = source.read(common.table)
+    values = _shipped_values(shapes, table.columns)
+    rows = _matching(shapes, entries, source).withColumn("_row", values)
     if common.limit is not None:
         order = [*sort_order(common, table.columns), F.col("_row")]
         rows = _top_per_service(rows, order, max(entry.limit for entry in shapes.values()))
@@ -107,12 +143,13 @@ def _shipped_values(shapes: Shapes, own_columns: Sequence[str]) -> Column:
     for shape, entry in shapes.items():
         for name, column in shipped_columns(entry, own_columns).items():
             shippers[name.lower()][column].append(shape)
-    values = ["_service AS service_id", "_run AS sync_id"]
+    values = [F.expr("_service AS service_id"), F.expr("_run AS sync_id")]
     for name, columns in shippers.items():
         if name not in CALL:
             cases = (f"WHEN {_is_among('_shape', ids)} THEN {c}" for c, ids in columns.items())
-            values.append(f"CASE {' '.join(cases)} END AS `{name}`")
-    return F.expr(f"struct({', '.join(values)})")
+            wanted = F.isnull("_fields") | F.array_contains("_fields", name)
+            values.append(F.when(wanted, F.expr(f"CASE {' '.join(cases)} END")).alias(name))
+    return F.struct(*values)
 
 
 def _top_per_service(rows: DataFrame, order: Sequence[Column], largest_limit: int) -> DataFrame:

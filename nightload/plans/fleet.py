@@ -3,6 +3,8 @@
 import logging
 import re
 from collections import defaultdict
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date
 from functools import partial
@@ -12,12 +14,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightload.operators.extraction import QUOTED, extract, joins_of
-from nightload.operators.fleet import Shapes, distinct_shapes, planned_entries, shipped_rows
+from nightload.operators.fleet import (
+    Shapes,
+    distinct_shapes,
+    failing_services,
+    planned_entries,
+    shipped_rows,
+    with_field_faults,
+)
 from nightload.operators.manifests import unreadable_manifests
 from nightload.operators.merges import stack
 from nightload.session import concurrently
 from nightload.sources.databases import RememberedSource, Source, UnknownTable
-from nightload.sources.landing import REGISTRY, TABLE_LIST, extracting_to
+from nightload.sources.landing import REGISTRY, REPORT, TABLE_LIST, extracting_to
 from nightload.sources.literals import literal_rows
 from nightload.sources.manifest import Entry, ManifestError
 from nightload.sources.scratch import Scratch
@@ -25,8 +34,8 @@ from nightload.sources.store import TableStore, is_table_name
 
 log = logging.getLogger(__name__)
 
-REPORT = "extract_report"
-EXTRACTED = "extracted"
+EXTRACTED, INVALID, FAILING = "extracted", "invalid entry", "failing entry"
+OWNERLESS = "rows without a service"
 
 SHAPES_PER_PASS = 500
 # The SQLSTATE class of errors that values cause, such as an overflow or a failed cast.
@@ -46,8 +55,8 @@ def extract_fleet(
 ) -> DataFrame:
     """Land what each service's manifest asks for, as the batch of its run.
 
-    An entry that can't be carried out is reported and not listed in its run, so it neither stops
-    the other entries nor causes a purge.
+    An entry that can't be carried out is reported and not listed in its run, so it causes no
+    purge. It stops neither its service's other entries nor the same entry of other services.
 
     Args:
         services: ``service_id`` and ``manifest``.
@@ -57,10 +66,11 @@ def extract_fleet(
 
     Returns:
         The report: the ``status`` and ``landed_rows`` of every active entry, and a row with
-        ``entry_no`` 0 for every unreadable manifest.
+        ``entry_no`` 0 for every unreadable manifest. A table's rows that belong to no service,
+        and so to no extract, are counted as ``ownerless_rows`` in one more row.
     """
     with extracting_to(landing), Scratch(landing.spark) as scratch:
-        job = _FleetExtract(scratch.save(planned_entries(services, runs)), source, landing)
+        job = _FleetExtract(scratch.save(planned_entries(services, runs)), source, landing, scratch)
         for shapes in distinct_shapes(job.entries, SHAPES_PER_PASS):
             job.land(shapes)
         job.describe(unreadable_manifests(services))
@@ -68,14 +78,16 @@ def extract_fleet(
 
 
 class _FleetExtract:
-    """An extract under way: the tables that it has landed and the shapes that it has refused."""
+    """An extract under way: the tables that it has landed, and what it has refused and why."""
 
-    def __init__(self, entries: DataFrame, source: Source, landing: TableStore):
+    def __init__(self, entries: DataFrame, source: Source, landing: TableStore, scratch: Scratch):
         self.entries = entries
         self.source = RememberedSource(source)
         self.landing = landing
+        self.scratch = scratch
         self.tables: set[str] = set()
         self.refusals: dict[int, str] = {}
+        self.failures = [_failed(entries.limit(0), FAILING)]
 
     def land(self, shapes: Shapes) -> None:
         per_table = defaultdict(dict)
@@ -88,54 +100,101 @@ class _FleetExtract:
             if refusal := _refusal(entry, self.source):
                 self.refusals[shape] = refusal
         if sound := {shape: shapes[shape] for shape in shapes if shape not in self.refusals}:
-            self._write(table, sound)
-
-    def _write(self, table: str, shapes: Shapes) -> None:
-        """Write all shapes at once. If a filter fails on some row, halve them to single it out."""
+            entries = with_field_faults(
+                self.entries.where(F.col("shape").isin(*sound)), self.source.read(table).columns
+            )
+            self.failures.append(_failed(entries.where("bad_fields"), INVALID))
+            self._write(table, sound, entries.where("NOT bad_fields"))
+
+    def _write(self, table: str, shapes: Shapes, entries: DataFrame) -> None:
+        """Write all services at once, less those on whose rows a filter fails.
+
+        One more scan finds all of those. Only a failing join has to be singled out by halving.
+        """
+        if self._written(table, shapes, entries):
+            return
+        with _unless_data_error(table):
+            failing = self.scratch.save(failing_services(shapes, entries, self.source))
+            self.failures.append(_failed(entries.join(failing, "service_id"), FAILING))
+            entries = entries.join(failing, "service_id", "left_anti")
+        self._write_in_halves(table, shapes, entries)
+
+    def _write_in_halves(
+        self, table: str, shapes: Shapes, entries: DataFrame, seed: int = 0
+    ) -> None:
+        if self._written(table, shapes, entries):
+            return
+        if entries.count() <= 1:
+            self.failures.append(_failed(entries, FAILING))
+            return
+        is_first = F.xxhash64("service_id", F.lit(seed)) < 0
+        for half in (is_first, ~is_first):
+            self._write_in_halves(table, shapes, entries.where(half), seed + 1)
+
+    def _written(self, table: str, shapes: Shapes, entries: DataFrame) -> bool:
         write = self.landing.append if table in self.tables else self.landing.replace
-        try:
-            write(table, shipped_rows(shapes, self.entries, self.source))
+        with _unless_data_error(table):
+            write(table, shipped_rows(shapes, entries, self.source))
             self.tables.add(table)
-        except PySparkException as error:
-            if not (error.getSqlState() or "").startswith(DATA_ERROR):
-                raise
-            listed = list(shapes.items())
-            if len(listed) == 1:
-                log.warning("skipping a manifest entry of %s: %s", table, error.getMessage())
-                self.refusals.update(dict.fromkeys(shapes, "failing entry"))
-            else:
-                self._write(table, dict(listed[::2]))
-                self._write(table, dict(listed[1::2]))
+            return True
+        return False
 
     def describe(self, unreadable: DataFrame) -> None:
         """Write the registry and table list of the extracted entries, and the report on all."""
         refusals = [{"shape": shape, "refusal": text} for shape, text in self.refusals.items()]
         refused = literal_rows(self.landing.spark, refusals, "shape BIGINT, refusal STRING")
-        judged = self.entries.join(refused, "shape", "left").withColumn(
-            "status", F.expr(f"coalesce(fault, refusal, '{EXTRACTED}')")
+        judged = self.scratch.save(
+            self.entries.join(refused, "shape", "left")
+            .join(stack(self.failures), ["service_id", "entry_no"], "left")
+            .withColumn("status", F.expr(f"coalesce(fault, refusal, failure, '{EXTRACTED}')"))
         )
         extracted = judged.where(f"status = '{EXTRACTED}'")
         report = [
             extracted.join(self._row_counts(), ["service_id", "table_name"], "left"),
             judged.where(f"status <> '{EXTRACTED}'"),
             unreadable.selectExpr("service_id", "0 AS entry_no", "'unreadable manifest' AS status"),
+            self._ownerless_rows().selectExpr("*", "0 AS entry_no", f"'{OWNERLESS}' AS status"),
         ]
+        counts = [f"coalesce({name}, 0) AS {name}" for name in ("landed_rows", "ownerless_rows")]
         entry = ["service_id", "entry_no", "table_name", "sync_id", "run_date", "status"]
         listing = ["bigint(entry_no) AS row_id", "sync_id", "table_name", "comment1", "comment2"]
         self.landing.replace_all(
             {
                 REGISTRY: extracted.select("sync_id", "service_id", "synced_at_utc").distinct(),
                 TABLE_LIST: extracted.selectExpr(*listing),
-                REPORT: stack(report).selectExpr(*entry, "coalesce(count, 0) AS landed_rows"),
+                REPORT: stack(report).selectExpr(*entry, *counts),
             }
         )
 
     def _row_counts(self) -> DataFrame:
+        landed = self._rows_of(self.landing).groupBy("service_id", "table_name")
+        return landed.agg(F.expr("count(*) AS landed_rows"))
+
+    def _ownerless_rows(self) -> DataFrame:
+        ownerless = self._rows_of(self.source).where("service_id IS NULL").groupBy("table_name")
+        return ownerless.agg(F.expr("count(*) AS ownerless_rows"))
+
+    def _rows_of(self, tables: Source) -> DataFrame:
         rows = [literal_rows(self.landing.spark, [], "service_id STRING, table_name STRING")] + [
-            self.landing.read(name).selectExpr("service_id", f"'{name}' AS table_name")
+            tables.read(name).selectExpr("service_id", f"'{name}' AS table_name")
             for name in sorted(self.tables)
         ]
-        return stack(rows).groupBy("service_id", "table_name").count()
+        return stack(rows)
+
+
+def _failed(entries: DataFrame, failure: str) -> DataFrame:
+    return entries.select("service_id", "entry_no", F.lit(failure).alias("failure"))
+
+
+@contextmanager
+def _unless_data_error(table: str) -> Iterator[None]:
+    """Go on after the block if one of the table's values made it fail."""
+    try:
+        yield
+    except PySparkException as error:
+        if not (error.getSqlState() or "").startswith(DATA_ERROR):
+            raise
+        log.warning("a manifest entry fails on a row of %s: %s", table, error.getMessage())
 
 
 def _refusal(entry: Entry, source: Source) -> str | None:
@@ -152,7 +211,7 @@ def _refusal(entry: Entry, source: Source) -> str | None:
         return "unknown table"
     except ManifestError as error:
         log.warning("skipping a manifest entry: %s", error)
-        return "invalid entry"
+        return INVALID
     return None
 
 

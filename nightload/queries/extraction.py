@@ -133,7 +133,7 @@ def fleet_source(data: Dataset) -> FrameSource:
         tables[name] = balances.drop("sync_id", "table_name")
     tables["ticket_headers"] = data.read("ticket_headers")
     issuers = data.read("ticket_headers").select("ticket_id", "service_id")
-    tables["ticket_lines"] = data.read("ticket_lines").join(issuers, "ticket_id")
+    tables["ticket_lines"] = data.read("ticket_lines").join(issuers, "ticket_id", "left")
     return FrameSource(tables)
 
 

@@ -7,6 +7,7 @@ from dataclasses import replace
 
 import pytest
 
+from nightload.operators.fleet import planned_entries
 from nightload.plans import fleet
 from nightload.plans.sync import run_sync
 from nightload.queries.common_sql import RUNS
@@ -106,6 +107,44 @@ def test_a_fleet_extract_can_be_synced_and_failed_entries_purge_nothing(spark, l
     assert_rows(synced, ("east", 4), ("east", 5), ("east", 5), ("sly", -1))
 
 
+@pytest.mark.parametrize(
+    "entry",
+    [
+        {"filter": "CAST(code AS INT) > 0"},
+        {"join": "JOIN numbers ON numbers.n = CAST(tags.code AS INT)"},
+    ],
+    ids=["filter", "join"],
+)
+def test_one_shops_bad_row_stops_no_other_shop_with_the_same_entry(spark, landing, entry):
+    # The unreadable code is made up for the test.
+    tags = [("a", "1"), ("b", "1"), ("c", "1"), ("c", "n/d"), (None, "1")]
+    numbers = [(service, 1) for service in "abc"]
+    given = {"tags": ("code STRING", tags), "numbers": ("n INT", numbers)}
+    source = {
+        name: frame(spark, f"service_id STRING, {c}", *rows) for name, (c, rows) in given.items()
+    }
+    services, runs = shops(spark, dict.fromkeys("abc", entry | {"table": "tags"}))
+    report = fleet.extract_fleet(services, runs, FrameSource(source), landing)
+    assert_rows(
+        report.select("service_id", "status", "landed_rows", "ownerless_rows"),
+        *[("a", "extracted", 1, 0), ("b", "extracted", 1, 0), ("c", "failing entry", 0, 0)],
+        (None, "rows without a service", 0, 1),
+    )
+
+
+def test_field_lists_make_no_further_shapes(spark):
+    entries = {name: {"table": "tags", "fields": name} for name in "abc"}
+    assert planned_entries(*shops(spark, entries)).select("shape").distinct().count() == 1
+
+
+def shops(spark, entries: dict[str, dict]):
+    """Services with one manifest entry each, and a run for each."""
+    rows = ((service, i, manifest(entry)) for i, (service, entry) in enumerate(entries.items()))
+    services = frame(spark, "service_id STRING, sync_id BIGINT, manifest STRING", *rows)
+    dated = ["localtimestamp() AS synced_at_utc", "DATE '2024-01-22' AS run_date"]
+    return services.drop("sync_id"), services.selectExpr("service_id", "sync_id", *dated)
+
+
 SOURCE_TABLES = {
     "pos_items": "FROM pos_items WHERE sync_id IS NULL",
     "articles": "FROM articles WHERE sync_id IS NULL",
