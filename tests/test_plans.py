@@ -6,6 +6,7 @@ from contextlib import redirect_stdout
 
 import pytest
 
+from nightload.operators.codes import resolve_article_codes
 from nightload.queries import calendars, extraction, monitoring, quality, refresh, reports, runs
 from nightload.sources.layouts import Layout
 from tests.support import frame
@@ -77,3 +78,16 @@ def test_a_lookup_by_partition_value_skips_other_folders(spark, store):
     store.replace("t", frame(spark, "month DATE, n INT", ("2021-01-01", 1)), Layout(("month",)))
     plan = plan_of(store.read("t").where("month = '2021-02-01'"))
     assert "2021-02-01" in re.search("PartitionFilters: .*", plan)[0]
+
+
+def test_the_lines_of_a_hot_code_are_split_between_tasks(spark, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "8k")
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    ids = spark.range(40_000, numPartitions=8).selectExpr(
+        "id", "if(id % 20 > 0, 0, id) AS article_id"
+    )
+    lines = ids.selectExpr("*", "'a' AS service_id", "string(article_id) AS article_code")
+    resolved = resolve_article_codes(lines, lines.withColumnRenamed("article_code", "key_code"))
+    resolved.toArrow()
+    assert len(re.findall(r"\d\) SortMergeJoin\(skew=true\)", plan_of(resolved))) == 2
