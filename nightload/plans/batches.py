@@ -1,11 +1,12 @@
 """Where a sync finds the rows of its runs: in the landing area, or in the quarantine."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightload.operators.merges import stack
 from nightload.operators.runs import CALL
 from nightload.plans.admission import IS_HELD, replicated_tables
 from nightload.plans.tables import quarantine_of
@@ -25,16 +26,17 @@ class LandedBatches:
     def tables(self) -> list[str]:
         return replicated_tables(self.landing, self.landing.names())
 
-    def unseen(self, names: Sequence[str], log: DataFrame | None) -> Iterable[DataFrame]:
-        """Rows of the tables that include all those of the runs which the log doesn't know."""
-        numbers = set().union(*map(self.landing.load_numbers, filter(self._by_run, names)))
+    def unseen(self, log: DataFrame | None) -> Iterable[DataFrame]:
+        """Rows of each table that include all those of the runs which the log doesn't know."""
+        numbers = set().union(*map(self.landing.load_numbers, filter(self._by_run, self.tables())))
         runs = literal_rows(self.landing.spark, [{"sync_id": n} for n in numbers], "sync_id BIGINT")
         if log is not None:
             runs = runs.join(log, "sync_id", "left_anti")
-        return self.read(names, runs).values()
+        return self.read(runs).values()
 
-    def read(self, names: Sequence[str], runs: DataFrame) -> dict[str, DataFrame]:
+    def read(self, runs: DataFrame) -> dict[str, DataFrame]:
         """Rows of each table that include all those of the runs, whose ids may be collected."""
+        names = self.tables()
         by_run = set(filter(self._by_run, names))
         ids = [row.sync_id for row in runs.select("sync_id").collect()] if by_run else []
         batches = {}
@@ -48,28 +50,40 @@ class LandedBatches:
 
 
 class QuarantinedBatches:
-    """The rows that earlier jobs refused. Each job's lie in a folder with its number."""
+    """The rows that jobs before ``job_no`` refused. Each job's lie in a folder with its number."""
 
-    def __init__(self, warehouse: TableStore):
+    def __init__(self, warehouse: TableStore, job_no: int):
         self.warehouse = warehouse
+        self.job_no = job_no
+        self._is_earlier = F.col(FOLDER).cast("bigint") < job_no
 
     def tables(self) -> list[str]:
         names = self.warehouse.tables()
         return replicated_tables(self.warehouse, (n for n in names if quarantine_of(n) in names))
 
-    def read(self, names: Sequence[str], runs: DataFrame) -> dict[str, DataFrame]:
-        return {name: self.warehouse.read(quarantine_of(name)).drop("reason") for name in names}
+    def complete(
+        self, landed: Mapping[str, DataFrame], names: Sequence[str]
+    ) -> dict[str, DataFrame]:
+        """The landed batches of these tables, and the refused ones no longer among them."""
+        batches = dict(landed)
+        for name in set(names).intersection(self.tables()):
+            rows = self.warehouse.read_where(quarantine_of(name), self._is_earlier).drop("reason")
+            if name in landed:
+                still_landed = landed[name].select(*CALL).distinct()
+                rows = stack([landed[name], rows.join(still_landed, CALL, "left_anti")])
+            batches[name] = rows
+        return batches
 
-    def release(self, names: Sequence[str], judged: DataFrame, job_no: int) -> None:
+    def release(self, names: Sequence[str], judged: DataFrame) -> None:
         """Remove what earlier jobs refused of the calls that this one has judged anew."""
         warehouse, settled = self.warehouse, judged.where(f"NOT {IS_HELD}")
-        is_earlier = F.col(FOLDER).cast("bigint") < job_no
 
         def release_from(name: str) -> None:
             warehouse.recover(name)
-            earlier, own = (warehouse.read_where(name, part) for part in (is_earlier, ~is_earlier))
+            earlier = warehouse.read_where(name, self._is_earlier)
             if not earlier.join(settled, CALL, "left_semi").isEmpty():
+                own = warehouse.read_where(name, ~self._is_earlier)
                 kept = own.unionByName(earlier.join(settled, CALL, "left_anti"))
-                warehouse.merge_loads(name, job_no, kept)
+                warehouse.merge_loads(name, self.job_no, kept)
 
         concurrently(warehouse.spark, [partial(release_from, quarantine_of(n)) for n in names])

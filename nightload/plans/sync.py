@@ -86,7 +86,7 @@ class SyncJob:
         self.reports = reports or {}
         self.phases = list(phases)
         self.report_layout = report_layout
-        self.batches: LandedBatches | QuarantinedBatches = LandedBatches(landing)
+        self._landed = LandedBatches(landing)
         self._loads = self.phases == [PRE_LOAD, POST_LOAD]
 
     def run(self, calls: DataFrame | None = None, registry: DataFrame | None = None) -> None:
@@ -109,20 +109,25 @@ class SyncJob:
         if progress.has(STAGED):
             raise RuntimeError("the warehouse has an unfinished job; finish it first")
         require_complete(self.landing)
-        landed = self.batches.tables() if self._loads else None
+        names = self._batch_tables(progress) if self._loads else None
         with Scratch(self.spark) as scratch:
-            admitted = self._admit(calls, registry, landed, scratch)
+            admitted = self._admit(calls, registry, names, scratch)
             judged = progress.stage("calls", admitted.calls)
             # The first job goes ahead even without calls, to create the tables, reports and log.
             if progress.job_no > 1 and judged.isEmpty():
                 return False
-            batches = self.batches.read(landed or [], judged)
+            batches, released = self._landed.read(judged) if self._loads else {}, []
+            if names and self._judges_again(judged):
+                quarantined = QuarantinedBatches(self.warehouse, progress.job_no)
+                batches = quarantined.complete(batches, names)
+                released = sorted(set(names).intersection(quarantined.tables()))
             steps = [
                 partial(self._stage_tables, admitted.tables, batches, judged, scratch, progress),
                 partial(self._stage_state, judged, progress),
             ]
             plan, _ = concurrently(self.spark, steps)
-        progress.mark("plan", plan | {"phases": self.phases, "more": admitted.more})
+        plan |= {"phases": self.phases, "released": released, "more": admitted.more}
+        progress.mark("plan", plan)
         progress.mark(STAGED)
         return True
 
@@ -149,7 +154,7 @@ class SyncJob:
         entries = []
         if PRE_LOAD in self.phases:
             self.publish(plan["folders"])
-            QuarantinedBatches(warehouse).release(plan["released"], calls, progress.job_no)
+            QuarantinedBatches(warehouse, progress.job_no).release(plan["released"], calls)
             entries.append(entries_for(calls, PRE_LOAD))
             calls = calls.where(ACCEPTED)
         if plan["records_loads"]:
@@ -162,6 +167,9 @@ class SyncJob:
         append_audit(warehouse, stack(entries))
         progress.mark(FINISHED)
 
+    def _batch_tables(self, progress: Progress) -> list[str]:
+        return self._landed.tables()
+
     def _admit(
         self,
         calls: DataFrame | None,
@@ -177,14 +185,15 @@ class SyncJob:
         runs = date_runs(registry, warehouse.read("services"), warehouse.read("stores"))
         if calls is None:
             waiting = runs.where(f"service_id IS NOT NULL AND {NOT_APPLIED}")
-            unseen = self.batches.unseen(landed or [], log)
+            unseen = self._landed.unseen(log) if self._loads else []
             calls = stack(rows.select(*CALL) for rows in [waiting, *unseen])
         calls = calls.select(*CALL).distinct()
-        judged = validate_calls(calls, runs if log is None else with_logged_state(runs, log))
-        held = None
-        if log is not None:
-            judged = unsettled(judged, log, self.phases)
-            held = refusals(log).where(IS_HELD).join(calls, CALL, "left_anti").toDF(*CALL, "fault")
+        if log is None:
+            judged, held = validate_calls(calls, runs), None
+        else:
+            runs = with_logged_state(runs, log)
+            judged = unsettled(validate_calls(calls, runs), log, self.phases)
+            held = _still_held(log, runs).join(calls, CALL, "left_anti")
         if PRE_LOAD not in self.phases:
             return Admitted(judged, [])
         admission = Admission(landed, warehouse, self.tables)
@@ -208,8 +217,7 @@ class SyncJob:
     ) -> dict:
         """Stage all tables and their loads, and quarantine their refused rows.
 
-        Returns the ``folders`` that change in each table, the tables whose earlier quarantine has
-        rows to be ``released``, and whether the job ``records_loads``.
+        Returns the ``folders`` that change in each table, and whether the job ``records_loads``.
         """
         warehouse = self.warehouse
         for table in tables:
@@ -217,7 +225,7 @@ class SyncJob:
                 warehouse.create(table.name, batches[table.name].limit(0), table.layout)
         existing = [table for table in tables if warehouse.location(table.name).exists()]
         if not existing:
-            return {"folders": {}, "released": [], "records_loads": False}
+            return {"folders": {}, "records_loads": False}
         policies = scratch.save(run_policies(judged.where(ACCEPTED), self.landing.read(TABLE_LIST)))
 
         def refresh_of(table: TableSpec) -> TableRefresh:
@@ -260,7 +268,6 @@ class SyncJob:
         folders = concurrently(self.spark, actions)
         return {
             "folders": {table.name: changed for table, changed in zip(existing, folders)},
-            "released": [r.table.name for r in landed] if self._judges_again(judged) else [],
             "records_loads": records_loads,
         }
 
@@ -272,6 +279,21 @@ class SyncJob:
         return not judged.join(refused, CALL, "left_semi").isEmpty()
 
 
+class RecoveryJob(SyncJob):
+    """A sync of refused runs, whose tables the landing area need not have any more."""
+
+    def _batch_tables(self, progress: Progress) -> list[str]:
+        quarantined = QuarantinedBatches(self.warehouse, progress.job_no)
+        return sorted({*super()._batch_tables(progress), *quarantined.tables()})
+
+
+def _still_held(log: DataFrame, dated_runs: DataFrame) -> DataFrame:
+    """The runs that were last logged as held, with that ``fault``, unless state has passed them."""
+    state = dated_runs.select("service_id", "last_sync_id").distinct()
+    held = refusals(log).where(IS_HELD).join(state, "service_id").where(NOT_APPLIED)
+    return held.selectExpr(*CALL, "outcome AS fault")
+
+
 def _load_records(refreshes: Iterable[TableRefresh], judged: DataFrame) -> DataFrame:
     """A load history row for each run and table that loads any rows, timed as the run is."""
     loads = stack(r.loads().withColumn("table_name", F.lit(r.table.name)) for r in refreshes)
@@ -298,13 +320,12 @@ def recover_refused(
     tables: Sequence[TableSpec] = (),
     reports: Mapping[str, Report] | None = None,
 ) -> None:
-    """Apply, from quarantine, the runs that have since got a time zone or a place in the registry.
+    """Apply only the refused runs that have since got a time zone or a place in the registry.
 
-    Only the registry and table lists are read from the landing area. Rows that are loaded leave the
-    quarantine, and those that are still refused get their present reason.
+    Batches that the landing area no longer has are taken from the quarantine. Rows that are loaded
+    leave it, and those that are still refused get their present reason.
     """
-    job = SyncJob(landing, warehouse, tables, reports)
-    job.batches = QuarantinedBatches(warehouse)
+    job = RecoveryJob(landing, warehouse, tables, reports)
     if Progress(warehouse).has(STAGED):
         job.finish()
     refused = refusals(warehouse.read(AUDIT_LOG))
