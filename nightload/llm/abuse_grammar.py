@@ -34,7 +34,7 @@ ENGLISH = {
     Role.VIOLENCE: "beat burn destroy hang hurt kill murder punch shoot stab strangle",
     Role.TARGET: "her him them u ya you you're your yourself yourselves",
     Role.NEGATION: "ain't aren't don't hardly isn't never no nobody nor not wasn't won't wouldn't",
-    Role.REPORT: "accused alleged called claimed claims quoted reported said says shouted told wrote",
+    Role.REPORT: "accused alleged called claimed claims quoted reported said says told wrote",
     Role.QUOTE: '" “ ” « »',
     Role.PAUSE: ", : but",
     Role.CLAUSE_END: ". ! ? ;",
@@ -70,7 +70,8 @@ def _threat(state: tuple[int, int, float], role: int):
         return (0, 0, THREAT), Role.MATCH, weight
     if role == Role.VIOLENCE:
         return (intent, OBJECT_REACH, ANNOUNCED_THREAT if intent else THREAT), role, 1.0
-    intent, violence = INTENT_REACH if role == Role.INTENT else _fade(intent, role), _fade(violence, role)
+    intent = INTENT_REACH if role == Role.INTENT else _fade(intent, role)
+    violence = _fade(violence, role)
     return (intent, violence, weight if violence else THREAT), role, 1.0
 
 

@@ -71,7 +71,8 @@ def close_pairs(
     for round_no in range(settings.max_rounds):
         if from_cells:
             cut = partial(_cells, depth=depth, cuttings=settings.cuttings, round_no=round_no)
-            guests = nodes.mapInArrow(cut, "meeting BIGINT, node BIGINT").withColumn("fresh", F.lit(True))
+            guests = nodes.mapInArrow(cut, "meeting BIGINT, node BIGINT")
+            guests = guests.withColumn("fresh", F.lit(True))
         else:
             guests = _neighbourhoods(edges, settings.neighbours, round_no)
         proposed = _meet(steps.save(guests), nodes, edges, angle, settings, round_no, steps)
@@ -87,7 +88,9 @@ def close_pairs(
             pairs = found.where("node > other").selectExpr("node AS high", "other AS low", "cosine")
             return pairs, recall
         from_cells = True
-    raise RuntimeError(f"no settled graph after {settings.max_rounds} rounds; last recall {recall:.3f}")
+    raise RuntimeError(
+        f"no settled graph after {settings.max_rounds} rounds; last recall {recall:.3f}"
+    )
 
 
 def sides(directions: np.ndarray, planes: int, *seed: int) -> np.ndarray:
@@ -144,11 +147,12 @@ def _meet(
     room = F.pmod(F.xxhash64("node", "meeting", F.lit(round_no)), F.col("rooms"))
     to_beat = F.expr(f"if(count(*) >= {settings.neighbours}, min(cosine), NULL) AS to_beat")
     known = nodes.join(edges.groupBy("node").agg(to_beat), "node", "left").fillna({"to_beat": -1.0})
+    guest = F.struct("node", "fresh", "radius", "to_beat", "direction")
     return (
         guests.join(crowded, "meeting", "left")
         .join(steps.save(known), "node")
         .groupBy("meeting", room, F.length("direction"))
-        .agg(F.collect_list(F.struct("node", "fresh", "radius", "to_beat", "direction")).alias("guests"))
+        .agg(F.collect_list(guest).alias("guests"))
         .where("size(guests) > 1")
         .select(F.sort_array("guests").alias("guests"))
         .mapInArrow(partial(_compare_guests, angle=angle, neighbours=settings.neighbours), EDGES)
@@ -161,7 +165,8 @@ def _compare_guests(
     for batch in batches:
         *columns, packed = batch["guests"].flatten().flatten()
         columns = [column.to_numpy(zero_copy_only=False) for column in columns]
-        floats, starts = joined_bytes(packed).view(np.float32), offsets_of(byte_lengths(packed) // 4)
+        floats = joined_bytes(packed).view(np.float32)
+        starts = offsets_of(byte_lengths(packed) // floats.itemsize)
         proposals, waiting = [], 0
         for first, end in pairwise(offsets_of(pc.list_value_length(batch["guests"])).tolist()):
             directions = floats[starts[first] : starts[end]].reshape(end - first, -1)
@@ -209,10 +214,15 @@ def _best_lists(edges: DataFrame, proposed: DataFrame, neighbours: int) -> DataF
         .unionByName(proposed.withColumn("fresh", F.lit(True)))
         .repartition("node")
         .groupBy("node", "other")
-        .agg(*map(F.expr, ["max(cosine) AS cosine", "any(close) AS close", "every(fresh) AS fresh"]))
+        .agg(
+            F.max("cosine").alias("cosine"),
+            F.some("close").alias("close"),
+            F.every("fresh").alias("fresh"),
+        )
     )
     own = Window.partitionBy("node")
-    doublings = F.ceil(F.log2(F.greatest((F.count_if("close").over(own) + 1) / neighbours, F.lit(1))))
+    needed = F.greatest(F.count_if("close").over(own) + 1, F.lit(neighbours))
+    doublings = F.ceil(F.log2(needed / neighbours))
     place = F.row_number().over(own.orderBy(F.desc("close"), F.desc("cosine"), "other"))
     listed = merged.withColumn("listed", place <= neighbours * F.pow(2, doublings))
     return listed.where("listed").drop("listed")

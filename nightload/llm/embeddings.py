@@ -25,8 +25,8 @@ from nightload.operators.links import connected_components
 BALL_PLANES = 32
 DESCRIBED = """vec_id BIGINT, digest BINARY, cell BIGINT, vector ARRAY<DOUBLE>, norm DOUBLE,
                direction BINARY"""
-COSINE = """aggregate(zip_with(vector, other_vector, (x, y) -> x * y), 0D, (sum, term) -> sum + term)
-            / (norm * other_norm)"""
+DOT = "aggregate(zip_with(vector, other_vector, (x, y) -> x * y), 0D, (sum, term) -> sum + term)"
+COSINE = f"{DOT} / (norm * other_norm)"
 
 
 def embedding_duplicates(
@@ -38,7 +38,8 @@ def embedding_duplicates(
 ) -> DataFrame:
     """Link the vectors whose cosine reaches the threshold, and name the connected groups.
 
-    No link is below the threshold. The search can miss some, and says how many it found in an audit.
+    No link is below the threshold. The search can miss some, and says how many it found in an
+    audit.
 
     A vector that is null, empty or zero, or that holds a null or non-finite number, links with
     nothing, and vectors of different lengths don't link with each other. Rows without an id are
@@ -52,41 +53,30 @@ def embedding_duplicates(
     if not 0 < threshold <= 1:
         raise ValueError("the threshold is a cosine above 0")
     spark, angle = rows.sparkSession, math.acos(threshold)
-    vectors = one_per_id(rows, id_column, vector_column).select(
-        F.col("id").alias("vec_id"), F.col("row")[vector_column].cast("array<double>").alias("vector")
-    )
+    vector = F.col("row")[vector_column].cast("array<double>")
+    vectors = one_per_id(
+        rows, id_column, vector_column
+    ).select("id", vector).toDF("vec_id", "vector")
     with Steps(spark) as steps:
         usable = steps.save(vectors.mapInArrow(_describe, DESCRIBED))
         points = _in_balls(_points(usable, steps), angle / 4, steps)
-        sizes = points.groupBy("ball").agg(F.sum("weight").alias("weight"), F.max("offset").alias("radius"))
-        balls = steps.save(sizes)
+        extent = F.sum("weight").alias("weight"), F.max("offset").alias("radius")
+        balls = steps.save(points.groupBy("ball").agg(*extent))
         nodes = balls.join(points.selectExpr("point AS ball", "direction"), "ball")
         nodes = steps.save(nodes.selectExpr("ball AS node", "radius", "direction"))
         pairs, recall = close_pairs(nodes, angle, search, steps)
-
-        pairs = steps.save(
-            pairs.join(balls.toDF("high", "high_weight", "high_radius"), "high")
-            .join(balls.toDF("low", "low_weight", "low_radius"), "low")
-            .withColumn("widest", F.expr("acos(least(cosine, 1F)) + high_radius + low_radius"))
-        )
-        whole = pairs.where(F.col("widest") <= angle - SLACK)
-        single = steps.save(_member_links(pairs.where(F.col("widest") > angle - SLACK), points, threshold))
-        roots = connected_components(whole.select("high", "low").union(single.select("high", "low")))
-        linked = (
-            points.select("digest", "point", "ball")
-            .join(balls, "ball")
-            .join(steps.save(_partners(whole, "high", "low")).toDF("ball", "by_ball"), "ball", "left")
-            .join(_partners(single, "point", "other").toDF("point", "by_point"), "point", "left")
-            .join(roots.toDF("ball", "root"), "ball", "left")
-            .join(usable.select("digest", "vec_id"), "digest")
-        )
-        grouped = vectors.select("vec_id").join(linked, "vec_id", "left").selectExpr(
-            "vec_id",
-            "coalesce(weight - 1 + coalesce(by_ball, 0) + coalesce(by_point, 0), 0) AS n_links",
-            "coalesce(root, ball, vec_id) AS component_id",
+        linked = _linked_points(points, balls, pairs, threshold, steps)
+        grouped = (
+            vectors.select("vec_id")
+            .join(usable.select("digest", "vec_id").join(linked, "digest"), "vec_id", "left")
+            .selectExpr(
+                "vec_id",
+                "coalesce(n_links, 0) AS n_links",
+                "coalesce(root, vec_id) AS component_id",
+                "coalesce(root = vec_id, true) AS kept",
+            )
         )
-        marks = {"kept": F.expr("vec_id = component_id"), "audited_recall": F.lit(recall)}
-        return Steps(spark).save(grouped.withColumns(marks))
+        return Steps(spark).save(grouped.withColumn("audited_recall", F.lit(recall)))
 
 
 def _describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,6 +90,7 @@ def _describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             _, powers = np.frexp(np.abs(values[usable]).max(axis=1))
             scaled = np.ldexp(values[usable], -powers[:, None])
             norms, offsets = np.linalg.norm(scaled, axis=1), np.arange(len(scaled) + 1) * length
+            directions = (scaled / norms[:, None]).astype(np.float32)
             yield pa.record_batch(
                 {
                     "vec_id": alike["vec_id"].filter(usable),
@@ -107,19 +98,20 @@ def _describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     "cell": sides(scaled, BALL_PLANES, length) + (length << BALL_PLANES),
                     "vector": pa.ListArray.from_arrays(offsets, scaled.ravel()),
                     "norm": norms,
-                    "direction": cut_bytes((scaled / norms[:, None]).astype(np.float32).ravel(), offsets),
+                    "direction": cut_bytes(directions.ravel(), offsets),
                 }
             )
 
 
 def _points(usable: DataFrame, steps: Steps) -> DataFrame:
-    """One ``point`` per distinct vector, named by its smallest id, with its copies as ``weight``."""
-    copies = usable.groupBy("digest").agg(F.min("vec_id").alias("point"), F.count("*").alias("weight"))
-    return steps.save(usable.withColumnRenamed("vec_id", "point").join(copies.drop("digest"), "point"))
+    """One ``point`` per distinct vector: its smallest id, with its copies as ``weight``."""
+    counted = F.min("vec_id").alias("point"), F.count("*").alias("weight")
+    copies = usable.groupBy("digest").agg(*counted).drop("digest")
+    return steps.save(usable.withColumnRenamed("vec_id", "point").join(copies, "point"))
 
 
 def _in_balls(points: DataFrame, radius: float, steps: Steps) -> DataFrame:
-    """Put each point in the ``ball`` of its cell's first point if it is that near, else in its own."""
+    """Put each point in the ``ball`` of its cell's first one if that is near, else in its own."""
     firsts = points.groupBy("cell").agg(F.min("point").alias("point")).select("point")
     centres = points.join(firsts, "point").selectExpr(
         "cell", "point AS centre", "vector AS other_vector", "norm AS other_norm"
@@ -137,6 +129,33 @@ def _in_balls(points: DataFrame, radius: float, steps: Steps) -> DataFrame:
     )
 
 
+def _linked_points(
+    points: DataFrame, balls: DataFrame, pairs: DataFrame, threshold: float, steps: Steps
+) -> DataFrame:
+    """From the pairs of close balls, the ``n_links`` and group ``root`` of each ``digest``."""
+    widest = F.expr("acos(least(cosine, 1F)) + high_radius + low_radius")
+    pairs = steps.save(
+        pairs.join(balls.toDF("high", "high_weight", "high_radius"), "high")
+        .join(balls.toDF("low", "low_weight", "low_radius"), "low")
+        .withColumn("certain", widest <= math.acos(threshold) - SLACK)
+    )
+    whole = pairs.where("certain")
+    single = steps.save(_member_links(pairs.where("NOT certain"), points, threshold))
+    edges = whole.select("high", "low").union(single.select("high", "low"))
+    return (
+        points.select("digest", "point", "ball")
+        .join(balls, "ball")
+        .join(steps.save(_partners(whole, "high", "low")).toDF("ball", "by_ball"), "ball", "left")
+        .join(_partners(single, "point", "other").toDF("point", "by_point"), "point", "left")
+        .join(connected_components(edges).toDF("ball", "root"), "ball", "left")
+        .selectExpr(
+            "digest",
+            "weight - 1 + coalesce(by_ball, 0) + coalesce(by_point, 0) AS n_links",
+            "coalesce(root, ball) AS root",
+        )
+    )
+
+
 def _member_links(pairs: DataFrame, points: DataFrame, threshold: float) -> DataFrame:
     """Each ``point`` of ball ``high`` with each ``other`` of ball ``low`` that it links with."""
     members = points.select("ball", "point", "weight", "vector", "norm")

@@ -65,16 +65,10 @@ def _fingerprints(hashed: DataFrame, window: int) -> DataFrame:
     chosen = f"""array_distinct(transform(sequence(1, size(lines) - {window} + 1),
         start -> start + array_min(transform(slice(lines, start, {window}),
                                              (line, step) -> struct(line.hash, step))).step))"""
-    return (
-        hashed.where(f"size(lines) >= {window}")
-        .selectExpr(
-            "doc_id",
-            f"""inline_outer(transform({chosen}, place -> struct(
-                element_at(lines, place).hash AS fingerprint,
-                slice(lines, greatest(place - {window} + 1, 1), least(place, {window}) + {window} - 1)
-                    AS around)))""",
-        )
-    )
+    around = f"slice(lines, greatest(at - {window} + 1, 1), least(at, {window}) + {window} - 1)"
+    marks = f"transform({chosen}, at -> struct(element_at(lines, at).hash, {around}))"
+    long_enough = hashed.where(f"size(lines) >= {window}")
+    return long_enough.selectExpr("doc_id", f"inline_outer({marks}) AS (fingerprint, around)")
 
 
 def _extended(matches: DataFrame, window: int) -> DataFrame:
@@ -82,7 +76,8 @@ def _extended(matches: DataFrame, window: int) -> DataFrame:
 
     A longer match holds more fingerprints, whose extensions overlap and so cover all of it.
     """
-    extensions = f"transform(sequence(1, size(around) - {window} + 1), i -> slice(around, i, {window}))"
+    starts = f"sequence(1, size(around) - {window} + 1)"
+    extensions = f"transform({starts}, start -> slice(around, start, {window}))"
     return matches.selectExpr("doc_id", f"explode_outer({extensions}) AS lines").selectExpr(
         "lines.hash AS run", "doc_id", "lines[0].no AS top", f"lines[{window - 1}].no AS bottom"
     )
@@ -92,7 +87,9 @@ def _later_lines(runs: DataFrame, steps: Steps) -> DataFrame:
     """The lines of all but the first place of each run. Places meet that one, not each other."""
     firsts = (
         runs.groupBy("run")
-        .agg(F.expr("min(struct(doc_id, top)) AS first"), F.expr("max(struct(doc_id, top)) AS last"))
+        .agg(
+            F.expr("min(struct(doc_id, top)) AS first"), F.expr("max(struct(doc_id, top)) AS last")
+        )
         .where("first < last")
         .drop("last")
     )

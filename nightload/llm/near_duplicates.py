@@ -75,13 +75,16 @@ def _groups(texts: DataFrame, settings: MinHash) -> DataFrame:
         )
         links = _Links(steps.save(sets), settings.threshold, steps)
         roots = connected_components(links.confirm(_pairs_with_centres(seats, steps)))
-        bridges = steps.save(links.confirm(links.pairs_across(_in_mixed_buckets(seats, roots, steps))))
+        undecided = _in_mixed_buckets(seats, roots, steps)
+        bridges = steps.save(links.confirm(links.pairs_across(undecided)))
         if not bridges.isEmpty():
             roots = connected_components(roots.union(bridges))
         grouped = (
             signed.join(nodes.select("digest", "node"), "digest", "left")
             .join(roots.toDF("node", "root"), "node", "left")
-            .selectExpr("doc_id", "size AS n_shingles", "coalesce(root, node, doc_id) AS component_id")
+            .selectExpr(
+                "doc_id", "size AS n_shingles", "coalesce(root, node, doc_id) AS component_id"
+            )
             .withColumn("kept", F.expr("doc_id = component_id"))
         )
         return Steps(texts.sparkSession).save(grouped)
@@ -101,7 +104,9 @@ def _sign(batches: Iterable[pa.RecordBatch], settings: MinHash) -> Iterator[pa.R
         )
 
 
-def _list_shingles(batches: Iterable[pa.RecordBatch], settings: MinHash) -> Iterator[pa.RecordBatch]:
+def _list_shingles(
+    batches: Iterable[pa.RecordBatch], settings: MinHash
+) -> Iterator[pa.RecordBatch]:
     for batch in by_size(batches):
         sets = [found.view(np.int64) for found in shingle_sets(batch["text"], settings.words)]
         yield pa.record_batch({"node": batch["doc_id"], "shingles": pa.array(sets, HASHES)})
@@ -126,7 +131,7 @@ def _pairs_with_centres(seats: DataFrame, steps: Steps) -> DataFrame:
 
 
 def _in_mixed_buckets(seats: DataFrame, roots: DataFrame, steps: Steps) -> DataFrame:
-    """Each ``node``, with its group's ``root``, that may share a bucket with an untried stranger."""
+    """Each ``node``, with its group's ``root``, that shares a bucket with another group."""
     placed = steps.save(
         seats.where("crowd > 2")
         .join(roots.toDF("node", "root"), "node", "left")

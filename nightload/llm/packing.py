@@ -4,7 +4,6 @@ import math
 from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -78,9 +77,9 @@ def pack(
         tokenizer_file: The JSON file of a ``tokenizers`` vocabulary.
 
     Returns:
-        One row per piece of a document: ``doc_id``, ``copy_no`` from 0, its ``start`` and ``length``
-        among the ``doc_tokens``, a ``sequence_id`` that rises with the order, the ``offset`` in that
-        sequence, and the ``ids`` as little-endian 32-bit integers.
+        One row per piece of a document: ``doc_id``, ``copy_no`` from 0, its ``start`` and
+        ``length`` among the ``doc_tokens``, a ``sequence_id`` that rises with the order, the
+        ``offset`` in that sequence, and the ``ids`` as little-endian 32-bit integers.
     """
     spark = rows.sparkSession
     texts = rows.select(
@@ -97,7 +96,9 @@ def pack(
     tokenised = texts.mapInArrow(
         tokenise, "shard BIGINT, doc_id BIGINT, id_bytes INT, ids BINARY, sentences BINARY"
     )
-    return tokenised.groupBy("shard").applyInArrow(lambda shard: _pack_shard(shard, settings), PIECES)
+    return tokenised.groupBy("shard").applyInArrow(
+        lambda shard: _pack_shard(shard, settings), PIECES
+    )
 
 
 def sequences(pieces: DataFrame, length: int, pad_id: int = 0) -> DataFrame:

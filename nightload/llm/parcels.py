@@ -1,7 +1,8 @@
 """Shuffle very many tiny records as a few rows.
 
 A Spark row costs tens of bytes on top of its values, which is more than the record of one word
-window. A parcel is one row with all records of a batch that go to the same bucket, column by column.
+window. A parcel is one row with all records of a batch that go to the same bucket, column by
+column.
 """
 
 from collections.abc import Iterable, Mapping

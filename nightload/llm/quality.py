@@ -120,7 +120,7 @@ def text_features(texts: pa.Array) -> np.ndarray:
 
 
 def _variety(owners: np.ndarray, hashes: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per text, the share of its items that are distinct, and the share that repeat its commonest."""
+    """Per text, the shares of its items that are distinct and that repeat its commonest."""
     keys = np.sort((owners << 32) | hashes.astype(np.uint32))
     runs = run_offsets(keys)
     run_owners, repeats = keys[runs[:-1]] >> 32, np.zeros(count, np.int64)

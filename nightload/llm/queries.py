@@ -70,10 +70,11 @@ def standard_pieces(docs: DataFrame) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the passages of 13 words that an earlier one has."""
+    n_removed = F.expr("aggregate(removed, 0L, (words, span) -> words + span.end - span.start)")
     return remove_repeated_passages(read_table(spark, data_dir, "documents"), 13).select(
         "doc_id",
         "n_words",
-        F.expr("aggregate(removed, 0L, (words, span) -> words + span.end - span.start) AS n_removed"),
+        n_removed.alias("n_removed"),
         F.sha2(F.trim(single_spaced(F.col("text"))), 256).alias("kept_sha256"),
     )
 
@@ -131,5 +132,7 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
-    scored = docs.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), score.alias("score"))
+    scored = docs.select(
+        "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), score.alias("score")
+    )
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

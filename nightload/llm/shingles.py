@@ -67,7 +67,9 @@ class CirculantSigner:
     def __init__(self, settings: MinHash):
         self.settings = settings
         random = np.random.default_rng(settings.seed)
-        self.scatter, circle = (random.permutation(1 << SLOT_BITS).astype(np.int32) for _ in range(2))
+        self.scatter, circle = (
+            random.permutation(1 << SLOT_BITS).astype(np.int32) for _ in range(2)
+        )
         size = settings.bands * settings.rows
         self.shifted = sliding_window_view(np.concatenate([circle, circle[: size - 1]]), size)
 

@@ -78,7 +78,9 @@ class ToxicityModel:
 
     def _look_up(self, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         lexicon = {word: (Role.INSULT, weight) for word, weight in self.insults.items()}
-        lexicon |= {word: (role, 1.0) for role, words in self.words.items() for word in words.split()}
+        lexicon |= {
+            word: (role, 1.0) for role, words in self.words.items() for word in words.split()
+        }
         roles, weights = zip(*lexicon.values(), (Role.WORD, 1.0))
         known = pc.index_in(tokens, pa.array(lexicon, tokens.type))
         entries = known.fill_null(len(lexicon)).to_numpy()
@@ -147,7 +149,8 @@ def _learn_insults(examples: DataFrame, limit: int) -> dict[str, float]:
         for batch in by_size(batches):
             tokens = tokenise(batch["text"])
             found = pc.index_in(tokens.values, words.cast(tokens.values.type))
-            yield pa.record_batch({"doc_id": batch["doc_id"].take(tokens.owners), "word": found}).drop_null()
+            owners = batch["doc_id"].take(tokens.owners)
+            yield pa.record_batch({"doc_id": owners, "word": found}).drop_null()
 
     uses = examples.where("label = 1").mapInArrow(find, "doc_id BIGINT, word INT").distinct()
     uses = uses.toArrow().sort_by([("doc_id", "ascending"), ("word", "ascending")])

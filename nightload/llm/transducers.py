@@ -9,7 +9,7 @@ Step = Callable[[Hashable, int], tuple[Hashable, int, float]]
 
 @dataclass(frozen=True)
 class Transducer:
-    """``arcs[state][symbol]`` is the next state, the symbol written and a weight. State 0 starts."""
+    """``arcs[state][symbol]`` is the next state, the output and a weight. State 0 starts."""
 
     arcs: list[list[tuple[int, int, float]]]
 

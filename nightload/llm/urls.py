@@ -1,9 +1,9 @@
 """Allow or block URLs by written rules, and the rest by a tree of path templates.
 
 The tree has one root per host and is grown level by level. Segments that vary become wildcards,
-and branches whose labels can't be told apart are merged, so that their subtrees pool their evidence.
-A node's purity is its share of bad pages, smoothed towards its parent's, so that a few labels in a
-small branch count for less than the many above it.
+and branches whose labels can't be told apart are merged, so that their subtrees pool their
+evidence. A node's purity is its share of bad pages, smoothed towards its parent's, so that a few
+labels in a small branch count for less than the many above it.
 
 Templates write ``{n}`` for digits, ``{id}`` for a long hexadecimal id, ``{any}`` for segments too
 rare to have a branch, and ``*`` for merged branches.
@@ -89,7 +89,9 @@ def judge_urls(
     )
     label = F.when(F.col("rule.verdict") == BLOCK, True).otherwise(F.col("is_bad"))
     shapes = pages.groupBy("host", "shape").agg(
-        F.count("*").alias("pages"), F.count(label).alias("labelled"), F.count_if(label).alias("bad")
+        F.count("*").alias("pages"),
+        F.count(label).alias("labelled"),
+        F.count_if(label).alias("bad"),
     )
     learned = F.when(F.col("purity") >= settings.block_from, BLOCK).otherwise(ALLOW)
     return pages.join(_templates(steps.save(shapes), settings, steps), ["host", "shape"]).select(
@@ -109,7 +111,9 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
     fitting = [
         F.when(
             dotted_host.endswith(f".{rule.host.lower()}") & F.col("path").startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")),
+            F.struct(
+                F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")
+            ),
         )
         for rule in sorted(rules, key=lambda r: (-len(r.host + r.path), r.verdict == ALLOW))
     ]
@@ -122,12 +126,14 @@ def _shape(path: Column) -> Column:
 
 
 def _templates(shapes: DataFrame, settings: Templates, steps: Steps) -> DataFrame:
-    """Walk each ``host`` and ``shape`` down the tree to its ``template`` and that one's ``purity``."""
+    """Walk each ``host`` and ``shape`` down the tree to its ``template`` and ``purity``."""
     labelled, bad = shapes.select(F.sum("labelled"), F.sum("bad")).first()
     # A host without labels is given the benefit of the doubt, however bad the others are.
     overall = min((bad or 0) / ((labelled or 0) + 1), settings.block_from / 2)
     roots = _totals(shapes, "host").withColumn("purity", F.lit(overall))
-    roots = roots.select("host", F.col("host").alias("template"), _smoothed(settings).alias("purity"))
+    roots = roots.select(
+        "host", F.col("host").alias("template"), _smoothed(settings).alias("purity")
+    )
     segments = F.slice(F.split("shape", "/", settings.depth + 1), 2, settings.depth)
     placed = steps.save(shapes.join(steps.save(roots), "host").withColumn("ahead", segments))
     arrived = placed.where("size(ahead) = 0")
@@ -156,7 +162,8 @@ def _children(walking: DataFrame, settings: Templates, steps: Steps) -> DataFram
     branches = steps.save(_totals(segments, "template", "purity", "branch"))
     trunks = branches.groupBy("template").agg(F.expr("max(struct(labelled, bad)) AS trunk"))
     pooled = F.expr("try_divide(bad + trunk.bad, labelled + trunk.labelled)")
-    variance = pooled * (1 - pooled) * F.expr("try_divide(1, labelled) + try_divide(1, trunk.labelled)")
+    per_label = F.expr("try_divide(1, labelled) + try_divide(1, trunk.labelled)")
+    variance = pooled * (1 - pooled) * per_label
     gap = F.expr("try_divide(bad, labelled) - try_divide(trunk.bad, trunk.labelled)")
     differs = F.abs(gap) > settings.max_z * F.sqrt(variance)
     # No segment holds a slash, so one can stand for the merged group.

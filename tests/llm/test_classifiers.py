@@ -9,7 +9,13 @@ import pytest
 
 from nightload.llm.additive import Boosting, fit_additive, sigmoid
 from nightload.llm.labels import training_examples
-from nightload.llm.quality import FEATURES, drop_low_quality, fit_quality, quality_score, text_features
+from nightload.llm.quality import (
+    FEATURES,
+    drop_low_quality,
+    fit_quality,
+    quality_score,
+    text_features,
+)
 from nightload.llm.toxicity import ToxicityModel, fit_toxicity, toxicity
 from nightload.llm.transducers import Transducer
 from tests.llm.support import by_id, corpus, prose
@@ -79,7 +85,9 @@ def test_odd_rows_and_tables_are_scored_even_without_examples(spark):
 def test_a_composed_transducer_does_what_its_parts_do_in_turn():
     rng = random.Random(0)
     first, second = (
-        Transducer([[(rng.randrange(4), rng.randrange(3), rng.random()) for _ in "abc"] for _ in "wxyz"])
+        Transducer(
+            [[(rng.randrange(4), rng.randrange(3), rng.random()) for _ in "abc"] for _ in "wxyz"]
+        )
         for _ in range(2)
     )
     symbols = rng.choices(range(3), k=200)

@@ -31,14 +31,18 @@ def test_the_lines_left_are_those_that_brute_force_leaves(spark, length):
     choices = ["a", "b", "c c", "d", " a\r", "\vb\f", "", " ", "é", "u", "t"]
     long = prose(rng, 20_000)
     texts = {i - 9: "\n".join(rng.choices(choices, k=rng.randrange(40))) for i in range(60)}
-    texts |= {100: "\n".join(long), 101: "\n\n".join(long[70:99]), 102: None, 103: "", 104: "z\n" * 9}
+    texts |= {
+        100: "\n".join(long), 101: "\n\n".join(long[70:99]), 102: None, 103: "", 104: "z\n" * 9
+    }
     result = remove_repeated_lines(corpus(spark, *texts.items()), length)
     assert by_id(result, "n_lines", "removed", "text") == brute_force(texts, length)
 
 
 def test_a_repeated_row_is_no_copy_of_itself(spark):
     rows = [(1, "a\nb\nc"), (1, "a\nb\nc"), (None, "a\nb\nc"), (2, "x\na\nb\nc\ny")]
-    assert by_id(remove_repeated_lines(corpus(spark, *rows)), "text") == {1: ("a\nb\nc",), 2: ("x\ny",)}
+    assert by_id(remove_repeated_lines(corpus(spark, *rows)), "text") == {
+        1: ("a\nb\nc",), 2: ("x\ny",)
+    }
 
 
 def test_an_empty_table_has_no_lines(spark):

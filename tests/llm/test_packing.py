@@ -36,11 +36,15 @@ def plain_ids(encoder: Encoder, text: str | None) -> list[int]:
 
 def assert_encodes(encoder: Encoder, texts: list[str]) -> None:
     ids, offsets = encoder.encode(pa.array(texts, pa.string()))
-    assert [ids[a:b].tolist() for a, b in pairwise(offsets)] == [plain_ids(encoder, t) for t in texts]
+    assert [ids[a:b].tolist() for a, b in pairwise(offsets)] == [
+        plain_ids(encoder, t) for t in texts
+    ]
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), min_size=1))
+@given(
+    st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), min_size=1)
+)
 def test_encoding_word_by_word_gives_the_tokenizers_own_ids(encoder, texts):
     assert_encodes(encoder, texts)
 
@@ -67,7 +71,9 @@ def test_no_choice_of_cuts_is_cheaper(steps):
     penalties = dict(zip(places, [0, *(penalty for _, penalty in steps)]))
 
     def cost(cuts):
-        return sum(10 - (b - a) + penalties[b] if b - a <= 10 else np.inf for a, b in pairwise(cuts))
+        return sum(
+            10 - (b - a) + penalties[b] if b - a <= 10 else np.inf for a, b in pairwise(cuts)
+        )
 
     inner = (cuts for size in range(len(places)) for cuts in combinations(places[1:-1], size))
     least = min(cost([0, *cuts, places[-1]]) for cuts in inner)
@@ -94,7 +100,10 @@ def test_every_id_of_every_row_lies_in_one_piece_in_order(spark, encoder):
     assert all(piece.doc_tokens == len(docs[piece.doc_id, piece.copy_no]) for piece in in_order)
     assert sum(map(len, packed.values())) > 0.95 * 128 * len(packed)
 
-    whole = {row[0]: np.frombuffer(row.ids, "<u4").tolist() for row in sequences(pieces, 128, 7).collect()}
+    whole = {
+        row[0]: np.frombuffer(row.ids, "<u4").tolist()
+        for row in sequences(pieces, 128, 7).collect()
+    }
     assert whole == {number: ids + [7] * (128 - len(ids)) for number, ids in packed.items()}
     again = pack(corpus(spark, *reversed(rows)), str(tokenizer_file()), packing)
     assert again.orderBy("sequence_id", "offset").collect() == in_order
