@@ -62,19 +62,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     scratch = Scratch(edges.sparkSession)
     edges = scratch.save(edges.distinct())
-    while True:
+    while not _form_stars(edges):
         lowest = scratch.save(edges.groupBy("high").agg(F.min("low")).toDF("low", "lowest"))
-        large = edges.join(lowest, "low", "left").selectExpr(
-            "high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS moved"
-        )
+        large = edges.join(lowest, "low", "left").selectExpr("high", "coalesce(lowest, low) AS low")
         lowest = scratch.save(large.groupBy("high").agg(F.expr("min(low) AS lowest")))
         small = large.join(lowest, "high").selectExpr(
-            "if(low = lowest, high, low) AS high", "lowest AS low", "moved OR low > lowest AS moved"
+            "if(low = lowest, high, low) AS high", "lowest AS low"
         )
-        stepped = scratch.save(small.groupBy("high", "low").agg(F.expr("any(moved) AS moved")))
-        edges = stepped.drop("moved")
-        if stepped.where("moved").isEmpty():
-            return edges
+        edges = scratch.save(small.distinct())
+    return edges
+
+
+def _form_stars(edges: DataFrame) -> bool:
+    """Whether every node that links to a lower one has no other link."""
+    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
+    inner = ends.groupBy("node").agg(F.expr("any(is_high) AND count(*) > 1 AS is_inner"))
+    return inner.where("is_inner").isEmpty()
 
 
 def identical_articles(keys: DataFrame) -> DataFrame:
