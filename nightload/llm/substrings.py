@@ -33,8 +33,12 @@ from nightload.llm.arrays import (
 from nightload.llm.corpus import documents
 from nightload.llm.parcels import Records
 from nightload.llm.steps import Steps
+from nightload.operators.merges import stack
 
 SEED_WORDS = 4
+# The first level, which has a window for every word, is shuffled in this many shares of the names,
+# one after another. Each costs a scan of the text, and needs only its share of the disk.
+SEED_PASSES = 2
 
 # What is known of a window: nothing yet, that another document has it, that an earlier one has.
 ALONE, SHARED, LATER = 0, 1, 2
@@ -105,20 +109,23 @@ def _levels(texts: DataFrame, last: int | None) -> Iterator[tuple[int, DataFrame
     text_bytes = texts.select(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(text_bytes // BATCH_BYTES, int(spark.conf.get("spark.sql.shuffle.partitions")))
     lengths = (min(SEED_WORDS << level, last or np.inf) for level in count())
-    seeds = partial(_seed, length=min(SEED_WORDS, last or SEED_WORDS), buckets=buckets)
-    candidates = texts.mapInArrow(seeds, parcels.schema(WINDOW))
+    seed = partial(_seed, length=min(SEED_WORDS, last or SEED_WORDS), buckets=buckets)
+    shares = [
+        texts.mapInArrow(partial(seed, share=share), parcels.schema(WINDOW))
+        for share in range(SEED_PASSES)
+    ]
     with ExitStack() as earlier:
         for length, longer in pairwise(lengths):
             steps = Steps(spark)
-            repeated = steps.save(_repeated(candidates, buckets, length == last))
+            found = [steps.save(_repeated(share, buckets, length == last)) for share in shares]
             earlier.close()
             earlier.enter_context(steps)
-            if repeated.isEmpty():
+            if (repeated := stack(found)).isEmpty():
                 return
             yield length, repeated
             if length == last:
                 return
-            candidates = _extended(repeated, longer - length, buckets, longer == last)
+            shares = [_extended(repeated, longer - length, buckets, longer == last)]
 
 
 def _repeated(candidates: DataFrame, buckets: int, is_last: bool) -> DataFrame:
@@ -150,14 +157,18 @@ def _extended(repeated: DataFrame, step: int, buckets: int, is_last: bool) -> Da
     return repeated.groupBy("bucket").applyInArrow(extend, parcels.schema(columns))
 
 
-def _seed(batches: Iterable[pa.RecordBatch], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
+def _seed(
+    batches: Iterable[pa.RecordBatch], length: int, buckets: int, share: int
+) -> Iterator[pa.RecordBatch]:
     for batch in by_size(batches):
         words = Words.of(batch["text"])
         names = window_hashes(hash_values(words.values), length)
-        owners = words.owners[: len(names)]
-        starts = (np.arange(len(names)) - words.offsets[owners]).astype(np.int32)
-        windows = {"name": names, "doc": batch["doc_id"].to_numpy()[owners], "start": starts}
-        yield _send_by_name(parcels.select(windows, starts + length <= words.counts[owners]), buckets)
+        places = np.flatnonzero((names >> np.uint64(48)).astype(np.uint16) % SEED_PASSES == share)
+        owners = words.owners[places]
+        starts = (places - words.offsets[owners]).astype(np.int32)
+        docs, fits = batch["doc_id"].to_numpy()[owners], starts + length <= words.counts[owners]
+        windows = {"name": names[places], "doc": docs, "start": starts}
+        yield _send_by_name(parcels.select(windows, fits), buckets)
 
 
 def _send_by_name(windows: Records, buckets: int) -> pa.RecordBatch:
