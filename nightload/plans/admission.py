@@ -11,8 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightload.functions.text import plain_name
-from nightload.operators.runs import ACCEPTED, CALL, OK, with_policy
+from nightload.operators.runs import ACCEPTED, CALL, OK, listings_of, with_policy
 from nightload.plans.audit import AUDIT_LOG
 from nightload.plans.tables import quarantine_of
 from nightload.sources.landing import REGISTRY, REPORT
@@ -69,8 +68,8 @@ class Admission:
         if not (self.found or self.taken or self.unlanded or "primary_key" in run_tables.columns):
             return Admitted(judged if held is None else _hold(judged, held), tables)
         names = [*(table.name for table in tables), *self.taken, *self.unlanded]
-        listings = _first_listings(judged.where(ACCEPTED), run_tables)
-        listings = scratch.save(listings.where(F.col("table_name").isin(names)))
+        listed = listings_of(run_tables, names)
+        listings = scratch.save(_first_listings(judged.where(ACCEPTED), listed))
         faults = listings.groupBy(*CALL).agg(F.min(self._fault()).alias("fault")).dropna()
         judged = scratch.save(_hold(judged, faults if held is None else faults.unionByName(held)))
         keyless = {table.name for table in tables if not table.key}
@@ -106,7 +105,7 @@ def _first_listings(runs: DataFrame, run_tables: DataFrame) -> DataFrame:
     key = f"array_sort(array_except({columns}, array('service_id')))"
     return with_policy(
         run_tables.join(runs.select(*CALL), "sync_id")
-        .groupBy(*CALL, plain_name("table_name").alias("table_name"))
+        .groupBy(*CALL, "table_name")
         .agg(F.expr(f"min_by(struct(comment1, comment2, {key} AS key), row_id) AS listing"))
         .select(*CALL, "table_name", "listing.*")
     )
