@@ -43,7 +43,9 @@ SEED_PASSES = 2
 # What is known of a window: nothing yet, that another document has it, that an earlier one has.
 ALONE, SHARED, LATER = 0, 1, 2
 # ``half`` is the name of the window's first half. It widens the name to 128 bits where it decides.
-TYPES = {"name": np.uint64, "doc": np.int64, "start": np.int32, "state": np.uint8, "half": np.uint64}
+TYPES = {
+    "name": np.uint64, "doc": np.int64, "start": np.int32, "state": np.uint8, "half": np.uint64
+}
 WINDOW, PLACE = ["name", "doc", "start", "state"], ["doc", "start"]
 
 SPANS = "ARRAY<STRUCT<start: INT, end: INT>>"
@@ -182,7 +184,7 @@ def _send_by_name(windows: Records, buckets: int) -> pa.RecordBatch:
 
 
 def _compare(windows: Records) -> None:
-    """Raise each window's state by what the equal ones here show. Any subset gives true findings."""
+    """Raise each window's state by what the equal ones here show, however few are here."""
     order = np.argsort(windows["name"])
     sizes = np.diff(run_offsets(windows["name"][order]))
     order = order[np.repeat(sizes > 1, sizes)]
@@ -194,7 +196,8 @@ def _compare(windows: Records) -> None:
         order, offsets = order[apart], run_offsets(*(key[apart] for key in keys))
     docs, sizes = windows["doc"][order], np.diff(offsets)
     first, last = (
-        np.repeat(extreme.reduceat(docs, offsets[:-1]), sizes) for extreme in (np.minimum, np.maximum)
+        np.repeat(extreme.reduceat(docs, offsets[:-1]), sizes)
+        for extreme in (np.minimum, np.maximum)
     )
     found = np.select([docs > first, docs < last], [LATER, SHARED], ALONE)
     windows["state"][order] = np.maximum(windows["state"][order], found)
@@ -224,7 +227,9 @@ def _merge_spans(bucket: pa.Table, length: int) -> pa.Table:
     starts, ends = windows["start"][offsets[:-1]], windows["start"][offsets[1:] - 1] + length
     docs = windows["doc"][offsets[:-1]]
     spans, by_doc = pa.StructArray.from_arrays([starts, ends], ["start", "end"]), run_offsets(docs)
-    return pa.table({"doc_id": docs[by_doc[:-1]], "removed": pa.ListArray.from_arrays(by_doc, spans)})
+    return pa.table(
+        {"doc_id": docs[by_doc[:-1]], "removed": pa.ListArray.from_arrays(by_doc, spans)}
+    )
 
 
 def _cut_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
