@@ -78,8 +78,9 @@ def remove_repeated_passages(
                 lambda found: _merge_spans(found, min_words), removed.schema
             )
             removed = Steps(spark).save(spans)
+    # The spans grow with the corpus, so they are never broadcast.
     return (
-        texts.join(removed, "doc_id", "left")
+        texts.join(removed.hint("merge"), "doc_id", "left")
         .withColumn("removed", F.expr("coalesce(removed, array())"))
         .mapInArrow(_cut_spans, f"doc_id BIGINT, n_words BIGINT, removed {SPANS}, text STRING")
     )
