@@ -1,6 +1,7 @@
 """Turn texts into the ids of a ``tokenizers`` vocabulary, and find their sentence ends."""
 
 import json
+import os
 import re
 from functools import cached_property
 from itertools import chain
@@ -16,18 +17,16 @@ REMEMBERED_WORDS = 1_000_000
 WORDS_PER_TEXT = 64
 TEXTS_PER_CALL = 64
 SENTENCE_END = re.compile(r"""[.!?…]["'”’)\]]*$""")
+# Special tokens of this form hold no place where texts are cut.
+UNCUT = re.compile(r"<\|\w+\|>", re.ASCII)
 HARD_STOP = re.compile(r"[\n。！？]$")
 
-# First bytes of characters that are surely no white space. In UTF-8, the white space beyond ASCII
-# starts with C2, E1, E2 or E3.
-STARTS_WORD = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3], invert=True)
-
 
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated.
 
-    A byte-level BPE doesn't merge across the space before a word. With such a tokenizer, texts are
-    cut there and only unseen words are encoded, which is several times faster.
+    A byte-level BPE doesn't merge across the edges of a word. With such a tokenizer, texts are cut
+    there and only unseen words are encoded, which is several times faster.
 
     Args:
         definition: The content of the tokenizer's JSON file.
@@ -40,6 +39,8 @@ class Encoder:
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
+        # Spark runs a task per core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_padding()
         tokenizer.no_truncation()
@@ -50,7 +51,7 @@ class Encoder:
         if not self._splits_at_words:
             return self._encode_whole(texts.to_pylist())
         data, text_offsets = joined_bytes(texts), offsets_of(byte_lengths(texts))
-        is_cut = _word_starts(data)
+        is_cut = _word_starts(data) | _word_ends(data)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         ids = self._look_up(cut_bytes(data, cuts))
@@ -112,7 +113,7 @@ class Encoder:
             and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
             and sum(len(token) == 1 for token in model["vocab"]) == 256
             and all(
-                re.fullmatch("[!-~]+", token["content"]) and not (token["lstrip"] or token["rstrip"])
+                UNCUT.fullmatch(token["content"]) and not (token["lstrip"] or token["rstrip"])
                 for token in settings["added_tokens"]
             )
         )
@@ -127,7 +128,8 @@ class Encoder:
     def _token_kinds(self) -> np.ndarray:
         """Per id, whether it may close a sentence, surely does so, and starts with white space."""
         ids = range(self.tokenizer.get_vocab_size())
-        # Decoding a token twice shows the space that some decoders leave out at the start of a text.
+        # Decoding a token twice shows the space that some decoders leave out at the start of a
+        # text.
         once, twice = ([self.tokenizer.decode([i] * n) for i in ids] for n in (1, 2))
         return np.array(
             [
@@ -141,5 +143,20 @@ class Encoder:
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """For each place in UTF-8 bytes, the end included, whether a space and a word begin there."""
     found = np.zeros(len(data) + 1, bool)
-    found[:-2] = (data[:-1] == ord(" ")) & STARTS_WORD[data[1:]]
+    # In UTF-8, all white space beyond ASCII starts with the byte C2, E1, E2 or E3.
+    solid = (data > ord(" ")) & (data != 0xC2) & (data - np.uint8(0xE1) > 2)
+    found[:-2] = (data[:-1] == ord(" ")) & solid[1:]
+    return found
+
+
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """Likewise, whether a mark follows a letter there, or a lone line break begins or ends."""
+    found = np.zeros(len(data) + 1, bool)
+    from_mark = data - np.uint8(ord("!"))
+    letter = (data | np.uint8(0x20)) - np.uint8(ord("a")) < 26
+    found[1:-1] = letter[:-1] & (from_mark[1:] <= ord("/") - ord("!"))
+    printed = from_mark <= ord("~") - ord("!")
+    lone_break = printed[:-2] & (data[1:-1] == ord("\n")) & printed[2:]
+    found[1:-2] |= lone_break
+    found[2:-1] |= lone_break
     return found
