@@ -20,6 +20,8 @@ def by_size(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator
         shares = (np.cumsum(sizes) - sizes) // BATCH_BYTES
         for first, end in pairwise(run_offsets(shares)):
             yield batch.slice(first, end - first)
+            # Arrow would otherwise hold on to the most that any batch has needed.
+            pa.default_memory_pool().release_unused()
 
 
 def byte_lengths(values: pa.Array) -> np.ndarray:
