@@ -44,7 +44,8 @@ def remove_repeated_lines(
     # Binding the lines to a lambda's argument splits the text once rather than once per line.
     left = f"""transform(array({LINES}), lines -> array_join(transform(
         array_except(sequence(0, size(lines) - 1), removed), no -> lines[no]), '\\n'))[0]"""
-    return texts.join(removed, "doc_id", "left").selectExpr(
+    # The removed lines grow with the corpus and are far larger than their files, so no broadcast.
+    return texts.join(removed.hint("merge"), "doc_id", "left").selectExpr(
         "doc_id",
         f"if(text = '', 0L, size({LINES})) AS n_lines",
         "coalesce(removed, array()) AS removed",
