@@ -3,11 +3,13 @@
 Copies would fill each other's neighbour lists with all their pairs, so they are folded first: equal
 vectors into one point, and nearly equal points into one small ball. NN-descent then finds the balls
 that come close. By the triangle inequality, most such pairs link all their members at once, and
-only those at the edge of the threshold are compared member by member, in double precision.
+only those at the edge of the threshold are compared in double precision, one block of members with
+another. That yields a count for each member, so the links between two crowds are never listed.
 """
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,7 @@ from nightload.llm.steps import Steps
 from nightload.operators.links import connected_components
 
 BALL_PLANES = 32
+BLOCK_POINTS = 256
 DESCRIBED = """vec_id BIGINT, digest BINARY, cell BIGINT, vector ARRAY<DOUBLE>, norm DOUBLE,
                direction BINARY"""
 DOT = "aggregate(zip_with(vector, other_vector, (x, y) -> x * y), 0D, (sum, term) -> sum + term)"
@@ -43,7 +46,8 @@ def embedding_duplicates(
 
     A vector that is null, empty or zero, or that holds a null or non-finite number, links with
     nothing, and vectors of different lengths don't link with each other. Rows without an id are
-    left out, and of rows that repeat an id, the greatest vector stands for it.
+    left out, and of rows that repeat an id, the greatest vector stands for it. Other columns are
+    ignored, and an empty table has no groups.
 
     Returns:
         Per vector: ``vec_id``, ``n_links`` (the others that it links with directly),
@@ -54,9 +58,8 @@ def embedding_duplicates(
         raise ValueError("the threshold is a cosine above 0")
     spark, angle = rows.sparkSession, math.acos(threshold)
     vector = F.col("row")[vector_column].cast("array<double>")
-    vectors = one_per_id(
-        rows, id_column, vector_column
-    ).select("id", vector).toDF("vec_id", "vector")
+    keyed = one_per_id(rows, id_column, vector_column)
+    vectors = keyed.select("id", vector).toDF("vec_id", "vector")
     with Steps(spark) as steps:
         usable = steps.save(vectors.mapInArrow(_describe, DESCRIBED))
         points = _in_balls(_points(usable, steps), angle / 4, steps)
@@ -140,13 +143,16 @@ def _linked_points(
         .withColumn("certain", widest <= math.acos(threshold) - SLACK)
     )
     whole = pairs.where("certain")
-    single = steps.save(_member_links(pairs.where("NOT certain"), points, threshold))
+    single = steps.save(_member_links(pairs.where("NOT certain"), points, threshold, steps))
+    by_point = single.groupBy("point").agg(F.sum("weight").alias("by_point"))
+    ends = whole.selectExpr("stack(2, high, low_weight, low, high_weight) AS (ball, weight)")
+    by_ball = steps.save(ends.groupBy("ball").agg(F.sum("weight").alias("by_ball")))
     edges = whole.select("high", "low").union(single.select("high", "low"))
     return (
         points.select("digest", "point", "ball")
         .join(balls, "ball")
-        .join(steps.save(_partners(whole, "high", "low")).toDF("ball", "by_ball"), "ball", "left")
-        .join(_partners(single, "point", "other").toDF("point", "by_point"), "point", "left")
+        .join(by_ball, "ball", "left")
+        .join(by_point, "point", "left")
         .join(connected_components(edges).toDF("ball", "root"), "ball", "left")
         .selectExpr(
             "digest",
@@ -156,19 +162,58 @@ def _linked_points(
     )
 
 
-def _member_links(pairs: DataFrame, points: DataFrame, threshold: float) -> DataFrame:
-    """Each ``point`` of ball ``high`` with each ``other`` of ball ``low`` that it links with."""
-    members = points.select("ball", "point", "weight", "vector", "norm")
+def _member_links(pairs: DataFrame, points: DataFrame, threshold: float, steps: Steps) -> DataFrame:
+    """Each ``point`` of balls ``high`` and ``low`` that links with some ``weight`` of the other."""
+    blocks = _blocks(points, pairs, steps)
+    names = blocks.select("ball", "block")
+    # A block is far larger than the row that asks for it, so the tasks aren't sized by those rows.
+    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    compare = partial(_compare_blocks, threshold=threshold)
     return (
         pairs.select("high", "low")
-        .join(members.toDF("high", "point", "high_weight", "vector", "norm"), "high")
-        .join(members.toDF("low", "other", "low_weight", "other_vector", "other_norm"), "low")
-        .where(F.expr(COSINE) >= threshold)
-        .select("high", "low", "point", "other", "high_weight", "low_weight")
+        .join(names.toDF("high", "high_block"), "high")
+        .join(names.toDF("low", "low_block"), "low")
+        .repartition(tasks, "high_block")
+        .join(blocks.selectExpr("block AS high_block", "members AS high_members"), "high_block")
+        .join(blocks.selectExpr("block AS low_block", "members AS low_members"), "low_block")
+        .mapInArrow(compare, "high BIGINT, low BIGINT, point BIGINT, weight BIGINT")
+        .groupBy("high", "low", "point")
+        .agg(F.sum("weight").alias("weight"))
     )
 
 
-def _partners(links: DataFrame, high: str, low: str) -> DataFrame:
-    """For each end of the links, the total weight at their other ends."""
-    ends = links.selectExpr(f"stack(2, {high}, low_weight, {low}, high_weight) AS (id, weight)")
-    return ends.groupBy("id").agg(F.sum("weight").alias("weight"))
+def _blocks(points: DataFrame, pairs: DataFrame, steps: Steps) -> DataFrame:
+    """The ``members`` of the pairs' balls, about ``BLOCK_POINTS`` at most to a ``block``."""
+    paired = pairs.selectExpr("explode(array(high, low)) AS ball")
+    shares = points.groupBy("ball").agg(F.ceil(F.count("*") / BLOCK_POINTS).alias("shares"))
+    members = F.collect_list(F.struct("point", "weight", "norm", "vector"))
+    return steps.save(
+        points.join(steps.save(shares.join(paired, "ball", "left_semi")), "ball")
+        .groupBy("ball", F.expr("pmod(xxhash64(point), shares) AS share"))
+        .agg(F.min("point").alias("block"), members.alias("members"))
+    )
+
+
+def _compare_blocks(
+    batches: Iterable[pa.RecordBatch], threshold: float
+) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        points, linked = [], []
+        for high, low in zip(batch["high_members"], batch["low_members"]):
+            ids, weights, norms, vectors = _unpack(high)
+            other_ids, other_weights, other_norms, others = _unpack(low)
+            links = vectors @ others.T / np.outer(norms, other_norms) >= threshold
+            points.append(np.concatenate([ids, other_ids]))
+            linked.append(np.concatenate([links @ other_weights, weights @ links]))
+        owners = np.repeat(np.arange(len(batch)), [len(ids) for ids in points])
+        found = batch.select(["high", "low"]).take(owners)
+        found = found.append_column("point", pa.array(np.concatenate(points)))
+        found = found.append_column("weight", pa.array(np.concatenate(linked)))
+        yield found.filter(pc.greater(found["weight"], 0))
+
+
+def _unpack(block: pa.ListScalar) -> tuple[np.ndarray, ...]:
+    """The ids, weights, norms and vectors of a block's members."""
+    *columns, vectors = block.values.flatten()
+    matrix = vectors.flatten().to_numpy().reshape(len(vectors), -1)
+    return *(column.to_numpy() for column in columns), matrix

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightload.llm.arrays import (
@@ -27,6 +27,8 @@ from nightload.sources.locations import Location
 # The first ids of the shards are broadcast, 32 MB at most. A larger corpus gets larger shards.
 MAX_SHARDS = 4_000_000
 SEQUENCE_BITS = 32
+TOKENISED = """shard BIGINT, doc_id BIGINT, earlier_copies BIGINT, id_bytes INT, ids BINARY,
+               sentences BINARY"""
 PIECES = """doc_id BIGINT, copy_no BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT,
             sequence_id BIGINT, offset BIGINT, ids BINARY"""
 
@@ -71,7 +73,9 @@ def pack(
 
     A null or empty text is just the end id, and a long one spans as many sequences as it needs.
     Every row is packed, also one that repeats an id, as a mix of several epochs does: a shard takes
-    all first copies, then all second ones, to keep them apart. Rows without an id are left out.
+    all first copies, then all second ones, to keep them apart. An id whose repeats outgrow a shard
+    is spread over several. Rows without an id are left out, other columns are ignored, and an empty
+    table has no pieces.
 
     Args:
         tokenizer_file: The JSON file of a ``tokenizers`` vocabulary.
@@ -85,7 +89,8 @@ def pack(
     texts = rows.select(
         F.col(quoted(id_column)).cast("bigint").alias("doc_id"), text_of(text_column).alias("text")
     ).where("doc_id IS NOT NULL")
-    shard_starts = spark.sparkContext.broadcast(_shard_starts(texts, settings.shard_bytes))
+    texts, starts = _in_shards(texts, settings.shard_bytes)
+    shard_starts = spark.sparkContext.broadcast(starts)
     tokenizer = spark.sparkContext.broadcast({"json": Location(spark, tokenizer_file).read_text()})
 
     def tokenise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,12 +98,8 @@ def pack(
         encoder = tokenizer.value.setdefault("encoder", Encoder(tokenizer.value["json"]))
         return _tokenise(batches, encoder, shard_starts.value, settings.end_id)
 
-    tokenised = texts.mapInArrow(
-        tokenise, "shard BIGINT, doc_id BIGINT, id_bytes INT, ids BINARY, sentences BINARY"
-    )
-    return tokenised.groupBy("shard").applyInArrow(
-        lambda shard: _pack_shard(shard, settings), PIECES
-    )
+    shards = texts.mapInArrow(tokenise, TOKENISED).groupBy("shard")
+    return shards.applyInArrow(lambda shard: _pack_shard(shard, settings), PIECES)
 
 
 def sequences(pieces: DataFrame, length: int, pad_id: int = 0) -> DataFrame:
@@ -139,16 +140,53 @@ def cheapest_cuts(places: Sequence[int], penalties: Sequence[int], length: int)
     return [places[cut] for cut in reversed(cuts)]
 
 
-def _shard_starts(texts: DataFrame, shard_bytes: int) -> np.ndarray:
-    """The first id of each stretch of ``shard_bytes`` of text."""
+def _in_shards(texts: DataFrame, shard_bytes: int) -> tuple[DataFrame, np.ndarray]:
+    """The texts, and the first id from each stretch of ``shard_bytes`` of them on.
+
+    That id tells the shard of nearly every row without a join. Only the rows of an id that is
+    spread over shards carry their own ``shard``, and the number of ``earlier_copies`` in others.
+    """
+    size = F.octet_length("text") + 1
+    unplaced = texts.selectExpr("*", "bigint(NULL) AS shard", "0L AS earlier_copies")
     with Steps(texts.sparkSession) as steps:
-        size = F.sum(F.octet_length("text") + 1).alias("size")
-        sizes = steps.save(texts.groupBy("doc_id").agg(size))
-        total = sizes.select(F.sum("size")).first()[0] or 0
-        shard = F.expr(f"before div {max(shard_bytes, math.ceil(total / MAX_SHARDS))}")
+        totals = F.sum(size).alias("size"), (F.sum(size) - F.max(size)).alias("repeated")
+        sizes = steps.save(texts.groupBy("doc_id").agg(*totals))
+        total, most_repeated = sizes.select(F.sum("size"), F.max("repeated")).first()
+        shard_bytes = max(shard_bytes, math.ceil((total or 0) / MAX_SHARDS))
         placed = with_sum_before(sizes, [], ["doc_id"], "size", steps)
-        starts = placed.groupBy(shard).agg(F.min("doc_id").alias("start")).select("start")
-        return np.sort(starts.toArrow()["start"].to_numpy())
+        shards = placed.groupBy(F.expr(f"before div {shard_bytes} AS shard"))
+        firsts = shards.agg(F.min("doc_id").alias("start")).toArrow().sort_by("shard")
+        steps_ahead = np.diff(firsts["shard"].to_numpy(), prepend=-1)
+        starts = np.repeat(firsts["start"].to_numpy(), steps_ahead)
+        if (most_repeated or 0) <= shard_bytes:
+            return unplaced, starts
+        result = Steps(texts.sparkSession)
+        hot = placed.where(F.col("repeated") > shard_bytes).selectExpr("doc_id", "before AS origin")
+        hot = result.save(hot)
+        spread = result.save(_spread(texts.join(hot, "doc_id"), shard_bytes, steps))
+        return unplaced.join(hot, "doc_id", "left_anti").unionByName(spread), starts
+
+
+def _spread(repeats: DataFrame, shard_bytes: int, steps: Steps) -> DataFrame:
+    """Lay the rows of each id end to end from its ``origin``, and number the shards they reach.
+
+    Equal rows can stand in for each other, so how their tie is broken doesn't show in the result.
+    """
+    repeats = steps.save(repeats.withColumn("tie", F.monotonically_increasing_id()))
+    sizes = repeats.selectExpr(
+        "doc_id", "origin", "tie", "sha2(text, 256) AS digest", "octet_length(text) + 1 AS size"
+    )
+    placed = with_sum_before(sizes, ["doc_id"], ["digest", "tie"], "size", steps)
+    shard = f"(origin + before) div {shard_bytes} AS shard"
+    placed = steps.save(placed.selectExpr("doc_id", "tie", shard))
+    so_far = F.sum("count").over(Window.partitionBy("doc_id").orderBy("shard"))
+    counts = placed.groupBy("doc_id", "shard").count()
+    earlier = counts.select("doc_id", "shard", (so_far - F.col("count")).alias("earlier_copies"))
+    return (
+        placed.join(steps.save(earlier), ["doc_id", "shard"])
+        .join(repeats.select("tie", "text").hint("merge"), "tie")
+        .drop("tie")
+    )
 
 
 def _tokenise(
@@ -163,10 +201,12 @@ def _tokenise(
         by_doc = np.searchsorted(starts, offsets)
         starts -= np.repeat(offsets[:-1], np.diff(by_doc))
         closed = np.insert(ids.astype(narrow), offsets[1:], end_id)
+        shards = np.searchsorted(shard_starts, batch["doc_id"].to_numpy(), "right") - 1
         yield pa.record_batch(
             {
-                "shard": np.searchsorted(shard_starts, batch["doc_id"].to_numpy(), "right") - 1,
+                "shard": batch["shard"].fill_null(pa.array(shards)),
                 "doc_id": batch["doc_id"],
+                "earlier_copies": batch["earlier_copies"],
                 "id_bytes": np.full(len(batch), narrow.itemsize, np.int32),
                 "ids": cut_bytes(closed, offsets + np.arange(len(offsets))),
                 "sentences": cut_bytes(starts.astype(np.uint32), by_doc),
@@ -189,13 +229,14 @@ def _pack_shard(shard: pa.Table, settings: Packing) -> pa.Table:
     places, penalties = _possible_cuts(bounds, sentence_starts, settings)
     cuts = np.array(cheapest_cuts(places.tolist(), penalties.tolist(), settings.length))
 
+    copy_nos = docs["earlier_copies"].to_numpy() + docs["copy_no"].to_numpy()
     edges = np.union1d(bounds, cuts)
     doc = np.searchsorted(bounds, edges[:-1], "right") - 1
     sequence = np.searchsorted(cuts, edges[:-1], "right") - 1
     return pa.table(
         {
             "doc_id": docs["doc_id"].take(doc),
-            "copy_no": docs["copy_no"].take(doc),
+            "copy_no": copy_nos[doc],
             "start": edges[:-1] - bounds[doc],
             "length": np.diff(edges),
             "doc_tokens": np.diff(bounds)[doc],

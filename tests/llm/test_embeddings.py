@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from nightload.llm import embeddings
 from nightload.llm.descent import Descent
 from nightload.llm.embeddings import embedding_duplicates
 from tests.llm.support import by_id, components, corpus
@@ -27,6 +28,17 @@ def test_copies_crowds_and_borderline_pairs_get_the_links_of_brute_force(spark):
     assert by_id(result, "n_links", "component_id") == brute_force(vectors)
 
 
+def test_two_crowds_a_threshold_apart_are_compared_block_by_block(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "BLOCK_POINTS", 32)
+    centres = np.pad([[1, 0], [0.9, 0.19**0.5]], [(0, 0), (0, 14)])
+    crowds = np.random.default_rng(2).normal(np.repeat(centres, 200, axis=0), 0.002)
+    vectors = np.concatenate([crowds, crowds[::7]])
+    result = embedding_duplicates(corpus(spark, *enumerate(vectors.tolist()), columns=COLUMNS))
+    expected = brute_force(vectors)
+    assert len({n_links for n_links, _ in expected.values()}) > 100
+    assert by_id(result, "n_links", "component_id") == expected
+
+
 def test_descent_finds_the_links_that_a_poor_start_misses(spark):
     vectors = np.random.default_rng(1).normal(size=(500, 5))
     rows = corpus(spark, *enumerate(vectors.tolist()), columns=COLUMNS)

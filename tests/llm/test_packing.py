@@ -2,7 +2,7 @@
 
 import os
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate, combinations, pairwise
 from pathlib import Path
 
@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from nightload.llm import tokens
-from nightload.llm.packing import Packing, cheapest_cuts, pack, sequences
+from nightload.llm.packing import SEQUENCE_BITS, Packing, cheapest_cuts, pack, sequences
 from nightload.llm.tokens import Encoder
 from tests.llm.support import corpus, prose
 
@@ -109,6 +109,26 @@ def test_every_id_of_every_row_lies_in_one_piece_in_order(spark, encoder):
     assert again.orderBy("sequence_id", "offset").collect() == in_order
 
 
+def test_the_rows_of_a_hot_id_are_spread_over_shards_and_numbered_without_gaps(spark, encoder):
+    rows = [(i, f"Text {i:04}") for i in range(100) if i != 50]
+    rows += [(50, "Same text")] * 150 + [(50, f"Copy {i:04}") for i in range(50)]
+    packing = Packing(length=32, shard_bytes=200)
+    pieces, again = (
+        pack(corpus(spark, *order), str(tokenizer_file()), packing).collect()
+        for order in (rows, rows[::-1])
+    )
+    assert sorted(pieces) == sorted(again)
+
+    docs = defaultdict(tuple)
+    for piece in sorted(pieces):
+        docs[piece.doc_id, piece.copy_no] += tuple(np.frombuffer(piece.ids, "<u4").tolist())
+    assert Counter(docs.values()) == Counter((*plain_ids(encoder, text), 0) for _, text in rows)
+    assert [copy_no for doc_id, copy_no in docs if doc_id == 50] == list(range(200))
+    assert len({(piece.sequence_id, piece.offset) for piece in pieces}) == len(pieces)
+    shards = Counter(piece.sequence_id >> SEQUENCE_BITS for piece in pieces if piece.start == 0)
+    assert max(shards.values()) == 20
+
+
 def test_a_document_is_kept_whole_when_that_costs_no_further_sequence(spark):
     rows = corpus(spark, (1, "One two. Three four."), (2, "Five six. Seven eight."))
     pieces = pack(rows, str(tokenizer_file()), Packing(length=10))
