@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, mix and pack.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of
-tables. All but the last return the columns of the documents.
+tables. All but the last return the columns of the documents, further ones included, whatever
+their names. Every stage reads texts of any length whole, and makes an empty table of an empty one.
 
     spark-submit corpus_pipeline.py TABLES OUTPUT
 """
@@ -27,22 +28,38 @@ from nightload.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier, fitted to the folder's labels, rejects."""
+    """Drop the documents that the classifier, fitted to the folder's labels, rejects.
+
+    Each row is judged by its text alone, a null one as empty, so repeated rows share their fate.
+    A score equal to the threshold stays, and without any usable label every row does.
+    """
     return drop_low_quality(docs, quality_model(docs, sf_dir), MIN_QUALITY)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of equal texts."""
+    """Keep the smallest id of each group of equal texts.
+
+    Null and empty texts are one group. Rows without an id go, and of rows that repeat an id, only
+    the one with the greatest text can stay.
+    """
     return drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of similar texts."""
+    """Keep the smallest id of each group of similar texts.
+
+    Texts that are null or have no words resemble nothing, so they stay. Null and repeated ids are
+    treated as in ``drop_copies``.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until the sources have their weights. Repeats keep their id."""
+    """Repeat or leave out documents until the sources have their weights. Repeats keep their id.
+
+    A null source is a source of its own. Texts that are null or have no words are never taken.
+    Null and repeated ids are treated as in ``drop_copies``.
+    """
     mixed = apply_mix(docs, standard_mix(docs))
     # The last document of a source's budget is shortened.
     return mixed.withColumns(
@@ -51,7 +68,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents, and give each piece its place in a sequence of 1024 tokens."""
+    """Tokenise the documents, and give each piece its place in a sequence of 1024 tokens.
+
+    A null or empty text is just the end id. Rows without an id go, and rows that repeat one are all
+    packed, each with its own ``copy_no``.
+    """
     return standard_pieces(docs)
 
 

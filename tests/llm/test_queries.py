@@ -71,3 +71,26 @@ def test_the_pipeline_takes_odd_tables_without_labels(spark, tmp_path, rows, pac
     corpus(spark, *rows, columns=DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     frame(spark, "doc_id BIGINT, quality INT").write.parquet(str(tmp_path / "labels.parquet"))
     assert_rows(corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "length"), *packed)
+
+
+@pytest.mark.parametrize(
+    ("name", "ids"),
+    [
+        ("quality", [1, 1, 2, 3, 4, 5, 6, None]),
+        ("exact_dedup", [1, 3, 4, 6]),
+        ("near_dedup", [1, 4, 5, 6]),
+        ("mix", [1, 1, 2, 2, 3, 3, 6, 6]),
+        ("pack", [1, 1, 2, 3, 4, 5, 6]),
+    ],
+)
+def test_each_stage_takes_odd_rows_on_its_own(spark, tmp_path, name, ids):
+    rows = [(1, "a b", "x", 3), (1, "a b", "x", 3), (2, "a  b", "x", 4), (3, "A B", "x", None)]
+    rows += [(4, None, "x", None), (5, "", None, 0), (6, "long " * 50_000, None, 250_000)]
+    docs = corpus(spark, *rows, (None, "c", "x", 1), columns=DOCUMENTS)
+    frame(spark, "doc_id BIGINT, quality INT").write.parquet(str(tmp_path / "labels.parquet"))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path))
+    if name == "pack":
+        result = result.where("start = 0")
+    else:
+        assert result.dtypes == docs.dtypes
+    assert_rows(result.select("doc_id"), *zip(ids))
