@@ -7,8 +7,10 @@ from contextlib import redirect_stdout
 import pytest
 
 from nightload.operators.codes import resolve_article_codes
+from nightload.operators.links import identical_articles
 from nightload.queries import calendars, extraction, monitoring, quality, refresh, reports, runs
 from nightload.sources.layouts import Layout
+from nightload.sources.scratch import Scratch
 from tests.support import frame
 
 LAZY_QUERIES = [
@@ -80,10 +82,15 @@ def test_a_lookup_by_partition_value_skips_other_folders(spark, store):
     assert "2021-02-01" in re.search("PartitionFilters: .*", plan)[0]
 
 
-def test_the_lines_of_a_hot_code_are_split_between_tasks(spark, set_conf):
+@pytest.fixture
+def tiny_tasks(set_conf):
+    """Make a few kilobytes as much for one task as gigabytes are on a cluster."""
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "8k")
     set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+
+
+def test_the_lines_of_a_hot_code_are_split_between_tasks(spark, tiny_tasks):
     ids = spark.range(40_000, numPartitions=8).selectExpr(
         "id", "if(id % 20 > 0, 0, id) AS article_id"
     )
@@ -91,3 +98,23 @@ def test_the_lines_of_a_hot_code_are_split_between_tasks(spark, set_conf):
     resolved = resolve_article_codes(lines, lines.withColumnRenamed("article_code", "key_code"))
     resolved.toArrow()
     assert len(re.findall(r"\d\) SortMergeJoin\(skew=true\)", plan_of(resolved))) == 2
+
+
+def test_the_joins_of_a_giant_article_group_are_split_between_tasks(spark, tiny_tasks, monkeypatch):
+    split_on, save = set(), Scratch.save
+
+    def watched(rows):
+        rows.toArrow()
+        split_on.update(re.findall(r"skew=true.*\nLeft keys \[1\]: \[(\w+)#", plan_of(rows)))
+        return rows
+
+    monkeypatch.setattr(Scratch, "save", lambda scratch, rows: save(scratch, watched(rows)))
+    keys = spark.range(40_000, numPartitions=8).selectExpr(
+        "'a' AS service_id",
+        "id AS article_id",
+        "'barcode' AS key_role",
+        "explode(array('middle', if(id % 2 = 0, 'before', 'past') || id)) AS key_code",
+    )
+    groups = watched(identical_articles(keys))
+    assert groups.where("group_article_id = 0 AND group_size = 40000").count() == 40_000
+    assert split_on >= {"low", "high", "root"}
