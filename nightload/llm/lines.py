@@ -2,7 +2,8 @@
 
 Winnowing (Schleimer, Wilkerson and Aiken, 2003) keeps the smallest hash of every window of lines
 as a fingerprint. Equal windows choose the same line, so every repeated run that is at least a
-window long shows up as a repeated fingerprint, and most lines never have to be shuffled.
+window long shows up as a repeated fingerprint. With a window of one line, every line is a
+fingerprint and every repeat is found. A wider one shuffles fewer lines and leaves shorter repeats.
 """
 
 from pyspark.sql import DataFrame
@@ -16,14 +17,15 @@ PADDING = r"' \t\r\u000B\u000C'"
 
 
 def remove_repeated_lines(
-    rows: DataFrame, min_lines: int = 3, id_column: str = "doc_id", text_column: str = "text"
+    rows: DataFrame, min_lines: int = 1, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """Delete every run of ``min_lines`` or more lines that has occurred before.
 
     Before means in a document with a smaller id, or starting higher up in the same one. Runs are
     judged on the input, not on what is left. Lines end at line feeds and are compared by a 64-bit
     hash each, without the white space around them. Blank lines don't count and don't interrupt a
-    run; those inside a deleted run go with it.
+    run; those inside a deleted run go with it. By default each line is a run of its own, so only
+    its first occurrence stays, and so do all blank lines.
 
     A null text is an empty one, which has no lines. Rows without an id are left out, and of rows
     that repeat an id, the greatest text stands for it.

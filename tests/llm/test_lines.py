@@ -1,10 +1,12 @@
 """Repeated runs of lines, against a search of all runs."""
 
 import random
+from hashlib import sha256
 
 import pytest
 
 from nightload.llm.lines import remove_repeated_lines
+from nightload.llm.queries import read_table, repeated_lines
 from tests.llm.support import by_id, corpus, prose
 
 
@@ -38,6 +40,21 @@ def test_the_lines_left_are_those_that_brute_force_leaves(spark, length):
     assert by_id(result, "n_lines", "removed", "text") == brute_force(texts, length)
 
 
+def test_single_lines_and_pairs_are_removed_even_from_short_documents(spark):
+    rows = [(1, "a\nb\nc"), (2, "b"), (3, "a\nb"), (4, "x\nc\ny\nx"), (5, "z"), (6, "u\nz\nv")]
+    assert by_id(remove_repeated_lines(corpus(spark, *rows)), "text") == {
+        1: ("a\nb\nc",), 2: ("",), 3: ("",), 4: ("x\ny",), 5: ("z",), 6: ("u\nv",)
+    }
+
+
+def test_the_query_leaves_only_the_first_occurrence_of_every_line(spark, data_dir):
+    texts = dict(read_table(spark, data_dir, "documents").select("doc_id", "text").collect())
+    assert by_id(repeated_lines(spark, data_dir), "n_lines", "n_removed", "kept_sha256") == {
+        doc_id: (n_lines, len(removed), sha256(left.encode()).hexdigest())
+        for doc_id, (n_lines, removed, left) in brute_force(texts, 1).items()
+    }
+
+
 def test_a_repeated_row_is_no_copy_of_itself(spark):
     rows = [(1, "a\nb\nc"), (1, "a\nb\nc"), (None, "a\nb\nc"), (2, "x\na\nb\nc\ny")]
     assert by_id(remove_repeated_lines(corpus(spark, *rows)), "text") == {
