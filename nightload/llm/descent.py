@@ -10,7 +10,7 @@ graph is audited against brute force, and if it falls short, it goes on from new
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -37,9 +37,10 @@ class Descent:
         cuttings: How many sets of random cells the lists start from.
         meeting_size: About the most nodes that are compared at once. Larger meetings are divided.
         settled: The share of new close pairs in a round at which the graph is audited.
-        probes: The size of the random sample whose true neighbours the audit looks for.
+        probes: How many random nodes at a time the audit finds the true neighbours of.
         min_recall: The share of those that has to be found.
         max_rounds: The search fails if it hasn't passed the audit by then.
+        min_partnered: The audit draws probes until so many have a true neighbour, or none is left.
     """
 
     neighbours: int = 6
@@ -49,24 +50,26 @@ class Descent:
     probes: int = 2000
     min_recall: float = 0.98
     max_rounds: int = 60
+    min_partnered: int = 200
 
 
 def close_pairs(
     nodes: DataFrame, angle: float, settings: Descent, steps: Steps
-) -> tuple[DataFrame, float]:
+) -> tuple[DataFrame, float | None]:
     """The pairs of balls that come within ``angle`` of each other, and the audited recall.
 
     Args:
         nodes: Each ``node`` with its ``radius`` and its unit ``direction`` as 32-bit floats.
 
     Returns:
-        The nodes ``high`` and ``low`` with the ``cosine`` of their directions.
+        The nodes ``high`` and ``low`` with the ``cosine`` of their directions. The recall is None
+        if the audit probed every node and met no close pair.
     """
     depth = math.ceil(math.log2(max(2 * nodes.count() / settings.meeting_size, 1)))
     edges = nodes.limit(0).selectExpr(
         "node", "node AS other", "0F AS cosine", "false AS close", "false AS fresh"
     )
-    expected = steps.save(_true_pairs(nodes, angle, settings.probes))
+    expected = _audit_pairs(nodes, angle, settings, steps)
     from_cells, recall = True, 0.0
     for round_no in range(settings.max_rounds):
         if from_cells:
@@ -83,8 +86,8 @@ def close_pairs(
             from_cells = False
             continue
         hits = expected.join(found, ["node", "other"], "left")
-        recall = hits.selectExpr("coalesce(try_divide(count(close), count(*)), 1D)").first()[0]
-        if recall >= settings.min_recall:
+        recall = hits.selectExpr("try_divide(count(close), count(*))").first()[0]
+        if recall is None or recall >= settings.min_recall:
             pairs = found.where("node > other").selectExpr("node AS high", "other AS low", "cosine")
             return pairs, recall
         from_cells = True
@@ -228,9 +231,34 @@ def _best_lists(edges: DataFrame, proposed: DataFrame, neighbours: int) -> DataF
     return listed.where("listed").drop("listed")
 
 
-def _true_pairs(nodes: DataFrame, angle: float, probes: int) -> DataFrame:
-    """Every close pair of a bounded random sample, by comparing it with all nodes in blocks."""
-    sample = nodes.orderBy(F.xxhash64("node"), "node").limit(probes).toArrow().combine_chunks()
+def _audit_pairs(nodes: DataFrame, angle: float, settings: Descent, steps: Steps) -> DataFrame:
+    """Every close pair of a random sample that grows until enough of its nodes have one.
+
+    Nodes are counted rather than pairs, so that one member of a crowd can't stand for the table.
+    """
+    blocks, partnered = [nodes.limit(0).selectExpr("node", "node AS other")], 0
+    for sample in _samples(nodes, settings.probes):
+        pairs = steps.save(_true_pairs(nodes, angle, sample))
+        if more := pairs.select("node").distinct().count():
+            blocks.append(pairs)
+            partnered += more
+            if partnered >= settings.min_partnered:
+                break
+    return steps.save(reduce(DataFrame.union, blocks))
+
+
+def _samples(nodes: DataFrame, size: int) -> Iterator[pa.Table]:
+    """All nodes in a random order, ``size`` at a time."""
+    lot, node = F.col("lot"), F.col("node")
+    left = drawn = nodes.withColumn("lot", F.xxhash64(node))
+    while len(sample := left.orderBy(lot, node).limit(size).toArrow().combine_chunks()):
+        yield sample
+        last_lot, last_node = sample["lot"][-1].as_py(), sample["node"][-1].as_py()
+        left = drawn.where((lot > last_lot) | ((lot == last_lot) & (node > last_node)))
+
+
+def _true_pairs(nodes: DataFrame, angle: float, sample: pa.Table) -> DataFrame:
+    """Every close pair of a sample, by comparing it with all nodes in blocks."""
     groups = [group for batch in sample.to_batches() for group in _by_dimension(batch)]
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

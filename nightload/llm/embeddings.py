@@ -52,7 +52,8 @@ def embedding_duplicates(
     Returns:
         Per vector: ``vec_id``, ``n_links`` (the others that it links with directly),
         ``component_id`` (the smallest id that links lead to), ``kept`` (it is that one), and the
-        search's ``audited_recall``.
+        search's ``audited_recall``. That is null if there was no pair to measure it on once copies
+        and nearly equal vectors were folded.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold is a cosine above 0")
@@ -79,7 +80,7 @@ def embedding_duplicates(
                 "coalesce(root = vec_id, true) AS kept",
             )
         )
-        return Steps(spark).save(grouped.withColumn("audited_recall", F.lit(recall)))
+        return Steps(spark).save(grouped.withColumn("audited_recall", F.lit(recall).cast("double")))
 
 
 def _describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

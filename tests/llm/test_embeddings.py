@@ -1,6 +1,7 @@
 """Near-duplicate embeddings, against a comparison of all pairs."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from nightload.llm import embeddings
 from nightload.llm.descent import Descent
@@ -49,6 +50,26 @@ def test_descent_finds_the_links_that_a_poor_start_misses(spark):
     assert recall >= 0.98 and abs(found[0][1] - recall) < 0.01
 
 
+def test_rare_pairs_outside_the_first_probes_are_audited_and_found(spark):
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(400, 64))
+    probed_last = [row.id for row in spark.range(400).orderBy(F.xxhash64("id")).tail(20)]
+    vectors[probed_last[:10]] = rng.normal(vectors[probed_last[10:]], 0.35)
+    rows = corpus(spark, *enumerate(vectors.tolist()), columns=COLUMNS)
+    poor = Descent(neighbours=2, cuttings=1, meeting_size=100, probes=130)
+    found = by_id(
+        embedding_duplicates(rows, search=poor), "n_links", "component_id", "audited_recall"
+    )
+    assert found == {i: (*links, 1.0) for i, links in brute_force(vectors).items()}
+
+
+def test_a_table_without_close_pairs_has_no_recall(spark):
+    rows = corpus(spark, *enumerate(np.eye(5).tolist()), columns=COLUMNS)
+    result = embedding_duplicates(rows, search=Descent(probes=2))
+    assert dict(result.dtypes)["audited_recall"] == "double"
+    assert by_id(result, "n_links", "audited_recall") == {i: (0, None) for i in range(5)}
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0, 0], [0, 0], [1, None], [1, None], [1, "NaN"], ["Infinity", 1]]
     usable = [(20, [1, 0]), (20, [1, 0]), (21, [1e300, 1e299]), (22, [1, 0, 0]), (None, [1, 0])]
