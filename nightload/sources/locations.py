@@ -40,13 +40,16 @@ class Location:
         entries = self.file_system.listStatus(self.hadoop_path)
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def read_text(self) -> str:
+    def read_bytes(self) -> bytes:
         stream = self.file_system.open(self.hadoop_path)
         try:
-            return bytes(stream.readAllBytes()).decode("utf-8-sig")
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        return self.read_bytes().decode("utf-8-sig")
+
     def write_text(self, text: str) -> None:
         stream = self.file_system.create(self.hadoop_path, True)
         try:
