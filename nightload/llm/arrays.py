@@ -1,6 +1,6 @@
 """Vectorised steps on one batch of texts inside a task."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -11,6 +11,7 @@ import xxhash
 
 # Working on a batch takes some twenty times the memory of its text.
 BATCH_BYTES = 4 << 20
+IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
 
 def by_size(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
@@ -25,9 +26,16 @@ def by_size(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator
 
 
 def byte_lengths(values: pa.Array) -> np.ndarray:
+    """The size of each text, binary value or list of numbers."""
+    if pa.types.is_list(values.type):
+        return list_lengths(values) * values.type.value_type.byte_width
     return pc.binary_length(values).to_numpy().astype(np.int64)
 
 
+def list_lengths(lists: pa.Array) -> np.ndarray:
+    return pc.list_value_length(lists).fill_null(0).to_numpy().astype(np.int64)
+
+
 def joined_bytes(values: pa.Array) -> np.ndarray:
     """The bytes of texts or binary values without nulls, end to end and not copied."""
     values = values.cast(pa.large_binary())
@@ -43,11 +51,32 @@ def cut_bytes(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def compress(numbers: np.ndarray) -> bytes:
+    """Unsigned numbers in little space. Each byte of them is compressed apart from the others."""
+    narrow = numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
+    planes = narrow.view(np.uint8).reshape(-1, narrow.itemsize).T
+    packed = [pa.compress(plane.tobytes(), "zstd", asbytes=True) for plane in planes]
+    return np.array(planes.shape, np.int64).tobytes() + b"".join(packed)
+
+
+def decompress(packed: bytes) -> np.ndarray:
+    """The numbers that were given to ``compress``."""
+    shape = np.frombuffer(packed, np.int64, 2)
+    content = pa.decompress(packed[shape.nbytes :], int(shape.prod()), "zstd")
+    planes = np.frombuffer(content, np.uint8).reshape(shape)
+    return sum(plane.astype(np.int64) << 8 * place for place, plane in enumerate(planes))
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where stretches of these sizes start when laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
+def sums_between(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The sum of each stretch of whole numbers, also of an empty one."""
+    return np.diff(offsets_of(values)[offsets])
+
+
 def run_offsets(*keys: np.ndarray) -> np.ndarray:
     """Where each run of equal keys starts, and where the last one ends."""
     edges = np.ones(len(keys[0]) + 1, bool)
@@ -78,6 +107,22 @@ def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return windows
 
 
+def without_words(text: bytes, spans: Sequence[tuple[int, int]]) -> bytes:
+    """The text less some spans of words, each word with the white space that follows it.
+
+    The spans are in the order of their starts and may overlap. A span excludes its end.
+    """
+    if not spans:
+        return text
+    is_space = IS_SPACE[np.frombuffer(b" " + text, np.uint8)]
+    starts = np.append(np.flatnonzero(is_space[:-1] & ~is_space[1:]), len(text))
+    parts, resumed = [], 0
+    for first, end in spans:
+        parts.append(text[resumed : starts[first]])
+        resumed = max(resumed, starts[end])
+    return b"".join([*parts, text[resumed:]])
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of several texts end to end, and how many each text has."""
@@ -90,8 +135,7 @@ class Words:
         """Split at ASCII white space."""
         trimmed = pc.ascii_trim_whitespace(texts)
         lists = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
-        counts = pc.list_value_length(lists).fill_null(0).to_numpy()
-        return cls(lists.flatten(), counts.astype(np.int64))
+        return cls(lists.flatten(), list_lengths(lists))
 
     @property
     def offsets(self) -> np.ndarray:

@@ -1,36 +1,75 @@
 """Shuffle very many tiny records as a few rows.
 
 A Spark row costs tens of bytes on top of its values, which is more than the record of one word
-window. A parcel is one row with all records of a batch that go to the same bucket, column by
-column.
+window. A parcel is one row with all records of a batch that go the same way, column by column.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass
+from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
-from nightload.llm.arrays import cut_bytes, joined_bytes, run_offsets
+from nightload.llm.arrays import by_size, cut_bytes, joined_bytes, run_offsets
 
 Records = dict[str, np.ndarray]
 
+# The most ways that one batch is divided.
+FAN_OUT = 1024
 
-def schema(columns: Iterable[str]) -> str:
-    return ", ".join(["bucket BIGINT", *(f"{name} BINARY" for name in columns)])
 
+@dataclass(frozen=True)
+class Route:
+    """The way of records with these column ``types`` to one of many ``buckets``.
 
-def select(records: Records, which: np.ndarray) -> Records:
-    return {name: values[which] for name, values in records.items()}
+    The buckets grow with the corpus while a batch doesn't, so a parcel per bucket would end up with
+    one record. Beyond ``FAN_OUT`` buckets, records therefore travel in hops. Each takes them to a
+    range of buckets, where they are put together with other batches' and divided again.
+    """
+
+    types: Mapping[str, type]
+    buckets: int
+
+    @property
+    def schema(self) -> str:
+        return ", ".join(["bucket BIGINT", *(f"{name} BINARY" for name in ("bound", *self.types))])
+
+    @property
+    def spans(self) -> list[int]:
+        """For each hop, the number of buckets in each range that it takes records to."""
+        hops = next(hops for hops in count(1) if FAN_OUT**hops >= self.buckets)
+        ways = next(ways for ways in count(1) if ways**hops >= self.buckets)
+        return [ways**further for further in reversed(range(hops))]
+
+    def bucket_of(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes % np.uint64(self.buckets)).astype(np.min_scalar_type(self.buckets))
+
+    def wrap(self, records: Records, hashes: np.ndarray) -> pa.RecordBatch:
+        """The parcels of the first hop towards the buckets that the hashes fall into."""
+        return _wrap(records, self.bucket_of(hashes), self.spans[0])
 
+    def deliver(self, parcels: DataFrame) -> DataFrame:
+        """Take wrapped records on until grouping by ``bucket`` completes their way.
 
-def wrap(records: Records, hashes: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """One parcel for each bucket that some record's hash falls into."""
-    targets = (hashes % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-    order = np.argsort(targets, kind="stable")
-    targets = targets[order]
-    offsets = run_offsets(targets)
-    columns = {name: cut_bytes(values[order], offsets) for name, values in records.items()}
-    return pa.record_batch({"bucket": targets[offsets[:-1]].astype(np.int64), **columns})
+        Those that one batch sends to one bucket stay together and in their order.
+        """
+        for span in self.spans[1:]:
+            gathered = parcels.hint("rebalance", "bucket").sortWithinPartitions("bucket")
+            parcels = gathered.mapInArrow(partial(self.forward, span=span), self.schema)
+        return parcels
+
+    def forward(self, batches: Iterable[pa.RecordBatch], span: int) -> Iterator[pa.RecordBatch]:
+        """Wrap the records of one hop's parcels for the next."""
+        for batch in by_size(batches, "bound"):
+            records = unwrap(pa.table(batch), {"bound": np.uint32, **self.types})
+            yield _wrap(records, records.pop("bound"), span)
+
+
+def select(records: Records, which: np.ndarray) -> Records:
+    return {name: values[which] for name, values in records.items()}
 
 
 def unwrap(parcels: pa.Table, types: Mapping[str, type]) -> Records:
@@ -40,3 +79,17 @@ def unwrap(parcels: pa.Table, types: Mapping[str, type]) -> Records:
         for name, kind in types.items()
         if name in parcels.column_names
     }
+
+
+def _wrap(records: Records, bound: np.ndarray, span: int) -> pa.RecordBatch:
+    """A parcel per range of ``span`` buckets. Until the last hop, records say where they go."""
+    ranges = bound // span
+    order = np.argsort(ranges, kind="stable")
+    offsets = run_offsets(ranges[order])
+    return pa.record_batch(
+        {
+            "bucket": ranges[order[offsets[:-1]]].astype(np.int64),
+            "bound": cut_bytes(bound[order].astype(np.uint32), offsets * (span > 1)),
+            **{name: cut_bytes(values[order], offsets) for name, values in records.items()},
+        }
+    )

@@ -29,9 +29,10 @@ from nightload.llm.arrays import (
     hash_values,
     run_offsets,
     window_hashes,
+    without_words,
 )
 from nightload.llm.corpus import documents
-from nightload.llm.parcels import Records
+from nightload.llm.parcels import Records, Route
 from nightload.llm.steps import Steps
 from nightload.operators.merges import stack
 
@@ -49,7 +50,6 @@ TYPES = {
 WINDOW, PLACE = ["name", "doc", "start", "state"], ["doc", "start"]
 
 SPANS = "ARRAY<STRUCT<start: INT, end: INT>>"
-IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
 
 def remove_repeated_passages(
@@ -62,7 +62,8 @@ def remove_repeated_passages(
     halves that overlap if need be, since a longer window covers no word that these don't.
 
     A null text is an empty one, and a text shorter than a window stays whole. Rows without an id
-    are left out, and of rows that repeat an id, the greatest text stands for it.
+    are left out, and of rows that repeat an id, the greatest text stands for it. Other columns are
+    ignored whatever their names, and an empty table gives no rows.
 
     Returns:
         Per document: ``doc_id``, ``n_words``, the ``removed`` spans of words from 0 with the end
@@ -112,9 +113,10 @@ def _levels(texts: DataFrame, last: int | None) -> Iterator[tuple[int, DataFrame
     text_bytes = texts.select(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(text_bytes // BATCH_BYTES, int(spark.conf.get("spark.sql.shuffle.partitions")))
     lengths = (min(SEED_WORDS << level, last or np.inf) for level in count())
-    seed = partial(_seed, length=min(SEED_WORDS, last or SEED_WORDS), buckets=buckets)
+    by_name = _route(WINDOW, buckets)
+    seed = partial(_seed, length=min(SEED_WORDS, last or SEED_WORDS), route=by_name)
     shares = [
-        texts.mapInArrow(partial(seed, share=share), parcels.schema(WINDOW))
+        by_name.deliver(texts.mapInArrow(partial(seed, share=share), by_name.schema))
         for share in range(SEED_PASSES)
     ]
     with ExitStack() as earlier:
@@ -131,16 +133,20 @@ def _levels(texts: DataFrame, last: int | None) -> Iterator[tuple[int, DataFrame
             shares = [_extended(repeated, longer - length, buckets, longer == last)]
 
 
+def _route(columns: Iterable[str], buckets: int) -> Route:
+    return Route({name: TYPES[name] for name in columns}, buckets)
+
+
 def _repeated(candidates: DataFrame, buckets: int, is_last: bool) -> DataFrame:
     def judge(bucket: pa.Table) -> pa.Table:
         windows = parcels.unwrap(bucket, TYPES)
         _compare(windows)
         found = windows["state"] >= (LATER if is_last else SHARED)
-        windows = {name: windows[name][found] for name in columns}
-        return pa.table(parcels.wrap(windows, _document_hashes(windows), buckets))
+        windows = {name: windows[name][found] for name in route.types}
+        return pa.table(route.wrap(windows, _document_hashes(windows)))
 
-    columns = PLACE if is_last else ["name", *PLACE]
-    return candidates.groupBy("bucket").applyInArrow(judge, parcels.schema(columns))
+    route = _route(PLACE if is_last else ["name", *PLACE], buckets)
+    return route.deliver(candidates.groupBy("bucket").applyInArrow(judge, route.schema))
 
 
 def _extended(repeated: DataFrame, step: int, buckets: int, is_last: bool) -> DataFrame:
@@ -154,14 +160,14 @@ def _extended(repeated: DataFrame, step: int, buckets: int, is_last: bool) -> Da
         if is_last:
             longer["half"] = longer["name"]
         longer["name"] = chain(longer["name"], windows["name"][partners[has_partner]])
-        return pa.table(_send_by_name(longer, buckets))
+        return pa.table(_send_by_name(longer, route))
 
-    columns = [*WINDOW, "half"] if is_last else WINDOW
-    return repeated.groupBy("bucket").applyInArrow(extend, parcels.schema(columns))
+    route = _route([*WINDOW, "half"] if is_last else WINDOW, buckets)
+    return route.deliver(repeated.groupBy("bucket").applyInArrow(extend, route.schema))
 
 
 def _seed(
-    batches: Iterable[pa.RecordBatch], length: int, buckets: int, share: int
+    batches: Iterable[pa.RecordBatch], length: int, route: Route, share: int
 ) -> Iterator[pa.RecordBatch]:
     for batch in by_size(batches):
         words = Words.of(batch["text"])
@@ -171,17 +177,17 @@ def _seed(
         starts = (places - words.offsets[owners]).astype(np.int32)
         docs, fits = batch["doc_id"].to_numpy()[owners], starts + length <= words.counts[owners]
         windows = {"name": names[places], "doc": docs, "start": starts}
-        yield _send_by_name(parcels.select(windows, fits), buckets)
+        yield _send_by_name(parcels.select(windows, fits), route)
 
 
-def _send_by_name(windows: Records, buckets: int) -> pa.RecordBatch:
+def _send_by_name(windows: Records, route: Route) -> pa.RecordBatch:
     """Parcel a batch's windows. Those already known to be later copies needn't meet the others."""
     windows["state"] = np.full(len(windows["name"]), ALONE, np.uint8)
     _compare(windows)
     hashes = windows["name"].copy()
     settled = windows["state"] == LATER
     hashes[settled] = chain(windows["doc"][settled].view(np.uint64), hashes[settled])
-    return parcels.wrap(windows, hashes, buckets)
+    return route.wrap(windows, hashes)
 
 
 def _compare(windows: Records) -> None:
@@ -236,7 +242,8 @@ def _merge_spans(bucket: pa.Table, length: int) -> pa.Table:
 def _cut_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in by_size(batches):
         texts = batch["text"].cast(pa.binary()).to_pylist()
-        left = pa.array(map(_without_words, texts, batch["removed"].to_pylist()), pa.binary())
+        spans = ([(s["start"], s["end"]) for s in found] for found in batch["removed"].to_pylist())
+        left = pa.array(map(without_words, texts, spans), pa.binary())
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
@@ -245,12 +252,3 @@ def _cut_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "text": left.cast(pa.string()),
             }
         )
-
-
-def _without_words(text: bytes, spans: list[dict[str, int]]) -> bytes:
-    if not spans:
-        return text
-    is_space = IS_SPACE[np.frombuffer(b" " + text, np.uint8)]
-    starts = np.append(np.flatnonzero(is_space[:-1] & ~is_space[1:]), len(text))
-    edges = [0, *(starts[span[edge]] for span in spans for edge in ("start", "end")), len(text)]
-    return b"".join(text[first:end] for first, end in zip(edges[::2], edges[1::2]))
