@@ -3,6 +3,7 @@
 import json
 import os
 import re
+from collections.abc import Callable
 from functools import cached_property
 from itertools import chain
 
@@ -22,6 +23,46 @@ UNCUT = re.compile(r"<\|\w+\|>", re.ASCII)
 HARD_STOP = re.compile(r"[\n。！？]$")
 
 
+class WordMemory:
+    """Encodes texts word by word, and remembers the ids of the words that it has met.
+
+    Args:
+        encode_words: Gives the ids of each word as the bytes of 32-bit integers.
+    """
+
+    def __init__(self, encode_words: Callable[[pa.Array], pa.Array]):
+        self._encode_words = encode_words
+        self._words = pa.array([], pa.binary())
+        self._word_ids = pa.array([], pa.binary())
+
+    def encode(self, texts: pa.Array, is_cut: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and offsets of texts, given the places in their bytes where a word begins."""
+        text_offsets = offsets_of(byte_lengths(texts))
+        is_cut[text_offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        ids = self._look_up(cut_bytes(joined_bytes(texts), cuts))
+        offsets = offsets_of(byte_lengths(ids) // 4)[np.searchsorted(cuts, text_offsets)]
+        return joined_bytes(ids).view(np.uint32), offsets
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        coded = words.dictionary_encode()
+        # Hashing the batch's few words and probing with the many known ones is the cheaper way.
+        in_batch = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
+        slots = np.full(len(coded.dictionary), -1)
+        slots[in_batch[in_batch >= 0]] = np.flatnonzero(in_batch >= 0)
+        unseen = coded.dictionary.filter(slots < 0)
+        slots[slots < 0] = len(self._words) + np.arange(len(unseen))
+        self._words = pa.concat_arrays([self._words, unseen])
+        self._word_ids = pa.concat_arrays([self._word_ids, self._encode_words(unseen)])
+        found = self._word_ids.take(slots).take(coded.indices)
+        if len(self._words) > REMEMBERED_WORDS:
+            # Frequent words are those that came up early or are in use now.
+            kept = np.arange(len(self._words)) < REMEMBERED_WORDS * 3 // 4
+            kept[slots] = True
+            self._words, self._word_ids = self._words.filter(kept), self._word_ids.filter(kept)
+        return found
+
+
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated.
 
@@ -30,12 +71,13 @@ class Encoder:
 
     Args:
         definition: The content of the tokenizer's JSON file.
+        plain_specials: Treat the strings of special tokens as ordinary text.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, plain_specials: bool = False):
         self.definition = definition
-        self._words = pa.array([], pa.binary())
-        self._word_ids = pa.array([], pa.binary())
+        self.plain_specials = plain_specials
+        self._memory = WordMemory(self._encode_words)
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -44,19 +86,15 @@ class Encoder:
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_padding()
         tokenizer.no_truncation()
+        tokenizer.encode_special_tokens = self.plain_specials
         return tokenizer
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of the texts among them."""
         if not self._splits_at_words:
             return self._encode_whole(texts.to_pylist())
-        data, text_offsets = joined_bytes(texts), offsets_of(byte_lengths(texts))
-        is_cut = _word_starts(data) | _word_ends(data)
-        is_cut[text_offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        ids = self._look_up(cut_bytes(data, cuts))
-        offsets = offsets_of(byte_lengths(ids) // 4)[np.searchsorted(cuts, text_offsets)]
-        return joined_bytes(ids).view(np.uint32), offsets
+        data = joined_bytes(texts)
+        return self._memory.encode(texts, _word_starts(data) | _word_ends(data))
 
     def sentence_starts(self, ids: np.ndarray) -> np.ndarray:
         """The places that follow a line break, or a closing mark with white space after it."""
@@ -64,25 +102,6 @@ class Encoder:
         places = np.flatnonzero((closes | stops)[ids[:-1]]) + 1
         return places[stops[ids[places - 1]] | (spaced & ~stops)[ids[places]]]
 
-    def _look_up(self, words: pa.Array) -> pa.Array:
-        """The ids of each word, as bytes."""
-        coded = words.dictionary_encode()
-        # Hashing the batch's few words and probing with the many known ones is the cheaper way.
-        in_batch = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
-        slots = np.full(len(coded.dictionary), -1)
-        slots[in_batch[in_batch >= 0]] = np.flatnonzero(in_batch >= 0)
-        unseen = coded.dictionary.filter(slots < 0)
-        slots[slots < 0] = len(self._words) + np.arange(len(unseen))
-        self._words = pa.concat_arrays([self._words, unseen])
-        self._word_ids = pa.concat_arrays([self._word_ids, self._encode_words(unseen)])
-        found = self._word_ids.take(slots).take(coded.indices)
-        if len(self._words) > REMEMBERED_WORDS:
-            # Frequent words are those that came up early or are in use now.
-            kept = np.arange(len(self._words)) < REMEMBERED_WORDS * 3 // 4
-            kept[slots] = True
-            self._words, self._word_ids = self._words.filter(kept), self._word_ids.filter(kept)
-        return found
-
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Encode words many to a text, and tell their ids apart by the bytes that each covers."""
         data, sizes = joined_bytes(words), byte_lengths(words)
