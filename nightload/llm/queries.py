@@ -11,14 +11,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightload.llm.additive import AdditiveModel
+from nightload.llm.alignment import align_tokens, count_links
 from nightload.llm.corpus import single_spaced
 from nightload.llm.embeddings import embedding_duplicates
 from nightload.llm.exact import exact_duplicates
 from nightload.llm.labels import is_held_out, training_examples
+from nightload.llm.language_model import score_texts
 from nightload.llm.lines import remove_repeated_lines
 from nightload.llm.mixing import cycled_weights, plan_mix
 from nightload.llm.near_duplicates import near_duplicates
 from nightload.llm.packing import pack
+from nightload.llm.periodic import longest_run, periodic_runs
 from nightload.llm.quality import fit_quality, quality_score
 from nightload.llm.substrings import remove_repeated_passages
 from nightload.llm.toxicity import fit_toxicity, toxicity
@@ -26,6 +29,7 @@ from nightload.llm.urls import ALLOW, BLOCK, Rule, judge_urls
 
 MIN_QUALITY, TOXIC_FROM = 0.3, 0.5
 SOURCE_WEIGHTS, MIX_SHARE, MAX_EPOCHS = (3, 1, 2), 1.5, 2
+BYTE_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.json", "piece_bpe_32k.model"
 URL_RULES = (
     Rule(ALLOW, "org", "/"),
     Rule(BLOCK, "example.org", "/es/"),
@@ -41,6 +45,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def tokenizer_file(name: str) -> str:
+    """A file in the folder ``$TOKENIZER_DIR`` of the machine that submits the job."""
+    return f"file:{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{name}"
+
+
 def quality_model(docs: DataFrame, data_dir: str) -> AdditiveModel:
     """The quality classifier that the folder's labels teach for these documents."""
     labels = read_table(docs.sparkSession, data_dir, "labels")
@@ -54,8 +63,7 @@ def standard_mix(docs: DataFrame) -> DataFrame:
 
 def standard_pieces(docs: DataFrame) -> DataFrame:
     """Pieces of 1024-token sequences in the byte-level vocabulary of ``$TOKENIZER_DIR``."""
-    folder = os.path.abspath(os.environ["TOKENIZER_DIR"])
-    return pack(docs, f"file:{folder}/byte_bpe_50k.json").select(
+    return pack(docs, tokenizer_file(BYTE_VOCABULARY)).select(
         "doc_id",
         "start",
         "length",
@@ -75,7 +83,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id",
         "n_words",
         n_removed.alias("n_removed"),
-        F.sha2(F.trim(single_spaced(F.col("text"))), 256).alias("kept_sha256"),
+        _words_digest(F.col("text")).alias("kept_sha256"),
     )
 
 
@@ -131,6 +139,58 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(read_table(spark, data_dir, "documents"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability by a trigram model of six sevenths of them.
+
+    ``base_score`` is what counting single words alone would give, for comparison.
+    """
+    learn_from = F.expr("crc32(string(doc_id)) % 7 <> 2")
+    return score_texts(read_table(spark, data_dir, "documents"), learn_from, order=3).selectExpr(
+        "doc_id",
+        "NOT trained AS held_out",
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "unigram_score AS base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of runs of 12 words or more, its longest, and what collapsing leaves.
+
+    ``exponent_milli`` is how often the longest run holds its period, in thousandths.
+    """
+    found = docs.select("doc_id", periodic_runs(12).alias("found")).select("doc_id", "found.*")
+    longest = longest_run(F.col("runs"))
+    start, length, period = (longest[n].cast("bigint") for n in ("start", "length", "period"))
+    listed = r"transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || '\n')"
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        start.alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.call_function("div", 1000 * length, period).alias("exponent_milli"),
+        F.sha2(F.array_join(F.expr(listed), ""), 256).alias("runs_sha256"),
+        _words_digest(F.col("text")).alias("collapsed_sha256"),
+    )
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level tokens line up with its SentencePiece tokens."""
+    files = map(tokenizer_file, (BYTE_VOCABULARY, PIECE_VOCABULARY))
+    counts = count_links(align_tokens(read_table(spark, data_dir, "documents"), *files))
+    return counts.documents.select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def _words_digest(text: Column) -> Column:
+    return F.sha2(F.trim(single_spaced(text)), 256)
+
+
 def _predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
     scored = docs.select(
         "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), score.alias("score")

@@ -1,7 +1,9 @@
 """Small corpora. All texts in these tests are made up."""
 
+import hashlib
 import random
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from itertools import groupby
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -43,3 +45,27 @@ def components(links: Mapping[int, set[int]]) -> dict[int, int]:
                 roots[node] = root
                 waiting += links[node]
     return roots
+
+
+def plain_runs(words: Sequence, min_words: int = 2) -> list[tuple[int, int, int]]:
+    """The start, length and period of every run, from trying each period at each place."""
+    periods = {}
+    for period in range(1, len(words) // 2 + 1):
+        start = 0
+        for equal, stretch in groupby(a == b for a, b in zip(words, words[period:])):
+            matched = len(list(stretch))
+            if equal and matched + period >= max(min_words, 2 * period):
+                periods.setdefault((start, matched + period), period)
+            start += matched
+    return sorted(((*span, period) for span, period in periods.items()), key=lambda r: r[::2])
+
+
+def plain_run_report(words: Sequence[str]) -> tuple:
+    """A document's row in the report of periodic runs, without its id."""
+    runs = plain_runs(words, 12)
+    longest = min(runs, key=lambda run: (-run[1], run[0], run[2]), default=None)
+    figures = (*longest, 1000 * longest[1] // longest[2]) if longest else (None,) * 4
+    dropped = {i for start, length, period in runs for i in range(start + period, start + length)}
+    listed = "".join(f"{start},{length},{period}\n" for start, length, period in runs)
+    kept = " ".join(word for i, word in enumerate(words) if i not in dropped)
+    return len(runs), *figures, *(hashlib.sha256(t.encode()).hexdigest() for t in (listed, kept))
