@@ -42,3 +42,9 @@ class Progress:
     def staged(self, name: str) -> DataFrame:
         schema = StructType.fromJson((self._staging / f"{name}.json").read_json())
         return self._spark.read.schema(schema).parquet((self._staging / name).path)
+
+
+def require_no_unfinished_job(warehouse: TableStore) -> None:
+    """A staged job would publish what it worked out from the tables as they were."""
+    if Progress(warehouse).has(STAGED):
+        raise RuntimeError("the warehouse has an unfinished job, which would undo the change")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from nightload.operators.merges import greatest_per_key, has_null, replace_groups, stack, upsert
 from nightload.operators.ordered import Order, consecutive_ids
 from nightload.operators.refresh import NULL_KEY
+from nightload.operators.runs import CALL
 from nightload.sources.layouts import Layout
 from nightload.sources.scratch import Scratch
 from nightload.sources.store import TableStore
@@ -18,6 +19,17 @@ def quarantine_of(name: str) -> str:
     return f"{name}_quarantine"
 
 
+def misfits_of(name: str) -> str:
+    """The quarantine for rows whose values don't even fit the types of table ``name``."""
+    return quarantine_of(f"{name}_misfit")
+
+
+def as_misfits(refused: DataFrame) -> DataFrame:
+    """Refused rows with all but their ids and ``reason`` as the JSON text ``content``."""
+    others = (f"`{column}`" for column in refused.columns if column not in (*CALL, "reason"))
+    return refused.select(*CALL, F.to_json(F.struct(*others)).alias("content"), "reason")
+
+
 def quarantine(store: TableStore, name: str, refused: DataFrame) -> None:
     """Add rows to a table's quarantine, unless they are there already."""
     if store.exists(quarantine_of(name)):
@@ -90,7 +102,7 @@ def _folders_of(store: TableStore, name: str, rows: DataFrame, key: Sequence[str
     layout = store.layout(name)
     if not set(layout.decided_by) <= set(key):
         raise ValueError(f"{name} is split by {layout.decided_by}, which its key doesn't determine")
-    return layout.partitions_of(rows)
+    return store.partitions_of(name, rows.select(*layout.decided_by))
 
 
 def append_with_ids(

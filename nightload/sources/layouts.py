@@ -1,15 +1,22 @@
 """How a table's rows are spread over folders and ordered inside files."""
 
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from nightload.operators.joins import null_safe_join
+from nightload.sources.key_ranges import KeyRanges
+from nightload.sources.widening import ColumnConflict, widen
 
 FOLDER = "table_part"
 BUCKET = "service_bucket"
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 PARTITION_TYPES = {"date", "tinyint", "smallint", "int", "bigint"}
+# What the folders of a table are numbered by when each holds one run's batch.
+BY_RUN = "run"
 
 
 @dataclass(frozen=True)
@@ -25,11 +32,16 @@ class Layout:
             can be too long or too odd for a path.
             ``hash``: one of ``folders`` shares of the keys, so that changing a few keys rewrites
             a few folders.
+            ``range``: a range of the keys, so that changes to neighbouring keys, such as the newest
+            of one service, share a folder. A table starts with ``folders`` equal ranges of its
+            first rows, and one that outgrows ``folder_bytes`` is split.
         sort_by: Order inside files, so that lookups skip row groups by their statistics.
         clustered: Give files disjoint ranges of ``sort_by``, at the price of a sampling pass.
         service_buckets: Divide each folder into this many shares of the services, so that one
             service's run rewrites only its own share of each date or period.
         numbered_by: For a table of numbered loads, what the numbers count.
+        placement: The path of a table that gives services their bucket. Others get one by hash.
+        reserved_buckets: The first so many buckets take only the services that are placed there.
     """
 
     split_by: tuple[str, ...] = ()
@@ -39,11 +51,17 @@ class Layout:
     clustered: bool = False
     service_buckets: int = 1
     numbered_by: str = ""
+    folder_bytes: int = 1 << 30
+    ranges: KeyRanges = KeyRanges()
+    placement: str = ""
+    reserved_buckets: int = 0
 
     def __post_init__(self):
         object.__setattr__(self, "split_by", tuple(self.split_by))
         object.__setattr__(self, "sort_by", tuple(self.sort_by))
-        if self.per not in ("value", "day", "month", "text", "hash"):
+        if isinstance(self.ranges, dict):
+            object.__setattr__(self, "ranges", KeyRanges(**self.ranges))
+        if self.per not in ("value", "day", "month", "text", "hash", "range"):
             raise ValueError(f"there are no folders per {self.per!r}")
         if self.per in ("day", "month") and len(self.split_by) != 1:
             raise ValueError(f"folders per {self.per} need exactly one column")
@@ -56,6 +74,33 @@ class Layout:
     def hashed(cls, *columns: str, folders: int = 8) -> "Layout":
         return cls(columns, per="hash", folders=folders, sort_by=columns)
 
+    @classmethod
+    def ranged(cls, *columns: str, folders: int = 8) -> "Layout":
+        return cls(columns, per="range", folders=folders, sort_by=columns)
+
+    def fitted(self, rows: DataFrame) -> "Layout":
+        """This layout with its first key ranges cut to these rows, if it still needs them."""
+        if self.per != "range" or self.ranges.key_type:
+            return self
+        whole = KeyRanges.whole(rows.select(*self.split_by).schema, self.split_by)
+        return replace(self, ranges=whole.split(0, rows, self.split_by, self.folders))
+
+    def with_split(self, partition: str, rows: DataFrame, parts: int) -> "Layout":
+        """This layout with the key range of a folder cut into equal parts of its rows."""
+        number = int(partition.removeprefix(f"{FOLDER}="))
+        return replace(self, ranges=self.ranges.split(number, rows, self.split_by, parts))
+
+    def widen(self, name: str, stored: StructType, incoming: StructType) -> StructType:
+        """The schema of a table in this layout once it holds the incoming columns too."""
+        # A wider value hashes differently, so its row would belong in another folder.
+        hashed = self.split_by if self.per in ("hash", "text") else ()
+        schema = widen(name, stored, incoming, fixed=hashed)
+        types = {field.name: field.dataType.simpleString() for field in schema}
+        for column in self.own_columns:
+            if types.get(column) not in PARTITION_TYPES:
+                raise ColumnConflict(f"{name}.{column} is no date or integer to name folders by")
+        return schema
+
     @property
     def own_columns(self) -> tuple[str, ...]:
         """The table's columns that are kept in folder names rather than in the files."""
@@ -75,10 +120,12 @@ class Layout:
             "month": f"trunc({key}, 'month')",
             "text": f"xxhash64({key})",
             "hash": f"pmod(xxhash64({key}), {self.folders:d})",
+            "range": self.ranges.number_sql(self.split_by),
         }
         derived = {} if self.own_columns else {FOLDER: folder[self.per] if self.split_by else "0"}
         if self.service_buckets > 1:
-            derived[BUCKET] = f"pmod(xxhash64(service_id), {self.service_buckets:d})"
+            shared = self.service_buckets - self.reserved_buckets
+            derived[BUCKET] = f"{self.reserved_buckets:d} + pmod(xxhash64(service_id), {shared:d})"
         return derived
 
     @property
@@ -110,9 +157,18 @@ class Layout:
         names = ", ".join(f"'{name}'" for name in sorted(partitions))
         return F.expr(f"{self._partition_sql} IN ({names})")
 
-    def tag(self, rows: DataFrame) -> DataFrame:
-        """Add the folder columns that the rows don't have of their own."""
-        return rows.withColumns({name: F.expr(sql) for name, sql in self.derived_columns.items()})
+    def placed_services(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(f"service_id STRING, {BUCKET} INT").parquet(self.placement)
+
+    def tag(self, rows: DataFrame, only: str | None = None) -> DataFrame:
+        """Add the folder columns that the rows don't have of their own, or ``only`` one."""
+        derived = self.derived_columns
+        folders = {name: F.expr(derived[name]) for name in ([only] if only else derived)}
+        if self.placement and BUCKET in folders:
+            placed = self.placed_services(rows.sparkSession).toDF("service_id", "_placed")
+            rows = null_safe_join(rows, placed, ["service_id"], "left")
+            folders[BUCKET] = F.coalesce("_placed", folders[BUCKET])
+        return rows.withColumns(folders).drop("_placed")
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The folders that the rows belong in. Only the folder names are collected."""

@@ -40,6 +40,12 @@ class Location:
         entries = self.file_system.listStatus(self.hadoop_path)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self) -> int:
+        """The bytes of all files at or under this path; 0 if it doesn't exist."""
+        if not self.exists():
+            return 0
+        return self.file_system.getContentSummary(self.hadoop_path).getLength()
+
     def read_bytes(self) -> bytes:
         stream = self.file_system.open(self.hadoop_path)
         try:

@@ -44,6 +44,9 @@ class Scratch:
     def path(self, name: str) -> str:
         return (self._own / name).path
 
+    def new_path(self) -> str:
+        return self.path(uuid4().hex)
+
     def store(self, name: str) -> TableStore:
         return TableStore(self.spark, self._own / name)
 
@@ -54,6 +57,6 @@ class Scratch:
         their true size, so that it broadcasts them only when they really are small. Save an
         aggregate before joining it back to its rows: only then can Spark split a hot key's join.
         """
-        path = self.path(uuid4().hex)
+        path = self.new_path()
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)

@@ -1,5 +1,6 @@
 """A folder of Parquet tables: a warehouse, a landing area or a staging area."""
 
+import math
 import re
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, replace
@@ -10,11 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from nightload.session import concurrently
-from nightload.sources.layouts import FOLDER, PARTITION_TYPES, Layout
+from nightload.sources.definitions import DEFINITION_FILE, OWN_FOLDER, Definition
+from nightload.sources.layouts import BY_RUN, FOLDER, Layout
 from nightload.sources.locations import Location
+from nightload.sources.widening import ColumnConflict, with_types
 
 MAX_ROWS_PER_FILE = 5_000_000
 SUFFIX = ".parquet"
+STAND_INS = "_stand_ins"
 
 
 def is_table_name(name: str) -> bool:
@@ -27,8 +31,8 @@ class TableStore:
 
     Rows are replaced with Spark's dynamic partition overwrite, which swaps folders only once all
     tasks have succeeded. A failed write therefore leaves the old rows readable, and a table may
-    be rewritten from its own rows. A small JSON file keeps each table's schema and layout, so
-    that empty tables and partition columns read back with their types. One job writes at a time.
+    be rewritten from its own rows. A small JSON file keeps each table's ``Definition``. One job
+    writes at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str | Location):
@@ -42,7 +46,7 @@ class TableStore:
 
     def exists(self, name: str) -> bool:
         """Whether the store has finished creating the table."""
-        return self._definition_file(name).exists()
+        return (self._home(name) / DEFINITION_FILE).exists()
 
     def names(self) -> list[str]:
         """The tables that can be read, also those that other tools wrote."""
@@ -55,33 +59,56 @@ class TableStore:
 
     def columns(self, name: str) -> list[str]:
         """A table's column names in lower case. No file of the store's own tables is listed."""
-        schema = self._definition(name)[0] if self.exists(name) else self._read_plain(name).schema
+        schema = self.schema(name) if self.exists(name) else self._read_plain(name).schema
         return [column.lower() for column in schema.names]
 
+    def schema(self, name: str) -> StructType:
+        return self._definition(name).schema
+
     def layout(self, name: str) -> Layout:
-        return self._definition(name)[1]
+        return self._definition(name).layout
 
     def widened(self, name: str, incoming: StructType) -> StructType:
-        """The table's columns followed by the new ones. A column may not change its type."""
-        stored = self._definition(name)[0]
-        known = {field.name.lower(): field.dataType.simpleString() for field in stored}
-        for field in incoming:
-            new = field.dataType.simpleString()
-            if (old := known.get(field.name.lower(), new)) != new:
-                raise ValueError(f"{name}.{field.name} is stored as {old} but arrives as {new}")
-        return StructType(stored.fields + [f for f in incoming if f.name.lower() not in known])
+        """The table's columns followed by the new ones. A type may only change in its width."""
+        stored = self._definition(name)
+        return stored.layout.widen(name, stored.schema, incoming)
+
+    def partitions_of(self, name: str, rows: DataFrame) -> set[str]:
+        """The table's folders that the rows belong in, also if they have narrower types."""
+        return self.layout(name).partitions_of(with_types(rows, self.widened(name, rows.schema)))
 
     def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
         """A table, or some of its folders. Parquet written by other tools is read as it is."""
         if not self.exists(name):
             return self._read_plain(name)
         if partitions is None:
-            return self._read_folders(name)
-        return self._read_folders(name, self.layout(name).in_partitions(partitions))
+            return self.scan(name)()
+        return self.read_where(name, self.layout(name).in_partitions(partitions))
 
     def read_where(self, name: str, wanted: Column) -> DataFrame:
         """The rows that meet a condition, which may use the layout's folder columns as text."""
-        return self._read_folders(name, wanted)
+        return self.scan(name)(wanted)
+
+    def read_service(self, name: str, service_id: str) -> DataFrame:
+        """One service's rows. Where services have buckets, no other bucket is opened."""
+        layout, wanted = self.layout(name), F.col("service_id") == service_id
+        if column := layout.service_column:
+            service = self.spark.range(1).select(F.lit(service_id).alias("service_id"))
+            wanted &= F.col(column) == str(layout.tag(service, column).first()[column])
+        return self.read_where(name, wanted)
+
+    def scan(self, name: str) -> Callable[..., DataFrame]:
+        """List a table's files once. The result gives all rows, or those of ``read_where``."""
+        tagged = self.read_tagged(name)
+        own = [f"`{column}`" for column in self.schema(name).names]
+        return lambda wanted="true": tagged.where(wanted).selectExpr(*own)
+
+    def read_tagged(self, name: str) -> DataFrame:
+        """A table with the folder columns that aren't its own, as text."""
+        stored = self._definition(name)
+        folders = [StructField(column, StringType()) for column in stored.layout.derived_columns]
+        reader = self.spark.read.schema(StructType(stored.schema.fields + folders))
+        return reader.parquet(self._home(name).path)
 
     def load_numbers(self, name: str) -> list[int]:
         """The numbers of the loads that a table without splits was written in."""
@@ -92,7 +119,7 @@ class TableStore:
         """The loads that were ``put`` under these numbers. No other load's files are listed."""
         present = sorted(set(numbers).intersection(self.load_numbers(name)))
         paths = ((self.location(name) / f"{FOLDER}={number}").path for number in present)
-        return self.spark.read.schema(self._definition(name)[0]).parquet(*paths)
+        return self.spark.read.schema(self.schema(name)).parquet(*paths)
 
     def discover(self, name: str) -> DataFrame:
         """A table with the columns that its files have between them."""
@@ -132,20 +159,68 @@ class TableStore:
         self.recover(name)
         if partitions:
             rows = change(self.read(name, partitions))
-            self.widened(name, rows.schema)
+            rows = with_types(rows, self.widened(name, rows.schema))
             self._stage_and_swap(name, self.layout(name).arrange(rows), partitions)
+            self.split_ranges(name, partitions)
+
+    def renew(self, name: str, rows: DataFrame) -> None:
+        """Create a table without splits, or replace all its rows as safely as ``rewrite`` does."""
+        if self.exists(name):
+            self.rewrite(name, [f"{FOLDER}=0"], lambda _: rows)
+        else:
+            self.replace(name, rows)
 
     def merge_loads(self, name: str, load_no: int, rows: DataFrame) -> None:
         """Make rows read from a table of loads its only load, as safely as ``rewrite`` does."""
         self._stage_and_swap(name, rows.withColumn(FOLDER, F.lit(load_no)), [f"{FOLDER}={load_no}"])
 
+    def split_ranges(self, name: str, partitions: Collection[str]) -> None:
+        """Cut those of these folders that are overgrown key ranges into half-full ones."""
+        before = after = self.layout(name)
+        if before.per != "range" or before.service_buckets > 1:
+            return
+        sizes = {folder: (self.location(name) / folder).size() for folder in sorted(partitions)}
+        overgrown = [folder for folder, size in sizes.items() if size > before.folder_bytes]
+        for folder in overgrown:
+            parts = math.ceil(2 * sizes[folder] / before.folder_bytes)
+            after = after.with_split(folder, self.read(name, [folder]), parts)
+        if after != before:
+            self._stage_and_swap(name, after.arrange(self.read(name, overgrown)), overgrown, after)
+
+    def relayout(self, name: str, layout: Layout) -> None:
+        """Write a table anew in another layout.
+
+        Its rows are first copied to a stand-in, and a failure until then leaves the table alone.
+        The store then reads the stand-in until the table's own folder is whole again, which after a
+        failure is done by the next write, or by ``recover``.
+        """
+        self.recover(name)
+        rows, stand_in = self.read(name), self.root / STAND_INS / name
+        schema, layout = layout.widen(name, self.schema(name), StructType()), layout.fitted(rows)
+        as_text = {column: F.col(column).cast("string") for column in layout.derived_columns}
+        layout.arrange(rows).withColumns(as_text).write.parquet(stand_in.path, mode="overwrite")
+        Definition(schema, layout).write(stand_in)
+        self._stand_in_switch(name).replace_json({"in_use": True})
+        self.recover(name)
+        # The copy made above has served its purpose, and would double the table's size.
+        self.spark.range(0).write.parquet(stand_in.path, mode="overwrite")
+
     def recover(self, name: str) -> None:
-        """Swap in the staged folders of a ``rewrite``, if they are still waiting."""
-        own = self.location(name) / "_table"
+        """Complete a ``rewrite`` or ``relayout`` that has stopped after staging its rows."""
+        table = self.location(name)
+        if self._home(name).path != table.path:
+            stored = self._definition(name)
+            writer = _writer(self.read_tagged(name)).option("partitionOverwriteMode", "static")
+            writer.mode("overwrite").partitionBy(*stored.layout.columns).parquet(table.path)
+            stored.write(table)
+            self._stand_in_switch(name).replace_json({})
+        own = table / OWN_FOLDER
         if (own / "swap.json").exists() and (swap := (own / "swap.json").read_json()):
+            layout = replace(self.layout(name), ranges=swap.get("ranges", {}))
+            self._define(name, self.schema(name), layout)
             reader = self.spark.read.schema(StructType.fromJson(swap["schema"]))
             staged = reader.parquet((own / "staged").path)
-            self._replace(name, staged, self.layout(name), swap["partitions"], arranged=True)
+            self._replace(name, staged, layout, swap["partitions"], arranged=True)
             (own / "swap.json").replace_json({})
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
@@ -160,6 +235,7 @@ class TableStore:
         self.recover(name)
         layout = self._numbered(name, "")
         self._define(name, self.widened(name, rows.schema), layout)
+        rows = with_types(rows, self.schema(name))
         # Committing to a folder also commits what a dead application left uncommitted there. So an
         # append gets a new folder where the layout allows it, and else looks for such leftovers.
         if not layout.split_by:
@@ -177,19 +253,51 @@ class TableStore:
         A table takes only loads that are ``numbered_by`` the same thing, or one would erase
         another.
         """
-        schema, layout = rows.schema, Layout(numbered_by=numbered_by)
-        if self.exists(name):
-            self.recover(name)
-            schema, layout = self.widened(name, schema), self._numbered(name, numbered_by)
-        else:
-            self._claim(name, schema, layout)
+        definition = self._with_load(name, rows.schema, numbered_by)
         self._write_folder(name, f"{FOLDER}={load_no:d}", rows)
-        self._define(name, schema, layout)
+        definition.write(self.location(name))
+
+    def put_runs(self, name: str, rows: DataFrame, empty_runs: DataFrame) -> None:
+        """``put`` the rows of many runs under their ``sync_id``, all in one write.
 
-    def _stage_and_swap(self, name: str, arranged: DataFrame, partitions: Collection[str]) -> None:
-        own = self.location(name) / "_table"
+        Spark makes no folder without a row, so each of the ``empty_runs`` gets one of nulls.
+        """
+        definition = self._with_load(name, rows.schema, BY_RUN)
+        tagged = rows.withColumn(FOLDER, F.col("sync_id")).unionByName(
+            empty_runs.select(F.col("sync_id").alias(FOLDER)), allowMissingColumns=True
+        )
+        self._overwrite_folders(name, tagged.hint("rebalance", FOLDER), definition.layout)
+        definition.write(self.location(name))
+
+    def _with_load(self, name: str, schema: StructType, numbered_by: str) -> Definition:
+        """Make a table ready for a numbered load, and give its definition once it has that."""
+        if not self.exists(name):
+            self._claim(name)
+            return Definition(schema, Layout(numbered_by=numbered_by))
+        self.recover(name)
+        layout = self._numbered(name, numbered_by)
+        try:
+            return Definition(self.widened(name, schema), layout)
+        except ColumnConflict:
+            # Each run's batch may have types of its own. It is for the sync to judge them.
+            if numbered_by != BY_RUN:
+                raise
+            return self._definition(name)
+
+    def _stage_and_swap(
+        self,
+        name: str,
+        arranged: DataFrame,
+        partitions: Collection[str],
+        layout: Layout | None = None,
+    ) -> None:
+        own = self.location(name) / OWN_FOLDER
         arranged.write.parquet((own / "staged").path, mode="overwrite")
-        swap = {"partitions": sorted(partitions), "schema": arranged.schema.jsonValue()}
+        swap = {
+            "partitions": sorted(partitions),
+            "schema": arranged.schema.jsonValue(),
+            "ranges": asdict((layout or self.layout(name)).ranges),
+        }
         (own / "swap.json").replace_json(swap)
         self.recover(name)
 
@@ -203,15 +311,6 @@ class TableStore:
     def _read_plain(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.location(name).path)
 
-    def _read_folders(self, name: str, wanted: Column | None = None) -> DataFrame:
-        schema, layout = self._definition(name)
-        folders = [StructField(column, StringType()) for column in layout.derived_columns]
-        reader = self.spark.read.schema(StructType(schema.fields + folders))
-        rows = reader.parquet(self.location(name).path)
-        if wanted is not None:
-            rows = rows.where(wanted)
-        return rows.selectExpr(*(f"`{column}`" for column in schema.names))
-
     def _replace(
         self,
         name: str,
@@ -221,34 +320,58 @@ class TableStore:
         arranged: bool,
     ) -> None:
         existing = self.exists(name)
-        layout = self.layout(name) if existing else layout
+        layout = self.layout(name) if existing else layout.fitted(rows)
         schema = rows.drop(*layout.derived_columns).schema if arranged else rows.schema
         if not existing:
-            self._claim(name, schema, layout)
+            schema = layout.widen(name, StructType(), schema)
+            self._claim(name)
         elif partitions is None:
             layout = replace(layout, numbered_by="")
         else:
+            # The wider types come first: they read the old files, but not the other way round.
             schema = self.widened(name, schema)
+            self._define(name, schema, layout)
+        is_partial = partitions is not None and bool(layout.split_by)
+        if arranged and is_partial:
+            self._swap_staged(name, rows, layout, partitions)
+        else:
+            rows = rows if arranged else layout.arrange(with_types(rows, schema))
+            self._swap_listed(name, rows, layout, partitions if is_partial else None)
+        self._define(name, schema, layout)
+
+    def _swap_staged(
+        self, name: str, staged: DataFrame, layout: Layout, partitions: Collection[str]
+    ) -> None:
+        """Staged rows tell cheaply which folders they fill, so the table need not be listed."""
+        find_filled = staged.select(layout.partition).distinct().collect
+        write = partial(self._overwrite_folders, name, staged, layout)
+        filled, _ = concurrently(self.spark, [find_filled, write])
+        skipped = set(partitions).difference(row[0] for row in filled)
+        stale = [folder for folder in skipped if (self.location(name) / folder).exists()]
+        self._empty_folders(name, stale, staged.drop(*layout.columns))
+
+    def _swap_listed(
+        self, name: str, rows: DataFrame, layout: Layout, partitions: Collection[str] | None
+    ) -> None:
         stale = self._files(name, layout)
-        if partitions is not None and layout.split_by:
+        if partitions is not None:
             stale = {folder: stale[folder] for folder in partitions if folder in stale}
-        rows = rows if arranged else layout.arrange(rows)
         if stale or layout.split_by:
-            self._swap_folders(name, rows, layout, stale)
+            self._overwrite_folders(name, rows, layout)
         else:
             self._write_folder(name, f"{FOLDER}=0", rows.drop(FOLDER))
-        self._define(name, schema, layout)
+        if stale:
+            skipped = [folder for folder, _ in stale.items() & self._files(name, layout).items()]
+            self._empty_folders(name, skipped, rows.drop(*layout.columns))
 
-    def _swap_folders(
-        self, name: str, rows: DataFrame, layout: Layout, stale: Mapping[str, str]
-    ) -> None:
+    def _overwrite_folders(self, name: str, rows: DataFrame, layout: Layout) -> None:
+        """Dynamic overwrite skips the folders that get no rows, which so keep their old files."""
         writer = _writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").partitionBy(*layout.columns).parquet(self.location(name).path)
-        if stale:
-            # Dynamic overwrite skips the folders that get no rows, which so keep their old files.
-            skipped = [folder for folder, _ in stale.items() & self._files(name, layout).items()]
-            blank = partial(self._write_folder, name, rows=rows.drop(*layout.columns).limit(0))
-            concurrently(self.spark, [partial(blank, folder) for folder in skipped])
+
+    def _empty_folders(self, name: str, folders: Collection[str], like: DataFrame) -> None:
+        blank = partial(self._write_folder, name, rows=like.limit(0))
+        concurrently(self.spark, [partial(blank, folder) for folder in folders])
 
     def _write_folder(self, name: str, folder: str, rows: DataFrame) -> None:
         _writer(rows).mode("overwrite").parquet((self.location(name) / folder).path)
@@ -259,29 +382,29 @@ class TableStore:
         paths = (file.split("/") for file in sorted(table.inputFiles()))
         return {"/".join(path[-1 - len(layout.columns) : -1]): path[-1] for path in paths}
 
-    def _claim(self, name: str, schema: StructType, layout: Layout) -> None:
+    def _claim(self, name: str) -> None:
         """Mark a new table's folder as the store's own, refusing to write over other files."""
-        for column in layout.own_columns:
-            if schema[column].dataType.simpleString() not in PARTITION_TYPES:
-                raise ValueError(f"{name}.{column} is no date or integer, so it can't name folders")
-        claim = self.location(name) / "_table"
+        claim = self.location(name) / OWN_FOLDER
         if self.location(name).exists() and not claim.exists():
             raise FileExistsError(f"{self.location(name)} was not written by this library")
         claim.make_folder()
 
-    def _definition_file(self, name: str) -> Location:
-        return self.location(name) / "_table" / "definition.json"
+    def _stand_in_switch(self, name: str) -> Location:
+        return self.root / STAND_INS / f"{name}.json"
 
-    def _definition(self, name: str) -> tuple[StructType, Layout]:
-        if not self.exists(name):
-            raise FileNotFoundError(f"{self.location(name)} is no table that this library wrote")
-        definition = self._definition_file(name).read_json()
-        return StructType.fromJson(definition["schema"]), Layout(**definition["layout"])
+    def _home(self, name: str) -> Location:
+        """Where a table is read from: its own folder, unless a stand-in is in use."""
+        own, switch = self.location(name), self._stand_in_switch(name)
+        return self.root / STAND_INS / name if switch.exists() and switch.read_json() else own
+
+    def _definition(self, name: str) -> Definition:
+        home = self._home(name)
+        if not (home / DEFINITION_FILE).exists():
+            raise FileNotFoundError(f"{home} is no table that this library wrote")
+        return Definition.read(home)
 
     def _define(self, name: str, schema: StructType, layout: Layout) -> None:
-        definition = {"schema": schema.toNullable().jsonValue(), "layout": asdict(layout)}
-        if not self.exists(name) or self._definition(name) != (schema.toNullable(), layout):
-            self._definition_file(name).replace_json(definition)
+        Definition(schema, layout).write(self.location(name))
 
 
 def _writer(rows: DataFrame) -> DataFrameWriter:
