@@ -50,8 +50,9 @@ def consecutive_ids_per_key(
     keep: Sequence[str] = ("*",),
 ) -> DataFrame:
     """Number each key's rows from 1, however many rows a key has. ``keep`` includes the keys."""
+    scratch = scratch or Scratch(rows.sparkSession)
     numbered = consecutive_ids(rows, [*keys, *order_by], name, scratch=scratch, keep=keep)
-    firsts = numbered.groupBy(*keys).agg(F.min(name).alias("_first"))
+    firsts = scratch.save(numbered.groupBy(*keys).agg(F.min(name).alias("_first")))
     restarted = null_safe_join(numbered, firsts, keys, "inner")
     return restarted.withColumn(name, F.expr(f"{name} - _first + 1")).drop("_first")
 

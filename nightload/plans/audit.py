@@ -1,4 +1,14 @@
-"""The append-only log of what each load phase decided about each call."""
+"""The append-only log of what each load phase decided about each call, and its summaries.
+
+Jobs never read the log's older entries. Every append brings two tables up to date instead:
+
+- ``audit_summary`` has a row per service, with its highest ids, last applied run and open refusals.
+- ``audit_calls`` has a row per call, with the messages that it has got. Calls that aren't finalised
+  lie in one folder. The others are shelved by run id, so a job opens only the shelves of its runs.
+
+Adding the same entries to either of them again changes nothing. So after a failure, or in a
+warehouse that lacks them, they simply catch up with the appends that they may have missed.
+"""
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
@@ -7,15 +17,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightload.operators.joins import null_safe_join
-from nightload.operators.ordered import consecutive_ids_per_key
+from nightload.operators.merges import stack
+from nightload.operators.ordered import consecutive_ids
 from nightload.operators.runs import CALL, OK
+from nightload.sources.layouts import NULL_FOLDER, Layout
 from nightload.sources.scratch import Scratch
 from nightload.sources.store import TableStore
 
-AUDIT_LOG = "audit_log"
+AUDIT_LOG, AUDIT_SUMMARY, AUDIT_CALLS = "audit_log", "audit_summary", "audit_calls"
 AUDIT_COLUMNS = ["phase", "id", "message", "logged_at", "service_id", "sync_id"]
 PRE_LOAD, POST_LOAD = "pre", "post"
 
+RUNS_PER_SHELF = 1_000_000
+BY_SHELF = Layout(split_by=("shelf",))
+OPEN_CALLS = f"shelf={NULL_FOLDER}"
+
 
 def utc_now() -> Column:
     """The current UTC time as a constant, so that a retried task writes the same value."""
@@ -34,31 +50,54 @@ def append_audit(warehouse: TableStore, entries: DataFrame) -> None:
     Ids continue without gaps within each phase, in order of time, run and service. A message that
     the log already has for the same phase and call isn't repeated, so a retry is harmless.
     """
-    log = warehouse.read(AUDIT_LOG) if warehouse.exists(AUDIT_LOG) else None
-    if log is not None:
-        same = ["phase", "message", "service_id", "sync_id"]
-        entries = null_safe_join(entries, log.select(*same), same, "left_anti")
+    highest = []
+    if summarise(warehouse):
+        same = ["phase", "message", *CALL]
+        known = messages_of(warehouse, entries).select(*same)
+        entries = null_safe_join(entries, known, same, "left_anti")
+        per_phase = f"stack(2, '{PRE_LOAD}', last_pre_id, '{POST_LOAD}', last_post_id)"
+        highest.append(warehouse.read(AUDIT_SUMMARY).selectExpr(f"{per_phase} AS (phase, used)"))
     with Scratch(warehouse.spark) as scratch:
-        order = ["logged_at", "sync_id", "service_id"]
-        numbered = consecutive_ids_per_key(entries, ["phase"], order, "id", scratch)
-        if log is not None:
-            highest = log.groupBy("phase").agg(F.expr("max(id) AS highest"))
-            # One row per phase, so at most two.
-            numbered = numbered.join(F.broadcast(highest), "phase", "left").withColumn(
-                "id", F.expr("id + coalesce(highest, 0)")
-            )
+        order = ["phase", "logged_at", "sync_id", "service_id"]
+        placed = consecutive_ids(entries, order, "place", scratch=scratch)
+        places = stack([placed.selectExpr("phase", "place", "0L AS used"), *highest])
+        shifts = places.groupBy("phase").agg(F.expr("max(used) + 1 - min(place) AS shift"))
+        # One row per phase, so at most two.
+        numbered = placed.join(F.broadcast(shifts), "phase").selectExpr("*", "place + shift AS id")
         warehouse.append(AUDIT_LOG, numbered.select(*AUDIT_COLUMNS))
+    summarise(warehouse)
+
+
+def summarise(warehouse: TableStore) -> bool:
+    """Add the appends that the summaries may lack. Returns whether there is a log at all."""
+    if not warehouse.exists(AUDIT_LOG):
+        return False
+    marker = warehouse.root / "_audit.json"
+    done = marker.read_json()["appends"] if marker.exists() else -1
+    if appends := [number for number in warehouse.load_numbers(AUDIT_LOG) if number > done]:
+        entries = warehouse.read_loads(AUDIT_LOG, appends)
+        _add_to_calls(warehouse, entries)
+        _add_to_summary(warehouse, entries)
+        marker.replace_json({"appends": max(appends)})
+    return True
+
 
+def messages_of(warehouse: TableStore, runs: DataFrame) -> DataFrame:
+    """Entries without their time, among them all that were logged under these ``sync_id``."""
+    shelves = BY_SHELF.partitions_of(runs.select(_shelf().alias("shelf")))
+    return _messages(warehouse.read(AUDIT_CALLS, {OPEN_CALLS, *shelves}))
 
-def with_logged_state(dated_runs: DataFrame, log: DataFrame) -> DataFrame:
+
+def open_messages(warehouse: TableStore) -> DataFrame:
+    """Likewise, those of all calls that are not finalised."""
+    return _messages(warehouse.read(AUDIT_CALLS, [OPEN_CALLS]))
+
+
+def with_logged_state(dated_runs: DataFrame, warehouse: TableStore) -> DataFrame:
     """Count finalised runs as applied also for services that have no row to keep state in."""
-    finalized = (
-        log.where(f"phase = '{POST_LOAD}' AND message = '{OK}'")
-        .groupBy("service_id")
-        .agg(F.expr("max(sync_id) AS finalized"))
-    )
-    return dated_runs.join(finalized, "service_id", "left").withColumn(
-        "last_sync_id", F.expr("greatest(last_sync_id, finalized)")
+    applied = warehouse.read(AUDIT_SUMMARY).select("service_id", "last_applied")
+    return dated_runs.join(applied, "service_id", "left").withColumn(
+        "last_sync_id", F.expr("greatest(last_sync_id, last_applied)")
     )
 
 
@@ -75,3 +114,60 @@ def refusals(log: DataFrame) -> DataFrame:
     """The calls whose latest pre-load ``outcome`` is a refusal or a hold."""
     latest = F.expr("max_by(message, id) AS outcome")
     return log.where(f"phase = '{PRE_LOAD}'").groupBy(*CALL).agg(latest).where(f"outcome <> '{OK}'")
+
+
+def _shelf() -> Column:
+    return F.expr(f"coalesce(sync_id div {RUNS_PER_SHELF}, 0)")
+
+
+def _messages(calls: DataFrame) -> DataFrame:
+    return calls.selectExpr(*CALL, "inline(messages)")
+
+
+def _calls(messages: DataFrame) -> DataFrame:
+    is_finalised = F.expr(f"any(phase = '{POST_LOAD}' AND message = '{OK}')")
+    return messages.groupBy(*CALL).agg(
+        F.expr("collect_set(struct(phase, id, message)) AS messages"),
+        F.when(is_finalised, _shelf()).alias("shelf"),
+    )
+
+
+def _add_to_calls(warehouse: TableStore, entries: DataFrame) -> None:
+    if not warehouse.exists(AUDIT_CALLS):
+        warehouse.create(AUDIT_CALLS, _calls(entries), BY_SHELF)
+        return
+    shelves = {OPEN_CALLS, *BY_SHELF.partitions_of(entries.select(_shelf().alias("shelf")))}
+    warehouse.rewrite(AUDIT_CALLS, shelves, lambda old: _calls(stack([_messages(old), entries])))
+
+
+def _add_to_summary(warehouse: TableStore, entries: DataFrame) -> None:
+    parts = []
+    if warehouse.exists(AUDIT_SUMMARY):
+        warehouse.recover(AUDIT_SUMMARY)
+        before = warehouse.read(AUDIT_SUMMARY)
+        is_new = f"id > coalesce(if(phase = '{PRE_LOAD}', last_pre_id, last_post_id), 0)"
+        entries = null_safe_join(entries, before, ["service_id"], "left").where(is_new)
+        parts.append(before.drop("open_refusals", "oldest_open"))
+    added = entries.selectExpr(
+        "service_id",
+        "1L AS entries",
+        f"if(phase = '{PRE_LOAD}', id, NULL) AS last_pre_id",
+        f"if(phase = '{POST_LOAD}', id, NULL) AS last_post_id",
+        f"if(phase = '{POST_LOAD}' AND message = '{OK}', sync_id, NULL) AS last_applied",
+    )
+    refused = (
+        warehouse.read(AUDIT_CALLS, [OPEN_CALLS])
+        .where(f"exists(messages, entry -> entry.message <> '{OK}')")
+        .selectExpr("service_id", "sync_id AS refused")
+    )
+    summary = (
+        stack([*parts, added, refused])
+        .groupBy("service_id")
+        .agg(
+            F.expr("sum(entries) AS entries"),
+            *(F.max(name).alias(name) for name in ("last_pre_id", "last_post_id", "last_applied")),
+            F.expr("count(refused) AS open_refusals"),
+            F.expr("min(refused) AS oldest_open"),
+        )
+    )
+    warehouse.renew(AUDIT_SUMMARY, summary)
