@@ -1,14 +1,14 @@
-"""Which parents a child table's windows find, when many runs are applied at once.
+"""Which parents' children each run clears, when many runs are applied at once.
 
 A run judges children by their parents as the earlier runs left them. So each version of a parent
-gets its lifetime, from the run that delivers it to the first one that removes it, and only the
-windows of runs within that lifetime count.
+gets its lifetime, from the run that delivers it to the first one that removes it. A child's windows
+count only within that lifetime, and a cascade clears the children at both of its ends.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightload.operators.joins import as_of_join
+from nightload.operators.joins import as_of_join, null_safe_join
 from nightload.operators.merges import stack
 from nightload.operators.runs import CALL
 from nightload.operators.slices import AFTER_ALL_RUNS, BEFORE_ALL_RUNS, windows_by_day
@@ -34,16 +34,8 @@ def parents_in_window(
             parent table.
         child_policies: The same for the child table.
     """
-    dates = ", ".join(f"to_date(`{column}`)" for column in parent.date_columns)
-    versions = scratch.save(
-        rows.select(
-            "service_id",
-            F.struct(*parent.key).alias("key"),
-            F.expr("_run AS born"),
-            F.expr(f"array_distinct(array_compact(array({dates}))) AS days"),
-        )
-    )
-    dated = versions.withColumn("_day", F.explode("days"))
+    versions = scratch.save(_versions(parent, rows))
+    dated = versions.withColumn("_day", F.explode("spots"))
     policies = [
         child_policies.withColumn("of_child", F.lit(True)),
         parent_policies.withColumn("of_child", F.lit(False)),
@@ -54,23 +46,68 @@ def parents_in_window(
     recent = dated.join(child_windows.select(*ON_DAY).distinct(), ON_DAY, "left_semi")
     removals = [
         parent_policies.where("_mode = 'full'").select(*CALL),
-        windows.where("NOT of_child").select(*CALL, "_day"),
-        versions.where(f"born > {BEFORE_ALL_RUNS}").selectExpr("service_id", "born sync_id", "key"),
+        windows.where("NOT of_child").selectExpr(*CALL, "_day AS spot"),
+        _births(versions),
     ]
     lifetimes = scratch.save(_with_death(recent, stack(removals)))
     seen = as_of_join(lifetimes, child_windows, ON_DAY, "died", "sync_id", forward=False)
     return seen.where("sync_id > born").select("service_id", "key.*", "sync_id")
 
 
+def key_turnover(
+    table: TableSpec,
+    rows: DataFrame,
+    policies: DataFrame,
+    cleared_parents: DataFrame | None,
+    scratch: Scratch,
+) -> DataFrame:
+    """A table's keys, with the ``sync_id`` of every run that delivers or removes a row of theirs.
+
+    ``rows`` and ``policies`` are as for ``parents_in_window``. If the table is itself a child,
+    ``cleared_parents`` has its foreign keys with the runs that clear their rows.
+    """
+    versions = _versions(table, rows)
+    if table.parent:
+        purges = cleared_parents.select(*CALL, F.struct(*table.foreign_key).alias("spot"))
+    else:
+        windows = windows_by_day(versions.withColumn("_day", F.explode("spots")), policies)
+        purges = windows.selectExpr(*CALL, "_day AS spot")
+    whole = policies.where("_mode = 'full'").select(*CALL)
+    purges = scratch.save(stack([purges, whole]).distinct())
+    births = scratch.save(_births(versions))
+    spotted = versions.withColumn("spot", F.explode(F.expr("array_append(spots, NULL)")))
+    at_risk = null_safe_join(spotted, purges, ["service_id", "spot"], "left_semi").drop("spot")
+    deaths = _with_death(scratch.save(at_risk), stack([purges, births]))
+    deaths = deaths.where(f"died < {AFTER_ALL_RUNS}").withColumnRenamed("died", "sync_id")
+    return scratch.save(stack([births, deaths]).select(*CALL, "key.*").distinct())
+
+
+def _versions(table: TableSpec, rows: DataFrame) -> DataFrame:
+    """Each row's ``key``, the run it is ``born`` in, and the ``spots`` where a purge can hit it.
+
+    A spot is a day of one of its dates, or for a child, its parent.
+    """
+    dates = ", ".join(["date(NULL)", *(f"to_date(`{column}`)" for column in table.date_columns)])
+    days = F.expr(f"array_distinct(array_compact(array({dates})))")
+    spots = F.array(F.struct(*table.foreign_key)) if table.parent else days
+    key = F.struct(*table.key).alias("key")
+    return rows.select("service_id", key, F.expr("_run AS born"), spots.alias("spots"))
+
+
+def _births(versions: DataFrame) -> DataFrame:
+    delivered = versions.where(f"born > {BEFORE_ALL_RUNS}")
+    return delivered.selectExpr("service_id", "born AS sync_id", "key")
+
+
 def _with_death(versions: DataFrame, removals: DataFrame) -> DataFrame:
     """Add ``died``: the first later run that removes a version.
 
-    A removal names a ``_day``, a ``key`` or neither, which means the service's whole table.
+    A removal names a ``spot``, a ``key`` or neither, which means the service's whole table.
     """
-    slices = """transform(array_append(days, NULL), d -> struct(d AS _day, NULL AS key))
-                || array(struct(NULL AS _day, key))"""
+    slices = """transform(array_append(spots, NULL), spot -> struct(spot, NULL AS key))
+                || array(struct(NULL AS spot, key))"""
     exposed = versions.withColumn("slice", F.explode(F.expr(slices)))
-    marks = removals.selectExpr("service_id", "struct(_day, key) AS slice", "sync_id AS died")
+    marks = removals.selectExpr("service_id", "struct(spot, key) AS slice", "sync_id AS died")
     return (
         as_of_join(exposed, marks, ["service_id", "slice"], "born", "died", forward=True)
         .groupBy(*versions.columns)

@@ -8,7 +8,7 @@ every row is compared with that through an equi-join.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from nightload.functions.policies import in_window, since_last_month, since_last_year
 from nightload.operators.joins import null_safe_join
 from nightload.operators.merges import greatest_per_key, has_null, stack, upsert
-from nightload.operators.parents import parents_in_window
+from nightload.operators.parents import key_turnover, parents_in_window
 from nightload.operators.runs import CALL, OK
 from nightload.operators.slices import BEFORE_ALL_RUNS, touched_slices
+from nightload.session import concurrently
 from nightload.sources.layouts import Layout
 from nightload.sources.scratch import Scratch
 from nightload.specs import TableSpec
@@ -55,11 +56,20 @@ class Refreshed:
 class TableRefresh:
     """One table's stored rows and landed batches, with the runs to apply.
 
-    ``policies`` has one row per run and listed table, as ``run_policies`` gives them.
+    ``policies`` has one row per run and listed table, as ``run_policies`` gives them. A refresh
+    that ``resumes`` partly loaded runs lets none of them purge what it has loaded itself.
     """
 
-    def __init__(self, table: TableSpec, stored: DataFrame, batch: DataFrame, policies: DataFrame):
+    def __init__(
+        self,
+        table: TableSpec,
+        stored: DataFrame,
+        batch: DataFrame,
+        policies: DataFrame,
+        resumes: bool = False,
+    ):
         self.table = table
+        self.resumes = resumes
         self.stored = _as_stored(stored)
         self.batch = batch
         if table.name_column:
@@ -80,9 +90,17 @@ class TableRefresh:
         reason = F.coalesce(F.expr(run_fault), self._row_fault).alias("reason")
         return judged.select(*self.batch.columns, reason).where("reason IS NOT NULL")
 
-    def loads(self) -> DataFrame:
-        """The runs that load at least one row."""
-        return self._admitted.select(*CALL).distinct()
+    def loads(self, *columns: str) -> DataFrame:
+        """The runs that load at least one row, with those rows' values of further ``columns``."""
+        return self._admitted.select(*CALL, *columns).distinct()
+
+    def turnover(self, scratch: Scratch, above: DataFrame | None = None) -> DataFrame:
+        """Each key with every run that removes or delivers a row of it, for a cascade to follow.
+
+        ``above`` is the turnover of this table's own parent.
+        """
+        cleared = self._cleared_parents(above) if self.table.parent else None
+        return key_turnover(self.table, self._versions, self.policies, cleared, scratch)
 
     def reach(self, layout: Layout) -> Column:
         """A condition on the table's folders that leaves out those which no run can purge.
@@ -96,14 +114,15 @@ class TableRefresh:
             place, start = f"unix_date(`{column}`)", "unix_date(_as_of) - _days"
         elif column in layout.own_columns and self.table.period_columns:
             place, start = f"`{column}`", "if(_mode IN ('year', 'month'), year(_as_of) - 1, NULL)"
-        bucket = layout.derived_columns.get(layout.service_column, "0")
+        bucket = layout.service_column
         oldest = (
-            self.policies.groupBy(F.expr(f"string({bucket})"))
+            (layout.tag(self.policies, bucket) if bucket else self.policies)
+            .groupBy(F.expr(f"string({bucket or 0})"))
             .agg(F.expr(f"bigint(min(if(_mode = 'full', {UNBOUNDED}, {start}))) AS start"))
             .where("start IS NOT NULL")
         )
         starts = ", ".join(f"'{bucket}', {start}L" for bucket, start in oldest.collect())
-        own_start = f"try_element_at(map({starts}), string({layout.service_column or 0}))"
+        own_start = f"try_element_at(map({starts}), string({bucket or 0}))"
         return F.expr(f"coalesce({place}, {UNBOUNDED}) >= {own_start}" if starts else "false")
 
     def apply(
@@ -111,12 +130,14 @@ class TableRefresh:
         scratch: Scratch,
         parent: "TableRefresh | None" = None,
         in_reach: DataFrame | None = None,
+        turnover: DataFrame | None = None,
     ) -> Refreshed:
         """Purge and load for every run.
 
         Args:
-            parent: For a child table, its parent as before the runs.
+            parent: For a child table that doesn't cascade, its parent as before the runs.
             in_reach: The stored rows that meet ``reach``, to spare the others from being read.
+            turnover: For a child table that cascades, that of its parent.
         """
         table, slices = self.table, None
         if self._range_columns:
@@ -129,15 +150,13 @@ class TableRefresh:
         else:
             purges = [_newest_per(self.policies.where("_mode = 'full'"), table.scope)]
             if table.parent:
-                purges.append(scratch.save(self._resent_parents(parent, scratch)))
+                keys = self._parents_in_window(parent, scratch) if parent else turnover
+                foreign_key = [*table.scope, *table.foreign_key]
+                purges.append(_newest_per(self._cleared_parents(keys), foreign_key))
+            purges = concurrently(scratch.spark, [partial(scratch.save, rows) for rows in purges])
             changes = [stack(rows.select(*table.scope) for rows in [*purges, self._admitted])]
 
-        def judge(stored: DataFrame) -> DataFrame:
-            if table.key:
-                key, newest = [*table.scope, *table.key], ["sync_id", *table.newest_by]
-                rows = upsert(stored, self._admitted, key, newest)
-            else:
-                rows = stack([stored, self._admitted])
+        def with_purges(rows: DataFrame) -> DataFrame:
             rows = rows.withColumn("_purged_by", F.lit(BEFORE_ALL_RUNS))
             if slices is not None:
                 rows = self._with_range_purges(rows, slices.where("sync_id IS NOT NULL"))
@@ -145,9 +164,23 @@ class TableRefresh:
                 rows = _with_purges(rows, purge, purge.columns[:-1])
             return rows
 
+        def judge(stored: DataFrame) -> DataFrame:
+            if table.key:
+                key, newest = [*table.scope, *table.key], ["sync_id", *table.newest_by]
+                return with_purges(upsert(stored, self._admitted, key, newest))
+            return with_purges(stack([stored, self._admitted]))
+
         def survivors(judged: DataFrame) -> DataFrame:
-            return judged.where("_run >= _purged_by").select(*columns)
+            delivered_by = "greatest(_run, sync_id)" if self.resumes else "_run"
+            return judged.where(f"{delivered_by} >= _purged_by").select(*columns)
 
+        if slices is None:
+            # A semi-join with no purges at all leaves the stored files unopened.
+            purged = [null_safe_join(self.stored, p, p.columns[:-1], "left_semi") for p in purges]
+        else:
+            purged = [with_purges(exposed).where("_run < _purged_by")]
+        if key := table.key or table.foreign_key:
+            changes.append(stack([*purged, self._admitted]).select(*table.scope, *key))
         columns = stack([self.stored, self._admitted]).drop("_run").columns
         judged = judge(self.stored)
         changes.append(self._changed_rows(judged).select(*columns))
@@ -197,17 +230,29 @@ class TableRefresh:
             rows = _with_purges(rows.withColumn("_day", F.to_date(column)), purges, on)
         return rows
 
-    def _resent_parents(self, parent: "TableRefresh | None", scratch: Scratch) -> DataFrame:
-        """Per parent, the newest run that delivers children for it or finds it in its window."""
-        key = [*self.table.scope, *self.table.parent.key]
-        resent = [self._admitted.select(*key, "sync_id")]
-        if parent:
-            spec = parent.table
-            upserted = greatest_per_key(parent._admitted, [*key, "sync_id"], spec.newest_by)
-            windowed = self.policies.where("_mode = 'window'").select("service_id")
-            rows = stack([parent.stored, upserted]).join(windowed, "service_id", "left_semi")
-            resent.append(parents_in_window(spec, rows, parent.policies, self.policies, scratch))
-        return _newest_per(stack(resent).dropna(), key)
+    @property
+    def _versions(self) -> DataFrame:
+        """Every row that a keyed table holds at some point, with the ``_run`` that brings it."""
+        key = [*self.table.scope, *self.table.key, "sync_id"]
+        return stack([self.stored, greatest_per_key(self._admitted, key, self.table.newest_by)])
+
+    def _parents_in_window(self, parent: "TableRefresh", scratch: Scratch) -> DataFrame:
+        windowed = self.policies.where("_mode = 'window'").select("service_id")
+        rows = parent._versions.join(windowed, "service_id", "left_semi")
+        return parents_in_window(parent.table, rows, parent.policies, self.policies, scratch)
+
+    def _cleared_parents(self, parent_keys: DataFrame | None) -> DataFrame:
+        """Foreign keys with the runs that clear their rows.
+
+        Those are the runs that deliver rows for one, and those that ``parent_keys`` gives it.
+        """
+        table = self.table
+        columns = [*table.scope, *table.foreign_key, "sync_id"]
+        cleared = [self._admitted.select(*columns)]
+        if parent_keys is not None:
+            renamed = parent_keys.select(*table.scope, *table.parent.key, "sync_id").toDF(*columns)
+            cleared.append(renamed.join(self.policies, CALL, "semi") if table.cascade else renamed)
+        return stack(cleared).dropna()
 
     def _changed_rows(self, judged: DataFrame) -> DataFrame:
         changed = [judged.where("_run < _purged_by"), self._admitted]

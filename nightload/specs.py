@@ -1,11 +1,14 @@
 """Settings that tell the sync how each replicated table is refreshed."""
 
 import json
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field
+from graphlib import TopologicalSorter
 
 from nightload.sources.layouts import Layout
 
 BY_SERVICE = Layout.hashed("service_id")
+_NO_LAYOUT_CHOSEN = Layout.hashed("service_id")
 
 
 @dataclass(frozen=True)
@@ -13,7 +16,8 @@ class TableSpec:
     """One replicated table. Its rows start with ``service_id`` and ``sync_id``.
 
     A run's policy says how much is re-sent; these settings say what that means for the table. A
-    policy that the table has no columns for removes nothing. All names are in lower case.
+    policy that the table has no columns for removes nothing, and holds its run if the table has
+    neither dates, periods, a key nor a parent. All names are in lower case.
 
     Attributes:
         name: The table's name in the landing area and the warehouse.
@@ -22,10 +26,16 @@ class TableSpec:
         wrap_year: Let ``month`` reach back from January to December.
         key: Columns that identify a row within a service. Batches are then upserted.
         newest_by: Decides between rows of one batch with the same key; the greatest wins.
-        parent: For a table without dates, the keyed table whose dates ``window`` looks at. The
-            child carries the parent's key columns under the same names.
+        parent: For a table without dates, the keyed table that its rows belong to. A ``window``
+            of the child looks at the parent's dates.
+        references: Each of the child's columns that holds a key column of the parent under another
+            name, with that name.
+        cascade: Every parent row is sent with all its children. So a run removes the children of
+            each parent that it removes or sends again, and this carries on to any depth.
         name_column: For several tables stored as one, the column that holds the listed name.
-        layout: The table's folders. A sync rewrites only those that it changes.
+        listed_as: The names that runs list those tables by.
+        layout: The folders of a new table. A sync rewrites only those that it changes. By default
+            they are ranges of the key or of the parent's, or else shares of the services.
     """
 
     name: str
@@ -36,17 +46,53 @@ class TableSpec:
     newest_by: tuple[str, ...] = ()
     parent: "TableSpec | None" = None
     name_column: str | None = None
-    layout: Layout = BY_SERVICE
+    layout: Layout = _NO_LAYOUT_CHOSEN
+    references: Mapping[str, str] = field(default_factory=dict, hash=False)
+    cascade: bool = False
+    listed_as: tuple[str, ...] = ()
 
     def __post_init__(self):
         if sum(map(bool, (self.date_columns, self.period_columns, self.parent))) > 1:
             raise ValueError(f"{self.name}: choose one of date_columns, period_columns and parent")
         if len(self.period_columns) not in (0, 2):
             raise ValueError(f"{self.name}: period_columns are a year and a month column")
-        if self.parent and not (self.parent.key and self.parent.date_columns):
-            raise ValueError(f"{self.name}: its parent needs a key and date_columns")
-        if self.parent and (self.name_column or self.parent.name_column):
+        if self.parent:
+            self._check_parent(self.parent)
+        elif self.cascade or self.references:
+            raise ValueError(f"{self.name}: only a child has references or cascades")
+        if self.layout is _NO_LAYOUT_CHOSEN and (key := self.key or self.foreign_key):
+            object.__setattr__(self, "layout", Layout.ranged(*self.scope, *key))
+
+    def _check_parent(self, parent: "TableSpec") -> None:
+        if not (parent.key and (parent.date_columns or self.cascade)):
+            raise ValueError(f"{self.name}: its parent needs a key and date_columns, or a cascade")
+        if parent.period_columns or (parent.parent and not parent.cascade):
+            raise ValueError(f"{self.name}: a cascade must start at a top table without periods")
+        if self.name_column or parent.name_column:
             raise ValueError(f"{self.name}: parents and children can't have a name_column")
+        if not set(self.references.values()) <= set(parent.key):
+            raise ValueError(f"{self.name}: it can only refer to its parent's key {parent.key}")
+
+    @property
+    def foreign_key(self) -> tuple[str, ...]:
+        """The columns that hold the parent's key, in its order."""
+        own_names = {theirs: own for own, theirs in self.references.items()}
+        return tuple(own_names.get(name, name) for name in self.parent.key) if self.parent else ()
+
+    @property
+    def named_columns(self) -> set[str]:
+        """The columns without which a batch can't be applied."""
+        ranges = *self.date_columns, *self.period_columns
+        return {*self.scope, *ranges, *self.key, *self.newest_by, *self.foreign_key}
+
+    @property
+    def listed_names(self) -> tuple[str, ...]:
+        return self.listed_as or (self.name,)
+
+    @property
+    def can_replace_part(self) -> bool:
+        """Whether anything tells which stored rows a partial batch stands for."""
+        return bool(self.date_columns or self.period_columns or self.key or self.parent)
 
     @property
     def scope(self) -> list[str]:
@@ -70,25 +116,40 @@ PERIOD_BALANCES = TableSpec(
     "period_balances",
     period_columns=("period_year", "period_month"),
     name_column="table_name",
+    listed_as=("ledger_balances", "stock_balances"),
     layout=Layout(split_by=("period_year", "period_month"), sort_by=("service_id",)),
 )
 REPLICATED_TABLES = (POS_ITEMS, ARTICLES, ARTICLE_KEYS, PERIOD_BALANCES)
 
 
+def parents_first(tables: Iterable[TableSpec]) -> list[TableSpec]:
+    """The tables in an order that has every parent before its children."""
+    by_name = {table.name: table for table in tables}
+    parents = {name: table.parent and table.parent.name for name, table in by_name.items()}
+    return [by_name[name] for name in _top_down(parents)]
+
+
 def parse_table_specs(text: str) -> list[TableSpec]:
     """Read settings from a JSON array of ``TableSpec`` fields.
 
-    ``parent`` is the name of an earlier table, and ``layout`` an object of ``Layout`` fields.
-    Names may be in any case.
+    ``parent`` is the name of another table in the array, and ``layout`` an object of ``Layout``
+    fields. Names may be in any case.
     """
+    entries = {entry["name"]: entry for entry in json.loads(text.lower())}
     tables: dict[str, TableSpec] = {}
-    for entry in json.loads(text.lower()):
-        fields = {k: tuple(v) if isinstance(v, list) else v for k, v in entry.items()}
+    for name in _top_down({name: entry.get("parent") for name, entry in entries.items()}):
+        fields = {k: tuple(v) if isinstance(v, list) else v for k, v in entries[name].items()}
         if "parent" in fields:
             if fields["parent"] not in tables:
-                raise ValueError(f"parent {fields['parent']!r} must be listed before its child")
+                raise ValueError(f"parent {fields['parent']!r} must be listed with its child")
             fields["parent"] = tables[fields["parent"]]
         if "layout" in fields:
             fields["layout"] = Layout(**fields["layout"])
-        tables[fields["name"]] = TableSpec(**fields)
-    return list(tables.values())
+        tables[name] = TableSpec(**fields)
+    return [tables[name] for name in entries]
+
+
+def _top_down(parents: Mapping[str, str | None]) -> list[str]:
+    """The tables in topological order. One that is its own ancestor raises a ``ValueError``."""
+    graph = TopologicalSorter({name: [parent] for name, parent in parents.items()})
+    return [name for name in graph.static_order() if name in parents]
