@@ -1,42 +1,61 @@
 """Decide which tables a sync handles and by what key, and hold back the runs that it can't apply.
 
-A table needs no settings as long as its runs replace it whole or only add to it. A run that asks
-for more than is known of one of its tables is *held*, with its service's later runs: nothing of
-them is loaded or quarantined, and they are applied once the settings allow it.
+A table needs no settings as long as its runs replace it whole or only add to it. A run is held if
+it asks for more than is known of one of its tables, or if one of its batches isn't whole or doesn't
+fit its table.
 """
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightload.operators.runs import ACCEPTED, CALL, OK, listings_of, with_policy
-from nightload.plans.audit import AUDIT_LOG
+from nightload.operators.merges import stack
+from nightload.operators.runs import ACCEPTED, CALL, listings_of, with_policy
+from nightload.plans.audit import AUDIT_CALLS, AUDIT_LOG, AUDIT_SUMMARY
+from nightload.plans.batches import Batches, replicated_tables
+from nightload.plans.holds import (
+    KEY_CONFLICT,
+    NAME_TAKEN,
+    NO_RANGE,
+    NOT_LANDED,
+    UNLIKE_PARENT,
+    hold,
+)
+from nightload.plans.inspection import Fit, delivery_faults, fit_columns
 from nightload.plans.tables import quarantine_of
-from nightload.sources.landing import REGISTRY, REPORT
 from nightload.sources.scratch import Scratch
 from nightload.sources.store import TableStore
 from nightload.specs import TableSpec
 
-# Why a run is held. All but the last are followed by the table's name.
-HELD = "held: "
-NO_RANGE = f"{HELD}no date or period columns are set for "
-KEY_CONFLICT = f"{HELD}the declared key is not the one set for "
-NOT_LANDED = f"{HELD}the landing area lacks "
-NAME_TAKEN = f"{HELD}the warehouse has a table of its own called "
-BEHIND_HELD = f"{HELD}an earlier run is held"
-
-IS_HELD = f"startswith(outcome, '{HELD}')"
+# The markers that a stream has yet to apply, and the files that the loader has read.
+WAITING_RUNS, LOADED_FILES = "waiting_runs", "loaded_files"
 
 
 @dataclass(frozen=True)
 class Admitted:
-    """The validated ``calls`` of a job, its ``tables``, and whether runs were left for the next."""
+    """What a job is to do.
+
+    Attributes:
+        calls: Its calls with their ``outcome``.
+        tables: The settings of its tables, with the keys that runs declare.
+        more: Whether runs were left for the next job.
+        batches: The rows of each table that it has any for.
+        loadable: Those of their parts that accepted runs load from.
+        unlanded: The stored tables that it should have batches for, if runs list them, but hasn't.
+        released: The tables whose quarantined batches it judges again.
+        resumes: Whether its runs may have been loaded in part already.
+    """
 
     calls: DataFrame
     tables: list[TableSpec]
     more: bool = False
+    batches: Mapping[str, Batches] = field(default_factory=dict)
+    loadable: Mapping[str, list[DataFrame]] = field(default_factory=dict)
+    unlanded: Collection[str] = ()
+    released: Sequence[str] = ()
+    resumes: bool = False
 
 
 class Admission:
@@ -47,55 +66,111 @@ class Admission:
     """
 
     def __init__(
-        self, batches: Sequence[str] | None, warehouse: TableStore, declared: Sequence[TableSpec]
+        self,
+        batches: Mapping[str, Batches] | None,
+        warehouse: TableStore,
+        declared: Sequence[TableSpec],
     ):
-        """``batches`` names the landed tables, or is None for a job that only purges."""
-        self.declared = list(declared)
-        known = {table.name for table in declared}
-        others = set(warehouse.names()) - known
-        writable = (n for n in others if warehouse.exists(n) and not _is_the_syncs_own(n))
+        """``batches`` has the landed tables, or is None for a job that only purges."""
+        self.warehouse = warehouse
+        self.batches = batches or {}
+        known, present = {table.name for table in declared}, set(warehouse.names())
+        others, landed = present - known, set(self.batches) - known
+        writable = (n for n in others if warehouse.exists(n) and not is_the_syncs_own(n))
         stored = set(replicated_tables(warehouse, writable))
-        landed = set(batches or ()) - known
-        self.taken = landed & (others - stored) | set(filter(_is_the_syncs_own, landed))
-        self.unlanded = set() if batches is None else stored - landed
-        self.found = sorted(stored if batches is None else landed - self.taken)
+        self.taken = landed & (others - stored) | set(filter(is_the_syncs_own, landed))
+        self.unlanded = set() if batches is None else (stored | known & present) - set(batches)
+        found = sorted(stored if batches is None else landed - self.taken)
+        self.tables = [*declared, *map(TableSpec, found)]
+        self.offered = [table for table in self.tables if table.name in {*present, *self.batches}]
 
     def admit(
         self, judged: DataFrame, run_tables: DataFrame, held: DataFrame | None, scratch: Scratch
     ) -> Admitted:
-        """Go through the lists of the accepted calls. ``held`` has the runs held earlier."""
-        tables = [*self.declared, *map(TableSpec, self.found)]
-        if not (self.found or self.taken or self.unlanded or "primary_key" in run_tables.columns):
-            return Admitted(judged if held is None else _hold(judged, held), tables)
-        names = [*(table.name for table in tables), *self.taken, *self.unlanded]
-        listed = listings_of(run_tables, names)
-        listings = scratch.save(_first_listings(judged.where(ACCEPTED), listed))
-        faults = listings.groupBy(*CALL).agg(F.min(self._fault()).alias("fault")).dropna()
-        judged = scratch.save(_hold(judged, faults if held is None else faults.unionByName(held)))
-        keyless = {table.name for table in tables if not table.key}
-        listings = listings.where(F.col("table_name").isin(keyless))
-        return _by_declared_keys(judged, listings.join(judged.where(ACCEPTED), CALL), tables)
+        """Go through the lists and batches of the accepted calls. ``held`` has earlier holds."""
+        faults, listings = [] if held is None else [held], None
+        if self._lists_matter or "primary_key" in run_tables.columns:
+            names = [n for table in self.tables for n in table.listed_names]
+            listed = listings_of(run_tables, [*names, *self.taken, *self.unlanded])
+            listings = scratch.save(_first_listings(judged.where(ACCEPTED), listed))
+            faults.append(listings.select(*CALL, self._fault().alias("fault")))
+            faults += [_cascade_faults(table, listings) for table in self.offered if table.cascade]
+        for table, batches, runs in self._landed(judged, run_tables):
+            if batches.folders is not None:
+                faults.append(delivery_faults(table.name, batches, runs))
+        # A held run's types are no longer in anyone's way, so the rest is fitted again.
+        while True:
+            if faults:
+                judged = scratch.save(hold(judged, stack(faults)))
+            fits = self._fit(judged, run_tables)
+            faults = [found for fit in fits.values() for found in fit.faults]
+            if not faults or stack(faults).isEmpty():
+                break
+
+        admitted = Admitted(judged, self.tables)
+        if "primary_key" in run_tables.columns:
+            keyless = {table.name for table in self.tables if not table.key}
+            listings = listings.where(F.col("table_name").isin(keyless))
+            declaring = listings.join(judged.where(ACCEPTED), CALL)
+            admitted = _by_declared_keys(judged, declaring, self.tables)
+        loadable = {name: fit.parts for name, fit in fits.items()}
+        return replace(admitted, batches=self.batches, loadable=loadable, unlanded=self.unlanded)
+
+    @property
+    def _lists_matter(self) -> bool:
+        """Whether what a run lists could be a reason to hold it."""
+        is_picky = (table.cascade or not table.can_replace_part for table in self.offered)
+        return bool(self.taken or self.unlanded or any(is_picky))
+
+    def _landed(
+        self, judged: DataFrame, run_tables: DataFrame
+    ) -> list[tuple[TableSpec, Batches, DataFrame]]:
+        """Each landed table with its batches, and the accepted runs that list it."""
+        accepted, landed = judged.where(ACCEPTED).select(*CALL), []
+        for table in (table for table in self.tables if table.name in self.batches):
+            listing = accepted.join(listings_of(run_tables, table.listed_names), "sync_id", "semi")
+            is_anyones = table.name_column and not table.listed_as
+            landed.append((table, self.batches[table.name], accepted if is_anyones else listing))
+        return landed
+
+    def _fit(self, judged: DataFrame, run_tables: DataFrame) -> dict[str, Fit]:
+        return {
+            table.name: fit_columns(table, batches.parts, runs, self.warehouse)
+            for table, batches, runs in self._landed(judged, run_tables)
+        }
 
     def _fault(self) -> Column:
         name, key = F.col("table_name"), F.col("key")
+        aliases = (n for t in self.tables if t.name in self.unlanded for n in t.listed_names)
+        whole_only = [n for t in self.offered if not t.can_replace_part for n in t.listed_names]
         fault = (
             F.when(name.isin(self.taken), NAME_TAKEN)
-            .when(name.isin(self.unlanded), NOT_LANDED)
-            .when(name.isin(self.found) & ~F.col("mode").isin("full", "none"), NO_RANGE)
+            .when(name.isin(self.unlanded.union(aliases)), NOT_LANDED)
+            .when(name.isin(whole_only) & ~F.col("mode").isin("full", "none"), NO_RANGE)
         )
-        for table in (table for table in self.declared if table.key):
+        for table in (table for table in self.tables if table.key):
             differs = (F.size(key) > 0) & (key != F.lit(sorted(table.key)))
             fault = fault.when((name == table.name) & differs, KEY_CONFLICT)
         return F.concat(fault, name)
 
 
-def replicated_tables(store: TableStore, names: Iterable[str]) -> list[str]:
-    """Those of the tables whose rows belong to services and runs, and don't just describe runs."""
-    return [n for n in names if n not in (REGISTRY, REPORT) and set(CALL) <= set(store.columns(n))]
+def is_the_syncs_own(name: str) -> bool:
+    own = AUDIT_LOG, AUDIT_CALLS, AUDIT_SUMMARY, WAITING_RUNS, LOADED_FILES
+    return name in own or name.endswith(quarantine_of(""))
 
 
-def _is_the_syncs_own(name: str) -> bool:
-    return name == AUDIT_LOG or name.endswith(quarantine_of(""))
+def _cascade_faults(child: TableSpec, listings: DataFrame) -> DataFrame:
+    """The runs that would orphan children, or clear some that they don't send again."""
+
+    def policy_of(table: TableSpec) -> Column:
+        return F.max(F.when(F.col("table_name") == table.name, F.struct("mode", "days")))
+
+    return (
+        listings.groupBy(*CALL)
+        .agg(policy_of(child).alias("own"), policy_of(child.parent).alias("parents"))
+        .where("NOT (own <=> parents OR own.mode <=> 'full')")
+        .select(*CALL, F.lit(UNLIKE_PARENT + child.name).alias("fault"))
+    )
 
 
 def _first_listings(runs: DataFrame, run_tables: DataFrame) -> DataFrame:
@@ -111,16 +186,6 @@ def _first_listings(runs: DataFrame, run_tables: DataFrame) -> DataFrame:
     )
 
 
-def _hold(judged: DataFrame, faults: DataFrame) -> DataFrame:
-    """Hold each service's accepted calls from its first run with a ``fault`` onwards."""
-    firsts = faults.groupBy("service_id").agg(F.expr("min(struct(sync_id, fault)) AS first"))
-    outcome = f"""CASE WHEN outcome = '{OK}' AND sync_id = first.sync_id THEN first.fault
-                       WHEN outcome = '{OK}' AND sync_id > first.sync_id THEN '{BEHIND_HELD}'
-                       ELSE outcome END"""
-    held = judged.join(firsts, "service_id", "left").withColumn("outcome", F.expr(outcome))
-    return held.drop("first")
-
-
 def _by_declared_keys(judged: DataFrame, listings: DataFrame, tables: list[TableSpec]) -> Admitted:
     """Give each table the key, or lack of one, that its oldest run declares.
 

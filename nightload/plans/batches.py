@@ -1,51 +1,138 @@
 """Where a sync finds the rows of its runs: in the landing area, or in the quarantine."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightload.operators.merges import stack
 from nightload.operators.runs import CALL
-from nightload.plans.admission import IS_HELD, replicated_tables
-from nightload.plans.tables import quarantine_of
+from nightload.plans.audit import AUDIT_CALLS, messages_of
+from nightload.plans.holds import IS_HELD
+from nightload.plans.tables import misfits_of, quarantine_of
 from nightload.session import concurrently
-from nightload.sources.landing import BY_RUN
-from nightload.sources.layouts import FOLDER
+from nightload.sources.landing import OWN_TABLES
+from nightload.sources.layouts import BY_RUN, FOLDER
 from nightload.sources.literals import literal_rows
+from nightload.sources.receipts import keeps_receipts, read_receipts
+from nightload.sources.scratch import Scratch
 from nightload.sources.store import TableStore
 
+# What Spark's errors say when files disagree in their types, or one of them is damaged.
+SIGNS_OF_ODD_FILES = ("CANNOT_MERGE", "CANNOT_READ_FILE_FOOTER", "ChecksumException")
+
+
+@dataclass(frozen=True)
+class Batches:
+    """Rows of one table that include all those of a job's runs.
+
+    Attributes:
+        parts: The rows, apart by the columns and types that they came with.
+        folders: Where each run lands in a folder of its own, the ``sync_id`` of those found.
+        receipts: The senders' receipts for these folders, if the landing area keeps any.
+    """
+
+    parts: list[DataFrame] = field(default_factory=list)
+    folders: DataFrame | None = None
+    receipts: DataFrame | None = None
+
+
+def replicated_tables(store: TableStore, names: Iterable[str]) -> list[str]:
+    """Those of the tables whose rows belong to services and runs, and don't just describe runs."""
+    return [n for n in names if n not in OWN_TABLES and set(CALL) <= set(store.columns(n))]
+
 
 class LandedBatches:
-    """The batches of a landing area. Where each run has a folder, no other run's is opened."""
+    """The batches that a landing area has now. Where each run has a folder, no other is opened."""
 
     def __init__(self, landing: TableStore):
         self.landing = landing
-
-    def tables(self) -> list[str]:
-        return replicated_tables(self.landing, self.landing.names())
-
-    def unseen(self, log: DataFrame | None) -> Iterable[DataFrame]:
-        """Rows of each table that include all those of the runs which the log doesn't know."""
-        numbers = set().union(*map(self.landing.load_numbers, filter(self._by_run, self.tables())))
-        runs = literal_rows(self.landing.spark, [{"sync_id": n} for n in numbers], "sync_id BIGINT")
-        if log is not None:
-            runs = runs.join(log, "sync_id", "left_anti")
-        return self.read(runs).values()
-
-    def read(self, runs: DataFrame) -> dict[str, DataFrame]:
-        """Rows of each table that include all those of the runs, whose ids may be collected."""
-        names = self.tables()
-        by_run = set(filter(self._by_run, names))
-        ids = [row.sync_id for row in runs.select("sync_id").collect()] if by_run else []
-        batches = {}
-        for name in names:
-            rows = self.landing.read_loads(name, ids) if name in by_run else self.landing.read(name)
-            batches[name] = rows.where("sync_id IS NOT NULL").toDF(*map(str.lower, rows.columns))
-        return batches
-
-    def _by_run(self, name: str) -> bool:
+        self.tables = replicated_tables(landing, landing.names())
+        by_run = filter(self._is_by_run, self.tables)
+        self._folders = {name: set(landing.load_numbers(name)) for name in by_run}
+
+    def unseen(self, waiting: DataFrame, warehouse: TableStore) -> list[DataFrame]:
+        """Both ids of at least the landed rows whose run is neither ``waiting`` nor logged."""
+        found = [self._read_whole(name) for name in self.tables if name not in self._folders]
+        if not self._folders:
+            return found
+        runs = self._runs(set().union(*self._folders.values())).join(waiting, "sync_id", "anti")
+        if warehouse.exists(AUDIT_CALLS):
+            runs = runs.join(messages_of(warehouse, runs), "sync_id", "left_anti")
+        unknown = {row.sync_id for row in runs.collect()}
+        for name, numbers in self._folders.items():
+            reader = self.landing.spark.read.schema("service_id STRING, sync_id BIGINT")
+            paths = self._paths(name, numbers & unknown)
+            found += [reader.options(ignoreCorruptFiles=True).parquet(*paths)] if paths else []
+        return found
+
+    def read(self, runs: DataFrame, scratch: Scratch) -> dict[str, Batches]:
+        """The batches of each table. The ids of the runs are collected to name their folders."""
+        spark, receipts = self.landing.spark, None
+        if self._folders:
+            runs = scratch.save(runs.select(*CALL))
+            if keeps_receipts(self.landing):
+                receipts = scratch.save(read_receipts(self.landing).join(runs, CALL, "left_semi"))
+        reads = [partial(self._read_runs, name, runs, receipts, scratch) for name in self._folders]
+        by_run = dict(zip(self._folders, concurrently(spark, reads)))
+        return {name: by_run.get(name) or Batches([self._read_whole(name)]) for name in self.tables}
+
+    def _read_whole(self, name: str) -> DataFrame:
+        return _batch_rows(self.landing.read(name))
+
+    def _read_runs(
+        self, name: str, runs: DataFrame, receipts: DataFrame | None, scratch: Scratch
+    ) -> Batches:
+        """Copy the runs' many small files once, so that what is checked is also what is loaded."""
+        if receipts is None:
+            runs = runs.withColumn("column_types", F.lit(""))
+        else:
+            receipts = receipts.where(F.col("table_name") == name)
+            runs = runs.join(receipts, CALL, "left")
+        per_run = runs.groupBy("sync_id").agg(F.max("column_types").alias("column_types"))
+        parts, found = [], set()
+        for _, alike in per_run.groupBy("column_types").agg(F.collect_list("sync_id")).collect():
+            numbers = sorted(self._folders[name].intersection(alike))
+            for opened, rows in self._open(name, numbers, is_checked=receipts is not None):
+                parts.append(scratch.save(_batch_rows(rows).hint("rebalance")))
+                found.update(opened)
+            # Without a receipt to expose it, an unreadable folder has to count as absent.
+            if receipts is not None:
+                found.update(numbers)
+        return Batches(parts, self._runs(found), receipts)
+
+    def _open(
+        self, name: str, numbers: Sequence[int], is_checked: bool
+    ) -> list[tuple[Sequence[int], DataFrame]]:
+        """Read folders in the types that their files declare, halving them where those disagree.
+
+        A folder without any readable type is left out. A damaged file is passed over only if its
+        batch ``is_checked`` against a receipt afterwards.
+        """
+        if not numbers:
+            return []
+        reader = self.landing.spark.read.options(mergeSchema=True, ignoreCorruptFiles=is_checked)
+        try:
+            return [(numbers, reader.parquet(*self._paths(name, numbers)))]
+        except (PySparkException, Py4JJavaError) as error:
+            if "UNABLE_TO_INFER_SCHEMA" in str(error):
+                return []
+            if not any(sign in str(error) for sign in SIGNS_OF_ODD_FILES):
+                raise
+        halves = (numbers[: len(numbers) // 2], numbers[len(numbers) // 2 :]) if numbers[1:] else ()
+        return [part for half in halves for part in self._open(name, half, is_checked)]
+
+    def _paths(self, name: str, numbers: Iterable[int]) -> list[str]:
+        return [(self.landing.location(name) / f"{FOLDER}={number}").path for number in numbers]
+
+    def _runs(self, numbers: Iterable[int]) -> DataFrame:
+        return literal_rows(self.landing.spark, [{"sync_id": n} for n in numbers], "sync_id BIGINT")
+
+    def _is_by_run(self, name: str) -> bool:
         return self.landing.exists(name) and self.landing.layout(name).numbered_by == BY_RUN
 
 
@@ -61,17 +148,16 @@ class QuarantinedBatches:
         names = self.warehouse.tables()
         return replicated_tables(self.warehouse, (n for n in names if quarantine_of(n) in names))
 
-    def complete(
-        self, landed: Mapping[str, DataFrame], names: Sequence[str]
-    ) -> dict[str, DataFrame]:
-        """The landed batches of these tables, and the refused ones no longer among them."""
+    def complete(self, landed: Mapping[str, Batches], names: Sequence[str]) -> dict[str, Batches]:
+        """The landed batches, and the refused ones of these tables that are no longer landed."""
         batches = dict(landed)
-        for name in set(names).intersection(self.tables()):
+        for name in names:
             rows = self.warehouse.read_where(quarantine_of(name), self._is_earlier).drop("reason")
-            if name in landed:
-                still_landed = landed[name].select(*CALL).distinct()
-                rows = stack([landed[name], rows.join(still_landed, CALL, "left_anti")])
-            batches[name] = rows
+            own = landed.get(name, Batches())
+            if own.parts:
+                still_landed = stack(part.select(*CALL) for part in own.parts).distinct()
+                rows = rows.join(still_landed, CALL, "left_anti")
+            batches[name] = replace(own, parts=[*own.parts, rows])
         return batches
 
     def release(self, names: Sequence[str], judged: DataFrame) -> None:
@@ -86,4 +172,9 @@ class QuarantinedBatches:
                 kept = own.unionByName(earlier.join(settled, CALL, "left_anti"))
                 warehouse.merge_loads(name, self.job_no, kept)
 
-        concurrently(warehouse.spark, [partial(release_from, quarantine_of(n)) for n in names])
+        kept_in = filter(warehouse.exists, [*map(quarantine_of, names), *map(misfits_of, names)])
+        concurrently(warehouse.spark, [partial(release_from, name) for name in kept_in])
+
+
+def _batch_rows(rows: DataFrame) -> DataFrame:
+    return rows.where("sync_id IS NOT NULL").toDF(*map(str.lower, rows.columns))

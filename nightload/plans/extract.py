@@ -1,25 +1,16 @@
 """Extract one source's tables to a landing area."""
 
 import logging
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from nightload.functions.policies import FULL_REFRESH
 from nightload.operators.extraction import extract, extract_days
-from nightload.schemas import SCHEMAS
 from nightload.session import concurrently
 from nightload.sources.databases import Source
-from nightload.sources.landing import (
-    BY_RUN,
-    REGISTRY,
-    TABLE_LIST,
-    IncompleteExtract,
-    extracting_to,
-    require_complete,
-)
+from nightload.sources.landing import OWN_TABLES, TABLE_LIST, IncompleteExtract, extracting_to
 from nightload.sources.layouts import Layout
 from nightload.sources.literals import literal_rows
 from nightload.sources.manifest import Entry, ManifestError, read_keys, read_manifest
@@ -66,7 +57,7 @@ def run_manifest(
 
 
 def _check(entry: Entry, rows: DataFrame, key: list[str]) -> None:
-    if entry.table in (REGISTRY, TABLE_LIST):
+    if entry.table in OWN_TABLES:
         raise ManifestError(f"{entry.table} is the name of the landing area's own table")
     if missing := sorted(set(key).difference(map(str.lower, rows.columns))):
         raise ManifestError(f"{entry.table}: key columns {missing} aren't shipped")
@@ -77,29 +68,6 @@ def _check(entry: Entry, rows: DataFrame, key: list[str]) -> None:
         )
 
 
-def submit_run(
-    extracted: TableStore, landing: TableStore, service_id: str, sync_id: int, at_utc: datetime
-) -> None:
-    """Hand a complete extract to the sync's landing area, as one run of a service.
-
-    The run is registered last, so a sync never sees it with only some of its tables.
-    """
-    require_complete(extracted)
-    run = F.lit(sync_id).cast("bigint").alias("sync_id")
-    listing = extracted.read(TABLE_LIST)
-
-    def hand_over(name: str) -> None:
-        rows = extracted.read(name).drop("service_id", "sync_id")
-        batch = rows.select(F.lit(service_id).alias("service_id"), run, "*")
-        landing.put(name, sync_id, batch, BY_RUN)
-
-    names = [row.table_name for row in listing.collect()]
-    concurrently(landing.spark, [partial(hand_over, name) for name in names])
-    landing.put(TABLE_LIST, sync_id, listing.select(run, "*"), BY_RUN)
-    entry = {"sync_id": sync_id, "service_id": service_id, "synced_at_utc": at_utc.isoformat()}
-    landing.put(REGISTRY, sync_id, literal_rows(landing.spark, [entry], SCHEMAS[REGISTRY]), BY_RUN)
-
-
 def snapshot(source: Source, table: str, landing: TableStore) -> int:
     """Land a whole table with the schema that its source reports. Returns the row count."""
     rows = source.read(table)

@@ -26,7 +26,7 @@ from nightload.operators.manifests import unreadable_manifests
 from nightload.operators.merges import stack
 from nightload.session import concurrently
 from nightload.sources.databases import RememberedSource, Source, UnknownTable
-from nightload.sources.landing import REGISTRY, REPORT, TABLE_LIST, extracting_to
+from nightload.sources.landing import OWN_TABLES, REGISTRY, REPORT, TABLE_LIST, extracting_to
 from nightload.sources.literals import literal_rows
 from nightload.sources.manifest import Entry, ManifestError
 from nightload.sources.scratch import Scratch
@@ -203,7 +203,7 @@ def _refusal(entry: Entry, source: Source) -> str | None:
         for sql in (entry.join, entry.filter, *entry.fields):
             _require_plain_sql(sql)
         for table in (entry.table, *(join.table for join in joins_of(entry))):
-            reserved = not is_table_name(table) or table in (REGISTRY, TABLE_LIST, REPORT)
+            reserved = not is_table_name(table) or table in OWN_TABLES
             if reserved or "service_id" not in map(str.lower, source.read(table).columns):
                 raise UnknownTable(f"{table} is no table that services keep")
         extract(replace(entry, limit=None), source, as_of=date(2000, 1, 1))

@@ -2,8 +2,8 @@
 
 Parquet tables can't be committed together, so a job goes in steps that are each safe to repeat:
 
-1. Stage. Calls are validated and every table's new folders are written beside the warehouse.
-   Nothing is published yet, so children are judged against their parents as they were.
+1. Stage. Calls and batches are checked, and every table's new folders are written beside the
+   warehouse. Nothing is published yet, so children are judged against their parents as they were.
 2. Publish each table's staged folders, purge and load together.
 3. Finalise: record the loads, advance the services' state, bring their named dates and reports up
    to date, and write the audit log.
@@ -13,6 +13,7 @@ completes it first. During step 2, readers can see some tables ahead of others.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -20,7 +21,6 @@ from pyspark.sql import functions as F
 
 from nightload.operators.file_loads import standard_name
 from nightload.operators.merges import stack
-from nightload.operators.refresh import TableRefresh
 from nightload.operators.runs import (
     ACCEPTED,
     CALL,
@@ -29,27 +29,29 @@ from nightload.operators.runs import (
     NOT_APPLIED,
     advance_state,
     date_runs,
-    run_policies,
     validate_calls,
 )
-from nightload.plans.admission import IS_HELD, Admission, Admitted
+from nightload.plans.admission import Admission, Admitted
 from nightload.plans.audit import (
-    AUDIT_LOG,
     POST_LOAD,
     PRE_LOAD,
     append_audit,
     entries_for,
+    messages_of,
+    open_messages,
     refusals,
+    summarise,
     unsettled,
     with_logged_state,
 )
 from nightload.plans.batches import LandedBatches, QuarantinedBatches
+from nightload.plans.holds import IS_HELD
 from nightload.plans.progress import FINISHED, STAGED, Progress
 from nightload.plans.report_hooks import Report, rebuild_reports
 from nightload.plans.reporting_dates import LOAD_HISTORY, refresh_named_periods
-from nightload.plans.tables import quarantine_of
+from nightload.plans.staging import Staging
 from nightload.session import concurrently, configure
-from nightload.sources.landing import REGISTRY, TABLE_LIST, IncompleteExtract, require_complete
+from nightload.sources.landing import REGISTRY, TABLE_LIST, require_complete
 from nightload.sources.layouts import Layout
 from nightload.sources.scratch import Scratch
 from nightload.sources.store import TableStore
@@ -109,24 +111,18 @@ class SyncJob:
         if progress.has(STAGED):
             raise RuntimeError("the warehouse has an unfinished job; finish it first")
         require_complete(self.landing)
-        names = self._batch_tables(progress) if self._loads else None
         with Scratch(self.spark) as scratch:
-            admitted = self._admit(calls, registry, names, scratch)
-            judged = progress.stage("calls", admitted.calls)
+            admitted = self._admit(calls, registry, scratch)
+            admitted = replace(admitted, calls=progress.stage("calls", admitted.calls))
             # The first job goes ahead even without calls, to create the tables, reports and log.
-            if progress.job_no > 1 and judged.isEmpty():
+            if progress.job_no > 1 and admitted.calls.isEmpty():
                 return False
-            batches, released = self._landed.read(judged) if self._loads else {}, []
-            if names and self._judges_again(judged):
-                quarantined = QuarantinedBatches(self.warehouse, progress.job_no)
-                batches = quarantined.complete(batches, names)
-                released = sorted(set(names).intersection(quarantined.tables()))
             steps = [
-                partial(self._stage_tables, admitted.tables, batches, judged, scratch, progress),
-                partial(self._stage_state, judged, progress),
+                partial(self._stage_tables, admitted, scratch),
+                partial(self._stage_state, admitted.calls, progress),
             ]
             plan, _ = concurrently(self.spark, steps)
-        plan |= {"phases": self.phases, "released": released, "more": admitted.more}
+        plan |= {"phases": self.phases, "released": admitted.released, "more": admitted.more}
         progress.mark("plan", plan)
         progress.mark(STAGED)
         return True
@@ -140,6 +136,8 @@ class SyncJob:
             staged = progress.staged(f"table-{name}")
             self.warehouse.replace(name, staged, partitions=folders[name], arranged=True)
             progress.mark(f"published-{name}")
+            # Only now, since the staged rows are tagged with the ranges as they were.
+            self.warehouse.split_ranges(name, folders[name])
 
         waiting = (n for n in names if folders[n] and not progress.has(f"published-{n}"))
         concurrently(self.spark, [partial(swap, name) for name in waiting])
@@ -152,158 +150,106 @@ class SyncJob:
             raise RuntimeError(f"the warehouse has an unfinished job of phases {plan['phases']}")
         calls = progress.staged("calls")
         entries = []
+        self.publish(plan["folders"])
         if PRE_LOAD in self.phases:
-            self.publish(plan["folders"])
             QuarantinedBatches(warehouse, progress.job_no).release(plan["released"], calls)
             entries.append(entries_for(calls, PRE_LOAD))
             calls = calls.where(ACCEPTED)
-        if plan["records_loads"]:
-            warehouse.put(LOAD_HISTORY, progress.job_no, progress.staged("loads"))
+        for name in plan["records"]:
+            warehouse.put(name, progress.job_no, progress.staged(f"records-{name}"))
         if POST_LOAD in self.phases:
             warehouse.replace("services", progress.staged("state"))
             refresh_named_periods(warehouse, warehouse.read("services"))
             rebuild_reports(warehouse, calls.where(ACCEPTED), self.reports, self.report_layout)
             entries.append(entries_for(calls, POST_LOAD))
-        append_audit(warehouse, stack(entries))
+        if entries:
+            append_audit(warehouse, stack(entries))
         progress.mark(FINISHED)
 
-    def _batch_tables(self, progress: Progress) -> list[str]:
-        return self._landed.tables()
+    def _dated_runs(self, registry: DataFrame | None) -> DataFrame:
+        registry = self.landing.read(REGISTRY) if registry is None else registry
+        return date_runs(registry, self.warehouse.read("services"), self.warehouse.read("stores"))
 
     def _admit(
-        self,
-        calls: DataFrame | None,
-        registry: DataFrame | None,
-        landed: Sequence[str] | None,
-        scratch: Scratch,
+        self, calls: DataFrame | None, registry: DataFrame | None, scratch: Scratch
     ) -> Admitted:
         """The calls with their outcomes, less those that earlier jobs have dealt with."""
-        warehouse = self.warehouse
-        log = warehouse.read(AUDIT_LOG) if warehouse.exists(AUDIT_LOG) else None
-        if registry is None:
-            registry = self.landing.read(REGISTRY)
-        runs = date_runs(registry, warehouse.read("services"), warehouse.read("stores"))
+        warehouse, runs = self.warehouse, self._dated_runs(registry)
+        has_log, landed = summarise(warehouse), LandedBatches(self.landing) if self._loads else None
         if calls is None:
             waiting = runs.where(f"service_id IS NOT NULL AND {NOT_APPLIED}")
-            unseen = self._landed.unseen(log) if self._loads else []
+            unseen = landed.unseen(waiting, warehouse) if landed else []
             calls = stack(rows.select(*CALL) for rows in [waiting, *unseen])
-        calls = calls.select(*CALL).distinct()
-        if log is None:
-            judged, held = validate_calls(calls, runs), None
-        else:
-            runs = with_logged_state(runs, log)
-            judged = unsettled(validate_calls(calls, runs), log, self.phases)
-            held = _still_held(log, runs).join(calls, CALL, "left_anti")
+        if has_log:
+            runs = with_logged_state(runs, warehouse)
+        judged, held = validate_calls(calls.select(*CALL).distinct(), runs), None
+        if has_log:
+            judged, refused = scratch.save(judged), refusals(open_messages(warehouse))
+            log = messages_of(warehouse, judged)
+            held = _still_held(refused, runs).join(judged, CALL, "left_anti")
+            judged = unsettled(judged, log, self.phases)
         if PRE_LOAD not in self.phases:
             return Admitted(judged, [])
-        admission = Admission(landed, warehouse, self.tables)
+
+        batches, released = landed.read(judged, scratch) if landed else None, []
+        if landed and has_log and not judged.join(refused, CALL, "left_semi").isEmpty():
+            quarantined = QuarantinedBatches(warehouse, Progress(warehouse).job_no)
+            released = self._recoverable(quarantined.tables(), landed.tables)
+            batches = quarantined.complete(batches, released)
+        admission = Admission(batches, warehouse, self.tables)
         admitted = admission.admit(judged, self.landing.read(TABLE_LIST), held, scratch)
-        if log is None:
-            return admitted
-        return Admitted(unsettled(admitted.calls, log, self.phases), admitted.tables, admitted.more)
+        calls = unsettled(admitted.calls, log, self.phases) if has_log else admitted.calls
+        return replace(admitted, calls=calls, released=released)
+
+    def _recoverable(self, quarantined: Sequence[str], landed: Sequence[str]) -> list[str]:
+        """The tables whose quarantine stands in for batches that are no longer landed."""
+        return sorted(set(quarantined).intersection(landed))
 
     def _stage_state(self, judged: DataFrame, progress: Progress) -> None:
         if POST_LOAD in self.phases:
             services = self.warehouse.read("services")
             progress.stage("state", advance_state(services, judged.where(ACCEPTED)))
 
-    def _stage_tables(
-        self,
-        tables: Sequence[TableSpec],
-        batches: Mapping[str, DataFrame],
-        judged: DataFrame,
-        scratch: Scratch,
-        progress: Progress,
-    ) -> dict:
-        """Stage all tables and their loads, and quarantine their refused rows.
-
-        Returns the ``folders`` that change in each table, and whether the job ``records_loads``.
+    def _stage_tables(self, admitted: Admitted, scratch: Scratch) -> dict:
+        """Returns the ``folders`` that change in each table, and the tables of ``records``."""
+        if not admitted.tables:
+            return {"folders": {}, "records": []}
+        staging = Staging(self.warehouse, admitted, self.landing.read(TABLE_LIST), scratch)
+        records = self._records(staging)
+        keep = [partial(staging.progress.stage, f"records-{n}", records[n]) for n in records]
+        folders, *_ = concurrently(self.spark, [staging.stage, *keep])
+        return {"folders": folders, "records": list(records)}
+
+    def _records(self, staging: Staging) -> dict[str, DataFrame]:
+        """Rows for other tables to gain once all is published.
+
+        The load history gets one for each run and table that loads any rows, timed as the run is.
         """
-        warehouse = self.warehouse
-        for table in tables:
-            if table.name in batches:
-                warehouse.create(table.name, batches[table.name].limit(0), table.layout)
-        existing = [table for table in tables if warehouse.location(table.name).exists()]
-        if not existing:
-            return {"folders": {}, "records_loads": False}
-        policies = scratch.save(run_policies(judged.where(ACCEPTED), self.landing.read(TABLE_LIST)))
-
-        def refresh_of(table: TableSpec) -> TableRefresh:
-            warehouse.recover(table.name)
-            stored = warehouse.read(table.name)
-            return TableRefresh(table, stored, batches.get(table.name, stored.limit(0)), policies)
-
-        def stage_table(table: TableSpec) -> list[str]:
-            refresh, layout, in_reach = refresh_of(table), warehouse.layout(table.name), None
-            if table.date_columns or table.period_columns:
-                in_reach = warehouse.read_where(table.name, refresh.reach(layout))
-            has_parent = table.parent and warehouse.exists(table.parent.name)
-            parent = refresh_of(table.parent) if has_parent else None
-            refreshed = refresh.apply(scratch, parent, in_reach)
-            # A column that changed its type must fail here, while nothing is published yet.
-            warehouse.widened(table.name, refreshed.rows.schema)
-            folders = layout.partitions_of(refreshed.changed(layout.decided_by))
-            if folders and self._loads and table.name not in batches:
-                # An extract lands even an empty table, so this is no batch that asks for a purge.
-                raise IncompleteExtract(f"runs list {table.name}, but the landing area lacks it")
-            if folders:
-                rows = refreshed.rewritten(warehouse.read(table.name, folders))
-                progress.stage(f"table-{table.name}", layout.arrange(rows))
-            return sorted(folders)
-
-        def quarantine(refresh: TableRefresh) -> None:
-            # Refused rows are few and scattered; ungathered, each task would write a tiny file.
-            refused = refresh.refused(judged.where(f"NOT {IS_HELD}")).hint("rebalance")
-            warehouse.put(quarantine_of(refresh.table.name), progress.job_no, refused)
-
-        landed = [
-            TableRefresh(table, batches[table.name].limit(0), batches[table.name], policies)
-            for table in existing
-            if table.name in batches
-        ]
-        actions = [partial(stage_table, table) for table in existing]
-        actions += [partial(quarantine, refresh) for refresh in landed]
-        if records_loads := bool(landed) and warehouse.exists(LOAD_HISTORY):
-            actions.append(partial(progress.stage, "loads", _load_records(landed, judged)))
-        folders = concurrently(self.spark, actions)
-        return {
-            "folders": {table.name: changed for table, changed in zip(existing, folders)},
-            "records_loads": records_loads,
-        }
-
-    def _judges_again(self, judged: DataFrame) -> bool:
-        """Whether an earlier job refused any of the calls."""
-        if not self.warehouse.exists(AUDIT_LOG):
-            return False
-        refused = refusals(self.warehouse.read(AUDIT_LOG))
-        return not judged.join(refused, CALL, "left_semi").isEmpty()
+        loads = staging.loads() if self.warehouse.exists(LOAD_HISTORY) else None
+        if loads is None:
+            return {}
+        history = loads.join(staging.admitted.calls, CALL).select(
+            standard_name().alias("file_name"),
+            F.col("synced_at_utc").alias("loaded_at"),
+            F.expr("bigint(NULL) AS bytes_loaded"),
+        )
+        return {LOAD_HISTORY: history}
 
 
 class RecoveryJob(SyncJob):
     """A sync of refused runs, whose tables the landing area need not have any more."""
 
-    def _batch_tables(self, progress: Progress) -> list[str]:
-        quarantined = QuarantinedBatches(self.warehouse, progress.job_no)
-        return sorted({*super()._batch_tables(progress), *quarantined.tables()})
+    def _recoverable(self, quarantined: Sequence[str], landed: Sequence[str]) -> list[str]:
+        return list(quarantined)
 
 
-def _still_held(log: DataFrame, dated_runs: DataFrame) -> DataFrame:
+def _still_held(refused: DataFrame, dated_runs: DataFrame) -> DataFrame:
     """The runs that were last logged as held, with that ``fault``, unless state has passed them."""
     state = dated_runs.select("service_id", "last_sync_id").distinct()
-    held = refusals(log).where(IS_HELD).join(state, "service_id").where(NOT_APPLIED)
+    held = refused.where(IS_HELD).join(state, "service_id").where(NOT_APPLIED)
     return held.selectExpr(*CALL, "outcome AS fault")
 
 
-def _load_records(refreshes: Iterable[TableRefresh], judged: DataFrame) -> DataFrame:
-    """A load history row for each run and table that loads any rows, timed as the run is."""
-    loads = stack(r.loads().withColumn("table_name", F.lit(r.table.name)) for r in refreshes)
-    return loads.join(judged, CALL).select(
-        standard_name().alias("file_name"),
-        F.col("synced_at_utc").alias("loaded_at"),
-        F.expr("bigint(NULL) AS bytes_loaded"),
-    )
-
-
 def run_sync(
     landing: TableStore,
     warehouse: TableStore,
@@ -328,8 +274,10 @@ def recover_refused(
     job = RecoveryJob(landing, warehouse, tables, reports)
     if Progress(warehouse).has(STAGED):
         job.finish()
-    refused = refusals(warehouse.read(AUDIT_LOG))
-    job.run(refused.where(F.col("outcome").isin(MISMATCH, NO_LOCAL_DATE)))
+    if summarise(warehouse):
+        refused = refusals(open_messages(warehouse))
+        with Scratch(warehouse.spark) as scratch:
+            job.run(scratch.save(refused.where(F.col("outcome").isin(MISMATCH, NO_LOCAL_DATE))))
 
 
 def pre_load(

@@ -10,8 +10,7 @@ from nightload.sources.store import TableStore
 REGISTRY = "sync_runs"
 TABLE_LIST = "run_tables"
 REPORT = "extract_report"
-# What the folders of a table are numbered by when each holds one run's batch.
-BY_RUN = "run"
+OWN_TABLES = (REGISTRY, TABLE_LIST, REPORT)
 
 STATUS_FILE = "_status.json"
 COMPLETE = json.dumps({"complete": True})

@@ -7,7 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from nightload.operators.runs import date_runs, label_arrivals
+from nightload.operators.merges import greatest_per_key, stack
+from nightload.operators.runs import CALL, NO_LOCAL_DATE, date_runs, label_arrivals
+from nightload.plans.admission import WAITING_RUNS
+from nightload.plans.audit import AUDIT_SUMMARY, open_messages, refusals
+from nightload.plans.holds import IS_HELD
 from nightload.plans.sync import SyncJob
 from nightload.plans.tables import publish_greatest, quarantine_of
 from nightload.session import concurrently
@@ -25,15 +29,35 @@ def start_sync(markers: DataFrame, job: SyncJob, schedule: Schedule) -> Streamin
 
     The markers are streamed rather than the rows, because a run whose files fell into two
     micro-batches would purge its own first half. A service's markers must arrive in run order.
+
+    The checkpoint never gives a marker twice. So those of runs that are held, or lack a local date,
+    are kept in the warehouse's ``waiting_runs``, and judged again with every delivery.
     """
+    warehouse = job.warehouse
 
     def apply_runs(delivery: DataFrame, _: int) -> None:
-        runs = delivery.distinct()
-        job.run(calls=runs.where("service_id IS NOT NULL"), registry=runs)
+        warehouse.recover(WAITING_RUNS)
+        earlier = [warehouse.read(WAITING_RUNS)] if warehouse.exists(WAITING_RUNS) else []
+        with Scratch(warehouse.spark) as scratch:
+            known = stack([*earlier, delivery]).where("service_id IS NOT NULL")
+            runs = scratch.save(greatest_per_key(known, CALL, []))
+            job.run(calls=runs, registry=runs)
+            # If the job stops before this, the checkpoint repeats the delivery.
+            warehouse.renew(WAITING_RUNS, runs.join(_mendable(warehouse), CALL, "left_semi"))
 
     return schedule.start(markers, apply_runs)
 
 
+def _mendable(warehouse: TableStore) -> DataFrame:
+    """The calls that other settings or batches could still get applied."""
+    return (
+        refusals(open_messages(warehouse))
+        .where(f"{IS_HELD} OR outcome = '{NO_LOCAL_DATE}'")
+        .join(warehouse.read(AUDIT_SUMMARY), "service_id")
+        .where("coalesce(sync_id > last_applied, true)")
+    )
+
+
 def start_upsert(
     rows: DataFrame, table: TableSpec, warehouse: TableStore, schedule: Schedule
 ) -> StreamingQuery:
