@@ -4,11 +4,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import cache
 from typing import Protocol
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nightload.sources.locations import Location
 from nightload.sources.manifest import ManifestError
+from nightload.sources.read_ranges import even_ranges
 from nightload.sources.store import is_table_name
 
 # Text formats are read as text unless a schema is declared. Guessing types would drop leading zeros
@@ -22,6 +24,8 @@ FILE_KINDS = {
         "enforceSchema": "false",
         "multiLine": "true",
         "escape": '"',
+        # By default "" is read as null too. A marker that no file holds keeps the two apart.
+        "nullValue": uuid4().hex,
         "mode": "FAILFAST",
     },
 }
@@ -78,8 +82,8 @@ class JdbcSource:
 
     Attributes:
         options: Spark's JDBC options, such as ``user`` and ``password``.
-        split_by: A numeric, date or time column for each large table. The table is then read in
-            ``connections`` ranges of that column at once, instead of by one task.
+        split_by: Number, date or time columns for each large table, separated by commas. The table
+            is then read in ``connections`` ranges of equally many rows, instead of by one task.
     """
 
     spark: SparkSession
@@ -91,26 +95,18 @@ class JdbcSource:
     def read(self, table: str) -> DataFrame:
         if not is_table_name(table):
             raise UnknownTable(f"not a table name: {table!r}")
-        return self._load(dbtable=table, **self._ranges(table))
-
-    def _ranges(self, table: str) -> dict[str, str]:
-        column = self.split_by.get(table)
-        if column is None:
-            return {}
-        bounds = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}"
-        lowest, highest = self._load(query=bounds).first()
-        if lowest is None:
-            return {}
-        return {
-            "partitionColumn": column,
-            "lowerBound": str(lowest),
-            "upperBound": str(highest),
-            "numPartitions": str(self.connections),
-        }
-
-    def _load(self, **options: str) -> DataFrame:
-        settings = {"url": self.url, "fetchsize": "10000", **self.options, **options}
-        return self.spark.read.load(format="jdbc", **settings)
+        ranges = None
+        if table in self.split_by:
+            key = [column.strip() for column in self.split_by[table].split(",")]
+            ranges = even_ranges(self._ask, table, key, self.connections)
+        return self.spark.read.jdbc(self.url, table, predicates=ranges, properties=self._settings)
+
+    @property
+    def _settings(self) -> dict[str, str]:
+        return {"fetchsize": "10000", **self.options}
+
+    def _ask(self, query: str) -> DataFrame:
+        return self.spark.read.load(format="jdbc", url=self.url, query=query, **self._settings)
 
 
 class RememberedSource:
