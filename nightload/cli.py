@@ -13,19 +13,24 @@ from nightload.functions.dates import MONTH_NAMES
 from nightload.operators.conform import ColumnRule
 from nightload.operators.merges import greatest_per_key
 from nightload.operators.runs import CALL, date_runs, pending
-from nightload.plans.audit import AUDIT_LOG
+from nightload.plans.audit import AUDIT_SUMMARY, messages_of
 from nightload.plans.consolidate import consolidate
-from nightload.plans.extract import backfill, run_manifest, submit_run
+from nightload.plans.control_edits import edit_control_table
+from nightload.plans.drift import repair_drift
+from nightload.plans.extract import backfill, run_manifest
 from nightload.plans.file_loads import load_csv_files
 from nightload.plans.fleet import extract_fleet
+from nightload.plans.relayout import balance_table, refresh_habits, relayout
 from nightload.plans.reporting_dates import expose_reporting_dates
+from nightload.plans.run_files import load_run_files
 from nightload.plans.settings import change_settings, set_zone
 from nightload.plans.setup import SETTINGS_TABLES, build_calendar, initial_load, install
+from nightload.plans.submit import submit_run
 from nightload.plans.sync import SyncJob, post_load, pre_load, recover_refused, run_sync
 from nightload.session import build_session
 from nightload.sources.catalog import create_views
 from nightload.sources.databases import FILE_KINDS, Source, open_source
-from nightload.sources.landing import REGISTRY
+from nightload.sources.landing import REGISTRY, TABLE_LIST
 from nightload.sources.literals import literal_rows
 from nightload.sources.locations import Location
 from nightload.sources.manifest import read_manifest
@@ -55,7 +60,7 @@ OPTIONS = {
     "option": {**_PAIRS, "metavar": "NAME=VALUE", "help": "option for Spark's reader"},
     "split-by": {**_PAIRS, "metavar": "TABLE=COLUMN", "help": "column to divide a JDBC read by"},
     "columns": {**_PAIRS, "metavar": "TABLE=DDL", "help": "types of a CSV or JSON table"},
-    "requests": {"required": True, "help": "Parquet table of service_id and new settings"},
+    "requests": {"required": True, "help": "Parquet table of keys and their new settings"},
     "zone": {"required": True, "help": "an IANA name, or an offset such as -06:00"},
     "as-of": {**_DATE, "help": "the date that DATE() stands for"},
     "first-day": {**_DATE, "required": True},
@@ -69,6 +74,10 @@ OPTIONS = {
     "files": {"required": True, "help": "folder of landed CSV files"},
     "schema": {"required": True, "help": "the files' columns, such as 'day DATE, amount INT'"},
     "table": {"required": True, "help": "name of the table"},
+    "buckets": {"required": True, "type": int, "help": "how many to divide the services into"},
+    "key": {"required": True, "nargs": "+", "type": str.lower, "help": "columns that name a row"},
+    "date-column": {"required": True, "type": str.lower, "help": "the column that gives its day"},
+    "only-service": {"help": "the one service whose rows the source holds; by default, all"},
     "inbox": {"required": True, "help": "folder whose sync_runs subfolder gets run markers"},
     "checkpoint": {"required": True, "help": "folder for the stream's checkpoint"},
     "every": {"help": "keep running at this interval, such as '5 minutes'"},
@@ -98,6 +107,11 @@ class Commands:
         requests = self.spark.read.parquet(self.args.requests)
         return change_settings(self._store("warehouse"), requests)
 
+    def edit_table(self) -> DataFrame:
+        """Add or change rows of stores or code_map, by their primary key."""
+        requests = self.spark.read.parquet(self.args.requests)
+        return edit_control_table(self._store("warehouse"), self.args.table, requests)
+
     def set_zone(self) -> None:
         """Set the time zone of one service and of its store, adding the service if it is absent."""
         service = self.spark.range(1).select(F.lit(self.args.service_id).alias("service_id"))
@@ -157,6 +171,11 @@ class Commands:
         pre_load(self._store("landing"), self._store("warehouse"), self._tables(), self._call())
         return self._logged()
 
+    def load_run(self) -> DataFrame:
+        """Load one run's new CSV files into the warehouse, between pre-load and post-load."""
+        stores = self._store("landing"), self._store("warehouse")
+        return load_run_files(*stores, self._tables(), self._call())
+
     def post_load(self) -> DataFrame:
         """Record one run as loaded, and rebuild its service's reports."""
         post_load(self._store("landing"), self._store("warehouse"), self._call(), self._reports())
@@ -169,6 +188,27 @@ class Commands:
         markers = Inbox(self.spark, self.args.inbox).stream(REGISTRY)
         start_sync(markers, job, Schedule(self.args.checkpoint, self.args.every)).awaitTermination()
 
+    def status(self) -> DataFrame:
+        """Show each service's last applied run and open refusals, those with the most first."""
+        summary = self._store("warehouse").read(AUDIT_SUMMARY)
+        return summary.orderBy(F.desc("open_refusals"), "service_id")
+
+    def repair(self) -> DataFrame:
+        """Compare a table with its source, and replace the days that differ."""
+        args, stores = self.args, (self._store("landing"), self._store("warehouse"))
+        compared = args.table, args.key, args.date_column, args.only_service
+        return repair_drift(self._source().read(args.table), *stores, *compared)
+
+    def relayout(self) -> None:
+        """Write a stored table anew in the layout that its settings now give."""
+        relayout(self._store("warehouse"), self.args.table, self._table().layout)
+
+    def balance(self) -> None:
+        """Write a stored table anew with its services in buckets, by size and refresh habit."""
+        history = map(self._store("landing").read, (REGISTRY, TABLE_LIST))
+        habits = refresh_habits(*history, self._table().listed_names)
+        balance_table(self._store("warehouse"), self.args.table, self.args.buckets, habits)
+
     def consolidate(self) -> None:
         """Stack a table's rows by chain, into the table of the same name plus _by_chain."""
         warehouse, name = self._store("warehouse"), self.args.table
@@ -200,6 +240,10 @@ class Commands:
             return REPLICATED_TABLES
         return parse_table_specs(Location(self.spark, self.args.tables).read_text())
 
+    def _table(self) -> TableSpec:
+        name = self.args.table
+        return next((table for table in self._tables() if table.name == name), TableSpec(name))
+
     def _reports(self) -> dict[str, Callable]:
         return {table: resolve_name(function) for table, function in self.args.report}
 
@@ -208,12 +252,13 @@ class Commands:
         return literal_rows(self.spark, [call], "service_id STRING, sync_id BIGINT")
 
     def _logged(self) -> DataFrame:
-        return self._store("warehouse").read(AUDIT_LOG).join(self._call(), CALL, "left_semi")
+        return messages_of(self._store("warehouse"), self._call()).join(self._call(), CALL, "semi")
 
 
 COMMANDS = {
     Commands.setup: "settings warehouse",
     Commands.change_settings: "requests warehouse output",
+    Commands.edit_table: "table requests warehouse output",
     Commands.set_zone: "warehouse service-id zone",
     Commands.initial_load: f"{SOURCE} tables warehouse",
     Commands.calendar: "warehouse first-day last-day language",
@@ -225,8 +270,13 @@ COMMANDS = {
     Commands.sync: "landing warehouse tables report",
     Commands.recover: "landing warehouse tables report",
     Commands.pre_load: "landing warehouse tables service-id sync-id output",
+    Commands.load_run: "landing warehouse tables service-id sync-id output",
     Commands.post_load: "landing warehouse report service-id sync-id output",
     Commands.stream: "inbox landing warehouse tables report checkpoint every",
+    Commands.status: "warehouse output",
+    Commands.repair: f"{SOURCE} landing warehouse table key date-column only-service output",
+    Commands.relayout: "warehouse tables table",
+    Commands.balance: "landing warehouse tables table buckets",
     Commands.consolidate: "warehouse table",
     Commands.sql: "warehouse text output",
     Commands.query: "name data output",

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nightload.functions.dates import EPOCH
@@ -14,7 +15,8 @@ from nightload.operators.calendars import (
     seed_working_days,
     working_day_entries,
 )
-from nightload.operators.conform import ColumnRule, conform
+from nightload.operators.conform import ColumnRule, Conformed, conform
+from nightload.operators.merges import greatest_per_key, stack
 from nightload.operators.runs import CALL
 from nightload.plans.audit import AUDIT_LOG
 from nightload.plans.reporting_dates import LOAD_HISTORY
@@ -48,6 +50,7 @@ MAX_LENGTHS = {
     "code_map": {"kind": 20, "code": 255, "label1": 255, "label2": 255},
 }
 REQUIRED = {"service_id", "store", "kind", "code"}
+REPEATED_KEY = "repeated key"
 # Values, as SQL, of the columns that a settings table may leave out.
 DEFAULTS = {
     "service_day": "'today'",
@@ -82,7 +85,7 @@ def install(warehouse: TableStore, settings: Mapping[str, DataFrame]) -> None:
     """Create the control tables that are absent. Existing tables are left alone.
 
     ``settings`` may give rows for ``services``, ``stores`` and ``code_map``. Those that break a
-    constraint go to quarantine.
+    constraint go to quarantine. So do all rows of a ``service_id`` but that with the newest state.
     """
     steps = [partial(_load_settings, warehouse, n, settings.get(n)) for n in SETTINGS_TABLES]
     concurrently(warehouse.spark, [*steps, partial(create_output_tables, warehouse)])
@@ -114,11 +117,22 @@ def _load_settings(warehouse: TableStore, name: str, rows: DataFrame | None) ->
     if rows is None:
         rows = literal_rows(warehouse.spark, [], SCHEMAS[name])
     checked = conform(rows, settings_rules(name))
+    if "service_id" in checked.accepted.columns:
+        checked = _one_per_service(checked)
     # The table comes last: once it exists, a repeated setup skips both.
     warehouse.replace(quarantine_of(name), checked.rejected)
     warehouse.create(name, checked.accepted)
 
 
+def _one_per_service(checked: Conformed) -> Conformed:
+    kept = greatest_per_key(checked.accepted, ["service_id"], ["last_sync_id"])
+    as_given = (F.col(n).cast(kind) for n, kind in checked.rejected.dtypes if n in kept.columns)
+    repeats = checked.accepted.exceptAll(kept).select(
+        *as_given, F.lit("service_id").alias("bad_column"), F.lit(REPEATED_KEY).alias("reason")
+    )
+    return Conformed(kept, stack([checked.rejected, repeats]))
+
+
 def initial_load(warehouse: TableStore, table: TableSpec, rows: DataFrame) -> None:
     """Start a replicated table from the history that all services have so far, if it is absent."""
     rows = rows.toDF(*map(str.lower, rows.columns))

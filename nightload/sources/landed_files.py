@@ -37,10 +37,10 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Add the rows to a landing folder as new files."""
+def write_csv(rows: DataFrame, folder: str, split_by: Sequence[str] = ()) -> None:
+    """Add the rows to a landing folder as new files, in subfolders by some of their columns."""
     writer = rows.write.options(**CSV_DIALECT, lineSep="\n", maxRecordsPerFile=MAX_ROWS_PER_CSV)
-    writer.csv(folder, mode="append")
+    writer.partitionBy(*split_by).csv(folder, mode="append")
 
 
 def check_headers(spark: SparkSession, paths: Sequence[str], columns: Sequence[str]) -> DataFrame:
