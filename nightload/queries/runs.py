@@ -16,6 +16,7 @@ from nightload.plans.audit import AUDIT_LOG, POST_LOAD, PRE_LOAD, append_audit
 from nightload.queries.common import dated_runs
 from nightload.sources.dataset import Dataset
 from nightload.sources.scratch import Scratch
+from nightload.sources.store import TableStore
 from nightload.specs import REPLICATED_TABLES
 
 NEW_YEAR = "TIMESTAMP_NTZ '2021-01-01 00:00:00'"
@@ -52,7 +53,12 @@ def audit_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A run's first load stands for its pre-load call and its last one for its post-load call.
     """
-    data, scratch = Dataset(spark, data_dir), Scratch(spark)
+    return replay_audit_log(Dataset(spark, data_dir)).read(AUDIT_LOG)
+
+
+def replay_audit_log(data: Dataset) -> TableStore:
+    """A scratch warehouse with the log of ``audit_log_append`` and its summaries."""
+    scratch = Scratch(data.spark)
     calls = (
         standard_loads(data.read("load_history").where("loaded_at IS NOT NULL"))
         .groupBy(*CALL)
@@ -66,4 +72,4 @@ def audit_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = scratch.store("warehouse")
     append_audit(warehouse, entries.where(f"logged_at < {NEW_YEAR}"))
     append_audit(warehouse, entries.where(f"logged_at >= {NEW_YEAR}"))
-    return warehouse.read(AUDIT_LOG)
+    return warehouse

@@ -1,14 +1,18 @@
 """The streaming jobs, fed with a whole table in two deliveries and restarted in between."""
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from nightload.functions.totals import total
 from nightload.operators.merges import stack
-from nightload.operators.runs import CALL, pending
+from nightload.operators.runs import CALL, OK, pending
+from nightload.plans.audit import AUDIT_LOG, POST_LOAD, open_messages, refusals
+from nightload.plans.holds import IS_HELD
 from nightload.plans.sync import SyncJob
 from nightload.plans.tables import quarantine_of
 from nightload.queries.common import dated_runs, new_warehouse
@@ -16,7 +20,7 @@ from nightload.reports.sales import item_totals
 from nightload.sources.dataset import Dataset
 from nightload.sources.scratch import Scratch
 from nightload.sources.store import TableStore
-from nightload.specs import ARTICLES, POS_ITEMS
+from nightload.specs import ARTICLES, POS_ITEMS, TableSpec
 from nightload.streaming import loads, sync
 from nightload.streaming.deliveries import Inbox, Schedule, halves
 
@@ -36,6 +40,47 @@ def stream_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return item_totals(warehouse.read("pos_items"), "service_id", "sale_date", "sync_id")
 
 
+def stream_held_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repair drill: stream with the till table's date column unset, then set it and restart.
+
+    The first delivery has each service's markers up to its first of 4 January 2021. Those with a
+    window are held, and no marker comes again. Returns, for each service that had a run waiting,
+    what was held and published at the stop, and what the warehouse has in the end.
+    """
+    data, scratch = Dataset(spark, data_dir, offered=[POS_ITEMS.name]), Scratch(spark)
+    warehouse, markers = new_warehouse(data, [POS_ITEMS]), data.read("sync_runs")
+    inbox, schedule = Inbox(spark, scratch.path("inbox")), Schedule(scratch.path("checkpoint"))
+    late = markers.where("synced_at_utc >= TIMESTAMP_NTZ '2021-01-04 00:00:00'")
+    first_late = scratch.save(late.groupBy("service_id").agg(F.expr("min(sync_id) AS first_late")))
+    later, earlier = halves(
+        markers.join(first_late, "service_id", "left"), F.expr("sync_id >= first_late")
+    )
+
+    def deliver(rows: DataFrame, settings: TableSpec) -> None:
+        job = SyncJob(data, TableStore(spark, warehouse.root), [settings])
+        start = partial(sync.start_sync, inbox.stream("sync_runs"), job, schedule)
+        inbox.replay([{"sync_runs": rows.select(*markers.columns)}], start)
+
+    deliver(earlier, replace(POS_ITEMS, date_columns=()))
+    held = refusals(open_messages(warehouse)).where(IS_HELD)
+    at_stop = [
+        scratch.save(rows.groupBy("service_id").agg(F.count("*").alias(name)))
+        for name, rows in (("held_runs", held), ("rows_at_stop", warehouse.read("pos_items")))
+    ]
+    deliver(later, POS_ITEMS)
+
+    waited = pending(dated_runs(data)).select("service_id")
+    finalized = warehouse.read(AUDIT_LOG).where(f"phase = '{POST_LOAD}' AND message = '{OK}'")
+    final = warehouse.read("pos_items").selectExpr("service_id", "1 AS final_rows", "amount")
+    counts = (total(n, "bigint").alias(n) for n in ("held_runs", "rows_at_stop", "final_rows"))
+    return (
+        stack([waited, *at_stop, final, finalized.select("service_id", "message")])
+        .groupBy("service_id")
+        .agg(*counts, total("amount").alias("amount"), F.expr("count(message) AS ok_entries"))
+        .join(waited, "service_id", "left_semi")
+    )
+
+
 def stream_keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of every article, from versions that arrive in no particular order."""
     store = _replay(

@@ -59,3 +59,21 @@ SELECT r.sync_id, r.service_id, count(loaded_at) AS timely_loads,
 FROM sync_runs r LEFT JOIN standard_loads l ON l.service_id = r.service_id AND l.sync_id = r.sync_id
      AND loaded_at BETWEEN synced_at_utc AND synced_at_utc + INTERVAL 1 HOUR
 GROUP BY ALL"""
+
+TILL_ROWS_AROUND_A_REPAIR = f"""WITH {FINAL_TABLES},
+first_delivery AS (
+    SELECT *, EXISTS (
+        FROM policies p WHERE p.service_id = r.service_id AND p.sync_id <= r.sync_id
+                          AND listed = 'pos_items' AND mode NOT IN ('full', 'none')) AS held
+    FROM pending r WHERE NOT EXISTS (
+        FROM sync_runs late WHERE late.service_id = r.service_id AND late.sync_id <= r.sync_id
+                              AND late.synced_at_utc >= TIMESTAMP '2021-01-04')),
+applied AS (SELECT sync_id, service_id, synced_at_utc FROM first_delivery WHERE NOT held),
+at_stop AS (WITH sync_runs AS (FROM applied) FROM (WITH {FINAL_TABLES} FROM final_pos))
+SELECT service_id,
+       (SELECT count(*) FROM first_delivery t WHERE t.service_id = w.service_id AND held) held_runs,
+       (SELECT count(*) FROM at_stop t WHERE t.service_id = w.service_id) AS rows_at_stop,
+       (SELECT count(*) FROM final_pos t WHERE t.service_id = w.service_id) AS final_rows,
+       {money("(SELECT sum(amount) FROM final_pos t WHERE t.service_id = w.service_id)")} AS amount,
+       ok_entries
+FROM (SELECT service_id, count(*) AS ok_entries FROM pending GROUP BY ALL) w"""

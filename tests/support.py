@@ -12,6 +12,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from nightload.plans.audit import open_messages, refusals
+from nightload.plans.extract import TABLE_LIST_SCHEMA
 from nightload.schemas import SCHEMAS
 from nightload.session import build_session
 from nightload.sources.literals import literal_rows
@@ -84,6 +86,24 @@ def land(landing: TableStore, runs: Sequence[tuple], **batches: DataFrame) -> No
     landing.replace_all(batches | described)
 
 
+def extract_of(
+    folder: Path, name: str, rows: DataFrame, comment: str = "", key: list[str] | None = None
+) -> TableStore:
+    """A finished extract of one table, with its refresh comment and declared key."""
+    extracted = TableStore(rows.sparkSession, str(folder))
+    listing = frame(rows.sparkSession, TABLE_LIST_SCHEMA, (1, name, comment, "", key))
+    extracted.replace_all({name: rows, "run_tables": listing})
+    return extracted
+
+
+def service_states(warehouse: TableStore) -> DataFrame:
+    return warehouse.read("services").select("service_id", "last_sync_id")
+
+
+def open_refusals(warehouse: TableStore) -> DataFrame:
+    return refusals(open_messages(warehouse))
+
+
 def manifest(*entries: dict) -> str:
     """A manifest of active entries, with the keys that they don't mention unset."""
     return json.dumps([dict.fromkeys(ENTRY_KEYS, "") | {"active": "true"} | e for e in entries])

@@ -7,10 +7,11 @@ import pytest
 
 from nightload.operators.refresh import NULL_KEY, OUTSIDE_RANGE
 from nightload.operators.runs import NO_LOCAL_DATE
-from nightload.plans import admission
+from nightload.plans import holds
 from nightload.plans.audit import AUDIT_LOG, refusals
-from nightload.plans.extract import TABLE_LIST_SCHEMA, submit_run
+from nightload.plans.extract import TABLE_LIST_SCHEMA
 from nightload.plans.settings import set_zone
+from nightload.plans.submit import submit_run
 from nightload.plans.sync import SyncJob, recover_refused, run_sync
 from nightload.sources.store import TableStore
 from nightload.specs import POS_ITEMS, TableSpec
@@ -60,9 +61,9 @@ def test_a_table_without_settings_is_replaced_and_a_run_that_needs_some_waits(
     assert_rows(state(store), ("a", 1), ("b", 2), ("c", None))
     assert_rows(
         refusals(store.read(AUDIT_LOG)),
-        ("b", 3, admission.NO_RANGE + "banks"),
-        ("b", 4, admission.BEHIND_HELD),
-        ("c", 5, admission.NAME_TAKEN + "stores"),
+        ("b", 3, holds.NO_RANGE + "banks"),
+        ("b", 4, holds.BEHIND_HELD),
+        ("c", 5, holds.NAME_TAKEN + "stores"),
     )
 
     run_sync(landing, store, [TableSpec("banks", date_columns=("day",))])
@@ -87,7 +88,7 @@ def test_each_run_is_merged_by_the_key_it_declares_and_not_read_again(landing, s
     run_sync(landing, store, [TableSpec("lines", key=("n",))])
     assert_rows(store.read("lines"), *lines)
     assert_rows(state(store), ("a", 3), ("b", 2))
-    assert_rows(refusals(store.read(AUDIT_LOG)), ("a", 4, admission.KEY_CONFLICT + "lines"))
+    assert_rows(refusals(store.read(AUDIT_LOG)), ("a", 4, holds.KEY_CONFLICT + "lines"))
 
 
 def test_a_refused_run_is_recovered_from_quarantine_alone(spark, landing, store):

@@ -8,7 +8,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 from nightload.operators import extraction, manifests
-from nightload.plans.extract import backfill, run_manifest, snapshot, submit_run
+from nightload.plans.extract import backfill, run_manifest, snapshot
+from nightload.plans.submit import submit_run
 from nightload.sources.databases import FrameSource, JdbcSource, open_source
 from nightload.sources.landing import IncompleteExtract, require_complete
 from nightload.sources.manifest import Entry, ManifestError, parse_keys, parse_manifest
@@ -174,16 +175,25 @@ def test_a_snapshot_takes_its_schema_from_the_source(spark, landing, tmp_path, k
     )
 
 
-def test_a_large_database_table_is_read_in_ranges():
-    spark = MagicMock()
-    spark.read.load.return_value.first.return_value = (3, 900)
-    source = JdbcSource(spark, "jdbc:example:shop", split_by={"lines": "id"}, connections=4)
+def test_a_csv_snapshot_keeps_empty_text_apart_from_null(spark, landing, tmp_path):
+    (tmp_path / "export").mkdir()
+    (tmp_path / "export" / "notes.csv").write_text('id,note\n1,""\n2,\n3, é \n', encoding="utf-8")
+    snapshot(open_source(spark, "csv", str(tmp_path / "export")), "notes", landing)
+    assert_rows(landing.read("notes"), ("1", ""), ("2", None), ("3", " é "))
+
+
+def test_a_large_database_table_is_read_in_ranges(spark):
+    lines, session = spark.range(400).selectExpr("id * id * id AS id"), MagicMock()
+    session.read.load.side_effect = lambda query, **_: spark.sql(
+        query.replace("FROM lines", "FROM {lines}"), lines=lines
+    )
+    source = JdbcSource(session, "jdbc:example:shop", split_by={"lines": "id"}, connections=4)
 
     source.read("lines")
-    ranges = {"partitionColumn": "id", "lowerBound": "3", "upperBound": "900", "numPartitions": "4"}
-    assert ranges.items() <= spark.read.load.call_args.kwargs.items()
+    ranges = session.read.jdbc.call_args.kwargs["predicates"]
+    assert [lines.where(wanted).count() for wanted in ranges] == pytest.approx([100] * 4, abs=13)
     source.read("units")
-    assert "partitionColumn" not in spark.read.load.call_args.kwargs
+    assert session.read.jdbc.call_args.kwargs["predicates"] is None
     # This attack is made up for the test.
     with pytest.raises(ManifestError):
         source.read("units; DROP TABLE units")

@@ -4,12 +4,14 @@ from pathlib import Path
 
 import pytest
 
+from nightload.plans.admission import WAITING_RUNS
 from nightload.plans.audit import AUDIT_LOG
+from nightload.plans.holds import BEHIND_HELD, NO_RANGE
 from nightload.plans.sync import SyncJob
-from nightload.specs import ARTICLES, POS_ITEMS
+from nightload.specs import ARTICLES, POS_ITEMS, TableSpec
 from nightload.streaming import loads, sync
 from nightload.streaming.deliveries import Inbox, Schedule
-from tests.support import assert_rows, frame, items, land, open_shops, spoiled, table
+from tests.support import assert_rows, frame, items, land, open_refusals, open_shops, spoiled, table
 
 
 class Stuttering(Schedule):
@@ -63,6 +65,27 @@ def test_each_run_is_applied_once_when_its_marker_arrives(spark, landing, store,
     )
 
 
+def test_held_runs_are_applied_in_order_after_a_restart_with_mended_settings(
+    spark, landing, store, inbox, schedule
+):
+    def deliver(markers: str, settings: TableSpec) -> None:
+        inbox.deliver("sync_runs", landing.read("sync_runs").where(markers))
+        job = SyncJob(landing, store, [settings])
+        sync.start_sync(inbox.stream("sync_runs"), job, schedule).awaitTermination()
+
+    open_shops(store, stores=["a", "b"])
+    runs = [(1, "a", "5"), (2, "a", "5"), (3, "b", "-1"), (4, "b", "")]
+    batch = items(spark, *((shop, run, "2021-01-03") for run, shop, _ in runs))
+    land(landing, [(run, shop, {"pos_items": how}) for run, shop, how in runs], pos_items=batch)
+
+    deliver("sync_id < 4", TableSpec("pos_items", layout=POS_ITEMS.layout))
+    assert_rows(store.read("pos_items").select("sync_id"), (3,))
+    assert_rows(open_refusals(store), ("a", 1, NO_RANGE + "pos_items"), ("a", 2, BEHIND_HELD))
+    deliver("sync_id = 4", POS_ITEMS)
+    assert_rows(store.read("pos_items").select("sync_id"), (2,), (3,), (4,))
+    assert_rows(store.read(WAITING_RUNS))
+
+
 def test_an_older_version_arriving_later_does_not_win(spark, store, inbox, schedule):
     def versions(*rows):
         names = ("article_id", "sync_id", "article_name")

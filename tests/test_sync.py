@@ -7,10 +7,10 @@ import pytest
 from nightload.operators.refresh import NOT_LISTED, OUTSIDE_RANGE
 from nightload.operators.runs import ALREADY_APPLIED, MISMATCH, NO_LOCAL_DATE
 from nightload.plans.audit import AUDIT_LOG
+from nightload.plans.holds import NOT_LANDED
 from nightload.plans.look_back import sync_look_back
 from nightload.plans.sync import SyncJob, post_load, pre_load, run_sync
 from nightload.reports.sales import business_date_report
-from nightload.sources.landing import IncompleteExtract
 from nightload.sources.store import TableStore
 from nightload.specs import ARTICLE_KEYS, ARTICLES, POS_ITEMS
 from tests.support import assert_rows, data_files, frame, items, land, open_shops, spoiled, table
@@ -186,9 +186,10 @@ def test_a_listed_table_that_was_never_landed_is_not_taken_for_empty(spark, land
     open_shops(store, {"service_id": "a"})
     store.create("pos_items", items(spark, ("a", None, "2021-01-03")), POS_ITEMS.layout)
     land(landing, [(1, "a", {"pos_items": "-1"})])
-    with pytest.raises(IncompleteExtract):
-        run_sync(landing, store, [POS_ITEMS])
+    run_sync(landing, store, [POS_ITEMS])
     assert_rows(till_rows(store), ("a", None, "2021-01-03"))
+    assert_rows(log(store), ("pre", "a", 1, NOT_LANDED + "pos_items"))
+    assert_rows(state(store), ("a", None))
 
 
 def test_a_batch_is_loaded_once_its_run_is_registered(spark, landing, store):
