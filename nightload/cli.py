@@ -30,7 +30,7 @@ from nightload.plans.sync import SyncJob, post_load, pre_load, recover_refused,
 from nightload.session import build_session
 from nightload.sources.catalog import create_views
 from nightload.sources.databases import FILE_KINDS, Source, open_source
-from nightload.sources.landing import REGISTRY, TABLE_LIST
+from nightload.sources.landing import REGISTRY
 from nightload.sources.literals import literal_rows
 from nightload.sources.locations import Location
 from nightload.sources.manifest import read_manifest
@@ -74,6 +74,7 @@ OPTIONS = {
     "files": {"required": True, "help": "folder of landed CSV files"},
     "schema": {"required": True, "help": "the files' columns, such as 'day DATE, amount INT'"},
     "table": {"required": True, "help": "name of the table"},
+    "history": {"help": "folder with sync_runs and run_tables, to see how services refresh"},
     "buckets": {"required": True, "type": int, "help": "how many to divide the services into"},
     "key": {"required": True, "nargs": "+", "type": str.lower, "help": "columns that name a row"},
     "date-column": {"required": True, "type": str.lower, "help": "the column that gives its day"},
@@ -119,8 +120,9 @@ class Commands:
 
     def initial_load(self) -> None:
         """Create the absent replicated tables from a source that has all services' history."""
+        history = self.args.history and self._store("history")
         for table in self._tables():
-            initial_load(self._store("warehouse"), table, self._source().read(table.name))
+            initial_load(self._store("warehouse"), table, self._source().read(table.name), history)
 
     def calendar(self) -> None:
         """Rebuild the day and month dimensions."""
@@ -205,8 +207,7 @@ class Commands:
 
     def balance(self) -> None:
         """Write a stored table anew with its services in buckets, by size and refresh habit."""
-        history = map(self._store("landing").read, (REGISTRY, TABLE_LIST))
-        habits = refresh_habits(*history, self._table().listed_names)
+        habits = self.args.history and refresh_habits(self._store("history"), self._table())
         balance_table(self._store("warehouse"), self.args.table, self.args.buckets, habits)
 
     def consolidate(self) -> None:
@@ -260,7 +261,7 @@ COMMANDS = {
     Commands.change_settings: "requests warehouse output",
     Commands.edit_table: "table requests warehouse output",
     Commands.set_zone: "warehouse service-id zone",
-    Commands.initial_load: f"{SOURCE} tables warehouse",
+    Commands.initial_load: f"{SOURCE} tables warehouse history",
     Commands.calendar: "warehouse first-day last-day language",
     Commands.extract: f"manifest keys {SOURCE} as-of landing",
     Commands.backfill: f"manifest {SOURCE} first-day last-day landing",
@@ -276,7 +277,7 @@ COMMANDS = {
     Commands.status: "warehouse output",
     Commands.repair: f"{SOURCE} landing warehouse table key date-column only-service output",
     Commands.relayout: "warehouse tables table",
-    Commands.balance: "landing warehouse tables table buckets",
+    Commands.balance: "warehouse tables table buckets history",
     Commands.consolidate: "warehouse table",
     Commands.sql: "warehouse text output",
     Commands.query: "name data output",

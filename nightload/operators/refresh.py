@@ -6,7 +6,7 @@ runs are first reduced to the newest one that clears each day, period or parent
 every row is compared with that through an equi-join.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -38,19 +38,23 @@ class Refreshed:
     """A table after its runs.
 
     Attributes:
-        rows: All of its rows.
+        stored: Its rows before them.
         changes: Where rows went or came, from the coarsest and cheapest account to the rows
             themselves.
         rewritten: Given the stored rows of all folders that change, their new rows.
     """
 
-    rows: DataFrame
-    changes: Sequence[DataFrame]
+    stored: DataFrame
+    changes: Callable[[], Iterator[DataFrame]]
     rewritten: Callable[[DataFrame], DataFrame]
 
+    @property
+    def rows(self) -> DataFrame:
+        return self.rewritten(self.stored)
+
     def changed(self, columns: Sequence[str]) -> DataFrame:
         """Values of ``columns`` that include those of every row that went or came."""
-        return next(rows for rows in self.changes if set(columns) <= set(rows.columns))
+        return next(rows for rows in self.changes() if set(columns) <= set(rows.columns))
 
 
 class TableRefresh:
@@ -139,14 +143,11 @@ class TableRefresh:
             in_reach: The stored rows that meet ``reach``, to spare the others from being read.
             turnover: For a child table that cascades, that of its parent.
         """
-        table, slices = self.table, None
+        table, slices, purges = self.table, None, []
+        exposed = self.stored if in_reach is None else _as_stored(in_reach)
         if self._range_columns:
-            exposed = self.stored if in_reach is None else _as_stored(in_reach)
             rows = stack([exposed, self._admitted])
             slices = scratch.save(touched_slices(table, rows, self.policies))
-            purges, changes = [], [slices.select(*table.scope)]
-            if not table.key and len(table.date_columns) < 2:
-                changes.append(slices.drop("sync_id").toDF(*table.scope, *self._range_columns))
         else:
             purges = [_newest_per(self.policies.where("_mode = 'full'"), table.scope)]
             if table.parent:
@@ -154,7 +155,6 @@ class TableRefresh:
                 foreign_key = [*table.scope, *table.foreign_key]
                 purges.append(_newest_per(self._cleared_parents(keys), foreign_key))
             purges = concurrently(scratch.spark, [partial(scratch.save, rows) for rows in purges])
-            changes = [stack(rows.select(*table.scope) for rows in [*purges, self._admitted])]
 
         def with_purges(rows: DataFrame) -> DataFrame:
             rows = rows.withColumn("_purged_by", F.lit(BEFORE_ALL_RUNS))
@@ -174,19 +174,24 @@ class TableRefresh:
             delivered_by = "greatest(_run, sync_id)" if self.resumes else "_run"
             return judged.where(f"{delivered_by} >= _purged_by").select(*columns)
 
-        if slices is None:
-            # A semi-join with no purges at all leaves the stored files unopened.
-            purged = [null_safe_join(self.stored, p, p.columns[:-1], "left_semi") for p in purges]
-        else:
-            purged = [with_purges(exposed).where("_run < _purged_by")]
-        if key := table.key or table.foreign_key:
-            changes.append(stack([*purged, self._admitted]).select(*table.scope, *key))
+        def changes() -> Iterator[DataFrame]:
+            if slices is None:
+                yield stack(rows.select(*table.scope) for rows in [*purges, self._admitted])
+                # A semi-join with no purges at all leaves the stored files unopened.
+                gone = [null_safe_join(exposed, p, p.columns[:-1], "left_semi") for p in purges]
+            else:
+                yield slices.select(*table.scope)
+                if not table.key and len(table.date_columns) < 2:
+                    yield slices.drop("sync_id").toDF(*table.scope, *self._range_columns)
+                gone = [with_purges(exposed).where("_run < _purged_by")]
+            if table.key:
+                key = [*table.scope, *table.key]
+                yield stack(rows.select(*key) for rows in [*gone, self._admitted])
+                gone.append(self.stored.join(self._admitted.select(*key), key, "left_semi"))
+            yield stack([*gone, self._admitted]).select(*columns)
+
         columns = stack([self.stored, self._admitted]).drop("_run").columns
-        judged = judge(self.stored)
-        changes.append(self._changed_rows(judged).select(*columns))
-        return Refreshed(
-            survivors(judged), changes, lambda part: survivors(judge(_as_stored(part)))
-        )
+        return Refreshed(self.stored, changes, lambda part: survivors(judge(_as_stored(part))))
 
     @property
     def _range_columns(self) -> tuple[str, ...]:
@@ -254,14 +259,6 @@ class TableRefresh:
             cleared.append(renamed.join(self.policies, CALL, "semi") if table.cascade else renamed)
         return stack(cleared).dropna()
 
-    def _changed_rows(self, judged: DataFrame) -> DataFrame:
-        changed = [judged.where("_run < _purged_by"), self._admitted]
-        if self.table.key:
-            key = [*self.table.scope, *self.table.key]
-            replaced = self._admitted.select(*key).distinct()
-            changed.append(self.stored.join(replaced, key, "left_semi"))
-        return stack(changed)
-
 
 def _as_stored(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_run", F.lit(BEFORE_ALL_RUNS))

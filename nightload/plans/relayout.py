@@ -1,6 +1,6 @@
 """Lay an existing table out anew, so that a sync rewrites little that it doesn't change."""
 
-from collections.abc import Sequence
+import math
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
@@ -12,9 +12,11 @@ from nightload.operators.runs import listings_of, run_policies
 from nightload.plans.admission import is_the_syncs_own
 from nightload.plans.progress import require_no_unfinished_job
 from nightload.plans.reporting_dates import LOAD_HISTORY
+from nightload.sources.landing import REGISTRY, TABLE_LIST
 from nightload.sources.layouts import BUCKET, Layout
 from nightload.sources.scratch import Scratch
 from nightload.sources.store import TableStore
+from nightload.specs import TableSpec
 
 # The most services whose sizes one task adds up.
 SERVICES_PER_BLOCK = 100_000
@@ -38,11 +40,26 @@ def balance_table(
         relayout(warehouse, name, balanced_layout(layout, rows, buckets, habits, scratch))
 
 
-def refresh_habits(registry: DataFrame, run_tables: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Each service's ``habit``: how often it replaces these tables whole, and its look-back."""
-    runs = registry.withColumn("run_date", F.lit(None).cast("date"))
-    habit = F.expr("struct(avg(int(mode = 'full')), avg(days)) AS habit")
-    return run_policies(runs, listings_of(run_tables, names)).groupBy("service_id").agg(habit)
+def refresh_habits(history: TableStore, table: TableSpec) -> DataFrame:
+    """Each service's ``habit``: the ``share`` of its runs that replace a table, and its ``days``.
+
+    ``history`` holds the registry and the runs' lists, as a landing area does.
+    """
+    runs = history.read(REGISTRY).withColumn("run_date", F.lit(None).cast("date"))
+    listed = listings_of(history.read(TABLE_LIST), table.listed_names)
+    habit = F.expr("struct(avg(int(mode = 'full')) AS share, avg(days) AS days) AS habit")
+    return run_policies(runs, listed).groupBy("service_id").agg(habit)
+
+
+def with_full_refreshes_apart(layout: Layout, habits: DataFrame, scratch: Scratch) -> Layout:
+    """The layout with an eighth of its buckets kept for the services that ever replace the table.
+
+    Such a run rewrites all dates of its bucket. This needs no sizes, so it suits a first load.
+    """
+    reserved, path = math.ceil(layout.service_buckets / 8), scratch.new_path()
+    bucket = f"int(pmod(xxhash64(service_id), {reserved})) AS {BUCKET}"
+    habits.where("habit.share > 0").selectExpr("service_id", bucket).write.parquet(path)
+    return replace(layout, placement=path, reserved_buckets=reserved)
 
 
 def balanced_layout(

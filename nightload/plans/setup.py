@@ -19,11 +19,13 @@ from nightload.operators.conform import ColumnRule, Conformed, conform
 from nightload.operators.merges import greatest_per_key, stack
 from nightload.operators.runs import CALL
 from nightload.plans.audit import AUDIT_LOG
+from nightload.plans.relayout import refresh_habits, with_full_refreshes_apart
 from nightload.plans.reporting_dates import LOAD_HISTORY
 from nightload.plans.tables import quarantine_of
 from nightload.schemas import SCHEMAS
 from nightload.session import concurrently
 from nightload.sources.literals import literal_rows
+from nightload.sources.scratch import Scratch
 from nightload.sources.store import TableStore
 from nightload.specs import TableSpec
 
@@ -133,12 +135,21 @@ def _one_per_service(checked: Conformed) -> Conformed:
     return Conformed(kept, stack([checked.rejected, repeats]))
 
 
-def initial_load(warehouse: TableStore, table: TableSpec, rows: DataFrame) -> None:
-    """Start a replicated table from the history that all services have so far, if it is absent."""
+def initial_load(
+    warehouse: TableStore, table: TableSpec, rows: DataFrame, history: TableStore | None = None
+) -> None:
+    """Start a replicated table from the rows that all services have so far, if it is absent.
+
+    Given a ``history`` of runs, a table with buckets sets apart those that replace it whole.
+    """
     rows = rows.toDF(*map(str.lower, rows.columns))
     run = "sync_id" if "sync_id" in rows.columns else "bigint(NULL) AS sync_id"
     others = (f"`{column}`" for column in rows.columns if column not in CALL)
-    warehouse.create(table.name, rows.selectExpr("service_id", run, *others), table.layout)
+    with Scratch(warehouse.spark) as scratch:
+        layout = table.layout
+        if history and layout.service_buckets > 1:
+            layout = with_full_refreshes_apart(layout, refresh_habits(history, table), scratch)
+        warehouse.create(table.name, rows.selectExpr("service_id", run, *others), layout)
 
 
 def build_calendar(warehouse: TableStore, span: Span, language: str = "es") -> None:

@@ -48,7 +48,7 @@ def new_warehouse(
 ) -> TableStore:
     """A scratch warehouse with the stored rows of ``tables`` and whole ``copies`` of others."""
     warehouse = Scratch(data.spark).store("warehouse")
-    loads = [partial(initial_load, warehouse, table, data.stored(table.name)) for table in tables]
+    loads = [partial(initial_load, warehouse, t, data.stored(t.name), data) for t in tables]
     loads += [partial(warehouse.create, name, data.read(name)) for name in copies]
     concurrently(data.spark, loads)
     return warehouse

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from nightload.functions.totals import total
 from nightload.operators.merges import stack
 from nightload.operators.refresh import TableRefresh
-from nightload.plans.relayout import balance_table, balanced_layout, refresh_habits, rewrite_cost
+from nightload.plans.relayout import (
+    balance_table,
+    balanced_layout,
+    refresh_habits,
+    rewrite_cost,
+    with_full_refreshes_apart,
+)
 from nightload.plans.sync import run_sync
 from nightload.queries.common import new_warehouse, pending_policies
 from nightload.sources.dataset import Dataset
@@ -35,7 +41,7 @@ def table_relayout(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir, offered=[POS_ITEMS.name])
     warehouse = new_warehouse(data, [replace(POS_ITEMS, layout=BY_DATE)])
-    balance_table(warehouse, POS_ITEMS.name, BUCKETS, _till_habits(data))
+    balance_table(warehouse, POS_ITEMS.name, BUCKETS, refresh_habits(data, POS_ITEMS))
     placed = warehouse.read_tagged(POS_ITEMS.name).groupBy("service_id", BUCKET)
     stored = Scratch(spark).save(placed.agg(F.expr("count(*) AS stored")))
     run_sync(data, warehouse, [POS_ITEMS])
@@ -52,7 +58,7 @@ def table_relayout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rewrite_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many stored till rows the waiting runs would rewrite, in each of four layouts.
+    """How many stored till rows the waiting runs would rewrite, in each of five layouts.
 
     ``unchanged_rows`` are rewritten only because they share a folder with a change, so the layout
     with the fewest wastes the least. Nothing is published.
@@ -60,9 +66,10 @@ def rewrite_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     data, scratch = Dataset(spark, data_dir), Scratch(spark)
     stored, landed = data.stored(POS_ITEMS.name), data.landed(POS_ITEMS.name)
     refresh = TableRefresh(POS_ITEMS, stored, landed, scratch.save(pending_policies(data)))
-    refreshed, habits = refresh.apply(scratch), _till_habits(data)
+    refreshed, habits = refresh.apply(scratch), refresh_habits(data, POS_ITEMS)
     layouts = {
         "dates": BY_DATE,
+        "full refreshes apart": with_full_refreshes_apart(POS_ITEMS.layout, habits, scratch),
         "hashed buckets": replace(BY_DATE, service_buckets=BUCKETS),
         "buckets by size": balanced_layout(BY_DATE, stored, BUCKETS, None, scratch),
         "buckets by size and habit": balanced_layout(BY_DATE, stored, BUCKETS, habits, scratch),
@@ -92,7 +99,3 @@ def source_read_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
         return counted.select(*names, F.col("pos").alias("range_no"), "col.*")
 
     return stack(ranges_of(table, key) for table, key in READ_KEYS)
-
-
-def _till_habits(data: Dataset) -> DataFrame:
-    return refresh_habits(data.read("sync_runs"), data.read("run_tables"), [POS_ITEMS.name])

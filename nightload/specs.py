@@ -103,7 +103,7 @@ class TableSpec:
 POS_ITEMS = TableSpec(
     "pos_items",
     date_columns=("sale_date",),
-    layout=Layout(split_by=("sale_date",), sort_by=("service_id",), service_buckets=4),
+    layout=Layout(split_by=("sale_date",), sort_by=("service_id",), service_buckets=2),
 )
 ARTICLES = TableSpec(
     "articles",

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nightload.plans import relayout
+from nightload.plans.setup import initial_load
 from nightload.plans.submit import submit_run
 from nightload.plans.sync import run_sync
 from nightload.plans.tables import publish_upsert
@@ -76,6 +77,13 @@ def test_lookups_and_syncs_follow_a_placement_without_being_told(spark, landing,
     assert_rows(final, *stored[:6], *stored[7:], *batch)
 
 
+def test_a_first_load_sets_apart_the_services_that_refresh_in_full(spark, landing, store):
+    land(landing, [(1, "a", {"pos_items": "-1"}), (2, "c", {"pos_items": "5", "articles": "-1"})])
+    initial_load(store, POS_ITEMS, items(spark, *((shop, None, None) for shop in "abc")), landing)
+    placed = store.read_tagged("pos_items").select("service_id", BUCKET)
+    assert_rows(placed, ("a", "0"), ("b", "1"), ("c", "1"))
+
+
 @pytest.mark.parametrize("failing_in", ["_stand_ins", "t.parquet"])
 def test_a_table_stays_readable_when_its_relayout_fails(spark, store, monkeypatch, failing_in):
     def failing(definition, table, write=Definition.write):

@@ -170,7 +170,7 @@ def test_table_settings_are_read_from_json():
             {"name": "article_keys", "parent": "articles"},
             {"name": "pos_items", "date_columns": ["sale_date"],
              "layout": {"split_by": ["sale_date"], "sort_by": ["service_id"],
-                        "service_buckets": 4}}]"""
+                        "service_buckets": 2}}]"""
     )
     assert (articles, keys, items) == (ARTICLES, ARTICLE_KEYS, POS_ITEMS)
 

@@ -1,5 +1,6 @@
 """Whole syncs on disk: what they publish, refuse and log, and how they recover."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -16,6 +17,8 @@ from nightload.specs import ARTICLE_KEYS, ARTICLES, POS_ITEMS
 from tests.support import assert_rows, data_files, frame, items, land, open_shops, spoiled, table
 
 REPORTS = {"business_dates": business_date_report}
+# Services a and c hash to different ones of these buckets.
+FOUR_BUCKETS = replace(POS_ITEMS.layout, service_buckets=4)
 
 
 def calls(spark, *ids):
@@ -50,7 +53,7 @@ class TestOneNight:
         )
         stored = [("a", None, day) for day in ("2020-12-01", "2021-01-01", "2021-01-02", None)]
         stored += [("c", None, "2021-01-02")]
-        warehouse.create("pos_items", items(spark, *stored), POS_ITEMS.layout)
+        warehouse.create("pos_items", items(spark, *stored), FOUR_BUCKETS)
         window = {"POS_ITEMS": "5", "daily_totals": "-1"}
         batch = [("a", 2, day) for day in ("2021-01-02", "2021-01-02", "2020-12-01", None)]
         others = [("a", 1), ("a", 3), ("a", 9), ("b", 2), ("b", 4), ("c", 5)]
@@ -173,7 +176,7 @@ def test_a_window_sync_does_not_open_older_days(spark, landing, store):
 
 def test_one_services_full_run_neither_opens_nor_rewrites_other_buckets(spark, landing, store):
     open_shops(store, {"service_id": "a"}, {"service_id": "c"})
-    store.create("pos_items", items(spark, ("c", None, "2021-01-03")), POS_ITEMS.layout)
+    store.create("pos_items", items(spark, ("c", None, "2021-01-03")), FOUR_BUCKETS)
     (others,) = Path(store.location("pos_items").path).rglob("part-*")
     store.append("pos_items", items(spark, ("a", None, "2021-01-03"), ("a", None, "2020-01-01")))
     land(landing, [(1, "a", {"pos_items": "-1"})], pos_items=items(spark, ("a", 1, "2021-01-03")))
