@@ -1,6 +1,5 @@
 """Pack tokenised documents into training sequences without changing their order."""
 
-import math
 from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -24,8 +23,6 @@ from nightload.llm.steps import Steps
 from nightload.llm.tokens import Encoder
 from nightload.sources.locations import Location
 
-# The first ids of the shards are broadcast, 32 MB at most. A larger corpus gets larger shards.
-MAX_SHARDS = 4_000_000
 SEQUENCE_BITS = 32
 TOKENISED = """shard BIGINT, doc_id BIGINT, earlier_copies BIGINT, id_bytes INT, ids BINARY,
                sentences BINARY"""
@@ -89,14 +86,13 @@ def pack(
     texts = rows.select(
         F.col(quoted(id_column)).cast("bigint").alias("doc_id"), text_of(text_column).alias("text")
     ).where("doc_id IS NOT NULL")
-    texts, starts = _in_shards(texts, settings.shard_bytes)
-    shard_starts = spark.sparkContext.broadcast(starts)
+    texts = _in_shards(texts, settings.shard_bytes)
     tokenizer = spark.sparkContext.broadcast({"json": Location(spark, tokenizer_file).read_text()})
 
     def tokenise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A worker keeps a broadcast value between tasks, and so the words that it has encoded.
         encoder = tokenizer.value.setdefault("encoder", Encoder(tokenizer.value["json"]))
-        return _tokenise(batches, encoder, shard_starts.value, settings.end_id)
+        return _tokenise(batches, encoder, settings.end_id)
 
     shards = texts.mapInArrow(tokenise, TOKENISED).groupBy("shard")
     return shards.applyInArrow(lambda shard: _pack_shard(shard, settings), PIECES)
@@ -140,31 +136,24 @@ def cheapest_cuts(places: Sequence[int], penalties: Sequence[int], length: int)
     return [places[cut] for cut in reversed(cuts)]
 
 
-def _in_shards(texts: DataFrame, shard_bytes: int) -> tuple[DataFrame, np.ndarray]:
-    """The texts, and the first id from each stretch of ``shard_bytes`` of them on.
+def _in_shards(texts: DataFrame, shard_bytes: int) -> DataFrame:
+    """Add each text's ``shard``: the stretch of ``shard_bytes`` that its id starts in.
 
-    That id tells the shard of nearly every row without a join. Only the rows of an id that is
-    spread over shards carry their own ``shard``, and the number of ``earlier_copies`` in others.
+    The rows of an id whose repeats outgrow a shard are spread over several. They also get the
+    number of their ``earlier_copies`` in other shards.
     """
-    size = F.octet_length("text") + 1
-    unplaced = texts.selectExpr("*", "bigint(NULL) AS shard", "0L AS earlier_copies")
+    size, result = F.octet_length("text") + 1, Steps(texts.sparkSession)
     with Steps(texts.sparkSession) as steps:
-        totals = F.sum(size).alias("size"), (F.sum(size) - F.max(size)).alias("repeated")
+        totals = F.sum(size).alias("size"), (F.sum(size) - F.max(size) > shard_bytes).alias("hot")
         sizes = steps.save(texts.groupBy("doc_id").agg(*totals))
-        total, most_repeated = sizes.select(F.sum("size"), F.max("repeated")).first()
-        shard_bytes = max(shard_bytes, math.ceil((total or 0) / MAX_SHARDS))
-        placed = with_sum_before(sizes, [], ["doc_id"], "size", steps)
-        shards = placed.groupBy(F.expr(f"before div {shard_bytes} AS shard"))
-        firsts = shards.agg(F.min("doc_id").alias("start")).toArrow().sort_by("shard")
-        steps_ahead = np.diff(firsts["shard"].to_numpy(), prepend=-1)
-        starts = np.repeat(firsts["start"].to_numpy(), steps_ahead)
-        if (most_repeated or 0) <= shard_bytes:
-            return unplaced, starts
-        result = Steps(texts.sparkSession)
-        hot = placed.where(F.col("repeated") > shard_bytes).selectExpr("doc_id", "before AS origin")
-        hot = result.save(hot)
-        spread = result.save(_spread(texts.join(hot, "doc_id"), shard_bytes, steps))
-        return unplaced.join(hot, "doc_id", "left_anti").unionByName(spread), starts
+        placed = result.save(with_sum_before(sizes, [], ["doc_id"], "size", steps))
+        shards = placed.where("NOT hot").selectExpr("doc_id", f"before div {shard_bytes} AS shard")
+        whole = texts.join(shards, "doc_id").selectExpr("*", "0L AS earlier_copies")
+        hot = placed.where("hot").selectExpr("doc_id", "before AS origin")
+        if hot.isEmpty():
+            return whole
+        spread = _spread(texts.join(hot, "doc_id"), shard_bytes, steps)
+        return whole.unionByName(result.save(spread))
 
 
 def _spread(repeats: DataFrame, shard_bytes: int, steps: Steps) -> DataFrame:
@@ -190,7 +179,7 @@ def _spread(repeats: DataFrame, shard_bytes: int, steps: Steps) -> DataFrame:
 
 
 def _tokenise(
-    batches: Iterable[pa.RecordBatch], encoder: Encoder, shard_starts: np.ndarray, end_id: int
+    batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int
 ) -> Iterator[pa.RecordBatch]:
     """Each document's shard, its ids in as few bytes as hold them, and its sentence starts."""
     narrow = np.min_scalar_type(max(encoder.tokenizer.get_vocab_size() - 1, end_id))
@@ -201,10 +190,9 @@ def _tokenise(
         by_doc = np.searchsorted(starts, offsets)
         starts -= np.repeat(offsets[:-1], np.diff(by_doc))
         closed = np.insert(ids.astype(narrow), offsets[1:], end_id)
-        shards = np.searchsorted(shard_starts, batch["doc_id"].to_numpy(), "right") - 1
         yield pa.record_batch(
             {
-                "shard": batch["shard"].fill_null(pa.array(shards)),
+                "shard": batch["shard"],
                 "doc_id": batch["doc_id"],
                 "earlier_copies": batch["earlier_copies"],
                 "id_bytes": np.full(len(batch), narrow.itemsize, np.int32),
