@@ -10,7 +10,7 @@ from dataclasses import dataclass, field, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightload.llm.abuse_grammar import ENGLISH, Role, abuse_grammar
@@ -98,6 +98,8 @@ def toxicity(model: ToxicityModel, text_column: str = "text") -> Column:
 
     Each row is scored by its whole text alone, so nothing is shuffled and repeated rows get equal
     scores. A null or empty text has no match, and so the lowest score and a null ``worst_clause``.
+    Of equally bad clauses, the last by code point is the worst. Other columns, whatever their
+    names, and an empty table make no difference.
     """
 
     @F.arrow_udf(VERDICT)
@@ -117,71 +119,70 @@ def toxicity(model: ToxicityModel, text_column: str = "text") -> Column:
     return judge(text_of(text_column))
 
 
-def fit_toxicity(
-    examples: DataFrame, start: ToxicityModel | None = None, max_insults: int = 20_000
-) -> ToxicityModel:
+def fit_toxicity(examples: DataFrame, start: ToxicityModel | None = None) -> ToxicityModel:
     """Learn from the bounded sample of ``training_examples``, where label 1 is a toxic text.
 
-    Without examples, the result is the model to ``start`` from. At most ``max_insults`` words are
-    learned, so that the model stays small.
+    Without examples, the result is the model to ``start`` from.
     """
     with Steps(examples.sparkSession) as steps:
         examples = steps.save(examples)
         model = start or ToxicityModel()
-        model = replace(model, insults={**model.insults, **_learn_insults(examples, max_insults)})
+        model = replace(model, insults={**model.insults, **_learn_insults(examples, steps)})
         return replace(model, coefficients=_calibrate(examples, model))
 
 
-def _learn_insults(examples: DataFrame, limit: int) -> dict[str, float]:
-    """The words that toxic examples have and others lack, weighted by that share."""
-    suspects = (
+def _learn_insults(examples: DataFrame, steps: Steps) -> dict[str, float]:
+    """All words that toxic examples have and others lack, weighted by that share.
+
+    Each one takes at least a fifth of an example's blame, so there are at most five per example.
+    """
+    suspects = steps.save(
         examples.mapInArrow(_count_words, "word STRING, toxic BIGINT, seen BIGINT")
         .groupBy("word")
         .agg(F.sum("toxic").alias("toxic"), F.expr("sum(toxic) / (sum(seen) + 1) AS share"))
         .where(f"toxic >= {MIN_TOXIC_EXAMPLES} AND share >= {MIN_TOXIC_SHARE}")
-        .orderBy(F.desc("toxic"), "word")
-        .limit(limit)
-        .toArrow()
     )
-    words = suspects["word"].combine_chunks()
+    words = examples.where("label = 1").mapInArrow(_list_words, "doc_id BIGINT, word STRING")
+    uses = steps.save(words.join(suspects, "word", "left_semi"))
+    insults = suspects.join(_blame(uses, steps), "word").where(f"round(blame, 9) >= {MIN_BLAME}")
+    return dict(sorted(insults.select("word", "share").collect()))
 
-    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_size(batches):
-            tokens = tokenise(batch["text"])
-            found = pc.index_in(tokens.values, words.cast(tokens.values.type))
-            owners = batch["doc_id"].take(tokens.owners)
-            yield pa.record_batch({"doc_id": owners, "word": found}).drop_null()
 
-    uses = examples.where("label = 1").mapInArrow(find, "doc_id BIGINT, word INT").distinct()
-    uses = uses.toArrow().sort_by([("doc_id", "ascending"), ("word", "ascending")])
-    is_insult = _blame(uses["doc_id"].to_numpy(), uses["word"].to_numpy(), len(words)) >= MIN_BLAME
-    insults = suspects.filter(is_insult)
-    return dict(zip(insults["word"].to_pylist(), insults["share"].to_pylist()))
+def _distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The texts' words, and for each word that a text has, the numbers of the text and the word."""
+    tokens = tokenise(texts)
+    coded = tokens.values.dictionary_encode()
+    uses = np.sort((tokens.owners << 32) | coded.indices.to_numpy())
+    return coded.dictionary, *np.divmod(uses[run_offsets(uses)[:-1]], 1 << 32)
+
+
+def _list_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in by_size(batches):
+        known, owners, words = _distinct_words(batch["text"])
+        yield pa.record_batch({"doc_id": batch["doc_id"].take(owners), "word": known.take(words)})
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many of a batch's examples, and of its toxic ones, have each word."""
     for batch in by_size(batches):
-        tokens = tokenise(batch["text"])
-        coded = tokens.values.dictionary_encode()
-        uses = np.sort((tokens.owners << 32) | coded.indices.to_numpy())
-        owners, words = np.divmod(uses[run_offsets(uses)[:-1]], 1 << 32)
+        known, owners, words = _distinct_words(batch["text"])
         in_toxic = words[batch["label"].to_numpy()[owners] == 1]
-        toxic, seen = (np.bincount(w, minlength=len(coded.dictionary)) for w in (in_toxic, words))
-        yield pa.record_batch({"word": coded.dictionary, "toxic": toxic, "seen": seen})
+        toxic, seen = (np.bincount(found, minlength=len(known)) for found in (in_toxic, words))
+        yield pa.record_batch({"word": known, "toxic": toxic, "seen": seen})
 
 
-def _blame(doc_ids: np.ndarray, words: np.ndarray, count: int) -> np.ndarray:
-    """Each word's mean share when every toxic example divides its blame among its suspects.
+def _blame(uses: DataFrame, steps: Steps) -> DataFrame:
+    """Each word's mean share when every toxic example divides its ``blame`` among its suspects.
 
     All rare words of a much-copied toxic text are suspects. They lose their shares to the words
     that also account for other toxic texts.
     """
-    _, docs = np.unique(doc_ids, return_inverse=True)
-    blame, uses = np.ones(count), np.bincount(words, minlength=count)
+    share = F.col("blame") / F.sum("blame").over(Window.partitionBy("doc_id"))
+    weighed = uses.withColumn("blame", F.lit(1.0))
     for _ in range(BLAME_ROUNDS):
-        shares = blame[words] / np.bincount(docs, blame[words])[docs]
-        blame = np.bincount(words, shares, count) / (uses + 1)
+        shares = weighed.select("word", share.alias("share")).groupBy("word")
+        blame = steps.save(shares.agg(F.expr("sum(share) / (count(*) + 1) AS blame")))
+        weighed = uses.join(blame, "word")
     return blame
 
 

@@ -131,3 +131,40 @@ def test_insults_are_learned_but_not_the_other_words_of_a_much_copied_text(spark
     found = by_id(verdicts, "score", "worst_clause")
     assert found[1][0] > 0.5 > found[2][0]
     assert found[1][1] == "w2 blörp gnax"
+
+
+def test_every_insult_is_learned_however_many_there_are(spark):
+    words = "concat_ws(' ', transform(sequence(0, 9), n -> concat('bad', id div 3, 'x', n)))"
+    examples = spark.range(6300).selectExpr("id AS doc_id", f"{words} AS text", "1 AS label")
+    assert len(fit_toxicity(examples).insults) == 21_000
+
+
+def test_the_learned_insults_are_those_of_a_plain_count(spark):
+    rng = random.Random(1)
+    toxic = [{*prose(rng, 25, 150), *prose(rng, 2, 8)} for _ in range(60)]
+    civil = [set(prose(rng, 5, 150)) for _ in range(200)]
+    uses = {word: sum(word in text for text in toxic) for word in set().union(*toxic)}
+    shares = {word: n / (n + sum(word in text for text in civil) + 1) for word, n in uses.items()}
+    blame = {word: 1 for word, n in uses.items() if n >= 3 and shares[word] >= 0.6}
+    for _ in range(3):
+        totals = [(text, sum(blame.get(word, 0) for word in text)) for text in toxic]
+        blame = {
+            word: sum(own / total for text, total in totals if word in text) / (uses[word] + 1)
+            for word, own in blame.items()
+        }
+    insults = {word: shares[word] for word, own in blame.items() if own >= 0.05}
+    assert 0 < len(insults) < len(blame)
+    rows = ((i, " ".join(words), int(i < 60)) for i, words in enumerate(toxic + civil))
+    examples = corpus(spark, *rows, columns="doc_id BIGINT, text STRING, label INT")
+    examples = examples.select("doc_id", "text", "label")
+    assert fit_toxicity(examples).insults == pytest.approx(insults)
+
+
+def test_of_equally_bad_clauses_the_last_by_code_point_is_the_worst(spark):
+    rows = corpus(spark, (1, "You moron. You idiot."), (2, "You idiot. You moron."))
+    assert rows.select(toxicity(ToxicityModel())["worst_clause"]).collect() == [("you moron",)] * 2
+
+
+def test_a_score_equal_to_the_threshold_stays(spark):
+    undecided = fit_quality(labelled(spark, [], []))
+    assert drop_low_quality(corpus(spark, (1, "any text")), undecided, 0.5).count() == 1

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from nightload.llm import substrings
+from nightload.llm import parcels
 from nightload.llm.substrings import longest_shared_windows, remove_repeated_passages
 from tests.llm.support import by_id, corpus, prose, words_of
 
@@ -74,3 +75,11 @@ def test_the_copies_of_a_hot_window_are_spread_over_the_buckets():
     windows = {name: np.array(values, substrings.TYPES[name]) for name, values in columns.items()}
     parcels = substrings._send_by_name(windows, buckets=10)
     assert max(map(len, parcels["state"].to_pylist())) < 200
+
+
+def test_windows_that_travel_in_several_hops_give_the_same_rows(spark, monkeypatch):
+    monkeypatch.setattr(parcels, "FAN_OUT", 3)
+    rng = random.Random(7)
+    texts = {i: " ".join(prose(rng, rng.randrange(60), 3)) for i in range(60)}
+    found = by_id(remove_repeated_passages(corpus(spark, *texts.items()), 7), "text")
+    assert {i: words_of(text) for i, (text,) in found.items()} == kept_words(texts, 7)
