@@ -27,10 +27,14 @@ from nightload.llm.arrays import (
     sums_between,
 )
 from nightload.llm.corpus import quoted, text_of
-from nightload.llm.steps import Steps
+from nightload.llm.steps import Steps, setting
 from nightload.llm.vocabularies import Vocabulary, open_vocabulary
 from nightload.sources.locations import Location
 
+# Aligning takes some sixty times the memory of the text, and its result is ten times the size.
+ALIGNED_BYTES = 256 << 10
+ARROW_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch", "16m"
+
 LISTS = ["a_ids", "b_ids", "a_cuts", "b_cuts", "a_links", "b_links"]
 ALIGNED = ", ".join(["doc_id BIGINT", *(f"{name} ARRAY<INT>" for name in LISTS)])
 SIZES = """doc_id BIGINT, n_a BIGINT, n_b BIGINT, n_groups BIGINT, n_links BIGINT,
@@ -70,8 +74,7 @@ def align_tokens(
         if "open" not in shared.value:
             shared.value["open"] = [open_vocabulary(*file) for file in shared.value["files"]]
         for batch in by_size(batches):
-            lists = align_texts(batch["text"], *shared.value["open"])
-            yield pa.record_batch({"doc_id": batch["doc_id"], **lists}).select(["doc_id", *LISTS])
+            yield from align_batch(batch, *shared.value["open"])
 
     return rows.select(
         F.col(quoted(id_column)).cast("bigint").alias("doc_id"),
@@ -79,10 +82,21 @@ def align_tokens(
     ).mapInArrow(align, ALIGNED)
 
 
-def align_texts(spaced: pa.Array, a: Vocabulary, b: Vocabulary) -> dict[str, pa.Array]:
-    """The lists of ``align_tokens`` for one batch. Its texts are aligned end to end."""
-    sides = [_Tokens.of(spaced, vocabulary) for vocabulary in (a, b)]
-    usable = (byte_lengths(spaced) > 1) & sides[0].faithful & sides[1].faithful
+def align_batch(batch: pa.RecordBatch, a: Vocabulary, b: Vocabulary) -> Iterator[pa.RecordBatch]:
+    """Encode a batch of texts that start with a space, and align a few of them at a time."""
+    for name, vocabulary in (("a_ids", a), ("b_ids", b)):
+        ids, offsets = vocabulary.encode(batch["text"])
+        batch = batch.append_column(name, pa.ListArray.from_arrays(offsets, ids.view(np.int32)))
+    for part in by_size([batch], limit=ALIGNED_BYTES):
+        aligned = pa.record_batch({"doc_id": part["doc_id"], **_align(part, a, b)})
+        yield aligned.select(["doc_id", *LISTS])
+
+
+def _align(encoded: pa.RecordBatch, a: Vocabulary, b: Vocabulary) -> dict[str, pa.Array]:
+    """Align the texts end to end, which works because both sides give each the same bytes."""
+    texts = encoded["text"]
+    sides = [_Tokens.of(texts, encoded["a_ids"], a), _Tokens.of(texts, encoded["b_ids"], b)]
+    usable = (byte_lengths(texts) > 1) & sides[0].faithful & sides[1].faithful
     sides = [tokens.only(usable) for tokens in sides]
     ends = [np.cumsum(tokens.sizes, dtype=np.int32) for tokens in sides]
     cuts = common_cuts(*ends)
@@ -91,7 +105,7 @@ def align_texts(spaced: pa.Array, a: Vocabulary, b: Vocabulary) -> dict[str, pa.
     groups = np.searchsorted(cuts[0], sides[0].offsets, "right")
     lists = {}
     for name, tokens, own_cuts, own_links in zip("ab", sides, cuts, links):
-        lists[f"{name}_ids"] = pa.ListArray.from_arrays(tokens.offsets, tokens.ids.view(np.int32))
+        lists[f"{name}_ids"] = pa.ListArray.from_arrays(tokens.offsets, tokens.ids)
         lists[f"{name}_cuts"] = tokens.per_text(own_cuts, groups)
         lists[f"{name}_links"] = tokens.per_text(own_links, link_offsets[groups])
     return lists
@@ -136,8 +150,8 @@ class _Tokens:
     faithful: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, vocabulary: Vocabulary) -> "_Tokens":
-        ids, offsets = vocabulary.encode(texts)
+    def of(cls, texts: pa.Array, lists: pa.Array, vocabulary: Vocabulary) -> "_Tokens":
+        ids, offsets = lists.flatten().to_numpy(), offsets_of(list_lengths(lists))
         spelled = vocabulary.token_bytes.take(ids)
         sizes = byte_lengths(spelled)
         joined = cut_bytes(joined_bytes(spelled), offsets_of(sizes)[offsets])
@@ -179,7 +193,7 @@ def count_links(aligned: DataFrame) -> LinkCounts:
     frequent pair is shuffled once per block, and each block gets back only its own pairs.
     """
     result = Steps(aligned.sparkSession)
-    with Steps(aligned.sparkSession) as steps:
+    with Steps(aligned.sparkSession) as steps, setting(aligned.sparkSession, *ARROW_BATCH):
         blocks = aligned.select("doc_id", *LISTS).mapInArrow(_blocks, BLOCK)
         blocks = steps.save(blocks.withColumn("block", F.monotonically_increasing_id()))
         uses = blocks.selectExpr("block", "posexplode(pairs)").select("block", "pos", "col.*")

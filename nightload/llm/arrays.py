@@ -14,11 +14,13 @@ BATCH_BYTES = 4 << 20
 IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
 
-def by_size(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches to about ``BATCH_BYTES`` of a column. A longer value stays whole."""
+def by_size(
+    batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = BATCH_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches to about ``limit`` bytes of a column. A longer value stays whole."""
     for batch in batches:
         sizes = byte_lengths(batch[column])
-        shares = (np.cumsum(sizes) - sizes) // BATCH_BYTES
+        shares = (np.cumsum(sizes) - sizes) // limit
         for first, end in pairwise(run_offsets(shares)):
             yield batch.slice(first, end - first)
             # Arrow would otherwise hold on to the most that any batch has needed.

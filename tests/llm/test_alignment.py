@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from nightload.llm.alignment import (
     LISTS,
-    align_texts,
+    align_batch,
     align_tokens,
     common_cuts,
     count_links,
@@ -96,8 +96,10 @@ def plain_counts(rows: list[tuple]) -> tuple[list[tuple], list[tuple]]:
 @settings(max_examples=300, deadline=None)
 def test_batches_are_aligned_as_each_text_is_by_the_libraries(parts):
     texts = list(map("".join, parts))
-    lists = align_texts(pa.array([f" {text}" for text in texts], pa.string()), *vocabularies())
-    assert pa.table(lists).to_pylist() == list(map(plain_alignment, texts))
+    spaced = pa.array([f" {text}" for text in texts], pa.string())
+    aligned = align_batch(pa.record_batch({"doc_id": spaced, "text": spaced}), *vocabularies())
+    found = [row for part in aligned for row in part.select(LISTS).to_pylist()]
+    assert found == list(map(plain_alignment, texts))
 
 
 @given(st.sets(st.integers(1, 29)), st.sets(st.integers(1, 29)))
