@@ -5,14 +5,14 @@ The corpus-wide counts of linked ids also tell which old embedding a new token s
 """
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightload.llm.arrays import (
@@ -27,13 +27,12 @@ from nightload.llm.arrays import (
     sums_between,
 )
 from nightload.llm.corpus import quoted, text_of
-from nightload.llm.steps import Steps, setting
+from nightload.llm.steps import Steps
 from nightload.llm.vocabularies import Vocabulary, open_vocabulary
 from nightload.sources.locations import Location
 
-# Aligning takes some sixty times the memory of the text, and its result is ten times the size.
-ALIGNED_BYTES = 256 << 10
-ARROW_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch", "16m"
+# The text that is aligned at once, which takes some sixty times its memory.
+ALIGNED_BYTES = 1 << 20
 
 LISTS = ["a_ids", "b_ids", "a_cuts", "b_cuts", "a_links", "b_links"]
 ALIGNED = ", ".join(["doc_id BIGINT", *(f"{name} ARRAY<INT>" for name in LISTS)])
@@ -65,7 +64,19 @@ def align_tokens(
         tokens up to the end of each group (``a_cuts``, ``b_cuts``), and the place from 0 of each
         link's token (``a_links``, ``b_links``).
     """
-    spark = rows.sparkSession
+    aligner = _aligner(rows.sparkSession, a_file, b_file)
+    return _spaced_texts(rows, id_column, text_column).mapInArrow(aligner, ALIGNED)
+
+
+def _spaced_texts(rows: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    return rows.select(
+        F.col(quoted(id_column)).cast("bigint").alias("doc_id"),
+        F.concat(F.lit(" "), text_of(text_column)).alias("text"),
+    )
+
+
+def _aligner(spark: SparkSession, a_file: str, b_file: str) -> Callable:
+    """A task's function from batches of spaced texts to batches of aligned rows."""
     files = [(path, Location(spark, path).read_bytes()) for path in (a_file, b_file)]
     shared = spark.sparkContext.broadcast({"files": files})
 
@@ -76,10 +87,7 @@ def align_tokens(
         for batch in by_size(batches):
             yield from align_batch(batch, *shared.value["open"])
 
-    return rows.select(
-        F.col(quoted(id_column)).cast("bigint").alias("doc_id"),
-        F.concat(F.lit(" "), text_of(text_column)).alias("text"),
-    ).mapInArrow(align, ALIGNED)
+    return align
 
 
 def align_batch(batch: pa.RecordBatch, a: Vocabulary, b: Vocabulary) -> Iterator[pa.RecordBatch]:
@@ -186,15 +194,18 @@ class LinkCounts:
     documents: DataFrame
 
 
-def count_links(aligned: DataFrame) -> LinkCounts:
-    """Count the pairs of ids in the result of ``align_tokens``, which is read once.
+def count_links(
+    rows: DataFrame, a_file: str, b_file: str, id_column: str = "doc_id", text_column: str = "text"
+) -> LinkCounts:
+    """Align the rows as ``align_tokens`` does, and count the pairs of ids that are linked.
 
-    Every row counts, repeated ones too. Links are counted per block of documents first, so a
-    frequent pair is shuffled once per block, and each block gets back only its own pairs.
+    Every row counts, repeated ones too. The task that aligns a block of documents also counts its
+    links, so a frequent pair is shuffled once per block, and a block gets back only its own pairs.
     """
-    result = Steps(aligned.sparkSession)
-    with Steps(aligned.sparkSession) as steps, setting(aligned.sparkSession, *ARROW_BATCH):
-        blocks = aligned.select("doc_id", *LISTS).mapInArrow(_blocks, BLOCK)
+    result, align = Steps(rows.sparkSession), _aligner(rows.sparkSession, a_file, b_file)
+    texts = _spaced_texts(rows, id_column, text_column)
+    with Steps(rows.sparkSession) as steps:
+        blocks = texts.mapInArrow(lambda batches: _blocks(align(batches)), BLOCK)
         blocks = steps.save(blocks.withColumn("block", F.monotonically_increasing_id()))
         uses = blocks.selectExpr("block", "posexplode(pairs)").select("block", "pos", "col.*")
         totals = steps.save(uses.groupBy("a_id", "b_id").agg(F.expr("sum(links) AS links")))
@@ -213,7 +224,7 @@ def count_links(aligned: DataFrame) -> LinkCounts:
 
 
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in by_size(batches, "a_links"):
+    for batch in batches:
         a_ids, b_ids = (batch[f"{side}_ids"].flatten().to_numpy() for side in "ab")
         linked = a_ids[_places(batch, "a", "links")].astype(np.int64) << 32
         coded = pa.array(linked | b_ids[_places(batch, "b", "links")]).dictionary_encode()

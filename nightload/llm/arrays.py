@@ -28,9 +28,6 @@ def by_size(
 
 
 def byte_lengths(values: pa.Array) -> np.ndarray:
-    """The size of each text, binary value or list of numbers."""
-    if pa.types.is_list(values.type):
-        return list_lengths(values) * values.type.value_type.byte_width
     return pc.binary_length(values).to_numpy().astype(np.int64)
 
 

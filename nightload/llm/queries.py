@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightload.llm.additive import AdditiveModel
-from nightload.llm.alignment import align_tokens, count_links
+from nightload.llm.alignment import count_links
 from nightload.llm.corpus import single_spaced
 from nightload.llm.embeddings import embedding_duplicates
 from nightload.llm.exact import exact_duplicates
@@ -181,7 +181,7 @@ def periodic_run_report(docs: DataFrame) -> DataFrame:
 def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each document's byte-level tokens line up with its SentencePiece tokens."""
     files = map(tokenizer_file, (BYTE_VOCABULARY, PIECE_VOCABULARY))
-    counts = count_links(align_tokens(read_table(spark, data_dir, "documents"), *files))
+    counts = count_links(read_table(spark, data_dir, "documents"), *files)
     return counts.documents.select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
     )

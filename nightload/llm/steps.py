@@ -1,8 +1,5 @@
 """Intermediate results of jobs that shuffle a whole corpus several times."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 
 from nightload.session import configure
@@ -22,16 +19,9 @@ class Steps(Scratch):
         super().__init__(configure(spark))
 
     def save(self, rows: DataFrame) -> DataFrame:
-        with setting(self.spark, RELEASE_SHUFFLES, "true"):
+        before = self.spark.conf.get(RELEASE_SHUFFLES)
+        self.spark.conf.set(RELEASE_SHUFFLES, "true")
+        try:
             return super().save(rows)
-
-
-@contextmanager
-def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change one of the session's settings until the block ends."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
+        finally:
+            self.spark.conf.set(RELEASE_SHUFFLES, before)

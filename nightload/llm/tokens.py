@@ -24,27 +24,27 @@ HARD_STOP = re.compile(r"[\n。！？]$")
 
 
 class WordMemory:
-    """Encodes texts word by word, and remembers the ids of the words that it has met.
+    """Encodes texts word by word, and remembers the ids of the words that it has met."""
 
-    Args:
-        encode_words: Gives the ids of each word as the bytes of 32-bit integers.
-    """
-
-    def __init__(self, encode_words: Callable[[pa.Array], pa.Array]):
-        self._encode_words = encode_words
+    def __init__(self):
         self._words = pa.array([], pa.binary())
         self._word_ids = pa.array([], pa.binary())
 
-    def encode(self, texts: pa.Array, is_cut: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and offsets of texts, given the places in their bytes where a word begins."""
+    def encode(
+        self, texts: pa.Array, is_cut: np.ndarray, encode_words: Callable
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and offsets of texts, given the places in their bytes where a word begins.
+
+        ``encode_words`` gives the ids of each new word as the bytes of 32-bit integers.
+        """
         text_offsets = offsets_of(byte_lengths(texts))
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
-        ids = self._look_up(cut_bytes(joined_bytes(texts), cuts))
+        ids = self._look_up(cut_bytes(joined_bytes(texts), cuts), encode_words)
         offsets = offsets_of(byte_lengths(ids) // 4)[np.searchsorted(cuts, text_offsets)]
         return joined_bytes(ids).view(np.uint32), offsets
 
-    def _look_up(self, words: pa.Array) -> pa.Array:
+    def _look_up(self, words: pa.Array, encode_words: Callable) -> pa.Array:
         coded = words.dictionary_encode()
         # Hashing the batch's few words and probing with the many known ones is the cheaper way.
         in_batch = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
@@ -53,7 +53,7 @@ class WordMemory:
         unseen = coded.dictionary.filter(slots < 0)
         slots[slots < 0] = len(self._words) + np.arange(len(unseen))
         self._words = pa.concat_arrays([self._words, unseen])
-        self._word_ids = pa.concat_arrays([self._word_ids, self._encode_words(unseen)])
+        self._word_ids = pa.concat_arrays([self._word_ids, encode_words(unseen)])
         found = self._word_ids.take(slots).take(coded.indices)
         if len(self._words) > REMEMBERED_WORDS:
             # Frequent words are those that came up early or are in use now.
@@ -77,7 +77,7 @@ class Encoder:
     def __init__(self, definition: str, plain_specials: bool = False):
         self.definition = definition
         self.plain_specials = plain_specials
-        self._memory = WordMemory(self._encode_words)
+        self._memory = WordMemory()
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -94,7 +94,7 @@ class Encoder:
         if not self._splits_at_words:
             return self._encode_whole(texts.to_pylist())
         data = joined_bytes(texts)
-        return self._memory.encode(texts, _word_starts(data) | _word_ends(data))
+        return self._memory.encode(texts, _word_starts(data) | _word_ends(data), self._encode_words)
 
     def sentence_starts(self, ids: np.ndarray) -> np.ndarray:
         """The places that follow a line break, or a closing mark with white space after it."""

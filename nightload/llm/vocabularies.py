@@ -51,7 +51,7 @@ class PieceVocabulary:
         pieces = self.processor.id_to_piece(list(range(len(self.processor))))
         self.token_bytes = pa.array(map(self._bytes_of, count(), pieces), pa.binary())
         self._splits_at_words = all(SPACE_MARK not in p.lstrip(SPACE_MARK) for p in pieces)
-        self._memory = WordMemory(self._encode_words)
+        self._memory = WordMemory()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Where no piece reaches from a word over the next space, only new words are encoded."""
@@ -60,7 +60,7 @@ class PieceVocabulary:
         is_space = joined_bytes(texts) == ord(" ")
         is_lone_space = np.zeros(len(is_space) + 1, bool)
         is_lone_space[1:-2] = is_space[1:-1] & ~is_space[:-2] & ~is_space[2:]
-        return self._memory.encode(texts, is_lone_space)
+        return self._memory.encode(texts, is_lone_space, self._encode_words)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         return cut_bytes(*self._encode_whole(words))

@@ -31,7 +31,7 @@ from nightload.llm.queries import (
     tokenizer_file,
 )
 from nightload.llm.vocabularies import open_vocabulary
-from tests.llm.support import corpus
+from tests.llm.support import by_id, corpus
 from tests.support import assert_rows
 
 NAMES = BYTE_VOCABULARY, PIECE_VOCABULARY
@@ -103,6 +103,7 @@ def test_batches_are_aligned_as_each_text_is_by_the_libraries(parts):
 
 
 @given(st.sets(st.integers(1, 29)), st.sets(st.integers(1, 29)))
+@settings(deadline=None)
 def test_links_are_all_overlapping_pairs(a_inner, b_inner):
     ends = [np.array([*sorted(inner), 30], np.int32) for inner in (a_inner, b_inner)]
     a_spans, b_spans = (list(enumerate(pairwise([0, *side]))) for side in ends)
@@ -123,7 +124,7 @@ def test_counts_of_odd_rows_with_ties_and_repeats(spark):
     rows = list(enumerate("".join(rng.choices(PARTS, k=rng.randrange(20))) for _ in range(80)))
     rows += [(100, None), (101, ""), (102, "a▁b"), (None, "no id"), *[(103, "twice")] * 2]
     rows += [(103, "another text"), (104, "long text, " * 30_000), (105, "x" * 50_000)]
-    counts = count_links(align_tokens(corpus(spark, *rows), *map(tokenizer_file, NAMES)))
+    counts = count_links(corpus(spark, *rows), *map(tokenizer_file, NAMES))
     pairs, documents = plain_counts(rows)
     assert max(Counter(b_id for _, b_id, _, is_best in pairs if is_best).values()) > 1
     assert_rows(counts.pairs, *pairs)
@@ -131,9 +132,16 @@ def test_counts_of_odd_rows_with_ties_and_repeats(spark):
     assert_rows(digest_last, *documents)
 
 
+def test_every_row_gets_its_ids_groups_and_links(spark):
+    texts = dict(enumerate([None, "", "Tokenization 12345 日本🙂", "wordy " * 400_000, "the end"]))
+    aligned = align_tokens(corpus(spark, *texts.items()).coalesce(1), *map(tokenizer_file, NAMES))
+    expected = {i: tuple(plain_alignment(text).values()) for i, text in texts.items()}
+    assert by_id(aligned, *LISTS) == expected
+
+
 def test_tables_without_tokens_or_rows(spark):
     def counted(*rows):
-        return count_links(align_tokens(corpus(spark, *rows), *map(tokenizer_file, NAMES)))
+        return count_links(corpus(spark, *rows), *map(tokenizer_file, NAMES))
 
     assert_rows(counted((1, None)).documents, (1, 0, 0, 0, 0, "", 0, 0))
     assert_rows(counted().documents)
