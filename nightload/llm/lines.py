@@ -2,8 +2,8 @@
 
 Winnowing (Schleimer, Wilkerson and Aiken, 2003) keeps the smallest hash of every window of lines
 as a fingerprint. Equal windows choose the same line, so every repeated run that is at least a
-window long shows up as a repeated fingerprint. With a window of one line, every line is a
-fingerprint and every repeat is found. A wider one shuffles fewer lines and leaves shorter repeats.
+window long shows up as a repeated fingerprint. Matches are extended both ways and deleted as whole
+runs. Repeats shorter than a window are then found by an exact pass over what is left.
 """
 
 from pyspark.sql import DataFrame
@@ -17,18 +17,27 @@ PADDING = r"' \t\r\u000B\u000C'"
 
 
 def remove_repeated_lines(
-    rows: DataFrame, min_lines: int = 1, id_column: str = "doc_id", text_column: str = "text"
+    rows: DataFrame,
+    min_lines: int = 1,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    window: int = 3,
 ) -> DataFrame:
     """Delete every run of ``min_lines`` or more lines that has occurred before.
 
     Before means in a document with a smaller id, or starting higher up in the same one. Runs are
-    judged on the input, not on what is left. Lines end at line feeds and are compared by a 64-bit
+    judged on the input, not on what is left. Lines end at line feeds and are compared by a 128-bit
     hash each, without the white space around them. Blank lines don't count and don't interrupt a
     run; those inside a deleted run go with it. By default each line is a run of its own, so only
     its first occurrence stays, and so do all blank lines.
 
     A null text is an empty one, which has no lines. Rows without an id are left out, and of rows
-    that repeat an id, the greatest text stands for it.
+    that repeat an id, the greatest text stands for it. Other columns are ignored whatever their
+    names, and an empty table gives no rows.
+
+    Args:
+        window: The lines that winnowing chooses among, if more than ``min_lines``. It decides how
+            the work is divided, and not the result.
 
     Returns:
         Per document: ``doc_id``, ``n_lines``, the ``removed`` line numbers from 0, and the ``text``
@@ -37,12 +46,21 @@ def remove_repeated_lines(
     if min_lines < 1:
         raise ValueError("a run has at least one line")
     texts, result = documents(rows, id_column, text_column), Steps(rows.sparkSession)
+    window = max(window, min_lines)
     with Steps(rows.sparkSession) as steps:
-        fingerprints = steps.save(_fingerprints(steps.save(_hashed_lines(texts)), min_lines))
+        hashed = steps.save(_hashed_lines(texts))
+        fingerprints = steps.save(_fingerprints(hashed, window))
         repeated = fingerprints.groupBy("fingerprint").count().where("count > 1").drop("count")
         matches = fingerprints.join(steps.save(repeated), "fingerprint")
-        runs = steps.save(_extended(matches, min_lines))
-        removed = result.save(_later_lines(runs, steps))
+        # A longer match holds more fingerprints, whose extensions overlap and so cover all of it.
+        extended = _later(_runs(matches.withColumnRenamed("around", "lines"), window), steps)
+        later = steps.save(_runs(extended, min_lines).drop("lines"))
+        if min_lines < window:
+            rest = _runs(hashed, min_lines).join(later, ["doc_id", "top"], "left_anti")
+            later = later.unionByName(_later(rest, steps).drop("lines"))
+        numbers = later.selectExpr("doc_id", "explode(sequence(top, bottom)) AS no")
+        listed = F.sort_array(F.collect_set("no")).alias("removed")
+        removed = result.save(numbers.groupBy("doc_id").agg(listed))
     # Binding the lines to a lambda's argument splits the text once rather than once per line.
     left = f"""transform(array({LINES}), lines -> array_join(transform(
         array_except(sequence(0, size(lines) - 1), removed), no -> lines[no]), '\\n'))[0]"""
@@ -59,7 +77,7 @@ def _hashed_lines(texts: DataFrame) -> DataFrame:
     """Each document's non-blank ``lines`` as their number and hash."""
     trimmed = f"transform({LINES}, (line, no) -> struct(no, btrim(line, {PADDING}) AS line))"
     lines = f"""transform(filter({trimmed}, entry -> entry.line <> ''),
-                          entry -> struct(entry.no AS no, xxhash64(entry.line) AS hash))"""
+                          entry -> struct(entry.no AS no, unhex(md5(entry.line)) AS hash))"""
     return texts.selectExpr("doc_id", f"{lines} AS lines")
 
 
@@ -74,20 +92,20 @@ def _fingerprints(hashed: DataFrame, window: int) -> DataFrame:
     return long_enough.selectExpr("doc_id", f"inline_outer({marks}) AS (fingerprint, around)")
 
 
-def _extended(matches: DataFrame, window: int) -> DataFrame:
-    """Extend each matched line up and down to a whole window, in every way that is possible.
-
-    A longer match holds more fingerprints, whose extensions overlap and so cover all of it.
-    """
-    starts = f"sequence(1, size(around) - {window} + 1)"
-    extensions = f"transform({starts}, start -> slice(around, start, {window}))"
-    return matches.selectExpr("doc_id", f"explode_outer({extensions}) AS lines").selectExpr(
-        "lines.hash AS run", "doc_id", "lines[0].no AS top", f"lines[{window - 1}].no AS bottom"
+def _runs(stretches: DataFrame, length: int) -> DataFrame:
+    """Every ``length`` consecutive ``lines`` of each stretch, with their ``top`` and ``bottom``."""
+    starts = f"sequence(1, size(lines) - {length} + 1)"
+    runs = f"transform({starts}, start -> slice(lines, start, {length}))"
+    return (
+        stretches.where(f"size(lines) >= {length}")
+        .selectExpr("doc_id", f"explode_outer({runs}) AS lines")
+        .selectExpr("doc_id", "lines[0].no AS top", f"lines[{length - 1}].no AS bottom", "lines")
     )
 
 
-def _later_lines(runs: DataFrame, steps: Steps) -> DataFrame:
-    """The lines of all but the first place of each run. Places meet that one, not each other."""
+def _later(runs: DataFrame, steps: Steps) -> DataFrame:
+    """All but the first place of each run. Places meet that one, not each other."""
+    runs = steps.save(runs).withColumn("run", F.col("lines.hash"))
     firsts = (
         runs.groupBy("run")
         .agg(
@@ -96,10 +114,5 @@ def _later_lines(runs: DataFrame, steps: Steps) -> DataFrame:
         .where("first < last")
         .drop("last")
     )
-    return (
-        runs.join(steps.save(firsts), "run")
-        .where("struct(doc_id, top) > first")
-        .selectExpr("doc_id", "explode(sequence(top, bottom)) AS no")
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_set("no")).alias("removed"))
-    )
+    later = runs.join(steps.save(firsts), "run").where("struct(doc_id, top) > first")
+    return later.drop("run", "first")

@@ -107,7 +107,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the lines that have occurred before."""
-    return remove_repeated_lines(read_table(spark, data_dir, "documents"), 1).selectExpr(
+    docs = read_table(spark, data_dir, "documents")
+    return remove_repeated_lines(docs, min_lines=1, window=3).selectExpr(
         "doc_id", "n_lines", "bigint(size(removed)) AS n_removed", "sha2(text, 256) AS kept_sha256"
     )
 

@@ -56,7 +56,7 @@ def test_the_query_leaves_only_the_first_occurrence_of_every_line(spark, data_di
 
 
 def test_a_repeated_row_is_no_copy_of_itself(spark):
-    rows = [(1, "a\nb\nc"), (1, "a\nb\nc"), (None, "a\nb\nc"), (2, "x\na\nb\nc\ny")]
+    rows = [(1, "a\nb\nc"), (1, "a\nb\nc"), (1, "A\nx"), (None, "a\nb\nc"), (2, "x\na\nb\nc\ny")]
     assert by_id(remove_repeated_lines(corpus(spark, *rows)), "text") == {
         1: ("a\nb\nc",), 2: ("x\ny",)
     }
