@@ -7,7 +7,7 @@ import corpus_pipeline
 from nightload.llm import queries, queries_sql
 from nightload.llm.queries import read_table
 from tests.llm.support import by_id, corpus
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, data_folder, frame
 
 DOCUMENTS = "doc_id BIGINT, text STRING, source STRING, n_chars BIGINT"
 
@@ -37,6 +37,23 @@ def test_held_out_labels_are_predicted(spark, data_dir, query, label, least):
     assert judged.selectExpr(f"avg(int(predicted = {label}))").first()[0] >= least
 
 
+def test_most_held_out_toxic_documents_are_caught_with_few_false_alarms(spark):
+    # The smaller tables hold out too few toxic texts to tell.
+    folder = data_folder("sf0.1")
+    held_out = queries.toxicity_scores(spark, folder).where("held_out")
+    judged = held_out.join(read_table(spark, folder, "labels").dropna(subset="toxic"), "doc_id")
+    shares = (f"sum(predicted * toxic) / sum({name})" for name in ("toxic", "predicted"))
+    recall, precision = judged.selectExpr(*shares).first()
+    assert recall >= 0.9 and precision >= 0.95
+
+
+@pytest.mark.parametrize("name", ["exact_dedup", "near_dedup", "mix"])
+def test_the_greatest_text_stands_for_a_repeated_id(spark, name):
+    docs = corpus(spark, *((1, text, "x", 1) for text in ("a", "c", None, "b")), columns=DOCUMENTS)
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, "")
+    assert_rows(kept.select("text").distinct(), ("c",))
+
+
 def test_every_stage_acts_on_what_the_one_before_kept(spark, data_dir, tmp_path):
     tables = [read_table(spark, data_dir, "documents")]
     for name, stage in corpus_pipeline.STAGES:
