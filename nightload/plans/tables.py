@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightload.operators.joins import null_safe_join
 from nightload.operators.merges import greatest_per_key, has_null, replace_groups, stack, upsert
 from nightload.operators.ordered import Order, consecutive_ids
 from nightload.operators.refresh import NULL_KEY
@@ -45,12 +46,12 @@ def publish_groups(
 ) -> None:
     """Make ``rows`` the only rows of the ``groups``, such as some services, leaving others alone.
 
-    ``groups`` holds each group once, and must include the columns that name the table's folders.
+    ``groups`` holds each group once.
     """
     if not store.exists(name):
         store.replace(name, rows, layout or Layout.hashed(*groups.columns))
     else:
-        touched = _folders_of(store, name, groups, groups.columns)
+        touched = _folders_of(store, name, groups, rows)
         store.rewrite(name, touched, lambda stored: replace_groups(stored, groups, rows))
 
 
@@ -62,7 +63,7 @@ def publish_upsert(
     order_by: Sequence[str],
     layout: Layout | None = None,
 ) -> None:
-    """Upsert into a table whose folders follow from its key.
+    """Upsert into a table, rewriting only the folders of the incoming keys.
 
     Incoming rows with a null in the key go to quarantine, unless they are there already.
     """
@@ -71,7 +72,7 @@ def publish_upsert(
     if not store.exists(name):
         store.replace(name, greatest_per_key(keyed, key, order_by), layout or Layout.hashed(*key))
     else:
-        touched = _folders_of(store, name, keyed, key)
+        touched = _folders_of(store, name, keyed.select(*key), keyed)
         store.rewrite(name, touched, lambda stored: upsert(stored, keyed, key, order_by))
 
 
@@ -91,18 +92,22 @@ def publish_greatest(
         winners = greatest_per_key(incoming, key, order_by)
         store.replace(name, winners, layout or Layout.hashed(*key))
     else:
-        touched = _folders_of(store, name, incoming, key)
+        touched = _folders_of(store, name, incoming.select(*key), incoming)
         store.rewrite(
             name, touched, lambda stored: greatest_per_key(stack([stored, incoming]), key, order_by)
         )
 
 
-def _folders_of(store: TableStore, name: str, rows: DataFrame, key: Sequence[str]) -> set[str]:
-    """The folders that hold the rows' keys, whether old or new."""
-    layout = store.layout(name)
-    if not set(layout.decided_by) <= set(key):
-        raise ValueError(f"{name} is split by {layout.decided_by}, which its key doesn't determine")
-    return store.partitions_of(name, rows.select(*layout.decided_by))
+def _folders_of(store: TableStore, name: str, keys: DataFrame, rows: DataFrame) -> set[str]:
+    """The folders that hold the keys, or will once the rows are in.
+
+    Where a key alone doesn't tell its folders, a narrow scan of the table finds them.
+    """
+    columns = store.layout(name).decided_by
+    if set(columns) <= set(keys.columns):
+        return store.partitions_of(name, keys)
+    holding = null_safe_join(store.read(name), keys, keys.columns, "left_semi")
+    return store.partitions_of(name, stack([holding, rows]).select(*columns))
 
 
 def append_with_ids(

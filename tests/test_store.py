@@ -151,6 +151,14 @@ def test_replacing_groups_empties_those_without_rows_and_spares_the_rest(spark,
     assert [file[:4] for file in before & data_files(store.location("t"))] == ["id=3"]
 
 
+def test_a_key_that_moves_to_another_folder_leaves_its_old_one(spark, store):
+    store.replace("t", frame(spark, "id INT, shelf INT", (1, 1), (2, 2)), Layout(("shelf",)))
+    before = data_files(store.location("t"))
+    tables.publish_upsert(store, "t", frame(spark, "id INT, shelf INT", (1, 3)), ["id"], [])
+    assert_rows(store.read("t"), (1, 3), (2, 2))
+    assert [file[:7] for file in before & data_files(store.location("t"))] == ["shelf=2"]
+
+
 def test_consolidating_a_service_again_moves_only_its_rows(spark, store):
     def run(targets: dict, *rows):
         settings = ({"service_id": i, "merge_target": name} for i, name in targets.items())
