@@ -110,7 +110,8 @@ class TableRefresh:
         """A condition on the table's folders that leaves out those which no run can purge.
 
         These are the folders of other services' buckets, and those older than every range of their
-        own bucket. One row per bucket is collected.
+        own bucket. It also spans only the services that have runs, so sorted files of others are
+        skipped by their statistics. One row per bucket is collected.
         """
         place, start = UNBOUNDED, UNBOUNDED
         column, *_ = self._range_columns or [None]
@@ -122,12 +123,20 @@ class TableRefresh:
         oldest = (
             (layout.tag(self.policies, bucket) if bucket else self.policies)
             .groupBy(F.expr(f"string({bucket or 0})"))
-            .agg(F.expr(f"bigint(min(if(_mode = 'full', {UNBOUNDED}, {start}))) AS start"))
+            .agg(
+                F.expr(f"bigint(min(if(_mode = 'full', {UNBOUNDED}, {start}))) AS start"),
+                F.expr("array(min(service_id), max(service_id)) AS services"),
+            )
             .where("start IS NOT NULL")
+            .collect()
         )
-        starts = ", ".join(f"'{bucket}', {start}L" for bucket, start in oldest.collect())
+        if not oldest:
+            return F.lit(False)
+        starts = ", ".join(f"'{number}', {start}L" for number, start, _ in oldest)
         own_start = f"try_element_at(map({starts}), string({bucket or 0}))"
-        return F.expr(f"coalesce({place}, {UNBOUNDED}) >= {own_start}" if starts else "false")
+        services = [service for row in oldest for service in row.services]
+        is_recent = F.expr(f"coalesce({place}, {UNBOUNDED}) >= {own_start}")
+        return is_recent & F.col("service_id").between(min(services), max(services))
 
     def apply(
         self,

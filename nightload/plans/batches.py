@@ -66,8 +66,8 @@ class LandedBatches:
         unknown = {row.sync_id for row in runs.collect()}
         for name, numbers in self._folders.items():
             reader = self.landing.spark.read.schema("service_id STRING, sync_id BIGINT")
-            paths = self._paths(name, numbers & unknown)
-            found += [reader.options(ignoreCorruptFiles=True).parquet(*paths)] if paths else []
+            if paths := self._paths(name, numbers & unknown):
+                found.append(_batch_rows(reader.options(ignoreCorruptFiles=True).parquet(*paths)))
         return found
 
     def read(self, runs: DataFrame, scratch: Scratch) -> dict[str, Batches]:

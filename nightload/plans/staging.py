@@ -5,7 +5,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from nightload.operators.merges import stack
 from nightload.operators.refresh import TableRefresh
@@ -108,8 +107,10 @@ class Staging:
 
     def _by_destination(self, name: str, refused: Sequence[DataFrame]) -> dict[str, list]:
         """Rows go to the table's quarantine, or to its misfits if they have other types."""
-        existing = list(filter(self.warehouse.exists, [quarantine_of(name), name]))
-        schema, sorted_out = self.warehouse.schema(existing[0]) if existing else StructType(), {}
+        typed = next(filter(self.warehouse.exists, [quarantine_of(name), name]), None)
+        if typed is None:
+            return {misfits_of(name): list(map(as_misfits, refused))} if refused else {}
+        schema, sorted_out = self.warehouse.schema(typed), {}
         for rows in refused:
             try:
                 schema = widen(name, schema, rows.schema)

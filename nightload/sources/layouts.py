@@ -34,7 +34,7 @@ class Layout:
             a few folders.
             ``range``: a range of the keys, so that changes to neighbouring keys, such as the newest
             of one service, share a folder. A table starts with ``folders`` equal ranges of its
-            first rows, and one that outgrows ``folder_bytes`` is split.
+            first rows, and one that outgrows ``folder_bytes`` is split, unless it has buckets.
         sort_by: Order inside files, so that lookups skip row groups by their statistics.
         clustered: Give files disjoint ranges of ``sort_by``, at the price of a sampling pass.
         service_buckets: Divide each folder into this many shares of the services, so that one

@@ -42,6 +42,17 @@ def test_set_up_extract_sync_and_report(spark, tmp_path, run):
     assert_rows(answer, *[("2024-01-22", "2024-01-22", 20)] * 2)
     assert_rows(spark.table("business_dates"), ("a", "2024-01-22", "2024-01-22"))
 
+    run("balance", "--table=sales", "--buckets=2", warehouse="dw", history="landing")
+    compared = "--table=sales", "--key=DATE", "--date-column=DATE", "--only-service=a"
+    run("repair", "--kind=csv", types, *compared, source="shop", landing="resent", warehouse="dw")
+    run("relayout", "--table=sales", warehouse="dw", tables="tables.json")
+    sales = spark.read.parquet(str(tmp_path / "dw" / "sales.parquet"))
+    assert_rows(sales.select("amount"), (1,), (20,), (20,), (300,))
+    run("load-run", *ids, landing="landing", warehouse="dw", output="loaded")
+    assert_rows(spark.read.parquet(str(tmp_path / "loaded")), ("a", 1, "already applied"))
+    run("status", warehouse="dw", output="status")
+    assert_rows(spark.read.parquet(str(tmp_path / "status")), ("a", 2, 1, 1, 1, 0, None))
+
 
 def test_csv_values_stay_exact_and_keyed_over_nights_of_which_one_is_empty(tmp_path, store, run):
     (tmp_path / "shop").mkdir()
