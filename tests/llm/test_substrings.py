@@ -5,8 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from nightload.llm import substrings
-from nightload.llm import parcels
+from nightload.llm import parcels, substrings
 from nightload.llm.substrings import longest_shared_windows, remove_repeated_passages
 from tests.llm.support import by_id, corpus, prose, words_of
 
@@ -73,8 +72,8 @@ def test_windows_with_one_name_but_different_halves_are_not_copies():
 def test_the_copies_of_a_hot_window_are_spread_over_the_buckets():
     columns = {"name": [7] * 1000, "doc": range(1000), "start": [0] * 1000}
     windows = {name: np.array(values, substrings.TYPES[name]) for name, values in columns.items()}
-    parcels = substrings._send_by_name(windows, buckets=10)
-    assert max(map(len, parcels["state"].to_pylist())) < 200
+    sent = substrings._send_by_name(windows, substrings._route(substrings.WINDOW, buckets=10))
+    assert max(map(len, sent["state"].to_pylist())) < 200
 
 
 def test_windows_that_travel_in_several_hops_give_the_same_rows(spark, monkeypatch):
