@@ -207,8 +207,11 @@ class Commands:
 
     def balance(self) -> None:
         """Write a stored table anew with its services in buckets, by size and refresh habit."""
-        habits = self.args.history and refresh_habits(self._store("history"), self._table())
-        balance_table(self._store("warehouse"), self.args.table, self.args.buckets, habits)
+        warehouse, habits = self._store("warehouse"), None
+        if self.args.history:
+            services = warehouse.read("services")
+            habits = refresh_habits(self._store("history"), self._table(), services)
+        balance_table(warehouse, self.args.table, self.args.buckets, habits)
 
     def consolidate(self) -> None:
         """Stack a table's rows by chain, into the table of the same name plus _by_chain."""

@@ -40,15 +40,22 @@ def balance_table(
         relayout(warehouse, name, balanced_layout(layout, rows, buckets, habits, scratch))
 
 
-def refresh_habits(history: TableStore, table: TableSpec) -> DataFrame:
+def refresh_habits(
+    history: TableStore, table: TableSpec, services: DataFrame | None = None
+) -> DataFrame:
     """Each service's ``habit``: the ``share`` of its runs that replace a table, and its ``days``.
 
-    ``history`` holds the registry and the runs' lists, as a landing area does.
+    ``history`` holds the registry and the runs' lists, as a landing area does. With ``services``,
+    their sync date comes before the days, since those that are behind will re-send older dates.
     """
     runs = history.read(REGISTRY).withColumn("run_date", F.lit(None).cast("date"))
     listed = listings_of(history.read(TABLE_LIST), table.listed_names)
     habit = F.expr("struct(avg(int(mode = 'full')) AS share, avg(days) AS days) AS habit")
-    return run_policies(runs, listed).groupBy("service_id").agg(habit)
+    habits = run_policies(runs, listed).groupBy("service_id").agg(habit)
+    if services is None:
+        return habits
+    dated = habits.join(services, "service_id", "left")
+    return dated.selectExpr("service_id", "struct(habit.share, sync_date, habit.days) AS habit")
 
 
 def with_full_refreshes_apart(layout: Layout, habits: DataFrame, scratch: Scratch) -> Layout:

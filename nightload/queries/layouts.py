@@ -1,6 +1,8 @@
 """How tables are divided for reading and for rewriting, and what each way costs."""
 
 from dataclasses import replace
+from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from nightload.plans.relayout import (
 )
 from nightload.plans.sync import run_sync
 from nightload.queries.common import new_warehouse, pending_policies
+from nightload.session import concurrently
 from nightload.sources.dataset import Dataset
 from nightload.sources.layouts import BUCKET
 from nightload.sources.read_ranges import even_ranges
@@ -41,7 +44,8 @@ def table_relayout(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir, offered=[POS_ITEMS.name])
     warehouse = new_warehouse(data, [replace(POS_ITEMS, layout=BY_DATE)])
-    balance_table(warehouse, POS_ITEMS.name, BUCKETS, refresh_habits(data, POS_ITEMS))
+    habits = refresh_habits(data, POS_ITEMS, warehouse.read("services"))
+    balance_table(warehouse, POS_ITEMS.name, BUCKETS, habits)
     placed = warehouse.read_tagged(POS_ITEMS.name).groupBy("service_id", BUCKET)
     stored = Scratch(spark).save(placed.agg(F.expr("count(*) AS stored")))
     run_sync(data, warehouse, [POS_ITEMS])
@@ -61,12 +65,18 @@ def rewrite_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many stored till rows the waiting runs would rewrite, in each of five layouts.
 
     ``unchanged_rows`` are rewritten only because they share a folder with a change, so the layout
-    with the fewest wastes the least. Nothing is published.
+    with the fewest wastes the least. Each is shown for ``all`` waiting runs, whose backlog reaches
+    many dates, and for ``one night``, the date that most of them share. Nothing is published.
     """
     data, scratch = Dataset(spark, data_dir), Scratch(spark)
     stored, landed = data.stored(POS_ITEMS.name), data.landed(POS_ITEMS.name)
-    refresh = TableRefresh(POS_ITEMS, stored, landed, scratch.save(pending_policies(data)))
-    refreshed, habits = refresh.apply(scratch), refresh_habits(data, POS_ITEMS)
+    waiting = scratch.save(pending_policies(data))
+    busiest = waiting.select(F.mode("run_date", deterministic=True).alias("run_date"))
+    refreshes = {
+        runs: TableRefresh(POS_ITEMS, stored, landed, policies).apply(scratch)
+        for runs, policies in (("all", waiting), ("one night", waiting.join(busiest, "run_date")))
+    }
+    habits = refresh_habits(data, POS_ITEMS, data.read("services"))
     layouts = {
         "dates": BY_DATE,
         "full refreshes apart": with_full_refreshes_apart(POS_ITEMS.layout, habits, scratch),
@@ -74,10 +84,12 @@ def rewrite_preview(spark: SparkSession, data_dir: str) -> DataFrame:
         "buckets by size": balanced_layout(BY_DATE, stored, BUCKETS, None, scratch),
         "buckets by size and habit": balanced_layout(BY_DATE, stored, BUCKETS, habits, scratch),
     }
-    return stack(
-        rewrite_cost(stored, refreshed, layout).select(F.lit(name).alias("layout"), "*")
-        for name, layout in layouts.items()
-    )
+
+    def cost(runs: str, layout: str) -> DataFrame:
+        figures = rewrite_cost(stored, refreshes[runs], layouts[layout])
+        return scratch.save(figures.selectExpr(f"'{runs}' AS runs", f"'{layout}' AS layout", "*"))
+
+    return stack(concurrently(spark, [partial(cost, *it) for it in product(refreshes, layouts)]))
 
 
 def source_read_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

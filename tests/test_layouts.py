@@ -164,7 +164,8 @@ def test_the_relaid_till_table_is_balanced_and_syncs_to_the_same_rows(spark, dat
 
 
 def test_placing_services_by_habit_rewrites_far_fewer_unchanged_rows(spark, data_dir):
-    costs = {row.layout: row for row in layouts.rewrite_preview(spark, data_dir).collect()}
+    preview = layouts.rewrite_preview(spark, data_dir).where("runs = 'all'")
+    costs = {row.layout: row for row in preview.collect()}
     assert len({row.rewritten_rows - row.unchanged_rows for row in costs.values()}) == 1
     placed, hashed = costs["buckets by size and habit"], costs["hashed buckets"]
     assert 2 * placed.unchanged_rows < hashed.unchanged_rows <= costs["dates"].unchanged_rows
