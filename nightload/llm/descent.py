@@ -4,13 +4,13 @@ Each node keeps a list of its nearest known neighbours. A neighbour's neighbour
 better one, so in each round the nodes around every node meet and are compared with each other.
 The first lists come from meetings in the cells that random hyperplanes cut. A list that is full of
 close neighbours may be hiding more, so it is doubled. When a round adds next to no close pair, the
-graph is audited against brute force, and if it falls short, it goes on from new cells.
+graph's recall is audited, and if it falls short, the search goes on from new cells.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -20,11 +20,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightload.llm.arrays import byte_lengths, joined_bytes, offsets_of
+from nightload.llm.directions import SLACK, by_dimension, sides, within
+from nightload.llm.recall import Audit, Recall
 from nightload.llm.steps import Steps
 
-# Directions travel in single precision, which can move an angle by this much, in radians.
-SLACK = 0.005
-AUDIT_BLOCK = 1024
 EDGES = "node BIGINT, other BIGINT, cosine FLOAT, close BOOLEAN"
 
 
@@ -37,10 +36,12 @@ class Descent:
         cuttings: How many sets of random cells the lists start from.
         meeting_size: About the most nodes that are compared at once. Larger meetings are divided.
         settled: The share of new close pairs in a round at which the graph is audited.
-        probes: How many random nodes at a time the audit finds the true neighbours of.
-        min_recall: The share of those that has to be found.
+        probes: The most random nodes that the audit finds the true neighbours of.
+        planted: The most random nodes that the audit gives a partner at the threshold.
+        min_recall: The share of either kind of pair that has to be found.
         max_rounds: The search fails if it hasn't passed the audit by then.
-        min_partnered: The audit draws probes until so many have a true neighbour, or none is left.
+        min_crowd: How many points around one make a crowd, which is searched as a single node.
+        folds: The most rounds of folding crowds. What they leave is searched point by point.
     """
 
     neighbours: int = 6
@@ -48,29 +49,35 @@ class Descent:
     meeting_size: int = 1024
     settled: float = 0.0005
     probes: int = 2000
+    planted: int = 500
     min_recall: float = 0.98
     max_rounds: int = 60
-    min_partnered: int = 200
+    min_crowd: int = 16
+    folds: int = 6
+
+    def planes(self, nodes: int) -> int:
+        """How many hyperplanes cut so many nodes into cells of half a meeting at most."""
+        return math.ceil(math.log2(max(2 * nodes / self.meeting_size, 1)))
 
 
 def close_pairs(
     nodes: DataFrame, angle: float, settings: Descent, steps: Steps
-) -> tuple[DataFrame, float | None]:
+) -> tuple[DataFrame, Recall]:
     """The pairs of balls that come within ``angle`` of each other, and the audited recall.
 
     Args:
         nodes: Each ``node`` with its ``radius`` and its unit ``direction`` as 32-bit floats.
 
     Returns:
-        The nodes ``high`` and ``low`` with the ``cosine`` of their directions. The recall is None
-        if the audit probed every node and met no close pair.
+        The nodes ``high`` and ``low`` with the ``cosine`` of their directions. The recall is that
+        of the search alone; pairs that only the audit met are added afterwards.
     """
-    depth = math.ceil(math.log2(max(2 * nodes.count() / settings.meeting_size, 1)))
+    audit = Audit(nodes, angle, settings.probes, settings.planted, steps)
+    nodes, depth = audit.nodes, settings.planes(audit.size)
     edges = nodes.limit(0).selectExpr(
         "node", "node AS other", "0F AS cosine", "false AS close", "false AS fresh"
     )
-    expected = _audit_pairs(nodes, angle, settings, steps)
-    from_cells, recall = True, 0.0
+    from_cells, recall = True, None
     for round_no in range(settings.max_rounds):
         if from_cells:
             cut = partial(_cells, depth=depth, cuttings=settings.cuttings, round_no=round_no)
@@ -85,40 +92,28 @@ def close_pairs(
         if from_cells or fresh > settings.settled * total:
             from_cells = False
             continue
-        hits = expected.join(found, ["node", "other"], "left")
-        recall = hits.selectExpr("try_divide(count(close), count(*))").first()[0]
-        if recall is None or recall >= settings.min_recall:
-            pairs = found.where("node > other").selectExpr("node AS high", "other AS low", "cosine")
-            return pairs, recall
+        if (recall := audit.recall(found)).reaches(settings.min_recall):
+            return audit.completed(found), recall
         from_cells = True
-    raise RuntimeError(
-        f"no settled graph after {settings.max_rounds} rounds; last recall {recall:.3f}"
-    )
-
+    raise RuntimeError(f"no settled graph after {settings.max_rounds} rounds; last audit: {recall}")
 
-def sides(directions: np.ndarray, planes: int, *seed: int) -> np.ndarray:
-    """For each direction, one bit per random hyperplane that tells its side."""
-    normals = np.random.default_rng(seed).standard_normal((directions.shape[1], planes))
-    return (directions @ normals > 0) @ (1 << np.arange(planes))
 
-
-def _by_dimension(nodes: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The ids, radii and directions of the nodes of each dimension."""
-    sizes = byte_lengths(nodes["direction"])
-    for size in np.unique(sizes):
-        alike = nodes.filter(sizes == size)
-        directions = joined_bytes(alike["direction"]).view(np.float32).reshape(len(alike), -1)
-        yield alike["node"].to_numpy(), alike["radius"].to_numpy(), directions
+def in_rooms(guests: DataFrame, settings: Descent, round_no: int, steps: Steps) -> DataFrame:
+    """Give each ``node`` of a crowded ``meeting`` a ``room``, so that no task gets too many."""
+    rooms = F.ceil(F.count("*") / settings.meeting_size).alias("rooms")
+    crowded = steps.save(guests.groupBy("meeting").agg(rooms).where("rooms > 1"))
+    room = F.pmod(F.xxhash64("node", "meeting", F.lit(round_no)), F.col("rooms"))
+    return guests.join(crowded, "meeting", "left").withColumn("room", room).drop("rooms")
 
 
 def _cells(
     batches: Iterable[pa.RecordBatch], depth: int, cuttings: int, round_no: int
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for ids, _, directions in _by_dimension(batch):
+        for rows, directions in by_dimension(batch):
             for cutting in range(cuttings):
                 cell = sides(directions, depth, round_no, cutting)
-                yield pa.record_batch({"meeting": cell * cuttings + cutting, "node": ids})
+                yield pa.record_batch({"meeting": cell * cuttings + cutting, "node": rows["node"]})
 
 
 def _neighbourhoods(edges: DataFrame, sample: int, round_no: int) -> DataFrame:
@@ -145,16 +140,13 @@ def _meet(
     steps: Steps,
 ) -> DataFrame:
     """The edges by which the guests of each meeting can improve each other's lists."""
-    rooms = F.ceil(F.count("*") / settings.meeting_size).alias("rooms")
-    crowded = steps.save(guests.groupBy("meeting").agg(rooms).where("rooms > 1"))
-    room = F.pmod(F.xxhash64("node", "meeting", F.lit(round_no)), F.col("rooms"))
     to_beat = F.expr(f"if(count(*) >= {settings.neighbours}, min(cosine), NULL) AS to_beat")
     known = nodes.join(edges.groupBy("node").agg(to_beat), "node", "left").fillna({"to_beat": -1.0})
     guest = F.struct("node", "fresh", "radius", "to_beat", "direction")
     return (
-        guests.join(crowded, "meeting", "left")
+        in_rooms(guests, settings, round_no, steps)
         .join(steps.save(known), "node")
-        .groupBy("meeting", room, F.length("direction"))
+        .groupBy("meeting", "room", F.length("direction"))
         .agg(F.collect_list(guest).alias("guests"))
         .where("size(guests) > 1")
         .select(F.sort_array("guests").alias("guests"))
@@ -195,21 +187,13 @@ def _proposals(
     cosines = directions @ directions.T
     cosines = np.maximum(cosines, cosines.T)
     cosines[(ids[:, None] == ids) | ~(fresh[:, None] | fresh)] = -2
-    close = _within(cosines, radii, radii, angle + SLACK)
+    close = within(cosines, radii, radii, angle + SLACK)
     rank = max(len(ids) - neighbours, 0)
     best = cosines >= np.partition(cosines, rank, axis=1)[:, rank, None]
     rows, columns = np.nonzero(close | (best & (cosines > to_beat[:, None])))
     return ids[rows], ids[columns], cosines[rows, columns], close[rows, columns]
 
 
-def _within(cosines: np.ndarray, radii: np.ndarray, others: np.ndarray, angle: float) -> np.ndarray:
-    """Which pairs of balls come within the angle. Only those that the widest might are tested."""
-    near = cosines >= math.cos(min(angle + radii.max() + others.max(), math.pi))
-    rows, columns = np.nonzero(near)
-    near[near] = cosines[near] >= np.cos((radii[rows] + others[columns] + angle).clip(max=math.pi))
-    return near
-
-
 def _best_lists(edges: DataFrame, proposed: DataFrame, neighbours: int) -> DataFrame:
     """Each node's best edges, in a list that is doubled until close ones no longer fill it."""
     merged = (
@@ -229,45 +213,3 @@ def _best_lists(edges: DataFrame, proposed: DataFrame, neighbours: int) -> DataF
     place = F.row_number().over(own.orderBy(F.desc("close"), F.desc("cosine"), "other"))
     listed = merged.withColumn("listed", place <= neighbours * F.pow(2, doublings))
     return listed.where("listed").drop("listed")
-
-
-def _audit_pairs(nodes: DataFrame, angle: float, settings: Descent, steps: Steps) -> DataFrame:
-    """Every close pair of a random sample that grows until enough of its nodes have one.
-
-    Nodes are counted rather than pairs, so that one member of a crowd can't stand for the table.
-    """
-    blocks, partnered = [nodes.limit(0).selectExpr("node", "node AS other")], 0
-    for sample in _samples(nodes, settings.probes):
-        pairs = steps.save(_true_pairs(nodes, angle, sample))
-        if more := pairs.select("node").distinct().count():
-            blocks.append(pairs)
-            partnered += more
-            if partnered >= settings.min_partnered:
-                break
-    return steps.save(reduce(DataFrame.union, blocks))
-
-
-def _samples(nodes: DataFrame, size: int) -> Iterator[pa.Table]:
-    """All nodes in a random order, ``size`` at a time."""
-    lot, node = F.col("lot"), F.col("node")
-    left = drawn = nodes.withColumn("lot", F.xxhash64(node))
-    while len(sample := left.orderBy(lot, node).limit(size).toArrow().combine_chunks()):
-        yield sample
-        last_lot, last_node = sample["lot"][-1].as_py(), sample["node"][-1].as_py()
-        left = drawn.where((lot > last_lot) | ((lot == last_lot) & (node > last_node)))
-
-
-def _true_pairs(nodes: DataFrame, angle: float, sample: pa.Table) -> DataFrame:
-    """Every close pair of a sample, by comparing it with all nodes in blocks."""
-    groups = [group for batch in sample.to_batches() for group in _by_dimension(batch)]
-
-    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (block for batch in batches for block in pa.table(batch).to_batches(AUDIT_BLOCK))
-        for ids, radii, directions in (group for block in blocks for group in _by_dimension(block)):
-            for probe_ids, probe_radii, probe_directions in groups:
-                if probe_directions.shape[1] == directions.shape[1]:
-                    close = _within(probe_directions @ directions.T, probe_radii, radii, angle)
-                    rows, columns = np.nonzero(close)
-                    yield pa.record_batch({"node": probe_ids[rows], "other": ids[columns]})
-
-    return nodes.mapInArrow(search, "node BIGINT, other BIGINT").where("node <> other")

@@ -1,10 +1,10 @@
 """Group near-duplicate embeddings by cosine similarity.
 
 Copies would fill each other's neighbour lists with all their pairs, so they are folded first: equal
-vectors into one point, and nearly equal points into one small ball. NN-descent then finds the balls
-that come close. By the triangle inequality, most such pairs link all their members at once, and
-only those at the edge of the threshold are compared in double precision, one block of members with
-another. That yields a count for each member, so the links between two crowds are never listed.
+vectors into one point, and crowds of linked points into balls. NN-descent then finds the balls that
+come close. A ball is divided into rings around its centre. By the triangle inequality, most pairs
+of rings link all their members at once or none, and only the rest are compared in double precision,
+block by block. That yields a count for each member, so the links of a crowd are never listed.
 """
 
 import math
@@ -18,18 +18,18 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightload.llm.arrays import cut_bytes
 from nightload.llm.corpus import one_per_id
-from nightload.llm.descent import SLACK, Descent, close_pairs, sides
+from nightload.llm.crowds import fold_crowds
+from nightload.llm.descent import Descent, close_pairs
+from nightload.llm.directions import SLACK, packed
 from nightload.llm.steps import Steps
 from nightload.operators.links import connected_components
 
-BALL_PLANES = 32
-BLOCK_POINTS = 256
-DESCRIBED = """vec_id BIGINT, digest BINARY, cell BIGINT, vector ARRAY<DOUBLE>, norm DOUBLE,
-               direction BINARY"""
-DOT = "aggregate(zip_with(vector, other_vector, (x, y) -> x * y), 0D, (sum, term) -> sum + term)"
-COSINE = f"{DOT} / (norm * other_norm)"
+BLOCK_POINTS = 1024
+# The rings that fit into the widest angle of a certain link.
+RINGS = 16
+DESCRIBED = "vec_id BIGINT, digest BINARY, vector ARRAY<DOUBLE>, norm DOUBLE, direction BINARY"
+MEMBER_LINKS = "point BIGINT, weight BIGINT, ball BIGINT, host_ball BIGINT"
 
 
 def embedding_duplicates(
@@ -52,8 +52,8 @@ def embedding_duplicates(
     Returns:
         Per vector: ``vec_id``, ``n_links`` (the others that it links with directly),
         ``component_id`` (the smallest id that links lead to), ``kept`` (it is that one), and the
-        search's ``audited_recall``. That is null if there was no pair to measure it on once copies
-        and nearly equal vectors were folded.
+        search's ``audited_recall`` on a sample's true pairs and ``planted_recall`` on pairs made at
+        the threshold. Either is null if there was no pair to measure it on.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold is a cosine above 0")
@@ -63,13 +63,16 @@ def embedding_duplicates(
     vectors = keyed.select("id", vector).toDF("vec_id", "vector")
     with Steps(spark) as steps:
         usable = steps.save(vectors.mapInArrow(_describe, DESCRIBED))
-        points = _in_balls(_points(usable, steps), angle / 4, steps)
-        extent = F.sum("weight").alias("weight"), F.max("offset").alias("radius")
-        balls = steps.save(points.groupBy("ball").agg(*extent))
-        nodes = balls.join(points.selectExpr("point AS ball", "direction"), "ball")
-        nodes = steps.save(nodes.selectExpr("ball AS node", "radius", "direction"))
+        points = _points(usable, steps)
+        members, centres = fold_crowds(points, angle, search, steps)
+        level = F.floor(F.col("offset") * RINGS / max(angle - SLACK, SLACK))
+        members = members.join(points.select("point", "digest", "weight"), "point")
+        members = steps.save(members.withColumn("level", level))
+        rings = steps.save(_rings(members))
+        balls = centres.join(rings.groupBy("ball").agg(F.max("radius").alias("radius")), "ball")
+        nodes = steps.save(balls.selectExpr("ball AS node", "radius", "centre AS direction"))
         pairs, recall = close_pairs(nodes, angle, search, steps)
-        linked = _linked_points(points, balls, pairs, threshold, steps)
+        linked = _linked_points(points, members, rings, pairs, threshold, steps)
         grouped = (
             vectors.select("vec_id")
             .join(usable.select("digest", "vec_id").join(linked, "digest"), "vec_id", "left")
@@ -80,7 +83,9 @@ def embedding_duplicates(
                 "coalesce(root = vec_id, true) AS kept",
             )
         )
-        return Steps(spark).save(grouped.withColumn("audited_recall", F.lit(recall).cast("double")))
+        shares = {"audited_recall": recall.audited, "planted_recall": recall.planted}
+        shares = {name: F.lit(share).cast("double") for name, share in shares.items()}
+        return Steps(spark).save(grouped.withColumns(shares))
 
 
 def _describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,15 +99,13 @@ def _describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             _, powers = np.frexp(np.abs(values[usable]).max(axis=1))
             scaled = np.ldexp(values[usable], -powers[:, None])
             norms, offsets = np.linalg.norm(scaled, axis=1), np.arange(len(scaled) + 1) * length
-            directions = (scaled / norms[:, None]).astype(np.float32)
             yield pa.record_batch(
                 {
                     "vec_id": alike["vec_id"].filter(usable),
                     "digest": pa.array(map(xxhash.xxh3_128_digest, scaled), pa.binary()),
-                    "cell": sides(scaled, BALL_PLANES, length) + (length << BALL_PLANES),
                     "vector": pa.ListArray.from_arrays(offsets, scaled.ravel()),
                     "norm": norms,
-                    "direction": cut_bytes(directions.ravel(), offsets),
+                    "direction": packed(scaled / norms[:, None]),
                 }
             )
 
@@ -114,84 +117,113 @@ def _points(usable: DataFrame, steps: Steps) -> DataFrame:
     return steps.save(usable.withColumnRenamed("vec_id", "point").join(copies, "point"))
 
 
-def _in_balls(points: DataFrame, radius: float, steps: Steps) -> DataFrame:
-    """Put each point in the ``ball`` of its cell's first one if that is near, else in its own."""
-    firsts = points.groupBy("cell").agg(F.min("point").alias("point")).select("point")
-    centres = points.join(firsts, "point").selectExpr(
-        "cell", "point AS centre", "vector AS other_vector", "norm AS other_norm"
+def _rings(members: DataFrame) -> DataFrame:
+    """Each ``level`` of each ``ball`` as a ``ring``, named by its lowest point."""
+    return members.groupBy("ball", "level").agg(
+        F.min("point").alias("ring"),
+        F.count("*").alias("size"),
+        F.sum("weight").alias("weight"),
+        F.max("offset").alias("radius"),
     )
-    offset = F.expr(f"if(point = centre, 0D, acos(greatest(least({COSINE}, 1D), -1D)))")
-    inside = F.col("offset") <= radius
-    return steps.save(
-        points.join(steps.save(centres), "cell")
-        .withColumn("offset", offset)
-        .select(
-            *points.columns,
-            F.when(inside, F.col("centre")).otherwise(F.col("point")).alias("ball"),
-            F.when(inside, F.col("offset")).otherwise(0.0).alias("offset"),
-        )
+
+
+def _ring_pairs(rings: DataFrame, pairs: DataFrame, angle: float) -> DataFrame:
+    """The rings ``a`` and ``b`` that may have links, and whether all of those are ``certain``.
+
+    They lie in two close balls or in the same one. Each ring is also paired with itself.
+    """
+    ring = F.struct("ring", "size", "weight", "radius")
+    selves = rings.where("ring = ball").selectExpr("ball AS high", "ball AS low", "0D AS apart")
+    is_one_point = "a.ring = b.ring AND a.size = 1"
+    certain = F.expr(f"apart + a.radius + b.radius <= {angle - SLACK} OR {is_one_point}")
+    return (
+        pairs.selectExpr("high", "low", "acos(greatest(least(cosine, 1F), -1F)) AS apart")
+        .union(selves)
+        .join(rings.select("ball", ring).toDF("high", "a"), "high")
+        .join(rings.select("ball", ring).toDF("low", "b"), "low")
+        .where("high <> low OR a.ring >= b.ring")
+        .where(f"apart - a.radius - b.radius <= {angle + SLACK}")
+        .select("high", "low", "a", "b", certain.alias("certain"))
     )
 
 
 def _linked_points(
-    points: DataFrame, balls: DataFrame, pairs: DataFrame, threshold: float, steps: Steps
+    points: DataFrame,
+    members: DataFrame,
+    rings: DataFrame,
+    pairs: DataFrame,
+    threshold: float,
+    steps: Steps,
 ) -> DataFrame:
     """From the pairs of close balls, the ``n_links`` and group ``root`` of each ``digest``."""
-    widest = F.expr("acos(least(cosine, 1F)) + high_radius + low_radius")
-    pairs = steps.save(
-        pairs.join(balls.toDF("high", "high_weight", "high_radius"), "high")
-        .join(balls.toDF("low", "low_weight", "low_radius"), "low")
-        .withColumn("certain", widest <= math.acos(threshold) - SLACK)
-    )
+    pairs = steps.save(_ring_pairs(rings, pairs, math.acos(threshold)))
+    members = members.join(rings.select("ball", "level", "ring", "size"), ["ball", "level"])
     whole = pairs.where("certain")
-    single = steps.save(_member_links(pairs.where("NOT certain"), points, threshold, steps))
+    doubtful = pairs.where("NOT certain").selectExpr("a.ring AS ring", "b.ring AS other_ring")
+    blocks = steps.save(_blocks(points, members, doubtful))
+    single = steps.save(_member_links(doubtful, blocks, threshold, steps))
     by_point = single.groupBy("point").agg(F.sum("weight").alias("by_point"))
-    ends = whole.selectExpr("stack(2, high, low_weight, low, high_weight) AS (ball, weight)")
-    by_ball = steps.save(ends.groupBy("ball").agg(F.sum("weight").alias("by_ball")))
-    edges = whole.select("high", "low").union(single.select("high", "low"))
+    ends = whole.selectExpr(
+        "stack(2, a.ring, b.weight, b.ring, if(a.ring = b.ring, 0L, a.weight)) AS (ring, weight)"
+    )
+    by_ring = steps.save(ends.groupBy("ring").agg(F.sum("weight").alias("by_ring")))
+    compared = single.selectExpr("greatest(ball, host_ball)", "least(ball, host_ball)")
+    edges = whole.select("high", "low").union(compared).where("high <> low")
+    # Either count includes the point's own copies, and among them the vector itself.
     return (
-        points.select("digest", "point", "ball")
-        .join(balls, "ball")
-        .join(by_ball, "ball", "left")
+        members.join(by_ring, "ring", "left")
         .join(by_point, "point", "left")
         .join(connected_components(edges).toDF("ball", "root"), "ball", "left")
         .selectExpr(
             "digest",
-            "weight - 1 + coalesce(by_ball, 0) + coalesce(by_point, 0) AS n_links",
+            "coalesce(by_ring, 0) + coalesce(by_point, 0) - 1 AS n_links",
             "coalesce(root, ball) AS root",
         )
     )
 
 
-def _member_links(pairs: DataFrame, points: DataFrame, threshold: float, steps: Steps) -> DataFrame:
-    """Each ``point`` of balls ``high`` and ``low`` that links with some ``weight`` of the other."""
-    blocks = _blocks(points, pairs, steps)
-    names = blocks.select("ball", "block")
-    # A block is far larger than the row that asks for it, so the tasks aren't sized by those rows.
-    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    compare = partial(_compare_blocks, threshold=threshold)
+def _blocks(points: DataFrame, members: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ``members`` of the pairs' rings, about ``BLOCK_POINTS`` at most to a ``block``."""
+    paired = pairs.selectExpr("explode(array(ring, other_ring)) AS ring").distinct()
+    share = F.expr(f"pmod(xxhash64(point), ceil(size / {BLOCK_POINTS})) AS share")
+    gathered = F.collect_list(F.struct("point", "ball", "weight", "norm", "vector"))
     return (
-        pairs.select("high", "low")
-        .join(names.toDF("high", "high_block"), "high")
-        .join(names.toDF("low", "low_block"), "low")
-        .repartition(tasks, "high_block")
-        .join(blocks.selectExpr("block AS high_block", "members AS high_members"), "high_block")
-        .join(blocks.selectExpr("block AS low_block", "members AS low_members"), "low_block")
-        .mapInArrow(compare, "high BIGINT, low BIGINT, point BIGINT, weight BIGINT")
-        .groupBy("high", "low", "point")
-        .agg(F.sum("weight").alias("weight"))
+        members.join(paired, "ring", "left_semi")
+        .join(points.select("point", "norm", "vector"), "point")
+        .groupBy("ring", share)
+        .agg(F.min("point").alias("block"), F.count("*").alias("size"), gathered.alias("members"))
     )
 
 
-def _blocks(points: DataFrame, pairs: DataFrame, steps: Steps) -> DataFrame:
-    """The ``members`` of the pairs' balls, about ``BLOCK_POINTS`` at most to a ``block``."""
-    paired = pairs.selectExpr("explode(array(high, low)) AS ball")
-    shares = points.groupBy("ball").agg(F.ceil(F.count("*") / BLOCK_POINTS).alias("shares"))
-    members = F.collect_list(F.struct("point", "weight", "norm", "vector"))
-    return steps.save(
-        points.join(steps.save(shares.join(paired, "ball", "left_semi")), "ball")
-        .groupBy("ball", F.expr("pmod(xxhash64(point), shares) AS share"))
-        .agg(F.min("point").alias("block"), members.alias("members"))
+def _member_links(pairs: DataFrame, blocks: DataFrame, threshold: float, steps: Steps) -> DataFrame:
+    """The ``weight`` that each ``point`` links with in the rings that are paired with its own.
+
+    Of two blocks, the smaller visits the larger. Visitors come in parties of about a block's size,
+    so a crowd's vectors aren't sent again for each stray point around it.
+    """
+    names = blocks.select("ring", F.struct("size", "block"))
+    visits = steps.save(
+        pairs.join(names.toDF("ring", "a"), "ring")
+        .join(names.toDF("other_ring", "b"), "other_ring")
+        .where("ring <> other_ring OR a.block >= b.block")
+        .selectExpr("greatest(a, b).block AS host", "least(a, b) AS visitor")
+        .select("host", "visitor.*")
+    )
+    parties = visits.groupBy("host").agg(F.ceil(F.sum("size") / BLOCK_POINTS).alias("parties"))
+    # A block is far larger than the row that asks for it, so the tasks aren't sized by those rows.
+    tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        visits.join(steps.save(parties), "host")
+        .repartition(tasks, "block")
+        .join(blocks.select("block", "members"), "block")
+        .withColumn("party", F.expr("pmod(xxhash64(block, host), parties)"))
+        .repartition("host", "party")
+        .groupBy("host", "party")
+        .agg(F.flatten(F.collect_list("members")).alias("visitors"))
+        .join(blocks.selectExpr("block AS host", "members"), "host")
+        .mapInArrow(partial(_compare_blocks, threshold=threshold), MEMBER_LINKS)
+        .groupBy("point", "ball", "host_ball")
+        .agg(F.sum("weight").alias("weight"))
     )
 
 
@@ -199,22 +231,23 @@ def _compare_blocks(
     batches: Iterable[pa.RecordBatch], threshold: float
 ) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
-        points, linked = [], []
-        for high, low in zip(batch["high_members"], batch["low_members"]):
-            ids, weights, norms, vectors = _unpack(high)
-            other_ids, other_weights, other_norms, others = _unpack(low)
-            links = vectors @ others.T / np.outer(norms, other_norms) >= threshold
-            points.append(np.concatenate([ids, other_ids]))
-            linked.append(np.concatenate([links @ other_weights, weights @ links]))
-        owners = np.repeat(np.arange(len(batch)), [len(ids) for ids in points])
-        found = batch.select(["high", "low"]).take(owners)
-        found = found.append_column("point", pa.array(np.concatenate(points)))
-        found = found.append_column("weight", pa.array(np.concatenate(linked)))
+        counts = []
+        for hosts, visitors in zip(batch["members"], batch["visitors"]):
+            ids, balls, weights, norms, vectors = _unpack(hosts)
+            other_ids, other_balls, other_weights, other_norms, others = _unpack(visitors)
+            same = ids[:, None] == other_ids
+            links = same | (vectors @ others.T / np.outer(norms, other_norms) >= threshold)
+            # A block that visits itself is counted once, as the host.
+            visited = np.where(same.any(axis=0), 0, weights @ links)
+            counts.append((ids, links @ other_weights, balls, balls))
+            counts.append((other_ids, visited, other_balls, np.full_like(other_balls, balls[0])))
+        merged = [np.concatenate(parts) for parts in zip(*counts)]
+        found = pa.record_batch(merged, names=["point", "weight", "ball", "host_ball"])
         yield found.filter(pc.greater(found["weight"], 0))
 
 
 def _unpack(block: pa.ListScalar) -> tuple[np.ndarray, ...]:
-    """The ids, weights, norms and vectors of a block's members."""
+    """The ids, balls, weights, norms and vectors of a block's members."""
     *columns, vectors = block.values.flatten()
     matrix = vectors.flatten().to_numpy().reshape(len(vectors), -1)
     return *(column.to_numpy() for column in columns), matrix

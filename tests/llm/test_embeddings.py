@@ -1,11 +1,18 @@
 """Near-duplicate embeddings, against a comparison of all pairs."""
 
+import math
+
 import numpy as np
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from nightload.llm import embeddings
 from nightload.llm.descent import Descent
+from nightload.llm.directions import packed
 from nightload.llm.embeddings import embedding_duplicates
+from nightload.llm.recall import Audit
+from nightload.llm.steps import Steps
 from tests.llm.support import by_id, components, corpus
 
 COLUMNS = "vec_id BIGINT, embedding ARRAY<DOUBLE>"
@@ -50,17 +57,56 @@ def test_descent_finds_the_links_that_a_poor_start_misses(spark):
     assert recall >= 0.98 and abs(found[0][1] - recall) < 0.01
 
 
-def test_rare_pairs_outside_the_first_probes_are_audited_and_found(spark):
+def test_rare_pairs_outside_the_probes_are_found(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(400, 64))
     probed_last = [row.id for row in spark.range(400).orderBy(F.xxhash64("id")).tail(20)]
     vectors[probed_last[:10]] = rng.normal(vectors[probed_last[10:]], 0.35)
     rows = corpus(spark, *enumerate(vectors.tolist()), columns=COLUMNS)
     poor = Descent(neighbours=2, cuttings=1, meeting_size=100, probes=130)
-    found = by_id(
-        embedding_duplicates(rows, search=poor), "n_links", "component_id", "audited_recall"
-    )
-    assert found == {i: (*links, 1.0) for i, links in brute_force(vectors).items()}
+    result = embedding_duplicates(rows, search=poor)
+    assert by_id(result, "n_links", "component_id") == brute_force(vectors)
+    assert result.first().audited_recall is None and result.first().planted_recall >= 0.98
+
+
+@pytest.mark.parametrize("cosine", [0.97, 0.91])
+def test_a_crowd_gets_exact_links_without_its_pairs_being_listed(spark, monkeypatch, cosine):
+    rng = np.random.default_rng(4)
+    crowd = rng.normal(np.ones((2500, 64)), math.sqrt(1 / cosine - 1))
+    vectors = rng.permutation(np.concatenate([crowd, crowd[:50], rng.normal(size=(500, 64))]))
+    rows = pa.table({"vec_id": np.arange(len(vectors)), "embedding": list(vectors)})
+    sizes, save = [], Steps.save
+
+    def counting(steps, rows):
+        saved = save(steps, rows)
+        sizes.append(saved.count())
+        return saved
+
+    monkeypatch.setattr(Steps, "save", counting)
+    found = by_id(embedding_duplicates(spark.createDataFrame(rows)), "n_links", "component_id")
+    assert found == brute_force(vectors)
+    assert sum(n_links for n_links, _ in found.values()) > 1000 * len(vectors)
+    assert max(sizes) < 10 * len(vectors)
+
+
+def test_pairs_that_only_the_audit_met_are_kept_and_planted_ones_are_not(spark):
+    ids, directions = np.arange(200), packed(np.repeat(np.eye(100), 2, axis=0))
+    nodes = pa.table({"node": ids, "radius": np.zeros(200), "direction": directions})
+    with Steps(spark) as steps:
+        audit = Audit(spark.createDataFrame(nodes), math.acos(0.9), 3, 20, steps)
+        partners = audit.nodes.where("node NOT BETWEEN 0 AND 199")
+        nearest = [np.frombuffer(row.direction, np.float32).max() for row in partners.collect()]
+        assert nearest == pytest.approx([0.9] * 20)
+        found = partners.selectExpr("node", "-1L AS other", "1F AS cosine")
+        assert audit.recall(found) == (0, 0)
+        pairs = audit.completed(found).collect()
+        assert [(high - low, low % 2, cosine) for high, low, cosine in pairs] == [(1, 0, 1)] * 3
+
+
+def test_the_greatest_vector_stands_for_a_repeated_id(spark):
+    rows = [(1, [0, 1]), (1, [1, 0]), (1, None), (2, [0, 1]), (3, [1, 0]), (4, [2]), (5, [3])]
+    result = embedding_duplicates(corpus(spark, *rows, columns=COLUMNS))
+    assert by_id(result, "component_id") == {1: (1,), 2: (2,), 3: (1,), 4: (4,), 5: (4,)}
 
 
 def test_a_table_without_close_pairs_has_no_recall(spark):
