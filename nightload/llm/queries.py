@@ -21,6 +21,7 @@ from nightload.llm.lines import remove_repeated_lines
 from nightload.llm.mixing import cycled_weights, plan_mix
 from nightload.llm.near_duplicates import near_duplicates
 from nightload.llm.packing import pack
+from nightload.llm.page_labels import label_pages
 from nightload.llm.periodic import longest_run, periodic_runs
 from nightload.llm.quality import fit_quality, quality_score
 from nightload.llm.substrings import remove_repeated_passages
@@ -37,8 +38,6 @@ URL_RULES = (
     Rule(ALLOW, "com", "/fr/"),
     Rule(BLOCK, "com", "/de/"),
 )
-# Words that mark a page as gambling, pornography, pill-selling or tracking.
-SPAM_WORDS = ("ads", "adult", "bets", "casino", "pills", "porn", "spam", "viagra")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -119,9 +118,13 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page. Beyond the rules, pages with a spam word teach what to block."""
-    is_spam = F.col("html").rlike(rf"(?i)\b(?:{'|'.join(SPAM_WORDS)})\b")
-    return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES, is_spam)
+    """Allow or block every page by the rules, and else by the purity of its path template.
+
+    A page counts against its template if a rule blocks it or the quality classifier rejects it.
+    """
+    model = quality_model(read_table(spark, data_dir, "documents"), data_dir)
+    pages = label_pages(read_table(spark, data_dir, "pages"), model, MIN_QUALITY)
+    return judge_urls(pages, URL_RULES, F.col("is_bad"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,7 +67,8 @@ def judge_urls(
 
     Of two equally long rules, the one that blocks wins. A URL that is null or lacks ``://`` has an
     empty host and path. Without any label, all templates are allowed. Every row is judged and
-    counted, also one whose id is null or repeated.
+    counted, also one whose id is null or repeated. Other columns are ignored, whatever their names,
+    and an empty table has no verdicts.
 
     Args:
         is_bad: The label of a row: true, false, or null where it has none. Pages that a rule

@@ -1,15 +1,52 @@
 """URL rules and path templates on made-up addresses."""
 
+import math
+import random
+import re
+from collections import defaultdict
+
+import pytest
 from pyspark.sql import functions as F
 
-from nightload.llm.queries import URL_RULES
+from nightload.llm.page_labels import own_text
+from nightload.llm.queries import URL_RULES, url_verdicts
 from nightload.llm.urls import Templates, judge_urls
-from tests.llm.support import corpus
-from tests.support import assert_rows
+from tests.llm.support import by_id, corpus, prose
+from tests.support import assert_rows, frame
 
 COLUMNS = "page_id BIGINT, url STRING, spam BOOLEAN"
 
 
+def plain_tree(pages: list[tuple], template: str, above: float) -> dict[int, tuple[str, float]]:
+    """The template and purity of each of one node's pages, given as id, segments and label."""
+
+    def tally(group: list[tuple]) -> tuple[int, int]:
+        labels = [label for *_, label in group if label is not None]
+        return len(labels), sum(labels)
+
+    labelled, bad = tally(pages)
+    purity = (bad + 4 * above) / (labelled + 4)
+    placed = {page_id: (template, purity) for page_id, ahead, _ in pages if not ahead}
+    firsts, branches = [ahead[0] for _, ahead, _ in pages if ahead], defaultdict(list)
+    for page_id, ahead, label in pages:
+        if ahead:
+            name = ahead[0] if firsts.count(ahead[0]) >= 5 else "{any}"
+            branches[name].append((page_id, ahead[1:], label))
+    (most, most_bad), merged = max(map(tally, branches.values()), default=(0, 0)), []
+    for name, group in branches.items():
+        labelled, bad = tally(group)
+        pooled = (bad + most_bad) / max(labelled + most, 1)
+        error = labelled and math.sqrt(pooled * (1 - pooled) * (1 / labelled + 1 / most))
+        if labelled and abs(bad / labelled - most_bad / most) > 2 * error:
+            placed |= plain_tree(group, f"{template}/{name}", purity)
+        else:
+            merged.append(name)
+    if merged:
+        trunk = [page for name in merged for page in branches[name]]
+        placed |= plain_tree(trunk, f"{template}/{'*' if merged[1:] else merged[0]}", purity)
+    return placed
+
+
 def test_the_longest_rule_that_fits_host_and_path_decides(spark):
     cases = {
         "http://A.Example.ORG/es/x?a=/b#c": ("a.example.org", "/es/x", "example.org/es/", "block"),
@@ -45,3 +82,64 @@ def test_similar_branches_merge_and_a_bad_template_takes_its_unlabelled_pages_al
 
 def test_an_empty_table_has_no_verdicts(spark):
     assert judge_urls(corpus(spark, columns=COLUMNS), URL_RULES, F.col("spam")).collect() == []
+
+
+def test_templates_and_purities_equal_those_of_a_tree_grown_by_recursion(spark):
+    rng, rows, per_host = random.Random(0), [], defaultdict(list)
+    shares = {"news": 0.05, "sport": 0.1, "deals": 0.95, "p7": 0.5, "tag": 0.8}
+    for page_id in range(900):
+        (host,) = rng.choices(["a.net", "b.net", "c.net"], [30, 8, 1])
+        folder = rng.choice([*shares])
+        leaves = [f"{page_id}.html", "print", chr(97 + page_id % 26)]
+        segments = [folder, *rng.choices(leaves, k=2)][: rng.randrange(4)]
+        label = rng.random() < shares[folder] if rng.random() < 0.8 else None
+        rows.append((page_id, "/".join([f"http://{host}", *segments]), label))
+        per_host[host].append((page_id, [re.sub("[0-9]+", "{n}", s) for s in segments], label))
+    labels = [label for *_, label in rows if label is not None]
+    overall = min(sum(labels) / (len(labels) + 1), 0.35)
+    judged = judge_urls(corpus(spark, *rows, columns=COLUMNS), [], F.col("spam"))
+    assert by_id(judged, "template", "purity", "verdict") == {
+        page_id: (template, pytest.approx(purity), "block" if purity >= 0.7 else "allow")
+        for host, pages in per_host.items()
+        for page_id, (template, purity) in plain_tree(pages, host, overall).items()
+    }
+
+
+def test_the_query_blocks_only_the_junk_template_of_a_mixed_host(spark, tmp_path):
+    rng = random.Random(1)
+
+    def text(is_good: bool) -> str:
+        return " ".join(prose(rng, 60, 100_000 if is_good else 3))
+
+    def page(folder: str, is_good: bool | None) -> tuple:
+        html = None if is_good is None else f"<p>{text(is_good)}</p><footer>casino ads</footer>"
+        return f"http://casino.example.net/{folder}/{rng.randrange(1000)}", html
+
+    pages = [page("stories", i > 1) for i in range(30)] + [page("tags", i < 2) for i in range(25)]
+    pages += [page("stories", None), page("tags", None)]
+    tables = {
+        "documents": corpus(spark, *((i, text(i % 2)) for i in range(200))),
+        "labels": frame(spark, "doc_id BIGINT, quality INT", *((i, i % 2) for i in range(200))),
+        "pages": corpus(
+            spark, *((1, *row) for row in pages), columns="page_id BIGINT, url STRING, html STRING"
+        ),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert_rows(
+        url_verdicts(spark, str(tmp_path)).groupBy("template", "verdict").count(),
+        ("casino.example.net/stories/{n}", "allow", 31),
+        ("casino.example.net/tags/{n}", "block", 26),
+    )
+
+
+def test_only_the_text_that_a_page_itself_shows_is_scored(spark):
+    cases = {
+        '<script>t="</p>"</script><NAV>x</NAV>a<!-- <p>e -->': "a",
+        "<h1>A</h1> <p>b <b>c</b><br>d": "A\nb c\nd",
+        "<p>1 < 2 &amp;lt; &quot;3&quot;<footer>never closed": '1 < 2 &lt; "3"',
+        "<p>" * 50_000 + "<a " * 50_000: ("<a " * 50_000).strip(),
+        **dict.fromkeys(["<style>p{}</style>", "", None], ""),
+    }
+    rows = frame(spark, "html STRING", *zip(cases))
+    assert_rows(rows.select("html", own_text(F.expr("nvl(html, '')"))), *cases.items())
