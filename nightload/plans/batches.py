@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import partial
+from functools import cached_property, partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -32,8 +32,9 @@ class Batches:
 
     Attributes:
         parts: The rows, apart by the columns and types that they came with.
-        folders: Where each run lands in a folder of its own, the ``sync_id`` of those found.
-        receipts: The senders' receipts for these folders, if the landing area keeps any.
+        folders: Where each run lands in a folder of its own, the ``sync_id`` of those found. Where
+            runs with receipts share their files, all count as found.
+        receipts: The senders' receipts for these runs, if the landing area keeps any.
     """
 
     parts: list[DataFrame] = field(default_factory=list)
@@ -73,16 +74,39 @@ class LandedBatches:
     def read(self, runs: DataFrame, scratch: Scratch) -> dict[str, Batches]:
         """The batches of each table. The ids of the runs are collected to name their folders."""
         spark, receipts = self.landing.spark, None
-        if self._folders:
+        if self._folders or self._shared:
             runs = scratch.save(runs.select(*CALL))
             if keeps_receipts(self.landing):
                 receipts = scratch.save(read_receipts(self.landing).join(runs, CALL, "left_semi"))
         reads = [partial(self._read_runs, name, runs, receipts, scratch) for name in self._folders]
-        by_run = dict(zip(self._folders, concurrently(spark, reads)))
-        return {name: by_run.get(name) or Batches([self._read_whole(name)]) for name in self.tables}
+        reads += [partial(self._read_shared, n, runs, receipts, scratch) for n in self._shared]
+        found = dict(zip([*self._folders, *self._shared], concurrently(spark, reads)))
+        return {name: found.get(name) or Batches([self._read_whole(name)]) for name in self.tables}
+
+    @cached_property
+    def _shared(self) -> list[str]:
+        """The tables that come with receipts although their runs share the same files."""
+        names = [n for n in self.tables if n not in self._folders and self.landing.exists(n)]
+        if not (names and keeps_receipts(self.landing)):
+            return []
+        named = read_receipts(self.landing).where(F.col("table_name").isin(names))
+        return sorted(row.table_name for row in named.select("table_name").distinct().collect())
 
     def _read_whole(self, name: str) -> DataFrame:
-        return _batch_rows(self.landing.read(name))
+        """A damaged file is passed over only where receipts will show whose rows it had."""
+        if name not in self._shared:
+            return _batch_rows(self.landing.read(name))
+        reader = self.landing.spark.read.schema(self.landing.schema(name))
+        rows = reader.options(ignoreCorruptFiles=True).parquet(self.landing.location(name).path)
+        return _batch_rows(rows.drop(FOLDER))
+
+    def _read_shared(
+        self, name: str, runs: DataFrame, receipts: DataFrame, scratch: Scratch
+    ) -> Batches:
+        """Copy the runs' rows, so that what is checked is also what is loaded."""
+        rows, wanted = self._read_whole(name), runs.select("sync_id").distinct()
+        own = scratch.save(rows.join(wanted, "sync_id", "left_semi").to(rows.schema))
+        return Batches([own], wanted, receipts.where(F.col("table_name") == name))
 
     def _read_runs(
         self, name: str, runs: DataFrame, receipts: DataFrame | None, scratch: Scratch

@@ -24,11 +24,13 @@ from nightload.operators.fleet import (
 )
 from nightload.operators.manifests import unreadable_manifests
 from nightload.operators.merges import stack
+from nightload.operators.runs import CALL
 from nightload.session import concurrently
 from nightload.sources.databases import RememberedSource, Source, UnknownTable
 from nightload.sources.landing import OWN_TABLES, REGISTRY, REPORT, TABLE_LIST, extracting_to
 from nightload.sources.literals import literal_rows
 from nightload.sources.manifest import Entry, ManifestError
+from nightload.sources.receipts import BATCH, RECEIPT_COLUMNS, measures, write_receipts
 from nightload.sources.scratch import Scratch
 from nightload.sources.store import TableStore, is_table_name
 
@@ -56,7 +58,8 @@ def extract_fleet(
     """Land what each service's manifest asks for, as the batch of its run.
 
     An entry that can't be carried out is reported and not listed in its run, so it causes no
-    purge. It stops neither its service's other entries nor the same entry of other services.
+    purge. It stops neither its service's other entries nor the same entry of other services. Every
+    other entry gets a receipt, so a file that is lost before the sync holds only the runs in it.
 
     Args:
         services: ``service_id`` and ``manifest``.
@@ -140,7 +143,7 @@ class _FleetExtract:
         return False
 
     def describe(self, unreadable: DataFrame) -> None:
-        """Write the registry and table list of the extracted entries, and the report on all."""
+        """Register and list the extracted entries with their receipts, and report on all."""
         refusals = [{"shape": shape, "refusal": text} for shape, text in self.refusals.items()]
         refused = literal_rows(self.landing.spark, refusals, "shape BIGINT, refusal STRING")
         judged = self.scratch.save(
@@ -149,8 +152,12 @@ class _FleetExtract:
             .withColumn("status", F.expr(f"coalesce(fault, refusal, failure, '{EXTRACTED}')"))
         )
         extracted = judged.where(f"status = '{EXTRACTED}'")
+        measured = self.scratch.save(
+            extracted.join(self._measured_batches(), BATCH, "left").fillna({"row_count": 0})
+        )
+        write_receipts(self.landing, measured)
         report = [
-            extracted.join(self._row_counts(), ["service_id", "table_name"], "left"),
+            measured.withColumnRenamed("row_count", "landed_rows"),
             judged.where(f"status <> '{EXTRACTED}'"),
             unreadable.selectExpr("service_id", "0 AS entry_no", "'unreadable manifest' AS status"),
             self._ownerless_rows().selectExpr("*", "0 AS entry_no", f"'{OWNERLESS}' AS status"),
@@ -166,20 +173,22 @@ class _FleetExtract:
             }
         )
 
-    def _row_counts(self) -> DataFrame:
-        landed = self._rows_of(self.landing).groupBy("service_id", "table_name")
-        return landed.agg(F.expr("count(*) AS landed_rows"))
+    def _measured_batches(self) -> DataFrame:
+        """A receipt for each batch that has rows."""
+        receipts = [literal_rows(self.landing.spark, [], RECEIPT_COLUMNS)]
+        for name in sorted(self.tables):
+            rows = self.landing.read(name)
+            about = {"table_name": F.lit(name), "column_types": F.lit(rows.schema.simpleString())}
+            receipts.append(rows.groupBy(*CALL).agg(*measures(rows.schema)).withColumns(about))
+        return stack(receipts)
 
     def _ownerless_rows(self) -> DataFrame:
-        ownerless = self._rows_of(self.source).where("service_id IS NULL").groupBy("table_name")
-        return ownerless.agg(F.expr("count(*) AS ownerless_rows"))
-
-    def _rows_of(self, tables: Source) -> DataFrame:
         rows = [literal_rows(self.landing.spark, [], "service_id STRING, table_name STRING")] + [
-            tables.read(name).selectExpr("service_id", f"'{name}' AS table_name")
+            self.source.read(name).selectExpr("service_id", f"'{name}' AS table_name")
             for name in sorted(self.tables)
         ]
-        return stack(rows)
+        ownerless = stack(rows).where("service_id IS NULL").groupBy("table_name")
+        return ownerless.agg(F.expr("count(*) AS ownerless_rows"))
 
 
 def _failed(entries: DataFrame, failure: str) -> DataFrame:

@@ -10,6 +10,7 @@ from nightload.operators.merges import stack
 from nightload.operators.runs import CALL, listings_of
 from nightload.schemas import SCHEMAS
 from nightload.session import concurrently
+from nightload.sources.claims import RunIdTaken, claim_run
 from nightload.sources.landing import REGISTRY, TABLE_LIST, require_complete
 from nightload.sources.layouts import BY_RUN
 from nightload.sources.literals import literal_rows
@@ -25,10 +26,6 @@ from nightload.sources.store import TableStore
 from nightload.specs import TableSpec
 
 
-class RunIdTaken(ValueError):
-    """A run id that belongs to another service."""
-
-
 def submit_run(
     extracted: TableStore, landing: TableStore, service_id: str, sync_id: int, at_utc: datetime
 ) -> None:
@@ -36,10 +33,11 @@ def submit_run(
 
     Each receipt is taken from the rows on their way into the files. The run is registered last, so
     a sync never sees it with only some of its tables. Submitting it again replaces it, but an id
-    that another service holds is refused before anything is written.
+    that another service holds, or is submitting just now, is refused before any row is written.
     """
     require_complete(extracted)
     _require_own_id(landing, service_id, sync_id)
+    claim_run(landing, service_id, sync_id)
     spark, call = landing.spark, {"service_id": service_id, "sync_id": sync_id}
     run = F.lit(sync_id).cast("bigint").alias("sync_id")
     listing = extracted.read(TABLE_LIST)

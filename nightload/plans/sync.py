@@ -88,7 +88,6 @@ class SyncJob:
         self.reports = reports or {}
         self.phases = list(phases)
         self.report_layout = report_layout
-        self._landed = LandedBatches(landing)
         self._loads = self.phases == [PRE_LOAD, POST_LOAD]
 
     def run(self, calls: DataFrame | None = None, registry: DataFrame | None = None) -> None:

@@ -7,10 +7,15 @@ import pytest
 
 from nightload.functions.checksums import checksum
 from nightload.plans import holds
+from nightload.plans.fleet import extract_fleet
 from nightload.plans.submit import RunIdTaken, land_batches, submit_run
 from nightload.plans.sync import run_sync
+from nightload.sources.claims import claim_run
+from nightload.sources.databases import FrameSource
 from nightload.sources.layouts import BY_RUN
+from nightload.sources.locations import Location
 from nightload.sources.receipts import read_receipts
+from nightload.sources.store import TableStore
 from nightload.specs import TableSpec
 from tests.support import (
     assert_rows,
@@ -18,6 +23,7 @@ from tests.support import (
     extract_of,
     frame,
     land,
+    manifest,
     open_refusals,
     open_shops,
     service_states,
@@ -102,3 +108,63 @@ def test_a_submitted_run_has_receipts_and_keeps_its_id(spark, landing, store, tm
 
     run_sync(landing, store)
     assert_rows(store.read("sales"), ("a", 41, 1), ("a", 41, 1))
+
+
+def test_damage_to_a_fleet_extract_holds_only_the_runs_that_it_hits(spark, landing, store):
+    shops, entries = ["whole", "empty", "lost", "altered"], {"table": "sales", "comment1": "-1"}
+    open_shops(store, *({"service_id": shop, "manifest": manifest(entries)} for shop in shops))
+    store.create("sales", frame(spark, SALES, *((shop, None, 0) for shop in shops)))
+    sent = [(shop, run, n) for run, shop in enumerate(shops) if shop != "empty" for n in (1, 2)]
+    source = FrameSource({"sales": frame(spark, SALES, *sent).drop("sync_id")})
+    runs = frame(
+        spark,
+        "service_id STRING, sync_id BIGINT, synced_at_utc TIMESTAMP_NTZ, run_date DATE",
+        *((shop, run, "2024-01-22T12:00:00", "2024-01-22") for run, shop in enumerate(shops)),
+    )
+    extract_fleet(store.read("services"), runs, source, landing)
+
+    # This damage is made up for the test.
+    landing.replace("sales", frame(spark, SALES, *sent[:2], ("altered", 3, 1), ("altered", 3, 5)))
+    Path(landing.location("sales").path, "table_part=0", "part-torn.parquet").write_bytes(b"PAR1")
+    run_sync(landing, store)
+    assert_rows(store.read("sales"), *sent[:2], ("lost", None, 0), ("altered", None, 0))
+    assert_rows(
+        open_refusals(store),
+        ("lost", 2, holds.COUNT_DIFFERS + "sales"),
+        ("altered", 3, holds.CONTENT_DIFFERS + "sales"),
+    )
+
+    extract_fleet(store.read("services"), runs, source, landing)
+    run_sync(landing, store)
+    assert_rows(store.read("sales"), *sent)
+    assert_rows(open_refusals(store))
+
+
+def test_an_id_is_refused_while_its_owner_is_still_writing(spark, landing, tmp_path, monkeypatch):
+    extracts = {
+        shop: extract_of(tmp_path / shop, "sales", frame(spark, "n INT", (n,)), "-1")
+        for n, shop in enumerate("ab")
+    }
+
+    def put_and_be_overtaken(*arguments) -> None:
+        monkeypatch.undo()
+        TableStore.put(*arguments)
+        with pytest.raises(RunIdTaken):
+            submit_run(extracts["b"], landing, "b", 41, datetime(2024, 1, 22))
+
+    monkeypatch.setattr(TableStore, "put", put_and_be_overtaken)
+    submit_run(extracts["a"], landing, "a", 41, datetime(2024, 1, 22))
+    assert_rows(landing.read("sales"), ("a", 41, 0))
+
+
+def test_of_two_claims_that_both_found_an_id_free_the_later_withdraws(landing, monkeypatch):
+    def be_overtaken_and_write(*arguments) -> None:
+        monkeypatch.undo()
+        claim_run(landing, "b", 41)
+        Location.write_text(*arguments)
+
+    monkeypatch.setattr(Location, "write_text", be_overtaken_and_write)
+    for _ in range(2):
+        with pytest.raises(RunIdTaken):
+            claim_run(landing, "a", 41)
+        claim_run(landing, "b", 41)
