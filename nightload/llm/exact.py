@@ -26,7 +26,8 @@ def exact_duplicates(
     share a hash are then compared byte for byte, so a collision can't merge two texts.
 
     Null and empty texts are equal. Rows without an id are left out, and of rows that repeat an id,
-    the greatest text stands for it.
+    the greatest text stands for it. Other columns are ignored whatever their names, and an empty
+    table has no groups.
 
     Returns:
         Per document: ``doc_id``, ``keep_id`` (the smallest id with that text), ``group_size``,

@@ -43,7 +43,8 @@ def plan_mix(
 
     A null source is a source like any other, and a source without a positive weight gives nothing.
     Null and empty texts have size 0. Rows without an id are left out, and of rows that repeat an
-    id, the greatest text and source stand for it.
+    id, the greatest text and source stand for it. Other columns are ignored whatever their names,
+    and an empty table makes an empty plan.
 
     Args:
         weights: A ``weight`` per ``source``. Several rows for a source add up.

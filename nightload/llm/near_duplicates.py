@@ -39,7 +39,8 @@ def near_duplicates(
 
     Every link is confirmed on the two whole sets, and a similarity equal to the threshold links.
     A null text, or one without words, has an empty set and links with nothing. Rows without an id
-    are left out, and of rows that repeat an id, the greatest text stands for it.
+    are left out, and of rows that repeat an id, the greatest text stands for it. Other columns are
+    ignored whatever their names, and an empty table has no groups.
 
     Returns:
         Per document: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links lead

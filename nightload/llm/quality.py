@@ -68,7 +68,8 @@ def quality_score(model: AdditiveModel, text_column: str = "text") -> Column:
     """The chance, from 0 to 1, that a row's whole text is good. Scoring shuffles nothing.
 
     Each row is scored by its text alone, so repeated rows get equal scores. A null text is scored
-    as an empty one, all of whose measures are 0.
+    as an empty one, all of whose measures are 0. Other columns, whatever their names, and an empty
+    table make no difference.
     """
 
     @F.arrow_udf("double")
