@@ -6,7 +6,8 @@ than "idiot", while "you are not an idiot" and "she said you are an idiot" weigh
 """
 
 from enum import IntEnum
-from functools import reduce
+from functools import partial, reduce
+from typing import NamedTuple
 
 from nightload.llm.transducers import Transducer
 
@@ -24,6 +25,7 @@ class Role(IntEnum):
     CLAUSE_END = 9
     LINE_END = 10
     MATCH = 11
+    THIRD_PARTY = 12
 
 
 # The words of each role in English, in lower case. Further insults are learned from labels.
@@ -32,7 +34,8 @@ ENGLISH = {
     " moron morons scum scumbag stupid",
     Role.INTENT: "gonna going i'll shall should we'll will",
     Role.VIOLENCE: "beat burn destroy hang hurt kill murder punch shoot stab strangle",
-    Role.TARGET: "her him them u ya you you're your yourself yourselves",
+    Role.TARGET: "u ya you you're your yourself yourselves",
+    Role.THIRD_PARTY: "her him them",
     Role.NEGATION: "ain't aren't don't hardly isn't never no nobody nor not wasn't won't wouldn't",
     Role.REPORT: "accused alleged called claimed claims quoted reported said says told wrote",
     Role.QUOTE: '" “ ” « »',
@@ -41,21 +44,37 @@ ENGLISH = {
     Role.LINE_END: "¶",
 }
 
-# How many tokens a word reaches over, and what it does to the weight of a match there.
+PEOPLE = (Role.TARGET, Role.THIRD_PARTY)
+# How many tokens a word reaches over.
 INTENT_REACH, OBJECT_REACH, TARGET_REACH, NEGATION_REACH = 4, 2, 4, 4
-THREAT, ANNOUNCED_THREAT, HEAPED_INSULT = 0.5, 3.0, 1.5
-AIMED, NEGATED, REPORTED = 2.0, 0.1, 0.15
 
 
-def abuse_grammar() -> Transducer:
+class Weights(NamedTuple):
+    """What each rule multiplies a match by. A bare insult weighs 1."""
+
+    threat: float = 0.5
+    announced_threat: float = 3.0
+    third_party_threat: float = 1.0
+    heaped_insult: float = 1.5
+    aimed: float = 2.0
+    negated: float = 0.1
+    reported: float = 0.15
+
+
+# With a prime for each rule, the weight of a match tells which rules it went through.
+RULE_PRIMES = Weights(2, 3, 5, 7, 11, 13, 17)
+
+
+def abuse_grammar(weights: Weights = Weights()) -> Transducer:
     parts = [
-        ((0, 0, THREAT), _threat),
+        ((0, 0, False), _threat),
         (False, _insult),
         (0, _target),
         (0, _negation),
         ((False, False), _reported_speech),
     ]
-    return reduce(Transducer.then, (Transducer.build(*part, len(Role)) for part in parts))
+    built = (Transducer.build(start, partial(step, weights), len(Role)) for start, step in parts)
+    return reduce(Transducer.then, built)
 
 
 def _fade(reach: int, role: int) -> int:
@@ -63,39 +82,41 @@ def _fade(reach: int, role: int) -> int:
     return 0 if role in (Role.PAUSE, Role.CLAUSE_END, Role.LINE_END) else max(reach - 1, 0)
 
 
-def _threat(state: tuple[int, int, float], role: int):
+def _threat(weights: Weights, state: tuple[int, int, bool], role: int):
     """Violence with a target, as in "kill you", which weighs more after "I will"."""
-    intent, violence, weight = state
-    if role == Role.TARGET and violence:
-        return (0, 0, THREAT), Role.MATCH, weight
+    intent, violence, announced = state
+    if role in PEOPLE and violence:
+        kind = weights.announced_threat if announced else weights.threat
+        victim = weights.third_party_threat if role == Role.THIRD_PARTY else 1.0
+        return (0, 0, False), Role.MATCH, kind * victim
     if role == Role.VIOLENCE:
-        return (intent, OBJECT_REACH, ANNOUNCED_THREAT if intent else THREAT), role, 1.0
+        return (intent, OBJECT_REACH, intent > 0), role, 1.0
     intent = INTENT_REACH if role == Role.INTENT else _fade(intent, role)
     violence = _fade(violence, role)
-    return (intent, violence, weight if violence else THREAT), role, 1.0
+    return (intent, violence, announced and violence > 0), role, 1.0
 
 
-def _insult(after_insult: bool, role: int):
+def _insult(weights: Weights, after_insult: bool, role: int):
     """An insult, which weighs more straight after another."""
     if role == Role.INSULT:
-        return True, Role.MATCH, HEAPED_INSULT if after_insult else 1.0
+        return True, Role.MATCH, weights.heaped_insult if after_insult else 1.0
     return False, role, 1.0
 
 
-def _target(reach: int, role: int):
-    weight = AIMED if reach and role == Role.MATCH else 1.0
-    return TARGET_REACH if role == Role.TARGET else _fade(reach, role), role, weight
+def _target(weights: Weights, reach: int, role: int):
+    weight = weights.aimed if reach and role == Role.MATCH else 1.0
+    return TARGET_REACH if role in PEOPLE else _fade(reach, role), role, weight
 
 
-def _negation(reach: int, role: int):
-    weight = NEGATED if reach and role == Role.MATCH else 1.0
+def _negation(weights: Weights, reach: int, role: int):
+    weight = weights.negated if reach and role == Role.MATCH else 1.0
     return NEGATION_REACH if role == Role.NEGATION else _fade(reach, role), role, weight
 
 
-def _reported_speech(state: tuple[bool, bool], role: int):
+def _reported_speech(weights: Weights, state: tuple[bool, bool], role: int):
     """The rest of a clause after "said", and what stands in quotation marks on one line."""
     reporting, quoting = state
-    weight = REPORTED if (reporting or quoting) and role == Role.MATCH else 1.0
+    weight = weights.reported if (reporting or quoting) and role == Role.MATCH else 1.0
     if role == Role.LINE_END:
         return (False, False), role, weight
     reporting = role == Role.REPORT or (reporting and role != Role.CLAUSE_END)

@@ -1,11 +1,12 @@
 """Score the toxicity of texts by the clauses that the grammar of insults and threats matches.
 
-Labels teach two things: which further words are insults, in whatever language, and how much
-matched weight makes a text toxic.
+Labels teach three things: which further words are insults, in whatever language, what each rule of
+the grammar weighs, and how much matched weight makes a text toxic.
 """
 
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field, replace
+from math import prod
 
 import numpy as np
 import pyarrow as pa
@@ -13,10 +14,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightload.llm.abuse_grammar import ENGLISH, Role, abuse_grammar
+from nightload.llm.abuse_grammar import ENGLISH, RULE_PRIMES, Role, Weights, abuse_grammar
 from nightload.llm.additive import sigmoid
 from nightload.llm.arrays import Words, by_size, run_offsets
 from nightload.llm.corpus import text_of
+from nightload.llm.grammar_fit import TRACE, Traces, fit_weights, log_odds_inputs
 from nightload.llm.steps import Steps
 from nightload.llm.transducers import Transducer
 
@@ -30,6 +32,8 @@ BLAME_ROUNDS, NEWTON_STEPS = 3, 50
 # Log odds without a match, per log of the matched weight, and per root of that weight per token.
 PRIOR = (-3.0, 5.0, 0.0)
 VERDICT = "score DOUBLE, matched_clauses INT, worst_clause STRING"
+# The weight that the grammar gives a match, and that of the word where it ends.
+Match = tuple[float, float]
 
 
 @dataclass(frozen=True)
@@ -40,41 +44,50 @@ class ToxicityModel:
         words: The words of each role, separated by spaces.
         insults: Further insults, each with a weight up to 1.
         coefficients: Turn the matches of a text into log odds; see ``PRIOR``.
+        weights: What each rule of the grammar multiplies a match by.
     """
 
     words: Mapping[Role, str] = field(default_factory=ENGLISH.copy)
     insults: Mapping[str, float] = field(default_factory=dict)
     coefficients: tuple[float, ...] = PRIOR
-    grammar: Transducer = field(default_factory=abuse_grammar, repr=False)
+    weights: Weights = Weights()
+    grammar: Transducer = field(init=False, repr=False)
+
+    def __post_init__(self):
+        object.__setattr__(self, "grammar", abuse_grammar(self.weights))
 
     def matches(self, texts: pa.Array) -> tuple[np.ndarray, list[list[tuple[float, str]]]]:
         """The inputs of the log odds for each text, and its matched clauses with their weights."""
-        tokens = tokenise(texts)
+        tokens, clauses = tokenise(texts), [[] for _ in range(len(texts))]
+        for owner, words, found in self.matched_clauses(tokens):
+            clauses[owner].append((sum(map(prod, found)), " ".join(words.to_pylist())))
+        matched = np.array([sum(weight for weight, _ in found) for found in clauses], float)
+        return log_odds_inputs(matched, tokens.counts), clauses
+
+    def matched_clauses(self, tokens: Words) -> Iterator[tuple[int, pa.Array, list[Match]]]:
+        """Each clause with a match: the number of its text, its tokens and its matches."""
         roles, weights = self._look_up(tokens.values)
         text_offsets = tokens.offsets
         lines = np.union1d(text_offsets, np.flatnonzero(roles == Role.LINE_END) + 1)
         # A line's end resets every transducer, so lines without a word of abuse can be passed over.
         abuse = np.flatnonzero((roles == Role.INSULT) | (roles == Role.VIOLENCE))
-        clauses = [[] for _ in range(len(texts))]
         for line in np.unique(np.searchsorted(lines, abuse, "right") - 1):
             span = slice(lines[line], lines[line + 1])
             owner = np.searchsorted(text_offsets, span.start, "right") - 1
-            clauses[owner] += self._clauses(tokens.values[span], roles[span], weights[span])
-        matched = np.array([sum(weight for weight, _ in found) for found in clauses], float)
-        density = np.sqrt(matched / tokens.counts.clip(1))
-        return np.column_stack([np.ones(len(texts)), np.log1p(matched), density]), clauses
+            for words, found in self._clauses(tokens.values[span], roles[span], weights[span]):
+                yield owner, words, found
 
     def _clauses(
         self, tokens: pa.Array, roles: np.ndarray, weights: np.ndarray
-    ) -> Iterator[tuple[float, str]]:
-        first, total = 0, 0.0
+    ) -> Iterator[tuple[pa.Array, list[Match]]]:
+        first, found = 0, []
         for place, (role, weight) in enumerate(self.grammar.run([*roles.tolist(), Role.LINE_END])):
-            if role == Role.MATCH:
-                total += weight * weights[place]
+            if role == Role.MATCH and weight * weights[place]:
+                found.append((weight, weights[place]))
             elif role in (Role.CLAUSE_END, Role.LINE_END):
-                if total:
-                    yield total, " ".join(tokens[first:place].to_pylist())
-                first, total = place + 1, 0.0
+                if found:
+                    yield tokens[first:place], found
+                first, found = place + 1, []
 
     def _look_up(self, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         lexicon = {word: (Role.INSULT, weight) for word, weight in self.insults.items()}
@@ -128,7 +141,9 @@ def fit_toxicity(examples: DataFrame, start: ToxicityModel | None = None) -> Tox
         examples = steps.save(examples)
         model = start or ToxicityModel()
         model = replace(model, insults={**model.insults, **_learn_insults(examples, steps)})
-        return replace(model, coefficients=_calibrate(examples, model))
+        traces = trace_examples(examples, model)
+    weights, coefficients = fit_weights(traces, model.weights, model.coefficients)
+    return replace(model, weights=weights, coefficients=coefficients)
 
 
 def _learn_insults(examples: DataFrame, steps: Steps) -> dict[str, float]:
@@ -186,21 +201,25 @@ def _blame(uses: DataFrame, steps: Steps) -> DataFrame:
     return blame
 
 
-def _calibrate(examples: DataFrame, model: ToxicityModel) -> tuple[float, ...]:
-    """Logistic regression on the examples' matches, drawn towards the present coefficients."""
+def trace_examples(examples: DataFrame, model: ToxicityModel) -> Traces:
+    """Run the grammar over the bounded sample once, and collect the rules behind each match."""
+    tracer = replace(model, weights=RULE_PRIMES)
 
-    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def trace(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches):
-            inputs = list(model.matches(batch["text"])[0])
-            yield batch.select(["doc_id", "label"]).append_column("inputs", pa.array(inputs))
-
-    sample = examples.mapInArrow(measure, "doc_id BIGINT, label INT, inputs ARRAY<DOUBLE>")
-    sample, prior = sample.toArrow().sort_by("doc_id"), np.array(model.coefficients)
-    inputs = pc.list_flatten(sample["inputs"]).to_numpy().reshape(-1, len(prior))
-    labels, fitted = sample["label"].to_numpy(), prior.copy()
-    for _ in range(NEWTON_STEPS):
-        expected = sigmoid(inputs @ fitted)
-        curvature = (inputs.T * expected * (1 - expected)) @ inputs + np.eye(len(prior))
-        step = np.linalg.solve(curvature, inputs.T @ (labels - expected) + prior - fitted)
-        fitted += step / max(1, np.abs(step).max())
-    return tuple(fitted.tolist())
+            tokens, matches = tokenise(batch["text"]), [[] for _ in range(len(batch))]
+            for owner, _, found in tracer.matched_clauses(tokens):
+                matches[owner] += found
+            rules = [[int(product) for product, _ in found] for found in matches]
+            strengths = [[strength for _, strength in found] for found in matches]
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"],
+                    "label": batch["label"],
+                    "tokens": pa.array(tokens.counts, pa.int64()),
+                    "rules": pa.array(rules, pa.list_(pa.int64())),
+                    "strengths": pa.array(strengths, pa.list_(pa.float64())),
+                }
+            )
+
+    return Traces.of(examples.mapInArrow(trace, TRACE).toArrow().sort_by("doc_id"))
