@@ -22,6 +22,11 @@ def build_session(
             "spark.sql.session.timeZone": "UTC",
             # Recording the Python call site of every column expression slows plan building.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # A sync generates more classes than the 100 that Spark keeps compiled by default.
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            # No job adds classes of its own, so executors can share generated code between
+            # sessions, and need not look up unknown class names over the network to compile it.
+            "spark.sql.artifact.isolation.enabled": "false",
             **(settings or {}),
         }
     )
