@@ -6,7 +6,7 @@ from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -78,12 +78,22 @@ class TableStore:
         return self.layout(name).partitions_of(with_types(rows, self.widened(name, rows.schema)))
 
     def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
-        """A table, or some of its folders. Parquet written by other tools is read as it is."""
+        """A table, or some of its folders. Parquet written by other tools is read as it is.
+
+        Only the wanted folders are listed, so the cost doesn't grow with the rest of the table.
+        """
         if not self.exists(name):
             return self._read_plain(name)
         if partitions is None:
             return self.scan(name)()
-        return self.read_where(name, self.layout(name).in_partitions(partitions))
+        table, stored = self.location(name), self._definition(name)
+        # A table without splits is one unit, and a stand-in keeps its folder names in columns.
+        if not stored.layout.split_by or self._home(name).path != table.path:
+            return self.read_where(name, stored.layout.in_partitions(partitions))
+        folders = (table / partition for partition in sorted(set(partitions)))
+        reader = self._tagged_reader(stored).option("basePath", table.path)
+        rows = reader.parquet(*(folder.path for folder in folders if folder.exists()))
+        return rows.selectExpr(*(f"`{column}`" for column in stored.schema.names))
 
     def read_where(self, name: str, wanted: Column) -> DataFrame:
         """The rows that meet a condition, which may use the layout's folder columns as text."""
@@ -105,10 +115,7 @@ class TableStore:
 
     def read_tagged(self, name: str) -> DataFrame:
         """A table with the folder columns that aren't its own, as text."""
-        stored = self._definition(name)
-        folders = [StructField(column, StringType()) for column in stored.layout.derived_columns]
-        reader = self.spark.read.schema(StructType(stored.schema.fields + folders))
-        return reader.parquet(self._home(name).path)
+        return self._tagged_reader(self._definition(name)).parquet(self._home(name).path)
 
     def load_numbers(self, name: str) -> list[int]:
         """The numbers of the loads that a table without splits was written in."""
@@ -308,6 +315,10 @@ class TableStore:
             raise ValueError(f"{name} is numbered by {own}, so it can't take a {other}")
         return layout
 
+    def _tagged_reader(self, stored: Definition) -> DataFrameReader:
+        folders = [StructField(column, StringType()) for column in stored.layout.derived_columns]
+        return self.spark.read.schema(StructType(stored.schema.fields + folders))
+
     def _read_plain(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.location(name).path)
 

@@ -185,3 +185,31 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def spoil_listing(store, name: str) -> None:
+    """Add a folder, made up for the test, that fails any listing of the whole table."""
+    (store.location(name) / "stray=1/rows.parquet").write_text("no rows")
+    with pytest.raises(PySparkException, match="CONFLICTING_PARTITION"):
+        store.read(name)
+
+
+@pytest.mark.parametrize("kind", ["value", "month", "text"])
+def test_reading_some_folders_lists_no_other(spark, store, kind):
+    wanted = [("2021-01-01", "a", -1), (None, None, None)]
+    rows = frame(spark, SCHEMA, *wanted, ("2021-02-01", "b", 2))
+    store.replace("t", rows, LAYOUTS[kind])
+    spoil_listing(store, "t")
+    folders = store.partitions_of("t", frame(spark, SCHEMA, *wanted, ("1999-01-01", "absent", 9)))
+    assert_rows(store.read("t", folders), *wanted)
+    assert_rows(store.read("t", []))
+    assert store.read("t", folders).dtypes == store.read("t", []).dtypes == rows.dtypes
+
+
+def test_an_upsert_lists_only_the_ranges_of_its_keys(spark, store):
+    store.replace("t", spark.range(400).selectExpr("id", "'old' AS value"), Layout.ranged("id"))
+    spoil_listing(store, "t")
+    changed = frame(spark, "id BIGINT, value STRING", (7, "new"))
+    tables.publish_upsert(store, "t", changed, ["id"], [])
+    own_range = store.read("t", store.partitions_of("t", changed))
+    assert_rows(own_range.where("id IN (7, 8)"), (7, "new"), (8, "old"))
