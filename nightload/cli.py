@@ -23,6 +23,7 @@ from nightload.plans.fleet import extract_fleet
 from nightload.plans.relayout import balance_table, refresh_habits, relayout
 from nightload.plans.reporting_dates import expose_reporting_dates
 from nightload.plans.run_files import load_run_files
+from nightload.plans.seals import seal_runs
 from nightload.plans.settings import change_settings, set_zone
 from nightload.plans.setup import SETTINGS_TABLES, build_calendar, initial_load, install
 from nightload.plans.submit import submit_run
@@ -168,6 +169,10 @@ class Commands:
         stores = self._store("landing"), self._store("warehouse")
         recover_refused(*stores, self._tables(), self._reports())
 
+    def seal(self) -> None:
+        """Declare one run's CSV files complete, so that lost or damaged ones hold the run."""
+        seal_runs(self._store("landing"), self._call())
+
     def pre_load(self) -> DataFrame:
         """Clear the rows that one run is about to re-send."""
         pre_load(self._store("landing"), self._store("warehouse"), self._tables(), self._call())
@@ -273,6 +278,7 @@ COMMANDS = {
     Commands.load_files: "files schema landing table",
     Commands.sync: "landing warehouse tables report",
     Commands.recover: "landing warehouse tables report",
+    Commands.seal: "landing service-id sync-id",
     Commands.pre_load: "landing warehouse tables service-id sync-id output",
     Commands.load_run: "landing warehouse tables service-id sync-id output",
     Commands.post_load: "landing warehouse report service-id sync-id output",

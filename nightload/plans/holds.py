@@ -12,6 +12,7 @@ from nightload.operators.runs import OK
 
 HELD = "held: "
 BEHIND_HELD = f"{HELD}an earlier run is held"
+NOT_SEALED = f"{HELD}the files are not sealed"
 # These are followed by the table's name.
 NO_RANGE = f"{HELD}no date or period columns are set for "
 KEY_CONFLICT = f"{HELD}the declared key is not the one set for "
@@ -21,6 +22,7 @@ NAME_TAKEN = f"{HELD}the warehouse has a table of its own called "
 BATCH_MISSING = f"{HELD}batch missing for "
 NO_RECEIPT = f"{HELD}no receipt for "
 COUNT_DIFFERS = f"{HELD}row count differs for "
+LINES_DIFFER = f"{HELD}line count differs for "
 CONTENT_DIFFERS = f"{HELD}content differs for "
 
 IS_HELD = f"startswith(outcome, '{HELD}')"

@@ -49,6 +49,7 @@ from nightload.plans.holds import IS_HELD
 from nightload.plans.progress import FINISHED, STAGED, Progress
 from nightload.plans.report_hooks import Report, rebuild_reports
 from nightload.plans.reporting_dates import LOAD_HISTORY, refresh_named_periods
+from nightload.plans.seals import hold_broken_seals
 from nightload.plans.staging import Staging
 from nightload.session import concurrently, configure
 from nightload.sources.landing import REGISTRY, TABLE_LIST, require_complete
@@ -187,6 +188,8 @@ class SyncJob:
             log = messages_of(warehouse, judged)
             held = _still_held(refused, runs).join(judged, CALL, "left_anti")
             judged = unsettled(judged, log, self.phases)
+        if not self._loads:
+            judged = hold_broken_seals(judged, self.landing, scratch)
         if PRE_LOAD not in self.phases:
             return Admitted(judged, [])
 

@@ -7,6 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nightload.functions.checksums import row_hash
 from nightload.functions.dates import utc_wall_clock
 
 # UTF-8 with a header and doubled quotes. Null is written as nothing and empty text as "".
@@ -59,6 +60,23 @@ def check_headers(spark: SparkSession, paths: Sequence[str], columns: Sequence[s
     )
 
 
+def measure_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Per ``file_name`` that isn't empty, the ``lines`` below its header and their ``checksum``.
+
+    Nothing is parsed, so a large file is shared between tasks and a damaged one is still measured.
+    """
+    text = spark.read.text(_literal(paths), lineSep="\n")
+    in_first_block = F.expr("_metadata.file_block_start = 0")
+    hashed = text.select(
+        F.expr("_metadata.file_path AS file_name"),
+        F.when(in_first_block, F.monotonically_increasing_id()).alias("no"),
+        row_hash(text.schema).alias("hash"),
+    )
+    return hashed.groupBy("file_name").agg(
+        F.expr("count(*) - 1 AS lines"), F.expr("sum(hash) - min_by(hash, no) AS checksum")
+    )
+
+
 def read_csv(
     spark: SparkSession, paths: Sequence[str], columns: Sequence[str], line_end: str = "\n"
 ) -> DataFrame:
