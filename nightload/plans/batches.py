@@ -22,8 +22,13 @@ from nightload.sources.receipts import keeps_receipts, read_receipts
 from nightload.sources.scratch import Scratch
 from nightload.sources.store import TableStore
 
-# What Spark's errors say when files disagree in their types, or one of them is damaged.
-SIGNS_OF_ODD_FILES = ("CANNOT_MERGE", "CANNOT_READ_FILE_FOOTER", "ChecksumException")
+# What Spark's errors say when files disagree in their types, or are damaged.
+SIGNS_OF_ODD_FILES = (
+    "CANNOT_MERGE",
+    "CANNOT_READ_FILE_FOOTER",
+    "ChecksumException",
+    "UNABLE_TO_INFER_SCHEMA",
+)
 
 
 @dataclass(frozen=True)
@@ -32,8 +37,8 @@ class Batches:
 
     Attributes:
         parts: The rows, apart by the columns and types that they came with.
-        folders: Where each run lands in a folder of its own, the ``sync_id`` of those found. Where
-            runs with receipts share their files, all count as found.
+        folders: Where runs land in folders of their own or in bundles, the ``sync_id`` of those
+            found. Where runs with receipts share a plain table, all count as found.
         receipts: The senders' receipts for these runs, if the landing area keeps any.
     """
 
@@ -55,24 +60,48 @@ class LandedBatches:
         self.tables = replicated_tables(landing, landing.names())
         by_run = filter(self._is_by_run, self.tables)
         self._folders = {name: set(landing.load_numbers(name)) for name in by_run}
+        self._bundled = [name for name in self._folders if landing.bundles(name).exist()]
 
-    def unseen(self, waiting: DataFrame, warehouse: TableStore) -> list[DataFrame]:
+    def unseen(
+        self, waiting: DataFrame, warehouse: TableStore, scratch: Scratch
+    ) -> list[DataFrame]:
         """Both ids of at least the landed rows whose run is neither ``waiting`` nor logged."""
         found = [self._read_whole(name) for name in self.tables if name not in self._folders]
         if not self._folders:
             return found
-        runs = self._runs(set().union(*self._folders.values())).join(waiting, "sync_id", "anti")
-        if warehouse.exists(AUDIT_CALLS):
-            runs = runs.join(messages_of(warehouse, runs), "sync_id", "left_anti")
-        unknown = {row.sync_id for row in runs.collect()}
-        for name, numbers in self._folders.items():
+
+        def unknown_of(runs: DataFrame) -> DataFrame:
+            runs = runs.join(waiting, "sync_id", "left_anti")
+            if warehouse.exists(AUDIT_CALLS):
+                return runs.join(messages_of(warehouse, runs), "sync_id", "left_anti")
+            return runs
+
+        def ids_in(*paths: str) -> DataFrame:
             reader = self.landing.spark.read.schema("service_id STRING, sync_id BIGINT")
-            if paths := self._paths(name, numbers & unknown):
-                found.append(_batch_rows(reader.options(ignoreCorruptFiles=True).parquet(*paths)))
+            return _batch_rows(reader.options(ignoreCorruptFiles=True).parquet(*paths))
+
+        if in_folders := set().union(*self._folders.values()):
+            unknown = {row.sync_id for row in unknown_of(self._runs(in_folders)).collect()}
+            for name, numbers in self._folders.items():
+                if paths := self._paths(name, numbers & unknown):
+                    found.append(ids_in(*paths))
+        if self._bundled:
+            logs = (
+                self.landing.bundles(name).current().withColumn("table_name", F.lit(name))
+                for name in self._bundled
+            )
+            entries = scratch.save(unknown_of(stack(logs)))
+            for name in self._bundled:
+                bundles = self.landing.bundles(name)
+                listed = entries.where(F.col("table_name") == name)
+                for number in bundles.numbers(listed):
+                    ids = ids_in(bundles.location(number).path).distinct()
+                    own = listed.where(F.col("bundle") == number)
+                    found.append(ids.join(own, "sync_id", "left_semi"))
         return found
 
     def read(self, runs: DataFrame, scratch: Scratch) -> dict[str, Batches]:
-        """The batches of each table. The ids of the runs are collected to name their folders."""
+        """The batches of each table. Only the ids of runs that have a folder are collected."""
         spark, receipts = self.landing.spark, None
         if self._folders or self._shared:
             runs = scratch.save(runs.select(*CALL))
@@ -111,11 +140,38 @@ class LandedBatches:
     def _read_runs(
         self, name: str, runs: DataFrame, receipts: DataFrame | None, scratch: Scratch
     ) -> Batches:
-        """Copy the runs' many small files once, so that what is checked is also what is loaded."""
+        """Copy the runs' files once, so that what is checked is also what is loaded."""
+        if receipts is not None:
+            receipts = receipts.where(F.col("table_name") == name)
+        if name not in self._bundled:
+            return self._read_folders(name, runs, receipts, scratch)
+        bundles, parts = self.landing.bundles(name), []
+        wanted = scratch.save(bundles.current().join(runs, "sync_id", "left_semi"))
+        numbers = bundles.numbers(wanted)
+        is_opened = F.col("bundle").isin(numbers)
+        others = bundles.entries().where(is_opened).join(wanted, wanted.columns, "left_anti")
+        others = scratch.save(others)
+        for number in numbers:
+            rows = self._try_read([bundles.location(number).path], receipts is not None)
+            if rows is not None:
+                rows = _batch_rows(rows)
+                own = rows.join(others.where(F.col("bundle") == number), "sync_id", "left_anti")
+                parts.append(scratch.save(own.to(rows.schema)))
+            elif receipts is None:
+                is_opened &= F.col("bundle") != number
+        rest = self._read_folders(name, runs.join(wanted, "sync_id", "anti"), receipts, scratch)
+        found = rest.folders.union(wanted.where(is_opened).select("sync_id"))
+        return Batches([*parts, *rest.parts], found, receipts)
+
+    def _read_folders(
+        self, name: str, runs: DataFrame, receipts: DataFrame | None, scratch: Scratch
+    ) -> Batches:
+        if not self._folders[name]:
+            return Batches([], self._runs([]), receipts)
+        runs = runs.join(self._runs(self._folders[name]), "sync_id", "left_semi")
         if receipts is None:
             runs = runs.withColumn("column_types", F.lit(""))
         else:
-            receipts = receipts.where(F.col("table_name") == name)
             runs = runs.join(receipts, CALL, "left")
         per_run = runs.groupBy("sync_id").agg(F.max("column_types").alias("column_types"))
         parts, found = [], set()
@@ -139,16 +195,20 @@ class LandedBatches:
         """
         if not numbers:
             return []
+        if (rows := self._try_read(self._paths(name, numbers), is_checked)) is not None:
+            return [(numbers, rows)]
+        halves = (numbers[: len(numbers) // 2], numbers[len(numbers) // 2 :]) if numbers[1:] else ()
+        return [part for half in halves for part in self._open(name, half, is_checked)]
+
+    def _try_read(self, paths: Sequence[str], is_checked: bool) -> DataFrame | None:
+        """The rows of some folders, or None if their files don't give one set of types."""
         reader = self.landing.spark.read.options(mergeSchema=True, ignoreCorruptFiles=is_checked)
         try:
-            return [(numbers, reader.parquet(*self._paths(name, numbers)))]
+            return reader.parquet(*paths)
         except (PySparkException, Py4JJavaError) as error:
-            if "UNABLE_TO_INFER_SCHEMA" in str(error):
-                return []
             if not any(sign in str(error) for sign in SIGNS_OF_ODD_FILES):
                 raise
-        halves = (numbers[: len(numbers) // 2], numbers[len(numbers) // 2 :]) if numbers[1:] else ()
-        return [part for half in halves for part in self._open(name, half, is_checked)]
+        return None
 
     def _paths(self, name: str, numbers: Iterable[int]) -> list[str]:
         return [(self.landing.location(name) / f"{FOLDER}={number}").path for number in numbers]

@@ -1,4 +1,4 @@
-"""Hand batches over to a sync's landing area: a folder per run and table, each with a receipt."""
+"""Hand batches over to a sync's landing area: one per run and table, each with a receipt."""
 
 from datetime import datetime
 from functools import partial
@@ -70,11 +70,14 @@ def land_batches(
         The rows that were refused, because the registry doesn't give their run id to their service.
     """
     registry = landing.read(REGISTRY).select(*CALL).distinct()
-    own = rows.join(registry, CALL, "left_semi")
     listed = listings_of(landing.read(TABLE_LIST), table.listed_names)
     expected = registry.join(runs, CALL, "left_semi").join(listed, "sync_id", "left_semi")
     with Scratch(landing.spark) as scratch:
-        measured = own.groupBy(*CALL).agg(*measures(own.schema))
+        # Judging the batches by their measures spares their rows a shuffle.
+        sent = scratch.save(rows.groupBy(*CALL).agg(*measures(rows.schema)))
+        intruders = scratch.save(sent.select(*CALL).join(registry, CALL, "left_anti"))
+        own = rows.dropna(subset=CALL).join(intruders, CALL, "left_anti")
+        measured = sent.join(registry, CALL, "left_semi")
         receipts = scratch.save(expected.join(measured, CALL, "full").fillna({"row_count": 0}))
         landing.put_runs(table.name, own, receipts.where("row_count = 0"))
         types = F.lit(own.schema.simpleString())

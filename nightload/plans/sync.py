@@ -178,7 +178,7 @@ class SyncJob:
         has_log, landed = summarise(warehouse), LandedBatches(self.landing) if self._loads else None
         if calls is None:
             waiting = runs.where(f"service_id IS NOT NULL AND {NOT_APPLIED}")
-            unseen = landed.unseen(waiting, warehouse) if landed else []
+            unseen = landed.unseen(waiting, warehouse, scratch) if landed else []
             calls = stack(rows.select(*CALL) for rows in [waiting, *unseen])
         if has_log:
             runs = with_logged_state(runs, warehouse)

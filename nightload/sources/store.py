@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from nightload.session import concurrently
+from nightload.sources.bundles import Bundles
 from nightload.sources.definitions import DEFINITION_FILE, OWN_FOLDER, Definition
 from nightload.sources.layouts import BY_RUN, FOLDER, Layout
 from nightload.sources.locations import Location
 from nightload.sources.widening import ColumnConflict, with_types
 
 MAX_ROWS_PER_FILE = 5_000_000
+# More runs than this, landed at once, share their files.
+MAX_RUN_FOLDERS = 32
 SUFFIX = ".parquet"
 STAND_INS = "_stand_ins"
 
@@ -123,7 +126,9 @@ class TableStore:
         return [int(number) for column, _, number in folders if column == FOLDER]
 
     def read_loads(self, name: str, numbers: Collection[int]) -> DataFrame:
-        """The loads that were ``put`` under these numbers. No other load's files are listed."""
+        """The loads that were ``put`` under these numbers. Without bundles, no other is listed."""
+        if self.bundles(name).exist():
+            return self.read_where(name, F.col(FOLDER).isin([str(number) for number in numbers]))
         present = sorted(set(numbers).intersection(self.load_numbers(name)))
         paths = ((self.location(name) / f"{FOLDER}={number}").path for number in present)
         return self.spark.read.schema(self.schema(name)).parquet(*paths)
@@ -262,18 +267,26 @@ class TableStore:
         """
         definition = self._with_load(name, rows.schema, numbered_by)
         self._write_folder(name, f"{FOLDER}={load_no:d}", rows)
+        if numbered_by == BY_RUN:
+            self.bundles(name).supersede(self.spark.range(1).withColumn("sync_id", F.lit(load_no)))
         definition.write(self.location(name))
 
     def put_runs(self, name: str, rows: DataFrame, empty_runs: DataFrame) -> None:
         """``put`` the rows of many runs under their ``sync_id``, all in one write.
 
-        Spark makes no folder without a row, so each of the ``empty_runs`` gets one of nulls.
+        A few runs get a folder each, and more make one bundle. Spark makes no folder without a row,
+        so in the first case each of the ``empty_runs`` gets one of nulls.
         """
         definition = self._with_load(name, rows.schema, BY_RUN)
         tagged = rows.withColumn(FOLDER, F.col("sync_id")).unionByName(
             empty_runs.select(F.col("sync_id").alias(FOLDER)), allowMissingColumns=True
         )
-        self._overwrite_folders(name, tagged.hint("rebalance", FOLDER), definition.layout)
+        runs = tagged.select(F.col(FOLDER).alias("sync_id")).distinct()
+        if runs.count() > MAX_RUN_FOLDERS:
+            self.bundles(name).add(rows, empty_runs)
+        else:
+            self._overwrite_folders(name, tagged.hint("rebalance", FOLDER), definition.layout)
+            self.bundles(name).supersede(runs)
         definition.write(self.location(name))
 
     def _with_load(self, name: str, schema: StructType, numbered_by: str) -> Definition:
