@@ -7,6 +7,7 @@ fit its table.
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from nightload.plans.holds import (
 )
 from nightload.plans.inspection import Fit, delivery_faults, fit_columns
 from nightload.plans.tables import quarantine_of
+from nightload.session import concurrently
 from nightload.sources.scratch import Scratch
 from nightload.sources.store import TableStore
 from nightload.specs import TableSpec
@@ -95,9 +97,13 @@ class Admission:
             listings = scratch.save(_first_listings(judged.where(ACCEPTED), listed))
             faults.append(listings.select(*CALL, self._fault().alias("fault")))
             faults += [_cascade_faults(table, listings) for table in self.offered if table.cascade]
-        for table, batches, runs in self._landed(judged, run_tables):
-            if batches.folders is not None:
-                faults.append(delivery_faults(table.name, batches, runs))
+        checks = [
+            delivery_faults(table.name, batches, runs).where("fault IS NOT NULL")
+            for table, batches, runs in self._landed(judged, run_tables)
+            if batches.folders is not None
+        ]
+        # Saved apart, so that no task holds the joins of all tables at once.
+        faults += concurrently(scratch.spark, [partial(scratch.save, found) for found in checks])
         # A held run's types are no longer in anyone's way, so the rest is fitted again.
         while True:
             if faults:
