@@ -2,9 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# The most 64-bit words in the Bloom filter of ``sift``.
+SIEVE_WORDS = 1 << 19
+
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Join on equally named columns, with null matching null."""
@@ -13,6 +16,30 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(aliases), F.expr(same), how).drop(*aliases.values())
 
 
+def sift(rows: DataFrame, key: Sequence[Column], keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Divide rows, without a shuffle, into those whose ``key`` may be in ``keys`` and the rest.
+
+    No row of the rest is, with null matching null. Only a Bloom filter of bounded size is
+    broadcast, so more keys just let more rows through to the exact join that has to follow.
+    """
+
+    def place(values: Sequence[Column]) -> tuple[Column, Column]:
+        hashed = F.xxhash64(*values)
+        first, second = (
+            F.call_function("shiftleft", F.expr("1L"), F.pmod(part, 64).cast("int"))
+            for part in (hashed, F.shiftright(hashed, 6))
+        )
+        return F.pmod(F.shiftright(hashed, 12), SIEVE_WORDS), first.bitwiseOR(second)
+
+    word, bits = place([F.col(f"`{name}`") for name in keys.columns])
+    sieve = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    # Equal values of different types hash differently.
+    word, bits = place([value.cast(field.dataType) for value, field in zip(key, keys.schema)])
+    tested = rows.join(F.broadcast(sieve), word == F.col("_word"), "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return tested.where(passes).drop(*sieve.columns), tested.where(~passes).drop(*sieve.columns)
+
+
 def as_of_join(
     rows: DataFrame, marks: DataFrame, on: Sequence[str], at: str, mark: str, forward: bool
 ) -> DataFrame:

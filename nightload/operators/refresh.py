@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightload.functions.policies import in_window, since_last_month, since_last_year
-from nightload.operators.joins import null_safe_join
+from nightload.operators.joins import null_safe_join, sift
 from nightload.operators.merges import greatest_per_key, has_null, stack, upsert
 from nightload.operators.parents import key_turnover, parents_in_window
 from nightload.operators.runs import CALL, OK
@@ -42,11 +42,15 @@ class Refreshed:
         changes: Where rows went or came, from the coarsest and cheapest account to the rows
             themselves.
         rewritten: Given the stored rows of all folders that change, their new rows.
+        divided: If set, a ``rewritten`` for large tables that shuffles few rows. It takes the
+            stored rows in two parts. Of the new rows, it returns first some of the first part that
+            are still in their order, and then all others.
     """
 
     stored: DataFrame
     changes: Callable[[], Iterator[DataFrame]]
     rewritten: Callable[[DataFrame], DataFrame]
+    divided: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]] | None = None
 
     @property
     def rows(self) -> DataFrame:
@@ -61,7 +65,8 @@ class TableRefresh:
     """One table's stored rows and landed batches, with the runs to apply.
 
     ``policies`` has one row per run and listed table, as ``run_policies`` gives them. A refresh
-    that ``resumes`` partly loaded runs lets none of them purge what it has loaded itself.
+    that ``resumes`` partly loaded runs lets none of them purge what it has loaded itself. A batch
+    that is ``screened`` has only the rows in which ``screen`` found no fault.
     """
 
     def __init__(
@@ -71,9 +76,11 @@ class TableRefresh:
         batch: DataFrame,
         policies: DataFrame,
         resumes: bool = False,
+        screened: bool = False,
     ):
         self.table = table
         self.resumes = resumes
+        self.screened = screened
         self.stored = _as_stored(stored)
         self.batch = batch
         if table.name_column:
@@ -86,13 +93,19 @@ class TableRefresh:
 
     def refused(self, calls: DataFrame) -> DataFrame:
         """The batch rows of the validated ``calls`` that aren't loaded, with their ``reason``."""
-        judged = self.batch.join(calls.selectExpr(*CALL, "outcome AS _outcome"), CALL).join(
-            self.policies, [*self.table.scope, "sync_id"], "left"
-        )
-        run_fault = f"""CASE WHEN _outcome <> '{OK}' THEN _outcome
-                             WHEN _mode IS NULL THEN '{NOT_LISTED}' END"""
-        reason = F.coalesce(F.expr(run_fault), self._row_fault).alias("reason")
-        return judged.select(*self.batch.columns, reason).where("reason IS NOT NULL")
+        return refused_rows(self._with_fault(self.batch), calls)
+
+    def screen(self) -> DataFrame:
+        """The batch rows, with the ``_fault`` of those that aren't loaded.
+
+        Where whole slices can be judged, the rows of the sound ones aren't shuffled.
+        """
+        if not self._slice:
+            return self._with_fault(self.batch)
+        key = [*self._slice, F.col("sync_id")]
+        judged = self._with_fault(self.batch.select(*key).distinct())
+        suspect, sound = sift(self.batch, key, judged.where("_fault IS NOT NULL").drop("_fault"))
+        return stack([self._with_fault(suspect), sound])
 
     def loads(self, *columns: str) -> DataFrame:
         """The runs that load at least one row, with those rows' values of further ``columns``."""
@@ -153,6 +166,7 @@ class TableRefresh:
             turnover: For a child table that cascades, that of its parent.
         """
         table, slices, purges = self.table, None, []
+        delivered_by = "greatest(_run, sync_id)" if self.resumes else "_run"
         exposed = self.stored if in_reach is None else _as_stored(in_reach)
         if self._range_columns:
             rows = stack([exposed, self._admitted])
@@ -180,7 +194,6 @@ class TableRefresh:
             return with_purges(stack([stored, self._admitted]))
 
         def survivors(judged: DataFrame) -> DataFrame:
-            delivered_by = "greatest(_run, sync_id)" if self.resumes else "_run"
             return judged.where(f"{delivered_by} >= _purged_by").select(*columns)
 
         def changes() -> Iterator[DataFrame]:
@@ -190,7 +203,7 @@ class TableRefresh:
                 gone = [null_safe_join(exposed, p, p.columns[:-1], "left_semi") for p in purges]
             else:
                 yield slices.select(*table.scope)
-                if not table.key and len(table.date_columns) < 2:
+                if self._slice:
                     yield slices.drop("sync_id").toDF(*table.scope, *self._range_columns)
                 gone = [with_purges(exposed).where("_run < _purged_by")]
             if table.key:
@@ -199,16 +212,50 @@ class TableRefresh:
                 gone.append(self.stored.join(self._admitted.select(*key), key, "left_semi"))
             yield stack([*gone, self._admitted]).select(*columns)
 
+        def rewritten(part: DataFrame) -> DataFrame:
+            return survivors(judge(_as_stored(part)))
+
+        def divided(ordered: DataFrame, others: DataFrame) -> tuple[DataFrame, DataFrame]:
+            # What one run brought to one slice stays or goes together. One filter finds the rows
+            # that surely stay, a second those that surely go, and only the rest are joined.
+            parts = _as_stored(ordered), stack([_as_stored(others), self._admitted])
+            key = [*self._slice, F.expr(f"{delivered_by} AS _run")]
+            groups = stack(parts).select(*key).distinct()
+            stays = F.expr("_run >= _purged_by AS _stays")
+            fates = scratch.save(with_purges(groups).select(*groups.columns, stays))
+            going, staying = (fates.where(f).drop("_stays") for f in ("NOT _stays", "_stays"))
+            mistaken, _ = sift(staying, list(map(F.col, staying.columns)), going)
+            suspects, (in_order, moved) = zip(*(sift(part, key, going) for part in parts))
+            doubtful, _ = sift(stack(suspects), key, mistaken)
+            rest = stack([survivors(with_purges(doubtful)), moved.drop("_run")])
+            return in_order.drop("_run"), rest
+
         columns = stack([self.stored, self._admitted]).drop("_run").columns
-        return Refreshed(self.stored, changes, lambda part: survivors(judge(_as_stored(part))))
+        return Refreshed(self.stored, changes, rewritten, divided if self._slice else None)
 
     @property
     def _range_columns(self) -> tuple[str, ...]:
         return self.table.date_columns or self.table.period_columns
 
+    @property
+    def _slice(self) -> list[Column]:
+        """A row's service and day or period, if only they and its run decide whether it stays."""
+        table = self.table
+        if table.key or len(table.date_columns) > 1 or not self._range_columns:
+            return []
+        days = (F.to_date(name).alias(name) for name in table.date_columns)
+        return [*map(F.col, table.scope), *days, *map(F.col, table.period_columns)]
+
+    def _with_fault(self, rows: DataFrame) -> DataFrame:
+        listed = rows.join(self.policies, [*self.table.scope, "sync_id"], "left")
+        fault = F.when(F.isnull("_mode"), NOT_LISTED).otherwise(self._row_fault)
+        return listed.select(*rows.columns, fault.alias("_fault"))
+
     @cached_property
     def _admitted(self) -> DataFrame:
         """The batch rows that their runs load, with the ``_run`` that delivers each."""
+        if self.screened:
+            return self.batch.withColumn("_run", F.col("sync_id"))
         listed = self.batch.join(self.policies, [*self.table.scope, "sync_id"])
         admitted = listed.where(self._row_fault.isNull())
         return admitted.select(*self.batch.columns, F.expr("sync_id AS _run"))
@@ -269,6 +316,14 @@ class TableRefresh:
         return stack(cleared).dropna()
 
 
+def refused_rows(screened: DataFrame, calls: DataFrame) -> DataFrame:
+    """The screened rows of the validated ``calls`` that aren't loaded, with their ``reason``."""
+    outcomes = calls.selectExpr(*CALL, "outcome AS _outcome")
+    reason = F.expr(f"if(_outcome <> '{OK}', _outcome, _fault) AS reason")
+    faulty = screened.where("_fault IS NOT NULL").join(outcomes, CALL)
+    return faulty.select(*screened.drop("_fault").columns, reason)
+
+
 def _as_stored(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_run", F.lit(BEFORE_ALL_RUNS))
 

@@ -6,9 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightload.operators.joins import sift
 from nightload.operators.merges import stack
-from nightload.operators.refresh import TableRefresh
-from nightload.operators.runs import ACCEPTED, run_policies
+from nightload.operators.refresh import Refreshed, TableRefresh, refused_rows
+from nightload.operators.runs import ACCEPTED, CALL, run_policies
 from nightload.plans.admission import Admitted
 from nightload.plans.holds import IS_HELD
 from nightload.plans.progress import Progress
@@ -35,6 +36,9 @@ class Staging:
         concurrently(warehouse.spark, [partial(self._create, table) for table in admitted.tables])
         self.tables = {t.name: t for t in admitted.tables if warehouse.location(t.name).exists()}
         self._stored = {name: warehouse.scan(name) for name in self.tables}
+        self._settled = admitted.calls.where(f"NOT {IS_HELD}")
+        screenings = {table.name: partial(self._screen, table) for table in admitted.tables}
+        self._screened = dict(zip(screenings, concurrently(warehouse.spark, screenings.values())))
 
     def stage(self) -> dict[str, list[str]]:
         """Stage all tables and quarantine their refused rows. Returns the folders that change."""
@@ -52,9 +56,9 @@ class Staging:
     def loads(self) -> DataFrame | None:
         """Each run and ``table_name`` that loads at least one row; None if no table can."""
         loads = [
-            self.judge(table, part).loads().withColumn("table_name", F.lit(name))
-            for name, table in self.tables.items()
-            for part in self.admitted.loadable.get(name, [])
+            rows.select(*CALL).distinct().withColumn("table_name", F.lit(name))
+            for name in self.tables
+            for rows in self._loaded(name)
         ]
         return stack(loads) if loads else None
 
@@ -69,10 +73,24 @@ class Staging:
             first = stack(parts)
             self.warehouse.create(table.name, first.limit(0), table.layout.fitted(first))
 
+    def _screen(self, table: TableSpec) -> list[DataFrame]:
+        """Join each loadable part to its policies once, for all the steps that need its rows."""
+        parts = map(self._without_other_runs, self.admitted.loadable.get(table.name, []))
+        return [self.scratch.save(self.judge(table, part).screen()) for part in parts]
+
+    def _without_other_runs(self, part: DataFrame) -> DataFrame:
+        """Drop nearly all rows of the runs that the job doesn't settle, before any shuffle."""
+        return sift(part, list(map(F.col, CALL)), self._settled.select(*CALL))[0]
+
+    def _loaded(self, name: str) -> list[DataFrame]:
+        parts = self._screened.get(name, [])
+        return [rows.where("_fault IS NULL").drop("_fault") for rows in parts]
+
     def _refresh(self, table: TableSpec) -> TableRefresh:
         stored = (self._stored.get(table.name) or self.warehouse.scan(table.name))()
-        batch = stack([stored.limit(0), *self.admitted.loadable.get(table.name, [])])
-        return TableRefresh(table, stored, batch, self.policies, self.admitted.resumes)
+        batch = stack([stored.limit(0), *self._loaded(table.name)])
+        resumes = self.admitted.resumes
+        return TableRefresh(table, stored, batch, self.policies, resumes, screened=True)
 
     def _stage_table(self, table: TableSpec, turnovers: dict[str, DataFrame]) -> list[str]:
         refresh, read = self._refresh(table), self._stored[table.name]
@@ -89,21 +107,34 @@ class Staging:
             # Only where the settings don't give the names that runs list the table by.
             raise IncompleteExtract(f"runs list {table.name}, but the landing area lacks it")
         if folders:
-            rows = refreshed.rewritten(read(layout.in_partitions(folders)))
-            self.progress.stage(f"table-{table.name}", layout.arrange(rows))
+            rows = self._arranged(table.name, refreshed, folders)
+            self.progress.stage(f"table-{table.name}", rows)
         return sorted(folders)
 
+    def _arranged(self, name: str, refreshed: Refreshed, folders: set[str]) -> DataFrame:
+        """The folders' new rows. Those that lie together and are sure to stay aren't shuffled."""
+        layout, read = self.warehouse.layout(name), self._stored[name]
+        compact = set()
+        if refreshed.divided and layout.split_by and not layout.clustered:
+            compact = folders & self.warehouse.compact_folders(name)
+        if not compact:
+            return layout.arrange(refreshed.rewritten(read(layout.in_partitions(folders))))
+        parts = (read(layout.in_partitions(some)) for some in (compact, folders - compact))
+        in_place, moved = refreshed.divided(*parts)
+        return stack([layout.arrange(moved), layout.tag(in_place)])
+
     def _quarantine(self, table: TableSpec) -> None:
-        settled = self.admitted.calls.where(f"NOT {IS_HELD}")
         loadable, refused = self.admitted.loadable[table.name], []
+        screened = dict(zip(map(id, loadable), self._screened[table.name]))
+        # No run loads any of the other parts, whose dates and keys may not even be readable.
+        no_rules = TableSpec(table.name, name_column=table.name_column)
         for part in self.admitted.batches[table.name].parts:
-            # No run loads any of the other parts, whose dates and keys may not even be readable.
-            is_loadable = any(part is other for other in loadable)
-            rules = table if is_loadable else TableSpec(table.name, name_column=table.name_column)
-            refused.append(self.judge(rules, part).refused(settled))
+            if id(part) in screened:
+                refused.append(refused_rows(screened[id(part)], self._settled))
+            else:
+                refused.append(self.judge(no_rules, part).refused(self._settled))
         for name, parts in self._by_destination(table.name, refused).items():
-            # Refused rows are few and scattered; ungathered, each task would write a tiny file.
-            self.warehouse.put(name, self.progress.job_no, stack(parts).hint("rebalance"))
+            self.warehouse.put(name, self.progress.job_no, stack(parts))
 
     def _by_destination(self, name: str, refused: Sequence[DataFrame]) -> dict[str, list]:
         """Rows go to the table's quarantine, or to its misfits if they have other types."""

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from nightload.operators.joins import null_safe_join
 from nightload.sources.key_ranges import KeyRanges
+from nightload.sources.locations import Location
 from nightload.sources.widening import ColumnConflict, widen
 
 FOLDER = "table_part"
@@ -17,6 +18,8 @@ NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 PARTITION_TYPES = {"date", "tinyint", "smallint", "int", "bigint"}
 # What the folders of a table are numbered by when each holds one run's batch.
 BY_RUN = "run"
+# Up to this size, a placement is sent to every task rather than having whole tables shuffled to it.
+MAX_BROADCAST_PLACEMENT_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -166,6 +169,8 @@ class Layout:
         folders = {name: F.expr(derived[name]) for name in ([only] if only else derived)}
         if self.placement and BUCKET in folders:
             placed = self.placed_services(rows.sparkSession).toDF("service_id", "_placed")
+            if Location(rows.sparkSession, self.placement).size() <= MAX_BROADCAST_PLACEMENT_BYTES:
+                placed = F.broadcast(placed)
             rows = null_safe_join(rows, placed, ["service_id"], "left")
             folders[BUCKET] = F.coalesce("_placed", folders[BUCKET])
         return rows.withColumns(folders).drop("_placed")

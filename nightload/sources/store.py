@@ -20,6 +20,9 @@ from nightload.sources.widening import ColumnConflict, with_types
 MAX_ROWS_PER_FILE = 5_000_000
 # More runs than this, landed at once, share their files.
 MAX_RUN_FOLDERS = 32
+# A folder is compact if it has at least so many bytes, and only a few small files.
+MIN_COMPACT_BYTES = 256 << 10
+SMALL_FILE_BYTES, MAX_SMALL_FILES = 4 << 20, 4
 SUFFIX = ".parquet"
 STAND_INS = "_stand_ins"
 
@@ -118,7 +121,32 @@ class TableStore:
 
     def read_tagged(self, name: str) -> DataFrame:
         """A table with the folder columns that aren't its own, as text."""
-        return self._tagged_reader(self._definition(name)).parquet(self._home(name).path)
+        stored, bundles = self._definition(name), self.bundles(name)
+        rows = self._tagged_reader(stored).parquet(self._home(name).path)
+        if stored.layout.numbered_by != BY_RUN or not bundles.exist():
+            return rows
+        run = F.col("sync_id").cast("string")
+        current = bundles.current().select(run.alias(FOLDER), "bundle")
+        rows = rows.join(current, FOLDER, "left_anti").to(rows.schema)
+        for number in bundles.numbers(current):
+            bundled = self.spark.read.schema(stored.schema).parquet(bundles.location(number).path)
+            own = current.where(F.col("bundle") == number)
+            rows = rows.unionByName(bundled.withColumn(FOLDER, run).join(own, FOLDER, "left_semi"))
+        return rows
+
+    def bundles(self, name: str) -> Bundles:
+        return Bundles(self.location(name))
+
+    def compact_folders(self, name: str) -> set[str]:
+        """The folders whose rows lie in few enough files not to be worth gathering anew."""
+        files = self.spark.read.load(self._home(name).path, "binaryFile", recursiveFileLookup=True)
+        depth = len(self.layout(name).columns)
+        folder = F.substring_index(F.substring_index("path", "/", -depth - 1), "/", depth)
+        is_compact = F.expr(
+            f"""sum(length) >= {MIN_COMPACT_BYTES}
+                AND count_if(length < {SMALL_FILE_BYTES}) <= {MAX_SMALL_FILES}"""
+        )
+        return {row[0] for row in files.groupBy(folder).agg(is_compact).collect() if row[1]}
 
     def load_numbers(self, name: str) -> list[int]:
         """The numbers of the loads that a table without splits was written in."""
@@ -368,7 +396,9 @@ class TableStore:
     ) -> None:
         """Staged rows tell cheaply which folders they fill, so the table need not be listed."""
         find_filled = staged.select(layout.partition).distinct().collect
-        write = partial(self._overwrite_folders, name, staged, layout)
+        # The write has to sort by folder anyway, and a folder's rows may be staged in pieces.
+        in_order = staged.sortWithinPartitions(*layout.columns, *layout.sort_by)
+        write = partial(self._overwrite_folders, name, in_order, layout)
         filled, _ = concurrently(self.spark, [find_filled, write])
         skipped = set(partitions).difference(row[0] for row in filled)
         stale = [folder for folder in skipped if (self.location(name) / folder).exists()]
