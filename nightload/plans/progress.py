@@ -1,13 +1,16 @@
 """What a warehouse remembers of its current job, so that another process can finish it."""
 
 import json
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from nightload.operators.merges import stack
 from nightload.sources.store import TableStore
 
 STAGED, FINISHED = "staged", "finished"
+ROWS_PER_STAGED_FILE = 1_000_000
 
 
 class Progress:
@@ -35,7 +38,8 @@ class Progress:
 
     def stage(self, name: str, rows: DataFrame) -> DataFrame:
         """Keep rows under a name, in place of the previous job's, and read them back."""
-        rows.write.mode("overwrite").parquet((self._staging / name).path)
+        writer = rows.write.option("maxRecordsPerFile", ROWS_PER_STAGED_FILE)
+        writer.mode("overwrite").parquet((self._staging / name).path)
         (self._staging / f"{name}.json").write_text(rows.schema.json())
         return self.staged(name)
 
@@ -43,6 +47,19 @@ class Progress:
         schema = StructType.fromJson((self._staging / f"{name}.json").read_json())
         return self._spark.read.schema(schema).parquet((self._staging / name).path)
 
+    def staged_in_pieces(self, name: str) -> DataFrame:
+        """Staged rows with about one file to a task, which can then sort them without spilling.
+
+        Spark shares each scan among all cores, so every scan gets that many files.
+        """
+        rows = self.staged(name)
+        folder, cores = self._staging / name, self._spark.sparkContext.defaultParallelism
+        files = [(folder / file).path for file in folder.children() if file.startswith("part-")]
+        if len(files) <= cores:
+            return rows
+        reader = self._spark.read.schema(rows.schema)
+        return stack(reader.parquet(*some) for some in batched(files, cores))
+
 
 def require_no_unfinished_job(warehouse: TableStore) -> None:
     """A staged job would publish what it worked out from the tables as they were."""

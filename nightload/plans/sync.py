@@ -133,7 +133,7 @@ class SyncJob:
         folders = progress.details("plan")["folders"]
 
         def swap(name: str) -> None:
-            staged = progress.staged(f"table-{name}")
+            staged = progress.staged_in_pieces(f"table-{name}")
             self.warehouse.replace(name, staged, partitions=folders[name], arranged=True)
             progress.mark(f"published-{name}")
             # Only now, since the staged rows are tagged with the ranges as they were.
