@@ -22,9 +22,20 @@ def broken_keys(rows: DataFrame, key: Sequence[str], primary: bool = True) -> Da
 
 
 def orphans(children: DataFrame, parents: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The references that are null or that no parent has, with their number of ``orphans``."""
-    references = children.groupBy(*on).agg(F.expr("count(*) AS orphans"))
-    return references.join(parents.select(*on).distinct(), list(on), "left_anti")
+    """The references that are null or that no parent has, with their number of ``orphans``.
+
+    Both sides meet in one aggregate, which can spill. In a join, Spark takes the keys of a wide
+    table for small, and has every task hold them all.
+    """
+    references = children.select(*on, F.lit(False).alias("_is_parent"))
+    keys = parents.where(~has_null(on)).select(*on, F.lit(True).alias("_is_parent"))
+    return (
+        references.union(keys)
+        .groupBy(*on)
+        .agg(F.expr("count(*) AS orphans"), F.expr("any(_is_parent) AS _has_parent"))
+        .where("NOT _has_parent")
+        .to(references.select(*on, F.expr("0L AS orphans")).schema.toNullable())
+    )
 
 
 def unreconciled_tickets(headers: DataFrame, lines: DataFrame) -> DataFrame:
