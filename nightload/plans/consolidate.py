@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightload.operators.chains import with_chain
-from nightload.operators.merges import replace_groups
+from nightload.operators.merges import replace_groups, stack
 from nightload.sources.layouts import Layout
 from nightload.sources.literals import literal_rows
 from nightload.sources.store import TableStore
 
-BY_TARGET = Layout(("merge_target",), per="text")
+BY_TARGET = Layout(("merge_target",), per="text", task_rows=200_000)
 
 
 def consolidate(
@@ -19,7 +19,7 @@ def consolidate(
 
     Other services keep their rows, and a service that changed its target leaves the old one.
     """
-    tagged = with_chain(rows, services, stores).where("merge_target IS NOT NULL")
+    tagged = _in_chains(rows, services, stores).where("merge_target IS NOT NULL")
     if not warehouse.exists(name):
         warehouse.replace(name, tagged, BY_TARGET)
         return
@@ -35,3 +35,15 @@ def read_target(warehouse: TableStore, name: str, merge_target: str) -> DataFram
     wanted = literal_rows(warehouse.spark, [{"merge_target": merge_target}], "merge_target STRING")
     rows = warehouse.read(name, BY_TARGET.partitions_of(wanted))
     return rows.where(F.col("merge_target") == merge_target)
+
+
+def _in_chains(rows: DataFrame, services: DataFrame, stores: DataFrame) -> DataFrame:
+    """``with_chain``, but the few shops that would overfill a task have their settings sent out."""
+    sizes = rows.where("service_id IS NOT NULL").groupBy("service_id").count()
+    large = [row.service_id for row in sizes.where(F.col("count") > BY_TARGET.task_rows).collect()]
+    if not large:
+        return with_chain(rows, services, stores)
+    is_large = F.col("service_id").isin(large).eqNullSafe(True)
+    settings = (F.broadcast(table.where(is_large)) for table in (services, stores))
+    others = with_chain(rows.where(~is_large), services, stores)
+    return stack([others, with_chain(rows.where(is_large), *settings)])

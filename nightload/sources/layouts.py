@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import AtomicType, StructType
 
 from nightload.operators.joins import null_safe_join
 from nightload.sources.key_ranges import KeyRanges
@@ -45,6 +45,8 @@ class Layout:
         numbered_by: For a table of numbered loads, what the numbers count.
         placement: The path of a table that gives services their bucket. Others get one by hash.
         reserved_buckets: The first so many buckets take only the services that are placed there.
+        task_rows: For folders of very unequal size. If set, a write counts its rows first, and
+            deals them out so that a task sorts about this many.
     """
 
     split_by: tuple[str, ...] = ()
@@ -58,6 +60,7 @@ class Layout:
     ranges: KeyRanges = KeyRanges()
     placement: str = ""
     reserved_buckets: int = 0
+    task_rows: int = 0
 
     def __post_init__(self):
         object.__setattr__(self, "split_by", tuple(self.split_by))
@@ -184,6 +187,29 @@ class Layout:
         rows, folders = self.tag(rows), self.columns if self.split_by else ()
         if self.clustered:
             rows = rows.repartitionByRange(*folders, *self.sort_by)
+        elif folders and self.task_rows:
+            rows = self._dealt_by_size(rows)
         elif folders:
             rows = rows.hint("rebalance", *folders)
         return rows.sortWithinPartitions(*self.columns, *self.sort_by) if self.sort_by else rows
+
+    def _dealt_by_size(self, rows: DataFrame) -> DataFrame:
+        """Adaptive execution can't split what one task sends to one folder, but a row's hash can.
+
+        Only the folders that need several tasks are collected.
+        """
+        is_large = F.col("count") > self.task_rows
+        entry = F.when(is_large, F.struct("folder", F.ceil(F.col("count") / self.task_rows)))
+        sizes = rows.groupBy(*self.columns).count().withColumn("folder", self.partition)
+        total, large = sizes.select(F.sum("count"), F.collect_list(entry)).first()
+        share = F.lit(0)
+        if large:
+            listed = ", ".join(f"'{folder}', {count}" for folder, count in large)
+            shares = F.expr(f"inline(map_entries(map({listed}))) AS (_folder, _shares)")
+            shares = F.broadcast(rows.sparkSession.range(1).select(shares))
+            values = (f"`{f.name}`" for f in rows.schema if isinstance(f.dataType, AtomicType))
+            share = F.pmod(F.xxhash64(*values), "_shares")
+            rows = rows.join(shares, self.partition == F.col("_folder"), "left")
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, (total or 0) // self.task_rows + 1)
+        return rows.repartition(tasks, *self.columns, share).drop("_folder", "_shares")
