@@ -5,7 +5,7 @@ gets its lifetime, from the run that delivers it to the first one that removes i
 count only within that lifetime, and a cascade clears the children at both of its ends.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightload.operators.joins import as_of_join, null_safe_join
@@ -16,6 +16,8 @@ from nightload.sources.scratch import Scratch
 from nightload.specs import TableSpec
 
 ON_DAY = ["service_id", "_day"]
+# The most policies of one service that each of its parents is compared with one by one.
+MAX_LISTED_POLICIES = 512
 
 
 def parents_in_window(
@@ -34,24 +36,63 @@ def parents_in_window(
             parent table.
         child_policies: The same for the child table.
     """
-    versions = scratch.save(_versions(parent, rows))
+    own = child_policies.where("_mode = 'window'").withColumn("of_child", F.lit(True))
+    purging = parent_policies.where("_mode IN ('full', 'window')")
+    policies = stack([own, purging.withColumn("of_child", F.lit(False))])
+    is_listed = F.count("*").over(Window.partitionBy("service_id")) <= MAX_LISTED_POLICIES
+    entry = F.expr("struct(sync_id, of_child, _mode = 'full' AS whole, _as_of, _days)")
+    lists = scratch.save(
+        policies.withColumn("entry", F.when(is_listed, entry))
+        .groupBy("service_id")
+        .agg(F.collect_list("entry").alias("runs"), F.expr("any(of_child) AS is_windowed"))
+        .where("is_windowed")
+    )
+    versions, crowded = _versions(parent, rows), lists.where("size(runs) = 0")
+    seen = [_seen_by_lists(versions, lists.where("size(runs) > 0"))]
+    if not crowded.isEmpty():
+        rest = (part.join(crowded, "service_id", "left_semi") for part in (versions, policies))
+        seen.append(_seen_by_days(*rest, scratch))
+    return stack(seen).select("service_id", "key.*", "sync_id")
+
+
+def _seen_by_lists(versions: DataFrame, lists: DataFrame) -> DataFrame:
+    """Versions with the newest child window that holds them, by one join to their ``runs``."""
+    is_inside = "day -> datediff(run._as_of, day) BETWEEN 0 AND run._days"
+    hits = f"filter(runs, run -> run.sync_id > born AND (run.whole OR exists(spots, {is_inside})))"
+    newest_first = Window.partitionBy("service_id", "key").orderBy(F.desc("born"))
+    replaced = F.min("born").over(newest_first.rangeBetween(Window.unboundedPreceding, -1))
+    return (
+        versions.join(lists, "service_id")
+        .withColumn("hits", F.expr(hits))
+        .selectExpr(
+            "service_id",
+            "key",
+            "born",
+            "array_min(filter(hits, run -> NOT run.of_child).sync_id) AS purged",
+            "filter(hits, run -> run.of_child).sync_id AS windows",
+        )
+        .withColumn("died", F.least("purged", replaced, F.lit(AFTER_ALL_RUNS)))
+        .selectExpr("service_id", "key", "array_max(filter(windows, id -> id <= died)) AS sync_id")
+        .where("sync_id IS NOT NULL")
+    )
+
+
+def _seen_by_days(versions: DataFrame, policies: DataFrame, scratch: Scratch) -> DataFrame:
+    """The same for any number of runs. It takes more shuffles, but pairs no version with them."""
+    versions = scratch.save(versions)
     dated = versions.withColumn("_day", F.explode("spots"))
-    policies = [
-        child_policies.withColumn("of_child", F.lit(True)),
-        parent_policies.withColumn("of_child", F.lit(False)),
-    ]
-    windows = scratch.save(windows_by_day(dated, stack(policies)))
+    windows = scratch.save(windows_by_day(dated, policies))
     child_windows = windows.where("of_child")
 
     recent = dated.join(child_windows.select(*ON_DAY).distinct(), ON_DAY, "left_semi")
     removals = [
-        parent_policies.where("_mode = 'full'").select(*CALL),
+        policies.where("_mode = 'full'").select(*CALL),
         windows.where("NOT of_child").selectExpr(*CALL, "_day AS spot"),
         _births(versions),
     ]
     lifetimes = scratch.save(_with_death(recent, stack(removals)))
     seen = as_of_join(lifetimes, child_windows, ON_DAY, "died", "sync_id", forward=False)
-    return seen.where("sync_id > born").select("service_id", "key.*", "sync_id")
+    return seen.where("sync_id > born").select("service_id", "key", "sync_id")
 
 
 def key_turnover(
