@@ -18,7 +18,7 @@ from nightload.operators.joins import null_safe_join, sift
 from nightload.operators.merges import greatest_per_key, has_null, stack, upsert
 from nightload.operators.parents import key_turnover, parents_in_window
 from nightload.operators.runs import CALL, OK
-from nightload.operators.slices import BEFORE_ALL_RUNS, touched_slices
+from nightload.operators.slices import BEFORE_ALL_RUNS, judged_slices
 from nightload.session import concurrently
 from nightload.sources.layouts import Layout
 from nightload.sources.scratch import Scratch
@@ -43,14 +43,15 @@ class Refreshed:
             themselves.
         rewritten: Given the stored rows of all folders that change, their new rows.
         divided: If set, a ``rewritten`` for large tables that shuffles few rows. It takes the
-            stored rows in two parts. Of the new rows, it returns first some of the first part that
-            are still in their order, and then all others.
+            stored rows in two parts and, if only some were ``in_reach``, once more those of them
+            that were not. Of the new rows, it returns first some of the first part that are still
+            in their order, and then all others.
     """
 
     stored: DataFrame
     changes: Callable[[], Iterator[DataFrame]]
     rewritten: Callable[[DataFrame], DataFrame]
-    divided: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]] | None = None
+    divided: Callable[..., tuple[DataFrame, DataFrame]] | None = None
 
     @property
     def rows(self) -> DataFrame:
@@ -169,8 +170,9 @@ class TableRefresh:
         delivered_by = "greatest(_run, sync_id)" if self.resumes else "_run"
         exposed = self.stored if in_reach is None else _as_stored(in_reach)
         if self._range_columns:
-            rows = stack([exposed, self._admitted])
-            slices = scratch.save(touched_slices(table, rows, self.policies))
+            rows = stack([exposed, self._admitted]).withColumn("_origin", F.expr(delivered_by))
+            fates = scratch.save(judged_slices(table, rows, self.policies))
+            slices = fates.where("_touched").drop("_origin", "_touched")
         else:
             purges = [_newest_per(self.policies.where("_mode = 'full'"), table.scope)]
             if table.parent:
@@ -215,20 +217,25 @@ class TableRefresh:
         def rewritten(part: DataFrame) -> DataFrame:
             return survivors(judge(_as_stored(part)))
 
-        def divided(ordered: DataFrame, others: DataFrame) -> tuple[DataFrame, DataFrame]:
+        def divided(
+            ordered: DataFrame, others: DataFrame, beyond_reach: DataFrame | None = None
+        ) -> tuple[DataFrame, DataFrame]:
             # What one run brought to one slice stays or goes together. One filter finds the rows
             # that surely stay, a second those that surely go, and only the rest are joined.
             parts = _as_stored(ordered), stack([_as_stored(others), self._admitted])
-            key = [*self._slice, F.expr(f"{delivered_by} AS _run")]
-            groups = stack(parts).select(*key).distinct()
-            stays = F.expr("_run >= _purged_by AS _stays")
-            fates = scratch.save(with_purges(groups).select(*groups.columns, stays))
-            going, staying = (fates.where(f).drop("_stays") for f in ("NOT _stays", "_stays"))
-            mistaken, _ = sift(staying, list(map(F.col, staying.columns)), going)
+            key = [*self._slice, F.expr(delivered_by)]
+            names = [f"_key{place}" for place in range(len(key))]
+            goes = F.expr("coalesce(_origin < sync_id, false)")
+            going, staying = (
+                fates.where(fate).drop("sync_id", "_touched").toDF(*names) for fate in (goes, ~goes)
+            )
+            if beyond_reach is not None:
+                staying = staying.union(_as_stored(beyond_reach).select(*key))
+            mistaken = scratch.save(sift(staying, list(map(F.col, names)), going)[0].distinct())
             suspects, (in_order, moved) = zip(*(sift(part, key, going) for part in parts))
-            doubtful, _ = sift(stack(suspects), key, mistaken)
-            rest = stack([survivors(with_purges(doubtful)), moved.drop("_run")])
-            return in_order.drop("_run"), rest
+            doubtful = sift(stack(suspects), key, mistaken)[0].withColumns(dict(zip(names, key)))
+            spared = null_safe_join(doubtful, mistaken, names, "left_semi").select(*columns)
+            return in_order.drop("_run"), stack([spared, moved.drop("_run")])
 
         columns = stack([self.stored, self._admitted]).drop("_run").columns
         return Refreshed(self.stored, changes, rewritten, divided if self._slice else None)

@@ -19,11 +19,12 @@ BEFORE_ALL_RUNS = -(2**63)
 AFTER_ALL_RUNS = 2**63 - 1
 
 
-def touched_slices(table: TableSpec, rows: DataFrame, policies: DataFrame) -> DataFrame:
-    """The slices that are purged or get rows, with the newest purging ``sync_id``, if any.
+def judged_slices(table: TableSpec, rows: DataFrame, policies: DataFrame) -> DataFrame:
+    """Each slice once per ``_origin`` of its rows, with the newest purging ``sync_id``, if any.
 
-    ``rows`` carry the ``_run`` that delivers them. A day is returned as ``_day``. Rows and marks
-    are aggregated per slice first, so the calendar bounds what a window holds.
+    ``rows`` carry the ``_run`` that delivers them now, and the run that they count as coming from,
+    their ``_origin``. Of a slice that is purged or gets rows, one entry is marked ``_touched``. A
+    day is returned as ``_day``. Rows and marks are aggregated before any window holds them.
     """
     scope = table.scope
     marks = [policies.where("_mode = 'full'").selectExpr("*", "sync_id AS onward")]
@@ -36,16 +37,22 @@ def touched_slices(table: TableSpec, rows: DataFrame, policies: DataFrame) -> Da
         address = list(table.period_columns)
         marks.append(_period_marks(policies, *address, table.wrap_year))
         purges = []
-    onward = F.max("onward").over(Window.partitionBy(*scope).orderBy(address[0]))
+    in_slice = Window.partitionBy(*scope, *address)
+    is_last = F.col("_origin") == F.max("_origin").over(in_slice)
+    gets_rows = F.max("_run").over(in_slice) > BEFORE_ALL_RUNS
+    purged_by = F.greatest(F.max("own").over(in_slice), "onward", *purges)
 
-    events = stack([rows.select(*scope, *address, "_run"), *marks])
+    events = stack([rows.select(*scope, *address, "_origin", "_run"), *marks])
     runs = [name for name in ("_run", "own", "whole_year", "onward") if name in events.columns]
     return (
-        events.groupBy(*scope, *address)
+        events.groupBy(*scope, *address, "_origin")
         .agg(*(F.max(name).alias(name) for name in runs))
-        .withColumn("sync_id", F.greatest("own", onward, *purges))
-        .where(f"_run > {BEFORE_ALL_RUNS} OR (_run IS NOT NULL AND sync_id IS NOT NULL)")
-        .select(*scope, *address, "sync_id")
+        # The widest window comes first, so that the others share its shuffle.
+        .withColumn("onward", F.max("onward").over(Window.partitionBy(*scope).orderBy(address[0])))
+        .withColumns({"sync_id": purged_by, "_is_last": is_last, "_gets_rows": gets_rows})
+        .where("_origin IS NOT NULL")
+        .withColumn("_touched", F.expr("_is_last AND (_gets_rows OR sync_id IS NOT NULL)"))
+        .select(*scope, *address, "_origin", "sync_id", "_touched")
     )
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightload.operators.joins import sift
@@ -94,24 +94,26 @@ class Staging:
 
     def _stage_table(self, table: TableSpec, turnovers: dict[str, DataFrame]) -> list[str]:
         refresh, read = self._refresh(table), self._stored[table.name]
-        layout, parent, turnover, in_reach = self.warehouse.layout(table.name), None, None, None
+        layout, parent, turnover, reach = self.warehouse.layout(table.name), None, None, F.lit(True)
         if table.date_columns or table.period_columns:
-            in_reach = read(refresh.reach(layout))
+            reach = refresh.reach(layout)
         elif table.cascade:
             turnover = turnovers.get(table.parent.name)
         elif table.parent and self.warehouse.exists(table.parent.name):
             parent = self._refresh(table.parent)
-        refreshed = refresh.apply(self.scratch, parent, in_reach, turnover)
+        refreshed = refresh.apply(self.scratch, parent, read(reach), turnover)
         folders = layout.partitions_of(refreshed.changed(layout.decided_by))
         if folders and table.name in self.admitted.unlanded:
             # Only where the settings don't give the names that runs list the table by.
             raise IncompleteExtract(f"runs list {table.name}, but the landing area lacks it")
         if folders:
-            rows = self._arranged(table.name, refreshed, folders)
+            rows = self._arranged(table.name, refreshed, folders, reach)
             self.progress.stage(f"table-{table.name}", rows)
         return sorted(folders)
 
-    def _arranged(self, name: str, refreshed: Refreshed, folders: set[str]) -> DataFrame:
+    def _arranged(
+        self, name: str, refreshed: Refreshed, folders: set[str], reach: Column
+    ) -> DataFrame:
         """The folders' new rows. Those that lie together and are sure to stay aren't shuffled."""
         layout, read = self.warehouse.layout(name), self._stored[name]
         compact = set()
@@ -120,7 +122,8 @@ class Staging:
         if not compact:
             return layout.arrange(refreshed.rewritten(read(layout.in_partitions(folders))))
         parts = (read(layout.in_partitions(some)) for some in (compact, folders - compact))
-        in_place, moved = refreshed.divided(*parts)
+        beyond_reach = read(layout.in_partitions(folders) & ~reach.eqNullSafe(True))
+        in_place, moved = refreshed.divided(*parts, beyond_reach)
         return stack([layout.arrange(moved), layout.tag(in_place)])
 
     def _quarantine(self, table: TableSpec) -> None:

@@ -180,7 +180,12 @@ class Layout:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The folders that the rows belong in. Only the folder names are collected."""
-        return {row[0] for row in self.tag(rows).select(self.partition).distinct().collect()}
+        return self.partitions_of_tagged(self.tag(rows))
+
+    def partitions_of_tagged(self, rows: DataFrame) -> set[str]:
+        """The same for tagged rows. A name is spelled out once per folder, not once per row."""
+        folders = rows.select(*(f"`{column}`" for column in self.columns)).distinct()
+        return {row[0] for row in folders.select(self.partition).collect()}
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Tag, gather and sort rows for writing. A large folder is split over several tasks."""

@@ -395,12 +395,12 @@ class TableStore:
         self, name: str, staged: DataFrame, layout: Layout, partitions: Collection[str]
     ) -> None:
         """Staged rows tell cheaply which folders they fill, so the table need not be listed."""
-        find_filled = staged.select(layout.partition).distinct().collect
+        find_filled = partial(layout.partitions_of_tagged, staged)
         # The write has to sort by folder anyway, and a folder's rows may be staged in pieces.
         in_order = staged.sortWithinPartitions(*layout.columns, *layout.sort_by)
         write = partial(self._overwrite_folders, name, in_order, layout)
         filled, _ = concurrently(self.spark, [find_filled, write])
-        skipped = set(partitions).difference(row[0] for row in filled)
+        skipped = set(partitions) - filled
         stale = [folder for folder in skipped if (self.location(name) / folder).exists()]
         self._empty_folders(name, stale, staged.drop(*layout.columns))
 

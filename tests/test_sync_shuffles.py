@@ -61,3 +61,16 @@ def test_a_crowded_filter_changes_no_result(spark, landing, store, monkeypatch,
     run_sync(landing, store, [POS_ITEMS])
     assert_rows(store.read("pos_items"), *table)
     assert_rows(store.read("pos_items_quarantine"), *refused)
+
+
+def test_rows_beyond_reach_stay_unjudged_even_if_the_filter_is_crowded(spark, monkeypatch):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", 1)
+    stored = frame(spark, ITEMS, *((shop, None, day, 1) for shop in SHOPS for day in DAYS[1:]))
+    recent, old = (stored.where(f"sale_date {side} '2021-01-01'") for side in (">=", "<"))
+    policy = "service_id STRING, sync_id BIGINT, table_name STRING, mode STRING, run_date DATE"
+    runs = ((shop, 1, "pos_items", "window", DAYS[4], 1) for shop in SHOPS)
+    policies = frame(spark, f"{policy}, days INT", *runs)
+    refresh = TableRefresh(POS_ITEMS, stored, stored.limit(0), policies)
+    refreshed = refresh.apply(Scratch(spark), in_reach=recent)
+    in_place, moved = refreshed.divided(stored, stored.limit(0), beyond_reach=old)
+    assert bag(in_place) + bag(moved) == bag(stored.where("sale_date < '2021-01-03'"))
