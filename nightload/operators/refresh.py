@@ -2,8 +2,8 @@
 
 Applying runs one after another would rewrite the table once per run. It isn't needed, because a
 row is in the final table exactly when no run after the one that delivered it removes it. So the
-runs are first reduced to the newest one that clears each day, period or parent of a service, and
-every row is compared with that through an equi-join.
+runs are first reduced to the newest one that clears each day, period, range or parent of a service,
+and every row is compared with that through an equi-join.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -166,13 +166,15 @@ class TableRefresh:
             in_reach: The stored rows that meet ``reach``, to spare the others from being read.
             turnover: For a child table that cascades, that of its parent.
         """
-        table, slices, purges = self.table, None, []
+        table, slices, ranges, purges = self.table, None, None, []
         delivered_by = "greatest(_run, sync_id)" if self.resumes else "_run"
         exposed = self.stored if in_reach is None else _as_stored(in_reach)
-        if self._range_columns:
+        if self._slice:
             rows = stack([exposed, self._admitted]).withColumn("_origin", F.expr(delivered_by))
             fates = scratch.save(judged_slices(table, rows, self.policies))
             slices = fates.where("_touched").drop("_origin", "_touched")
+        elif self._range_columns:
+            ranges = scratch.save(self._ranges)
         else:
             purges = [_newest_per(self.policies.where("_mode = 'full'"), table.scope)]
             if table.parent:
@@ -185,6 +187,8 @@ class TableRefresh:
             rows = rows.withColumn("_purged_by", F.lit(BEFORE_ALL_RUNS))
             if slices is not None:
                 rows = self._with_range_purges(rows, slices.where("sync_id IS NOT NULL"))
+            if ranges is not None:
+                rows = self._with_listed_purges(rows, ranges)
             for purge in purges:
                 rows = _with_purges(rows, purge, purge.columns[:-1])
             return rows
@@ -199,14 +203,16 @@ class TableRefresh:
             return judged.where(f"{delivered_by} >= _purged_by").select(*columns)
 
         def changes() -> Iterator[DataFrame]:
-            if slices is None:
+            if ranges is not None:
+                gone = [with_purges(exposed).where("_run < _purged_by")]
+                yield stack(rows.select(*table.scope) for rows in [*gone, self._admitted])
+            elif slices is None:
                 yield stack(rows.select(*table.scope) for rows in [*purges, self._admitted])
                 # A semi-join with no purges at all leaves the stored files unopened.
                 gone = [null_safe_join(exposed, p, p.columns[:-1], "left_semi") for p in purges]
             else:
                 yield slices.select(*table.scope)
-                if self._slice:
-                    yield slices.drop("sync_id").toDF(*table.scope, *self._range_columns)
+                yield slices.drop("sync_id").toDF(*table.scope, *self._range_columns)
                 gone = [with_purges(exposed).where("_run < _purged_by")]
             if table.key:
                 key = [*table.scope, *table.key]
@@ -277,12 +283,12 @@ class TableRefresh:
             return F.when(has_null(self.table.key), NULL_KEY)
         return F.when(~self._covers(self.table.date_columns), OUTSIDE_RANGE)
 
-    def _covers(self, times: Sequence[str]) -> Column:
+    def _covers(self, times: Sequence[str], policy: Callable[[str], Column] = F.col) -> Column:
         """Whether a policy's range holds a row; null if it gives this table no range."""
-        table, mode, as_of = self.table, F.col("_mode"), F.col("_as_of")
+        table, mode, as_of = self.table, policy("_mode"), policy("_as_of")
         covers = F.when(mode == "full", True)
         if table.date_columns:
-            covers = covers.when(mode == "window", in_window(times, as_of, F.col("_days")))
+            covers = covers.when(mode == "window", in_window(times, as_of, policy("_days")))
         if table.period_columns:
             year, month = map(F.col, table.period_columns)
             covers = covers.when(mode == "year", since_last_year(year, as_of)).when(
@@ -290,6 +296,27 @@ class TableRefresh:
             )
         return covers
 
+    @property
+    def _ranges(self) -> DataFrame:
+        """Per service, the distinct ``_ranges`` that its runs clear, each with the newest run.
+
+        The runs of one day share their range, so a list grows with the calendar and not with them.
+        """
+        scope, policy = self.table.scope, ["_mode", "_as_of", "_days"]
+        newest = _newest_per(self.policies.where("_mode <> 'none'"), [*scope, *policy])
+        listed = F.collect_list(F.struct(*policy, "sync_id")).alias("_ranges")
+        return newest.groupBy(*scope).agg(listed)
+
+    def _with_listed_purges(self, rows: DataFrame, ranges: DataFrame) -> DataFrame:
+        """Raise ``_purged_by`` by one join, however many date columns the table has."""
+
+        def purging_run(policy: Column) -> Column:
+            return F.when(self._covers(self.table.date_columns, policy.getField), policy.sync_id)
+
+        newest = F.greatest("_purged_by", F.array_max(F.transform("_ranges", purging_run)))
+        listed = null_safe_join(rows, ranges, self.table.scope, "left")
+        return listed.withColumn("_purged_by", newest).drop("_ranges")
+
     def _with_range_purges(self, rows: DataFrame, purges: DataFrame) -> DataFrame:
         on = [column for column in purges.columns if column != "sync_id"]
         if self.table.period_columns:

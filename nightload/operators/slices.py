@@ -23,14 +23,15 @@ def judged_slices(table: TableSpec, rows: DataFrame, policies: DataFrame) -> Dat
     """Each slice once per ``_origin`` of its rows, with the newest purging ``sync_id``, if any.
 
     ``rows`` carry the ``_run`` that delivers them now, and the run that they count as coming from,
-    their ``_origin``. Of a slice that is purged or gets rows, one entry is marked ``_touched``. A
-    day is returned as ``_day``. Rows and marks are aggregated before any window holds them.
+    their ``_origin``. Of a slice that is purged or gets rows, one entry is marked ``_touched``. The
+    day of the table's one date column is returned as ``_day``. Rows and marks are aggregated before
+    any window holds them.
     """
     scope = table.scope
     marks = [policies.where("_mode = 'full'").selectExpr("*", "sync_id AS onward")]
     if table.date_columns:
-        address = ["_day"]
-        rows = rows.withColumn("_day", F.explode(F.array(*map(F.to_date, table.date_columns))))
+        address, (column,) = ["_day"], table.date_columns
+        rows = rows.withColumn("_day", F.to_date(column))
         marks.append(_window_marks(policies))
         purges = [F.max("whole_year").over(Window.partitionBy(*scope, F.year("_day")))]
     else:
