@@ -94,19 +94,18 @@ class TableRefresh:
 
     def refused(self, calls: DataFrame) -> DataFrame:
         """The batch rows of the validated ``calls`` that aren't loaded, with their ``reason``."""
-        return refused_rows(self._with_fault(self.batch), calls)
+        return refused_rows(_with_reason(self._with_fault(self.batch), calls))
 
-    def screen(self) -> DataFrame:
+    def screen(self, calls: DataFrame) -> DataFrame:
         """The batch rows, with the ``_fault`` of those that aren't loaded.
 
-        Where whole slices can be judged, the rows of the sound ones aren't shuffled.
+        A faulty row of the validated ``calls`` also gets the ``_reason`` for its quarantine, in the
+        same shuffle. Alike rows are judged together, and those found sound aren't shuffled.
         """
-        if not self._slice:
-            return self._with_fault(self.batch)
-        key = [*self._slice, F.col("sync_id")]
+        key = self._judged_by
         judged = self._with_fault(self.batch.select(*key).distinct())
         suspect, sound = sift(self.batch, key, judged.where("_fault IS NOT NULL").drop("_fault"))
-        return stack([self._with_fault(suspect), sound])
+        return stack([_with_reason(self._with_fault(suspect), calls), sound])
 
     def loads(self, *columns: str) -> DataFrame:
         """The runs that load at least one row, with those rows' values of further ``columns``."""
@@ -259,6 +258,18 @@ class TableRefresh:
         days = (F.to_date(name).alias(name) for name in table.date_columns)
         return [*map(F.col, table.scope), *days, *map(F.col, table.period_columns)]
 
+    @property
+    def _judged_by(self) -> list[Column]:
+        """What decides whether a batch row is loaded. Of a key, that is only where it is null."""
+        table = self.table
+        if table.key:
+            own = [F.when(~has_null([name]), True).alias(name) for name in table.key]
+        else:
+            own = [F.to_date(name).alias(name) for name in table.date_columns]
+            own += map(F.col, table.period_columns)
+        named = dict(zip(table.key or self._range_columns, own))
+        return list((named | {name: F.col(name) for name in [*table.scope, "sync_id"]}).values())
+
     def _with_fault(self, rows: DataFrame) -> DataFrame:
         listed = rows.join(self.policies, [*self.table.scope, "sync_id"], "left")
         fault = F.when(F.isnull("_mode"), NOT_LISTED).otherwise(self._row_fault)
@@ -350,12 +361,18 @@ class TableRefresh:
         return stack(cleared).dropna()
 
 
-def refused_rows(screened: DataFrame, calls: DataFrame) -> DataFrame:
-    """The screened rows of the validated ``calls`` that aren't loaded, with their ``reason``."""
-    outcomes = calls.selectExpr(*CALL, "outcome AS _outcome")
-    reason = F.expr(f"if(_outcome <> '{OK}', _outcome, _fault) AS reason")
-    faulty = screened.where("_fault IS NOT NULL").join(outcomes, CALL)
-    return faulty.select(*screened.drop("_fault").columns, reason)
+def refused_rows(screened: DataFrame) -> DataFrame:
+    """The screened rows that belong in the quarantine, with their ``reason``."""
+    refused = screened.where("_reason IS NOT NULL")
+    return refused.drop("_fault").withColumnRenamed("_reason", "reason")
+
+
+def _with_reason(rows: DataFrame, calls: DataFrame) -> DataFrame:
+    """Give the faulty rows of these calls a ``_reason``: their call's refusal, or their fault."""
+    outcomes = calls.select(*CALL, "outcome").toDF("_service", "_call", "_outcome")
+    is_own = F.expr("service_id = _service AND sync_id = _call AND _fault IS NOT NULL")
+    reason = F.expr(f"if(_outcome = '{OK}', _fault, _outcome) AS _reason")
+    return rows.join(outcomes, is_own, "left").select(*rows.columns, reason)
 
 
 def _as_stored(rows: DataFrame) -> DataFrame:

@@ -76,7 +76,7 @@ class Staging:
     def _screen(self, table: TableSpec) -> list[DataFrame]:
         """Join each loadable part to its policies once, for all the steps that need its rows."""
         parts = map(self._without_other_runs, self.admitted.loadable.get(table.name, []))
-        return [self.scratch.save(self.judge(table, part).screen()) for part in parts]
+        return [self.scratch.save(self.judge(table, part).screen(self._settled)) for part in parts]
 
     def _without_other_runs(self, part: DataFrame) -> DataFrame:
         """Drop nearly all rows of the runs that the job doesn't settle, before any shuffle."""
@@ -84,7 +84,7 @@ class Staging:
 
     def _loaded(self, name: str) -> list[DataFrame]:
         parts = self._screened.get(name, [])
-        return [rows.where("_fault IS NULL").drop("_fault") for rows in parts]
+        return [rows.where("_fault IS NULL").drop("_fault", "_reason") for rows in parts]
 
     def _refresh(self, table: TableSpec) -> TableRefresh:
         stored = (self._stored.get(table.name) or self.warehouse.scan(table.name))()
@@ -133,7 +133,7 @@ class Staging:
         no_rules = TableSpec(table.name, name_column=table.name_column)
         for part in self.admitted.batches[table.name].parts:
             if id(part) in screened:
-                refused.append(refused_rows(screened[id(part)], self._settled))
+                refused.append(refused_rows(screened[id(part)]))
             else:
                 refused.append(self.judge(no_rules, part).refused(self._settled))
         for name, parts in self._by_destination(table.name, refused).items():
