@@ -45,7 +45,7 @@ from nightload.plans.audit import (
     with_logged_state,
 )
 from nightload.plans.batches import LandedBatches, QuarantinedBatches
-from nightload.plans.holds import IS_HELD
+from nightload.plans.holds import HELD, IS_HELD
 from nightload.plans.progress import FINISHED, STAGED, Progress
 from nightload.plans.report_hooks import Report, rebuild_reports
 from nightload.plans.reporting_dates import LOAD_HISTORY, refresh_named_periods
@@ -194,7 +194,7 @@ class SyncJob:
             return Admitted(judged, [])
 
         batches, released = landed.read(judged, scratch) if landed else None, []
-        if landed and has_log and not judged.join(refused, CALL, "left_semi").isEmpty():
+        if landed and has_log and self._any_quarantined(judged.join(refused, CALL, "left_semi")):
             quarantined = QuarantinedBatches(warehouse, Progress(warehouse).job_no)
             released = self._recoverable(quarantined.tables(), landed.tables)
             batches = quarantined.complete(batches, released)
@@ -203,6 +203,11 @@ class SyncJob:
         calls = unsettled(admitted.calls, log, self.phases) if has_log else admitted.calls
         return replace(admitted, calls=calls, released=released)
 
+    def _any_quarantined(self, calls: DataFrame) -> bool:
+        """Whether the quarantine may have rows of open calls. Being held puts none there."""
+        decided = open_messages(self.warehouse).where(~F.col("message").startswith(HELD))
+        return not calls.join(decided, CALL, "left_semi").isEmpty()
+
     def _recoverable(self, quarantined: Sequence[str], landed: Sequence[str]) -> list[str]:
         """The tables whose quarantine stands in for batches that are no longer landed."""
         return sorted(set(quarantined).intersection(landed))
