@@ -15,13 +15,15 @@ from nightload.functions.checksums import CHECKSUM
 from nightload.operators.merges import greatest_per_key, stack
 from nightload.operators.runs import ACCEPTED, CALL
 from nightload.plans import holds
-from nightload.sources.landed_files import measure_lines
+from nightload.sources.landed_files import measure_lines, measure_small_files
 from nightload.sources.receipts import BATCH
-from nightload.sources.run_folders import list_run_files
+from nightload.sources.run_folders import find_mounted_run_files, list_run_files
 from nightload.sources.scratch import Scratch
 from nightload.sources.store import TableStore
 
 SEALS = "seals"
+# A larger file is left to Spark's reader, which can share it between tasks.
+MAX_SMALL_FILE_BYTES = 1 << 20
 SEAL_COLUMNS = f"""service_id STRING, sync_id BIGINT,
                    tables ARRAY<STRUCT<table_name STRING, lines BIGINT, checksum {CHECKSUM}>>"""
 
@@ -73,10 +75,29 @@ def hold_broken_seals(judged: DataFrame, landing: TableStore, scratch: Scratch)
 
 def _measure(area: TableStore, calls: DataFrame, scratch: Scratch) -> DataFrame:
     """The ``lines`` and ``checksum`` of each table that the called runs have files of."""
+    measure = _measure_mounted if area.root.local_path() else _measure_listed
+    totals = (F.sum(name).alias(name) for name in ("lines", "checksum"))
+    return measure(area, calls, scratch).groupBy(*BATCH).agg(*totals)
+
+
+def _measure_listed(area: TableStore, calls: DataFrame, scratch: Scratch) -> DataFrame:
     files = scratch.save(list_run_files(area).join(calls, CALL, "left_semi"))
     per_file = measure_lines(area.spark, [file.path for file in files.select("path").collect()])
-    totals = (F.sum(name).alias(name) for name in ("lines", "checksum"))
-    return per_file.join(files, "file_name").groupBy(*BATCH).agg(*totals)
+    return per_file.join(files, "file_name")
+
+
+def _measure_mounted(area: TableStore, calls: DataFrame, scratch: Scratch) -> DataFrame:
+    """Tasks find and read the small CSV files themselves. Only other files' paths are collected."""
+    found = find_mounted_run_files(area).where("size_bytes > 0").drop("name")
+    files = scratch.save(found.join(calls, CALL, "left_semi"))
+    is_small = F.col("path").endswith(".csv") & (F.col("size_bytes") <= MAX_SMALL_FILE_BYTES)
+    cores = area.spark.sparkContext.defaultParallelism
+    per_file = [measure_small_files(files.where(is_small).repartition(cores))]
+    if others := [file.path for file in files.where(~is_small).select("path").collect()]:
+        path = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
+        path = F.regexp_replace(path, "^file:/+", "file:/")
+        per_file.append(measure_lines(area.spark, others).withColumn("path", path))
+    return stack(per_file).join(files, "path")
 
 
 def _differences(seals: DataFrame, found: DataFrame) -> DataFrame:

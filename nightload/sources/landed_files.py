@@ -7,9 +7,9 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightload.functions.checksums import row_hash
+from nightload.functions.checksums import checksum, row_hash
 from nightload.functions.dates import utc_wall_clock
-from nightload.sources.local_files import write_lines
+from nightload.sources.local_files import read_lines, write_lines
 from nightload.sources.locations import Location
 
 # UTF-8 with a header and doubled quotes. Null is written as nothing and empty text as "".
@@ -91,6 +91,17 @@ def measure_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     )
 
 
+def measure_small_files(files: DataFrame) -> DataFrame:
+    """As ``measure_lines``, per ``path`` of plain, mounted files that aren't empty."""
+    lines = read_lines(files).selectExpr("path", "posexplode(lines) AS (no, line)")
+    text = lines.selectExpr("path", "no", "string(line) AS value")
+    schema = text.select("value").schema
+    header = F.sum(F.when(F.col("no") == 0, row_hash(schema)))
+    return text.groupBy("path").agg(
+        F.expr("count(*) - 1 AS lines"), (checksum(schema) - header).alias("checksum")
+    )
+
+
 def read_csv(
     spark: SparkSession, paths: Sequence[str], columns: Sequence[str], line_end: str = "\n"
 ) -> DataFrame:

@@ -1,7 +1,7 @@
-"""Writing very many small text files to a file system that every executor has mounted.
+"""Very many small text files on a file system that every executor has mounted.
 
 Without its native library, Hadoop starts a process for each local file and folder that it makes,
-which takes far longer than writing a shop's rows.
+which takes far longer than writing a shop's rows. Spark's readers gather all paths in one process.
 """
 
 import os
@@ -9,14 +9,17 @@ import re
 from collections.abc import Iterator, Sequence
 from itertools import chain, groupby, islice
 from uuid import uuid4
+from zlib import crc32
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from nightload.sources.layouts import NULL_FOLDER
 from nightload.sources.scratch import Scratch
 
 # The characters that Spark escapes in the name of a folder.
 ESCAPED = r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]"""
+# The names that Spark's readers pass over.
+HIDDEN = r"(?s)\..*|_[^=]*|.*\._COPYING_"
 
 
 def write_lines(
@@ -52,3 +55,40 @@ def write_lines(
     with Scratch(lines.sparkSession) as scratch:
         files = lines.sparkSession.createDataFrame(written, "folder STRING, name STRING")
         scratch.save(files).foreach(reveal)
+
+
+def find_files(spark: SparkSession, folder: str, tasks: int) -> DataFrame:
+    """The ``path`` and ``size_bytes`` of the data files in a folder's subfolders, at any depth.
+
+    The entries of each subfolder are shared out among the tasks by their name.
+    """
+
+    def visible(path: str) -> Iterator[os.DirEntry]:
+        with os.scandir(path) as entries:
+            yield from (entry for entry in entries if not re.fullmatch(HIDDEN, entry.name))
+
+    def files_at(entry: os.DirEntry) -> Iterator[tuple[str, int]]:
+        if entry.is_dir():
+            yield from chain.from_iterable(map(files_at, visible(entry.path)))
+        elif entry.is_file():
+            yield f"file:{entry.path}", entry.stat().st_size
+
+    def find_share(task: int) -> Iterator[tuple[str, int]]:
+        for subfolder in (entry for entry in visible(folder) if entry.is_dir()):
+            for entry in visible(subfolder.path):
+                if crc32(os.fsencode(entry.name)) % tasks == task:
+                    yield from files_at(entry)
+
+    found = spark.sparkContext.parallelize(range(tasks), tasks).flatMap(find_share)
+    return spark.createDataFrame(found, "path STRING, size_bytes BIGINT")
+
+
+def read_lines(files: DataFrame) -> DataFrame:
+    """Each ``path`` of small files that ``find_files`` gave, with its ``lines`` as bytes."""
+
+    def read(file: Row) -> tuple[str, list[bytes]]:
+        with open(file.path.removeprefix("file:"), "rb") as content:
+            return file.path, [line.removesuffix(b"\n") for line in content]
+
+    contents, schema = files.select("path").rdd.map(read), "path STRING, lines ARRAY<BINARY>"
+    return files.sparkSession.createDataFrame(contents, schema, verifySchema=False)

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightload.sources.landed_files import list_files
+from nightload.sources.landed_files import LISTING_TASKS_PER_CORE, list_files
+from nightload.sources.local_files import find_files
 from nightload.sources.store import TableStore
 
 FILES = "files"
@@ -14,12 +15,22 @@ def list_run_files(landing: TableStore) -> DataFrame:
     """Every file as in ``list_files``, with its run, table, and ``name`` in the landing area."""
     folder = landing.root / FILES
     folder.make_folder()
+    return _with_runs(list_files(landing.spark, folder.path))
+
+
+def find_mounted_run_files(landing: TableStore) -> DataFrame:
+    """The same as in ``find_files``, for a landing area that has a ``local_path``."""
+    folder, cores = landing.root / FILES, landing.spark.sparkContext.defaultParallelism
+    folder.make_folder()
+    files = find_files(landing.spark, folder.local_path(), LISTING_TASKS_PER_CORE * cores)
+    return _with_runs(files)
+
+
+def _with_runs(files: DataFrame) -> DataFrame:
     # Spark writes the characters that a folder name can't hold as in a URL.
     escaped = (F.regexp_extract("path", RUN_FILE, group) for group in range(4))
     name, table, service, run = (
         F.try_url_decode(F.replace(part, F.lit("+"), F.lit("%2B"))) for part in escaped
     )
     described = {"name": name, "table_name": F.lower(table), "service_id": service}
-    return list_files(landing.spark, folder.path).withColumns(
-        described | {"sync_id": run.try_cast("bigint")}
-    )
+    return files.withColumns(described | {"sync_id": run.try_cast("bigint")})

@@ -1,12 +1,14 @@
 """Sealed CSV runs. The files, and the damage done to them, are made up for these tests."""
 
+import gzip
 from pathlib import Path
 
-from nightload.plans import holds
+from nightload.plans import holds, seals
 from nightload.plans.run_files import load_run_files
-from nightload.plans.seals import hold_broken_seals, seal_runs
+from nightload.plans.seals import hold_broken_seals, read_seals, seal_runs
 from nightload.plans.sync import post_load, pre_load
 from nightload.sources.landed_files import measure_lines
+from nightload.sources.locations import Location
 from nightload.sources.scratch import Scratch
 from nightload.sources.store import TableStore
 from nightload.specs import TableSpec
@@ -88,3 +90,33 @@ def test_no_phase_goes_ahead_until_the_files_are_whole(spark, landing, store):
     assert_rows(service_states(store), ("a", 1))
     logged = [(p, m) for p in ("pre", "post") for m in ("ok", holds.LINES_DIFFER + "sales")]
     assert_rows(store.read("audit_log").select("phase", "message"), *logged)
+
+
+def test_small_mounted_files_get_the_same_seal_without_collecting_paths(
+    spark, landing, monkeypatch
+):
+    service, collected = "a+b %2F ñ", []
+    texts = [WHOLE, WHOLE[:-1], WHOLE.replace("\n", "\r\n"), HEADER, "", "\n\n", "\ufeff" + WHOLE]
+    for run, text in enumerate(texts):
+        send(landing, service, run, text)
+    folder = Path(landing.root.path, "files", "sales", f"service_id={service}", "sync_id=0")
+    (folder / "latin.csv").write_bytes(WHOLE.encode() + b"\xff\xf1\n")
+    (folder / "packed.csv.gz").write_bytes(gzip.compress(WHOLE.encode()))
+    (folder / "large.csv").write_text(HEADER + FIRST * 80_000)
+    for hidden in ("_marker", ".unfinished.csv", "1.csv._COPYING_"):
+        (folder / hidden).write_text(WHOLE)
+
+    def sealed() -> list:
+        seal_runs(landing, frame(spark, CALLS, *(("a+b / ñ", run) for run in range(len(texts)))))
+        return read_seals(landing).orderBy("sync_id").collect()
+
+    def noting_paths(session, paths):
+        collected.extend(Path(path).name for path in paths)
+        return measure_lines(session, paths)
+
+    monkeypatch.setattr(seals, "measure_lines", noting_paths)
+    mounted = sealed()
+    assert sorted(collected) == ["large.csv", "packed.csv.gz"]
+    assert mounted[0].tables[0].lines == 80_007
+    monkeypatch.setattr(Location, "local_path", lambda _: None)
+    assert mounted == sealed()
