@@ -15,6 +15,11 @@ from tokenizers import Tokenizer
 from nightload.llm.arrays import byte_lengths, cut_bytes, joined_bytes, offsets_of
 
 REMEMBERED_WORDS = 1_000_000
+# Their bytes are bounded too, since a text without spaces is one long word.
+REMEMBERED_BYTES = 24 << 20
+# Words are remembered in pages, so that adding or forgetting some doesn't copy all the others.
+PAGE_BYTES = 512 << 10
+PAGE = pa.schema({"word": pa.binary(), "ids": pa.binary()})
 WORDS_PER_TEXT = 64
 TEXTS_PER_CALL = 64
 SENTENCE_END = re.compile(r"""[.!?…]["'”’)\]]*$""")
@@ -27,8 +32,7 @@ class WordMemory:
     """Encodes texts word by word, and remembers the ids of the words that it has met."""
 
     def __init__(self):
-        self._words = pa.array([], pa.binary())
-        self._word_ids = pa.array([], pa.binary())
+        self._pages: list[pa.RecordBatch] = []
 
     def encode(
         self, texts: pa.Array, is_cut: np.ndarray, encode_words: Callable
@@ -46,21 +50,29 @@ class WordMemory:
 
     def _look_up(self, words: pa.Array, encode_words: Callable) -> pa.Array:
         coded = words.dictionary_encode()
+        known = pa.Table.from_batches(self._pages, PAGE)
         # Hashing the batch's few words and probing with the many known ones is the cheaper way.
-        in_batch = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
-        slots = np.full(len(coded.dictionary), -1)
-        slots[in_batch[in_batch >= 0]] = np.flatnonzero(in_batch >= 0)
+        in_batch = pc.index_in(known["word"], coded.dictionary)
+        seen = in_batch.drop_null().to_numpy()
+        slots = np.full(len(coded.dictionary), -1, np.int32)
+        slots[seen] = np.arange(len(seen))
         unseen = coded.dictionary.filter(slots < 0)
-        slots[slots < 0] = len(self._words) + np.arange(len(unseen))
-        self._words = pa.concat_arrays([self._words, unseen])
-        self._word_ids = pa.concat_arrays([self._word_ids, encode_words(unseen)])
-        found = self._word_ids.take(slots).take(coded.indices)
-        if len(self._words) > REMEMBERED_WORDS:
+        slots[slots < 0] = len(seen) + np.arange(len(unseen))
+        new = pa.record_batch([unseen, encode_words(unseen)], schema=PAGE)
+        ids = pa.concat_arrays([*known["ids"].filter(in_batch.is_valid()).chunks, new["ids"]])
+        self._remember(new)
+        return ids.take(slots[coded.indices.to_numpy()])
+
+    def _remember(self, new: pa.RecordBatch) -> None:
+        if self._pages and self._pages[-1].nbytes < PAGE_BYTES:
+            new = pa.concat_batches([self._pages.pop(), new])
+        self._pages.append(new)
+        while (
+            sum(map(len, self._pages)) > REMEMBERED_WORDS
+            or sum(page.nbytes for page in self._pages) > REMEMBERED_BYTES
+        ):
             # Frequent words are those that came up early or are in use now.
-            kept = np.arange(len(self._words)) < REMEMBERED_WORDS * 3 // 4
-            kept[slots] = True
-            self._words, self._word_ids = self._words.filter(kept), self._word_ids.filter(kept)
-        return found
+            del self._pages[len(self._pages) * 3 // 4]
 
 
 class Encoder:

@@ -9,11 +9,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from nightload.llm.arrays import cut_bytes, joined_bytes, offsets_of
+from nightload.llm.arrays import by_size, cut_bytes, joined_bytes, offsets_of
 from nightload.llm.tokens import Encoder, WordMemory
 
 # What SentencePiece writes for a space.
 SPACE_MARK = "▁"
+# SentencePiece takes and returns Python lists, which need some fifty times the memory of the text.
+BYTES_PER_CALL = 64 << 10
 
 
 class Vocabulary(Protocol):
@@ -66,9 +68,13 @@ class PieceVocabulary:
         return cut_bytes(*self._encode_whole(words))
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        unspaced = pc.utf8_slice_codeunits(texts.cast(pa.string()), 1).to_pylist()
-        ids = self.processor.encode(unspaced, num_threads=1)
-        return np.fromiter(chain.from_iterable(ids), np.uint32), offsets_of(list(map(len, ids)))
+        unspaced = pa.record_batch({"text": pc.utf8_slice_codeunits(texts.cast(pa.string()), 1)})
+        parts, counts = [np.empty(0, np.uint32)], []
+        for some in by_size([unspaced], limit=BYTES_PER_CALL):
+            ids = self.processor.encode(some["text"].to_pylist(), num_threads=1)
+            parts.append(np.fromiter(chain.from_iterable(ids), np.uint32))
+            counts += map(len, ids)
+        return np.concatenate(parts), offsets_of(counts)
 
     def _bytes_of(self, number: int, piece: str) -> bytes:
         if self.processor.is_byte(number):

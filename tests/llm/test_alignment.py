@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter
 from functools import cache
 from itertools import accumulate, pairwise
@@ -15,6 +16,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from nightload.llm import alignment
 from nightload.llm.alignment import (
     LISTS,
     align_batch,
@@ -147,6 +149,42 @@ def test_tables_without_tokens_or_rows(spark):
     assert_rows(counted().documents)
 
 
+def test_tasks_are_handed_little_text_at_a_time(spark, monkeypatch):
+    aligner, setting = alignment._aligner, "spark.sql.execution.arrow.maxBytesPerBatch"
+
+    def small(batch):
+        if batch.nbytes > 2 << 20:
+            raise MemoryError(f"a batch of {batch.nbytes} bytes")
+        return batch
+
+    def watched_aligner(*arguments):
+        align = aligner(*arguments)
+        return lambda batches: align(map(small, batches))
+
+    monkeypatch.setattr(alignment, "_aligner", watched_aligner)
+    before, text, copies = spark.conf.get(setting), "Tokenization, " * 1000, 300
+    rows = spark.range(copies, numPartitions=1).selectExpr("id AS doc_id", f"'{text}' AS text")
+    counts = count_links(rows, *map(tokenizer_file, NAMES))
+    [(_, *sizes, n_best, count_sum, digest)] = plain_counts([(0, text)])[1]
+    expected = [(i, *sizes, digest, n_best, copies * count_sum) for i in range(copies)]
+    assert_rows(counts.documents, *expected)
+    assert spark.conf.get(setting) == before
+
+
+def test_new_words_are_not_all_held_as_python_objects_at_once():
+    model = Path(os.environ["TOKENIZER_DIR"]) / PIECE_VOCABULARY
+    vocabulary = open_vocabulary(model.name, model.read_bytes())
+    text = " ".join(map(str, range(100_000, 200_000)))
+    tracemalloc.start()
+    try:
+        ids, _ = vocabulary.encode(pa.array([f" {text}"]))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert ids.tolist() == libraries()[1].encode(text)
+    assert peak < 25 * len(text)
+
+
 def test_the_query_on_the_test_tables(spark, data_dir):
     rows = read_table(spark, data_dir, "documents").select("doc_id", "text").collect()
     assert_rows(token_alignments(spark, data_dir), *plain_counts(rows)[1])
